@@ -7,6 +7,8 @@ from typing import Self
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from showtally.functions.times import day_start
+
 
 @dataclass(frozen=True)
 class DateRange:
@@ -40,5 +42,14 @@ class DateRange:
             inside &= F.col(column) <= self.last
         return inside
 
+    def covers(self, moment: str, start_hour: int) -> Column:
+        """Whether a timestamp falls on one of the days, each starting at that hour; no row's date is worked out."""
+        inside = F.col(moment).isNotNull()
+        if self.first is not None:
+            inside &= F.col(moment) >= day_start(F.lit(self.first), start_hour)
+        if self.last is not None:
+            inside &= F.col(moment) < day_start(F.date_add(F.lit(self.last), 1), start_hour)
+        return inside
+
 
 ALL_DATES = DateRange()

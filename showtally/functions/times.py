@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from showtally.schemas import LOCAL_TIME
 
+# The hours at which a business day and a calendar day start.
 BUSINESS_DAY_START_HOUR = 6
+MIDNIGHT = 0
 
 # yyyy-MM-dd HH:mm:ss, the only form in which the feeds write a time.
 _TIMESTAMP_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
@@ -24,7 +26,12 @@ def calendar_date(moment: str) -> Column:
 
 def business_date(moment: str, start_hour: int = BUSINESS_DAY_START_HOUR) -> Column:
     """The trading day, which starts in the morning so that late shows count for the evening before."""
-    return (F.col(moment) - minutes(60 * start_hour)).cast("date")
+    return F.date_sub(calendar_date(moment), (F.hour(moment) < start_hour).cast("int"))
+
+
+def day_start(day: Column, start_hour: int = BUSINESS_DAY_START_HOUR) -> Column:
+    """The moment at which a business date begins."""
+    return day.cast(LOCAL_TIME) + minutes(60 * start_hour)
 
 
 def week_start(day: str | Column) -> Column:

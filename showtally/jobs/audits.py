@@ -5,7 +5,6 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showtally.dates import ALL_DATES
 from showtally.functions.titles import FORMATS, LANGUAGES
 from showtally.operators.audits import feature_audit
 from showtally.operators.exports import dated, identify_export
@@ -22,6 +21,6 @@ def refresh_feature_audit(
 ) -> None:
     """Overwrite the audit with the export's faulty screenings of any business date."""
     source = identify_export(export)
-    audit = feature_audit(dated(export, ALL_DATES), inputs.check("venues").venues, formats, languages)
+    audit = feature_audit(dated(export), inputs.check("venues").venues, formats, languages)
     stamped = audit.withColumn("fetch_date", F.lit(source.fetched_at.date()))
     ReportStore(inputs.spark, target)["feature_audit"].overwrite(stamped)

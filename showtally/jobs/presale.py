@@ -18,10 +18,18 @@ from showtally.sources.store import ReportStore
 OBSERVATION = (*PRESALE_DATES, "fetched_at")
 
 
+def tracked_pairs(inputs: Inputs, target: str) -> DataFrame:
+    """The calendar in force: the hand-kept pairs and those that ``extend_calendar`` has stored."""
+    stored = ReportStore(inputs.spark, target)["presale_calendar"]
+    stored.create()
+    return inputs["presale_calendar"].unionByName(stored.read())
+
+
 def load_presale(exports: DataFrame, fetch_dates: DateRange, inputs: Inputs, target: str) -> None:
     """Replace some fetch dates with the advance sales in ``exports``, which hold one export per day."""
     inputs.check("venues", "title_aliases", "presale_calendar")
-    sums = sum_by_title(advance_sales(exports, inputs["presale_calendar"]), inputs.aliases, [*OBSERVATION, "pos_cinema"])
+    sales = advance_sales(exports, tracked_pairs(inputs, target))
+    sums = sum_by_title(sales, inputs.aliases, [*OBSERVATION, "pos_cinema"])
     shares = shares_at_all_levels(sums, inputs.venues, OBSERVATION)
     ReportStore(inputs.spark, target).replace_levels("presale_share", shares, fetch_dates.contains("fetch_date"))
 

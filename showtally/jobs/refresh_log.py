@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showtally.functions.times import calendar_date, timestamp_literal
+from showtally.functions.predicates import any_of
+from showtally.functions.times import timestamp_literal
 from showtally.operators.changes import log_entries
 from showtally.sources.store import ReportStore
 
@@ -15,29 +16,17 @@ def record_refresh(screenings: DataFrame, target: str) -> None:
     ReportStore(screenings.sparkSession, target)["refresh_log"].append_missing(log_entries(screenings), LOG_KEY)
 
 
-def latest_refresh(spark: SparkSession, target: str) -> DataFrame:
+def last_load(log: DataFrame) -> DataFrame:
     """The entry of the last load; its ``update_time`` is the export time that the reports show."""
-    log = ReportStore(spark, target)["refresh_log"].read()
     return log.orderBy("loaded_at", *LOG_KEY, "row_count", ascending=False).limit(1)
 
 
 def read_refresh_log(spark: SparkSession, target: str) -> DataFrame:
     """One row per export, with ``is_last_load``. A stream logs an export again when late rows add to it."""
-    last = latest_refresh(spark, target).first()
-    is_last = F.lit(False)
-    if last is not None:
-        same_day = F.col("snapshot_date") == last.snapshot_date
-        is_last = same_day & (F.col("update_time") == timestamp_literal(last.update_time))
-    return (
-        ReportStore(spark, target)["refresh_log"]
-        .read()
-        .groupBy(*LOG_KEY)
-        .agg(F.max("loaded_at").alias("loaded_at"), F.max("row_count").alias("row_count"))
-        .select(
-            *LOG_KEY,
-            "loaded_at",
-            calendar_date("loaded_at").alias("fetch_date"),
-            "row_count",
-            is_last.alias("is_last_load"),
-        )
+    log = ReportStore(spark, target)["refresh_log"].read()
+    is_last = any_of(
+        (F.col("snapshot_date") == last.snapshot_date) & (F.col("update_time") == timestamp_literal(last.update_time))
+        for last in last_load(log).collect()
     )
+    entries = log.groupBy(*LOG_KEY).agg(*[F.max(name).alias(name) for name in log.columns if name not in LOG_KEY])
+    return entries.withColumn("is_last_load", is_last)

@@ -15,6 +15,7 @@ from showtally.operators.shares import HORIZON_DAYS, screening_detail, shares_at
 from showtally.session import run_together
 from showtally.sources.inputs import Inputs
 from showtally.sources.store import ReportStore
+from showtally.views import current_detail, current_screenings
 
 # A business date has one export, so its time splits no group and merely travels along.
 SUPPLIED_DATE = ("op_date", "fetched_at")
@@ -29,7 +30,8 @@ def refresh_shares(
     """
     source = identify_export(export)
     rows = dated(export, DateRange.horizon(source.snapshot_date, horizon_days))
-    _replace_dates(rows, source, fetch_date or source.fetched_at.date(), DateRange(source.snapshot_date), inputs, target)
+    stamp = fetch_date or source.fetched_at.date()
+    _replace_dates(rows, source, stamp, DateRange(source.snapshot_date), inputs, target)
     record_refresh(export, target)
 
 
@@ -41,11 +43,6 @@ def close_share_day(day: date, inputs: Inputs, target: str) -> None:
     _replace_dates(dated(feed.export(source), only_day), source, day + timedelta(1), only_day, inputs, target)
 
 
-def current_screenings(inputs: Inputs) -> DataFrame:
-    """The active screenings of the current view, from the first date to the end of the horizon."""
-    return inputs.feed.current_rows(inputs.feed.span(last=HORIZON_DAYS)).where(is_active())
-
-
 def rebuild_shares(inputs: Inputs, target: str) -> None:
     """Rebuild all dates of the four share tables, each from the export that is current for it."""
     inputs.check("screenings", "venues", "title_aliases")
@@ -57,8 +54,7 @@ def rebuild_shares(inputs: Inputs, target: str) -> None:
 def rebuild_detail(inputs: Inputs, target: str) -> None:
     """Rebuild all dates of the screening detail, each from the export that is current for it."""
     inputs.check("screenings", "venues", "title_aliases")
-    detail = screening_detail(current_screenings(inputs), inputs.venues, inputs.aliases)
-    ReportStore(inputs.spark, target)["screening_detail"].overwrite(with_fetch_date(detail))
+    ReportStore(inputs.spark, target)["screening_detail"].overwrite(with_fetch_date(current_detail(inputs)))
 
 
 def _replace_dates(

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showtally.dates import DateRange
-from showtally.functions.times import calendar_date
+from showtally.functions.times import MIDNIGHT
 from showtally.operators.exports import dated, identify_export, with_fetch_date
 from showtally.operators.watchlist import ALLOWED_HOURS, Hours, keep_watchlist, watchlist_counts, watchlist_off_hours
 from showtally.session import run_together
 from showtally.sources.inputs import Inputs
 from showtally.sources.store import ReportStore
+from showtally.views import current_watchlisted
 
 
 def refresh_watchlist(export: DataFrame, inputs: Inputs, target: str, hours: Hours = ALLOWED_HOURS) -> None:
@@ -30,16 +31,11 @@ def close_watchlist_day(day: date, inputs: Inputs, target: str, hours: Hours = A
     _replace_dates(export, DateRange.single(day), day + timedelta(1), inputs, target, hours)
 
 
-def current_off_hours(inputs: Inputs, hours: Hours = ALLOWED_HOURS) -> DataFrame:
-    """Off-hours screenings over the whole history, each date from the export that is current for it."""
-    current = inputs.feed.current_view(calendar_date("session_ts"))
-    return watchlist_off_hours(keep_watchlist(current, inputs.aliases, inputs["watchlist"]), inputs.venues, hours)
-
-
 def rebuild_off_hours(inputs: Inputs, target: str) -> None:
     """Rebuild all dates of the off-hours table."""
     inputs.check("screenings", "venues", "title_aliases", "watchlist")
-    ReportStore(inputs.spark, target)["watchlist_off_hours"].overwrite(with_fetch_date(current_off_hours(inputs)))
+    off_hours = watchlist_off_hours(current_watchlisted(inputs), inputs.venues)
+    ReportStore(inputs.spark, target)["watchlist_off_hours"].overwrite(with_fetch_date(off_hours))
 
 
 def _replace_dates(
@@ -47,15 +43,13 @@ def _replace_dates(
 ) -> None:
     inputs.check("venues", "title_aliases", "watchlist")
     store = ReportStore(inputs.spark, target)
-    listed = keep_watchlist(dated(export, dates, calendar_date), inputs.aliases, inputs["watchlist"])
+    listed = keep_watchlist(dated(export, dates, MIDNIGHT), inputs.aliases, inputs["watchlist"])
     reports = {
         "watchlist_counts": watchlist_counts(listed, inputs.venues, hours),
         "watchlist_off_hours": watchlist_off_hours(listed, inputs.venues, hours),
     }
-    run_together(
-        inputs.spark,
-        [
-            partial(store[name].replace_slice, rows.withColumn("fetch_date", F.lit(fetch_date)), dates.contains("op_date"))
-            for name, rows in reports.items()
-        ],
-    )
+
+    def replace(name: str) -> None:
+        store[name].replace_slice(reports[name].withColumn("fetch_date", F.lit(fetch_date)), dates.contains("op_date"))
+
+    run_together(inputs.spark, [partial(replace, name) for name in reports])

@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from showtally.functions.predicates import present
 from showtally.functions.ratios import divide
-from showtally.functions.times import BUSINESS_DAY_START_HOUR, minutes
+from showtally.functions.times import day_start
 from showtally.models.day_ahead import days_until, predict_as_of, seen_the_day_before
 from showtally.operators.exports import EXPORT_KEY, Feed
 from showtally.operators.screenings import is_active, is_open, sum_by_film, total, with_film
-from showtally.schemas import LOCAL_TIME
 from showtally.scratch import materialize
 
 # A pace of sales is drawn towards the wider average as if that had been seen on this many more seats.
@@ -88,7 +87,7 @@ def _examples(feed: Feed, aliases: DataFrame) -> DataFrame:
             (F.col("usual_pace") * F.col("on_sale")).alias("usually_sold"),
             (own_pace * F.col("unopened")).alias("unopened"),
             (own_pace * F.col("unreported")).alias("unreported"),
-            days_until(F.col("op_date").cast(LOCAL_TIME) + minutes(60 * BUSINESS_DAY_START_HOUR)).alias("wait"),
+            days_until(day_start(F.col("op_date"))).alias("wait"),
         )
     )
 
@@ -101,7 +100,8 @@ def _learn_and_predict(training: DataFrame, wanted: DataFrame) -> DataFrame:
     # How sales grow with time is known only over the waits that have been seen.
     wait = F.least(F.greatest("wait", F.lit(shortest)), F.lit(longest)) - shortest
     growing = {f"{name}_by_wait": F.col(name) * wait for name in ("sold", "usually_sold", "unopened")}
-    assembler = VectorAssembler(inputCols=["sold", "usually_sold", "unopened", "unreported", *growing], outputCol="features")
+    terms = ["sold", "usually_sold", "unopened", "unreported", *growing]
+    assembler = VectorAssembler(inputCols=terms, outputCol="features")
     training, wanted = (assembler.transform(rows.withColumns(growing)) for rows in (training, wanted))
 
     regression = LinearRegression(weightCol="weight", fitIntercept=False, regParam=1e-3, solver="normal")

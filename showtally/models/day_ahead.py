@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showtally.dates import ALL_DATES
 from showtally.functions.predicates import present
 from showtally.functions.times import hour_number
 from showtally.operators.exports import Export, Feed, dated, is_export
@@ -19,7 +18,7 @@ def seen_the_day_before(feed: Feed) -> DataFrame:
 
     Exports made during the day count too, and teach a model how much less has been sold by then.
     """
-    return dated(feed.rows, ALL_DATES).where(present("pos_cinema") & (F.datediff("op_date", "snapshot_date") == 1))
+    return dated(feed.rows).where(present("pos_cinema") & (F.datediff("op_date", "snapshot_date") == 1))
 
 
 def days_until(moment: Column) -> Column:
@@ -42,7 +41,8 @@ def predict_as_of(
     predictions = [stored.limit(0).withColumn("prediction", F.lit(0.0))]
     for day in feed.days:
         if day.snapshot_date in fetch_dates:
+            wanted = stored.where(is_export(Export(day.snapshot_date, day.final_at)))
             with cached(stored.where(present("label") & (F.col("op_date") < day.snapshot_date))) as training:
-                predicted = learn_and_predict(training, stored.where(is_export(Export(day.snapshot_date, day.final_at))))
+                predicted = learn_and_predict(training, wanted)
             predictions.append(predicted.select(*stored.columns, "prediction"))
     return reduce(DataFrame.unionByName, predictions).withColumnRenamed("snapshot_date", "fetch_date")

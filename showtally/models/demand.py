@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from showtally.functions.predicates import present
+from showtally.functions.ratios import divide
 from showtally.scratch import cached, materialize
 
 TOLERANCE = 1e-10
@@ -31,7 +32,7 @@ def demand_factors(film_sums: DataFrame, tolerance: float = TOLERANCE, max_sweep
     with cached(pairs.repartition("pos_cinema").sortWithinPartitions("pos_cinema")) as by_cinema:
         appeal = _fit_appeal(by_cinema, tolerance, max_sweeps)
     fitted = _with_expected(pairs, appeal)
-    return fitted.select(*pairs.columns, "expected_people", (F.col("people") / F.col("expected_people")).alias("performance"))
+    return fitted.select(*pairs.columns, "expected_people", divide("people", "expected_people").alias("performance"))
 
 
 def _with_expected(pairs: DataFrame, appeal: DataFrame) -> DataFrame:
@@ -43,24 +44,15 @@ def _with_expected(pairs: DataFrame, appeal: DataFrame) -> DataFrame:
 
 
 def _fit_appeal(pairs: DataFrame, tolerance: float, max_sweeps: int) -> DataFrame:
-    """Each film's ``log_appeal``. It carries its last ``gaps`` to its true total and the ``targets`` closing them."""
-    no_history = F.array().cast("array<double>")
-    films = pairs.groupBy("film").agg(
-        F.log(F.sum("people") / F.sum("seats")).alias("log_appeal"), no_history.alias("gaps"), no_history.alias("targets")
-    )
-    films, products = materialize(films, "appeal"), np.zeros((0, 0))
+    """Each film's ``log_appeal``, starting from its plain admissions per seat."""
+    no_history = dict.fromkeys(["gaps", "targets"], F.array().cast("array<double>"))
+    start = pairs.groupBy("film").agg(F.log(F.sum("people") / F.sum("seats")).alias("log_appeal"))
+    films, products = materialize(start, "appeal").withColumns(no_history), np.zeros((0, 0))
     for _ in range(max_sweeps):
         depth = min(len(products) + 1, _MEMORY)
-        gaps = _with_expected(pairs, films).groupBy("film").agg(F.log(F.sum("people") / F.sum("expected_people")).alias("gap"))
-        swept = films.join(gaps, "film").select(
-            "film",
-            "log_appeal",
-            F.slice(F.array_prepend("gaps", F.col("gap")), 1, depth).alias("gaps"),
-            F.slice(F.array_prepend("targets", F.col("log_appeal") + F.col("gap")), 1, depth).alias("targets"),
-        )
-        films = materialize(swept, "appeal")
-        newest = F.col("gaps")[0]
-        worst, *overlaps = films.agg(F.max(F.abs(newest)), *[F.sum(newest * F.col("gaps")[age]) for age in range(depth)]).first()
+        films = materialize(_sweep(pairs, films, depth), "appeal")
+        gaps = [F.col("gaps")[age] for age in range(depth)]
+        worst, *overlaps = films.agg(F.max(F.abs(gaps[0])), *[F.sum(gaps[0] * gap) for gap in gaps]).first()
         if worst is None or worst <= tolerance:
             return films
         products = _extend_products(products, overlaps)
@@ -69,6 +61,17 @@ def _fit_appeal(pairs: DataFrame, tolerance: float, max_sweeps: int) -> DataFram
     raise RuntimeError(f"Film totals were not within {tolerance} after {max_sweeps} sweeps.")
 
 
+def _sweep(pairs: DataFrame, films: DataFrame, depth: int) -> DataFrame:
+    """Add to each film's latest ``gaps`` to its true total, and to the ``targets`` that would close them."""
+    gap = F.log(F.sum("people") / F.sum("expected_people")).alias("gap")
+    return films.join(_with_expected(pairs, films).groupBy("film").agg(gap), "film").select(
+        "film",
+        "log_appeal",
+        F.slice(F.array_prepend("gaps", F.col("gap")), 1, depth).alias("gaps"),
+        F.slice(F.array_prepend("targets", F.col("log_appeal") + F.col("gap")), 1, depth).alias("targets"),
+    )
+
+
 def _extend_products(products: np.ndarray, overlaps: list[float]) -> np.ndarray:
     """The inner products of the remembered gaps, newest first. A step that made things worse clears the memory."""
     if len(products) and overlaps[0] > 4 * products[0, 0]:

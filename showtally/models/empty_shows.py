@@ -28,7 +28,11 @@ def empty_show_risk(feed: Feed, fetch_dates: Sequence[date], min_tickets: int =
         seen_the_day_before(feed)
         .where(on_sale)
         .groupBy(*EXPORT_KEY, "op_date", *SLOT)
-        .agg(total("people").alias("presold"), (F.count("people") == 0).alias("unreported"), F.max("seats").alias("seats"))
+        .agg(
+            total("people").alias("presold"),
+            (F.count("people") == 0).alias("unreported"),
+            F.max("seats").alias("seats"),
+        )
     )
     stayed_empty = (total("people") < min_tickets).cast("double")
     outcomes = feed.closed_rows().where(on_sale).groupBy(*SLOT).agg(stayed_empty.alias("label"))

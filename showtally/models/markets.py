@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showtally.operators.paging import shuffle_width
+from showtally.operators.tuning import shuffle_width, splittable
 from showtally.scratch import materialize
 
 LINKS_PER_TASK = 1_000_000
@@ -31,11 +31,12 @@ def competition_markets(pairs: DataFrame, links_per_task: int = LINKS_PER_TASK)
     """Each code in a rival pair with its ``market``, named after the smallest code in it, and the market's size."""
     links = materialize(pairs.select(F.col("own_code").alias("node"), F.col("cinema_code").alias("other")), "links")
     ends = links.selectExpr("stack(2, node, true, other, false) AS (node, is_own)")
-    members = ends.groupBy("node").agg(F.bool_or("is_own").alias("is_own")).join(_components(links, links_per_task), "node")
+    nodes = ends.groupBy("node").agg(F.bool_or("is_own").alias("is_own"))
+    members = materialize(nodes.join(_components(links, links_per_task), "node"), "members")
     markets = members.groupBy("root").agg(
         F.min("node").alias("market"), F.count("*").alias("market_size"), F.count_if("is_own").alias("own_cinemas")
     )
-    return members.join(materialize(markets, "markets"), "root").select(
+    return members.join(splittable(markets), "root").select(
         F.col("node").alias("cinema_code"), "market", "market_size", "own_cinemas"
     )
 
@@ -67,7 +68,10 @@ def _merge_within_tasks(links: DataFrame, step: int, tasks: int) -> DataFrame:
     ends = [F.struct(F.xxhash64(F.lit(step), name).alias("rank"), F.col(name).alias("node")) for name in links.columns]
     high, low = F.greatest(*ends), F.least(*ends)
     oriented = links.select(
-        high["node"].alias("high"), low["node"].alias("low"), high["rank"].alias("high_rank"), low["rank"].alias("low_rank")
+        high["node"].alias("high"),
+        low["node"].alias("low"),
+        high["rank"].alias("high_rank"),
+        low["rank"].alias("low_rank"),
     )
 
     # Self-contained, so that it is sent by value and executors need no copy of this package.

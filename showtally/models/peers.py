@@ -56,7 +56,7 @@ def _profiles(weights: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("film", weight.alias("weight")))).alias("entries"))
         .withColumn("length", F.sqrt(F.aggregate("entries.weight", F.lit(0.0), lambda sum_, w: sum_ + w * w)))
     )
-    return gathered.select("pos_cinema", F.col("entries.film").alias("films"), F.col("entries.weight").alias("weights"), "length")
+    return gathered.selectExpr("pos_cinema", "entries.film AS films", "entries.weight AS weights", "length")
 
 
 def _places(profiles: DataFrame, orders: int) -> DataFrame:
@@ -92,7 +92,8 @@ def _best_in_blocks(blocks: DataFrame, peers: int) -> DataFrame:
         names, size = block["pos_cinema"].to_numpy(), len(block)
         columns, films = pd.factorize(np.concatenate(block["films"].to_numpy()))
         dense = np.zeros((size, len(films)))
-        dense[np.repeat(np.arange(size), block["films"].map(len)), columns] = np.concatenate(block["weights"].to_numpy())
+        owners = np.repeat(np.arange(size), block["films"].map(len))
+        dense[owners, columns] = np.concatenate(block["weights"].to_numpy())
         dense /= block[["length"]].to_numpy()
         cosines = (dense @ dense.T).round(_DECIMALS)
         np.fill_diagonal(cosines, -np.inf)
@@ -105,4 +106,5 @@ def _best_in_blocks(blocks: DataFrame, peers: int) -> DataFrame:
             }
         )
 
-    return blocks.groupBy("order_no", "block").applyInPandas(search, "pos_cinema string, peer string, similarity double")
+    pairs = "pos_cinema string, peer string, similarity double"
+    return blocks.groupBy("order_no", "block").applyInPandas(search, pairs)

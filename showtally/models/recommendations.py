@@ -52,7 +52,11 @@ def expected_revenue(film_sums: DataFrame, peers: int = PEERS) -> DataFrame:
     borrowed = (
         alike.join(explained.withColumnRenamed("pos_cinema", "peer"), "peer")
         .groupBy("pos_cinema", "film")
-        .agg(F.max("appeal").alias("appeal"), _taste(earned, expected).alias("peer_lift"), F.count("*").alias("peers_showing"))
+        .agg(
+            F.max("appeal").alias("appeal"),
+            _taste(earned, expected).alias("peer_lift"),
+            F.count("*").alias("peers_showing"),
+        )
     )
     houses = explained.groupBy("pos_cinema").agg(F.max(F.col("pull") * F.col("hall_seats")).alias("house"))
     expected_bo = F.col("house") * F.col("appeal") * F.col("peer_lift")

@@ -14,6 +14,9 @@ DAYPARTS = {"morning": 6, "afternoon": 12, "evening": 18, "night": 22}
 
 SEGMENTS = 4
 
+# An unlucky start can leave a segment without members, and is then replaced by another.
+_ATTEMPTS = 5
+
 
 def daypart(moment: str) -> Column:
     """The part of the day in which a time falls."""
@@ -24,7 +27,8 @@ def daypart(moment: str) -> Column:
 def daypart_profiles(screenings: DataFrame) -> DataFrame:
     """Each cinema's fraction of admissions in each part of the day."""
     attended = screenings.where(present("pos_cinema") & (F.col("people") > 0)).withColumn("part", daypart("session_ts"))
-    fractions = [(total(F.when(F.col("part") == name, F.col("people"))) / F.sum("people")).alias(name) for name in DAYPARTS]
+    audiences = {name: total(F.when(F.col("part") == name, F.col("people"))) for name in DAYPARTS}
+    fractions = [(audience / F.sum("people")).alias(name) for name, audience in audiences.items()]
     return attended.groupBy("pos_cinema").agg(*fractions)
 
 
@@ -34,7 +38,10 @@ def cinema_segments(screenings: DataFrame, segments: int = SEGMENTS, seed: int =
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=list(DAYPARTS), outputCol="features").transform(profiles)
-    model = KMeans(k=segments, seed=seed, initSteps=segments, maxIter=300, tol=1e-5).fit(points)
+    for attempt in range(_ATTEMPTS):
+        model = KMeans(k=segments, seed=seed + attempt, initSteps=segments, maxIter=300, tol=1e-5).fit(points)
+        if all(model.summary.clusterSizes):
+            break
 
     lateness = [centre @ list(DAYPARTS.values()) for centre in model.clusterCenters()]
     by_lateness = sorted(range(len(lateness)), key=lateness.__getitem__)

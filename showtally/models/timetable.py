@@ -19,8 +19,8 @@ from showtally.functions.titles import title_format
 from showtally.models.segments import daypart
 from showtally.operators.changes import SLOT
 from showtally.operators.coverage import TOP_FILMS
-from showtally.operators.paging import shuffle_width
 from showtally.operators.screenings import sum_measures, with_film
+from showtally.operators.tuning import shuffle_width, splittable
 from showtally.operators.venues import enrich_venue
 from showtally.operators.watchlist import ALLOWED_HOURS, flag_watchlisted
 from showtally.scratch import materialize
@@ -41,7 +41,12 @@ _PLAN = (
 
 
 def value_slots(
-    screenings: DataFrame, past: DataFrame, predicted: DataFrame, venues: DataFrame, aliases: DataFrame, watchlist: DataFrame
+    screenings: DataFrame,
+    past: DataFrame,
+    predicted: DataFrame,
+    venues: DataFrame,
+    aliases: DataFrame,
+    watchlist: DataFrame,
 ) -> DataFrame:
     """One row per slot of the day, with what ``plan_timetable`` needs to know about it and its film.
 
@@ -52,18 +57,19 @@ def value_slots(
     """
     entered = with_film(screenings.where(present(*SLOT, "film_raw")), aliases)
     sold = F.greatest(F.col("bo").cast("double"), F.lit(0.0)).alias("sold")
-    best = F.max(F.struct(sold, "film", title_format("film_raw").alias("format"), F.greatest("seats", F.lit(0)).alias("seats")))
+    seats = F.greatest("seats", F.lit(0)).alias("seats")
+    best = F.max(F.struct(sold, "film", title_format("film_raw").alias("format"), seats))
     slots = entered.groupBy(*SLOT).agg(best.alias("best")).select(*SLOT, "best.*", daypart("session_ts").alias("part"))
     slots = materialize(enrich_venue(_with_potential(slots, past), venues, ["cinema"]), "slots")
 
-    forecast = slots.groupBy("cinema", "film").agg(F.sum("potential").alias("potential")).join(predicted, ["cinema", "film"])
-    forecast = forecast.where((F.col("predict_bo") >= 0) & (F.col("potential") > 0))
+    held = slots.groupBy("cinema", "film").agg(F.sum("potential").alias("potential"))
+    forecast = held.join(predicted, ["cinema", "film"]).where((F.col("predict_bo") >= 0) & (F.col("potential") > 0))
     here = forecast.select("cinema", "film", divide("predict_bo", "potential").alias("appeal_here"))
     anywhere = forecast.groupBy("film").agg(divide(F.sum("predict_bo"), F.sum("potential")).alias("appeal_anywhere"))
     leaders = slots.groupBy("film").count().orderBy(F.desc("count"), "film").limit(TOP_FILMS)
     return (
         flag_watchlisted(slots, watchlist)
-        .join(here, ["cinema", "film"], "left")
+        .join(splittable(here), ["cinema", "film"], "left")
         .join(anywhere, "film", "left")
         .join(leaders, "film", "left")
         .select(
@@ -86,7 +92,7 @@ def _with_potential(slots: DataFrame, past: DataFrame) -> DataFrame:
         "pos_cinema", "part", F.col("bo").cast("double").alias("earned"), F.col("seats").alias("offered")
     )
     chain = own.groupBy("part").agg(divide(F.sum("earned"), F.sum("offered")).alias("chain_rate"))
-    known = slots.join(own, ["pos_cinema", "part"], "left").join(F.broadcast(chain), "part", "left")
+    known = slots.join(own, ["pos_cinema", "part"], "left").join(chain, "part", "left")
     rate = (F.col("earned") + _PRIOR_SEATS * F.col("chain_rate")) / (F.col("offered") + _PRIOR_SEATS)
     filled = known.fillna({"earned": 0.0, "offered": 0, "chain_rate": 1.0})
     return filled.select(*slots.columns, (F.col("seats") * rate).alias("potential"))
@@ -97,11 +103,14 @@ def _pool() -> Column:
     return F.coalesce("format", F.concat(F.lit("hall "), "hall"))
 
 
-def plan_timetable(slots: DataFrame, change_cost: float = CHANGE_COST, slots_per_part: int = SLOTS_PER_PART) -> DataFrame:
+def plan_timetable(
+    slots: DataFrame, change_cost: float = CHANGE_COST, slots_per_part: int = SLOTS_PER_PART
+) -> DataFrame:
     """Each valued slot with its ``planned_film``, the ``action`` (keep, change or cancel) and the revenue at stake."""
     pooled = slots.withColumn("pool", _pool())
     parts = pooled.groupBy("pos_cinema", "pool").agg(F.ceil(F.count("*") / slots_per_part).alias("parts"))
-    parted = pooled.join(parts, ["pos_cinema", "pool"]).withColumn("part", F.pmod(F.xxhash64("hall", "session_ts"), "parts"))
+    part_no = F.pmod(F.xxhash64("hall", "session_ts"), "parts")
+    parted = pooled.join(splittable(parts), ["pos_cinema", "pool"]).withColumn("part", part_no)
 
     # These three are self-contained, so that they are sent by value and executors need no copy of this package.
     def cheapest_assignment(cost: np.ndarray) -> np.ndarray:

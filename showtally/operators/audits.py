@@ -10,6 +10,7 @@ from showtally.functions.ratios import percent
 from showtally.functions.times import clock_time, minutes
 from showtally.functions.titles import FORMATS, LANGUAGES, count_features
 from showtally.operators.screenings import is_active, is_open, with_film
+from showtally.operators.tuning import splittable
 from showtally.operators.venues import enrich_venue, operating_venues
 from showtally.operators.watchlist import ALLOWED_HOURS, flag_watchlisted
 
@@ -80,6 +81,6 @@ def unlisted_screenings(screenings: DataFrame, venues: DataFrame, aliases: DataF
     covered = shows.select("cinema_code", F.lit(True).alias("covered")).distinct()
     return (
         coded.join(listed.distinct(), listed.columns, "left_anti")
-        .join(covered, "cinema_code", "left")
+        .join(splittable(covered), "cinema_code", "left")
         .select(*slot, "film", "cinema_code", present("covered").alias("cinema_in_feed"))
     )

@@ -56,13 +56,14 @@ def competitor_map(venues: DataFrame, competitors: DataFrame, groups: DataFrame)
 
 def rival_pairs(competitors: DataFrame, groups: DataFrame) -> DataFrame:
     """The distinct pairs of an ``own_code`` and the ``cinema_code`` of another cinema that it competes with."""
-    pairs = expand_venue_groups(competitors, groups).select("own_code", F.col("compete_cinema_code").alias("cinema_code"))
+    named = expand_venue_groups(competitors, groups)
+    pairs = named.select("own_code", F.col("compete_cinema_code").alias("cinema_code"))
     return pairs.where(F.col("own_code") != F.col("cinema_code")).distinct()
 
 
 def comparison_sets(venues: DataFrame, competitors: DataFrame, groups: DataFrame) -> DataFrame:
     """For each operating ``own_code``, the ``cinema_code`` of itself and of each rival, exactly once."""
     own = _own_cinemas(venues).select("own_code")
-    itself = own.distinct().select("own_code", F.col("own_code").alias("cinema_code"), F.lit(OWN).alias("compete_relation"))
+    itself = own.distinct().withColumns({"cinema_code": F.col("own_code"), "compete_relation": F.lit(OWN)})
     rivals = rival_pairs(competitors, groups).join(own, "own_code", "left_semi")
     return itself.unionByName(rivals.withColumn("compete_relation", F.lit(RIVAL)))

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showtally.functions.predicates import present
-from showtally.operators.paging import shuffle_width, top_per_group
+from showtally.operators.paging import top_per_group
 from showtally.operators.screenings import combine_statuses, count_statuses, with_film
+from showtally.operators.tuning import shuffle_width
 from showtally.operators.venues import GEO, drop_suspended, enrich_venue, operating_venues
 
 HORIZON_DAYS = 15
@@ -30,20 +31,25 @@ def status_summary(screenings: DataFrame, venues: DataFrame, aliases: DataFrame)
 def missing_pairs(cinemas: DataFrame, expected: DataFrame, shown: DataFrame, dates: Collection[date]) -> DataFrame:
     """For each cinema and date, the ``expected`` films of that date that it is not ``shown`` to have.
 
-    ``expected`` has one row per ``op_date`` and ``film``; ``shown`` also names the ``cinema``. The grid of
-    all cinemas and films is never shuffled or stored. Each cinema-day carries its own programme, at most one
-    entry per title, and only the films outside it come out of the last join.
+    ``expected`` has one row per ``op_date`` and ``film``; ``shown`` also names the ``cinema``. The grid of all
+    cinemas and films is never shuffled or stored. Each cinema-day carries its own programme, at most one entry
+    per title, and only the films outside it come out of the last join. There are few dates, so that join also
+    splits the cinemas into shards, each of which gets a copy of the date's films.
     """
+    shards = shuffle_width(cinemas)
     programmes = shown.groupBy("cinema", "op_date").agg(F.collect_set("film").alias("programme"))
     cinema_days = (
         cinemas.where(present("cinema"))
-        .select(*GEO, F.explode(F.lit(sorted(dates)).cast("array<date>")).alias("op_date"))
-        .repartition(shuffle_width(cinemas), "cinema", "op_date")
+        .select(*GEO)
         .distinct()
+        .withColumn("op_date", F.explode(F.lit(sorted(set(dates))).cast("array<date>")))
         .join(programmes, ["cinema", "op_date"], "left")
+        .withColumn("shard", F.pmod(F.hash(*GEO), F.lit(shards)))
+        .repartition(shards, "op_date", "shard")
     )
+    films = expected.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     lacking = F.col("programme").isNull() | ~F.array_contains("programme", F.col("film"))
-    return cinema_days.join(expected, "op_date").where(lacking).drop("programme")
+    return cinema_days.join(films, ["op_date", "shard"]).where(lacking).drop("programme", "shard")
 
 
 def unscheduled_films(counts: DataFrame, venues: DataFrame, dates: Collection[date]) -> DataFrame:

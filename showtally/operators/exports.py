@@ -5,7 +5,6 @@ count a screening many times, and merging them row by row would keep cancelled o
 picks whole exports first, and only then looks at statuses.
 """
 
-from collections.abc import Callable
 from datetime import date, datetime, timedelta
 from functools import cached_property
 from typing import NamedTuple
@@ -14,9 +13,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from showtally.dates import DateRange
+from showtally.dates import ALL_DATES, DateRange
 from showtally.errors import InputError, MissingExportError
-from showtally.functions.times import business_date, calendar_date, timestamp_literal
+from showtally.functions.times import (
+    BUSINESS_DAY_START_HOUR,
+    business_date,
+    calendar_date,
+    day_start,
+    timestamp_literal,
+)
 from showtally.operators.paging import number_rows
 from showtally.schemas import DATE, LOCAL_TIME, SCREENINGS, columns, require_columns
 
@@ -115,11 +120,14 @@ class Feed:
         """The rows of one export."""
         return self.rows.where(is_export(export))
 
+    def _calendar(self) -> DataFrame:
+        """The days as a table. At a few dozen bytes a day, even centuries of them are safe to broadcast."""
+        entries = pa.table({name: [getattr(day, name) for day in self.days] for name in ExportDay._fields})
+        return F.broadcast(self.rows.sparkSession.createDataFrame(entries, _EXPORT_DAY))
+
     def with_calendar(self) -> DataFrame:
         """All rows, each with the other fields of its ``ExportDay``."""
-        entries = pa.table({name: [getattr(day, name) for day in self.days] for name in ExportDay._fields})
-        calendar = self.rows.sparkSession.createDataFrame(entries, _EXPORT_DAY)
-        return self.rows.join(F.broadcast(calendar), "snapshot_date")
+        return self.rows.join(self._calendar(), "snapshot_date")
 
     def first_exports(self) -> DataFrame:
         """The rows of every day's first export."""
@@ -129,30 +137,31 @@ class Feed:
         """The rows of every day's final export."""
         return self.with_calendar().where(F.col("fetched_at") == F.col("final_at")).select(self.rows.columns)
 
-    def current_view(self, op_date: Column | None = None) -> DataFrame:
-        """The present truth: each date's rows in the last export that was not made for a later day.
+    def current_view(self, dates: DateRange = ALL_DATES, start_hour: int = BUSINESS_DAY_START_HOUR) -> DataFrame:
+        """The present truth: each ``op_date``'s rows in the last export that was not made for a later day.
 
-        The date becomes ``op_date`` and is the business date unless another expression is given. Older
-        exports never fill in, not even for a cinema or a date that the chosen export lacks.
+        Older exports never fill in, not even for a cinema or a date that the chosen export lacks. Only the days
+        that can supply the wanted dates are read.
         """
-        dated = self.with_calendar().withColumn(
-            "op_date", business_date("session_ts") if op_date is None else op_date
-        )
-        return dated.where(
-            (F.col("fetched_at") == F.col("final_at"))
-            & (F.col("op_date") >= F.col("snapshot_date"))
-            & (F.col("next_date").isNull() | (F.col("op_date") < F.col("next_date")))
-        ).drop(*ExportDay._fields[1:])
-
-    def current_rows(self, dates: DateRange) -> DataFrame:
-        """The current view of some business dates, reading only the days that can supply them."""
         started = [day.snapshot_date for day in self.days if dates.first and day.snapshot_date <= dates.first]
         suppliers = DateRange(max(started, default=None), dates.last)
-        return self.current_view().where(suppliers.contains("snapshot_date") & dates.contains("op_date"))
+        terms = self._calendar().select(
+            "snapshot_date",
+            F.col("final_at").alias("fetched_at"),
+            day_start(F.col("snapshot_date"), start_hour).alias("since"),
+            day_start(F.col("next_date"), start_hour).alias("until"),
+        )
+        start = F.col("session_ts")
+        current = (
+            self.rows.where(suppliers.contains("snapshot_date"))
+            .join(terms, list(EXPORT_KEY))
+            .where((start >= F.col("since")) & (F.col("until").isNull() | (start < F.col("until"))))
+        )
+        return dated(current.select(self.rows.columns), dates, start_hour)
 
     def closed_rows(self) -> DataFrame:
         """What happened in the end: each closed business date in its own final export."""
-        return self.current_rows(self.span(last=-1)).where(F.col("op_date") == F.col("snapshot_date"))
+        return self.current_view(self.span(last=-1)).where(F.col("op_date") == F.col("snapshot_date"))
 
 
 def is_export(export: Export) -> Column:
@@ -164,13 +173,12 @@ def is_export(export: Export) -> Column:
 def identify_export(rows: DataFrame) -> Export:
     """Which export the rows are; raises ``InputError`` unless they are exactly one, with all its columns."""
     require_columns(rows, SCREENINGS, "export")
-    key = F.struct(*EXPORT_KEY)
-    oldest, newest = rows.select(*EXPORT_KEY).agg(F.min(key), F.max(key)).first()
-    if oldest is None:
+    found = rows.select(*EXPORT_KEY).distinct().take(2)
+    if not found:
         raise MissingExportError("The export has no rows.")
-    if oldest != newest or None in tuple(oldest):
-        raise InputError(f"Expected one dated export, but found {Export(*oldest)} to {Export(*newest)}.")
-    return Export(*newest)
+    if len(found) > 1 or None in tuple(found[0]):
+        raise InputError(f"Expected the rows of one dated export, but found {found}.")
+    return Export(*found[0])
 
 
 def number_exports(rows: DataFrame) -> DataFrame:
@@ -178,10 +186,10 @@ def number_exports(rows: DataFrame) -> DataFrame:
     return number_rows(rows.select(*EXPORT_KEY).distinct(), EXPORT_KEY, "export_no")
 
 
-def dated(rows: DataFrame, dates: DateRange, date_of: Callable[[str], Column] = business_date) -> DataFrame:
+def dated(rows: DataFrame, dates: DateRange = ALL_DATES, start_hour: int = BUSINESS_DAY_START_HOUR) -> DataFrame:
     """The rows that start on one of the dates, with that date as ``op_date``."""
-    timed = rows.where(F.col("session_ts").isNotNull())
-    return timed.withColumn("op_date", date_of("session_ts")).where(dates.contains("op_date"))
+    on_dates = rows.where(dates.covers("session_ts", start_hour))
+    return on_dates.withColumn("op_date", business_date("session_ts", start_hour))
 
 
 def with_fetch_date(rows: DataFrame) -> DataFrame:

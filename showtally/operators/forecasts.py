@@ -1,6 +1,6 @@
 """Using the stored box-office forecasts of an outside model."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -10,28 +10,27 @@ from showtally.functions.predicates import equal_to, present
 from showtally.functions.ratios import divide
 from showtally.operators.paging import PAGE_SIZE, paginate
 from showtally.operators.screenings import money_total, total
-from showtally.operators.venues import GEO, LEVELS, enrich_venue
+from showtally.operators.venues import GEO, enrich_venue
 
 
 def forecast_lookup(
     forecasts: DataFrame,
     fetch_date: date | None = None,
     predict_date: date | None = None,
-    level: str = "total",
-    name: str | None = None,
+    per: Sequence[str] = (),
     page: int = 1,
     size: int = PAGE_SIZE,
 ) -> DataFrame:
-    """A page of forecasts, largest share first, for each pair of dates and each area of the level.
+    """A page of forecasts, largest share first, for each pair of dates and each value of the ``per`` columns.
 
-    Giving a date or an area's name narrows this to one request. Reruns of a forecast are separate rows.
+    A date that is left out keeps all dates. Reruns of a forecast are separate rows.
     """
-    area = LEVELS[level][-1:]
-    request = ["fetch_date", "predict_date", *area]
-    wanted = equal_to(fetch_date=fetch_date, predict_date=predict_date, **dict.fromkeys(area, name))
+    dates = {"fetch_date": fetch_date, "predict_date": predict_date}
+    request = [*dates, *per]
+    matches = forecasts.where(present(*request) & equal_to(**dates))
+    shown = matches.select(*dates, "forecast_id", *GEO, "film", "predict_bo", "predict_bo_percent")
     order = [F.nanvl("predict_bo_percent", F.lit(None)).desc_nulls_last(), F.asc("forecast_id")]
-    shown = forecasts.select("fetch_date", "predict_date", "forecast_id", *GEO, "film", "predict_bo", "predict_bo_percent")
-    return paginate(shown.where(present(*request) & wanted), order, page, size, request)
+    return paginate(shown, order, page, size, request)
 
 
 def next_day_forecasts(forecasts: DataFrame, predict_dates: Collection[date]) -> DataFrame:
@@ -41,7 +40,8 @@ def next_day_forecasts(forecasts: DataFrame, predict_dates: Collection[date]) ->
         & F.col("predict_date").isin(list(predict_dates))
         & (F.datediff("predict_date", "fetch_date") == 1)
     )
-    return day_ahead.groupBy("predict_date", "cinema", "film").agg(F.max_by("predict_bo", "forecast_id").alias("predict_bo"))
+    last_entered = F.max_by("predict_bo", "forecast_id").alias("predict_bo")
+    return day_ahead.groupBy("predict_date", "cinema", "film").agg(last_entered)
 
 
 def forecast_accuracy(

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from showtally.operators.tuning import shuffle_width
 from showtally.scratch import materialize
 
 PAGE_SIZE = 30
@@ -26,11 +27,6 @@ def descending(*names: str) -> list[Column]:
     return [F.desc_nulls_last(name) for name in names]
 
 
-def shuffle_width(rows: DataFrame) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, limit: int, rank: str) -> DataFrame:
     """The first rows of each group, with their ``rank``. Spark cuts each group before the shuffle."""
     ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))

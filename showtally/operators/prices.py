@@ -16,6 +16,7 @@ from showtally.functions.times import clock_time, hour_number, minutes
 from showtally.operators.competitors import OWN, RIVAL
 from showtally.operators.paging import PAGE_SIZE, ascending, paginate
 from showtally.operators.screenings import total
+from showtally.operators.tuning import splittable
 
 SHOW_COLUMNS = ("movie_name", "show_date", "show_time", "price", "sold_count", "hall_name", "seats", "version")
 
@@ -51,9 +52,8 @@ def price_comparison(edges: DataFrame, shows: DataFrame) -> DataFrame:
 
     An outer join would say the same, but Spark can split a busy key on both sides only in an inner join.
     """
-    silent = edges.join(
-        shows.select("cinema_code").distinct(), F.col("compete_cinema_code") == F.col("cinema_code"), "left_anti"
-    )
+    listing = shows.select(F.col("cinema_code").alias("compete_cinema_code")).distinct()
+    silent = edges.join(splittable(listing), "compete_cinema_code", "left_anti")
     return join_prices(edges, shows).unionByName(silent, allowMissingColumns=True)
 
 
@@ -73,9 +73,8 @@ def search_prices(
     ``cinema`` is an own cinema's code, and both time bounds are included. A filter that is left out keeps
     all rows. Without a date the result has a ``show_date`` column, and is sorted by it first.
     """
-    matches = comparison.where(
-        present("show_time") & equal_to(own_code=cinema, show_date=show_date, movie_name=film, compete_relation=relation)
-    )
+    wanted = equal_to(own_code=cinema, show_date=show_date, movie_name=film, compete_relation=relation)
+    matches = comparison.where(present("show_time") & wanted)
     if begin is not None:
         matches = matches.where(F.col("show_time") >= begin.isoformat("seconds"))
     if end is not None:
@@ -98,13 +97,13 @@ def rival_price_gap(sets: DataFrame, shows: DataFrame) -> DataFrame:
         .groupBy("cinema_code", "show_date", "movie_name")
         .agg(F.count("*").alias("shows"), F.sum("price").alias("asked"), F.min("price").alias("lowest"))
     )
-    sides = (OWN, RIVAL)
+    counts = {side: F.sum(_for(side, "shows")) for side in (OWN, RIVAL)}
     return (
         sets.join(per_cinema, "cinema_code")
         .groupBy("own_code", "show_date", "movie_name")
         .agg(
-            *[F.sum(_for(side, "shows")).alias(f"{side}_shows") for side in sides],
-            *[divide(F.sum(_for(side, "asked")), F.sum(_for(side, "shows"))).alias(f"{side}_avg_price") for side in sides],
+            *[count.alias(f"{side}_shows") for side, count in counts.items()],
+            *[divide(F.sum(_for(side, "asked")), count).alias(f"{side}_avg_price") for side, count in counts.items()],
             F.min(_for(RIVAL, "lowest")).alias("rival_min_price"),
         )
         .where(present("own_shows", "rival_shows"))
@@ -151,11 +150,12 @@ def undercut_shows(sets: DataFrame, shows: DataFrame, within_hours: int = 1) ->
 
 def rival_market_share(sets: DataFrame, shows: DataFrame) -> DataFrame:
     """A cinema's share of, and rank by, the tickets sold in its comparison set on each date."""
-    sales = shows.groupBy("cinema_code", "show_date").agg(total("sold_count").alias("sold"), total("seats").alias("seats"))
+    sums = [total("sold_count").alias("sold"), total("seats").alias("seats")]
+    sales = shows.groupBy("cinema_code", "show_date").agg(*sums)
     own = sales.toDF("own_code", "show_date", "own_sold", "own_seats")
-    markets = (
+    return (
         sets.join(sales, "cinema_code")
-        .join(own, ["own_code", "show_date"], "left")
+        .join(splittable(own), ["own_code", "show_date"], "left")
         .fillna(0, ["own_sold", "own_seats"])
         .groupBy("own_code", "show_date")
         .agg(
@@ -168,7 +168,6 @@ def rival_market_share(sets: DataFrame, shows: DataFrame) -> DataFrame:
             (F.count_if(F.col("sold") > F.col("own_sold")) + 1).alias("sold_rank"),
         )
     )
-    return markets
 
 
 def price_quantiles(shows: DataFrame, quantiles: Mapping[str, float] = QUANTILES, accuracy: int = 1000) -> DataFrame:

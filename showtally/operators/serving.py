@@ -10,17 +10,26 @@ from showtally.dates import ALL_DATES, DateRange
 from showtally.functions.predicates import any_of, equal_to, present
 from showtally.operators.paging import ascending, top_per_group
 from showtally.operators.screenings import combine_statuses, money_total, total
+from showtally.operators.tuning import splittable
 from showtally.operators.venues import GEO, LEVELS
 from showtally.schemas import MONEY_SUM
 
 ADMIN = "admin"
 
-# The roles that see one area. Each is also the name of the column that it is matched against.
-AREA_ROLES = ("city", "cinema")
+# The roles that see one area, and the columns in which reports name an area of that kind.
+AREA_ROLES = {"city": ("city",), "cinema": ("cinema", "own_name")}
 
 FILM_LIST_SIZE = 10
 
 
+@dataclass(frozen=True)
+class Grant:
+    """A user's role, and the name of their area if the role has one."""
+
+    role: str | None
+    area: str | None
+
+
 @dataclass(frozen=True)
 class Area:
     """A centre, city or cinema, by name."""
@@ -116,20 +125,23 @@ def effective_grants(grants: DataFrame) -> DataFrame:
     return first.select("username", "user_auth_role", "user_auth_area")
 
 
-def scope_rows(report: DataFrame, grants: DataFrame, username: str) -> DataFrame:
-    """The rows that one user may see. Apply this before counting or paging.
+def grant_of(grants: DataFrame, username: str) -> Grant:
+    """One user's grant; an unknown user has no role."""
+    entry = effective_grants(grants.where(F.col("username") == username)).first()
+    return Grant(entry.user_auth_role, entry.user_auth_area) if entry else Grant(None, None)
+
+
+def scope_rows(report: DataFrame, grant: Grant) -> DataFrame:
+    """The rows that the holder of a grant may see. Apply this before counting or paging.
 
     An administrator sees everything, and a city or cinema user their own area. Anyone else sees nothing, as
-    does an area user in a report that lacks their area's column. This is a filter and no security boundary:
+    does an area user in a report that does not name such areas. This is a filter and no security boundary:
     whoever holds the Spark session can read the files.
     """
-    grant = effective_grants(grants.where(F.col("username") == username)).first()
-    role = grant and grant.user_auth_role
-    if role == ADMIN:
+    if grant.role == ADMIN:
         return report
-    if role in AREA_ROLES and role in report.columns:
-        return report.where(F.col(role) == grant.user_auth_area)
-    return report.where(F.lit(False))
+    naming = [name for name in AREA_ROLES.get(grant.role, ()) if name in report.columns]
+    return report.where(any_of(F.col(name) == grant.area for name in naming))
 
 
 def visible_totals(report: DataFrame, grants: DataFrame) -> DataFrame:
@@ -138,13 +150,14 @@ def visible_totals(report: DataFrame, grants: DataFrame) -> DataFrame:
     The report is summed once per area that could be granted, so users are never paired with its rows.
     """
     scopes = {ADMIN: F.lit(""), **{role: F.col(role) for role in AREA_ROLES}}
-    grantable = F.inline(F.array(*[F.struct(F.lit(role).alias("role"), area.alias("area")) for role, area in scopes.items()]))
+    grantable = [F.struct(F.lit(role).alias("role"), area.alias("area")) for role, area in scopes.items()]
     per_scope = (
-        report.select(grantable, "session", "bo")
+        report.select(F.inline(F.array(*grantable)), "session", "bo")
         .groupBy("role", "area")
         .agg(F.count("*").alias("visible_rows"), total("session").alias("session"), money_total("bo").alias("bo"))
     )
     users = effective_grants(grants)
     role = F.col("user_auth_role")
     granted = (F.col("role") == role) & (F.col("area") == F.when(role == ADMIN, "").otherwise(F.col("user_auth_area")))
-    return users.join(per_scope, granted, "left").select(*users.columns, "visible_rows", "session", "bo").fillna(0)
+    visible = users.join(splittable(per_scope), granted, "left")
+    return visible.select(*users.columns, "visible_rows", "session", "bo").fillna(0)

@@ -1,19 +1,38 @@
-"""Two nudges for places where the optimizer lacks the facts to choose well."""
+"""Nudges for the places where the optimizer lacks the facts to choose well."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 32 * 2**20
+BROADCAST_BYTES = 10 * 2**20
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure the rows and hint a broadcast if they fit; beyond the bound the join shuffles as usual.
+def shuffle_width(rows: DataFrame) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    Spark takes a summary of a large table to be large too, and would shuffle the large table before it
-    found out otherwise.
+
+def splittable(summary: DataFrame) -> DataFrame:
+    """Ready a table that was just grouped by a key for a join on that key.
+
+    Spark splits a hot key over several tasks only if both sides of the join come straight from a shuffle. The
+    summary would otherwise stay where its aggregation left it, and pin the other side's hot key to one task.
     """
+    return summary.hint("rebalance")
+
+
+def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Measure the rows, generously, as JSON, and tell whether they are within the bound."""
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))).first()[0]
-    return F.broadcast(rows) if (size or 0) <= max_bytes else rows
+    return (size or 0) <= max_bytes
+
+
+def broadcast_if_small(summary: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Hint a broadcast if the measured size allows; beyond it the join shuffles and splits hot keys.
+
+    Spark takes a summary of a large table to be large too, and would shuffle the large table before it found
+    out otherwise.
+    """
+    return F.broadcast(summary) if fits_broadcast(summary, max_bytes) else splittable(summary)
 
 
 def evaluate_once(value: Column) -> Column:

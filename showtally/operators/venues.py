@@ -6,12 +6,14 @@ measured size allows, and shuffles with skew splitting beyond that.
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showtally.errors import InputError
 from showtally.functions.predicates import equal_to, present
+from showtally.operators.tuning import splittable
 from showtally.schemas import VENUES, require_columns
 
 logger = logging.getLogger(__name__)
@@ -41,7 +43,7 @@ def operating_venues(venues: DataFrame) -> DataFrame:
 
 def drop_suspended(venues: DataFrame, suspended: DataFrame) -> DataFrame:
     """The venues that are not closed for a while."""
-    return venues.join(suspended.select("cinema").distinct(), "cinema", "left_anti")
+    return venues.join(splittable(suspended.select("cinema").distinct()), "cinema", "left_anti")
 
 
 def enrich_venue(rows: DataFrame, venues: DataFrame, names: Sequence[str] = GEO) -> DataFrame:
@@ -67,12 +69,9 @@ def venue_problems(entries: DataFrame) -> DataFrame:
         "cinema_in_several_cities": venues.select("cinema", "city").distinct().select("cinema"),
         "city_in_several_centers": venues.select("city", "film_center").distinct().select("city"),
     }
-    first, *others = [
-        names.toDF("name").select(F.lit(problem).alias("problem"), "name") for problem, names in occurrences.items()
-    ]
-    for other in others:
-        first = first.unionByName(other)
-    counted = first.where(present("name")).groupBy("problem", "name").agg(F.count("*").alias("n"))
+    labelled = [names.toDF("name").withColumn("problem", F.lit(problem)) for problem, names in occurrences.items()]
+    named = reduce(DataFrame.union, labelled).where(present("name"))
+    counted = named.groupBy("problem", "name").agg(F.count("*").alias("n"))
     return counted.where(F.col("n") > 1)
 
 

@@ -26,12 +26,16 @@ format_tag(tag, format) AS (
 -- The raw daily files.
 csv_line AS (
     SELECT file_path, line_no, line,
-           try_strptime(regexp_extract(file_path, '(^|/)SessionRevenue_(\d{8})\.csv$', 2), '%Y%m%d')::DATE AS snapshot_date,
+           try_strptime(regexp_extract(file_path, '(^|/)SessionRevenue_(\d{8})\.csv$', 2), '%Y%m%d')::DATE
+               AS snapshot_date,
            CASE WHEN regexp_full_match(body, '(("([^"]|"")*"|[^,"]*),)+') THEN [
                nullif(CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END, '')
                FOR f IN regexp_extract_all(body, '("(?:[^"]|"")*"|[^,"]*),', 1)
            ] END AS fields
-    FROM (SELECT *, CASE WHEN line_no = 1 AND line[1] = chr(65279) THEN line[2:] ELSE line END || ',' AS body FROM feed_lines)
+    FROM (
+        SELECT *, CASE WHEN line_no = 1 AND line[1] = chr(65279) THEN line[2:] ELSE line END || ',' AS body
+        FROM feed_lines
+    )
 ),
 csv_header AS (
     SELECT file_path, fields AS names FROM csv_line
@@ -67,10 +71,12 @@ csv_verdict AS (
     FROM csv_text
 ),
 csv_screening AS (
-    SELECT file_path, line_no, snapshot_date, pos_cinema, hall, film_raw, try_cast(session_ts AS TIMESTAMP) AS session_ts,
+    SELECT file_path, line_no, snapshot_date, pos_cinema, hall, film_raw,
+           try_cast(session_ts AS TIMESTAMP) AS session_ts,
            CASE session_status WHEN '开启' THEN 'open' WHEN '已计划' THEN 'planned' WHEN '已批准' THEN 'approved'
                 ELSE session_status END AS session_status,
-           try_cast(people AS BIGINT) AS people, try_cast(seats AS BIGINT) AS seats, try_cast(bo AS DECIMAL(18, 2)) AS bo,
+           try_cast(people AS BIGINT) AS people, try_cast(seats AS BIGINT) AS seats,
+           try_cast(bo AS DECIMAL(18, 2)) AS bo,
            feed_occupancy, film_feature, try_cast(fetched_at AS TIMESTAMP) AS fetched_at, is_latest
     FROM csv_verdict WHERE verdict = 'good' AND snapshot_date IS NOT NULL
 ),
@@ -99,12 +105,12 @@ screening AS NOT MATERIALIZED (
     LEFT JOIN title USING (film_raw)
     LEFT JOIN venue USING (pos_cinema)
 ),
-supplier AS (
+day_source AS (
     SELECT day, (SELECT max(export_no) FROM export WHERE snapshot_date <= day) AS export_no
     FROM (SELECT DISTINCT unnest([session_ts::DATE, session_ts::DATE - 1]) AS day FROM screenings)
 ),
 current_row AS NOT MATERIALIZED (
-    SELECT s.* FROM screening AS s JOIN supplier ON day = op_date AND supplier.export_no = s.export_no
+    SELECT s.* FROM screening AS s JOIN day_source ON day = op_date AND day_source.export_no = s.export_no
 ),
 reported AS NOT MATERIALIZED (FROM current_row WHERE active AND op_date <= today + 21),
 past AS NOT MATERIALIZED (FROM current_row WHERE active AND op_date < today),
@@ -117,7 +123,8 @@ tracked AS NOT MATERIALIZED (
 
 -- The areas that a feed cinema is in. Every screening is in the total as well.
 area AS (
-    SELECT pos_cinema, 'center' AS level, film_center, NULL AS city, NULL AS cinema FROM venue WHERE film_center IS NOT NULL
+    SELECT pos_cinema, 'center' AS level, film_center, NULL AS city, NULL AS cinema
+    FROM venue WHERE film_center IS NOT NULL
     UNION ALL SELECT pos_cinema, 'city', film_center, city, NULL FROM venue WHERE city IS NOT NULL
     UNION ALL SELECT pos_cinema, 'cinema', film_center, city, cinema FROM venue WHERE cinema IS NOT NULL
 ),

@@ -9,12 +9,12 @@ from showtally.functions.predicates import present
 from showtally.jobs.forecasts import publish_forecasts
 from showtally.models import demand, empty_shows, markets, peers, recommendations, segments, timetable
 from showtally.operators.competitors import rival_pairs
-from showtally.operators.exports import Feed, dated
+from showtally.operators.exports import Feed
 from showtally.operators.forecasts import next_day_forecasts
-from showtally.operators.screenings import is_active, is_open, sum_by_film, with_film
-from showtally.plans.performance.queries import past_screenings
+from showtally.operators.screenings import is_open, sum_by_film, with_film
 from showtally.plans.replay import open_replay
 from showtally.sources.inputs import Inputs
+from showtally.views import coming_screenings, past_screenings
 
 
 def _backtest_and_today(feed: Feed) -> list[date]:
@@ -63,19 +63,19 @@ def empty_show_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_missing_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each operating cinema, the three films of the coming week that it would do best to add."""
     inputs = Inputs(spark, data_dir)
-    sales = sum_by_film(past_screenings(inputs).where(is_open() & present("bo", "seats")), inputs.aliases, ["pos_cinema"])
-    coming = dated(inputs.feed.newest_export(), inputs.feed.span(1, 7)).where(is_active())
-    return recommendations.recommend_missing_films(sales, with_film(coming, inputs.aliases), inputs.venues)
+    reported = past_screenings(inputs).where(is_open() & present("bo", "seats"))
+    sales = sum_by_film(reported, inputs.aliases, ["pos_cinema"])
+    scheduled = with_film(coming_screenings(inputs, 1, 7), inputs.aliases)
+    return recommendations.recommend_missing_films(sales, scheduled, inputs.venues)
 
 
 def plan_hall_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tomorrow's timetable, slot by slot, with the film that each slot should show and what that is worth."""
     inputs = Inputs(spark, data_dir)
-    tomorrow = inputs.feed.span(1, 1)
     slots = timetable.value_slots(
-        dated(inputs.feed.newest_export(), tomorrow).where(is_active()),
+        coming_screenings(inputs, 1, 1),
         past_screenings(inputs).where(is_open()),
-        next_day_forecasts(inputs["forecasts"], tomorrow.days()),
+        next_day_forecasts(inputs["forecasts"], inputs.feed.span(1, 1).days()),
         inputs.venues,
         inputs.aliases,
         inputs["watchlist"],

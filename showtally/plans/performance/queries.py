@@ -3,15 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from showtally.operators import forecasts, performance
-from showtally.operators.exports import dated
 from showtally.operators.screenings import is_active, sum_by_film, sum_by_title
-from showtally.plans.shares.queries import current_area_sums
+from showtally.operators.shares import area_sums
 from showtally.sources.inputs import Inputs
-
-
-def past_screenings(inputs: Inputs) -> DataFrame:
-    """The active screenings of the current view before today, whose sales are complete."""
-    return inputs.feed.current_rows(inputs.feed.span(last=-1)).where(is_active())
+from showtally.views import coming_screenings, current_sums, past_screenings
 
 
 def weekly_film_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,12 +18,14 @@ def weekly_film_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def overscheduled_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films that a cinema went on screening more than their revenue warranted, for three days or longer."""
     inputs = Inputs(spark, data_dir)
-    return performance.overscheduled_streaks(sum_by_film(past_screenings(inputs), inputs.aliases, ["op_date", "pos_cinema"]))
+    daily = sum_by_film(past_screenings(inputs), inputs.aliases, ["op_date", "pos_cinema"])
+    return performance.overscheduled_streaks(daily)
 
 
 def cinema_vs_city_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unlike its city's programme each cinema's is, date by date."""
-    return performance.cinema_vs_city_mix(current_area_sums(Inputs(spark, data_dir), "cinema"))
+    inputs = Inputs(spark, data_dir)
+    return performance.cinema_vs_city_mix(area_sums(current_sums(inputs), inputs.venues, "cinema"))
 
 
 def format_hour_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +50,6 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def screen_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of tomorrow's screenings each film would get if screenings followed forecast revenue."""
     inputs = Inputs(spark, data_dir)
-    tomorrow = inputs.feed.span(1, 1)
-    screenings = dated(inputs.feed.newest_export(), tomorrow).where(is_active())
-    predicted = forecasts.next_day_forecasts(inputs["forecasts"], tomorrow.days())
-    return forecasts.screen_allocation(predicted, sum_by_title(screenings, inputs.aliases, ["pos_cinema"]), inputs.venues)
+    predicted = forecasts.next_day_forecasts(inputs["forecasts"], inputs.feed.span(1, 1).days())
+    scheduled = sum_by_title(coming_screenings(inputs, 1, 1), inputs.aliases, ["pos_cinema"])
+    return forecasts.screen_allocation(predicted, scheduled, inputs.venues)

@@ -7,6 +7,7 @@ WITH pull AS (
     FROM price_pages GROUP BY ALL
 )
 SELECT account_id, pulled_at, good, totalpage, len(received) AS pages_received,
-       len([n FOR n IN generate_series(1, totalpage) IF n NOT IN received]) AS pages_missing, failed_pages, repeated_pages,
+       len([n FOR n IN generate_series(1, totalpage) IF n NOT IN received]) AS pages_missing,
+       failed_pages, repeated_pages,
        good AND pulled_at = max(pulled_at) OVER (PARTITION BY account_id, good) AS in_use
 FROM pull

@@ -5,15 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from showtally.dates import DateRange
 from showtally.jobs.audits import refresh_feature_audit
 from showtally.jobs.coverage import refresh_status, report_top_film_gaps
-from showtally.jobs.watchlist import close_watchlist_day, current_off_hours, refresh_watchlist
+from showtally.jobs.watchlist import close_watchlist_day, refresh_watchlist
 from showtally.operators import audits, coverage, serving, watchlist
-from showtally.operators.exports import dated
 from showtally.operators.price_feed import HORIZON_DAYS as PRICE_HORIZON_DAYS
 from showtally.operators.price_feed import listed_shows
-from showtally.operators.venues import drop_suspended, operating_venues
+from showtally.operators.venues import LEVELS, drop_suspended, in_level, operating_venues
 from showtally.plans.replay import last_two_days, open_replay
 from showtally.sources.inputs import Inputs
 from showtally.sources.store import report_columns
+from showtally.views import coming_screenings, current_watchlisted
 
 
 def status_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -26,9 +26,16 @@ def status_refresh(spark: SparkSession, data_dir: str, target: str | None = None
 def unscheduled_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """The films that an operating cinema leaves out although they run elsewhere on that date."""
     inputs = Inputs(spark, data_dir)
-    horizon = inputs.feed.span(0, coverage.HORIZON_DAYS)
-    counts = coverage.status_counts(dated(inputs.feed.newest_export(), horizon), inputs.aliases)
-    return coverage.unscheduled_films(counts, inputs.venues, horizon.days())
+    counts = coverage.status_counts(coming_screenings(inputs, 0, coverage.HORIZON_DAYS), inputs.aliases)
+    return coverage.unscheduled_films(counts, inputs.venues, inputs.feed.span(0, coverage.HORIZON_DAYS).days())
+
+
+def top_scheduled_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten films that each city's operating cinemas have scheduled most, on sale or not, for the coming dates."""
+    inputs = Inputs(spark, data_dir)
+    coming = coming_screenings(inputs, 0, coverage.HORIZON_DAYS)
+    summary = coverage.status_summary(coming, inputs.venues, inputs.aliases).where(in_level("city"))
+    return serving.top_films(summary, ["op_date", *LEVELS["city"]], "status_total")
 
 
 def top_film_gaps(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -56,7 +63,16 @@ def watchlist_day_close(spark: SparkSession, data_dir: str, target: str | None =
 
 def watchlist_off_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every watchlisted screening outside allowed hours, past or planned."""
-    return current_off_hours(Inputs(spark, data_dir)).select(report_columns("watchlist_off_hours"))
+    inputs = Inputs(spark, data_dir)
+    off_hours = watchlist.watchlist_off_hours(current_watchlisted(inputs), inputs.venues)
+    return off_hours.select(report_columns("watchlist_off_hours"))
+
+
+def watchlist_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cinema's watchlisted screenings in allowed hours on every calendar date, by status."""
+    inputs = Inputs(spark, data_dir)
+    counts = watchlist.watchlist_counts(current_watchlisted(inputs), inputs.venues)
+    return counts.select(report_columns("watchlist_counts"))
 
 
 def watchlist_range_totals(
@@ -65,7 +81,7 @@ def watchlist_range_totals(
     """Each cinema's watchlisted screenings in allowed hours over some business dates, by default the last seven."""
     inputs = Inputs(spark, data_dir)
     dates = dates or inputs.feed.span(-6, 0)
-    listed = watchlist.keep_watchlist(inputs.feed.current_rows(dates), inputs.aliases, inputs["watchlist"])
+    listed = watchlist.keep_watchlist(inputs.feed.current_view(dates), inputs.aliases, inputs["watchlist"])
     return serving.watchlist_range_totals(watchlist.watchlist_counts(listed, inputs.venues), dates, area)
 
 
@@ -80,12 +96,11 @@ def cinema_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cinema in business with the faults in its programme for today and the next two days."""
     inputs = Inputs(spark, data_dir)
     in_business = drop_suspended(operating_venues(inputs.venues), inputs["suspended_venues"])
-    coming = dated(inputs.feed.newest_export(), inputs.feed.span(0, 2))
-    return audits.cinema_scorecard(coming, in_business, inputs.aliases, inputs["watchlist"])
+    return audits.cinema_scorecard(coming_screenings(inputs, 0, 2), in_business, inputs.aliases, inputs["watchlist"])
 
 
 def unlisted_screenings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screenings that the box office sells and the ticket feed lacks, on the business dates that it covers whole."""
     inputs = Inputs(spark, data_dir)
-    coming = dated(inputs.feed.newest_export(), inputs.feed.span(1, PRICE_HORIZON_DAYS - 1))
+    coming = coming_screenings(inputs, 1, PRICE_HORIZON_DAYS - 1)
     return audits.unlisted_screenings(coming, inputs.venues, inputs.aliases, listed_shows(inputs["price_pages"]))

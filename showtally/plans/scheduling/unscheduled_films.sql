@@ -3,7 +3,7 @@ WITH scheduled AS (
     WHERE is_newest AND active AND op_date BETWEEN today AND today + 15 AND pos_cinema IS NOT NULL AND film IS NOT NULL
 ),
 expected AS (
-    SELECT op_date, film, unnest((SELECT list(venue_id) FROM venue WHERE op_status = 1 AND cinema IS NOT NULL)) AS venue_id
+    SELECT *, unnest((SELECT list(venue_id) FROM venue WHERE op_status = 1 AND cinema IS NOT NULL)) AS venue_id
     FROM (SELECT DISTINCT op_date, film FROM scheduled)
 )
 SELECT DISTINCT op_date, film_center, city, cinema, film

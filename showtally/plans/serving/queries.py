@@ -10,19 +10,18 @@ from pyspark.sql import functions as F
 from showtally.dates import ALL_DATES, DateRange
 from showtally.functions.predicates import present
 from showtally.functions.ratios import percent
-from showtally.jobs.shares import current_screenings
 from showtally.operators import forecasts, serving, shares, venues
 from showtally.operators.exports import dated
 from showtally.operators.paging import PAGE_SIZE, cut_into_pages, paginate
-from showtally.operators.screenings import MEASURES, is_active, sum_by_title, with_film
+from showtally.operators.screenings import MEASURES, is_active, sum_by_title
 from showtally.operators.serving import Area
 from showtally.operators.venues import GEO, LEVELS
-from showtally.plans.shares.queries import current_area_sums, current_detail
 from showtally.scratch import runs_in_one_process, scratch_path
 from showtally.sources import report_files
 from showtally.sources.database import Database
 from showtally.sources.inputs import Inputs
-from showtally.sources.store import REPORTS
+from showtally.sources.store import REPORTS, report_columns
+from showtally.views import current_detail, current_sums
 
 DEFAULT_KEYWORDS = ("TiDe", "陶雀", "%", "_")
 DEFAULT_CITY_ORDER = ("栖梧同城", "澄屿同城", "栖梧同城", "无此同城", "砚浦同城", "岚渚同城")
@@ -49,7 +48,7 @@ CITY_TABLE_TYPES = (
 
 
 def _report(inputs: Inputs, level: str) -> DataFrame:
-    return current_area_sums(inputs, level).where(present("film"))
+    return shares.area_sums(current_sums(inputs), inputs.venues, level).where(present("film"))
 
 
 def report_page(
@@ -72,7 +71,7 @@ def detail_range_report(
 ) -> DataFrame:
     """The screening detail of some dates, by default the last seven, numbered hall by hall and cut into pages."""
     inputs = Inputs(spark, data_dir)
-    screenings = inputs.feed.current_rows(dates or inputs.feed.span(-6, 0)).where(is_active())
+    screenings = inputs.feed.current_view(dates or inputs.feed.span(-6, 0)).where(is_active())
     detail = serving.filter_report(shares.screening_detail(screenings, inputs.venues, inputs.aliases), area=area)
     shown = detail.select(*GEO, "hall", "session_time", "op_date", "film", "people", "bo")
     return cut_into_pages(shown, REPORTS["screening_detail"].sort_keys())
@@ -81,20 +80,19 @@ def detail_range_report(
 def top_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten films with the most screenings, for every date and every area at every level."""
     inputs = Inputs(spark, data_dir)
-    sums = sum_by_title(current_screenings(inputs), inputs.aliases, ["op_date", "pos_cinema"])
-    return serving.rank_films(shares.rollup_hierarchy(sums, inputs.venues), ["op_date", "level", *GEO])
+    return serving.rank_films(shares.rollup_hierarchy(current_sums(inputs), inputs.venues), ["op_date", "level", *GEO])
 
 
 def search_films(spark: SparkSession, data_dir: str, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
     """The films on in each city and on each date whose title contains a keyword."""
     inputs = Inputs(spark, data_dir)
-    located = venues.enrich_venue(with_film(current_screenings(inputs), inputs.aliases), inputs.venues, ["city"])
+    located = venues.enrich_venue(current_sums(inputs), inputs.venues, ["city"])
     return serving.search_films(located.where(present("city")), keywords, ["op_date", "city"])
 
 
 def forecast_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first page of stored forecasts for every city and pair of dates, largest share first."""
-    return forecasts.forecast_lookup(Inputs(spark, data_dir)["forecasts"], level="city")
+    return forecasts.forecast_lookup(Inputs(spark, data_dir)["forecasts"], per=["city"])
 
 
 def scope_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +128,8 @@ def export_report_csv(spark: SparkSession, data_dir: str, target: str | None = N
 
 def export_report_json(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the screening detail as JSON lines for report clients, and read it back."""
-    detail = current_detail(Inputs(spark, data_dir)).drop("pos_cinema", "avg_price", "occupancy")
+    served = report_columns("screening_detail", without=["pos_cinema", "avg_price", "occupancy", "fetch_date"])
+    detail = current_detail(Inputs(spark, data_dir)).select(served)
     folder = target or scratch_path(spark, "json")
     report_files.export_json(detail, folder)
     return report_files.read_json(spark, folder, detail.schema)

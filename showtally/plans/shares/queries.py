@@ -12,7 +12,7 @@ from showtally.jobs import replica
 from showtally.jobs.cycle import run_cycle
 from showtally.jobs.feed_files import backfill_shares
 from showtally.jobs.presale import OBSERVATION
-from showtally.jobs.shares import SUPPLIED_DATE, close_share_day, current_screenings, refresh_shares
+from showtally.jobs.shares import SUPPLIED_DATE, close_share_day, refresh_shares
 from showtally.operators import shares
 from showtally.operators.exports import dated, with_fetch_date
 from showtally.operators.presale import advance_sales
@@ -22,20 +22,14 @@ from showtally.plans.replay import last_two_days, open_replay, store_at
 from showtally.session import run_together
 from showtally.sources.inputs import Inputs
 from showtally.sources.store import ReportStore, report_columns
+from showtally.views import current_detail, current_screenings, current_sums
 
 _LEVEL_SUMS = ("level", *GEO, "op_date", "film", *MEASURES)
 
 
-def current_area_sums(inputs: Inputs, level: str) -> DataFrame:
-    """``MEASURES`` of the current screenings per date, area of one level and film, null films included."""
-    sums = sum_by_title(current_screenings(inputs), inputs.aliases, ["op_date", "pos_cinema"])
-    return shares.area_sums(sums, inputs.venues, level)
-
-
 def _area_shares(spark: SparkSession, data_dir: str, level: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    sums = sum_by_title(current_screenings(inputs), inputs.aliases, ["op_date", "pos_cinema"])
-    return shares.area_shares(sums, inputs.venues, level)
+    return shares.area_shares(current_sums(inputs), inputs.venues, level)
 
 
 def film_share_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,15 +53,15 @@ def film_share_cinema(spark: SparkSession, data_dir: str) -> DataFrame:
     return _area_shares(spark, data_dir, "cinema")
 
 
-def current_detail(inputs: Inputs) -> DataFrame:
-    """The screening detail of the current screenings."""
-    detail = shares.screening_detail(current_screenings(inputs), inputs.venues, inputs.aliases)
-    return detail.select(report_columns("screening_detail"))
+def film_share_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The film shares of the chain, its centres, cities and cinemas in one table, from one pass over the feed."""
+    inputs = Inputs(spark, data_dir)
+    return shares.shares_at_all_levels(current_sums(inputs), inputs.venues)
 
 
 def screening_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The screenings behind the shares, one row each, with ticket price and occupancy."""
-    return current_detail(Inputs(spark, data_dir))
+    return current_detail(Inputs(spark, data_dir)).select(report_columns("screening_detail"))
 
 
 def reconcile_unmapped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +139,7 @@ def replica_day_close(spark: SparkSession, data_dir: str, target: str | None = N
     """A replica of each day's provisional shares, after yesterday's closed ones were copied into it."""
     inputs, feed, store = open_replay(spark, data_dir, target)
     source, copy = _source_and_copy(store)
-    provisional = dated(feed.first_exports(), ALL_DATES).where(F.col("op_date") == F.col("snapshot_date"))
+    provisional = dated(feed.first_exports()).where(F.col("op_date") == F.col("snapshot_date"))
     run_together(
         spark,
         [

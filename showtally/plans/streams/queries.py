@@ -17,7 +17,9 @@ from showtally.streaming import monitors, prices, snapshots
 from showtally.streaming.runner import Stream
 
 
-def _catch_up(job: Callable[[Stream], StreamingQuery], spark: SparkSession, data_dir: str, target: str | None) -> Stream:
+def _catch_up(
+    job: Callable[[Stream], StreamingQuery], spark: SparkSession, data_dir: str, target: str | None
+) -> Stream:
     folder = store_at(spark, target).folder
     stream = Stream(spark, data_dir, folder, f"{folder}/checkpoints/{job.__name__}")
     job(stream).awaitTermination()

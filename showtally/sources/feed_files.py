@@ -16,7 +16,7 @@ from showtally.functions.csv_text import field_value, split_fields
 from showtally.functions.predicates import all_of, present
 from showtally.functions.times import parse_timestamp
 from showtally.operators.tuning import broadcast_if_small, evaluate_once
-from showtally.schemas import FEED_LINES, SCREENING_FIELDS, require_columns
+from showtally.schemas import FEED_LINES, LOCAL_TIME, SCREENING_FIELDS, require_columns
 from showtally.scratch import materialize
 
 # The headers of the feed, and the columns that they fill.
@@ -55,32 +55,35 @@ _NUMBERS = {"people": _WHOLE, "seats": _WHOLE, "bo": r"\A-?\d{1,15}(?:\.\d\d?)?\
 def read_feed_lines(spark: SparkSession, location: str) -> DataFrame:
     """The numbered lines of a feed: a ``.parquet`` table of them, or a folder with one folder per hub."""
     if not location.rstrip("/").endswith(".parquet"):
-        return _read_folder(spark, location)
+        return number_lines(locate_lines(spark.read.option("recursiveFileLookup", True).text(location), location))
     lines = spark.read.parquet(location)
     require_columns(lines, FEED_LINES, "feed_lines")
     return lines.select(FEED_LINES.names)
 
 
-def _read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Number the lines of UTF-8 files that are read in blocks: a line's place in its block plus those before."""
-    text = spark.read.option("recursiveFileLookup", True).text(folder)
+def locate_lines(text: DataFrame, folder: str) -> DataFrame:
+    """Text read from a folder, with each line's file inside it, its ``block`` of that file and when it landed."""
     root = re.sub(r"\A(?:\.{0,2}/)+", "", posixpath.normpath(urlparse(folder).path))
     unescaped = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    scanned = text.select(
+    return text.select(
         F.regexp_replace(unescaped, rf"\A.*?/\Q{root}\E/", "").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("scan_no"),
+        F.col("_metadata.file_modification_time").cast(LOCAL_TIME).alias("landed_at"),
         F.col("value").alias("line"),
     )
-    lines = materialize(scanned, "feed-lines")
-    earlier = Window.partitionBy("file_path").orderBy("block")
+
+
+def number_lines(located: DataFrame) -> DataFrame:
+    """Give freshly read lines their ``line_no``: their place in their block, plus the lines of earlier blocks."""
+    lines = materialize(located.withColumn("scan_no", F.monotonically_increasing_id()), "feed-lines")
+    so_far = Window.partitionBy("file_path").orderBy("block")
     blocks = (
         lines.groupBy("file_path", "block")
         .agg(F.count("*").alias("lines"), F.max("scan_no").alias("last_scan_no"))
-        .select("file_path", "block", (F.sum("lines").over(earlier) - F.col("last_scan_no")).alias("shift"))
+        .select("file_path", "block", (F.sum("lines").over(so_far) - F.col("last_scan_no")).alias("shift"))
     )
     return lines.join(broadcast_if_small(blocks), ["file_path", "block"]).select(
-        "file_path", (F.col("scan_no") + F.col("shift")).alias("line_no"), "line"
+        "file_path", (F.col("scan_no") + F.col("shift")).alias("line_no"), "line", "landed_at"
     )
 
 
@@ -146,7 +149,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     line_fault = F.coalesce(*[F.when(~passes, fault) for fault, passes in zip(LINE_FAULTS, sound, strict=True)])
     file_fault = F.when(~present("snapshot_date"), "not_daily_file").when(~F.col("good_header"), "bad_header")
     return typed.select(
-        *FEED_LINES.names,
+        *lines.columns,
         "snapshot_date",
         *SCREENING_FIELDS,
         "good_header",
@@ -158,13 +161,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def good_lines(parsed: DataFrame) -> DataFrame:
     """The screenings: the lines of daily files that have no fault."""
     sound = (F.col("line_no") > 1) & F.col("file_fault").isNull() & F.col("line_fault").isNull()
-    return parsed.where(sound).select("file_path", "line_no", "snapshot_date", *SCREENING_FIELDS)
+    return parsed.where(sound).drop("line", "good_header", "file_fault", "line_fault")
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """All other lines after line 1, each with its text and the ``reason``."""
-    judged = parsed.select(*FEED_LINES.names, "snapshot_date", F.coalesce("file_fault", "line_fault").alias("reason"))
-    return judged.where((F.col("line_no") > 1) & present("reason"))
+    checked = parsed.select(*FEED_LINES.names, "snapshot_date", F.coalesce("file_fault", "line_fault").alias("reason"))
+    return checked.where((F.col("line_no") > 1) & present("reason"))
 
 
 def rejected_files(parsed: DataFrame) -> DataFrame:
@@ -176,11 +179,11 @@ def rejected_files(parsed: DataFrame) -> DataFrame:
 def file_health(parsed: DataFrame) -> DataFrame:
     """One row per file: whether its name and header are right, and its lines counted by fault."""
     is_data = F.col("line_no") > 1
-    judged = is_data & F.col("good_header")
+    checked = is_data & F.col("good_header")
     files = parsed.groupBy("file_path", present("snapshot_date").alias("daily_file"), "good_header").agg(
         F.count_if(is_data).alias("data_lines"),
-        *[F.count_if(judged & (F.col("line_fault") == fault)).alias(fault) for fault in LINE_FAULTS],
-        F.count_if(judged & F.col("line_fault").isNull()).alias("good_lines"),
+        *[F.count_if(checked & (F.col("line_fault") == fault)).alias(fault) for fault in LINE_FAULTS],
+        F.count_if(checked & F.col("line_fault").isNull()).alias("good_lines"),
     )
     only_good = (F.col("good_lines") > 0) & (F.col("good_lines") == F.col("data_lines"))
     return files.withColumn("clean", F.col("daily_file") & only_good)

@@ -1,18 +1,22 @@
 """Watching the point-of-sale feed as it lands: running totals, watchlist alerts and missing cinemas."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from showtally.dates import DateRange
 from showtally.functions.predicates import present
-from showtally.functions.times import BUSINESS_DAY_START_HOUR, calendar_date
+from showtally.functions.times import BUSINESS_DAY_START_HOUR, business_date, calendar_date, day_start
 from showtally.operators.changes import SLOT, feed_coverage
 from showtally.operators.exports import EXPORT_KEY
-from showtally.operators.screenings import MEASURES, is_active, measure_sums
+from showtally.operators.screenings import MEASURES, is_active, measure_sums, total
+from showtally.operators.tuning import BROADCAST_BYTES, fits_broadcast
 from showtally.operators.venues import enrich_venue
 from showtally.operators.watchlist import ALLOWED_HOURS, Hours, keep_watchlist
-from showtally.schemas import DATE, LOCAL_TIME, TEXT, columns
+from showtally.schemas import DATE, LOCAL_TIME, MONEY_SUM, TEXT, columns
 from showtally.scratch import cached
 from showtally.sources.store import MEASURE_TYPES, ReportStore
 from showtally.streaming.runner import Ledger, Stream
@@ -24,17 +28,25 @@ def _day_total_changes(stream: Stream) -> Ledger:
     return Ledger(stream.spark, f"{stream.target}/business_day_totals", columns(**_DAY_KEY, **MEASURE_TYPES))
 
 
-def follow_day_totals(stream: Stream) -> StreamingQuery:
+def follow_day_totals(stream: Stream, broadcast_bytes: int = BROADCAST_BYTES) -> StreamingQuery:
     """Sum active screenings per export, city and business day, writing each total whenever it changes.
 
-    The state has one small entry per total. The venue list is the one in force when the job starts.
+    The state has one small entry per total. The venue list is the one in force when the job starts, and is
+    broadcast if it is measured to fit. Otherwise the screenings are shuffled to it, but summed up first.
     """
+    cities = stream.inputs().venues.select("pos_cinema", "city")
     active = stream.read("screenings").where(is_active() & present("session_ts"))
+    sums = active.withColumn("session", F.lit(1).cast("long")).withColumn("bo", F.col("bo").cast(MONEY_SUM))
+    if fits_broadcast(cities, broadcast_bytes):
+        cities = F.broadcast(cities)
+    else:
+        sums = _sum_days_within_tasks(sums)
+
     business_day = F.window("session_ts", "1 day", startTime=f"{BUSINESS_DAY_START_HOUR} hours")
     totals = (
-        enrich_venue(active, stream.inputs().venues, ["city"])
+        enrich_venue(sums, cities, ["city"])
         .groupBy(*EXPORT_KEY, "city", business_day)
-        .agg(*measure_sums(F.count("*")))
+        .agg(*measure_sums(total("session")))
         .withColumns({"day_start": F.col("window.start"), "day_end": F.col("window.end")})
     )
 
@@ -44,6 +56,23 @@ def follow_day_totals(stream: Stream) -> StreamingQuery:
     return stream.start(totals, on_batch, mode="update")
 
 
+def _sum_days_within_tasks(sums: DataFrame) -> DataFrame:
+    """Add up a cinema's business day within each Arrow batch, timing the sum at the start of that day.
+
+    A stream allows no second aggregation and splits no hot key, so a busy cinema has to shrink this way.
+    """
+    keys = [*EXPORT_KEY, "pos_cinema", "session_ts"]
+    by_day = sums.withColumn("session_ts", day_start(business_date("session_ts"))).select(*keys, *MEASURES)
+
+    # Self-contained, so that it is sent by value and executors need no copy of this package.
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            summed = pa.table(batch).group_by(keys, use_threads=False).aggregate([(name, "sum") for name in MEASURES])
+            yield from summed.rename_columns(batch.schema.names).cast(batch.schema).to_batches()
+
+    return by_day.mapInArrow(add_up, by_day.schema)
+
+
 def read_day_totals(stream: Stream) -> DataFrame:
     """The latest value of every total that ``follow_day_totals`` has written."""
     latest = [F.max_by(name, "batch").alias(name) for name in MEASURES]

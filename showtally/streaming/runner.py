@@ -33,7 +33,9 @@ class Ledger:
 
     def read(self) -> DataFrame:
         """The summaries of all batches so far."""
-        return Table(self.spark, self.path, StructType([*self.schema, StructField("batch", LONG)])).read()
+        batches = Table(self.spark, self.path, StructType([*self.schema, StructField("batch", LONG)]), "batch")
+        batches.create()
+        return batches.read()
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,9 @@ class Stream:
         """A ledger that lives with the checkpoint, since batch numbers mean something only there."""
         return Ledger(self.spark, f"{self.checkpoint}/ledgers/{name}", schema, partition)
 
-    def start(self, rows: DataFrame, on_batch: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
+    def start(
+        self, rows: DataFrame, on_batch: Callable[[DataFrame, int], None], mode: str = "append"
+    ) -> StreamingQuery:
         """Start passing the stream's batches, with their numbers, to ``on_batch``."""
         writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**self.trigger)
         return writer.option("checkpointLocation", f"{self.checkpoint}/progress").start()

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from showtally.functions.predicates import any_of, present
 from showtally.functions.times import business_date, calendar_date
-from showtally.jobs.presale import OBSERVATION
+from showtally.jobs.presale import OBSERVATION, tracked_pairs
 from showtally.jobs.refresh_log import LOG_KEY
 from showtally.jobs.shares import SUPPLIED_DATE
 from showtally.operators import coverage, shares
@@ -47,7 +47,8 @@ class _ExportLedger:
         """Record a batch. Returns all sums so far, and the days whose final export is in the batch."""
         last_landed = F.max("landed_at").alias("landed_at")
         sums = batch.groupBy(*EXPORT_KEY, *self._grain).agg(last_landed, *measure_sums(F.count("*")))
-        exports = self._sums.record(sums, batch_id).groupBy(*EXPORT_KEY).agg(last_landed, total("session").alias("row_count"))
+        recorded = self._sums.record(sums, batch_id)
+        exports = recorded.groupBy(*EXPORT_KEY).agg(last_landed, total("session").alias("row_count"))
         landed = {(day.snapshot_date, day.final_at) for day in Feed(self._exports.record(exports, batch_id)).days}
         feed = Feed(self._sums.read().where(present("op_date")), exports=self._exports.read())
         return feed, [day for day in feed.days if (day.snapshot_date, day.final_at) in landed]
@@ -79,7 +80,9 @@ def follow_shares(stream: Stream) -> StreamingQuery:
         feed, changed = ledger.absorb(batch, batch_id)
         if changed:
             inputs = stream.inputs()
-            sums = with_film(feed.current_view(F.col("op_date")).where(_made_on(changed)), inputs.aliases)
+            is_final = F.col("fetched_at") == F.col("final_at")
+            not_superseded = F.col("next_date").isNull() | (F.col("op_date") < F.col("next_date"))
+            sums = with_film(feed.with_calendar().where(_made_on(changed) & is_final & not_superseded), inputs.aliases)
             rebuilt = with_fetch_date(shares.shares_at_all_levels(sums, inputs.venues, SUPPLIED_DATE))
             store.replace_levels("film_share", rebuilt, any_of(day.supplies.contains("op_date") for day in changed))
         store["refresh_log"].append_missing(ledger.log_entries(), [*LOG_KEY, "row_count"])
@@ -98,7 +101,7 @@ def follow_presale(stream: Stream) -> StreamingQuery:
             inputs = stream.inputs()
             observed = feed.final_exports().where(_made_on(changed))
             observed = observed.withColumnsRenamed({"snapshot_date": "fetch_date", "op_date": "presale_date"})
-            sums = with_film(keep_tracked(observed, inputs["presale_calendar"]), inputs.aliases)
+            sums = with_film(keep_tracked(observed, tracked_pairs(inputs, stream.target)), inputs.aliases)
             rebuilt = shares.shares_at_all_levels(sums, inputs.venues, OBSERVATION)
             store.replace_levels("presale_share", rebuilt, _made_on(changed, "fetch_date"))
 

@@ -4,16 +4,27 @@ from pathlib import Path
 import pytest
 
 from showtally.session import build_session
+from tests.messy import messy_tables
 from tests.support import Chain
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
+    # Tiny inputs spend their time on compiling and on starting processes, so the JVM is tuned for that.
+    jvm_options = [
+        "-XX:TieredStopAtLevel=1",
+        "-XX:ReservedCodeCacheSize=512m",
+        "-XX:+UseParallelGC",
+        f"-Dderby.stream.error.file={home / 'derby.log'}",
+    ]
     session = build_session(
         "local[*]",
         {
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": " ".join(jvm_options),
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
@@ -35,3 +46,9 @@ def samples() -> Path:
 @pytest.fixture
 def chain(spark, tmp_path) -> Chain:
     return Chain(spark, tmp_path)
+
+
+@pytest.fixture(scope="session")
+def messy(spark, tmp_path_factory) -> Chain:
+    """A chain whose tables hold every kind of dirt. Tests must not add to it."""
+    return Chain(spark, tmp_path_factory.mktemp("messy")).land(**messy_tables(seed=1))
