@@ -8,7 +8,6 @@ large outliers, so the blend is fitted for least absolute error, by reweighting
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from showtally.functions.predicates import present
 from showtally.functions.ratios import divide
 from showtally.functions.times import day_start
-from showtally.models.day_ahead import days_until, predict_as_of, seen_the_day_before
+from showtally.models.day_ahead import as_features, days_until, linear_score, predict_as_of, seen_the_day_before
 from showtally.operators.exports import EXPORT_KEY, Feed
 from showtally.operators.screenings import is_active, is_open, sum_by_film, total, with_film
 from showtally.scratch import materialize
@@ -31,7 +30,7 @@ _FITS = 3
 
 def forecast_next_day(feed: Feed, aliases: DataFrame, fetch_dates: Sequence[date]) -> DataFrame:
     """For each fetch date, the next day's ``predict_bo`` per cinema and film, and its percentage of the cinema's."""
-    forecasts = predict_as_of(_examples(feed, aliases), feed, fetch_dates, _learn_and_predict)
+    forecasts = predict_as_of(_examples(feed, aliases), feed, fetch_dates, _learn)
     forecasts = forecasts.withColumn("predict_bo", F.greatest("prediction", F.lit(0.0)))
     cinema_total = F.sum("predict_bo").over(Window.partitionBy("fetch_date", "pos_cinema"))
     return forecasts.select(
@@ -92,21 +91,21 @@ def _examples(feed: Feed, aliases: DataFrame) -> DataFrame:
     )
 
 
-def _learn_and_predict(training: DataFrame, wanted: DataFrame) -> DataFrame:
-    shortest, longest, sold = training.agg(F.min("wait"), F.max("wait"), F.sum("sold")).first()
-    if not sold:
-        return wanted.withColumn("prediction", F.col("sold") + F.col("unopened") + F.col("unreported"))
+def _learn(training: DataFrame) -> Column:
+    """The forecast of an example. With nothing to learn from, it is what all its seats would have sold by now."""
+    shortest, longest, earned = training.agg(F.min("wait"), F.max("wait"), F.sum("label")).first()
+    if not earned:
+        return F.col("sold") + F.col("unopened") + F.col("unreported")
 
     # How sales grow with time is known only over the waits that have been seen.
     wait = F.least(F.greatest("wait", F.lit(shortest)), F.lit(longest)) - shortest
-    growing = {f"{name}_by_wait": F.col(name) * wait for name in ("sold", "usually_sold", "unopened")}
-    terms = ["sold", "usually_sold", "unopened", "unreported", *growing]
-    assembler = VectorAssembler(inputCols=terms, outputCol="features")
-    training, wanted = (assembler.transform(rows.withColumns(growing)) for rows in (training, wanted))
+    growing = [F.col(name) for name in ("sold", "usually_sold", "unopened")]
+    terms = [*growing, *(term * wait for term in growing), F.col("unreported")]
 
     regression = LinearRegression(weightCol="weight", fitIntercept=False, regParam=1e-3, solver="normal")
-    model = regression.fit(training.withColumn("weight", 1 / (F.col("sold") + _SMALL_ERROR)))
-    error = F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(_SMALL_ERROR))
-    for _ in range(_FITS - 1):
-        model = regression.fit(model.transform(training).withColumn("weight", 1 / error).drop("prediction"))
-    return model.transform(wanted)
+    error = F.col("sold")
+    for _ in range(_FITS):
+        weight = (1 / F.greatest(error, F.lit(_SMALL_ERROR))).alias("weight")
+        forecast = linear_score(regression.fit(training.select(as_features(terms), "label", weight)), terms)
+        error = F.abs(F.col("label") - forecast)
+    return forecast

@@ -4,13 +4,16 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import reduce
 
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showtally.functions.predicates import present
 from showtally.functions.times import hour_number
 from showtally.operators.exports import Export, Feed, dated, is_export
-from showtally.scratch import cached, materialize
+from showtally.scratch import materialize
 
 
 def seen_the_day_before(feed: Feed) -> DataFrame:
@@ -26,23 +29,29 @@ def days_until(moment: Column) -> Column:
     return (hour_number(moment) - hour_number(F.col("fetched_at"))) / 24
 
 
+def as_features(terms: Sequence[Column]) -> Column:
+    """The terms as the ``features`` vector on which Spark's estimators train."""
+    return array_to_vector(F.array(*terms).cast("array<double>")).alias("features")
+
+
+def linear_score(model: LinearRegressionModel | LogisticRegressionModel, terms: Sequence[Column]) -> Column:
+    """A fitted model's weighted sum of the terms, as a plain expression that needs no model in the tasks."""
+    return sum((term * float(weight) for term, weight in zip(terms, model.coefficients, strict=True)), model.intercept)
+
+
 def predict_as_of(
-    examples: DataFrame,
-    feed: Feed,
-    fetch_dates: Sequence[date],
-    learn_and_predict: Callable[[DataFrame, DataFrame], DataFrame],
+    examples: DataFrame, feed: Feed, fetch_dates: Sequence[date], learn: Callable[[DataFrame], Column]
 ) -> DataFrame:
     """For each fetch date with an export, the examples of its final export with a ``prediction``.
 
-    ``learn_and_predict`` gets the training examples and those to predict. Only examples with a ``label`` whose
-    business date had closed before the fetch date are trained on, so a past date gives an honest backtest.
+    ``learn`` turns training examples into the expression that predicts. It gets only examples with a ``label``
+    whose business date had closed before the fetch date, so a past fetch date gives an honest backtest.
     """
     stored = materialize(examples, "examples")
     predictions = [stored.limit(0).withColumn("prediction", F.lit(0.0))]
     for day in feed.days:
         if day.snapshot_date in fetch_dates:
+            training = stored.where(present("label") & (F.col("op_date") < day.snapshot_date))
             wanted = stored.where(is_export(Export(day.snapshot_date, day.final_at)))
-            with cached(stored.where(present("label") & (F.col("op_date") < day.snapshot_date))) as training:
-                predicted = learn_and_predict(training, wanted)
-            predictions.append(predicted.select(*stored.columns, "prediction"))
+            predictions.append(wanted.withColumn("prediction", learn(training)))
     return reduce(DataFrame.unionByName, predictions).withColumnRenamed("snapshot_date", "fetch_date")

@@ -5,13 +5,11 @@ from datetime import date
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showtally.functions.predicates import present
-from showtally.models.day_ahead import days_until, predict_as_of, seen_the_day_before
+from showtally.models.day_ahead import as_features, days_until, linear_score, predict_as_of, seen_the_day_before
 from showtally.operators.changes import SLOT
 from showtally.operators.exports import EXPORT_KEY, Feed
 from showtally.operators.screenings import is_open, total
@@ -37,27 +35,25 @@ def empty_show_risk(feed: Feed, fetch_dates: Sequence[date], min_tickets: int =
     stayed_empty = (total("people") < min_tickets).cast("double")
     outcomes = feed.closed_rows().where(on_sale).groupBy(*SLOT).agg(stayed_empty.alias("label"))
     examples = slots.join(outcomes, list(SLOT), "left")
-    scored = predict_as_of(examples, feed, fetch_dates, partial(_learn_and_predict, min_tickets=min_tickets))
+    scored = predict_as_of(examples, feed, fetch_dates, partial(_learn, min_tickets=min_tickets))
     return scored.select("fetch_date", *SLOT, "presold", F.col("prediction").alias("risk"))
 
 
-def _learn_and_predict(training: DataFrame, wanted: DataFrame, min_tickets: int) -> DataFrame:
+def _learn(training: DataFrame, min_tickets: int) -> Column:
+    """The risk of an example. Until both outcomes have been seen, it is the fraction of the tickets still to sell."""
     presold = F.greatest("presold", F.lit(0))
     shortfall = F.greatest(1 - presold / min_tickets, F.lit(0.0))
-    if training.agg(F.count_distinct("label")).first()[0] < 2:
-        return wanted.withColumn("prediction", shortfall)
-
-    features = {
+    terms = {
         "shortfall": shortfall,
         "log_presold": F.log1p(F.least(presold, F.lit(2 * min_tickets))),
         "no_figure": F.col("unreported").cast("double"),
         "days_to_go": days_until(F.col("session_ts")),
         "hall_size": F.rint(2 * F.log2(F.greatest("seats", F.lit(1)))),
     }
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    # Every feature takes few values, so the iterations run on counted combinations and not on the screenings.
-    cells = training.withColumns(features).groupBy(*features, "label").agg(F.count("*").alias("weight"))
-    regression = LogisticRegression(weightCol="weight", regParam=1e-4)
-    model = regression.fit(assembler.transform(materialize(cells, "risk-cells")))
-    scored = model.transform(assembler.transform(wanted.withColumns(features)))
-    return scored.withColumn("prediction", vector_to_array(F.col("probability"))[1])
+    # Every term takes few values, so the iterations run on counted combinations and not on the screenings.
+    cells = materialize(training.withColumns(terms).groupBy(*terms, "label").count(), "risk-cells")
+    if cells.select("label").distinct().count() < 2:
+        return shortfall
+    features = as_features([F.col(name) for name in terms])
+    model = LogisticRegression(weightCol="count", regParam=1e-4).fit(cells.select(features, "label", "count"))
+    return 1 / (1 + F.exp(-linear_score(model, list(terms.values()))))

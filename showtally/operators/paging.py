@@ -22,11 +22,6 @@ def ascending(*names: str) -> list[Column]:
     return [F.asc_nulls_last(name) for name in names]
 
 
-def descending(*names: str) -> list[Column]:
-    """Descending sort keys with nulls last, as in every report."""
-    return [F.desc_nulls_last(name) for name in names]
-
-
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, limit: int, rank: str) -> DataFrame:
     """The first rows of each group, with their ``rank``. Spark cuts each group before the shuffle."""
     ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))

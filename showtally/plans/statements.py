@@ -12,7 +12,11 @@ def statement_file(query: Callable) -> Path:
     return Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
 
 
+def with_definitions(select: str) -> str:
+    """A whole statement, from one that builds on the shared definitions."""
+    return f"{_DEFINITIONS.read_text(encoding='utf-8')}\nSELECT * FROM (\n{select}\n)"
+
+
 def statement_of(query: Callable) -> str:
-    """A query's statement, together with the shared definitions that it builds on."""
-    definitions, body = (path.read_text(encoding="utf-8") for path in (_DEFINITIONS, statement_file(query)))
-    return f"{definitions}\nSELECT * FROM (\n{body})"
+    """The whole statement of a query."""
+    return with_definitions(statement_file(query).read_text(encoding="utf-8"))

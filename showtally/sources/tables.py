@@ -7,7 +7,7 @@ so a table has one writer at a time, and a job that was stopped is simply run ag
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,7 +28,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The stored rows. A table that was never written is an error, not an empty table."""
-        return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
+        return self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self.schema.names)
 
     def create(self) -> None:
         """Make the table, empty, unless it exists."""
@@ -59,22 +59,27 @@ class Table:
         Spark's dynamic overwrite keeps a partition for which there are no new rows. A date whose screenings
         were all cancelled would then live on, so such partitions are overwritten with nothing.
         """
-        folder = F.coalesce(F.col(self.partition).cast("string"), F.lit(_NULL_PARTITION))
-        written = Observation()
-        fresh = self._laid_out(rows.where(scope)).observe(written, F.collect_set(folder).alias("folders"))
-        self._writer(fresh).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+        self.create()
+        old_files = set(self.read().inputFiles())
+        writer = self._writer(self._laid_out(rows.where(scope))).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path)
+        if not old_files:
+            return
 
-        stale = self.read().where(scope & ~folder.isin(list(written.get["folders"])))
-        for (name,) in stale.select(folder).distinct().collect():
-            nothing = self._no_rows().drop(self.partition)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{self.partition}={name}")
+        stored = self.read()
+        untouched = {path.split("/")[-2] for path in old_files.intersection(stored.inputFiles())}
+        value = F.coalesce(F.col(self.partition).cast("string"), F.lit(_NULL_PARTITION))
+        folders = stored.where(scope).select(F.concat(F.lit(f"{self.partition}="), value).alias("folder"))
+        for (stale,) in folders.where(F.col("folder").isin(untouched)).distinct().collect():
+            self._no_rows().drop(self.partition).write.mode("overwrite").parquet(f"{self.path}/{stale}")
 
     def clear(self, scope: Column) -> None:
         """Empty the partitions in ``scope``."""
         self.replace_slice(self._no_rows(), scope)
 
     def _no_rows(self) -> DataFrame:
-        return self.spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema])
+        nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
+        return self.spark.range(0).selectExpr(*nulls)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """The declared columns, rebalanced so that a small partition is one file and a large one is many."""

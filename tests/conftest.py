@@ -11,20 +11,21 @@ from tests.support import Chain
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
-    # Tiny inputs spend their time on compiling and on starting processes, so the JVM is tuned for that.
+    # Tiny inputs never repay deep compilation, so the JVM is tuned to start quickly.
     jvm_options = [
         "-XX:TieredStopAtLevel=1",
         "-XX:ReservedCodeCacheSize=512m",
         "-XX:+UseParallelGC",
+        "-Xmn384m",
         f"-Dderby.stream.error.file={home / 'derby.log'}",
     ]
     session = build_session(
         "local[*]",
         {
             "spark.driver.memory": "3g",
+            "spark.buffer.pageSize": "1m",
             "spark.driver.extraJavaOptions": " ".join(jvm_options),
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.ui.showConsoleProgress": "false",

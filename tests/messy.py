@@ -18,16 +18,17 @@ FEED_NAMES = ["P0"] * 5 + ["P1", "P2", "P3", "P4", "P5", "P6", "P7", "P1 ", "",
 CINEMAS = ["Alpha", "Beta", "Gamma", ' "Odd",\nname ', "", "𠮷店", "Ｚ店", None]
 CITIES = ["栖梧同城", "澄屿同城", "Elsewhere", "", None]
 CODES = ["001", "002", "003", "004", "R1", "R1", "R2", "R3", None]
+GROUPS = {"001": "G1", "002": "G1", "003": "G2"}
 FILMS = ["Moon", "Tide", "Red·Sun", "100%_x", "", None]
 TITLES = [
     *["Moon（数字）"] * 12,
     *["Tide（数字3D）", "Red Sun（CINITY）"] * 4,
-    *["moon", "Moons", "Red·Sun", "　T ide\t(IMAX)", "A(a(b)c)", "A（x)", "B(x\ny)", "B（x\ry）", "（数字）"],
+    *["moon", "Moons", "Red·Sun", "\u3000T ide\t(IMAX)", "A(a(b)c)", "A（x)", "B(x\ny)", "B（x\ry）", "（数字）"],
     *["100%_x", "𠮷陶雀", "Ｚ", 'Wait, "no"\\', "\\N", "null", None],
 ]
 STARTS = ["00:00", "02:30", "05:59:59", "06:00", "06:59:59", "07:00", "12:00", "18:00", "18:59", "21:00", "23:00"]
 STATUSES = ["open"] * 6 + ["planned", "approved", "cancelled", "Open", None]
-FEATURES = ["数字2D|国语", "国语", "", "|", " CINITY3D　| 英语\n", "2D|a", "数字2D|国语|国语", "nan|国语", None]
+FEATURES = ["数字2D|国语", "国语", "", "|", " CINITY3D\u3000| 英语\n", "2D|a", "数字2D|国语|国语", "nan|国语", None]
 AMOUNTS = [0, 0, "0.01", "23.00", "40.00", "57.50", "300.00", "1234.56", "-40.00", None]
 
 
@@ -54,16 +55,28 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     for forecast in forecasts:
         forecast["predict_date"] = rng.choice([forecast["fetch_date"] + timedelta(1)] * 6 + [days[12], None])
     pairs = [(day, day + timedelta(lead)) for day in days for lead in (-1, 0, 1, 1, 2, 21) if rng.random() < 0.85]
+    pairs += [(None, days[9]), (days[9], None)]
     return dict(
         screenings=[row for offset, hours in EXPORTS.items() for hour in hours for row in _export(table, offset, hour)],
         feed_lines=_feed_lines(rng),
         price_pages=_price_pages(rng, table),
-        venues=table(24, "venue_id", pos_cinema=FEED_NAMES[4:-2] + [None], cinema_code=CODES, **places, op_status=[1, 1, 1, 0, None]),
+        venues=table(
+            24,
+            "venue_id",
+            pos_cinema=[*FEED_NAMES[4:-2], None],
+            cinema_code=CODES,
+            **places,
+            op_status=[1, 1, 1, 0, None],
+        ),
         suspended_venues=[{"cinema": name} for name in ("Gamma", "Gamma", "Alpha ", None)],
         competitors=table(
-            40, own_code=[*CODES, "G1"], compete_cinema_code=[*CODES, "R9"], compete_cinema_name=["a", "b", None], own_name=["c", None]
+            40,
+            own_code=[*CODES, "G1"],
+            compete_cinema_code=[*CODES, "R9"],
+            compete_cinema_name=["a", "b", None],
+            own_name=["c", None],
         ),
-        venue_groups=[dict(group_code=group, member_code=code, member_name=code) for group, code in [("G1", "001"), ("G1", "002"), ("G2", "003")]],
+        venue_groups=[dict(group_code=group, member_code=code, member_name=code) for code, group in GROUPS.items()],
         forecasts=forecasts,
         user_grants=table(
             60,
@@ -74,7 +87,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         ),
         title_aliases=[dict(variant="RedSun", film="Red·Sun"), dict(variant="Red·Sun", film="Sun")],
         watchlist=[{"film": film} for film in ("Red·Sun", "Tide", "Tide", "", "Red Sun", None)],
-        presale_calendar=[dict(fetch_date=seen, presale_date=shown) for seen, shown in [*pairs, (None, days[9]), (days[9], None)]],
+        presale_calendar=[dict(fetch_date=seen, presale_date=shown) for seen, shown in pairs],
     )
 
 
@@ -118,13 +131,15 @@ def _price_pages(rng: random.Random, table) -> list[dict]:
         seats=[100, None],
         version=["2D", "2D", "3D", None],
     )
+    envelopes = dict(page_no=[0, 0, 1, 2, 3, 7, -1], status=[1, 1, 1, 0, None], totalpage=[3, 4, 0, -1, None])
     pages = []
     for account in range(4):
         for pulled_at in (_moment(9, "10:00"), _moment(10, "08:00:00.000123"), _moment(10, "14:00")):
-            for page in table(8, page_no=[0, 0, 1, 2, 3, 7, -1], status=[1, 1, 1, 0, None], totalpage=[3, 4, 0, -1, None]):
+            for page in table(8, **envelopes):
                 figures = table(40, price=[money(amount) for amount in AMOUNTS], sold_count=[0, 5, 9, None])
                 data = [rng.choice(shows) | figure for figure in figures] + [None, {}]
-                pages.append(page | dict(account_id=account, pulled_at=pulled_at, data=rng.choice([data] * 8 + [[], None])))
+                data = rng.choice([data] * 8 + [[], None])
+                pages.append(page | dict(account_id=account, pulled_at=pulled_at, data=data))
     return pages
 
 
@@ -142,12 +157,13 @@ def _feed_lines(rng: random.Random) -> list[dict]:
     )
     names = [f"SessionRevenue_{day}.csv" for day in ("20200803", "20200804", "20200805", "20200806", "20200231")]
     paths = [f"{folder}/{name}" for folder in ("a", "a/reexport", "b", "b/reexport") for name in names]
+    paths += ["a/reexport/SessionRevenue_20200809.csv", f"a/{names[3]}.tmp", f"a/x{names[3]}"]
     lines = []
-    for number, path in enumerate([*paths, "a/reexport/SessionRevenue_20200809.csv", f"a/{names[3]}.tmp", f"a/x{names[3]}"]):
+    for number, path in enumerate(paths):
         header = rng.sample(list(HEADERS), len(HEADERS))
         header = {0: header[1:], 1: [*header, "备注"], 2: [*header, header[0]]}.get(number % 9, header)
         body = [",".join(rng.choice(fields[HEADERS.get(name, "hall")]) for name in header) for _ in range(60)]
-        heading = rng.choice(["", "﻿"]) + ",".join(rng.choice([name, f'"{name}"']) for name in header)
+        heading = rng.choice(["", "\ufeff"]) + ",".join(rng.choice([name, f'"{name}"']) for name in header)
         text = [heading] if number == 4 else [heading, *body, "", body[0][:20], body[1] + ",", body[2]]
         lines += [dict(file_path=path, line_no=at, line=line) for at, line in enumerate(text, 2 if number == 13 else 1)]
     return lines

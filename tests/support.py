@@ -1,23 +1,27 @@
 """Small made-up chains for tests, and ways to compare results."""
 
 import math
+import re
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from showtally.plans.statements import statement_of
+from showtally.plans.statements import statement_of, with_definitions
 from showtally.schemas import RAW_TABLES
 from showtally.sources.inputs import Inputs
 from showtally.sources.store import ReportStore
+from showtally.sources.tables import Table
 
 _ids = count(1)
 
@@ -110,6 +114,33 @@ def settings(spark: SparkSession, values: dict[str, str]):
             spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_at(method: str, report: str):
+    """Stop any job at the moment when it would call that method of that report's table."""
+    original = getattr(Table, method)
+
+    def stop_or_go_on(table: Table, *arguments):
+        if table.path.endswith(f"/{report}"):
+            raise Stopped
+        return original(table, *arguments)
+
+    with patch.object(Table, method, stop_or_go_on):
+        yield
+
+
+def to_pandas(frame: DataFrame) -> pd.DataFrame:
+    return frame.toArrow().to_pandas()
+
+
+def exact(select: str, folder) -> pd.DataFrame:
+    """The result of SQL that may use the shared definitions."""
+    return sql_result(with_definitions(select), folder).to_pandas()
+
+
 def sql_result(statement: str, folder) -> pa.Table:
     """Run SQL in DuckDB over the raw tables of a folder."""
     with duckdb.connect() as database:
@@ -129,10 +160,17 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert all(map(_alike, one, other)), f"{one} should be {other}"
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The plan as it stands; after ``collect`` that is the one which ran."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_as_stated(query, spark: SparkSession, folder) -> pa.Table:
-    """The query returns what its SQL statement does."""
-    actual = query(spark, str(folder)).toArrow()
+    """The query returns what its SQL statement does, by a plan with no step that would not scale."""
+    result = query(spark, str(folder))
+    actual = result.toArrow()
     assert_same_table(actual, sql_result(statement_of(query), folder))
+    assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython|Exchange SinglePartition", physical_plan(result))
     return actual
 
 

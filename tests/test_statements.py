@@ -31,11 +31,9 @@ def comparisons(request, spark, samples, messy):
     """Starts the selected comparisons several at a time, as each keeps only one core busy."""
     folders = {"sample": samples / "sf0.001", "messy": messy.folder}
     selected = [item.callspec.params for item in request.session.items if item.function is test_query_as_stated]
+    cases = [(params["name"], params["tables"]) for params in selected]
     pool = ThreadPoolExecutor(max_workers=5)
-    yield {
-        (case["name"], case["tables"]): pool.submit(assert_as_stated, STATED[case["name"]], spark, folders[case["tables"]])
-        for case in selected
-    }
+    yield {(name, kind): pool.submit(assert_as_stated, STATED[name], spark, folders[kind]) for name, kind in cases}
     pool.shutdown(cancel_futures=True)
 
 
