@@ -14,8 +14,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """True where at least one condition holds."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    """True where at least one condition holds. They are joined pairwise, so that thousands still nest shallowly."""
+    level = list(conditions) or [F.lit(False)]
+    while len(level) > 1:
+        level = [reduce(operator.or_, level[start : start + 2]) for start in range(0, len(level), 2)]
+    return level[0]
 
 
 def present(*columns: str) -> Column:

@@ -56,8 +56,13 @@ def clock_time(moment: str, seconds: bool = True) -> Column:
 
 def starts_between(moment: str, start: time, end: time) -> Column:
     """Whether the time of day is ``start`` or later, and before ``end``."""
-    clock = clock_time(moment)
-    return (clock >= start.isoformat("seconds")) & (clock < end.isoformat("seconds"))
+
+    def reached(bound: time) -> Column:
+        if bound == time(bound.hour):
+            return F.hour(moment) >= bound.hour
+        return clock_time(moment) >= bound.isoformat("seconds")
+
+    return reached(start) & ~reached(end)
 
 
 def hour_number(moment: Column) -> Column:

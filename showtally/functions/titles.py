@@ -45,19 +45,24 @@ def title_format(title: str | Column, formats: Mapping[str, str] = FORMATS) -> C
     return F.try_element_at(known.cast("map<string,string>"), F.regexp_extract(title, _FULL_WIDTH_TAG, 1))
 
 
+def feature_entries(features: Column) -> Column:
+    """The entries of a ``|``-separated feature list, empty ones included, without white space at their ends."""
+    stripped = F.regexp_replace(features, rf"\A{_SPACE}+|{_SPACE}+\z", "")
+    return F.split(stripped, rf"{_SPACE}*\|{_SPACE}*")
+
+
 def count_features(
     features: str,
     title: str,
     formats: Mapping[str, str] = FORMATS,
     languages: Collection[str] = LANGUAGES,
 ) -> Column:
-    """How many entries of a ``|``-separated feature list are recognised.
+    """How many entries of a feature list are recognised.
 
     An entry counts if it is a language, is one of the formats, or is part of the title's own format.
     Empty entries are part of any format, and repeated entries count each time.
     """
     own_format = F.coalesce(title_format(title, formats), F.lit(MISSING_TEXT))
-    stripped = F.regexp_replace(F.coalesce(features, F.lit(MISSING_TEXT)), rf"\A{_SPACE}+|{_SPACE}+\z", "")
-    entries = F.split(stripped, rf"{_SPACE}*\|{_SPACE}*")
+    entries = feature_entries(F.coalesce(features, F.lit(MISSING_TEXT)))
     known = [*formats.values(), *languages]
     return F.size(F.filter(entries, lambda entry: entry.isin(known) | own_format.contains(entry)))

@@ -48,11 +48,24 @@ def report_top_film_gaps(
 
     The report is also exported as CSV, for the scheduling centres to act on.
     """
-    export = inputs.check("screenings", "venues", "title_aliases", "suspended_venues").feed.final_export(day)
-    dates = sorted({*(day + timedelta(lead) for lead in GAP_LEAD_DAYS), *extra_dates})
+    export = inputs.check("screenings", "title_aliases").feed.final_export(day)
+    dates = gap_dates(day, extra_dates)
     counts = coverage.status_counts(dated(export, DateRange(dates[0], dates[-1])), inputs.aliases)
+    publish_gaps(counts, dates, inputs, target, top)
 
+
+def gap_dates(day: date, extra_dates: Collection[date] = ()) -> list[date]:
+    """The dates that the alert of a day is about, in order."""
+    return sorted({*(day + timedelta(lead) for lead in GAP_LEAD_DAYS), *extra_dates})
+
+
+def publish_gaps(
+    counts: DataFrame, dates: Collection[date], inputs: Inputs, target: str, top: int = coverage.TOP_FILMS
+) -> None:
+    """Overwrite the table of gaps and its CSV export, from status counts that cover the dates."""
+    inputs.check("venues", "suspended_venues")
     store = ReportStore(inputs.spark, target)
     gaps = store["top_film_gaps"]
     gaps.overwrite(coverage.top_film_gaps(counts, inputs.venues, inputs["suspended_venues"], dates, top))
-    export_csv(gaps.read(), f"{store.folder}/{GAP_EXPORT_FOLDER}", GAP_LABELS, REPORTS["top_film_gaps"].sort_keys())
+    order = REPORTS["top_film_gaps"].sort_keys()
+    export_csv(gaps.read(), f"{store.folder}/{GAP_EXPORT_FOLDER}", GAP_LABELS, order, mode="overwrite")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from showtally.dates import ALL_DATES
 from showtally.jobs.audits import refresh_feature_audit
-from showtally.jobs.coverage import refresh_status, report_top_film_gaps
+from showtally.jobs.coverage import gap_dates, publish_gaps, refresh_status
 from showtally.jobs.presale import load_presale
 from showtally.jobs.prices import refresh_prices
 from showtally.jobs.shares import rebuild_detail, rebuild_shares
@@ -65,11 +65,12 @@ def _prices(inputs: Inputs, target: str) -> None:
 
 
 def _gaps(inputs: Inputs, target: str) -> None:
-    report_top_film_gaps(inputs.feed.today, inputs, target)
+    counts = ReportStore(inputs.spark, target)["status_refresh"].read()
+    publish_gaps(counts, gap_dates(inputs.feed.today), inputs, target)
 
 
 # Stages run in this order, and the jobs of a stage side by side. The figures that everyone waits for come
-# first, and the alert goes out only when the tables that its readers will turn to are in place.
+# first, and the alert last, because it is drawn from the stored status counts.
 STAGES = {
     "box_office": [
         Job("shares", _levels("film_share"), rebuild_shares),

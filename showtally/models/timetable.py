@@ -92,7 +92,8 @@ def _with_potential(slots: DataFrame, past: DataFrame) -> DataFrame:
         "pos_cinema", "part", F.col("bo").cast("double").alias("earned"), F.col("seats").alias("offered")
     )
     chain = own.groupBy("part").agg(divide(F.sum("earned"), F.sum("offered")).alias("chain_rate"))
-    known = slots.join(own, ["pos_cinema", "part"], "left").join(chain, "part", "left")
+    # The chain has one rate for each part of the day.
+    known = slots.join(splittable(own), ["pos_cinema", "part"], "left").join(F.broadcast(chain), "part", "left")
     rate = (F.col("earned") + _PRIOR_SEATS * F.col("chain_rate")) / (F.col("offered") + _PRIOR_SEATS)
     filled = known.fillna({"earned": 0.0, "offered": 0, "chain_rate": 1.0})
     return filled.select(*slots.columns, (F.col("seats") * rate).alias("potential"))

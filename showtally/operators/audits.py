@@ -2,13 +2,13 @@
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from showtally.functions.predicates import present
 from showtally.functions.ratios import percent
 from showtally.functions.times import clock_time, minutes
-from showtally.functions.titles import FORMATS, LANGUAGES, count_features
+from showtally.functions.titles import FORMATS, LANGUAGES, count_features, feature_entries, title_format
 from showtally.operators.screenings import is_active, is_open, with_film
 from showtally.operators.tuning import splittable
 from showtally.operators.venues import enrich_venue, operating_venues
@@ -42,6 +42,38 @@ def feature_audit(
     )
 
 
+def feature_faults(
+    screenings: DataFrame, formats: Mapping[str, str] = FORMATS, languages: Collection[str] = LANGUAGES
+) -> DataFrame:
+    """How many screenings on sale have which ``fault`` in their features, per cinema and title as typed.
+
+    Counting entries lets a 3D title pass that is entered as 2D, and two languages without a format. This check
+    looks at formats and languages separately, and tells the cinema what to correct.
+    """
+
+    def among(known: Collection[str]) -> Column:
+        entries = feature_entries(F.coalesce("film_feature", F.lit("")))
+        return F.array_intersect(entries, F.lit(list(known)).cast("array<string>"))
+
+    entered = screenings.where(is_open()).groupBy("pos_cinema", "film_raw", "film_feature").count()
+    single_formats = ",".join(formats.values()).split(",")
+    named = entered.withColumns({"formats": among(single_formats), "languages": among(languages)})
+    faults = {
+        "no_format": F.size("formats") == 0,
+        "several_formats": F.size("formats") > 1,
+        "format_contradicts_title": F.array_size(F.array_except("formats", _formats_of_title(formats))) > 0,
+        "no_language": F.size("languages") == 0,
+        "several_languages": F.size("languages") > 1,
+    }
+    found = F.explode(F.array_compact(F.array(*[F.when(holds, fault) for fault, holds in faults.items()])))
+    by_fault = named.withColumn("fault", found).groupBy("pos_cinema", "film_raw", "fault")
+    return by_fault.agg(F.sum("count").alias("session"))
+
+
+def _formats_of_title(formats: Mapping[str, str]) -> Column:
+    return F.split(title_format("film_raw", formats), ",")
+
+
 def cinema_scorecard(screenings: DataFrame, venues: DataFrame, aliases: DataFrame, watchlist: DataFrame) -> DataFrame:
     """One row per given venue with the scheduling faults among its active screenings.
 

@@ -5,8 +5,17 @@ from pyspark.sql import functions as F
 
 from showtally.functions.predicates import all_of, present
 from showtally.functions.times import business_date, calendar_date, minutes, timestamp_literal
-from showtally.operators.exports import EXPORT_KEY, Export, Feed, number_exports
+from showtally.operators.exports import (
+    EXPORT_KEY,
+    Export,
+    Feed,
+    dated,
+    in_final_export,
+    in_first_export,
+    number_exports,
+)
 from showtally.operators.screenings import is_active, money_total, total, with_film
+from showtally.operators.tuning import splittable
 from showtally.schemas import MONEY_SUM
 
 SLOT = ("pos_cinema", "hall", "session_ts")
@@ -16,11 +25,15 @@ STATE = (*SLOT, "film_raw", "session_status")
 LATE_AFTER_MINUTES = 60
 
 
-def log_entries(screenings: DataFrame) -> DataFrame:
-    """One line per export: when it was made, when its last row arrived and how many rows it has."""
+def log_entries(screenings: DataFrame, row_count: Column | None = None) -> DataFrame:
+    """One line per export: when it was made, when its last row arrived and how many rows it has.
+
+    For a summary of screenings, ``row_count`` is the aggregate that tells how many it stands for.
+    """
+    rows = F.count("*") if row_count is None else row_count
     return (
         screenings.groupBy("snapshot_date", F.col("fetched_at").alias("update_time"))
-        .agg(F.max("landed_at").alias("loaded_at"), F.count("*").alias("row_count"))
+        .agg(F.max("landed_at").alias("loaded_at"), rows.alias("row_count"))
         .withColumn("fetch_date", calendar_date("loaded_at"))
     )
 
@@ -32,9 +45,7 @@ def schedule_changes(feed: Feed, aliases: DataFrame) -> DataFrame:
     before and in that with the day after, so one scan and no self-join serves all of them.
     """
     booking = [*SLOT, "film"]
-    final = feed.with_calendar().where(
-        (F.col("fetched_at") == F.col("final_at")) & is_active() & present(*SLOT, "film_raw")
-    )
+    final = feed.with_calendar().where(in_final_export() & is_active() & present(*SLOT, "film_raw"))
     sides = F.expr(
         "stack(2, previous_date, snapshot_date, true, snapshot_date, next_date, false)"
         " AS (previous_date, snapshot_date, is_later)"
@@ -55,7 +66,7 @@ def schedule_changes(feed: Feed, aliases: DataFrame) -> DataFrame:
 
 def restatement_deltas(feed: Feed) -> DataFrame:
     """Each cinema's figures for a day in that day's first and final export, where the two differ in time."""
-    is_first, is_final = (F.col("fetched_at") == F.col(end) for end in ("first_at", "final_at"))
+    is_first, is_final = in_first_export(), in_final_export()
     own_day = feed.with_calendar().where(
         (is_first != is_final)
         & is_active()
@@ -76,6 +87,25 @@ def restatement_deltas(feed: Feed) -> DataFrame:
     )
 
 
+def withdrawn_sales(feed: Feed) -> DataFrame:
+    """Slots that had sold tickets in a day's final export and are no longer active in the next one.
+
+    Those tickets have to be refunded. Only dates that both exports cover are compared, and a cinema that is
+    missing from the later export altogether has not withdrawn anything.
+    """
+    final = dated(feed.with_calendar().where(in_final_export() & is_active() & present(*SLOT)))
+    sold = (
+        final.where(F.col("op_date") >= F.col("next_date"))
+        .groupBy(F.col("next_date").alias("snapshot_date"), *SLOT)
+        .agg(total("people").alias("people"), money_total("bo").alias("bo"))
+        .where(F.col("people") > 0)
+    )
+    still_active = final.select("snapshot_date", *SLOT).distinct()
+    reporting = feed.final_exports().select("snapshot_date", "pos_cinema").distinct()
+    withdrawn = sold.join(still_active, still_active.columns, "left_anti")
+    return withdrawn.join(splittable(reporting), reporting.columns, "left_semi")
+
+
 def state_history(screenings: DataFrame) -> DataFrame:
     """One row per state of a screening and unbroken run of exports that hold it.
 

@@ -49,8 +49,9 @@ def competitor_map(venues: DataFrame, competitors: DataFrame, groups: DataFrame)
             "compete_relation": F.lit(OWN),
         }
     )
-    to_rivals = expand_venue_groups(competitors, groups).distinct().join(cinemas, "own_code")
-    to_rivals = to_rivals.withColumn("compete_relation", F.lit(RIVAL))
+    places = cinemas.select("own_code", "city", "film_center").distinct()
+    listed = expand_venue_groups(competitors, groups).distinct()
+    to_rivals = listed.join(places, "own_code").withColumn("compete_relation", F.lit(RIVAL))
     return to_itself.select(*EDGE_COLUMNS).unionByName(to_rivals.select(*EDGE_COLUMNS)).distinct()
 
 

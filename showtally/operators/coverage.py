@@ -1,6 +1,6 @@
 """What is on sale where, and which cinemas lack which films."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -18,9 +18,10 @@ TOP_FILMS = 3
 STATUS_KEY = ("op_date", "pos_cinema", "film")
 
 
-def status_counts(screenings: DataFrame, aliases: DataFrame) -> DataFrame:
+def status_counts(screenings: DataFrame, aliases: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """Open, planned and approved screenings per ``op_date``, feed cinema and film."""
-    return count_statuses(with_film(screenings.where(present("pos_cinema", "film_raw")), aliases), STATUS_KEY)
+    titled = with_film(screenings.where(present("pos_cinema", "film_raw")), aliases)
+    return count_statuses(titled, [*also_by, *STATUS_KEY])
 
 
 def status_summary(screenings: DataFrame, venues: DataFrame, aliases: DataFrame) -> DataFrame:

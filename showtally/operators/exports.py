@@ -58,18 +58,21 @@ class Feed:
 
     The calendar has one entry per day however many cinemas report, so it is fetched once and turned into
     literals and a broadcast lookup. Exports are then chosen in the scan stage, without a shuffle.
-
-    ``exports`` lists the exports where ``rows`` is a summary from which some may be missing.
     """
 
-    def __init__(self, rows: DataFrame, exports: DataFrame | None = None):
+    def __init__(self, rows: DataFrame):
         self.rows = rows
-        self._exports = rows if exports is None else exports
+
+    def with_rows(self, rows: DataFrame) -> "Feed":
+        """Other rows of the same exports, such as a part or a summary, to be chosen from by this calendar."""
+        feed = Feed(rows)
+        feed.days = self.days
+        return feed
 
     @cached_property
     def days(self) -> list[ExportDay]:
         """The days with an export, oldest first."""
-        spans = self._exports.groupBy("snapshot_date").agg(F.min("fetched_at"), F.max("fetched_at"))
+        spans = self.rows.groupBy("snapshot_date").agg(F.min("fetched_at"), F.max("fetched_at"))
         found = sorted(spans.collect())
         dates = [None, *(span.snapshot_date for span in found), None]
         return [ExportDay(*span, dates[index], dates[index + 2]) for index, span in enumerate(found)]
@@ -131,11 +134,11 @@ class Feed:
 
     def first_exports(self) -> DataFrame:
         """The rows of every day's first export."""
-        return self.with_calendar().where(F.col("fetched_at") == F.col("first_at")).select(self.rows.columns)
+        return self.with_calendar().where(in_first_export()).select(self.rows.columns)
 
     def final_exports(self) -> DataFrame:
         """The rows of every day's final export."""
-        return self.with_calendar().where(F.col("fetched_at") == F.col("final_at")).select(self.rows.columns)
+        return self.with_calendar().where(in_final_export()).select(self.rows.columns)
 
     def current_view(self, dates: DateRange = ALL_DATES, start_hour: int = BUSINESS_DAY_START_HOUR) -> DataFrame:
         """The present truth: each ``op_date``'s rows in the last export that was not made for a later day.
@@ -164,6 +167,16 @@ class Feed:
         return self.current_view(self.span(last=-1)).where(F.col("op_date") == F.col("snapshot_date"))
 
 
+def in_first_export() -> Column:
+    """True for those rows of ``Feed.with_calendar`` that are in their day's first export."""
+    return F.col("fetched_at") == F.col("first_at")
+
+
+def in_final_export() -> Column:
+    """True for those rows of ``Feed.with_calendar`` that are in their day's final export."""
+    return F.col("fetched_at") == F.col("final_at")
+
+
 def is_export(export: Export) -> Column:
     """True for the rows of that export."""
     on_day = F.col("snapshot_date") == export.snapshot_date

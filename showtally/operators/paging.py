@@ -35,21 +35,28 @@ def _rows_before(page: int, size: int) -> int:
 
 
 def paginate(
-    rows: DataFrame, order: Order, page: int = 1, size: int = PAGE_SIZE, groups: Sequence[str] = ()
+    rows: DataFrame,
+    order: Order,
+    page: int = 1,
+    size: int = PAGE_SIZE,
+    groups: Sequence[str] = (),
+    counts: str | None = None,
 ) -> DataFrame:
     """One page of every group, with each row's ``position`` and the group's ``total`` before paging.
 
     Ties are broken by the remaining columns, so pages neither overlap nor skip a row. Each group is first
     split by hash into shards, and a shard passes on only its count and the rows that could reach the page.
+    If such rows were picked out beforehand, the column ``counts`` says how much each adds to the total.
     """
     skipped = _rows_before(page, size)
-    order = [*order, *ascending(*[name for name in rows.columns if name not in groups])]
+    shown = [name for name in rows.columns if name not in (*groups, counts)]
+    order = [*order, *ascending(*shown)]
 
     shard = Window.partitionBy(*groups, "_shard").orderBy(*order)
     whole_shard = shard.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     leaders = (
-        rows.withColumn("_shard", F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_width(rows))))
-        .withColumns({"_rank": F.row_number().over(shard), "_rows": F.count("*").over(whole_shard)})
+        rows.withColumn("_shard", F.pmod(F.xxhash64(*shown), F.lit(shuffle_width(rows))))
+        .withColumns({"_rank": F.row_number().over(shard), "_rows": F.sum(counts or F.lit(1)).over(whole_shard)})
         .where(F.col("_rank") <= skipped + size)
     )
 
@@ -59,7 +66,7 @@ def paginate(
         *groups,
         F.row_number().over(group).cast("long").alias("position"),
         F.sum(F.when(F.col("_rank") == 1, F.col("_rows"))).over(whole_group).alias("total"),
-        *[name for name in rows.columns if name not in groups],
+        *shown,
     ).where(F.col("position").between(skipped + 1, skipped + size))
 
 

@@ -39,26 +39,27 @@ def _for(relation: str, column: str) -> Column:
     return F.when(F.col("compete_relation") == relation, F.col(column))
 
 
-def join_prices(edges: DataFrame, shows: DataFrame) -> DataFrame:
-    """Each edge with every distinct show of its ``compete_cinema_code``."""
-    offered = shows.withColumn("show_time", clock_time("show_ts")).select(
-        F.col("cinema_code").alias("compete_cinema_code"), *SHOW_COLUMNS
-    )
-    return edges.join(offered.distinct(), "compete_cinema_code").select(*edges.columns, *SHOW_COLUMNS)
+def as_compared(shows: DataFrame) -> DataFrame:
+    """The distinct shows in the columns of the comparison, under their ``compete_cinema_code``."""
+    timed = shows.withColumn("show_time", clock_time("show_ts"))
+    return timed.select(F.col("cinema_code").alias("compete_cinema_code"), *SHOW_COLUMNS).distinct()
 
 
 def price_comparison(edges: DataFrame, shows: DataFrame) -> DataFrame:
-    """``join_prices``, plus one row with null show columns for each edge whose cinema lists nothing.
+    """Each edge with every show of its ``compete_cinema_code``, or once with null show columns if there is none.
 
     An outer join would say the same, but Spark can split a busy key on both sides only in an inner join.
     """
-    listing = shows.select(F.col("cinema_code").alias("compete_cinema_code")).distinct()
-    silent = edges.join(splittable(listing), "compete_cinema_code", "left_anti")
-    return join_prices(edges, shows).unionByName(silent, allowMissingColumns=True)
+    compared = as_compared(shows)
+    listing = splittable(compared.select("compete_cinema_code").distinct())
+    silent = edges.join(listing, "compete_cinema_code", "left_anti")
+    matched = edges.join(compared, "compete_cinema_code").select(*edges.columns, *SHOW_COLUMNS)
+    return matched.unionByName(silent, allowMissingColumns=True)
 
 
 def search_prices(
-    comparison: DataFrame,
+    edges: DataFrame,
+    compared: DataFrame,
     cinema: str | None = None,
     show_date: date | None = None,
     film: str | None = None,
@@ -68,20 +69,26 @@ def search_prices(
     page: int = 1,
     size: int = PAGE_SIZE,
 ) -> DataFrame:
-    """A page of matching shows for each own cinema, by starting time.
+    """A page of matching shows for each own cinema, by starting time. The stored comparison serves as both inputs.
 
-    ``cinema`` is an own cinema's code, and both time bounds are included. A filter that is left out keeps
-    all rows. Without a date the result has a ``show_date`` column, and is sorted by it first.
+    ``cinema`` is an own cinema's code, and both time bounds are included. A filter that is left out keeps all
+    rows. Without a date the result has a ``show_date`` column, and is sorted by it first. A rival's shows are
+    counted and cut to those that could reach the page before they are handed to the cinemas that share it.
     """
-    wanted = equal_to(own_code=cinema, show_date=show_date, movie_name=film, compete_relation=relation)
-    matches = comparison.where(present("show_time") & wanted)
+    matches = compared.where(present("show_time") & equal_to(show_date=show_date, movie_name=film))
     if begin is not None:
         matches = matches.where(F.col("show_time") >= begin.isoformat("seconds"))
     if end is not None:
         matches = matches.where(F.col("show_time") <= end.isoformat("seconds"))
     dates = [] if show_date else ["show_date"]
-    distinct = matches.select("own_code", *dates, *SEARCH_COLUMNS).distinct()
-    return paginate(distinct, ascending(*dates, "show_time"), page, size, ["own_code"])
+    order = ascending(*dates, "show_time")
+
+    earliest = paginate(matches.select(*dates, *SEARCH_COLUMNS).distinct(), order, 1, page * size, SEARCH_COLUMNS[:1])
+    pairs = edges.where(equal_to(own_code=cinema, compete_relation=relation)).select("own_code", "compete_cinema_code")
+    count_once = F.when(F.col("position") == 1, F.col("total")).alias("matches")
+    found = pairs.distinct().join(splittable(earliest), "compete_cinema_code")
+    candidates = found.select("own_code", *dates, *SEARCH_COLUMNS, count_once)
+    return paginate(candidates, order, page, size, ["own_code"], counts="matches")
 
 
 def list_priced_films(sets: DataFrame, shows: DataFrame) -> DataFrame:

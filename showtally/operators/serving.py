@@ -16,8 +16,8 @@ from showtally.schemas import MONEY_SUM
 
 ADMIN = "admin"
 
-# The roles that see one area, and the columns in which reports name an area of that kind.
-AREA_ROLES = {"city": ("city",), "cinema": ("cinema", "own_name")}
+# The roles that see one area. Each is also the name of the column that it is matched against.
+AREA_ROLES = ("city", "cinema")
 
 FILM_LIST_SIZE = 10
 
@@ -140,8 +140,9 @@ def scope_rows(report: DataFrame, grant: Grant) -> DataFrame:
     """
     if grant.role == ADMIN:
         return report
-    naming = [name for name in AREA_ROLES.get(grant.role, ()) if name in report.columns]
-    return report.where(any_of(F.col(name) == grant.area for name in naming))
+    if grant.role in AREA_ROLES and grant.role in report.columns:
+        return report.where(F.col(grant.role) == grant.area)
+    return report.where(F.lit(False))
 
 
 def visible_totals(report: DataFrame, grants: DataFrame) -> DataFrame:

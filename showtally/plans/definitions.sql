@@ -22,6 +22,14 @@ format_tag(tag, format) AS (
     VALUES ('数字', '数字2D'), ('数字3D', '数字3D'), ('数字IMAX', 'IMAX2D'), ('数字IMAX3D', 'IMAX3D'),
            ('CINITY', 'CINITY2D,CINITY3D'), ('杜比视界', '杜比视界2D,杜比视界3D'), ('中国巨幕', '中国巨幕2D,中国巨幕3D')
 ),
+-- The soundtrack languages and dialects that a feature list may name.
+soundtrack(language) AS (
+    SELECT unnest(string_split(
+        '国语 英语 日语 韩语 俄语 法语 德语 粤语 泰语 西班牙语 印度语 阿拉伯语 保加利亚语 波兰语 丹麦语 荷兰语 '
+        || '罗马尼亚语 蒙古语 闽南语 葡萄牙语 瑞典语 土耳其语 维吾尔语 意大利语 越南语 武汉话 四川方言 河南方言 '
+        || '湖北方言 湖南方言 陕西方言 泰米尔语', ' '
+    ))
+),
 
 -- The raw daily files.
 csv_line AS (

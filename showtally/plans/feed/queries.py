@@ -49,6 +49,11 @@ def restatement_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.restatement_deltas(Inputs(spark, data_dir).feed)
 
 
+def withdrawn_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screenings taken off after tickets had been sold, with the refunds due and the day on which that showed."""
+    return changes.withdrawn_sales(Inputs(spark, data_dir).feed)
+
+
 def screening_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The stored history of screening states: built from the earlier exports, with the newest one merged in."""
     _, feed, store = open_replay(spark, data_dir, target)

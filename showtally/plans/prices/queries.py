@@ -37,9 +37,11 @@ def search_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     sets, shows = _sets_and_shows(inputs)
     tomorrow = inputs["price_pages"].agg(F.date_add(F.max(calendar_date("pulled_at")), 1)).first()[0]
-    comparison = prices.join_prices(sets.withColumnRenamed("cinema_code", "compete_cinema_code"), shows)
+    edges = sets.withColumnRenamed("cinema_code", "compete_cinema_code")
     begin, end = EVENING
-    return prices.search_prices(comparison, show_date=tomorrow, begin=begin, end=end, relation=competitors.RIVAL)
+    return prices.search_prices(
+        edges, prices.as_compared(shows), show_date=tomorrow, begin=begin, end=end, relation=competitors.RIVAL
+    )
 
 
 def list_priced_films(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,4 @@
-WITH known AS (
-    SELECT format AS entry FROM format_tag
-    -- The soundtrack languages and dialects that a feature list may name.
-    UNION SELECT unnest(string_split(
-        '国语 英语 日语 韩语 俄语 法语 德语 粤语 泰语 西班牙语 印度语 阿拉伯语 保加利亚语 波兰语 丹麦语 荷兰语 '
-        || '罗马尼亚语 蒙古语 闽南语 葡萄牙语 瑞典语 土耳其语 维吾尔语 意大利语 越南语 武汉话 四川方言 河南方言 '
-        || '湖北方言 湖南方言 陕西方言 泰米尔语', ' '
-    ))
-),
+WITH known AS (SELECT format AS entry FROM format_tag UNION SELECT language FROM soundtrack),
 on_sale AS (
     SELECT *, (SELECT list(entry) FROM known) AS known_entries, [
         regexp_replace(piece, '^[\x09-\x0D\p{Z}]+|[\x09-\x0D\p{Z}]+$', '', 'g')

@@ -92,6 +92,11 @@ def feature_audit(spark: SparkSession, data_dir: str, target: str | None = None)
     return store["feature_audit"].read().select(report_columns("feature_audit"))
 
 
+def feature_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What exactly is wrong with the formats and languages in the newest export, by cinema and title."""
+    return audits.feature_faults(Inputs(spark, data_dir).feed.newest_export())
+
+
 def cinema_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cinema in business with the faults in its programme for today and the next two days."""
     inputs = Inputs(spark, data_dir)

@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from showtally.dates import ALL_DATES, DateRange
+from showtally.functions.predicates import equal_to
 from showtally.jobs.refresh_log import last_load
 from showtally.operators import serving
 from showtally.operators.forecasts import forecast_lookup
@@ -41,9 +42,19 @@ class ReportReader:
         self._store = ReportStore(inputs.spark, target)
         self._grant = serving.grant_of(inputs["user_grants"], username)
 
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        if self._grant.role == "cinema" and "own_code" in rows.columns:
+            # The price comparison knows a cinema by its code, and spells its name in several ways.
+            codes = self._visible(self._inputs.venues).selectExpr("cinema_code AS own_code")
+            return rows.join(codes, "own_code", "left_semi")
+        return serving.scope_rows(rows, self._grant)
+
+    def _comparison(self, cinema_code: str, show_date: date) -> DataFrame:
+        return self.rows(Request("price_comparison", DateRange.single(show_date))).where(equal_to(own_code=cinema_code))
+
     def rows(self, request: Request) -> DataFrame:
         """All visible rows that match."""
-        visible = serving.scope_rows(self._store[request.report].read(), self._grant)
+        visible = self._visible(self._store[request.report].read())
         show_date = next((name for name in _SHOW_DATES if name in visible.columns), "snapshot_date")
         return serving.filter_report(visible, request.dates, request.area, request.film, show_date)
 
@@ -54,7 +65,7 @@ class ReportReader:
         return paginate(self.rows(request), REPORTS[request.report].sort_keys(order), page, size)
 
     def export(self, request: Request, folder: str, labels: Mapping[str, str] | None = None) -> None:
-        """Write all matches as sorted CSV, under the given display headers or the column names."""
+        """Write all matches to a new folder as sorted CSV, under the given display headers or the column names."""
         rows = self.rows(request)
         export_csv(rows, folder, labels or {name: name for name in rows.columns}, REPORTS[request.report].sort_keys())
 
@@ -70,8 +81,7 @@ class ReportReader:
 
     def child_areas(self, area: Area) -> DataFrame:
         """The cities of a centre, or the operating cinemas of a city."""
-        visible = serving.scope_rows(self._inputs.venues, self._grant)
-        return list_child_areas(visible, area.level, area.name).select("child")
+        return list_child_areas(self._visible(self._inputs.venues), area.level, area.name).select("child")
 
     def watchlist_totals(self, dates: DateRange, area: Area | None = None) -> DataFrame:
         """Each cinema's watchlisted screenings in allowed hours over a range of dates."""
@@ -85,18 +95,18 @@ class ReportReader:
 
     def priced_films(self, cinema_code: str, show_date: date) -> DataFrame:
         """The titles on sale at a cinema or its competitors on a date."""
-        shows = self.rows(Request("price_comparison", DateRange.single(show_date)))
-        return shows.where(shows.own_code == cinema_code).select("movie_name").dropna().distinct()
+        return self._comparison(cinema_code, show_date).select("movie_name").dropna().distinct()
 
     def prices(self, cinema_code: str, show_date: date, **filters) -> DataFrame:
         """A page of the shows at a cinema and its competitors; the filters are those of ``search_prices``."""
-        return search_prices(self.rows(Request("price_comparison")), cinema_code, show_date, **filters)
+        comparison = self._comparison(cinema_code, show_date)
+        return search_prices(comparison, comparison, cinema_code, show_date, **filters)
 
     def forecasts(
         self, fetch_date: date, predict_date: date, area: Area | None = None, page: int = 1, size: int = PAGE_SIZE
     ) -> DataFrame:
         """A page of the outside forecasts made on one day for another."""
-        visible = serving.filter_report(serving.scope_rows(self._inputs["forecasts"], self._grant), area=area)
+        visible = serving.filter_report(self._visible(self._inputs["forecasts"]), area=area)
         return forecast_lookup(visible, fetch_date, predict_date, page=page, size=size)
 
     def update_time(self) -> datetime | None:

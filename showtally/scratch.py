@@ -49,7 +49,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once for several actions. The lineage stays, so lost blocks are recomputed."""
     rows.persist()
     try:
-        rows.write.format("noop").mode("append").save()
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -1,4 +1,7 @@
-"""Reports as CSV for people and as JSON lines for report clients, in forms that read back unchanged."""
+"""Reports as CSV for people and as JSON lines for report clients, in forms that read back unchanged.
+
+An export refuses a folder that exists, unless it is given another of Spark's save modes.
+"""
 
 import uuid
 from collections.abc import Mapping
@@ -22,7 +25,12 @@ _JSON_DIALECT = {"lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.
 
 
 def export_csv(
-    report: DataFrame, folder: str, labels: Mapping[str, str], order: Order, split_by: str | None = None
+    report: DataFrame,
+    folder: str,
+    labels: Mapping[str, str],
+    order: Order,
+    split_by: str | None = None,
+    mode: str = "errorifexists",
 ) -> None:
     """Write the labelled columns as sorted UTF-8 CSV, with the labels as the header of every file.
 
@@ -31,9 +39,9 @@ def export_csv(
     """
     folders = [split_by] if split_by else []
     labelled = [F.col(name).alias(label) for name, label in labels.items()]
-    ordered = report.orderBy(*folders, *order).select(*labelled, *folders)
+    ordered = report.orderBy(*folders, *order, *labels).select(*labelled, *folders)
     writer = ordered.write.partitionBy(folders).options(**_CSV_DIALECT, partitionOverwriteMode="static")
-    writer.mode("overwrite").csv(folder)
+    writer.mode(mode).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, labels: Mapping[str, str], schema: StructType) -> DataFrame:
@@ -51,9 +59,9 @@ def read_csv(spark: SparkSession, folder: str, labels: Mapping[str, str], schema
     return reader.schema(labelled).csv(folder).toDF(*labels).select(schema.names)
 
 
-def export_json(report: DataFrame, folder: str) -> None:
+def export_json(report: DataFrame, folder: str, mode: str = "errorifexists") -> None:
     """Write one UTF-8 JSON object per line, with ISO dates, plain numbers and nulls spelled out."""
-    report.write.options(**_JSON_DIALECT, ignoreNullFields=False).mode("overwrite").json(folder)
+    report.write.options(**_JSON_DIALECT, ignoreNullFields=False).mode(mode).json(folder)
 
 
 def read_json(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

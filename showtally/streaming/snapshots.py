@@ -1,70 +1,53 @@
 """Reports in which a newer export replaces an older one: film shares, presale history and status counts.
 
-An export may land in pieces, and after its successor. Each batch is therefore summed up into a ledger, by
-export. Then only the dates are rebuilt whose supplying export has just gained rows: late rows add to their
-export, and rows of an export that is already superseded change nothing.
+An export may land in pieces, and after its successor. Each batch therefore first adds its exports to the list
+of those seen. Rows that the list shows to be superseded can never count again and are dropped; the others are
+summed into a ledger, by export. Then only the dates are rebuilt whose supplying export has just gained rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from showtally.functions.predicates import any_of, present
-from showtally.functions.times import business_date, calendar_date
+from showtally.dates import DateRange
+from showtally.functions.predicates import any_of
 from showtally.jobs.presale import OBSERVATION, tracked_pairs
 from showtally.jobs.refresh_log import LOG_KEY
 from showtally.jobs.shares import SUPPLIED_DATE
 from showtally.operators import coverage, shares
-from showtally.operators.exports import EXPORT_KEY, ExportDay, Feed, with_fetch_date
-from showtally.operators.presale import keep_tracked
-from showtally.operators.screenings import STATUS_COLUMNS, is_active, is_open, measure_sums, total, with_film
+from showtally.operators.changes import log_entries
+from showtally.operators.exports import EXPORT_KEY, ExportDay, Feed, dated, in_final_export, with_fetch_date
+from showtally.operators.presale import advance_sales
+from showtally.operators.screenings import combine_statuses, is_active, sum_by_title
 from showtally.schemas import DATE, LOCAL_TIME, LONG, TEXT, columns
-from showtally.sources.store import MEASURE_TYPES, ReportStore
-from showtally.streaming.runner import Stream
-
-
-class _ExportLedger:
-    """Sums of the wanted screenings by export, ``op_date`` and ``grain``, and the list of all exports seen."""
-
-    def __init__(self, stream: Stream, wanted: Column, grain: Sequence[str] = ("pos_cinema", "film_raw")):
-        self._stream = stream
-        self._wanted = wanted
-        self._grain = ["op_date", *grain]
-        export = dict(snapshot_date=DATE, fetched_at=LOCAL_TIME, landed_at=LOCAL_TIME)
-        sums = columns(**export, op_date=DATE, **dict.fromkeys(grain, TEXT), **MEASURE_TYPES)
-        self._sums = stream.ledger("sums", sums, "snapshot_date")
-        self._exports = stream.ledger("exports", columns(**export, row_count=LONG))
-
-    def landing_rows(self) -> DataFrame:
-        """The stream. Unwanted rows lose their keys but stay, as even an export of only those replaces others."""
-        rows = self._stream.read("screenings").withColumn("op_date", business_date("session_ts"))
-        keys = [F.when(self._wanted, F.col(name)).alias(name) for name in self._grain]
-        return rows.select(*EXPORT_KEY, "landed_at", *keys, "people", "seats", "bo")
-
-    def absorb(self, batch: DataFrame, batch_id: int) -> tuple[Feed, list[ExportDay]]:
-        """Record a batch. Returns all sums so far, and the days whose final export is in the batch."""
-        last_landed = F.max("landed_at").alias("landed_at")
-        sums = batch.groupBy(*EXPORT_KEY, *self._grain).agg(last_landed, *measure_sums(F.count("*")))
-        recorded = self._sums.record(sums, batch_id)
-        exports = recorded.groupBy(*EXPORT_KEY).agg(last_landed, total("session").alias("row_count"))
-        landed = {(day.snapshot_date, day.final_at) for day in Feed(self._exports.record(exports, batch_id)).days}
-        feed = Feed(self._sums.read().where(present("op_date")), exports=self._exports.read())
-        return feed, [day for day in feed.days if (day.snapshot_date, day.final_at) in landed]
-
-    def log_entries(self) -> DataFrame:
-        """What the refresh log should say about each export by now."""
-        return (
-            self._exports.read()
-            .groupBy("snapshot_date", F.col("fetched_at").alias("update_time"))
-            .agg(F.max("landed_at").alias("loaded_at"), F.sum("row_count").alias("row_count"))
-            .withColumn("fetch_date", calendar_date("loaded_at"))
-        )
-
-
-def _active_within(horizon_days: int) -> Column:
-    return is_active() & F.datediff("op_date", "snapshot_date").between(0, horizon_days)
+from showtally.sources.store import MEASURE_TYPES, STATUS_TYPES, ReportStore
+from showtally.streaming.runner import Ledger, Stream
+
+_EXPORT = dict(snapshot_date=DATE, fetched_at=LOCAL_TIME)
+_FILM_AT_CINEMA = dict(pos_cinema=TEXT, film=TEXT)
+_UNUSED = ("hall", "feed_occupancy", "film_feature", "is_latest")
+
+
+def _exports_seen(stream: Stream) -> Ledger:
+    return stream.ledger("exports", columns(**_EXPORT, landed_at=LOCAL_TIME, row_count=LONG))
+
+
+def _follow_exports(stream: Stream, update: Callable[[Feed, list[ExportDay], int], None]) -> StreamingQuery:
+    """Call ``update`` with each batch, the days whose final export has rows in it, and its number.
+
+    The batch comes as a feed that knows all exports seen so far.
+    """
+    exports = _exports_seen(stream)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.groupBy(*EXPORT_KEY).agg(F.max("landed_at").alias("landed_at"), F.count("*").alias("row_count"))
+        latest = {(day.snapshot_date, day.final_at) for day in Feed(exports.record(arrived, batch_id)).days}
+        landing = Feed(exports.read()).with_rows(batch)
+        update(landing, [day for day in landing.days if (day.snapshot_date, day.final_at) in latest], batch_id)
+
+    return stream.start(stream.read("screenings").drop(*_UNUSED), on_batch)
 
 
 def _made_on(days: Sequence[ExportDay], column: str = "snapshot_date") -> Column:
@@ -73,55 +56,57 @@ def _made_on(days: Sequence[ExportDay], column: str = "snapshot_date") -> Column
 
 def follow_shares(stream: Stream) -> StreamingQuery:
     """Keep the four film-share tables on the current view, and log the exports that land."""
-    ledger = _ExportLedger(stream, _active_within(shares.HORIZON_DAYS))
+    schema = columns(**_EXPORT, op_date=DATE, **_FILM_AT_CINEMA, **MEASURE_TYPES)
+    ledger = stream.ledger("sums", schema, "snapshot_date")
     store = ReportStore(stream.spark, stream.target)
+    in_horizon = F.datediff("op_date", "snapshot_date") <= shares.HORIZON_DAYS
+    before_next_day = F.col("next_date").isNull() | (F.col("op_date") < F.col("next_date"))
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        feed, changed = ledger.absorb(batch, batch_id)
+    def update(landing: Feed, changed: list[ExportDay], batch_id: int) -> None:
         if changed:
             inputs = stream.inputs()
-            is_final = F.col("fetched_at") == F.col("final_at")
-            not_superseded = F.col("next_date").isNull() | (F.col("op_date") < F.col("next_date"))
-            sums = with_film(feed.with_calendar().where(_made_on(changed) & is_final & not_superseded), inputs.aliases)
-            rebuilt = with_fetch_date(shares.shares_at_all_levels(sums, inputs.venues, SUPPLIED_DATE))
+            rows = landing.current_view().where(is_active() & in_horizon)
+            ledger.record(sum_by_title(rows, inputs.aliases, [*EXPORT_KEY, "op_date", "pos_cinema"]), batch_id)
+            sums = landing.with_rows(ledger.read().where(_made_on(changed))).with_calendar()
+            current = sums.where(in_final_export() & before_next_day)
+            rebuilt = with_fetch_date(shares.shares_at_all_levels(current, inputs.venues, SUPPLIED_DATE))
             store.replace_levels("film_share", rebuilt, any_of(day.supplies.contains("op_date") for day in changed))
-        store["refresh_log"].append_missing(ledger.log_entries(), [*LOG_KEY, "row_count"])
+        entries = log_entries(_exports_seen(stream).read(), row_count=F.sum("row_count"))
+        store["refresh_log"].append_missing(entries, [*LOG_KEY, "row_count"])
 
-    return stream.start(ledger.landing_rows(), on_batch)
+    return _follow_exports(stream, update)
 
 
 def follow_presale(stream: Stream) -> StreamingQuery:
     """Keep the four presale tables on the last export of every day."""
-    ledger = _ExportLedger(stream, is_open())
+    schema = columns(**_EXPORT, fetch_date=DATE, presale_date=DATE, **_FILM_AT_CINEMA, **MEASURE_TYPES)
+    ledger = stream.ledger("sums", schema, "snapshot_date")
     store = ReportStore(stream.spark, stream.target)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        feed, changed = ledger.absorb(batch, batch_id)
-        if changed:
-            inputs = stream.inputs()
-            observed = feed.final_exports().where(_made_on(changed))
-            observed = observed.withColumnsRenamed({"snapshot_date": "fetch_date", "op_date": "presale_date"})
-            sums = with_film(keep_tracked(observed, tracked_pairs(inputs, stream.target)), inputs.aliases)
-            rebuilt = shares.shares_at_all_levels(sums, inputs.venues, OBSERVATION)
-            store.replace_levels("presale_share", rebuilt, _made_on(changed, "fetch_date"))
+    def update(landing: Feed, changed: list[ExportDay], batch_id: int) -> None:
+        if not changed:
+            return
+        inputs = stream.inputs()
+        sales = advance_sales(landing.final_exports(), tracked_pairs(inputs, stream.target))
+        ledger.record(sum_by_title(sales, inputs.aliases, ["snapshot_date", *OBSERVATION, "pos_cinema"]), batch_id)
+        sums = landing.with_rows(ledger.read().where(_made_on(changed))).final_exports()
+        rebuilt = shares.shares_at_all_levels(sums, inputs.venues, OBSERVATION)
+        store.replace_levels("presale_share", rebuilt, _made_on(changed, "fetch_date"))
 
-    return stream.start(ledger.landing_rows(), on_batch)
+    return _follow_exports(stream, update)
 
 
 def follow_status(stream: Stream) -> StreamingQuery:
     """Keep the live status table on the newest export."""
-    wanted = _active_within(coverage.HORIZON_DAYS) & present("pos_cinema", "film_raw")
-    ledger = _ExportLedger(stream, wanted, ["pos_cinema", "film_raw", "session_status"])
-    counts = [
-        total(F.when(F.col("session_status") == status, F.col("session"))).alias(name)
-        for status, name in STATUS_COLUMNS.items()
-    ]
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        feed, changed = ledger.absorb(batch, batch_id)
-        if any(day.snapshot_date == feed.today for day in changed):
-            films = with_film(feed.newest_export(), stream.inputs().aliases).groupBy(*coverage.STATUS_KEY)
-            table = ReportStore(stream.spark, stream.target)["live_status"]
-            table.overwrite(films.agg(*counts, total("session").alias("status_total")))
-
-    return stream.start(ledger.landing_rows(), on_batch)
+    schema = columns(**_EXPORT, op_date=DATE, **_FILM_AT_CINEMA, **STATUS_TYPES)
+    ledger = stream.ledger("counts", schema, "snapshot_date")
+    table = ReportStore(stream.spark, stream.target)["live_status"]
+
+    def update(landing: Feed, changed: list[ExportDay], batch_id: int) -> None:
+        if not changed or changed[-1].snapshot_date < landing.today:
+            return
+        rows = dated(landing.newest_export(), DateRange.horizon(landing.today, coverage.HORIZON_DAYS))
+        ledger.record(coverage.status_counts(rows, stream.inputs().aliases, EXPORT_KEY), batch_id)
+        table.overwrite(combine_statuses(landing.with_rows(ledger.read()).newest_export(), coverage.STATUS_KEY))
+
+    return _follow_exports(stream, update)

@@ -6,6 +6,7 @@ from functools import reduce
 from itertools import product
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ def command(chain: Chain, *words: str) -> None:
 def chain(spark, tmp_path_factory) -> Chain:
     programme = [("P1", "Moon"), ("P1", "Moon"), ("P1", "100% Star"), ("P2", "Moon"), *[("P3", "Tide")] * 4]
     today = [screening(cinema, film, at(2, "20:00")) for cinema, film in programme]
+    # These users are made up for the tests.
     grants = [("root", "admin", None), ("ann", "city", "CityA"), ("bob", "cinema", "Alpha"), ("bob", "admin", None)]
     home = tmp_path_factory.mktemp("reader")
     chain = Chain(spark, home).land(
@@ -135,8 +137,11 @@ def test_every_combination_of_price_filters(chain):
 
 
 def test_an_export_holds_only_visible_rows_under_their_labels(chain, tmp_path):
-    reader(chain, "bob").export(Request("film_share_cinema", TODAY), str(tmp_path), {"film": "影片", "session": "场次"})
-    (path,) = tmp_path.glob("*.csv")
+    bob, request = reader(chain, "bob"), Request("film_share_cinema", TODAY)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        bob.export(request, str(tmp_path))
+    bob.export(request, str(tmp_path / "new"), {"film": "影片", "session": "场次"})
+    (path,) = tmp_path.glob("new/*.csv")
     assert list(csv.reader(path.read_text("utf-8").splitlines())) == [["影片", "场次"], ["Moon", "2"], ["100%Star", "1"]]
 
 

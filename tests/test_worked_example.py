@@ -91,6 +91,14 @@ def test_watchlisted_screenings_are_either_counted_or_listed_by_calendar_date(ex
     ]
 
 
+def test_the_stricter_check_also_finds_what_counting_lets_pass(example):
+    assert rows(example.run(scheduling.feature_faults).where("pos_cinema = 'P1'"), "film_raw", "fault") == [
+        ("Moon（数字）", "no_format"),
+        ("Moon（数字）", "several_languages"),
+        ("Red Sun（数字3D）", "format_contradicts_title"),
+    ]
+
+
 def test_the_audit_finds_too_many_and_too_few_features(example):
     assert rows(example.run(scheduling.feature_audit), "film", "cinema", "feature_count") == [
         ("Moon（数字）", None, 1),
