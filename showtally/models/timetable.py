@@ -34,10 +34,9 @@ SLOTS_PER_PART = 96
 # A cinema's revenue per seat is drawn towards the chain's as if that had been seen on this many more seats.
 _PRIOR_SEATS = 1000
 
-_PLAN = (
-    "pos_cinema string, hall string, session_ts timestamp_ntz, format string, film string, planned_film string,"
-    " action string, current_bo double, planned_bo double, refund_bo double"
-)
+# Parts are handed to Python in bundles of about this many slots, since each call has a cost of its own.
+_SLOTS_PER_CALL = 500
+_PART = ("pos_cinema", "pool", "part")
 
 
 def value_slots(
@@ -59,7 +58,7 @@ def value_slots(
     sold = F.greatest(F.col("bo").cast("double"), F.lit(0.0)).alias("sold")
     seats = F.greatest("seats", F.lit(0)).alias("seats")
     best = F.max(F.struct(sold, "film", title_format("film_raw").alias("format"), seats))
-    slots = entered.groupBy(*SLOT).agg(best.alias("best")).select(*SLOT, "best.*", daypart("session_ts").alias("part"))
+    slots = entered.groupBy(*SLOT).agg(best.alias("best")).select(*SLOT, "best.*")
     slots = materialize(enrich_venue(_with_potential(slots, past), venues, ["cinema"]), "slots")
 
     held = slots.groupBy("cinema", "film").agg(F.sum("potential").alias("potential"))
@@ -87,35 +86,61 @@ def value_slots(
 
 
 def _with_potential(slots: DataFrame, past: DataFrame) -> DataFrame:
-    counted = past.where((F.col("seats") > 0) & (F.col("bo") >= 0)).withColumn("part", daypart("session_ts"))
-    own = sum_measures(counted, ["pos_cinema", "part"]).select(
-        "pos_cinema", "part", F.col("bo").cast("double").alias("earned"), F.col("seats").alias("offered")
+    key = ["pos_cinema", "daypart"]
+    own = (
+        past.where((F.col("seats") > 0) & (F.col("bo") >= 0))
+        .withColumn("daypart", daypart("session_ts"))
+        .groupBy(*key)
+        .agg(F.sum("bo").cast("double").alias("earned"), F.sum("seats").alias("offered"))
     )
-    chain = own.groupBy("part").agg(divide(F.sum("earned"), F.sum("offered")).alias("chain_rate"))
-    # The chain has one rate for each part of the day.
-    known = slots.join(splittable(own), ["pos_cinema", "part"], "left").join(F.broadcast(chain), "part", "left")
+    own = materialize(own, "rates")
+    # The chain has one rate for each of the four parts of the day.
+    chain = F.broadcast(own.groupBy("daypart").agg(divide(F.sum("earned"), F.sum("offered")).alias("chain_rate")))
     rate = (F.col("earned") + _PRIOR_SEATS * F.col("chain_rate")) / (F.col("offered") + _PRIOR_SEATS)
-    filled = known.fillna({"earned": 0.0, "offered": 0, "chain_rate": 1.0})
-    return filled.select(*slots.columns, (F.col("seats") * rate).alias("potential"))
-
-
-def _pool() -> Column:
-    """Slots whose films can change places. A film of unknown format is trusted only in its own hall."""
-    return F.coalesce("format", F.concat(F.lit("hall "), "hall"))
+    return (
+        slots.withColumn("daypart", daypart("session_ts"))
+        .join(own, key, "left")
+        .join(chain, "daypart", "left")
+        .fillna({"earned": 0.0, "offered": 0, "chain_rate": 1.0})
+        .select(*slots.columns, (F.col("seats") * rate).alias("potential"))
+    )
 
 
 def plan_timetable(
     slots: DataFrame, change_cost: float = CHANGE_COST, slots_per_part: int = SLOTS_PER_PART
 ) -> DataFrame:
     """Each valued slot with its ``planned_film``, the ``action`` (keep, change or cancel) and the revenue at stake."""
-    pooled = slots.withColumn("pool", _pool())
+    # Films change places within a pool. One of unknown format is trusted only in its own hall.
+    pooled = materialize(slots.withColumn("pool", F.coalesce("format", F.concat(F.lit("hall "), "hall"))), "pools")
     parts = pooled.groupBy("pos_cinema", "pool").agg(F.ceil(F.count("*") / slots_per_part).alias("parts"))
     part_no = F.pmod(F.xxhash64("hall", "session_ts"), "parts")
     parted = pooled.join(splittable(parts), ["pos_cinema", "pool"]).withColumn("part", part_no)
 
+    bundles = pooled.count() // _SLOTS_PER_CALL + shuffle_width(slots)
+    bundled = parted.withColumn("bundle", F.pmod(F.xxhash64(*_PART), F.lit(bundles)))
+    moved = _move_films(bundled.repartition(shuffle_width(slots), "bundle"), change_cost)
+
+    cancelled = F.col("planned_watchlisted") & ~F.col("in_hours")
+    kept = ~cancelled & (F.col("planned_film") == F.col("film"))
+    return moved.select(
+        *SLOT,
+        "format",
+        "film",
+        F.when(~cancelled, F.col("planned_film")).alias("planned_film"),
+        F.when(cancelled, "cancel").when(kept, "keep").otherwise("change").alias("action"),
+        (F.col("appeal") * F.col("potential")).alias("current_bo"),
+        F.when(cancelled, 0.0).otherwise(F.col("planned_appeal") * F.col("potential")).alias("planned_bo"),
+        F.when(kept, 0.0).otherwise(F.col("sold")).alias("refund_bo"),
+    )
+
+
+def _move_films(bundled: DataFrame, change_cost: float) -> DataFrame:
+    """Give each slot the ``planned_`` columns of the film that it gets in its part's best assignment."""
+    planned = {f"planned_{name}": name for name in ("film", "appeal", "watchlisted")}
+
     # These three are self-contained, so that they are sent by value and executors need no copy of this package.
     def cheapest_assignment(cost: np.ndarray) -> np.ndarray:
-        """For each column its row, such that the total cost is least: shortest augmenting paths with potentials."""
+        """For each column its row, such that the total cost is least (the Hungarian method)."""
         size = len(cost)
         row_of, row_price, column_price = np.full(size + 1, -1), np.zeros(size), np.zeros(size + 1)
         for row in range(size):
@@ -134,30 +159,22 @@ def plan_timetable(
                 row_of[column], column = row_of[came_from[column]], came_from[column]
         return row_of[:size]
 
-    def best_moves(pool: np.recarray) -> np.ndarray:
-        """For each slot of a pool, the slot whose film it should get. Rows are films and columns are slots."""
-        banned = pool.watchlisted[:, None] & ~pool.in_hours
-        disturbed = banned | (pool.film[:, None] != pool.film)
-        gain = np.outer(pool.appeal, pool.potential) * ~banned - disturbed * (pool.sold + change_cost)
+    def costs(part: dict[str, np.ndarray]) -> np.ndarray:
+        """What it costs to put the film of each slot, by row, into each slot, by column."""
+        banned = part["watchlisted"][:, None] & ~part["in_hours"]
+        disturbed = banned | (part["film"][:, None] != part["film"])
+        gain = np.outer(part["appeal"], part["potential"]) * ~banned - disturbed * (part["sold"] + change_cost)
         # No revenue outweighs a cancellation, and that of a top film counts twice.
-        cancellation = len(pool) * (np.ptp(gain) + 1)
-        return cheapest_assignment(banned * cancellation * (1 + pool.top_film[:, None]) - gain)
-
-    def plan(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values(["hall", "session_ts"], ignore_index=True)
-        now, source = part.to_records(), np.arange(len(part))
-        for members in part.groupby("pool").indices.values():
-            source[members] = members[best_moves(now[members])]
-        moved = now[source]
-        cancelled = moved.watchlisted & ~now.in_hours
-        kept = ~cancelled & (moved.film == now.film)
-        return part[[*SLOT, "format", "film"]].assign(
-            planned_film=np.where(cancelled, None, moved.film),
-            action=np.select([cancelled, kept], ["cancel", "keep"], "change"),
-            current_bo=now.appeal * now.potential,
-            planned_bo=moved.appeal * now.potential * ~cancelled,
-            refund_bo=now.sold * ~kept,
-        )
-
-    spread = parted.repartition(shuffle_width(slots), "pos_cinema", "part")
-    return spread.groupBy("pos_cinema", "part").applyInPandas(plan, _PLAN)
+        cancellation = len(gain) * (np.ptp(gain) + 1)
+        return banned * cancellation * (1 + part["top_film"][:, None]) - gain
+
+    def move(bundle: pd.DataFrame) -> pd.DataFrame:
+        bundle = bundle.sort_values(list(SLOT), ignore_index=True)
+        columns, source = {name: bundle[name].to_numpy() for name in bundle}, np.arange(len(bundle))
+        for members in bundle.groupby(list(_PART)).indices.values():
+            part = {name: values[members] for name, values in columns.items()}
+            source[members] = members[cheapest_assignment(costs(part))]
+        return bundle.assign(**{new: columns[old][source] for new, old in planned.items()})
+
+    result = bundled.withColumns({new: F.col(old) for new, old in planned.items()})
+    return bundled.groupBy("bundle").applyInPandas(move, result.schema)

@@ -100,12 +100,12 @@ class Feed:
         """A range of dates whose ends are counted in days from today."""
         return DateRange(self.from_today(first), self.from_today(last))
 
-    def day(self, snapshot_date: date) -> ExportDay:
+    def day(self, snapshot_date: date | None) -> ExportDay:
         """That day's calendar entry; raises ``MissingExportError`` if nothing was exported on it."""
         for day in self.days:
             if day.snapshot_date == snapshot_date:
                 return day
-        raise MissingExportError(f"There is no export for {snapshot_date}.")
+        raise MissingExportError(f"There is no export for {snapshot_date or 'the day needed'}.")
 
     def first_export(self, snapshot_date: date) -> DataFrame:
         """The rows of that day's first export."""

@@ -1,11 +1,10 @@
 """Ticket prices at own and rival cinemas."""
 
-from datetime import time
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showtally.functions.times import calendar_date
 from showtally.jobs.prices import refresh_prices
 from showtally.operators import competitors, price_feed, prices
 from showtally.plans.replay import store_at
@@ -36,7 +35,8 @@ def search_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every operating cinema, the first page of what its rivals show on the evening after the last pull."""
     inputs = Inputs(spark, data_dir)
     sets, shows = _sets_and_shows(inputs)
-    tomorrow = inputs["price_pages"].agg(F.date_add(F.max(calendar_date("pulled_at")), 1)).first()[0]
+    last_pull = inputs["price_pages"].agg(F.max("pulled_at")).first()[0] or datetime(1970, 1, 1)
+    tomorrow = last_pull.date() + timedelta(1)
     edges = sets.withColumnRenamed("cinema_code", "compete_cinema_code")
     begin, end = EVENING
     return prices.search_prices(
