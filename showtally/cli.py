@@ -1,9 +1,8 @@
 """Run the jobs, streams and queries from a shell or a scheduler."""
 
 import argparse
-import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from showtally.dates import DateRange
@@ -12,7 +11,9 @@ from showtally.jobs import coverage, cycle, feed_files, forecasts, history, pres
 from showtally.operators.coverage import TOP_FILMS
 from showtally.plans.catalog import all_queries
 from showtally.session import build_session
+from showtally.sources.database import Database
 from showtally.sources.inputs import Inputs
+from showtally.sources.store import REPORTS, ReportStore
 from showtally.streaming import ingest, monitors, snapshots
 from showtally.streaming.prices import follow_price_board
 from showtally.streaming.runner import Stream
@@ -80,14 +81,26 @@ def _backfill(inputs: Inputs, args: Arguments) -> None:
     feed_files.backfill_shares(args.files, DateRange(args.first, args.last), inputs, args.target)
 
 
+def _load_files(inputs: Inputs, args: Arguments) -> None:
+    """Load daily CSV files into a typed table, and their bad lines into the quarantine."""
+    feed_files.load_feed_files(inputs.spark, args.files, args.target)
+
+
+def _publish(inputs: Inputs, args: Arguments) -> None:
+    """Replace the database table of the same name with a stored report."""
+    report = ReportStore(inputs.spark, args.target)[args.report].read()
+    Database(inputs.spark, args.url).overwrite(report, args.report)
+
+
 def _open_stream(inputs: Inputs, args: Arguments) -> Stream:
     pace = {"trigger": {"processingTime": args.every}} if args.every else {}
-    return Stream(inputs.spark, inputs.folder, args.target, args.checkpoint, **pace)
+    options = {"maxFilesPerTrigger": args.max_files} if args.max_files else {}
+    return Stream(inputs.spark, inputs.folder, args.target, args.checkpoint, options=options, **pace)
 
 
 def _stream(inputs: Inputs, args: Arguments) -> None:
     """Keep a report current from the files that land in a raw table."""
-    STREAMS[args.name](_open_stream(inputs, args)).awaitTermination()
+    STREAMS[args.stream](_open_stream(inputs, args)).awaitTermination()
 
 
 def _ingest(inputs: Inputs, args: Arguments) -> None:
@@ -97,50 +110,65 @@ def _ingest(inputs: Inputs, args: Arguments) -> None:
 
 def _query(inputs: Inputs, args: Arguments) -> None:
     """Run a ready-made query and show its first rows, or write all of them as Parquet."""
-    result = all_queries()[args.name](inputs.spark, inputs.folder)
+    result = all_queries()[args.query](inputs.spark, inputs.folder)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(truncate=False)
 
 
+_A_DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+
+_ARGUMENTS = {
+    "--source": {"required": True, "help": "the folder of raw tables"},
+    "--target": {"required": True, "help": "the folder of stored reports"},
+    "--run-id": {"help": "a new name, to build again from the same export"},
+    "--replica": {"help": "a second store that gets the cinema-level tables"},
+    "--day": _A_DATE,
+    "--first": _A_DATE,
+    "--last": _A_DATE,
+    "--top": {"type": int, "default": TOP_FILMS, "help": "how many films count as top films"},
+    "--extra-dates": {**_A_DATE, "nargs": "*", "default": []},
+    "--files": {"required": True, "help": "where the daily CSV files are"},
+    "--url": {"required": True, "help": "the JDBC URL of the database"},
+    "--checkpoint": {"required": True, "help": "a shared folder for this stream's progress"},
+    "--every": {"help": "keep running at this interval, such as '5 minutes'"},
+    "--max-files": {"type": int, "help": "work off a backlog in batches of this many files"},
+    "--output": {"help": "a folder that does not exist yet"},
+    "report": {"choices": sorted(REPORTS), "metavar": "REPORT", "help": "one of: %(choices)s"},
+    "stream": {"choices": list(STREAMS)},
+    "query": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of: %(choices)s"},
+}
+
+_STREAMING = ["--target", "--checkpoint", "--every", "--max-files"]
+
+# Each command, what runs it, and its arguments besides --source.
+_COMMANDS = {
+    "cycle": (_cycle, ["--target", "--run-id"]),
+    "refresh": (_refresh, ["--target", "--replica"]),
+    "close-day": (_close_day, ["--target", "--day", "--replica"]),
+    "prices": (_prices, ["--target"]),
+    "gaps": (_gaps, ["--target", "--day", "--top", "--extra-dates"]),
+    "forecast": (_forecast, ["--target", "--day"]),
+    "history": (_history, ["--target"]),
+    "calendar": (_calendar, ["--target", "--day"]),
+    "backfill": (_backfill, ["--target", "--files", "--first", "--last"]),
+    "load-files": (_load_files, ["--target", "--files"]),
+    "publish": (_publish, ["report", "--target", "--url"]),
+    "ingest": (_ingest, ["--files", *_STREAMING]),
+    "stream": (_stream, ["stream", *_STREAMING]),
+    "query": (_query, ["query", "--output"]),
+}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="showtally", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def command(name: str, run: Callable[[Inputs, Arguments], None], stores: bool = True) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=inspect.getdoc(run), description=inspect.getdoc(run))
-        added.set_defaults(run=run)
-        added.add_argument("--source", required=True, help="the folder of raw tables")
-        if stores:
-            added.add_argument("--target", required=True, help="the folder of stored reports")
-        return added
-
-    a_date = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
-    command("cycle", _cycle).add_argument("--run-id", help="a new name, to build again from the same export")
-    refresh, close = command("refresh", _refresh), command("close-day", _close_day)
-    command("prices", _prices)
-    command("history", _history)
-    gaps, calendar, forecast = command("gaps", _gaps), command("calendar", _calendar), command("forecast", _forecast)
-    backfill, follow, take_in = command("backfill", _backfill), command("stream", _stream), command("ingest", _ingest)
-    query = command("query", _query, stores=False)
-
-    for each in (refresh, close):
-        each.add_argument("--replica", help="a second store that gets the cinema-level tables")
-    for each in (close, gaps, calendar, forecast):
-        each.add_argument("--day", **a_date)
-    for each in (backfill, take_in):
-        each.add_argument("--files", required=True, help="where the daily CSV files are")
-    for each in (follow, take_in):
-        each.add_argument("--checkpoint", required=True, help="a shared folder for this stream's progress")
-        each.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
-    gaps.add_argument("--top", type=int, default=TOP_FILMS)
-    gaps.add_argument("--extra-dates", nargs="*", default=[], **a_date)
-    backfill.add_argument("--first", **a_date)
-    backfill.add_argument("--last", **a_date)
-    follow.add_argument("name", choices=STREAMS)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("--output", help="a folder that does not exist yet")
+    for name, (run, arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for argument in ["--source", *arguments]:
+            command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
 

@@ -15,7 +15,7 @@ from showtally.jobs.coverage import gap_dates, publish_gaps, refresh_status
 from showtally.jobs.presale import load_presale
 from showtally.jobs.prices import refresh_prices
 from showtally.jobs.shares import rebuild_detail, rebuild_shares
-from showtally.jobs.watchlist import rebuild_off_hours
+from showtally.jobs.watchlist import rebuild_watchlist
 from showtally.operators.venues import LEVELS
 from showtally.session import run_together
 from showtally.sources.inputs import Inputs
@@ -37,7 +37,7 @@ CYCLE_INPUTS = (
 
 
 class Job(NamedTuple):
-    """A step of the cycle, which overwrites its reports."""
+    """A step of the cycle, and the reports that it answers for in the run log."""
 
     name: str
     reports: Sequence[str]
@@ -79,7 +79,7 @@ STAGES = {
     "operations": [
         Job("presale", _levels("presale_share"), _presale),
         Job("status", ["status_refresh", "unscheduled_films"], _status),
-        Job("watchlist", ["watchlist_off_hours"], rebuild_off_hours),
+        Job("watchlist", ["watchlist_off_hours"], rebuild_watchlist),
         Job("audit", ["feature_audit"], _audit),
         Job("prices", ["price_comparison"], _prices),
     ],

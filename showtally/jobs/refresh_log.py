@@ -5,22 +5,15 @@ from pyspark.sql import functions as F
 
 from showtally.functions.predicates import any_of
 from showtally.functions.times import timestamp_literal
-from showtally.operators.changes import log_entries
+from showtally.operators.arrivals import LOG_KEY, last_load, log_entries
 from showtally.sources.store import ReportStore
 
-LOG_KEY = ("snapshot_date", "update_time")
-
 
 def record_refresh(screenings: DataFrame, target: str) -> None:
     """Log those of the screenings' exports that the log lacks."""
     ReportStore(screenings.sparkSession, target)["refresh_log"].append_missing(log_entries(screenings), LOG_KEY)
 
 
-def last_load(log: DataFrame) -> DataFrame:
-    """The entry of the last load; its ``update_time`` is the export time that the reports show."""
-    return log.orderBy("loaded_at", *LOG_KEY, "row_count", ascending=False).limit(1)
-
-
 def read_refresh_log(spark: SparkSession, target: str) -> DataFrame:
     """One row per export, with ``is_last_load``. A stream logs an export again when late rows add to it."""
     log = ReportStore(spark, target)["refresh_log"].read()

@@ -44,11 +44,12 @@ def close_share_day(day: date, inputs: Inputs, target: str) -> None:
 
 
 def rebuild_shares(inputs: Inputs, target: str) -> None:
-    """Rebuild all dates of the four share tables, each from the export that is current for it."""
+    """Rebuild all dates of the four share tables, each from the export that is current for it, and log the load."""
     inputs.check("screenings", "venues", "title_aliases")
     sums = sum_by_title(current_screenings(inputs), inputs.aliases, [*SUPPLIED_DATE, "pos_cinema"])
     shares = shares_at_all_levels(sums, inputs.venues, SUPPLIED_DATE)
     ReportStore(inputs.spark, target).replace_levels("film_share", with_fetch_date(shares), F.lit(True))
+    record_refresh(inputs.feed.newest_export(), target)
 
 
 def rebuild_detail(inputs: Inputs, target: str) -> None:

@@ -9,47 +9,40 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showtally.dates import DateRange
+from showtally.dates import ALL_DATES, DateRange
 from showtally.functions.times import MIDNIGHT
 from showtally.operators.exports import dated, identify_export, with_fetch_date
 from showtally.operators.watchlist import ALLOWED_HOURS, Hours, keep_watchlist, watchlist_counts, watchlist_off_hours
 from showtally.session import run_together
 from showtally.sources.inputs import Inputs
 from showtally.sources.store import ReportStore
-from showtally.views import current_watchlisted
 
 
 def refresh_watchlist(export: DataFrame, inputs: Inputs, target: str, hours: Hours = ALLOWED_HOURS) -> None:
     """Replace the export's day and all later dates, however far ahead, with what it holds."""
-    source = identify_export(export)
-    _replace_dates(export, DateRange(source.snapshot_date), source.fetched_at.date(), inputs, target, hours)
+    dates = DateRange(identify_export(export).snapshot_date)
+    _replace_dates(with_fetch_date(dated(export, dates, MIDNIGHT)), dates, inputs, target, hours)
 
 
 def close_watchlist_day(day: date, inputs: Inputs, target: str, hours: Hours = ALLOWED_HOURS) -> None:
     """Restate one date from its final export, stamped with the morning after."""
-    export = inputs.check("screenings").feed.final_export(day)
-    _replace_dates(export, DateRange.single(day), day + timedelta(1), inputs, target, hours)
+    export, only_day = inputs.check("screenings").feed.final_export(day), DateRange.single(day)
+    stamped = dated(export, only_day, MIDNIGHT).withColumn("fetch_date", F.lit(day + timedelta(1)))
+    _replace_dates(stamped, only_day, inputs, target, hours)
 
 
-def rebuild_off_hours(inputs: Inputs, target: str) -> None:
-    """Rebuild all dates of the off-hours table."""
-    inputs.check("screenings", "venues", "title_aliases", "watchlist")
-    off_hours = watchlist_off_hours(current_watchlisted(inputs), inputs.venues)
-    ReportStore(inputs.spark, target)["watchlist_off_hours"].overwrite(with_fetch_date(off_hours))
+def rebuild_watchlist(inputs: Inputs, target: str, hours: Hours = ALLOWED_HOURS) -> None:
+    """Rebuild all dates of both tables, each from the export that is current for it."""
+    current = inputs.check("screenings").feed.current_view(start_hour=MIDNIGHT)
+    _replace_dates(with_fetch_date(current), ALL_DATES, inputs, target, hours)
 
 
-def _replace_dates(
-    export: DataFrame, dates: DateRange, fetch_date: date, inputs: Inputs, target: str, hours: Hours
-) -> None:
+def _replace_dates(screenings: DataFrame, dates: DateRange, inputs: Inputs, target: str, hours: Hours) -> None:
     inputs.check("venues", "title_aliases", "watchlist")
-    store = ReportStore(inputs.spark, target)
-    listed = keep_watchlist(dated(export, dates, MIDNIGHT), inputs.aliases, inputs["watchlist"])
+    store, scope = ReportStore(inputs.spark, target), dates.contains("op_date")
+    listed = keep_watchlist(screenings, inputs.aliases, inputs["watchlist"])
     reports = {
-        "watchlist_counts": watchlist_counts(listed, inputs.venues, hours),
+        "watchlist_counts": watchlist_counts(listed, inputs.venues, hours, also_by=["fetch_date"]),
         "watchlist_off_hours": watchlist_off_hours(listed, inputs.venues, hours),
     }
-
-    def replace(name: str) -> None:
-        store[name].replace_slice(reports[name].withColumn("fetch_date", F.lit(fetch_date)), dates.contains("op_date"))
-
-    run_together(inputs.spark, [partial(replace, name) for name in reports])
+    run_together(inputs.spark, [partial(store[name].replace_slice, rows, scope) for name, rows in reports.items()])

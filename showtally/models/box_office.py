@@ -93,8 +93,9 @@ def _examples(feed: Feed, aliases: DataFrame) -> DataFrame:
 
 def _learn(training: DataFrame) -> Column:
     """The forecast of an example. With nothing to learn from, it is what all its seats would have sold by now."""
-    shortest, longest, earned = training.agg(F.min("wait"), F.max("wait"), F.sum("label")).first()
-    if not earned:
+    informative = (F.max("label") > F.min("label")) & (F.max("sold") > 0)
+    shortest, longest, can_learn = training.agg(F.min("wait"), F.max("wait"), informative).first()
+    if not can_learn:
         return F.col("sold") + F.col("unopened") + F.col("unreported")
 
     # How sales grow with time is known only over the waits that have been seen.

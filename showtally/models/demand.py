@@ -14,10 +14,14 @@ from showtally.functions.ratios import divide
 from showtally.scratch import cached, materialize
 
 TOLERANCE = 1e-10
-MAX_SWEEPS = 500
+MAX_SWEEPS = 1000
 
-# How many sweeps an extrapolation draws on.
-_MEMORY = 8
+# How many sweeps an extrapolation draws on, and how far it may take a log factor beyond a plain step.
+_MEMORY = 16
+_REACH = 2.0
+
+# Differences in the misfit that are smaller than this come from the order of summation.
+_NOISE = 1e-12
 
 
 def demand_factors(film_sums: DataFrame, tolerance: float = TOLERANCE, max_sweeps: int = MAX_SWEEPS) -> DataFrame:
@@ -47,35 +51,45 @@ def _fit_appeal(pairs: DataFrame, tolerance: float, max_sweeps: int) -> DataFram
     """Each film's ``log_appeal``, starting from its plain admissions per seat."""
     no_history = dict.fromkeys(["gaps", "targets"], F.array().cast("array<double>"))
     start = pairs.groupBy("film").agg(F.log(F.sum("people") / F.sum("seats")).alias("log_appeal"))
-    films, products = materialize(start, "appeal").withColumns(no_history), np.zeros((0, 0))
+    trial = materialize(start, "appeal").withColumns(no_history)
+    films, least_misfit, products = trial, np.inf, np.zeros((0, 0))
     for _ in range(max_sweeps):
-        depth = min(len(products) + 1, _MEMORY)
-        films = materialize(_sweep(pairs, films, depth), "appeal")
-        gaps = [F.col("gaps")[age] for age in range(depth)]
-        worst, *overlaps = films.agg(F.max(F.abs(gaps[0])), *[F.sum(gaps[0] * gap) for gap in gaps]).first()
+        gaps = [F.col("gaps")[age] for age in range(min(len(products) + 1, _MEMORY))]
+        swept = materialize(_sweep(pairs, trial, len(gaps)), "appeal")
+        summary = [F.max(F.abs(gaps[0])), F.sum("misfit") / F.sum("people"), *(F.sum(gaps[0] * gap) for gap in gaps)]
+        worst, misfit, *overlaps = swept.agg(*summary).first()
         if worst is None or worst <= tolerance:
-            return films
-        products = _extend_products(products, overlaps)
+            return swept
+
+        plain_step = F.col("targets")[0]
+        if len(products) > 1 and misfit > least_misfit + _NOISE:
+            # The extrapolation overshot. A plain step from the last good point never does.
+            trial, products = films.withColumn("log_appeal", plain_step), np.zeros((0, 0))
+            continue
+        films, least_misfit, products = swept, misfit, _extend_products(products, overlaps)
         blend = sum(weight * F.col("targets")[age] for age, weight in enumerate(_blend_weights(products)))
-        films = films.withColumn("log_appeal", blend)
+        trial = films.withColumn("log_appeal", F.least(F.greatest(blend, plain_step - _REACH), plain_step + _REACH))
     raise RuntimeError(f"Film totals were not within {tolerance} after {max_sweeps} sweeps.")
 
 
 def _sweep(pairs: DataFrame, films: DataFrame, depth: int) -> DataFrame:
     """Add to each film's latest ``gaps`` to its true total, and to the ``targets`` that would close them."""
-    gap = F.log(F.sum("people") / F.sum("expected_people")).alias("gap")
-    return films.join(_with_expected(pairs, films).groupBy("film").agg(gap), "film").select(
-        "film",
-        "log_appeal",
-        F.slice(F.array_prepend("gaps", F.col("gap")), 1, depth).alias("gaps"),
-        F.slice(F.array_prepend("targets", F.col("log_appeal") + F.col("gap")), 1, depth).alias("targets"),
+    fit = _with_expected(pairs, films).groupBy("film")
+    totals = fit.agg(
+        F.sum("people").alias("people"),
+        F.log(F.sum("people") / F.sum("expected_people")).alias("gap"),
+        F.sum(F.col("people") * F.log(F.col("people") / F.col("expected_people"))).alias("misfit"),
+    )
+    return (
+        films.select("film", "log_appeal", "gaps", "targets")
+        .join(totals, "film")
+        .withColumn("gaps", F.slice(F.array_prepend("gaps", F.col("gap")), 1, depth))
+        .withColumn("targets", F.slice(F.array_prepend("targets", F.col("log_appeal") + F.col("gap")), 1, depth))
     )
 
 
 def _extend_products(products: np.ndarray, overlaps: list[float]) -> np.ndarray:
-    """The inner products of the remembered gaps, newest first. A step that made things worse clears the memory."""
-    if len(products) and overlaps[0] > 4 * products[0, 0]:
-        return np.array([overlaps[:1]])
+    """The inner products of the remembered gaps, newest first."""
     extended = np.pad(products, (1, 0))[: len(overlaps), : len(overlaps)]
     extended[0, :] = extended[:, 0] = overlaps
     return extended

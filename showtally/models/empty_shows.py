@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from showtally.functions.predicates import present
 from showtally.models.day_ahead import as_features, days_until, linear_score, predict_as_of, seen_the_day_before
-from showtally.operators.changes import SLOT
 from showtally.operators.exports import EXPORT_KEY, Feed
-from showtally.operators.screenings import is_open, total
+from showtally.operators.screenings import SLOT, is_open, total
 from showtally.scratch import materialize
 
 # A screening that sells fewer tickets than this is not worth running.

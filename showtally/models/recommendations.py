@@ -18,6 +18,9 @@ from showtally.scratch import materialize
 PEERS = 20
 RECOMMENDATIONS = 3
 
+# The fraction of a cinema's peers that must have shown a film. This keeps out flukes and mistyped titles.
+MIN_SUPPORT = 0.25
+
 # Taste is drawn towards neutral as if this much more revenue, a few screenings' worth, had come as expected.
 _PRIOR_REVENUE = 3000.0
 
@@ -30,7 +33,7 @@ def expected_revenue(film_sums: DataFrame, peers: int = PEERS) -> DataFrame:
     """For each cinema and each film that one of its peers has shown, the ``expected_bo`` of one screening.
 
     ``film_sums`` holds ``MEASURES`` of past screenings per ``pos_cinema`` and film. ``peer_lift`` is how much
-    better than expected the film did at the ``peers_showing`` it.
+    better than expected the film did at the ``peers_showing`` it, out of the cinema's ``peers``.
     """
     earning = film_sums.where(present("pos_cinema", "film") & (F.col("seats") > 0) & (F.col("bo") >= 0))
     sales = materialize(earning.withColumn("bo", F.col("bo").cast("double")), "sales")
@@ -50,8 +53,9 @@ def expected_revenue(film_sums: DataFrame, peers: int = PEERS) -> DataFrame:
     alike = nearest_cinemas(explained.withColumn("weight", weight), peers).where(F.col("similarity") > 0)
     earned, expected = (total(F.col("similarity") * F.col(name)) for name in ("bo", "expected"))
     borrowed = (
-        alike.join(explained.withColumnRenamed("pos_cinema", "peer"), "peer")
-        .groupBy("pos_cinema", "film")
+        alike.withColumn("peers", F.count("*").over(cinema))
+        .join(explained.withColumnRenamed("pos_cinema", "peer"), "peer")
+        .groupBy("pos_cinema", "peers", "film")
         .agg(
             F.max("appeal").alias("appeal"),
             _taste(earned, expected).alias("peer_lift"),
@@ -61,7 +65,7 @@ def expected_revenue(film_sums: DataFrame, peers: int = PEERS) -> DataFrame:
     houses = explained.groupBy("pos_cinema").agg(F.max(F.col("pull") * F.col("hall_seats")).alias("house"))
     expected_bo = F.col("house") * F.col("appeal") * F.col("peer_lift")
     return borrowed.join(houses, "pos_cinema").select(
-        "pos_cinema", "film", expected_bo.alias("expected_bo"), "peer_lift", "peers_showing"
+        "pos_cinema", "film", expected_bo.alias("expected_bo"), "peer_lift", "peers_showing", "peers"
     )
 
 
@@ -72,6 +76,7 @@ def recommend_missing_films(
     programme = scheduled.select("pos_cinema", "film").distinct()
     candidates = (
         expected_revenue(film_sums)
+        .where(F.col("peers_showing") >= MIN_SUPPORT * F.col("peers"))
         .join(programme.select("film").distinct(), "film", "left_semi")
         .join(programme, ["pos_cinema", "film"], "left_anti")
     )

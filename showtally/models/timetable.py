@@ -10,16 +10,15 @@ screening is cancelled, and one of the chain's top films only if there is no oth
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showtally.functions.predicates import present
 from showtally.functions.ratios import divide
 from showtally.functions.titles import title_format
 from showtally.models.segments import daypart
-from showtally.operators.changes import SLOT
 from showtally.operators.coverage import TOP_FILMS
-from showtally.operators.screenings import sum_measures, with_film
+from showtally.operators.screenings import SLOT, with_film
 from showtally.operators.tuning import shuffle_width, splittable
 from showtally.operators.venues import enrich_venue
 from showtally.operators.watchlist import ALLOWED_HOURS, flag_watchlisted

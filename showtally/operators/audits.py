@@ -9,7 +9,7 @@ from showtally.functions.predicates import present
 from showtally.functions.ratios import percent
 from showtally.functions.times import clock_time, minutes
 from showtally.functions.titles import FORMATS, LANGUAGES, count_features, feature_entries, title_format
-from showtally.operators.screenings import is_active, is_open, with_film
+from showtally.operators.screenings import SLOT, is_active, is_open, with_film
 from showtally.operators.tuning import splittable
 from showtally.operators.venues import enrich_venue, operating_venues
 from showtally.operators.watchlist import ALLOWED_HOURS, flag_watchlisted
@@ -58,10 +58,11 @@ def feature_faults(
     entered = screenings.where(is_open()).groupBy("pos_cinema", "film_raw", "film_feature").count()
     single_formats = ",".join(formats.values()).split(",")
     named = entered.withColumns({"formats": among(single_formats), "languages": among(languages)})
+    promised = F.split(title_format("film_raw", formats), ",")
     faults = {
         "no_format": F.size("formats") == 0,
         "several_formats": F.size("formats") > 1,
-        "format_contradicts_title": F.array_size(F.array_except("formats", _formats_of_title(formats))) > 0,
+        "format_contradicts_title": F.array_size(F.array_except("formats", promised)) > 0,
         "no_language": F.size("languages") == 0,
         "several_languages": F.size("languages") > 1,
     }
@@ -70,10 +71,6 @@ def feature_faults(
     return by_fault.agg(F.sum("count").alias("session"))
 
 
-def _formats_of_title(formats: Mapping[str, str]) -> Column:
-    return F.split(title_format("film_raw", formats), ",")
-
-
 def cinema_scorecard(screenings: DataFrame, venues: DataFrame, aliases: DataFrame, watchlist: DataFrame) -> DataFrame:
     """One row per given venue with the scheduling faults among its active screenings.
 
@@ -87,9 +84,7 @@ def cinema_scorecard(screenings: DataFrame, venues: DataFrame, aliases: DataFram
         "oversold": F.col("people") > F.col("seats"),
     }
     flagged = flag_watchlisted(with_film(screenings.where(is_active()), aliases), watchlist)
-    starts = flagged.groupBy("pos_cinema", "hall", "session_ts").agg(
-        *[F.count_if(fault).alias(name) for name, fault in faults.items()]
-    )
+    starts = flagged.groupBy(*SLOT).agg(*[F.count_if(fault).alias(name) for name, fault in faults.items()])
     previous_start = F.lag("session_ts").over(Window.partitionBy("pos_cinema", "hall").orderBy("session_ts"))
     clash = present("hall") & (F.col("session_ts") < previous_start + minutes(TURNAROUND_MINUTES))
     scores = (
@@ -106,13 +101,12 @@ def unlisted_screenings(screenings: DataFrame, venues: DataFrame, aliases: DataF
 
     ``cinema_in_feed`` separates a forgotten show from a cinema that the feed does not cover at all.
     """
-    slot = ["pos_cinema", "hall", "session_ts"]
-    on_sale = with_film(screenings.where(is_open() & present(*slot)), aliases).select(*slot, "film").distinct()
+    on_sale = with_film(screenings.where(is_open() & present(*SLOT)), aliases).select(*SLOT, "film").distinct()
     coded = enrich_venue(on_sale, operating_venues(venues), ["cinema_code"]).where(present("cinema_code"))
     listed = shows.select("cinema_code", F.col("hall_name").alias("hall"), F.col("show_ts").alias("session_ts"))
     covered = shows.select("cinema_code", F.lit(True).alias("covered")).distinct()
     return (
         coded.join(listed.distinct(), listed.columns, "left_anti")
         .join(splittable(covered), "cinema_code", "left")
-        .select(*slot, "film", "cinema_code", present("covered").alias("cinema_in_feed"))
+        .select(*SLOT, "film", "cinema_code", present("covered").alias("cinema_in_feed"))
     )

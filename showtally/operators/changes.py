@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showtally.functions.predicates import all_of, present
-from showtally.functions.times import business_date, calendar_date, minutes, timestamp_literal
+from showtally.functions.times import business_date, timestamp_literal
 from showtally.operators.exports import (
     EXPORT_KEY,
     Export,
@@ -14,29 +14,12 @@ from showtally.operators.exports import (
     in_first_export,
     number_exports,
 )
-from showtally.operators.screenings import is_active, money_total, total, with_film
+from showtally.operators.screenings import SLOT, is_active, money_total, total, with_film
 from showtally.operators.tuning import splittable
 from showtally.schemas import MONEY_SUM
 
-SLOT = ("pos_cinema", "hall", "session_ts")
 STATE = (*SLOT, "film_raw", "session_status")
 
-# A cinema is late for an export if some of its rows arrive later than this after the export was made.
-LATE_AFTER_MINUTES = 60
-
-
-def log_entries(screenings: DataFrame, row_count: Column | None = None) -> DataFrame:
-    """One line per export: when it was made, when its last row arrived and how many rows it has.
-
-    For a summary of screenings, ``row_count`` is the aggregate that tells how many it stands for.
-    """
-    rows = F.count("*") if row_count is None else row_count
-    return (
-        screenings.groupBy("snapshot_date", F.col("fetched_at").alias("update_time"))
-        .agg(F.max("landed_at").alias("loaded_at"), rows.alias("row_count"))
-        .withColumn("fetch_date", calendar_date("loaded_at"))
-    )
-
 
 def schedule_changes(feed: Feed, aliases: DataFrame) -> DataFrame:
     """Bookings that each cinema added, dropped and kept between consecutive final exports.
@@ -147,26 +130,3 @@ def merge_states(open_runs: DataFrame, screenings: DataFrame, export: Export) ->
         F.when(~held, now).alias("valid_to"),
         (F.coalesce("exports", F.lit(0)) + held.cast("long")).alias("exports"),
     )
-
-
-def feed_coverage(arrivals: DataFrame) -> DataFrame:
-    """Per cinema, the exports that it was in, missed or was late for, and whether it has fallen silent.
-
-    ``arrivals`` are screenings, or any summary of them that keeps the latest ``landed_at`` for each export
-    and ``pos_cinema``. A cinema cannot miss the exports before its first.
-    """
-    exports = number_exports(arrivals)
-    newest = exports.count()
-    is_late = F.max("landed_at") > F.col("fetched_at") + minutes(LATE_AFTER_MINUTES)
-    deliveries = arrivals.where(present("pos_cinema")).groupBy("pos_cinema", *EXPORT_KEY).agg(is_late.alias("late"))
-    return (
-        deliveries.join(exports, list(EXPORT_KEY))
-        .groupBy("pos_cinema")
-        .agg(
-            F.count("*").alias("exports_seen"),
-            (newest - F.min("export_no") + 1 - F.count("*")).alias("exports_missed"),
-            F.count_if("late").alias("late_exports"),
-            F.max_by("fetched_at", "export_no").alias("last_fetched_at"),
-            (F.max("export_no") < newest).alias("silent"),
-        )
-    )

@@ -7,8 +7,7 @@ from showtally.functions.predicates import all_of, present
 from showtally.functions.ratios import divide
 from showtally.functions.times import business_date, is_weekend, week_start
 from showtally.functions.titles import title_format
-from showtally.operators.changes import SLOT
-from showtally.operators.screenings import MEASURES, measure_sums, money_total, sum_by_title, total, with_film
+from showtally.operators.screenings import MEASURES, SLOT, measure_sums, money_total, sum_by_title, total, with_film
 from showtally.operators.shares import area_sums
 from showtally.operators.venues import GEO, LEVELS, enrich_venue, in_level
 from showtally.schemas import MONEY_SUM

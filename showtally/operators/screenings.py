@@ -15,6 +15,9 @@ STATUS_COLUMNS = {OPEN: "status_open", "planned": "status_plan", "approved": "st
 ACTIVE = tuple(STATUS_COLUMNS)
 STATUS_COUNTS = (*STATUS_COLUMNS.values(), "status_total")
 
+# Where and when a screening takes place.
+SLOT = ("pos_cinema", "hall", "session_ts")
+
 # Screenings, admissions, seats offered and box office.
 MEASURES = ("session", "people", "seats", "bo")
 

@@ -1,9 +1,11 @@
 """Nudges for the places where the optimizer lacks the facts to choose well."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 10 * 2**20
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -20,19 +22,21 @@ def splittable(summary: DataFrame) -> DataFrame:
     return summary.hint("rebalance")
 
 
-def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
-    """Measure the rows, generously, as JSON, and tell whether they are within the bound."""
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))).first()[0]
-    return (size or 0) <= max_bytes
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure the rows, generously, as JSON, and tell whether they are within the session's bound for broadcasts."""
+    amount, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", rows.sparkSession.conf.get(BROADCAST_SETTING).lower()).groups()
+    bound = int(amount) * 1024 ** "bkmgtp".index(unit or "b")
+    size = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))), F.lit(0))
+    return bound > 0 and rows.agg(size).first()[0] <= bound
 
 
-def broadcast_if_small(summary: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(summary: DataFrame) -> DataFrame:
     """Hint a broadcast if the measured size allows; beyond it the join shuffles and splits hot keys.
 
     Spark takes a summary of a large table to be large too, and would shuffle the large table before it found
     out otherwise.
     """
-    return F.broadcast(summary) if fits_broadcast(summary, max_bytes) else splittable(summary)
+    return F.broadcast(summary) if fits_broadcast(summary) else splittable(summary)
 
 
 def evaluate_once(value: Column) -> Column:

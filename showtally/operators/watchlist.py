@@ -1,5 +1,6 @@
 """Films on the watchlist, which may be shown only at certain hours."""
 
+from collections.abc import Sequence
 from datetime import time
 from typing import NamedTuple
 
@@ -37,10 +38,12 @@ def keep_watchlist(screenings: DataFrame, aliases: DataFrame, watchlist: DataFra
     return with_film(screenings.where(is_active()), aliases).join(watchlist, "film", "left_semi")
 
 
-def watchlist_counts(listed: DataFrame, venues: DataFrame, hours: Hours = ALLOWED_HOURS) -> DataFrame:
+def watchlist_counts(
+    listed: DataFrame, venues: DataFrame, hours: Hours = ALLOWED_HOURS, also_by: Sequence[str] = ()
+) -> DataFrame:
     """Status counts of the listed screenings in allowed hours, per ``op_date`` and feed cinema."""
     in_hours = listed.where(present("pos_cinema") & hours.allow())
-    return enrich_venue(count_statuses(in_hours, ["op_date", "pos_cinema"]), venues)
+    return enrich_venue(count_statuses(in_hours, ["op_date", "pos_cinema", *also_by]), venues)
 
 
 def watchlist_off_hours(listed: DataFrame, venues: DataFrame, hours: Hours = ALLOWED_HOURS) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from showtally.jobs.feed_files import load_feed_files
 from showtally.jobs.history import merge_into_history, read_history, rebuild_history
-from showtally.jobs.refresh_log import last_load, read_refresh_log, record_refresh
-from showtally.operators import changes, exports, titles
+from showtally.jobs.refresh_log import read_refresh_log, record_refresh
+from showtally.operators import arrivals, changes, exports, titles
 from showtally.operators.exports import EXPORT_KEY, Export
 from showtally.operators.screenings import is_active
 from showtally.operators.shares import HORIZON_DAYS
@@ -35,7 +35,7 @@ def refresh_log(spark: SparkSession, data_dir: str, target: str | None = None) -
 
 def latest_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export that finished arriving last, whose time the reports show as their freshness."""
-    return last_load(changes.log_entries(Inputs(spark, data_dir)["screenings"]))
+    return arrivals.last_load(arrivals.log_entries(Inputs(spark, data_dir)["screenings"]))
 
 
 def schedule_changes(spark: SparkSession, data_dir: str) -> DataFrame:

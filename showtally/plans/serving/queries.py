@@ -23,6 +23,7 @@ from showtally.sources.inputs import Inputs
 from showtally.sources.store import REPORTS, report_columns
 from showtally.views import current_detail, current_sums
 
+# The request that the search and the ordered report answer when they are given no other.
 DEFAULT_KEYWORDS = ("TiDe", "陶雀", "%", "_")
 DEFAULT_CITY_ORDER = ("栖梧同城", "澄屿同城", "栖梧同城", "无此同城", "砚浦同城", "岚渚同城")
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from showtally.dates import ALL_DATES, DateRange
 from showtally.functions.predicates import equal_to
-from showtally.jobs.refresh_log import last_load
 from showtally.operators import serving
+from showtally.operators.arrivals import last_load
 from showtally.operators.forecasts import forecast_lookup
 from showtally.operators.paging import PAGE_SIZE, paginate
 from showtally.operators.presale import presale_trend

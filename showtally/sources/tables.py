@@ -4,6 +4,8 @@ Every change except a plain append can be repeated without harm. A change that s
 so a table has one writer at a time, and a job that was stopped is simply run again.
 """
 
+import logging
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from showtally.functions.predicates import all_of
 
+logger = logging.getLogger(__name__)
+
 # What Spark calls the folder of rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -36,7 +40,9 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
-        self._writer(self._laid_out(rows)).mode("append").parquet(self.path)
+        # Under the default attempt number, the commit would also publish what a killed append left behind.
+        own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+        self._writer(self._laid_out(rows)).options(**own_attempt).mode("append").parquet(self.path)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str], among: Column | None = None) -> None:
         """Add the rows whose key is not stored yet, null being a value like any other.
@@ -50,6 +56,7 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
+        logger.info("Overwriting %s.", self.path)
         writer = self._writer(self._laid_out(rows)).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.path)
 
@@ -59,6 +66,7 @@ class Table:
         Spark's dynamic overwrite keeps a partition for which there are no new rows. A date whose screenings
         were all cancelled would then live on, so such partitions are overwritten with nothing.
         """
+        logger.info("Replacing a slice of %s.", self.path)
         self.create()
         old_files = set(self.read().inputFiles())
         writer = self._writer(self._laid_out(rows.where(scope))).option("partitionOverwriteMode", "dynamic")
@@ -71,6 +79,7 @@ class Table:
         value = F.coalesce(F.col(self.partition).cast("string"), F.lit(_NULL_PARTITION))
         folders = stored.where(scope).select(F.concat(F.lit(f"{self.partition}="), value).alias("folder"))
         for (stale,) in folders.where(F.col("folder").isin(untouched)).distinct().collect():
+            logger.info("Emptying %s of %s, which has no rows any more.", stale, self.path)
             self._no_rows().drop(self.partition).write.mode("overwrite").parquet(f"{self.path}/{stale}")
 
     def clear(self, scope: Column) -> None:

@@ -10,13 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from showtally.dates import DateRange
 from showtally.functions.predicates import present
 from showtally.functions.times import BUSINESS_DAY_START_HOUR, business_date, calendar_date, day_start
-from showtally.operators.changes import SLOT, feed_coverage
-from showtally.operators.exports import EXPORT_KEY
-from showtally.operators.screenings import MEASURES, is_active, measure_sums, total
-from showtally.operators.tuning import BROADCAST_BYTES, fits_broadcast
+from showtally.operators import arrivals
+from showtally.operators.exports import EXPORT_KEY, Feed
+from showtally.operators.screenings import MEASURES, SLOT, is_active, measure_sums, total
+from showtally.operators.tuning import fits_broadcast
 from showtally.operators.venues import enrich_venue
 from showtally.operators.watchlist import ALLOWED_HOURS, Hours, keep_watchlist
-from showtally.schemas import DATE, LOCAL_TIME, MONEY_SUM, TEXT, columns
+from showtally.schemas import BOOLEAN, DATE, LOCAL_TIME, LONG, MONEY_SUM, TEXT, columns
 from showtally.scratch import cached
 from showtally.sources.store import MEASURE_TYPES, ReportStore
 from showtally.streaming.runner import Ledger, Stream
@@ -28,7 +28,7 @@ def _day_total_changes(stream: Stream) -> Ledger:
     return Ledger(stream.spark, f"{stream.target}/business_day_totals", columns(**_DAY_KEY, **MEASURE_TYPES))
 
 
-def follow_day_totals(stream: Stream, broadcast_bytes: int = BROADCAST_BYTES) -> StreamingQuery:
+def follow_day_totals(stream: Stream) -> StreamingQuery:
     """Sum active screenings per export, city and business day, writing each total whenever it changes.
 
     The state has one small entry per total. The venue list is the one in force when the job starts, and is
@@ -37,7 +37,7 @@ def follow_day_totals(stream: Stream, broadcast_bytes: int = BROADCAST_BYTES) ->
     cities = stream.inputs().venues.select("pos_cinema", "city")
     active = stream.read("screenings").where(is_active() & present("session_ts"))
     sums = active.withColumn("session", F.lit(1).cast("long")).withColumn("bo", F.col("bo").cast(MONEY_SUM))
-    if fits_broadcast(cities, broadcast_bytes):
+    if fits_broadcast(cities):
         cities = F.broadcast(cities)
     else:
         sums = _sum_days_within_tasks(sums)
@@ -101,12 +101,25 @@ def follow_watchlist_alerts(stream: Stream, hours: Hours = ALLOWED_HOURS) -> Str
 
 
 def follow_feed_coverage(stream: Stream) -> StreamingQuery:
-    """Keep the table of which cinemas miss exports or arrive late. A new export changes every cinema's row."""
-    arrival = columns(pos_cinema=TEXT, snapshot_date=DATE, fetched_at=LOCAL_TIME, landed_at=LOCAL_TIME)
-    arrivals = stream.ledger("arrivals", arrival)
+    """Keep the table of which cinemas miss exports or arrive late.
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        arrivals.record(batch.groupBy("pos_cinema", *EXPORT_KEY).agg(F.max("landed_at").alias("landed_at")), batch_id)
-        ReportStore(stream.spark, stream.target)["feed_coverage"].overwrite(feed_coverage(arrivals.read()))
+    A batch is compared only with earlier deliveries for its own days, and what is new in it is added to a
+    running tally per cinema. Batches alternate between two tallies, so a replay finds its starting one intact.
+    """
+    export = dict(snapshot_date=DATE, fetched_at=LOCAL_TIME)
+    delivered = stream.ledger("deliveries", columns(pos_cinema=TEXT, **export, late=BOOLEAN), "snapshot_date")
+    exports = stream.ledger("exports", columns(**export))
+    counts = dict(exports_seen=LONG, late_exports=LONG)
+    tallies = stream.ledger("tallies", columns(pos_cinema=TEXT, **counts, first=exports.schema, last=exports.schema))
 
-    return stream.start(stream.read("screenings").select(arrival.names), on_batch)
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        fresh = delivered.record(arrivals.deliveries(batch), batch_id)
+        days = Feed(exports.record(fresh.select(*EXPORT_KEY).distinct(), batch_id)).days
+        same_days = F.col("snapshot_date").isin([day.snapshot_date for day in days])
+        earlier = delivered.read().where(same_days & (F.col("batch") < batch_id))
+        so_far = tallies.read().where(F.col("batch") == (batch_id - 1) % 2).drop("batch")
+        tally = tallies.record(arrivals.add_to_tally(so_far, fresh, earlier), batch_id % 2)
+        coverage = arrivals.feed_coverage(tally, exports.read())
+        ReportStore(stream.spark, stream.target)["feed_coverage"].overwrite(coverage)
+
+    return stream.start(stream.read("screenings").select("pos_cinema", *EXPORT_KEY, "landed_at"), on_batch)

@@ -14,10 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from showtally.dates import DateRange
 from showtally.functions.predicates import any_of
 from showtally.jobs.presale import OBSERVATION, tracked_pairs
-from showtally.jobs.refresh_log import LOG_KEY
 from showtally.jobs.shares import SUPPLIED_DATE
 from showtally.operators import coverage, shares
-from showtally.operators.changes import log_entries
+from showtally.operators.arrivals import LOG_KEY, log_entries
 from showtally.operators.exports import EXPORT_KEY, ExportDay, Feed, dated, in_final_export, with_fetch_date
 from showtally.operators.presale import advance_sales
 from showtally.operators.screenings import combine_statuses, is_active, sum_by_title

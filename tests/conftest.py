@@ -11,14 +11,8 @@ from tests.support import Chain
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
-    # Tiny inputs never repay deep compilation, so the JVM is tuned to start quickly.
-    jvm_options = [
-        "-XX:TieredStopAtLevel=1",
-        "-XX:ReservedCodeCacheSize=512m",
-        "-XX:+UseParallelGC",
-        "-Xmn384m",
-        f"-Dderby.stream.error.file={home / 'derby.log'}",
-    ]
+    jvm_options = ["-XX:+UseParallelGC", "-Xmn384m", "-XX:ReservedCodeCacheSize=512m"]
+    jvm_options.append(f"-Dderby.stream.error.file={home / 'derby.log'}")
     session = build_session(
         "local[*]",
         {

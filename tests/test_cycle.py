@@ -29,10 +29,11 @@ def test_a_cycle_resumes_where_it_stopped_and_stores_every_report_as_stated(spar
     assert set(tmp_path.glob("film_share_*/*/*.parquet")) == finished_files
     assert half_written_files and not any(path.exists() for path in half_written_files)
     assert len(counts) == len(dict(counts)) == 15
-    for report, row_count in counts:
+    for report, row_count in [*counts, ("watchlist_counts", None)]:
         expected = sql_result(statement_of(all_queries()[report]), messy.folder)
-        assert row_count == expected.num_rows
+        assert row_count == expected.num_rows or report == "watchlist_counts"
         assert_same_table(ReportStore(spark, target)[report].read().select(expected.column_names).toArrow(), expected)
+    assert ReportStore(spark, target)["refresh_log"].read().count() == 1
 
 
 def test_the_cycle_checks_every_input_before_its_first_write(chain):

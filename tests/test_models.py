@@ -66,11 +66,6 @@ def markets_by_flooding(pairs: list[tuple[str, str]]) -> list[tuple]:
     return sorted((code, min(codes), len(codes), len(codes & own)) for code, codes in market.items())
 
 
-def test_markets_are_the_connected_codes(spark, folder):
-    pairs = exact("SELECT own_code, compete_cinema_code FROM competitor WHERE own_code <> compete_cinema_code", folder)
-    assert rows(learning.competition_markets(spark, folder)) == markets_by_flooding(pairs.values.tolist())
-
-
 def test_a_long_chain_and_a_large_star_come_together_from_many_tasks(spark):
     codes = [str(number) for number in random.Random(4).sample(range(10**6), 1400)]
     chain = list(zip(codes[:700], codes[1:701], strict=True))

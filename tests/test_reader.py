@@ -1,19 +1,20 @@
 """A day run through the command line, and its reports as different users see them."""
 
 import csv
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import time
-from functools import reduce
 from itertools import product
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from showtally.cli import main
 from showtally.dates import DateRange
+from showtally.operators.prices import search_prices
 from showtally.operators.serving import Area
 from showtally.reader import ReportReader, Request
+from showtally.sources.database import Database
 from tests.support import Chain, at, day, export, money, page, rival, rows, screening, show, venue
 
 TODAY = DateRange.single(day(2))
@@ -33,9 +34,13 @@ def chain(spark, tmp_path_factory) -> Chain:
     home = tmp_path_factory.mktemp("reader")
     chain = Chain(spark, home).land(
         screenings=export(1, "12:00", screening("P1", "Moon", at(1, "20:00"), "planned")),
-        venues=[venue("P1", "Alpha", code="C1"), venue("P2", "Beta"), venue("P3", "CityA", "CityB", "North")],
+        venues=[
+            venue("P1", "Alpha", code="C1"),
+            venue("P2", "Beta", code="C2"),
+            venue("P3", "CityA", "CityB", "North"),
+        ],
         watchlist=[{"film": "Moon"}],
-        competitors=[rival("C1", "R1") | {"own_name": "Alpha"}],
+        competitors=[rival("C1", "R1"), rival("C2", "R1")],
         price_pages=[page(at(2, "08:00"), 0, [show(code, at(2, clock), movie=film) for code, film, clock in SHOWS])],
         user_grants=[
             dict(grant_id=number, username=name, user_auth_role=role, user_auth_area=area)
@@ -119,21 +124,29 @@ def test_a_trend_fills_in_zero_for_a_film_that_came_late(chain):
         admin.presale_trend(day(2), "bo")
 
 
-def test_every_combination_of_price_filters(chain):
+def test_a_cinema_user_sees_the_prices_of_their_own_comparison_set_only(chain):
     bob = reader(chain, "bob")
-    cases = list(product([None, "Moon"], [None, time(18)], [None, time(21)], [None, "rival"]))
-    pages = [
-        bob.prices("C1", day(2), film=film, begin=begin, end=end, relation=relation).withColumn("case", F.lit(number))
-        for number, (film, begin, end, relation) in enumerate(cases)
-    ]
-    assert rows(reduce(DataFrame.union, pages), "case", "compete_cinema_code", "movie_name", "show_time") == [
-        (number, code, title, clock)
-        for number, (film, begin, end, relation) in enumerate(cases)
-        for code, title, clock in SHOWS
-        if film in (None, title) and (not relation or code == "R1")
-        if (begin or time.min) <= time.fromisoformat(clock) <= (end or time.max)
+    assert rows(bob.prices("C1", day(2), relation="rival", page=2, size=3), "position", "total", "show_time") == [
+        (4, 8, "18:00:00"),
+        (5, 8, "21:00:00"),
+        (6, 8, "21:00:00"),
     ]
     assert rows(bob.priced_films("C1", day(2))) == [("Moon",), ("Star",)]
+    assert rows(bob.priced_films("C2", day(2))) == []
+
+
+def test_every_combination_of_price_filters(chain):
+    stored = chain.store["price_comparison"].read()
+    cases = list(product([None, "Moon"], [None, time(18)], [None, time(21)], [None, "rival"]))
+    with ThreadPoolExecutor() as pool:
+        pages = list(pool.map(lambda case: search_prices(stored, stored, "C1", day(2), *case).collect(), cases))
+    for found, (film, begin, end, relation) in zip(pages, cases, strict=True):
+        assert sorted((row.compete_cinema_code, row.movie_name, row.show_time) for row in found) == [
+            (code, title, clock)
+            for code, title, clock in SHOWS
+            if film in (None, title) and (not relation or code == "R1")
+            if (begin or time.min) <= time.fromisoformat(clock) <= (end or time.max)
+        ]
 
 
 def test_an_export_holds_only_visible_rows_under_their_labels(chain, tmp_path):
@@ -145,6 +158,12 @@ def test_an_export_holds_only_visible_rows_under_their_labels(chain, tmp_path):
     assert list(csv.reader(path.read_text("utf-8").splitlines())) == [["影片", "场次"], ["Moon", "2"], ["100%Star", "1"]]
 
 
+def test_the_command_line_publishes_a_report_to_a_database(chain):
+    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"
+    command(chain, "publish", "status_refresh", "--url", url)
+    assert rows(Database(chain.spark, url).read("status_refresh")) == rows(chain.store["status_refresh"].read())
+
+
 def test_the_command_line_writes_a_query_and_reports_unfit_input(chain, tmp_path, capsys):
     main(["query", "list_child_areas", "--source", chain.folder, "--output", str(tmp_path / "areas")])
     assert chain.spark.read.parquet(str(tmp_path / "areas")).count() == 5

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from showtally.operators.tuning import broadcast_if_small
+from showtally.operators.tuning import BROADCAST_SETTING, broadcast_if_small
 from showtally.plans.catalog import all_queries
 from showtally.plans.statements import statement_of
 from showtally.scratch import CHECKPOINT_SETTING, materialize, shared_folder
@@ -13,7 +13,7 @@ from tests.support import assert_same_table, at, export, physical_plan, screenin
 
 # Make small tables behave like large ones: nothing is broadcast unasked, and any uneven partition is split.
 AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    BROADCAST_SETTING: "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
@@ -46,12 +46,12 @@ def test_a_busy_cinema_is_split_when_the_venue_list_is_too_large_to_broadcast(ch
         assert "SortMergeJoin(skew=true) [pos_cinema" in physical_plan(detail)
 
 
-@pytest.mark.parametrize(("bound", "strategy"), [(10_000, "BroadcastHashJoin"), (10, "SortMergeJoin(skew=true)")])
+@pytest.mark.parametrize(("bound", "strategy"), [("10KB", "BroadcastHashJoin"), ("10", "SortMergeJoin(skew=true)")])
 def test_a_summary_is_broadcast_only_within_its_bound_and_splits_hot_keys_beyond(spark, bound, strategy):
     facts = spark.range(3000, numPartitions=8).withColumn("key", F.least("id", F.lit(20)))
     summary = facts.groupBy("key").count()
-    with settings(spark, AS_IF_LARGE):
-        joined = facts.join(broadcast_if_small(summary, bound), "key")
+    with settings(spark, AS_IF_LARGE | {BROADCAST_SETTING: bound}):
+        joined = facts.join(broadcast_if_small(summary), "key")
         assert len(joined.collect()) == 3000
         assert strategy in physical_plan(joined)
 

@@ -15,7 +15,6 @@ TESTED_OTHERWISE = {
     "approx_film_reach",
     "approx_price_quantiles",
     "cinema_segments",
-    "competition_markets",
     "daily_cycle",
     "demand_factors",
     "empty_show_risk",

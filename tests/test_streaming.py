@@ -2,13 +2,13 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from showtally.jobs.refresh_log import read_refresh_log
+from showtally.operators.tuning import BROADCAST_SETTING
 from showtally.operators.venues import LEVELS
 from showtally.plans.catalog import all_queries
 from showtally.plans.statements import statement_of
@@ -26,6 +26,7 @@ from tests.support import (
     page,
     rows,
     screening,
+    settings,
     show,
     sql_result,
     venue,
@@ -114,6 +115,7 @@ def test_pages_wait_for_the_first_response_of_their_pull(chain):
 
 def test_day_totals_are_the_same_when_the_venue_list_is_too_large_to_broadcast(spark, messy, tmp_path):
     stream = Stream(spark, messy.folder, str(tmp_path / "reports"), str(tmp_path / "checkpoint"))
-    monitors.follow_day_totals(replace(stream, options={"maxFilesPerTrigger": 1}), broadcast_bytes=0).awaitTermination()
+    with settings(spark, {BROADCAST_SETTING: "100"}):
+        monitors.follow_day_totals(stream).awaitTermination()
     expected = sql_result(statement_of(streams.stream_business_day_totals), messy.folder)
     assert_same_table(monitors.read_day_totals(stream).toArrow(), expected)

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import shutil
 import uuid
 from pathlib import Path
 
@@ -71,6 +72,13 @@ def test_only_missing_keys_are_appended(spark, table):
     assert rows(table.read().where("film = 'new'"), "op_date") == [(day(4),)]
 
 
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, table):
+    finished_task = Path(table.path, "_temporary/0/task_202401010000_0001_m_000000", f"op_date={day(9)}")
+    shutil.copytree(Path(table.path, f"op_date={day(1)}"), finished_task)
+    table.append(frame(spark, (day(9), "new")))
+    assert rows(table.read().where(F.col("op_date") == day(9)), "film") == [("new",)]
+
+
 def test_csv_reads_back_unchanged(spark, awkward, tmp_path):
     export_csv(awkward, str(tmp_path / "csv"), LABELS, ["session"], split_by="op_date")
     assert rows(read_csv(spark, str(tmp_path / "csv"), LABELS, SCHEMA)) == rows(awkward)
