@@ -4,6 +4,9 @@ import argparse
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import cached_property
+
+from pyspark.sql import SparkSession
 
 from showtally.dates import DateRange
 from showtally.errors import InputError
@@ -28,89 +31,100 @@ STREAMS = {
     "price-board": follow_price_board,
 }
 
-Arguments = argparse.Namespace
+
+class Arguments(argparse.Namespace):
+    """A command's arguments, with the session and the raw tables opened on first use."""
+
+    @cached_property
+    def spark(self) -> SparkSession:
+        return build_session()
+
+    @cached_property
+    def inputs(self) -> Inputs:
+        return Inputs(self.spark, self.source)
 
 
-def _cycle(inputs: Inputs, args: Arguments) -> None:
+def _cycle(args: Arguments) -> None:
     """Build all reports from the raw tables, resuming a run that was stopped."""
-    cycle.run_cycle(inputs.spark, inputs.folder, args.target, args.run_id).orderBy("report").show(truncate=False)
+    cycle.run_cycle(args.spark, args.source, args.target, args.run_id).orderBy("report").show(truncate=False)
 
 
-def _refresh(inputs: Inputs, args: Arguments) -> None:
+def _refresh(args: Arguments) -> None:
     """Refresh shares, advance sales, statuses, the watchlist and the feature audit from the newest export."""
-    routines.refresh_reports(inputs, args.target)
+    routines.refresh_reports(args.inputs, args.target)
     if args.replica:
-        replica.refresh_replica(inputs.spark, args.target, args.replica, inputs.feed.today)
+        replica.refresh_replica(args.spark, args.target, args.replica, args.inputs.feed.today)
 
 
-def _close_day(inputs: Inputs, args: Arguments) -> None:
+def _close_day(args: Arguments) -> None:
     """Restate a day, by default yesterday, from its final export."""
-    day = args.day or inputs.feed.yesterday
-    routines.close_day(day, inputs, args.target)
+    day = args.day or args.inputs.feed.yesterday
+    routines.close_day(day, args.inputs, args.target)
     if args.replica:
-        replica.close_replica_day(inputs.spark, args.target, args.replica, day)
+        replica.close_replica_day(args.spark, args.target, args.replica, day)
 
 
-def _prices(inputs: Inputs, args: Arguments) -> None:
+def _prices(args: Arguments) -> None:
     """Reload the price comparison."""
-    prices.refresh_prices(inputs.check("price_pages")["price_pages"], inputs, args.target)
+    prices.refresh_prices(args.inputs.check("price_pages")["price_pages"], args.inputs, args.target)
 
 
-def _gaps(inputs: Inputs, args: Arguments) -> None:
+def _gaps(args: Arguments) -> None:
     """Store and export the cinemas that lack a top film on the next two days."""
-    coverage.report_top_film_gaps(args.day or inputs.feed.today, inputs, args.target, args.top, args.extra_dates)
+    day = args.day or args.inputs.feed.today
+    coverage.report_top_film_gaps(day, args.inputs, args.target, args.top, args.extra_dates)
 
 
-def _calendar(inputs: Inputs, args: Arguments) -> None:
+def _calendar(args: Arguments) -> None:
     """Add a week, by default the one from today, to the stored presale calendar."""
-    presale.extend_calendar(args.day or inputs.feed.today, inputs, args.target)
+    presale.extend_calendar(args.day or args.inputs.feed.today, args.inputs, args.target)
 
 
-def _history(inputs: Inputs, args: Arguments) -> None:
+def _history(args: Arguments) -> None:
     """Merge the newest export into the history of screening states."""
-    history.merge_into_history(inputs.check("screenings").feed.newest_export(), args.target)
+    history.merge_into_history(args.inputs.check("screenings").feed.newest_export(), args.target)
 
 
-def _forecast(inputs: Inputs, args: Arguments) -> None:
+def _forecast(args: Arguments) -> None:
     """Store the box-office forecasts made on a day, by default today, for the next."""
-    forecasts.publish_forecasts([args.day or inputs.feed.today], inputs, args.target)
+    forecasts.publish_forecasts([args.day or args.inputs.feed.today], args.inputs, args.target)
 
 
-def _backfill(inputs: Inputs, args: Arguments) -> None:
+def _backfill(args: Arguments) -> None:
     """Rebuild the film shares of a range of dates from daily CSV files."""
-    feed_files.backfill_shares(args.files, DateRange(args.first, args.last), inputs, args.target)
+    feed_files.backfill_shares(args.files, DateRange(args.first, args.last), args.inputs, args.target)
 
 
-def _load_files(inputs: Inputs, args: Arguments) -> None:
+def _load_files(args: Arguments) -> None:
     """Load daily CSV files into a typed table, and their bad lines into the quarantine."""
-    feed_files.load_feed_files(inputs.spark, args.files, args.target)
+    feed_files.load_feed_files(args.spark, args.files, args.target)
 
 
-def _publish(inputs: Inputs, args: Arguments) -> None:
+def _publish(args: Arguments) -> None:
     """Replace the database table of the same name with a stored report."""
-    report = ReportStore(inputs.spark, args.target)[args.report].read()
-    Database(inputs.spark, args.url).overwrite(report, args.report)
+    report = ReportStore(args.spark, args.target)[args.report].read()
+    Database(args.spark, args.url).overwrite(report, args.report)
 
 
-def _open_stream(inputs: Inputs, args: Arguments) -> Stream:
+def _open_stream(args: Arguments) -> Stream:
     pace = {"trigger": {"processingTime": args.every}} if args.every else {}
     options = {"maxFilesPerTrigger": args.max_files} if args.max_files else {}
-    return Stream(inputs.spark, inputs.folder, args.target, args.checkpoint, options=options, **pace)
+    return Stream(args.spark, args.source, args.target, args.checkpoint, options=options, **pace)
 
 
-def _stream(inputs: Inputs, args: Arguments) -> None:
+def _stream(args: Arguments) -> None:
     """Keep a report current from the files that land in a raw table."""
-    STREAMS[args.stream](_open_stream(inputs, args)).awaitTermination()
+    STREAMS[args.stream](_open_stream(args)).awaitTermination()
 
 
-def _ingest(inputs: Inputs, args: Arguments) -> None:
+def _ingest(args: Arguments) -> None:
     """Append landing CSV exports to the raw screenings table."""
-    ingest.follow_feed_folder(_open_stream(inputs, args), args.files).awaitTermination()
+    ingest.follow_feed_folder(_open_stream(args), args.files).awaitTermination()
 
 
-def _query(inputs: Inputs, args: Arguments) -> None:
+def _query(args: Arguments) -> None:
     """Run a ready-made query and show its first rows, or write all of them as Parquet."""
-    result = all_queries()[args.query](inputs.spark, inputs.folder)
+    result = all_queries()[args.query](args.spark, args.source)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -140,24 +154,25 @@ _ARGUMENTS = {
     "query": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of: %(choices)s"},
 }
 
-_STREAMING = ["--target", "--checkpoint", "--every", "--max-files"]
+_FOLDERS = ["--source", "--target"]
+_STREAMING = [*_FOLDERS, "--checkpoint", "--every", "--max-files"]
 
-# Each command, what runs it, and its arguments besides --source.
+# Each command, what runs it, and its arguments.
 _COMMANDS = {
-    "cycle": (_cycle, ["--target", "--run-id"]),
-    "refresh": (_refresh, ["--target", "--replica"]),
-    "close-day": (_close_day, ["--target", "--day", "--replica"]),
-    "prices": (_prices, ["--target"]),
-    "gaps": (_gaps, ["--target", "--day", "--top", "--extra-dates"]),
-    "forecast": (_forecast, ["--target", "--day"]),
-    "history": (_history, ["--target"]),
-    "calendar": (_calendar, ["--target", "--day"]),
-    "backfill": (_backfill, ["--target", "--files", "--first", "--last"]),
+    "cycle": (_cycle, [*_FOLDERS, "--run-id"]),
+    "refresh": (_refresh, [*_FOLDERS, "--replica"]),
+    "close-day": (_close_day, [*_FOLDERS, "--day", "--replica"]),
+    "prices": (_prices, _FOLDERS),
+    "gaps": (_gaps, [*_FOLDERS, "--day", "--top", "--extra-dates"]),
+    "forecast": (_forecast, [*_FOLDERS, "--day"]),
+    "history": (_history, _FOLDERS),
+    "calendar": (_calendar, [*_FOLDERS, "--day"]),
+    "backfill": (_backfill, [*_FOLDERS, "--files", "--first", "--last"]),
     "load-files": (_load_files, ["--target", "--files"]),
     "publish": (_publish, ["report", "--target", "--url"]),
     "ingest": (_ingest, ["--files", *_STREAMING]),
     "stream": (_stream, ["stream", *_STREAMING]),
-    "query": (_query, ["query", "--output"]),
+    "query": (_query, ["query", "--source", "--output"]),
 }
 
 
@@ -167,7 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for argument in ["--source", *arguments]:
+        for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
@@ -175,10 +190,10 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Unfit input ends it with a message and status 1."""
     parser = _parser()
-    args = parser.parse_args(argv)
+    args = parser.parse_args(argv, Arguments())
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        args.run(Inputs(build_session(), args.source), args)
+        args.run(args)
     except InputError as error:
         parser.exit(1, f"{parser.prog}: {error}\n")

@@ -1,9 +1,13 @@
-"""Errors raised before a job changes anything."""
+"""The errors that jobs raise."""
 
 
 class InputError(ValueError):
-    """An input is unfit to load: columns are missing, types are wrong or a key is ambiguous."""
+    """An input is unfit to load: columns are missing, types are wrong or a key is ambiguous. Nothing was changed."""
 
 
 class MissingExportError(InputError):
     """The feed holds no export for the day that was asked for."""
+
+
+class LoadError(RuntimeError):
+    """A database table does not hold the rows that were loaded into it."""

@@ -113,14 +113,17 @@ def price_changes(shows: DataFrame) -> DataFrame:
     return compared.where(F.col("old_price") != F.col("new_price"))
 
 
-def price_board(seen: DataFrame) -> DataFrame:
-    """From ``sightings``, each show's latest price and sales, and when it was first and last seen."""
-    per_moment = seen.groupBy(*SHOW_KEY, "pulled_at").agg(
-        F.min("price").alias("price"), F.max("sold_count").alias("sold_count")
-    )
-    return per_moment.groupBy(*SHOW_KEY).agg(
-        F.max_by("price", "pulled_at").alias("price"),
-        F.max_by("sold_count", "pulled_at").alias("sold_count"),
-        F.min("pulled_at").alias("first_seen"),
-        F.max("pulled_at").alias("last_seen"),
+def board_entries(shows: DataFrame) -> DataFrame:
+    """What each pull alone would put on the price board."""
+    seen = dict.fromkeys(["first_seen", "last_seen"], F.col("pulled_at"))
+    return sightings(shows).withColumns({**seen, "show_date": calendar_date("show_ts")})
+
+
+def merge_board(entries: DataFrame) -> DataFrame:
+    """One entry per show, with its latest price and sales. Neither order nor repeats change the outcome."""
+    show, first_seen = [*SHOW_KEY, "show_date"], F.min("first_seen").alias("first_seen")
+    per_moment = entries.groupBy(*show, "last_seen").agg(
+        F.min("price").alias("price"), F.max("sold_count").alias("sold_count"), first_seen
     )
+    latest = [F.max_by(name, "last_seen").alias(name) for name in ("price", "sold_count", "last_seen")]
+    return per_moment.groupBy(*show).agg(*latest, first_seen)

@@ -1,4 +1,8 @@
-"""Tables in a relational database, reached over JDBC."""
+"""Tables in a relational database, reached over JDBC.
+
+Each task loads its rows in one transaction. If its executor is lost between committing and reporting, Spark runs
+the task again and its rows are there twice, so every load ends by counting the table.
+"""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -7,6 +11,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from showtally.dates import DateRange
+from showtally.errors import LoadError
+from showtally.scratch import cached
+
+_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -34,23 +42,34 @@ class Database:
         return self.spark.read.format("jdbc").options(**options).load().where(dates.contains(column))
 
     def overwrite(self, rows: DataFrame, table: str, column_types: str | None = None) -> None:
-        """Empty the table, keeping its indexes and grants, and load the rows.
+        """Compute the rows, then empty the table, keeping its indexes and grants, and load them.
 
         A missing table is created with ``column_types``, written as in ``CREATE TABLE``.
         """
-        self._write(rows, table, column_types, "overwrite")
+        with cached(rows) as ready:
+            for _ in range(_ATTEMPTS):
+                self._write(ready, table, "overwrite", column_types)
+                if self._count(table) == ready.count():
+                    return
+        raise LoadError(f"{table} did not hold the expected number of rows after {_ATTEMPTS} loads.")
+
+    def append(self, rows: DataFrame, table: str) -> None:
+        """Add rows to a table that exists. After a failure, start again from ``overwrite``."""
+        with cached(rows) as ready:
+            expected = self._count(table) + ready.count()
+            self._write(ready, table, "append")
+        if self._count(table) != expected:
+            raise LoadError(f"{table} should hold {expected} rows after the append; overwrite it to repair it.")
 
-    def append(self, rows: DataFrame, table: str, column_types: str | None = None) -> None:
-        """Add rows. Each task is one transaction; after a failed load, start again from ``overwrite``."""
-        self._write(rows, table, column_types, "append")
+    def _count(self, table: str) -> int:
+        return self.read(f"(SELECT COUNT(*) AS n FROM {table}) counted").first()[0]
 
     def _options(self, table: str) -> dict[str, object]:
         batching = {"batchsize": 10_000, "fetchsize": 10_000}
         return {"url": self.url, "dbtable": table, "numPartitions": self.connections, **batching, **self.properties}
 
-    def _write(self, rows: DataFrame, table: str, column_types: str | None, mode: str) -> None:
-        # Without a shuffle of its own, the limit on connections would also narrow the work that comes before.
-        writer = rows.hint("rebalance").write.format("jdbc").options(**self._options(table), truncate=True)
+    def _write(self, rows: DataFrame, table: str, mode: str, column_types: str | None = None) -> None:
+        writer = rows.write.format("jdbc").options(**self._options(table), truncate=True)
         if column_types:
             writer = writer.option("createTableColumnTypes", column_types)
         writer.mode(mode).save()

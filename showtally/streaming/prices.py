@@ -1,46 +1,50 @@
 """Keeping each show's latest price while pages of the ticket feed land."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from showtally.functions.times import calendar_date
-from showtally.operators.price_feed import PULL_KEY, flatten_pages, good_pulls, price_board, sightings, succeeded
-from showtally.schemas import DATE, LOCAL_TIME, LONG, MONEY, TEXT, columns
+from showtally.operators.price_feed import PULL_KEY, board_entries, flatten_pages, good_pulls, merge_board, succeeded
+from showtally.schemas import DATE, LOCAL_TIME, LONG, columns
+from showtally.scratch import cached
 from showtally.sources.store import ReportStore
+from showtally.sources.tables import Table
 from showtally.streaming.runner import Stream
 
-_PULL = dict(account_id=LONG, pulled_at=LOCAL_TIME)
-_SIGHTING = columns(
-    **_PULL,
-    cinema_code=TEXT,
-    hall_name=TEXT,
-    movie_id=TEXT,
-    show_ts=LOCAL_TIME,
-    price=MONEY,
-    sold_count=LONG,
-    show_date=DATE,
-)
-
 
 def follow_price_board(stream: Stream) -> StreamingQuery:
     """Upsert the price board after every batch, rewriting only the show dates that have news.
 
-    A page may land before the first response that makes its pull good. Its shows wait in the ledger and
-    reach the board in the batch that brings that response.
+    A page may land before the first response that makes its pull good. Its shows then wait in a ledger until
+    that response comes. The merged dates are staged before they replace those on the board, so a batch that is
+    stopped while replacing them does not merge again with a board that is half written.
     """
-    seen = stream.ledger("sightings", _SIGHTING, "show_date")
-    pulls = stream.ledger("good_pulls", columns(**_PULL))
     board = ReportStore(stream.spark, stream.target)["price_board"]
-    show_date = {"show_date": calendar_date("show_ts")}
+    staged = Table(stream.spark, f"{stream.checkpoint}/staged", board.schema)
+    staged_dates = stream.ledger("staged_dates", columns(show_date=DATE))
+    pulls = stream.ledger("good_pulls", columns(account_id=LONG, pulled_at=LOCAL_TIME))
+    waiting = stream.ledger("waiting", StructType([*pulls.schema, *board.schema]))
+
+    def stage(pages: DataFrame, batch_id: int) -> DataFrame:
+        confirmed, good = pulls.record(good_pulls(pages), batch_id), pulls.read()
+        with cached(board_entries(flatten_pages(pages))) as entries:
+            waiting.record(entries.join(good, list(PULL_KEY), "left_anti"), batch_id)
+            released = waiting.read().drop("batch").join(confirmed, list(PULL_KEY), "left_semi")
+            news = entries.join(good, list(PULL_KEY), "left_semi").unionByName(released).drop(*PULL_KEY)
+            dates = news.select("show_date").distinct()
+            staged.overwrite(merge_board(board.read().where(_on(dates)).unionByName(news)))
+            return staged_dates.record(dates, batch_id)
 
     def on_batch(pages: DataFrame, batch_id: int) -> None:
-        seen.record(sightings(flatten_pages(pages)).withColumns(show_date), batch_id)
-        pulls.record(good_pulls(pages), batch_id)
-        good_since = pulls.read().groupBy(*PULL_KEY).agg(F.min("batch").alias("good_since"))
-        usable = seen.read().join(good_since, list(PULL_KEY))
-        news = usable.where((F.col("batch") == batch_id) | (F.col("good_since") == batch_id))
-        changed = F.col("show_date").isin([day for (day,) in news.select("show_date").distinct().collect()])
-        board.replace_slice(price_board(usable.where(changed)).withColumns(show_date), changed)
+        dates = staged_dates.read().where(F.col("batch") == batch_id)
+        if dates.isEmpty():
+            dates = stage(pages, batch_id)
+        board.replace_slice(staged.read(), _on(dates))
 
+    board.create()
     return stream.start(stream.read("price_pages").where(succeeded()), on_batch)
+
+
+def _on(dates: DataFrame) -> Column:
+    return F.col("show_date").isin([row.show_date for row in dates.collect()])

@@ -16,8 +16,8 @@ from showtally.sources.tables import Table
 class Ledger:
     """Summaries of what has landed, with one folder per ``batch``.
 
-    A batch that is replayed overwrites its own folder, so nothing is counted twice. Reports are derived from
-    the ledger and never from themselves, so a replay also repairs a report that was left half written.
+    A batch that is replayed overwrites its own folder, so nothing is counted twice. A report that is
+    derived from a ledger is also repaired by the replay if it was left half written.
     """
 
     spark: SparkSession

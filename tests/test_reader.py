@@ -160,7 +160,7 @@ def test_an_export_holds_only_visible_rows_under_their_labels(chain, tmp_path):
 
 def test_the_command_line_publishes_a_report_to_a_database(chain):
     url = f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"
-    command(chain, "publish", "status_refresh", "--url", url)
+    main(["publish", "status_refresh", "--target", chain.target, "--url", url])
     assert rows(Database(chain.spark, url).read("status_refresh")) == rows(chain.store["status_refresh"].read())
 
 

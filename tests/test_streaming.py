@@ -3,6 +3,7 @@
 import random
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,6 +14,7 @@ from showtally.operators.venues import LEVELS
 from showtally.plans.catalog import all_queries
 from showtally.plans.statements import statement_of
 from showtally.plans.streams import queries as streams
+from showtally.sources.tables import Table
 from showtally.streaming import monitors
 from showtally.streaming.runner import Stream
 from tests.messy import messy_tables
@@ -71,8 +73,7 @@ def interrupted_runs(spark, tmp_path_factory):
 
         return start(stream, landing, write_then_stop, **options)
 
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor() as pool:
-        patch.setattr(Stream, "start", start_to_stop)
+    with patch.object(Stream, "start", start_to_stop), ThreadPoolExecutor() as pool:
         return {
             name: pool.submit(run_through_deliveries, query, Chain(spark, tmp_path_factory.mktemp(name)))
             for name, query in STREAMS.items()
@@ -113,6 +114,23 @@ def test_pages_wait_for_the_first_response_of_their_pull(chain):
     assert rows(chain.run(streams.stream_price_board, target=chain.target), "cinema_code", "price") == [("C1", 30)]
 
 
+def test_a_board_left_half_written_is_repaired_without_losing_earlier_shows(chain):
+    def lose_the_dates_and_stop(board: Table, _rows, scope) -> None:
+        replace_slice(board, board.read().limit(0), scope)
+        raise Stopped
+
+    replace_slice = Table.replace_slice
+    chain.land(price_pages=[page(at(1, "08:00"), 0, [show(code, at(2, "20:00")) for code in ("C1", "C2")])])
+    chain.run(streams.stream_price_board, target=chain.target)
+    chain.land(price_pages=[page(at(1, "09:00"), 0, [show("C1", at(2, "20:00"), price=35)])])
+    with patch.object(Table, "replace_slice", lose_the_dates_and_stop), pytest.raises(StreamingQueryException):
+        chain.run(streams.stream_price_board, target=chain.target)
+    assert chain.store["price_board"].read().isEmpty()
+
+    board = chain.run(streams.stream_price_board, target=chain.target)
+    assert rows(board, "cinema_code", "price", "first_seen") == [("C1", 35, at(1, "08:00")), ("C2", 30, at(1, "08:00"))]
+
+
 def test_day_totals_are_the_same_when_the_venue_list_is_too_large_to_broadcast(spark, messy, tmp_path):
     stream = Stream(spark, messy.folder, str(tmp_path / "reports"), str(tmp_path / "checkpoint"))
     with settings(spark, {BROADCAST_SETTING: "100"}):

@@ -5,12 +5,14 @@ import json
 import shutil
 import uuid
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from showtally.dates import DateRange
+from showtally.errors import LoadError
 from showtally.schemas import DATE, LONG, MONEY_SUM, TEXT, columns
 from showtally.sources.database import Database
 from showtally.sources.report_files import export_csv, export_json, read_csv, read_json
@@ -104,8 +106,27 @@ def test_json_reads_back_unchanged_and_is_plain_to_clients(spark, awkward, tmp_p
     assert dict(op_date="2024-01-02", film=None, session=1, bo=money("12345678901234567890123456.01")) in objects
 
 
-def test_the_database_is_emptied_appended_to_and_read_by_date(spark, awkward):
-    database = Database(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true", connections=2)
+@pytest.fixture
+def database(spark) -> Database:
+    return Database(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true", connections=2)
+
+
+def test_rows_that_a_repeated_task_doubled_are_loaded_again_or_reported(spark, database):
+    write, doubled = Database._write, iter([True, False, True])
+
+    def write_maybe_twice(self, ready, table, *how):
+        write(self, ready, table, *how)
+        if next(doubled):
+            write(self, ready, table, "append")
+
+    with patch.object(Database, "_write", write_maybe_twice):
+        database.overwrite(frame(spark, (day(1), "once")), "report")
+        assert rows(database.read("report"), "film") == [("once",)]
+        with pytest.raises(LoadError):
+            database.append(frame(spark, (day(2), "twice")), "report")
+
+
+def test_the_database_is_emptied_appended_to_and_read_by_date(spark, database, awkward):
     database.overwrite(frame(spark, (day(1), "stale")), "report", "bo DECIMAL(28,2)")
     database.overwrite(awkward, "report")
     database.append(frame(spark, (day(3), "later")), "report")
