@@ -9,7 +9,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showtally.dates import ALL_DATES
 from showtally.jobs.audits import refresh_feature_audit
 from showtally.jobs.coverage import gap_dates, publish_gaps, refresh_status
 from showtally.jobs.presale import load_presale
@@ -49,7 +48,7 @@ def _levels(family: str) -> list[str]:
 
 
 def _presale(inputs: Inputs, target: str) -> None:
-    load_presale(inputs.feed.final_exports(), ALL_DATES, inputs, target)
+    load_presale(inputs.feed.final_exports(), inputs.feed.covered, inputs, target)
 
 
 def _status(inputs: Inputs, target: str) -> None:

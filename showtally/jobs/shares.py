@@ -44,18 +44,19 @@ def close_share_day(day: date, inputs: Inputs, target: str) -> None:
 
 
 def rebuild_shares(inputs: Inputs, target: str) -> None:
-    """Rebuild all dates of the four share tables, each from the export that is current for it, and log the load."""
-    inputs.check("screenings", "venues", "title_aliases")
+    """Rebuild the four share tables from the current view, and log the load. Dates before the feed's stay."""
+    feed = inputs.check("screenings", "venues", "title_aliases").feed
     sums = sum_by_title(current_screenings(inputs), inputs.aliases, [*SUPPLIED_DATE, "pos_cinema"])
-    shares = shares_at_all_levels(sums, inputs.venues, SUPPLIED_DATE)
-    ReportStore(inputs.spark, target).replace_levels("film_share", with_fetch_date(shares), F.lit(True))
-    record_refresh(inputs.feed.newest_export(), target)
+    shares = with_fetch_date(shares_at_all_levels(sums, inputs.venues, SUPPLIED_DATE))
+    ReportStore(inputs.spark, target).replace_levels("film_share", shares, feed.covered.contains("op_date"))
+    record_refresh(feed.newest_export(), target)
 
 
 def rebuild_detail(inputs: Inputs, target: str) -> None:
-    """Rebuild all dates of the screening detail, each from the export that is current for it."""
-    inputs.check("screenings", "venues", "title_aliases")
-    ReportStore(inputs.spark, target)["screening_detail"].overwrite(with_fetch_date(current_detail(inputs)))
+    """Rebuild the screening detail from the current view. Dates before the feed's stay."""
+    feed = inputs.check("screenings", "venues", "title_aliases").feed
+    table = ReportStore(inputs.spark, target)["screening_detail"]
+    table.replace_slice(with_fetch_date(current_detail(inputs)), feed.covered.contains("op_date"))
 
 
 def _replace_dates(

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showtally.dates import ALL_DATES, DateRange
+from showtally.dates import DateRange
 from showtally.functions.times import MIDNIGHT
 from showtally.operators.exports import dated, identify_export, with_fetch_date
 from showtally.operators.watchlist import ALLOWED_HOURS, Hours, keep_watchlist, watchlist_counts, watchlist_off_hours
@@ -32,9 +32,9 @@ def close_watchlist_day(day: date, inputs: Inputs, target: str, hours: Hours = A
 
 
 def rebuild_watchlist(inputs: Inputs, target: str, hours: Hours = ALLOWED_HOURS) -> None:
-    """Rebuild all dates of both tables, each from the export that is current for it."""
-    current = inputs.check("screenings").feed.current_view(start_hour=MIDNIGHT)
-    _replace_dates(with_fetch_date(current), ALL_DATES, inputs, target, hours)
+    """Rebuild both tables from the current view. Dates before the feed's stay."""
+    feed = inputs.check("screenings").feed
+    _replace_dates(with_fetch_date(feed.current_view(start_hour=MIDNIGHT)), feed.covered, inputs, target, hours)
 
 
 def _replace_dates(screenings: DataFrame, dates: DateRange, inputs: Inputs, target: str, hours: Hours) -> None:

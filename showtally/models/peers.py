@@ -1,11 +1,13 @@
 """Each cinema's nearest neighbours by the cosine of their film profiles, without comparing all cinemas.
 
-Several times over, the cinemas are put in an order that brings similar ones together, and the order is cut
-into blocks of a fixed size. Neighbours are sought only within blocks, so the work grows linearly and a crowd
-of identical cinemas merely fills more blocks. Similarities are exact; the choice of neighbours is approximate.
+Several times over, the cinemas are put in an order that brings similar ones together (locality-sensitive hashing),
+and the order is cut into blocks of a fixed size. Neighbours are sought only within blocks, so the work grows
+linearly and a crowd of identical cinemas merely fills more blocks. Similarities are exact; the choice of
+neighbours is approximate.
 """
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -15,10 +17,10 @@ from pyspark.sql import functions as F
 from showtally.operators.paging import number_rows, top_per_group
 from showtally.scratch import materialize
 
-# A cinema's place in an order is a number of _DIGITS digits. Each digit says which of _CHOICES sampled cinemas,
-# the pivots, it resembles most.
+# A cinema's place in an order is a number of _DIGITS digits. Each digit says which of _CHOICES random directions
+# its profile points along most.
 _CHOICES = 8
-_DIGITS = 10
+_DIGITS = 16
 
 # The last digits of a cosine depend on the order of summation, and must not decide ties.
 _DECIMALS = 12
@@ -32,72 +34,64 @@ def nearest_cinemas(weights: DataFrame, peers: int = 5, orders: int = 8, block_s
     """
     if block_size <= peers:
         raise ValueError(f"A block of {block_size} cinemas cannot supply {peers} peers each.")
-    profiles = materialize(_profiles(weights), "profiles")
+    place, search = _task_functions(peers, orders, block_size)
+    placed = "pos_cinema string, films array<string>, weights array<double>, places array<long>"
+    profiles = materialize(_profiles(weights).mapInPandas(place, placed), "profiles")
     cinemas = profiles.count()
-    ordered = number_rows(_places(profiles, orders), ["order_no", "place", "pos_cinema"])
 
+    places = profiles.select("pos_cinema", F.posexplode("places").alias("order_no", "place"))
+    ordered = number_rows(places, ["order_no", "place", "pos_cinema"])
+    ahead = F.col("position") - 1 - F.col("order_no").cast("long") * cinemas
     # The last block of an order takes in the remainder, so that no block is short of cinemas.
-    block = F.least(
-        F.floor((F.col("position") - 1 - F.col("order_no").cast("long") * cinemas) / block_size),
-        F.lit(max(cinemas // block_size - 1, 0)),
+    block = F.least(F.floor(ahead / block_size), F.lit(max(cinemas // block_size - 1, 0)))
+    found = (
+        ordered.select("order_no", block.alias("block"), "pos_cinema")
+        .join(profiles.drop("places"), "pos_cinema")
+        .groupBy("order_no", "block")
+        .applyInPandas(search, "pos_cinema string, peer string, similarity double")
+        .groupBy("pos_cinema", "peer")
+        .agg(F.max("similarity").alias("similarity"))
     )
-    blocks = ordered.select("order_no", block.alias("block"), "pos_cinema").join(profiles, "pos_cinema")
-    found = _best_in_blocks(blocks, peers).groupBy("pos_cinema", "peer").agg(F.max("similarity").alias("similarity"))
     nearest = top_per_group(found, ["pos_cinema"], [F.desc("similarity"), "peer"], peers, "peer_rank")
     return nearest.select("pos_cinema", "peer_rank", "peer", "similarity")
 
 
 def _profiles(weights: DataFrame) -> DataFrame:
-    """Each cinema's ``films``, their ``weights`` and the ``length`` of that vector; one entry per title."""
-    weight = F.col("weight").cast("double")
-    gathered = (
-        weights.where(weight != 0)
-        .groupBy("pos_cinema")
-        .agg(F.sort_array(F.collect_list(F.struct("film", weight.alias("weight")))).alias("entries"))
-        .withColumn("length", F.sqrt(F.aggregate("entries.weight", F.lit(0.0), lambda sum_, w: sum_ + w * w)))
-    )
-    return gathered.selectExpr("pos_cinema", "entries.film AS films", "entries.weight AS weights", "length")
+    """Each cinema's ``films`` and their ``weights``, with one entry per title."""
+    entry = F.struct("film", F.col("weight").cast("double").alias("weight"))
+    gathered = weights.where(F.col("weight") != 0).groupBy("pos_cinema").agg(F.collect_list(entry).alias("entries"))
+    return gathered.selectExpr("pos_cinema", "entries.film AS films", "entries.weight AS weights")
+
 
+def _task_functions(peers: int, orders: int, block_size: int) -> tuple[Callable, Callable]:
+    """What runs in the tasks. Nested functions are sent by value, so executors need no copy of this package."""
 
-def _places(profiles: DataFrame, orders: int) -> DataFrame:
-    """Each cinema's ``place`` in each of the orders."""
-    shape = (orders, _DIGITS, _CHOICES)
-    sample = profiles.orderBy(F.xxhash64("pos_cinema")).limit(int(np.prod(shape))).collect()
-    pivots = pd.DataFrame([dict(zip(row.films, np.divide(row.weights, row.length), strict=True)) for row in sample])
-    pivots = pivots.fillna(0.0).T
-    picks = np.random.default_rng(0).integers(max(len(sample), 1), size=shape)
-    digit_values = _CHOICES ** np.arange(_DIGITS)
+    def unit_rows(profiles: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """The profiles as the rows of a matrix, each of length 1, and the films that its columns stand for."""
+        columns, films = pd.factorize(np.concatenate(profiles["films"].to_numpy()), sort=True)
+        rows = np.repeat(np.arange(len(profiles)), profiles["films"].map(len))
+        matrix = np.zeros((len(profiles), len(films)))
+        matrix[rows, columns] = np.concatenate(profiles["weights"].to_numpy())
+        return matrix / np.linalg.norm(matrix, axis=1, keepdims=True), films
 
-    # Self-contained, so that it is sent by value and executors need no copy of this package.
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Add each cinema's place in each order. A film's name seeds its directions, so all tasks agree on them."""
+        shape = (orders, _DIGITS, _CHOICES)
         for batch in batches:
-            owners = np.repeat(np.arange(len(batch)), batch["films"].map(len))
-            known = pivots.index.get_indexer(np.concatenate(batch["films"].to_numpy()))
-            dense = np.zeros((len(batch), len(pivots) + 1))
-            dense[owners, known] = np.concatenate(batch["weights"].to_numpy())
-            resemblance = (dense[:, :-1] / batch[["length"]].to_numpy() @ pivots.to_numpy()).round(_DECIMALS)
-            places = resemblance[:, picks].argmax(axis=-1) @ digit_values
-            yield pd.DataFrame({"pos_cinema": batch["pos_cinema"], "places": list(places)})
-
-    placed = materialize(profiles.mapInPandas(place, "pos_cinema string, places array<long>"), "places")
-    return placed.select("pos_cinema", F.posexplode("places").alias("order_no", "place"))
-
-
-def _best_in_blocks(blocks: DataFrame, peers: int) -> DataFrame:
-    """Each cinema's best few neighbours in each block that it is in."""
+            for start in range(0, len(batch), block_size):
+                profiles = batch[start : start + block_size]
+                matrix, films = unit_rows(profiles)
+                directions = [np.random.default_rng(zlib.crc32(film.encode())).normal(size=shape) for film in films]
+                digits = np.tensordot(matrix, directions, axes=1).argmax(axis=-1)
+                yield profiles.assign(places=list(digits @ _CHOICES ** np.arange(_DIGITS)))
 
-    # Self-contained, so that it is sent by value and executors need no copy of this package.
     def search(block: pd.DataFrame) -> pd.DataFrame:
+        """Each cinema's best few neighbours in its block."""
         block = block.sort_values("pos_cinema")
-        names, size = block["pos_cinema"].to_numpy(), len(block)
-        columns, films = pd.factorize(np.concatenate(block["films"].to_numpy()))
-        dense = np.zeros((size, len(films)))
-        owners = np.repeat(np.arange(size), block["films"].map(len))
-        dense[owners, columns] = np.concatenate(block["weights"].to_numpy())
-        dense /= block[["length"]].to_numpy()
-        cosines = (dense @ dense.T).round(_DECIMALS)
+        names, (matrix, _) = block["pos_cinema"].to_numpy(), unit_rows(block)
+        cosines = np.around(matrix @ matrix.T, _DECIMALS)
         np.fill_diagonal(cosines, -np.inf)
-        best = np.argsort(-cosines, axis=1, kind="stable")[:, : min(peers, size - 1)]
+        best = np.argsort(-cosines, axis=1, kind="stable")[:, : min(peers, len(block) - 1)]
         return pd.DataFrame(
             {
                 "pos_cinema": np.repeat(names, best.shape[1]),
@@ -106,5 +100,4 @@ def _best_in_blocks(blocks: DataFrame, peers: int) -> DataFrame:
             }
         )
 
-    pairs = "pos_cinema string, peer string, similarity double"
-    return blocks.groupBy("order_no", "block").applyInPandas(search, pairs)
+    return place, search

@@ -92,6 +92,11 @@ class Feed:
         """The days before today that have an export. Their figures no longer change."""
         return [day.snapshot_date for day in self.days[:-1]]
 
+    @property
+    def covered(self) -> DateRange:
+        """The dates that the feed speaks for: all from its first export on."""
+        return DateRange(self.days[0].snapshot_date if self.days else date.max)
+
     def from_today(self, days: int | None) -> date | None:
         """The date that many days after today; ``None`` without an offset or while the feed is empty."""
         return None if days is None or self.today is None else self.today + timedelta(days)

@@ -16,7 +16,7 @@ from showtally.jobs.coverage import GAP_EXPORT_FOLDER, GAP_LABELS, refresh_statu
 from showtally.jobs.presale import close_presale_day, extend_calendar, refresh_presale
 from showtally.jobs.prices import refresh_prices
 from showtally.jobs.refresh_log import read_refresh_log, record_refresh
-from showtally.jobs.shares import close_share_day, refresh_shares
+from showtally.jobs.shares import close_share_day, rebuild_detail, refresh_shares
 from showtally.jobs.watchlist import close_watchlist_day, refresh_watchlist
 from showtally.operators.shares import METRICS
 from showtally.operators.venues import GEO, LEVELS
@@ -78,6 +78,14 @@ def test_closing_a_day_touches_no_other(chain):
         ]
 
 
+def test_a_rebuild_keeps_the_dates_from_before_the_feed(chain):
+    detail = chain.store["screening_detail"]
+    stored = pa.table({"op_date": [day(-100), day(3)], "film": ["Backfilled", "Stale"]})
+    chain.spark.createDataFrame(stored).write.partitionBy("op_date").parquet(detail.path)
+    rebuild_detail(chain.inputs, chain.target)
+    assert rows(detail.read(), "film") == [("Backfilled",), ("Next",), ("Next",), ("Night",)]
+
+
 def test_the_watchlist_tables_lose_what_a_later_export_lacks(chain):
     inputs = chain.inputs
     refresh_watchlist(inputs.feed.first_export(day(1)), inputs, chain.target)

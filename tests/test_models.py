@@ -50,6 +50,15 @@ def test_peers_are_found_across_many_blocks_when_a_third_of_the_cinemas_are_alik
     assert_good_peers(to_pandas(found), weights)
 
 
+def test_peers_are_found_where_each_region_has_films_of_its_own(spark):
+    rng = np.random.default_rng(5)
+    cinemas, own_films = np.divmod(np.arange(3000 * 8), 8)
+    films = rng.integers(60, size=3000)[cinemas] * 4 + own_films
+    weights = pd.DataFrame({"pos_cinema": cinemas, "film": films}).astype(str)
+    weights["weight"] = rng.gamma(2, size=len(weights))
+    assert_good_peers(to_pandas(nearest_cinemas(spark.createDataFrame(pa.Table.from_pandas(weights)))), weights)
+
+
 @pytest.mark.parametrize("cinemas", [["a"], ["a", "b", "c"]])
 def test_with_few_cinemas_all_others_are_peers_even_without_a_film_in_common(spark, cinemas):
     weights = spark.createDataFrame(pa.table({"pos_cinema": cinemas, "film": cinemas, "weight": [1] * len(cinemas)}))
