@@ -53,7 +53,7 @@ def value_slots(
     the film's present slots earn what is ``predicted`` for it; without a forecast it is the film's appeal
     elsewhere, or else 1. Of several screenings entered for one slot, the best-selling one stands for it.
     """
-    entered = with_film(screenings.where(present(*SLOT, "film_raw")), aliases)
+    entered = with_film(screenings.where(present(*SLOT)), aliases)
     sold = F.greatest(F.col("bo").cast("double"), F.lit(0.0)).alias("sold")
     seats = F.greatest("seats", F.lit(0)).alias("seats")
     best = F.max(F.struct(sold, "film", title_format("film_raw").alias("format"), seats))
@@ -64,7 +64,7 @@ def value_slots(
     forecast = held.join(predicted, ["cinema", "film"]).where((F.col("predict_bo") >= 0) & (F.col("potential") > 0))
     here = forecast.select("cinema", "film", divide("predict_bo", "potential").alias("appeal_here"))
     anywhere = forecast.groupBy("film").agg(divide(F.sum("predict_bo"), F.sum("potential")).alias("appeal_anywhere"))
-    leaders = slots.groupBy("film").count().orderBy(F.desc("count"), "film").limit(TOP_FILMS)
+    leaders = slots.where(present("film")).groupBy("film").count().orderBy(F.desc("count"), "film").limit(TOP_FILMS)
     return (
         flag_watchlisted(slots, watchlist)
         .join(splittable(here), ["cinema", "film"], "left")
@@ -109,8 +109,9 @@ def plan_timetable(
     slots: DataFrame, change_cost: float = CHANGE_COST, slots_per_part: int = SLOTS_PER_PART
 ) -> DataFrame:
     """Each valued slot with its ``planned_film``, the ``action`` (keep, change or cancel) and the revenue at stake."""
-    # Films change places within a pool. One of unknown format is trusted only in its own hall.
-    pooled = materialize(slots.withColumn("pool", F.coalesce("format", F.concat(F.lit("hall "), "hall"))), "pools")
+    # Films change places within a pool. One of unknown format keeps its hall, and an untitled screening its slot.
+    pool = F.when(present("film"), F.coalesce("format", F.concat(F.lit("hall "), "hall"))).otherwise("untitled")
+    pooled = materialize(slots.withColumn("pool", pool), "pools")
     parts = pooled.groupBy("pos_cinema", "pool").agg(F.ceil(F.count("*") / slots_per_part).alias("parts"))
     part_no = F.pmod(F.xxhash64("hall", "session_ts"), "parts")
     parted = pooled.join(splittable(parts), ["pos_cinema", "pool"]).withColumn("part", part_no)
@@ -120,7 +121,7 @@ def plan_timetable(
     moved = _move_films(bundled.repartition(shuffle_width(slots), "bundle"), change_cost)
 
     cancelled = F.col("planned_watchlisted") & ~F.col("in_hours")
-    kept = ~cancelled & (F.col("planned_film") == F.col("film"))
+    kept = ~cancelled & F.col("planned_film").eqNullSafe(F.col("film"))
     return moved.select(
         *SLOT,
         "format",

@@ -35,6 +35,7 @@ def search_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every operating cinema, the first page of what its rivals show on the evening after the last pull."""
     inputs = Inputs(spark, data_dir)
     sets, shows = _sets_and_shows(inputs)
+    # Without any pull there are no shows, and any date gives the same empty page.
     last_pull = inputs["price_pages"].agg(F.max("pulled_at")).first()[0] or datetime(1970, 1, 1)
     tomorrow = last_pull.date() + timedelta(1)
     edges = sets.withColumnRenamed("cinema_code", "compete_cinema_code")

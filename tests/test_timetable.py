@@ -77,9 +77,10 @@ def test_a_huge_cinema_is_planned_in_parts_without_losing_a_screening(spark):
 def test_tomorrows_plan_keeps_slots_formats_and_watchlist_hours(spark, samples, messy, tables):
     folder = str(samples / "sf0.01") if tables == "sample" else messy.folder
     planned = to_pandas(plan_hall_schedule(spark, folder))
-    tomorrow = "is_newest AND active AND op_date = today + 1 AND film IS NOT NULL"
+    tomorrow = "is_newest AND active AND op_date = today + 1"
     slots = exact(f"SELECT DISTINCT pos_cinema, hall, session_ts FROM screening WHERE {tomorrow}", folder).dropna()
     assert len(planned) == len(slots) == len(planned.merge(slots)) > 0
+    assert (planned[planned.film.isna()].action == "keep").all()
 
     watchlist = exact("SELECT film FROM watchlist", folder).film.dropna()
     planned["off_hours"] = ~planned.session_ts.dt.hour.between(7, 22)
@@ -87,5 +88,5 @@ def test_tomorrows_plan_keeps_slots_formats_and_watchlist_hours(spark, samples,
     for _, pool in planned.groupby(["pos_cinema", "format"], dropna=False):
         assert Counter(pool.planned_film.dropna()) <= Counter(pool.film)
         if not (pool.film.isin(watchlist) & pool.off_hours).any():
-            assert pool.planned_film.notna().all()
+            assert Counter(pool.planned_film) == Counter(pool.film)
             assert (pool.planned_bo - pool.refund_bo).sum() >= pool.current_bo.sum() - 1e-6
