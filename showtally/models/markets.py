@@ -1,91 +1,22 @@
-"""Markets: the connected components of the graph of competing cinemas.
+"""Markets: the connected components of the graph of competing cinemas."""
 
-The graph is contracted step by step. Each task merges the nodes that its own share of the links connects, and
-the next graph links only those merged nodes that have a member in common. Since nodes rank anew by hash in
-every step, a constant fraction of them disappears even from a long chain, and the steps are logarithmic in
-number. Links are split by range, so a cinema that competes with everyone is spread over many tasks.
-"""
-
-import math
-from collections.abc import Iterator
-from itertools import count, islice
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showtally.operators.tuning import shuffle_width, splittable
+from showtally.operators.components import LINKS_PER_TASK, connected_components
+from showtally.operators.tuning import splittable
 from showtally.scratch import materialize
 
-LINKS_PER_TASK = 1_000_000
-
-# However large its partition turns out, a task holds no more Arrow batches than this at a time.
-_BATCHES_IN_MEMORY = 100
-
-# From one step to the next, the number of tasks falls by at most this factor.
-_FAN_IN = 16
-
 
 def competition_markets(pairs: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each code in a rival pair with its ``market``, named after the smallest code in it, and the market's size."""
     links = materialize(pairs.select(F.col("own_code").alias("node"), F.col("cinema_code").alias("other")), "links")
     ends = links.selectExpr("stack(2, node, true, other, false) AS (node, is_own)")
     nodes = ends.groupBy("node").agg(F.bool_or("is_own").alias("is_own"))
-    members = materialize(nodes.join(_components(links, links_per_task), "node"), "members")
+    members = materialize(nodes.join(connected_components(links, links_per_task), "node"), "members")
     markets = members.groupBy("root").agg(
         F.min("node").alias("market"), F.count("*").alias("market_size"), F.count_if("is_own").alias("own_cinemas")
     )
     return members.join(splittable(markets), "root").select(
         F.col("node").alias("cinema_code"), "market", "market_size", "own_cinemas"
     )
-
-
-def _components(links: DataFrame, links_per_task: int) -> DataFrame:
-    """Each ``node`` with a ``root`` that it shares with exactly the nodes connected to it."""
-    steps, tasks, remaining = [], shuffle_width(links), links.count()
-    for step in count():
-        tasks = max(tasks, math.ceil(remaining / links_per_task), 1)
-        merged = materialize(_merge_within_tasks(links, step, tasks), "merged")
-        chosen = materialize(merged.groupBy("node").agg(F.min("root").alias("root")), "roots")
-        steps.append(chosen)
-        remaining = merged.count() - chosen.count()
-        if remaining == 0:
-            break
-        bridges = merged.toDF("node", "other").join(chosen, "node").where(F.col("root") != F.col("other"))
-        links = bridges.select(F.col("root").alias("node"), "other").distinct()
-        tasks //= _FAN_IN
-
-    roots = steps.pop()
-    for earlier in reversed(steps):
-        followed = earlier.join(roots.toDF("root", "later_root"), "root", "left")
-        roots = followed.select("node", F.coalesce("later_root", "root").alias("root"))
-    return roots
-
-
-def _merge_within_tasks(links: DataFrame, step: int, tasks: int) -> DataFrame:
-    """Each ``node`` with the lowest-ranking node, its ``root``, that a task's links connect it to."""
-    ends = [F.struct(F.xxhash64(F.lit(step), name).alias("rank"), F.col(name).alias("node")) for name in links.columns]
-    high, low = F.greatest(*ends), F.least(*ends)
-    oriented = links.select(
-        high["node"].alias("high"),
-        low["node"].alias("low"),
-        high["rank"].alias("high_rank"),
-        low["rank"].alias("low_rank"),
-    )
-
-    # Self-contained, so that it is sent by value and executors need no copy of this package.
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        while held := list(islice(batches, _BATCHES_IN_MEMORY)):
-            share = pd.concat(held)
-            by_rank = np.argsort(np.concatenate([share["high_rank"], share["low_rank"]]))
-            nodes = pd.Index(np.concatenate([share["high"], share["low"]])[by_rank]).unique()
-            one, other = nodes.get_indexer(share["high"]), nodes.get_indexer(share["low"])
-            root = np.arange(len(nodes))
-            while (root[one] != root[other]).any():
-                np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
-                while (root != root[root]).any():
-                    root = root[root]
-            yield pd.DataFrame({"node": nodes, "root": nodes[root]})
-
-    return oriented.repartitionByRange(tasks, "high_rank", "low_rank").mapInPandas(merge, "node string, root string")
