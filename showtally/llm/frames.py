@@ -20,6 +20,11 @@ def text_of(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
+def unused_name() -> str:
+    """A column name that cannot clash with any of the caller's."""
+    return f"held_{uuid.uuid4().hex}"
+
+
 def parts_for(docs: DataFrame, text_col: str, bytes_per_part: int) -> int:
     """Into how many parts of about that size the texts divide; at least one for each core."""
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
@@ -41,6 +46,6 @@ def with_findings(
 
     # Declared nondeterministic only so that a later filter cannot get a second copy of the work.
     findings = F.arrow_udf(examine_all, from_arrow_schema(schema)).asNondeterministic()
-    holder = f"findings_{uuid.uuid4().hex}"
+    holder = unused_name()
     examined = docs.withColumn(holder, findings(text_of(text_col)))
     return examined.withColumns({name: F.col(holder)[name] for name in schema.names}).drop(holder)

@@ -6,12 +6,16 @@ Each takes a session and a folder with ``documents``, ``pages``, ``embeddings``
 import zlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showtally.llm import bpe
+from showtally.llm.decontamination import find_leaks
 from showtally.llm.files import tokenizer_file
+from showtally.llm.language_id import identify_language, train_language_models
+from showtally.llm.neighbours import build_graph_index, search_graph_index
 from showtally.llm.repeats import remove_repeats
+from showtally.llm.secret_scan import PATTERN_KINDS, RANDOM_KIND, label_samples, scan_secrets, train_randomness_model
 from showtally.llm.simhash import near_duplicate_groups
 from showtally.llm.token_files import Layout, read_token_files, write_token_files
 from showtally.llm.warc import capture_index, read_warc, write_warc
@@ -51,6 +55,50 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's secrets as ``kind:start:end``, with their numbers and a digest of those that patterns find."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    docs = read_table(spark, folder, "documents")
+    return scan_secrets(docs, train_randomness_model(label_samples(docs))).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        F.size(of_kinds(RANDOM_KIND)).cast("long").alias("n_random"),
+    )
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's predicted language, from models that have not seen the ``held_out`` quarter."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    predicted = identify_language(docs, train_language_models(docs.where(~F.col("held_out"))))
+    return predicted.select("doc_id", "held_out", "lang_pred", "score", "rejected", "cross_entropy")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document is ``contaminated`` by benchmark items, by how many, and the figures of the clearest."""
+    searched = find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    clearest = F.array_max(F.transform("leaks", lambda leak: F.struct(leak["score"], leak.alias("leak"))))["leak"]
+    return searched.select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        *(clearest[name].alias(name) for name in ("item_id", "score", "question_overlap", "answer_overlap")),
+    )
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the twenty among all others that have the largest inner product with it."""
+    vectors = read_table(spark, folder, "embeddings")
+    return search_graph_index(build_graph_index(vectors), vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint in hex, and the smallest id among its near duplicates."""
     groups = near_duplicate_groups(read_table(spark, folder, "documents"))

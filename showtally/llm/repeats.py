@@ -180,7 +180,7 @@ class _Block:
                     seen[passage] = (own_route, rank, self.number, passage, [start], None)
                 elif seen[passage][1] == rank:
                     seen[passage][4].append(start)
-                elif lost and lost[-1][1] >= start:
+                elif lost and lost[-1][1] > start:
                     lost[-1][1] = start + len(passage)
                 else:
                     lost.append([start, start + len(passage)])
