@@ -2,8 +2,8 @@
 
 Rows are dealt into shards of bounded size by the hash of their id, so a crowd of equal or similar vectors spreads
 over all of them. Blocks of queries then meet every shard, and the shards' best are merged. Neither side is
-broadcast or collected. Each vector gets one more component that gives all of a shard the same length; the largest
-inner product is then the smallest distance.
+broadcast or collected. Edges join vectors of like direction, whatever their lengths. A search starts from the longest
+vectors and some others, and follows the inner product itself.
 """
 
 import math
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from showtally.llm.arrays import list_array, offsets_of, ranges
-from showtally.llm.pruned_graph import Shape, Space, beam_search, build_graph
+from showtally.llm.pruned_graph import ENTRY_POINTS, Shape, Space, beam_search, build_graph
 from showtally.operators.paging import top_per_group
 from showtally.operators.tuning import shuffle_width
 from showtally.scratch import materialize
@@ -60,9 +60,11 @@ def build_graph_index(
         rows = rows.sort_by("id")
         points, node_of_row = np.unique(_matrix(rows["vector"]), axis=0, return_inverse=True)
         shuffled = np.random.default_rng(0).permutation(len(points))
-        points, node_of_row = points[shuffled], np.argsort(shuffled)[node_of_row]
+        longest = np.argsort(-np.square(points).sum(axis=1)[shuffled], kind="stable")[: ENTRY_POINTS // 2]
+        order = np.concatenate([shuffled[longest], np.delete(shuffled, longest)])
+        points, node_of_row = points[order], np.argsort(order)[node_of_row]
         nodes, ids = np.unique(np.stack([node_of_row, rows["id"].to_numpy()]), axis=1)
-        edges = build_graph(_equal_lengths(points), shape)
+        edges = build_graph(Space(_directions(points)), shape)
         columns = rows["shard"][: len(points)], np.arange(len(points)), list_array(np.bincount(nodes), ids)
         return pa.table([*columns, _lists(points), _lists(edges)], schema=_NODES)
 
@@ -91,13 +93,8 @@ def search_graph_index(
     """
 
     def by_graph(points: np.ndarray, edges: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-        space = _equal_lengths(points)
-
-        def propose(targets: np.ndarray) -> np.ndarray:
-            directions = np.pad(targets / np.abs(targets).max(axis=1, keepdims=True), ((0, 0), (0, 1)))
-            return beam_search(space, edges, directions, max(beam, 2 * k))[0][:, : 2 * k]
-
-        return propose
+        space = Space(points)
+        return lambda targets: beam_search(space, edges, targets, max(beam, 2 * k))[0][:, : 2 * k]
 
     return _search(index, _usable(queries, id_col, vector_col), k, block_rows, by_graph)
 
@@ -176,10 +173,9 @@ def _best_rows(
     return pa.table([query_ids[query[best]], found[best], scores[best]], schema=_FOUND)
 
 
-def _equal_lengths(points: np.ndarray) -> Space:
-    scaled = points / np.abs(points).max()
-    squares = np.square(scaled).sum(axis=1)
-    return Space(np.column_stack([scaled, np.sqrt(squares.max() - squares)]))
+def _directions(points: np.ndarray) -> np.ndarray:
+    scaled = points / np.abs(points).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:

@@ -12,7 +12,7 @@ import numpy as np
 from showtally.llm.arrays import ranges, run_heads
 
 _SEARCHES_AT_ONCE = 256
-_ENTRY_POINTS = 32
+ENTRY_POINTS = 32
 
 
 @dataclass(frozen=True)
@@ -25,26 +25,30 @@ class Shape:
 
 
 class Space:
-    """Distinct points under Euclidean distance. The number after the last stands for no node, infinitely far away."""
+    """Points that are nearer the larger their inner product. The number after the last stands for no node."""
 
     def __init__(self, points: np.ndarray):
         self.none = len(points)
         self.points = np.vstack([points, np.zeros(points.shape[1])])
-        self.squares = np.append(np.square(points).sum(axis=1), np.inf)
 
     def farness(self, targets: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """For each target and each node in its row, their squared distance less the target's own square."""
-        return self.squares[nodes] - 2 * np.matmul(self.points.take(nodes, axis=0), targets[:, :, None])[:, :, 0]
+        """For each target and each node in its row, their negated inner product; no node is infinitely far."""
+        products = np.matmul(self.points.take(nodes, axis=0), targets[:, :, None])[:, :, 0]
+        return np.where(nodes < self.none, -products, np.inf)
 
 
 def build_graph(space: Space, shape: Shape) -> np.ndarray:
-    """The neighbours of each node, padded with ``space.none``. The points must come in no meaningful order."""
+    """The neighbours of each node, padded with ``space.none``.
+
+    The points must have length 1, so that one less their product is half their squared distance. The first few are
+    where every search starts, and the rest must come in no meaningful order.
+    """
     # Half as many places again take back edges, so that a node is pruned only now and then.
     edges = np.full((space.none + 1, shape.degree * 3 // 2), space.none, np.int32)
     joined = 1
     while joined < space.none:
         nodes = np.arange(joined, min(space.none, joined + min(_SEARCHES_AT_ONCE, 1 + joined // 4)))
-        _, visited = beam_search(space, edges, space.points[nodes], shape.beam, min(joined, _ENTRY_POINTS))
+        _, visited = beam_search(space, edges, space.points[nodes], shape.beam, min(joined, ENTRY_POINTS))
         edges[nodes, : shape.degree] = _prune(space, nodes, visited, shape)
         _link_back(space, edges, nodes, shape)
         joined += len(nodes)
@@ -55,7 +59,7 @@ def build_graph(space: Space, shape: Shape) -> np.ndarray:
 
 
 def beam_search(
-    space: Space, edges: np.ndarray, targets: np.ndarray, width: int, entry_points: int = _ENTRY_POINTS
+    space: Space, edges: np.ndarray, targets: np.ndarray, width: int, entry_points: int = ENTRY_POINTS
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each target the ``width`` nearest nodes found, nearest first, and the nodes visited on the way."""
     rows = np.arange(len(targets))[:, None]
@@ -88,16 +92,15 @@ def _prune(space: Space, nodes: np.ndarray, candidates: np.ndarray, shape: Shape
     kept = np.full((len(nodes), shape.degree), space.none, np.int32)
     for start in range(0, len(nodes), _SEARCHES_AT_ONCE):
         part = slice(start, start + _SEARCHES_AT_ONCE)
-        distances = space.farness(space.points[nodes[part]], candidates[part]) + space.squares[nodes[part], None]
+        distances = 1 + space.farness(space.points[nodes[part]], candidates[part])
         order = np.argsort(distances, kind="stable")[:, : 2 * max(shape.beam, shape.degree)]
         pool, distances = (np.take_along_axis(each, order, axis=1) for each in (candidates[part], distances))
-        points, squares = space.points.take(pool, axis=0), space.squares[pool]
+        points = space.points.take(pool, axis=0)
         products, rows, open_ = np.matmul(points, points.transpose(0, 2, 1)), np.arange(len(pool)), pool < space.none
         for place in range(shape.degree):
             nearest = open_.argmax(axis=1)
             kept[part, place] = np.where(open_[rows, nearest], pool[rows, nearest], space.none)
-            between = squares + squares[rows, nearest, None] - 2 * products[rows, nearest]
-            open_ &= shape.alpha**2 * between > distances
+            open_ &= shape.alpha**2 * (1 - products[rows, nearest]) > distances
             open_[rows, nearest] = False
     return kept
 
