@@ -108,7 +108,7 @@ def read_warc(spark: SparkSession, folder: str, strict: bool = True) -> DataFram
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for uri in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
+        for uri in chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):
             with open_file(uri) as source:
                 for record in read_records(source):
                     if strict and record.get("fault"):
@@ -122,7 +122,7 @@ def read_warc(spark: SparkSession, folder: str, strict: bool = True) -> DataFram
 
     # Spark lists the archives and deals them out by size; their content is not read here.
     archives = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    return archives.select("path").mapInArrow(read, from_arrow_schema(RECORDS))
+    return archives.select("_metadata.file_path").mapInArrow(read, from_arrow_schema(RECORDS))
 
 
 def capture_index(records: DataFrame) -> DataFrame:
