@@ -40,7 +40,8 @@ class InvertedIndex:
 def build_index(terms: np.ndarray, lengths: np.ndarray, block_size: int = 8) -> InvertedIndex:
     """Index entries of these positive lengths, whose term numbers are given one entry after the other."""
     count = len(lengths)
-    keys, frequencies = np.unique(terms.astype(np.int64) * count + np.repeat(np.arange(count), lengths), return_counts=True)
+    occurrences = terms.astype(np.int64) * count + np.repeat(np.arange(count), lengths)
+    keys, frequencies = np.unique(occurrences, return_counts=True)
     term, entry = np.divmod(keys, count)
     holders = np.bincount(term)[term]
     rarity = np.log(1 + (count - holders + 0.5) / (holders + 0.5))

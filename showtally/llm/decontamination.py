@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showtally.llm.arrays import joined_bytes, list_array, offsets_of, ranges, run_heads
+from showtally.llm.arrays import joined_bytes, list_array, offsets_of, ranges
 from showtally.llm.block_max_wand import build_index, retrieve
 from showtally.llm.frames import text_of, unused_name, with_findings
 
@@ -80,9 +80,12 @@ def split_words(texts: pa.Array | pa.ChunkedArray) -> pa.ListArray:
     leads = np.flatnonzero(data >= 0xC0)
     widths = 2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0)
     characters = _strings(data[data >= 128], offsets_of(widths)).dictionary_encode()
-    distinct, numbers = characters.dictionary.to_pylist(), characters.indices.to_numpy()
-    separate = np.array([not regex.match(r"[\p{L}\p{M}\p{N}]", each) for each in distinct], bool)[numbers]
-    alone = np.array([bool(regex.match(r"[\p{Han}\p{Hiragana}\p{Katakana}]", each)) for each in distinct], bool)[numbers]
+
+    def are(pattern: str) -> np.ndarray:
+        matching = [bool(regex.match(pattern, each)) for each in characters.dictionary.to_pylist()]
+        return np.array(matching, bool)[characters.indices.to_numpy()]
+
+    separate, alone = are(r"[^\p{L}\p{M}\p{N}]"), are(r"[\p{Han}\p{Hiragana}\p{Katakana}]")
     in_word[ranges(leads[separate], widths[separate])] = False
     breaks[np.concatenate([offsets, leads[alone], leads[alone] + widths[alone]])] = True
     breaks[1:-1] |= in_word[1:] != in_word[:-1]
@@ -129,7 +132,8 @@ class _Benchmark:
         terms = pc.index_in(words.values, self.vocabulary).fill_null(-1).to_numpy()
         bounds, step = words.offsets.to_numpy().astype(np.int64), self.criteria.segment_words
         owners, starts, sizes = _windows(np.diff(bounds), 2 * step, step)
-        for passage, segment, score in retrieve(self.index, *self._queries(terms, starts, sizes), self.criteria.min_score):
+        retrieved = retrieve(self.index, *self._queries(terms, starts, sizes), self.criteria.min_score)
+        for passage, segment, score in retrieved:
             owner, item = owners[passage], self.item_of_segment[segment]
             # The rest of a long item lies before or after the passage that found one of its segments.
             reach = self.offsets[item + 1] - self.offsets[item]

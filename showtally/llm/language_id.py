@@ -16,6 +16,7 @@ import regex
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from showtally.llm import kneser_ney
 from showtally.llm.arrays import byte_lengths, offsets_of, portions, run_heads
@@ -38,6 +39,8 @@ FINDINGS = pa.schema(
     }
 )
 
+_COUNTS = pa.schema({"lang": pa.string(), "gram": pa.binary(), "uses": pa.int64()})
+
 # Of a language's sampled documents, every fifth calibrates its limit and the others are counted.
 _CALIBRATION_EVERY = 5
 _FEWEST_TO_CALIBRATE = 3
@@ -82,7 +85,7 @@ def train_language_models(
     kinds = _character_kinds()
     sample = _sample(labelled, text_col, lang_col, documents_per_language)
     partial = sample.where(~F.col("calibrates")).mapInArrow(
-        lambda batches: _count_grams(batches, order, kinds), "lang string, gram binary, uses long"
+        lambda batches: _count_grams(batches, order, kinds), from_arrow_schema(_COUNTS)
     )
     totals = partial.groupBy("lang", "gram").agg(F.sum("uses").alias("uses"))
     counts = top_per_group(totals, ["lang"], [F.desc("uses"), "gram"], grams_per_language, "rank").toArrow()
@@ -186,7 +189,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int, kinds: np.ndarra
                 for distinct, numbers, _ in _grams(texts[part], order, kinds):
                     uses = np.bincount(numbers, minlength=len(distinct))
                     grams = pa.array([gram.tobytes() for gram in distinct[uses > 0]], pa.binary())
-                    yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams, "uses": uses[uses > 0]})
+                    yield pa.record_batch([pa.repeat(language, len(grams)), grams, uses[uses > 0]], _COUNTS)
 
 
 def _identify(texts: pa.Array, models: LanguageModels, kinds: np.ndarray) -> dict[str, np.ndarray | pa.Array]:

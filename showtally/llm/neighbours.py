@@ -123,7 +123,7 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    rows = vectors.select(F.col(id_col).cast("long"), F.col(vector_col).cast("array<double>")).toDF("id", "vector")
     finite = F.forall("vector", lambda component: F.abs(component) < math.inf)
     return rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda component: component != 0))
 

@@ -76,7 +76,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's predicted language, from models that have not seen the ``held_out`` quarter."""
-    docs = read_table(spark, folder, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read_table(spark, folder, "documents").withColumn("held_out", held_out)
     predicted = identify_language(docs, train_language_models(docs.where(~F.col("held_out"))))
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "rejected", "cross_entropy")
 

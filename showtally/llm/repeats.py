@@ -28,7 +28,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from showtally.llm.arrays import find_sorted, joined_bytes, list_array, merge_spans, offsets_of, ranges, run_heads, scramble
+from showtally.llm.arrays import (
+    find_sorted,
+    joined_bytes,
+    list_array,
+    merge_spans,
+    offsets_of,
+    ranges,
+    run_heads,
+    scramble,
+)
 from showtally.llm.burrows_wheeler import window_classes
 from showtally.llm.frames import parts_for
 from showtally.operators.tuning import shuffle_width
@@ -69,7 +78,11 @@ class Sizes:
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = MIN_LENGTH, id_col: str = "doc_id", text_col: str = "text", sizes: Sizes = Sizes()
+    docs: DataFrame,
+    min_length: int = MIN_LENGTH,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    sizes: Sizes = Sizes(),
 ) -> DataFrame:
     """Each row's ``doc_id``, ``n_bytes``, removed ``spans`` (maximal, in bytes, end exclusive) and ``kept`` bytes.
 
@@ -95,6 +108,9 @@ def remove_repeats(
     def cut(table: pa.Table, replies: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_Block(table, min_length).cut_passages(replies), _PASSAGES)
 
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _search(batches, min_length, sizes.shard)
+
     def remove(table: pa.Table, removals: pa.Table) -> pa.Table:
         return _Block(table, min_length).without(removals["start"].to_numpy(), removals["end"].to_numpy())
 
@@ -102,7 +118,7 @@ def remove_repeats(
     routes = anchors.groupBy("bucket").applyInArrow(assign, "block long, packed binary")
     passages = blocks.cogroup(routes.groupBy("block")).applyInArrow(cut, from_arrow_schema(_PASSAGES))
     shards = passages.repartition(width, "route").sortWithinPartitions("route", "rank")
-    removals = shards.mapInArrow(lambda batches: _search(batches, min_length, sizes.shard), from_arrow_schema(_REMOVALS))
+    removals = shards.mapInArrow(search, from_arrow_schema(_REMOVALS))
     return blocks.cogroup(removals.groupBy("block")).applyInArrow(remove, from_arrow_schema(_RESULT))
 
 
@@ -203,8 +219,8 @@ class _Block:
         own = self.offsets[documents]
         spans = pa.StructArray.from_arrays([pa.array(starts - own), pa.array(ends - own)], type=_SPAN)
         texts = pa.Array.from_buffers(pa.large_binary(), count, [None, *map(pa.py_buffer, (kept_offsets, kept))])
-        columns = [self.doc_ids, np.diff(self.offsets), list_array(np.bincount(documents, minlength=count), spans), texts]
-        return pa.table(columns, schema=_RESULT)
+        span_lists = list_array(np.bincount(documents, minlength=count), spans)
+        return pa.table([self.doc_ids, np.diff(self.offsets), span_lists, texts], schema=_RESULT)
 
 
 def _anchors(data: np.ndarray, length: int) -> np.ndarray:
@@ -282,8 +298,8 @@ def _search_shard(known: dict[bytes, tuple[int, int]], waiting: list[tuple], len
 
     number_of = dict(zip(known, range(len(known))))
     passages, ranks, blocks, starts = zip(*waiting)
-    copies = list(map(len, starts))
-    numbers, ranks, blocks = (np.repeat(each, copies) for each in ([number_of[text] for text in passages], ranks, blocks))
+    numbers, copies = [number_of[passage] for passage in passages], list(map(len, starts))
+    numbers, ranks, blocks = (np.repeat(each, copies) for each in (numbers, ranks, blocks))
     places = ranges(offsets[numbers], windows[numbers])
     copy = np.repeat(np.arange(len(numbers)), windows[numbers])
     lost = lowest[classes[places]] < ranks[copy]

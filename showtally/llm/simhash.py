@@ -135,7 +135,8 @@ def _tiles(distinct: DataFrame, radius: int, tile_size: int, section_size: int)
         "fingerprint", F.explode(F.array(*dealings)).alias("section"), F.bit_count("fingerprint").alias("ones")
     )
     sizes = dealt.groupBy("section", "ones").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    tiled = dealt.join(splittable(sizes), ["section", "ones"]).withColumn("tile", F.pmod(F.hash("fingerprint"), "tiles"))
+    tile = F.pmod(F.hash("fingerprint"), "tiles")
+    tiled = dealt.join(splittable(sizes), ["section", "ones"]).withColumn("tile", tile)
     members = F.collect_list("fingerprint").alias("members")
     return materialize(tiled.groupBy("section", "ones", "tiles", "tile").agg(members), "tiles")
 

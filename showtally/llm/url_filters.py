@@ -55,7 +55,7 @@ def validity_intervals(entries: DataFrame, period_days: int = PERIOD_DAYS) -> Da
     # The next change is sought within the period first, so that no window holds the whole history of a rule.
     keyed = changes.withColumns({"entry": F.struct("list_name", "rule"), "period": _period("valid_from", period_days)})
     openings = keyed.groupBy("entry", "period").agg(F.min("valid_from").alias("first"))
-    later = openings.select("entry", "period", F.lead("first").over(Window.partitionBy("entry").orderBy("period")).alias("later"))
+    later = openings.withColumn("later", F.lead("first").over(Window.partitionBy("entry").orderBy("period")))
     sooner = F.lead("valid_from").over(Window.partitionBy("entry", "period").orderBy("valid_from"))
     closed = keyed.join(later, ["entry", "period"]).withColumn("valid_to", F.coalesce(sooner, "later"))
     return closed.where(F.col("action") != "remove").select("list_name", "rule", "action", "valid_from", "valid_to")
@@ -84,8 +84,8 @@ def filter_captures(
     rows = _with_parts(captures.select(F.struct("*").alias("row"), F.col(url_col).alias("url"), time.alias("time")))
 
     place = ["host", "path", "query", "time"]
-    probes = rows.select(*place).dropna().distinct()
-    probes = probes.select("*", F.explode(_rules_for(deepest)).alias("rule"), _period("time", period_days).alias("period"))
+    probes = rows.select(*place).dropna().distinct().withColumn("period", _period("time", period_days))
+    probes = probes.withColumn("rule", F.explode(_rules_for(deepest)))
     in_force = (F.col("valid_from") <= F.col("time")) & F.coalesce(F.col("time") < F.col("valid_to"), F.lit(True))
     matches = probes.join(_by_period(intervals, rows, period_days), ["rule", "period"]).where(in_force)
 
@@ -125,9 +125,13 @@ def _rules_for(deepest: int) -> Column:
     host, path = F.col("host"), F.col("path")
     labels = F.sequence(F.lit(1), F.regexp_count(host, F.lit(r"\.")) + 1)
     segments = F.sequence(F.lit(1), F.least(F.regexp_count(path, F.lit("/")), F.lit(deepest)) + 1)
+
+    def part(text: Column, separator: str, count: Column) -> Column:
+        return F.call_function("substring_index", text, F.lit(separator), count)
+
     return F.concat(
-        F.transform(labels, lambda count: F.concat(F.lit("domain:"), F.call_function("substring_index", host, F.lit("."), -count))),
-        F.transform(segments, lambda count: F.concat(F.lit("path:"), host, F.call_function("substring_index", path, F.lit("/"), count))),
+        F.transform(labels, lambda count: F.concat(F.lit("domain:"), part(host, ".", -count))),
+        F.transform(segments, lambda count: F.concat(F.lit("path:"), host, part(path, "/", count))),
         F.array(F.concat(F.lit("host:"), host), F.concat(F.lit("url:"), host, path, "query")),
     )
 
