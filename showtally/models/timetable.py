@@ -5,12 +5,13 @@ that has its format. Among such timetables the plan has the highest expected rev
 tickets sold for any slot whose film changes.
 
 A watchlisted film is never left outside allowed hours. Where no other film can take over such a slot, a
-screening is cancelled, and one of the chain's top films only if there is no other to cancel.
+screening is cancelled, and so are all but one of the films entered for one slot. One of the chain's top films is
+cancelled only if there is no other to cancel. These are the only screenings that a film loses.
 """
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from showtally.functions.predicates import present
@@ -27,15 +28,12 @@ from showtally.scratch import materialize
 # What a change must gain, over its refunds, to be worth the trouble.
 CHANGE_COST = 20.0
 
-# A cinema with more slots of one format than this is planned in parts of about this size.
-SLOTS_PER_PART = 96
-
 # A cinema's revenue per seat is drawn towards the chain's as if that had been seen on this many more seats.
 _PRIOR_SEATS = 1000
 
-# Parts are handed to Python in bundles of about this many slots, since each call has a cost of its own.
+# Whole pools are handed to Python in bundles of about this many slots, since each call has a cost of its own.
 _SLOTS_PER_CALL = 500
-_PART = ("pos_cinema", "pool", "part")
+_POOL = ["pos_cinema", "pool"]
 
 
 def value_slots(
@@ -46,18 +44,19 @@ def value_slots(
     aliases: DataFrame,
     watchlist: DataFrame,
 ) -> DataFrame:
-    """One row per slot of the day, with what ``plan_timetable`` needs to know about it and its film.
+    """One row per slot of the day and film entered for it, with what ``plan_timetable`` needs to know about both.
 
     A film in a slot is expected to earn the film's ``appeal`` times the slot's ``potential``. The potential is
     the hall's seats at the cinema's ``past`` revenue per seat in that part of the day. The appeal is such that
     the film's present slots earn what is ``predicted`` for it; without a forecast it is the film's appeal
-    elsewhere, or else 1. Of several screenings entered for one slot, the best-selling one stands for it.
+    elsewhere, or else 1. What is ``sold`` adds up over all entries of a film for one slot.
     """
     entered = with_film(screenings.where(present(*SLOT)), aliases)
     sold = F.greatest(F.col("bo").cast("double"), F.lit(0.0)).alias("sold")
     seats = F.greatest("seats", F.lit(0)).alias("seats")
-    best = F.max(F.struct(sold, "film", title_format("film_raw").alias("format"), seats))
-    slots = entered.groupBy(*SLOT).agg(best.alias("best")).select(*SLOT, "best.*")
+    best = F.max(F.struct(sold, title_format("film_raw").alias("format"), seats))
+    setting = [best[name].alias(name) for name in ("format", "seats")]
+    slots = entered.groupBy(*SLOT, "film").agg(F.sum(sold).alias("sold"), *setting)
     slots = materialize(enrich_venue(_with_potential(slots, past), venues, ["cinema"]), "slots")
 
     held = slots.groupBy("cinema", "film").agg(F.sum("potential").alias("potential"))
@@ -68,7 +67,7 @@ def value_slots(
     return (
         flag_watchlisted(slots, watchlist)
         .join(splittable(here), ["cinema", "film"], "left")
-        .join(anywhere, "film", "left")
+        .join(splittable(anywhere), "film", "left")
         .join(leaders, "film", "left")
         .select(
             *SLOT,
@@ -105,75 +104,90 @@ def _with_potential(slots: DataFrame, past: DataFrame) -> DataFrame:
     )
 
 
-def plan_timetable(
-    slots: DataFrame, change_cost: float = CHANGE_COST, slots_per_part: int = SLOTS_PER_PART
-) -> DataFrame:
-    """Each valued slot with its ``planned_film``, the ``action`` (keep, change or cancel) and the revenue at stake."""
+def plan_timetable(slots: DataFrame, change_cost: float = CHANGE_COST) -> DataFrame:
+    """Each valued row with its ``planned_film``, the ``action`` (keep, change or cancel) and the revenue at stake.
+
+    The ``reason`` of a cancellation is ``off_hours`` or ``double_booked``.
+    """
     # Films change places within a pool. One of unknown format keeps its hall, and an untitled screening its slot.
     pool = F.when(present("film"), F.coalesce("format", F.concat(F.lit("hall "), "hall"))).otherwise("untitled")
-    pooled = materialize(slots.withColumn("pool", pool), "pools")
-    parts = pooled.groupBy("pos_cinema", "pool").agg(F.ceil(F.count("*") / slots_per_part).alias("parts"))
-    part_no = F.pmod(F.xxhash64("hall", "session_ts"), "parts")
-    parted = pooled.join(splittable(parts), ["pos_cinema", "pool"]).withColumn("part", part_no)
+    banned = F.col("watchlisted") & ~F.col("in_hours")
+    claims = Window.partitionBy(*SLOT).orderBy(banned, F.desc("top_film"), F.desc("sold"), F.asc_nulls_last("film"))
+    pooled = materialize(slots.withColumns({"pool": pool, "displaced": F.row_number().over(claims) > 1}), "pools")
 
     bundles = pooled.count() // _SLOTS_PER_CALL + shuffle_width(slots)
-    bundled = parted.withColumn("bundle", F.pmod(F.xxhash64(*_PART), F.lit(bundles)))
+    bundled = pooled.where(~F.col("displaced")).withColumn("bundle", F.pmod(F.xxhash64(*_POOL), F.lit(bundles)))
     moved = _move_films(bundled.repartition(shuffle_width(slots), "bundle"), change_cost)
 
-    cancelled = F.col("planned_watchlisted") & ~F.col("in_hours")
+    off_hours = F.col("planned_watchlisted") & ~F.col("in_hours")
+    reason = F.when(F.col("displaced"), "double_booked").when(off_hours, "off_hours")
+    cancelled = reason.isNotNull()
     kept = ~cancelled & F.col("planned_film").eqNullSafe(F.col("film"))
-    return moved.select(
+    return moved.unionByName(pooled.where("displaced"), allowMissingColumns=True).select(
         *SLOT,
         "format",
         "film",
         F.when(~cancelled, F.col("planned_film")).alias("planned_film"),
         F.when(cancelled, "cancel").when(kept, "keep").otherwise("change").alias("action"),
-        (F.col("appeal") * F.col("potential")).alias("current_bo"),
+        reason.alias("reason"),
+        F.when(F.col("displaced"), 0.0).otherwise(F.col("appeal") * F.col("potential")).alias("current_bo"),
         F.when(cancelled, 0.0).otherwise(F.col("planned_appeal") * F.col("potential")).alias("planned_bo"),
         F.when(kept, 0.0).otherwise(F.col("sold")).alias("refund_bo"),
     )
 
 
 def _move_films(bundled: DataFrame, change_cost: float) -> DataFrame:
-    """Give each slot the ``planned_`` columns of the film that it gets in its part's best assignment."""
+    """Give each slot the ``planned_`` columns of the film that it gets in its pool's best arrangement.
+
+    A pool may have thousands of slots but has few films, so it is solved as a transportation problem between them.
+    """
     planned = {f"planned_{name}": name for name in ("film", "appeal", "watchlisted")}
 
     # These three are self-contained, so that they are sent by value and executors need no copy of this package.
-    def cheapest_assignment(cost: np.ndarray) -> np.ndarray:
-        """For each column its row, such that the total cost is least (the Hungarian method)."""
-        size = len(cost)
-        row_of, row_price, column_price = np.full(size + 1, -1), np.zeros(size), np.zeros(size + 1)
-        for row in range(size):
-            row_of[size], column = row, size
-            slack, came_from, reached = np.full(size, np.inf), np.zeros(size, int), np.zeros(size + 1, bool)
-            while row_of[column] >= 0:
-                reached[column] = True
-                reduced = cost[row_of[column]] - row_price[row_of[column]] - column_price[:size]
-                shorter = ~reached[:size] & (reduced < slack)
-                slack[shorter], came_from[shorter] = reduced[shorter], column
-                column = np.where(reached[:size], np.inf, slack).argmin()
-                row_price[row_of[reached]] += slack[column]
-                column_price[reached] -= slack[column]
-                slack -= slack[column]
-            while column != size:
-                row_of[column], column = row_of[came_from[column]], came_from[column]
-        return row_of[:size]
-
-    def costs(part: dict[str, np.ndarray]) -> np.ndarray:
-        """What it costs to put the film of each slot, by row, into each slot, by column."""
-        banned = part["watchlisted"][:, None] & ~part["in_hours"]
-        disturbed = banned | (part["film"][:, None] != part["film"])
-        gain = np.outer(part["appeal"], part["potential"]) * ~banned - disturbed * (part["sold"] + change_cost)
+    def cheapest_transport(cost: np.ndarray, supply: np.ndarray) -> np.ndarray:
+        """For each slot, by row, its film, by column, such that every film gets its ``supply`` at the least cost.
+
+        Slots are added one by one, each along the shortest chain of films that pass a slot on to the next.
+        """
+        films = np.arange(len(supply))
+        film_of, room, price = np.full(len(cost), -1), supply.copy(), np.zeros(len(films))
+        # What it costs at least to pass a slot from one film to another, and which slot that is.
+        passing, passed = np.full((len(films), len(films)), np.inf), np.zeros((len(films), len(films)), int)
+        for slot, own_cost in enumerate(cost):
+            distance, came_from, settled = own_cost + price, np.full(len(films), -1), np.zeros(len(films), bool)
+            while not room[film := np.where(settled, np.inf, distance).argmin()]:
+                settled[film] = True
+                onward = distance[film] - price[film] + passing[film] + price
+                shorter = ~settled & (onward < distance)
+                distance[shorter], came_from[shorter] = onward[shorter], film
+            price[settled] += distance[film] - distance[settled]
+            room[film] -= 1
+            while film >= 0:
+                giver = came_from[film]
+                film_of[slot if giver < 0 else passed[giver, film]] = film
+                held = np.flatnonzero(film_of == film)
+                steps = cost[held] - cost[held, film, None]
+                passing[film], passed[film], film = steps.min(axis=0), held[steps.argmin(axis=0)], giver
+        return film_of
+
+    def costs(pool: dict[str, np.ndarray], examples: np.ndarray) -> np.ndarray:
+        """What it costs to give each slot, by row, the film of each example slot, by column."""
+        banned = pool["watchlisted"][examples] & ~pool["in_hours"][:, None]
+        disturbed = banned | (pool["film"][examples] != pool["film"][:, None])
+        gain = np.outer(pool["potential"], pool["appeal"][examples]) * ~banned
+        gain -= disturbed * (pool["sold"][:, None] + change_cost)
         # No revenue outweighs a cancellation, and that of a top film counts twice.
         cancellation = len(gain) * (np.ptp(gain) + 1)
-        return banned * cancellation * (1 + part["top_film"][:, None]) - gain
+        return banned * cancellation * (1 + pool["top_film"][examples]) - gain
 
     def move(bundle: pd.DataFrame) -> pd.DataFrame:
-        bundle = bundle.sort_values(list(SLOT), ignore_index=True)
+        # The best slots go first, so that later ones seldom have to displace them.
+        bundle = bundle.sort_values(["potential", *SLOT], ascending=False, ignore_index=True)
         columns, source = {name: bundle[name].to_numpy() for name in bundle}, np.arange(len(bundle))
-        for members in bundle.groupby(list(_PART)).indices.values():
-            part = {name: values[members] for name, values in columns.items()}
-            source[members] = members[cheapest_assignment(costs(part))]
+        for members in bundle.groupby(_POOL).indices.values():
+            pool = {name: values[members] for name, values in columns.items()}
+            _, examples, supply = np.unique(pd.factorize(pool["film"])[0], return_index=True, return_counts=True)
+            source[members] = members[examples[cheapest_transport(costs(pool, examples), supply)]]
         return bundle.assign(**{new: columns[old][source] for new, old in planned.items()})
 
     result = bundled.withColumns({new: F.col(old) for new, old in planned.items()})

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from showtally.models.timetable import CHANGE_COST, plan_timetable
 from showtally.plans.learning.queries import plan_hall_schedule
-from tests.support import at, exact, to_pandas
+from tests.support import at, exact, export, rows, screening, to_pandas
 
 
 def slot(cinema: str, hour: int, film: str, appeal: float, potential: float, sold: float = 0.0, **others) -> dict:
@@ -65,12 +65,34 @@ def test_a_top_film_is_the_last_to_be_cancelled_and_formats_never_mix(spark):
     assert plan(spark, slots).planned_film.tolist() == ["Moon", "ListedTop", None]
 
 
-def test_a_huge_cinema_is_planned_in_parts_without_losing_a_screening(spark):
+def test_nothing_is_cancelled_while_any_slot_of_a_large_pool_can_take_the_film(spark):
+    films = {23: "Listed", 15: "Moon"}
+    planned = plan(
+        spark, [slot("P1", hour, film, 1, 100, hall=str(hall)) for hour, film in films.items() for hall in range(60)]
+    )
+    assert planned.planned_film.tolist() == ["Listed"] * 60 + ["Moon"] * 60
+
+
+def test_a_pool_of_thousands_of_slots_gives_the_best_slots_to_the_best_films(spark):
     rng = random.Random(10)
-    slots = [slot("P1", 12, f"F{hall % 9}", hall % 9, rng.uniform(0, 500), hall=str(hall)) for hall in range(300)]
-    planned = plan(spark, slots, slots_per_part=20)
+    slots = [slot("P1", 12, f"F{hall % 30}", hall % 30, rng.uniform(0, 500), hall=str(hall)) for hall in range(6000)]
+    planned = plan(spark, slots, change_cost=0)
+    appeals, potentials = (sorted(each[name] for each in slots) for name in ("appeal", "potential"))
     assert sorted(planned.planned_film) == sorted(each["film"] for each in slots)
-    assert planned.planned_bo.sum() > 1.2 * planned.current_bo.sum()
+    assert planned.planned_bo.sum() == pytest.approx(sum(map(float.__mul__, appeals, potentials)), rel=1e-12)
+
+
+def test_every_film_of_a_double_booked_slot_has_a_row_and_its_refund(chain):
+    evening = [("Moon", 100), ("Moon", 150), ("Star", 200), ("Tide", 30), ("Tide", 40), (None, 5)]
+    chain.land(
+        screenings=export(1, "12:00", *[screening(film=film, start=at(2, "20:00"), bo=bo) for film, bo in evening])
+    )
+    assert rows(chain.run(plan_hall_schedule), "film", "planned_film", "action", "reason", "refund_bo") == [
+        (None, None, "cancel", "double_booked", 5),
+        ("Moon", "Moon", "keep", None, 0),
+        ("Star", None, "cancel", "double_booked", 200),
+        ("Tide", None, "cancel", "double_booked", 70),
+    ]
 
 
 @pytest.mark.parametrize("tables", ["sample", "messy"])
@@ -79,6 +101,9 @@ def test_tomorrows_plan_keeps_slots_formats_and_watchlist_hours(spark, samples,
     planned = to_pandas(plan_hall_schedule(spark, folder))
     tomorrow = "is_newest AND active AND op_date = today + 1"
     slots = exact(f"SELECT DISTINCT pos_cinema, hall, session_ts FROM screening WHERE {tomorrow}", folder).dropna()
+    entered = exact(f"SELECT DISTINCT pos_cinema, hall, session_ts, film FROM screening WHERE {tomorrow}", folder)
+    assert len(planned) == len(entered.merge(slots)) == len(planned.merge(entered))
+    planned = planned[planned.reason != "double_booked"].copy()
     assert len(planned) == len(slots) == len(planned.merge(slots)) > 0
     assert (planned[planned.film.isna()].action == "keep").all()
 
