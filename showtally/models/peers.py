@@ -4,10 +4,15 @@ Several times over, the cinemas are put in an order that brings similar ones tog
 and the order is cut into blocks of a fixed size. Neighbours are sought only within blocks, so the work grows
 linearly and a crowd of identical cinemas merely fills more blocks. Similarities are exact; the choice of
 neighbours is approximate.
+
+A larger chain needs more orders, so their number is not fixed. A bounded sample of cinemas is compared with all
+others, and orders are added until the sample's neighbours are nearly as similar as its true nearest.
 """
 
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -15,45 +20,76 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showtally.operators.paging import number_rows, top_per_group
+from showtally.operators.screenings import total
+from showtally.operators.tuning import shuffle_width
 from showtally.scratch import materialize
 
+# The search ends when the neighbours of the AUDITED cinemas have this share of their true nearest's similarity.
+QUALITY = 0.99
+AUDITED = 500
+
 # A cinema's place in an order is a number of _DIGITS digits. Each digit says which of _CHOICES random directions
 # its profile points along most.
 _CHOICES = 8
 _DIGITS = 16
+_ORDERS_PER_ROUND = 8
 
 # The last digits of a cosine depend on the order of summation, and must not decide ties.
 _DECIMALS = 12
 
+_PAIRS = "pos_cinema string, peer string, similarity double"
+
+
+class _TaskFunctions(NamedTuple):
+    place: Callable[[Iterator[pd.DataFrame], int], Iterator[pd.DataFrame]]
+    compare: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]
+
 
-def nearest_cinemas(weights: DataFrame, peers: int = 5, orders: int = 8, block_size: int = 256) -> DataFrame:
+def nearest_cinemas(weights: DataFrame, peers: int = 5, quality: float = QUALITY, block_size: int = 256) -> DataFrame:
     """For each cinema, its ``peers`` most similar others with their ``peer_rank`` and ``similarity``.
 
-    ``weights`` has one ``weight`` per ``pos_cinema`` and ``film``. More ``orders`` or a larger ``block_size``
-    find the true neighbours more often, at a proportional cost.
+    ``weights`` has one ``weight`` per ``pos_cinema`` and ``film``. The mean similarity is, as measured on the
+    sample, at least the share ``quality`` of that of the true nearest, whatever the size of the chain.
     """
-    if block_size <= peers:
-        raise ValueError(f"A block of {block_size} cinemas cannot supply {peers} peers each.")
-    place, search = _task_functions(peers, orders, block_size)
-    placed = "pos_cinema string, films array<string>, weights array<double>, places array<long>"
-    profiles = materialize(_profiles(weights).mapInPandas(place, placed), "profiles")
-    cinemas = profiles.count()
-
-    places = profiles.select("pos_cinema", F.posexplode("places").alias("order_no", "place"))
+    if block_size <= peers or not 0 < quality < 1:
+        raise ValueError(f"Blocks of {block_size} cinemas cannot supply {peers} peers each at a quality of {quality}.")
+    tasks = _task_functions(peers, block_size)
+    profiles = materialize(_profiles(weights), "profiles")
+    sample = profiles.orderBy(F.xxhash64("pos_cinema"), "pos_cinema").limit(AUDITED)
+    audited, compare = sample.toArrow().to_pandas(), tasks.compare
+
+    def nearest(pairs: DataFrame) -> DataFrame:
+        distinct = pairs.groupBy("pos_cinema", "peer").agg(F.max("similarity").alias("similarity"))
+        return top_per_group(distinct, ["pos_cinema"], [F.desc("similarity"), "peer"], peers, "peer_rank")
+
+    def audit(neighbours: DataFrame) -> float:
+        return neighbours.join(sample, "pos_cinema", "left_semi").agg(total("similarity")).first()[0]
+
+    with_all = profiles.mapInPandas(lambda batches: (compare(audited, batch) for batch in batches), _PAIRS)
+    attainable, found = audit(nearest(with_all)), with_all.limit(0)
+    for round_no in count():
+        pairs = _pairs_in_blocks(profiles, tasks, round_no, block_size)
+        found = materialize(nearest(pairs.union(found.drop("peer_rank"))), "peers")
+        if attainable - audit(found) <= (1 - quality) * abs(attainable) + 1e-6:
+            return found.select("pos_cinema", "peer_rank", "peer", "similarity")
+
+
+def _pairs_in_blocks(profiles: DataFrame, tasks: _TaskFunctions, round_no: int, block_size: int) -> DataFrame:
+    """Each cinema's best few neighbours in its block of each of this round's orders."""
+    (place, compare), cinemas = tasks, profiles.count()
+    placed = profiles.mapInPandas(lambda batches: place(batches, round_no), "pos_cinema string, places array<long>")
+    places = placed.select("pos_cinema", F.posexplode("places").alias("order_no", "place"))
     ordered = number_rows(places, ["order_no", "place", "pos_cinema"])
     ahead = F.col("position") - 1 - F.col("order_no").cast("long") * cinemas
     # The last block of an order takes in the remainder, so that no block is short of cinemas.
     block = F.least(F.floor(ahead / block_size), F.lit(max(cinemas // block_size - 1, 0)))
-    found = (
+    return (
         ordered.select("order_no", block.alias("block"), "pos_cinema")
-        .join(profiles.drop("places"), "pos_cinema")
+        .join(profiles, "pos_cinema")
+        .repartition(shuffle_width(profiles), "order_no", "block")
         .groupBy("order_no", "block")
-        .applyInPandas(search, "pos_cinema string, peer string, similarity double")
-        .groupBy("pos_cinema", "peer")
-        .agg(F.max("similarity").alias("similarity"))
+        .applyInPandas(lambda members: compare(members, members), _PAIRS)
     )
-    nearest = top_per_group(found, ["pos_cinema"], [F.desc("similarity"), "peer"], peers, "peer_rank")
-    return nearest.select("pos_cinema", "peer_rank", "peer", "similarity")
 
 
 def _profiles(weights: DataFrame) -> DataFrame:
@@ -63,7 +99,7 @@ def _profiles(weights: DataFrame) -> DataFrame:
     return gathered.selectExpr("pos_cinema", "entries.film AS films", "entries.weight AS weights")
 
 
-def _task_functions(peers: int, orders: int, block_size: int) -> tuple[Callable, Callable]:
+def _task_functions(peers: int, block_size: int) -> _TaskFunctions:
     """What runs in the tasks. Nested functions are sent by value, so executors need no copy of this package."""
 
     def unit_rows(profiles: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -74,30 +110,32 @@ def _task_functions(peers: int, orders: int, block_size: int) -> tuple[Callable,
         matrix[rows, columns] = np.concatenate(profiles["weights"].to_numpy())
         return matrix / np.linalg.norm(matrix, axis=1, keepdims=True), films
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Add each cinema's place in each order. A film's name seeds its directions, so all tasks agree on them."""
-        shape = (orders, _DIGITS, _CHOICES)
+    def place(batches: Iterator[pd.DataFrame], round_no: int) -> Iterator[pd.DataFrame]:
+        """Each cinema's place in each order. A film's name seeds its directions, so all tasks agree on them."""
+        shape = (_ORDERS_PER_ROUND, _DIGITS, _CHOICES)
         for batch in batches:
             for start in range(0, len(batch), block_size):
                 profiles = batch[start : start + block_size]
                 matrix, films = unit_rows(profiles)
-                directions = [np.random.default_rng(zlib.crc32(film.encode())).normal(size=shape) for film in films]
+                seeds = ([zlib.crc32(film.encode()), round_no] for film in films)
+                directions = [np.random.default_rng(seed).normal(size=shape) for seed in seeds]
                 digits = np.tensordot(matrix, directions, axes=1).argmax(axis=-1)
-                yield profiles.assign(places=list(digits @ _CHOICES ** np.arange(_DIGITS)))
-
-    def search(block: pd.DataFrame) -> pd.DataFrame:
-        """Each cinema's best few neighbours in its block."""
-        block = block.sort_values("pos_cinema")
-        names, (matrix, _) = block["pos_cinema"].to_numpy(), unit_rows(block)
-        cosines = np.around(matrix @ matrix.T, _DECIMALS)
-        np.fill_diagonal(cosines, -np.inf)
-        best = np.argsort(-cosines, axis=1, kind="stable")[:, : min(peers, len(block) - 1)]
-        return pd.DataFrame(
-            {
-                "pos_cinema": np.repeat(names, best.shape[1]),
-                "peer": names[best.ravel()],
-                "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
-            }
-        )
-
-    return place, search
+                yield profiles[["pos_cinema"]].assign(places=list(digits @ _CHOICES ** np.arange(_DIGITS)))
+
+    def compare(cinemas: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        """Each cinema's best few neighbours among the others; ties go to the first name."""
+        others = others.sort_values("pos_cinema")
+        names, other_names = cinemas["pos_cinema"].to_numpy(), pd.Index(others["pos_cinema"])
+        matrix, _ = unit_rows(pd.concat([cinemas, others]))
+        # One more column takes the mark of each cinema that is not itself among the others.
+        cosines = np.pad(np.around(matrix[: len(names)] @ matrix[len(names) :].T, _DECIMALS), ((0, 0), (0, 1)))
+        rows, best, similarities = np.arange(len(names)), [], []
+        cosines[:, -1] = cosines[rows, other_names.get_indexer(names)] = -np.inf
+        for _ in range(peers):
+            best.append(cosines.argmax(axis=1))
+            similarities.append(cosines[rows, best[-1]])
+            cosines[rows, best[-1]] = -np.inf
+        pairs = pd.DataFrame({"pos_cinema": np.tile(names, peers), "peer": other_names[np.ravel(best)]})
+        return pairs.assign(similarity=np.ravel(similarities))[np.isfinite(similarities).ravel()]
+
+    return _TaskFunctions(place, compare)

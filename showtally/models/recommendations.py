@@ -2,17 +2,22 @@
 
 A film's revenue per seat at a cinema is taken to be its chain-wide revenue per seat, times the cinema's pull,
 times the cinema's taste for it. Taste is what the first two leave unexplained. For a film that the cinema
-lacks, it is borrowed from the cinemas whose taste in other films is most alike.
+lacks, it is borrowed from the cinemas whose taste in other films is most alike. Where too few of those have
+shown the film, or the cinema has no history, the film's appeal in the whole chain stands in.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from showtally.functions.predicates import present
 from showtally.models.peers import nearest_cinemas
+from showtally.operators.coverage import missing_pairs
 from showtally.operators.paging import top_per_group
-from showtally.operators.screenings import total
-from showtally.operators.venues import GEO, operating_venues
+from showtally.operators.screenings import combine_measures, total
+from showtally.operators.tuning import splittable
+from showtally.operators.venues import GEO, enrich_venue, operating_venues
 from showtally.scratch import materialize
 
 PEERS = 20
@@ -24,24 +29,34 @@ MIN_SUPPORT = 0.25
 # Taste is drawn towards neutral as if this much more revenue, a few screenings' worth, had come as expected.
 _PRIOR_REVENUE = 3000.0
 
+# Without peers to vouch for it, a film counts as if this many more seats had stayed empty, which keeps flukes down.
+_PRIOR_SEATS = 2000
+
+# What an estimate rests on, the most trusted first.
+BASES = ("peers", "chain", "bookings")
+
 
 def _taste(earned: Column, expected: Column) -> Column:
     return (earned + _PRIOR_REVENUE) / (expected + _PRIOR_REVENUE)
 
 
+def _earning(film_sums: DataFrame) -> DataFrame:
+    earning = film_sums.where(present("pos_cinema", "film") & (F.col("seats") > 0) & (F.col("bo") >= 0))
+    return earning.withColumn("bo", F.col("bo").cast("double"))
+
+
 def expected_revenue(film_sums: DataFrame, peers: int = PEERS) -> DataFrame:
     """For each cinema and each film that one of its peers has shown, the ``expected_bo`` of one screening.
 
     ``film_sums`` holds ``MEASURES`` of past screenings per ``pos_cinema`` and film. ``peer_lift`` is how much
     better than expected the film did at the ``peers_showing`` it, out of the cinema's ``peers``.
     """
-    earning = film_sums.where(present("pos_cinema", "film") & (F.col("seats") > 0) & (F.col("bo") >= 0))
-    sales = materialize(earning.withColumn("bo", F.col("bo").cast("double")), "sales")
+    sales = materialize(_earning(film_sums), "sales")
     appeal = sales.groupBy("film").agg((F.sum("bo") / F.sum("seats")).alias("appeal")).where(F.col("appeal") > 0)
 
     cinema = Window.partitionBy("pos_cinema")
     at_chain_pace = F.col("seats") * F.col("appeal")
-    explained = sales.join(appeal, "film").withColumns(
+    explained = sales.join(splittable(appeal), "film").withColumns(
         {
             "pull": F.sum("bo").over(cinema) / F.sum(at_chain_pace).over(cinema),
             "hall_seats": F.sum("seats").over(cinema) / F.sum("session").over(cinema),
@@ -72,15 +87,44 @@ def expected_revenue(film_sums: DataFrame, peers: int = PEERS) -> DataFrame:
 def recommend_missing_films(
     film_sums: DataFrame, scheduled: DataFrame, venues: DataFrame, limit: int = RECOMMENDATIONS
 ) -> DataFrame:
-    """Each operating cinema's most promising films among those that others have ``scheduled`` and it has not."""
-    programme = scheduled.select("pos_cinema", "film").distinct()
-    candidates = (
-        expected_revenue(film_sums)
-        .where(F.col("peers_showing") >= MIN_SUPPORT * F.col("peers"))
-        .join(programme.select("film").distinct(), "film", "left_semi")
-        .join(programme, ["pos_cinema", "film"], "left_anti")
-    )
-    best = top_per_group(candidates, ["pos_cinema"], [F.desc("expected_bo"), "film"], limit, "film_rank")
-    return best.join(operating_venues(venues), "pos_cinema").select(
-        "pos_cinema", *GEO, "film_rank", "film", "expected_bo", "peer_lift", "peers_showing"
+    """For each operating venue, the most promising films that others have ``scheduled`` and its cinema has not.
+
+    Feed names with one cinema name are one cinema, with one history, one programme and the same advice. Films rank
+    by their ``basis`` in ``BASES``, then by ``expected_bo``. One that was never shown has no estimate, and ranks by
+    the number of cinemas that have booked it.
+    """
+    history = combine_measures(_by_cinema(film_sums, venues), ["cinema", "film"])
+    history = materialize(_earning(history.withColumnRenamed("cinema", "pos_cinema")), "history")
+    # The week's programme is compared as if it were that of one date.
+    week = {"op_date": F.lit(date.max)}
+    programme = _by_cinema(scheduled.select("pos_cinema", "film").distinct(), venues).select("cinema", "film").dropna()
+    programme = materialize(programme.distinct().withColumns(week), "programme")
+    advised = operating_venues(venues).withColumn("identity", _identity())
+    cinemas = advised.withColumns({**dict.fromkeys(GEO, F.lit("")), "cinema": F.col("identity")})
+
+    appeal = history.groupBy("film").agg((F.sum("bo") / (F.sum("seats") + _PRIOR_SEATS)).alias("appeal"))
+    on_offer = programme.groupBy(*week, "film").agg(F.count("*").alias("bookings")).join(appeal, "film", "left")
+    lacking = missing_pairs(cinemas, on_offer, programme, [date.max]).withColumnRenamed("cinema", "pos_cinema")
+    borrowed = expected_revenue(history).where(F.col("peers_showing") >= MIN_SUPPORT * F.col("peers"))
+    hall_seats = (F.sum("seats") / F.sum("session")).alias("hall_seats")
+    usual_hall = F.lit(history.agg(hall_seats).first()[0]).cast("double")
+    estimated = (
+        lacking.join(history.groupBy("pos_cinema").agg(hall_seats), "pos_cinema", "left")
+        .join(borrowed, ["pos_cinema", "film"], "left")
+        .withColumn("trust", F.when(present("expected_bo"), 0).when(present("appeal"), 1).otherwise(2))
+        .withColumn("expected_bo", F.coalesce("expected_bo", F.coalesce("hall_seats", usual_hall) * F.col("appeal")))
     )
+    order = ["trust", F.desc("expected_bo"), F.desc("bookings"), "film"]
+    advice = ["film_rank", "film", "basis", "expected_bo", "peer_lift", "peers_showing"]
+    best = top_per_group(estimated, ["pos_cinema"], order, limit, "film_rank")
+    best = best.withColumns({"basis": F.lit(list(BASES))[F.col("trust")], "identity": F.col("pos_cinema")})
+    return advised.join(best.select("identity", *advice), "identity").select("pos_cinema", *GEO, *advice).distinct()
+
+
+def _identity() -> Column:
+    """A venue's cinema name, or else its feed name, marked so that the two kinds cannot meet."""
+    return F.coalesce(F.concat(F.lit("cinema "), "cinema"), F.concat(F.lit("feed "), "pos_cinema"))
+
+
+def _by_cinema(rows: DataFrame, venues: DataFrame) -> DataFrame:
+    return enrich_venue(rows, venues, ["cinema"]).withColumn("cinema", _identity())

@@ -15,7 +15,7 @@ DAYPARTS = {"morning": 6, "afternoon": 12, "evening": 18, "night": 22}
 SEGMENTS = 4
 
 # An unlucky start can leave a segment without members, and is then replaced by another.
-_ATTEMPTS = 5
+_ATTEMPTS = 20
 
 
 def daypart(moment: str) -> Column:
@@ -38,10 +38,13 @@ def cinema_segments(screenings: DataFrame, segments: int = SEGMENTS, seed: int =
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=list(DAYPARTS), outputCol="features").transform(profiles)
+    possible = profiles.select(*DAYPARTS).distinct().limit(segments).count()
     for attempt in range(_ATTEMPTS):
         model = KMeans(k=segments, seed=seed + attempt, initSteps=segments, maxIter=300, tol=1e-5).fit(points)
-        if all(model.summary.clusterSizes):
+        if sum(size > 0 for size in model.summary.clusterSizes) >= possible:
             break
+    else:
+        raise RuntimeError(f"{_ATTEMPTS} starts all left one of {possible} segments empty.")
 
     lateness = [centre @ list(DAYPARTS.values()) for centre in model.clusterCenters()]
     by_lateness = sorted(range(len(lateness)), key=lateness.__getitem__)

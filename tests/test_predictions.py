@@ -11,7 +11,7 @@ from showtally.models.empty_shows import empty_show_risk
 from showtally.models.recommendations import expected_revenue
 from showtally.operators.exports import Feed
 from showtally.plans.learning import queries as learning
-from tests.support import at, day, exact, export, rows, screening, to_pandas
+from tests.support import at, day, exact, export, rows, screening, to_pandas, venue
 
 SEEN_THE_DAY_BEFORE = "is_final AND snapshot_date IN (today - 2, today) AND op_date = snapshot_date + 1"
 
@@ -103,9 +103,44 @@ def test_peers_predict_hidden_revenue_better_than_pull_and_appeal_alone(spark, f
 
 def test_only_films_that_others_show_and_an_operating_cinema_lacks_are_recommended(spark, folder):
     found = to_pandas(learning.recommend_missing_films(spark, folder)).sort_values(["pos_cinema", "film_rank"])
-    coming = "SELECT pos_cinema, film FROM screening WHERE is_newest AND active AND op_date - today BETWEEN 1 AND 7"
-    scheduled, operating = exact(coming, folder), exact("SELECT pos_cinema FROM venue WHERE op_status = 1", folder)
-    assert found.merge(scheduled).empty and found.film.isin(scheduled.film).all()
-    assert found.pos_cinema.isin(operating.pos_cinema).all() and found.pos_cinema.nunique() >= 0.85 * len(operating)
+    coming = "FROM screening WHERE is_newest AND active AND op_date - today BETWEEN 1 AND 7"
+    for name in ("pos_cinema", "cinema"):
+        scheduled = exact(f"SELECT DISTINCT {name}, film {coming} AND {name} IS NOT NULL", folder)
+        assert found.merge(scheduled).empty
+    assert found.film.isin(exact(f"SELECT film {coming}", folder).film).all()
+    operating = exact("SELECT pos_cinema FROM venue WHERE op_status = 1", folder)
+    assert set(found.pos_cinema.dropna()) == set(operating.pos_cinema.dropna())
     for _, advice in found.groupby("pos_cinema"):
-        assert advice.film_rank.tolist() == [1, 2, 3] and advice.expected_bo.is_monotonic_decreasing
+        assert advice.film_rank.tolist() == [1, 2, 3]
+        assert advice.dropna(subset="expected_bo").groupby("basis").expected_bo.is_monotonic_decreasing.all()
+
+
+def test_two_feed_names_are_one_cinema_and_a_cinema_without_history_gets_the_chains_best(chain):
+    past = [
+        screening("P3", film, at(1, "20:00"), bo=bo) for film, bo in [("Moon", 2100), ("Star", 4200), ("Tide", 210)]
+    ]
+    booked = [("P1", "Moon"), ("P2", "Star"), *[("P3", film) for film in ("Moon", "Star", "Tide", "New")]]
+    chain.land(
+        venues=[
+            venue("P1", "Alpha"),
+            venue("P2", "Alpha"),
+            venue("P3", "Beta"),
+            venue("P4", None),
+            venue("P5", "Shut", status=0),
+        ],
+        screenings=export(1, "05:30", *past) + export(
+            2, "12:00", *[screening(*each, at(3, "20:00")) for each in booked]
+        ),
+    )
+    assert rows(
+        chain.run(learning.recommend_missing_films), "pos_cinema", "film_rank", "film", "basis", "expected_bo"
+    ) == [
+        *[
+            (name, *advice)
+            for name in ("P1", "P2")
+            for advice in [(1, "Tide", "chain", 10), (2, "New", "bookings", None)]
+        ],
+        ("P4", 1, "Star", "chain", 200),
+        ("P4", 2, "Moon", "chain", 100),
+        ("P4", 3, "Tide", "chain", 10),
+    ]
