@@ -8,13 +8,15 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
-from showtally.dates import DateRange
+from showtally.dates import ALL_DATES, DateRange
 from showtally.errors import InputError
 from showtally.jobs import coverage, cycle, feed_files, forecasts, history, presale, prices, replica, routines
+from showtally.jobs.database import refresh_database
 from showtally.operators.coverage import TOP_FILMS
 from showtally.plans.catalog import all_queries
+from showtally.schemas import DATE
 from showtally.session import build_session
-from showtally.sources.database import Database
+from showtally.sources.database import Database, Slice
 from showtally.sources.inputs import Inputs
 from showtally.sources.store import REPORTS, ReportStore
 from showtally.streaming import ingest, monitors, snapshots
@@ -25,6 +27,7 @@ STREAMS = {
     "shares": snapshots.follow_shares,
     "presale": snapshots.follow_presale,
     "status": snapshots.follow_status,
+    "reports": snapshots.follow_reports,
     "day-totals": monitors.follow_day_totals,
     "watchlist-alerts": monitors.follow_watchlist_alerts,
     "feed-coverage": monitors.follow_feed_coverage,
@@ -41,7 +44,8 @@ class Arguments(argparse.Namespace):
 
     @cached_property
     def inputs(self) -> Inputs:
-        return Inputs(self.spark, self.source)
+        lists = getattr(self, "lists_url", None)
+        return Inputs(self.spark, self.source, lists and Database(self.spark, lists))
 
 
 def _cycle(args: Arguments) -> None:
@@ -51,7 +55,7 @@ def _cycle(args: Arguments) -> None:
 
 def _refresh(args: Arguments) -> None:
     """Refresh shares, advance sales, statuses, the watchlist and the feature audit from the newest export."""
-    routines.refresh_reports(args.inputs, args.target)
+    routines.refresh_reports(args.inputs, args.target, args.force)
     if args.replica:
         replica.refresh_replica(args.spark, args.target, args.replica, args.inputs.feed.today)
 
@@ -65,8 +69,8 @@ def _close_day(args: Arguments) -> None:
 
 
 def _prices(args: Arguments) -> None:
-    """Reload the price comparison."""
-    prices.refresh_prices(args.inputs.check("price_pages")["price_pages"], args.inputs, args.target)
+    """Reload the price comparison, stamped with a day, by default that of the newest pull."""
+    prices.refresh_prices(args.inputs.check("price_pages")["price_pages"], args.inputs, args.target, args.day)
 
 
 def _gaps(args: Arguments) -> None:
@@ -91,7 +95,7 @@ def _forecast(args: Arguments) -> None:
 
 
 def _backfill(args: Arguments) -> None:
-    """Rebuild the film shares of a range of dates from daily CSV files."""
+    """Rebuild the film shares and the screening detail of a range of dates from daily CSV files."""
     feed_files.backfill_shares(args.files, DateRange(args.first, args.last), args.inputs, args.target)
 
 
@@ -101,9 +105,19 @@ def _load_files(args: Arguments) -> None:
 
 
 def _publish(args: Arguments) -> None:
-    """Replace the database table of the same name with a stored report."""
-    report = ReportStore(args.spark, args.target)[args.report].read()
-    Database(args.spark, args.url).overwrite(report, args.report)
+    """Copy a stored report, or only a range of its dates, to the database table of the same name."""
+    report, dates = ReportStore(args.spark, args.target)[args.report], DateRange(args.first, args.last)
+    if dates == ALL_DATES:
+        Database(args.spark, args.url).overwrite(report.read(), args.report)
+    elif report.partition and report.schema[report.partition].dataType == DATE:
+        Database(args.spark, args.url).replace_slices(Slice(args.report, report.read(), report.partition, dates))
+    else:
+        raise InputError(f"{args.report} is not kept by date.")
+
+
+def _refresh_database(args: Arguments) -> None:
+    """Refresh the serving database's cinema shares and advance sales from the newest export and its own lists."""
+    refresh_database(args.inputs.check("screenings").feed.newest_export(), Database(args.spark, args.url), args.force)
 
 
 def _open_stream(args: Arguments) -> Stream:
@@ -136,6 +150,8 @@ _A_DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _ARGUMENTS = {
     "--source": {"required": True, "help": "the folder of raw tables"},
     "--target": {"required": True, "help": "the folder of stored reports"},
+    "--lists-url": {"help": "the JDBC URL of a database that holds the hand-kept lists, if the folder does not"},
+    "--force": {"action": "store_true", "help": "load the export even if a newer one was loaded before"},
     "--run-id": {"help": "a new name, to build again from the same export"},
     "--replica": {"help": "a second store that gets the cinema-level tables"},
     "--day": _A_DATE,
@@ -154,22 +170,23 @@ _ARGUMENTS = {
     "query": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of: %(choices)s"},
 }
 
-_FOLDERS = ["--source", "--target"]
-_STREAMING = [*_FOLDERS, "--checkpoint", "--every", "--max-files"]
+_FOLDERS = ["--source", "--target", "--lists-url"]
+_STREAMING = ["--source", "--target", "--checkpoint", "--every", "--max-files"]
 
 # Each command, what runs it, and its arguments.
 _COMMANDS = {
     "cycle": (_cycle, [*_FOLDERS, "--run-id"]),
-    "refresh": (_refresh, [*_FOLDERS, "--replica"]),
+    "refresh": (_refresh, [*_FOLDERS, "--replica", "--force"]),
+    "refresh-database": (_refresh_database, ["--source", "--url", "--force"]),
     "close-day": (_close_day, [*_FOLDERS, "--day", "--replica"]),
-    "prices": (_prices, _FOLDERS),
+    "prices": (_prices, [*_FOLDERS, "--day"]),
     "gaps": (_gaps, [*_FOLDERS, "--day", "--top", "--extra-dates"]),
     "forecast": (_forecast, [*_FOLDERS, "--day"]),
     "history": (_history, _FOLDERS),
     "calendar": (_calendar, [*_FOLDERS, "--day"]),
     "backfill": (_backfill, [*_FOLDERS, "--files", "--first", "--last"]),
     "load-files": (_load_files, ["--target", "--files"]),
-    "publish": (_publish, ["report", "--target", "--url"]),
+    "publish": (_publish, ["report", "--target", "--url", "--first", "--last"]),
     "ingest": (_ingest, ["--files", *_STREAMING]),
     "stream": (_stream, ["stream", *_STREAMING]),
     "query": (_query, ["query", "--source", "--output"]),

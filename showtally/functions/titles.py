@@ -16,6 +16,9 @@ FORMATS = {
     "中国巨幕": "中国巨幕2D,中国巨幕3D",
 }
 
+# What a title without a format is shown in.
+PLAIN_FORMAT = FORMATS["数字"]
+
 # The soundtrack languages and dialects that a feature list may name.
 LANGUAGES = tuple(
     """

@@ -5,9 +5,11 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from showtally.functions.times import business_date
 from showtally.functions.titles import FORMATS, LANGUAGES
+from showtally.jobs.ordering import admit_export
 from showtally.operators.audits import feature_audit
-from showtally.operators.exports import dated, identify_export
+from showtally.operators.exports import identify_export
 from showtally.sources.inputs import Inputs
 from showtally.sources.store import ReportStore
 
@@ -18,9 +20,14 @@ def refresh_feature_audit(
     target: str,
     formats: Mapping[str, str] = FORMATS,
     languages: Collection[str] = LANGUAGES,
+    force: bool = False,
 ) -> None:
-    """Overwrite the audit with the export's faulty screenings of any business date."""
-    source = identify_export(export)
-    audit = feature_audit(dated(export), inputs.check("venues").venues, formats, languages)
-    stamped = audit.withColumn("fetch_date", F.lit(source.fetched_at.date()))
-    ReportStore(inputs.spark, target)["feature_audit"].overwrite(stamped)
+    """Overwrite the audit with all the export's faulty screenings, also those without a starting time.
+
+    An export older than one that was loaded is skipped unless ``force`` is set.
+    """
+    source, store = identify_export(export), ReportStore(inputs.spark, target)
+    audit = feature_audit(export, inputs.check("venues").venues, formats, languages)
+    if admit_export(store, "audit", source, force):
+        dates = {"op_date": business_date("session_ts"), "fetch_date": F.lit(source.fetched_at.date())}
+        store["feature_audit"].overwrite(audit.withColumns(dates))

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showtally.dates import DateRange
+from showtally.jobs.ordering import admit_export
 from showtally.operators import coverage
-from showtally.operators.exports import dated, identify_export
+from showtally.operators.exports import Export, dated, identify_export
 from showtally.sources.inputs import Inputs
 from showtally.sources.report_files import export_csv
 from showtally.sources.store import REPORTS, ReportStore
@@ -27,10 +28,23 @@ GAP_LABELS = {
 GAP_EXPORT_FOLDER = "top_film_gaps_csv"
 
 
-def refresh_status(export: DataFrame, inputs: Inputs, target: str, horizon_days: int = coverage.HORIZON_DAYS) -> None:
-    """Overwrite the status counts from an export, and from those the list of unscheduled films."""
+def refresh_status(
+    export: DataFrame, inputs: Inputs, target: str, horizon_days: int = coverage.HORIZON_DAYS, force: bool = False
+) -> None:
+    """Overwrite the status counts from an export, and from those the list of unscheduled films.
+
+    An export older than one that was loaded is skipped unless ``force`` is set.
+    """
     source = identify_export(export)
     inputs.check("venues", "title_aliases")
+    if admit_export(ReportStore(inputs.spark, target), "status", source, force):
+        load_status(export, source, inputs, target, horizon_days)
+
+
+def load_status(
+    export: DataFrame, source: Export, inputs: Inputs, target: str, horizon_days: int = coverage.HORIZON_DAYS
+) -> None:
+    """Overwrite both tables from the rows of an export that is known to be the newest."""
     store = ReportStore(inputs.spark, target)
     horizon = DateRange.horizon(source.snapshot_date, horizon_days)
     stamp = {"fetch_date": F.lit(source.fetched_at.date())}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from showtally.jobs.audits import refresh_feature_audit
 from showtally.jobs.coverage import gap_dates, publish_gaps, refresh_status
-from showtally.jobs.presale import load_presale
+from showtally.jobs.presale import rebuild_presale
 from showtally.jobs.prices import refresh_prices
 from showtally.jobs.shares import rebuild_detail, rebuild_shares
 from showtally.jobs.watchlist import rebuild_watchlist
@@ -47,10 +47,6 @@ def _levels(family: str) -> list[str]:
     return [f"{family}_{level}" for level in LEVELS]
 
 
-def _presale(inputs: Inputs, target: str) -> None:
-    load_presale(inputs.feed.final_exports(), inputs.feed.covered, inputs, target)
-
-
 def _status(inputs: Inputs, target: str) -> None:
     refresh_status(inputs.feed.newest_export(), inputs, target)
 
@@ -76,7 +72,7 @@ STAGES = {
         Job("detail", ["screening_detail"], rebuild_detail),
     ],
     "operations": [
-        Job("presale", _levels("presale_share"), _presale),
+        Job("presale", _levels("presale_share"), rebuild_presale),
         Job("status", ["status_refresh", "unscheduled_films"], _status),
         Job("watchlist", ["watchlist_off_hours"], rebuild_watchlist),
         Job("audit", ["feature_audit"], _audit),

@@ -1,22 +1,22 @@
-"""Loading raw daily CSV files, and backfilling the film shares from them."""
+"""Loading raw daily CSV files, and backfilling the film shares and the screening detail from them."""
 
 from datetime import date
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showtally.dates import DateRange
+from showtally.dates import ALL_DATES, DateRange
 from showtally.functions.predicates import present
 from showtally.functions.times import timestamp_literal
 from showtally.operators.exports import dated
 from showtally.operators.screenings import is_active, sum_by_title
-from showtally.operators.shares import HORIZON_DAYS, shares_at_all_levels
-from showtally.operators.tuning import broadcast_if_small
+from showtally.operators.shares import HORIZON_DAYS, screening_detail, shares_at_all_levels
 from showtally.scratch import cached
 from showtally.session import run_together
 from showtally.sources import feed_files
 from showtally.sources.inputs import Inputs
 from showtally.sources.store import ReportStore
+from showtally.sources.tables import Table
 
 
 def load_feed_files(spark: SparkSession, feed_location: str, target: str) -> None:
@@ -40,7 +40,7 @@ def backfill_shares(
     target: str,
     archived_before: date = feed_files.ARCHIVED_BEFORE,
 ) -> None:
-    """Rebuild the film shares of some business dates from daily files.
+    """Rebuild the film shares and the screening detail of some business dates from their daily files.
 
     Files overlap, because each looks weeks ahead. A past date is therefore read only from its own files, and
     the newest files supply their day and the horizon after it. A date whose files are missing, or hold no
@@ -48,14 +48,12 @@ def backfill_shares(
     """
     inputs.check("venues", "title_aliases")
     store = ReportStore(inputs.spark, target)
-    lines = feed_files.read_feed_lines(inputs.spark, feed_location)
-    files = feed_files.list_files(lines)
+    files = feed_files.list_files(inputs.spark, feed_location)
     in_place = feed_files.in_proper_place(archived_before)
     today = files.where(in_place).agg(F.max("snapshot_date")).first()[0]
 
     file_dates = DateRange(dates.first and min(dates.first, today or dates.first), dates.last)
-    examined = file_dates.contains("snapshot_date") | ~present("snapshot_date")
-    wanted = lines.join(broadcast_if_small(files.where(examined)), "file_path", "left_semi")
+    wanted = feed_files.read_feed_lines(inputs.spark, feed_location, file_dates)
     fault = F.coalesce("file_fault", F.when(~in_place, "misplaced_file"))
     with cached(feed_files.parse_lines(wanted).withColumn("file_fault", fault)) as parsed:
         screenings = feed_files.good_lines(parsed)
@@ -63,17 +61,27 @@ def backfill_shares(
         backfilled = dates.contains("op_date") & _supplying_file(today).isin(usable)
         rows = dated(screenings, dates).where(is_active() & (F.col("snapshot_date") == _supplying_file(today)))
         shares = shares_at_all_levels(sum_by_title(rows, inputs.aliases, ["op_date", "pos_cinema"]), inputs.venues)
-        stamped = shares.withColumns({"fetch_date": F.lit(today), "fetched_at": timestamp_literal(None)})
+        detail = screening_detail(rows, inputs.venues, inputs.aliases)
+        stamps = {"fetch_date": F.lit(today), "fetched_at": timestamp_literal(None)}
         run_together(
             inputs.spark,
             [
-                lambda: store.replace_levels("film_share", stamped, backfilled),
-                lambda: store["quarantined_lines"].replace_slice(feed_files.rejected_lines(parsed), examined),
-                lambda: store["quarantined_files"].replace_slice(feed_files.rejected_files(parsed), examined),
+                lambda: store.replace_levels("film_share", shares.withColumns(stamps), backfilled),
+                lambda: store["screening_detail"].replace_slice(detail.withColumns(stamps), backfilled),
+                lambda: _quarantine(store["quarantined_lines"], feed_files.rejected_lines(parsed), file_dates),
+                lambda: _quarantine(store["quarantined_files"], feed_files.rejected_files(parsed), file_dates),
             ],
         )
 
 
+def _quarantine(table: Table, rejected: DataFrame, file_dates: DateRange) -> None:
+    """Replace what was set aside for the dates. Files that are no daily files have no date, and are added if new."""
+    table.replace_slice(rejected, file_dates.contains("snapshot_date"))
+    if file_dates != ALL_DATES:
+        undated = ~present("snapshot_date")
+        table.append_missing(rejected.where(undated), rejected.columns, among=undated)
+
+
 def _supplying_file(today: date | None) -> Column:
     """The date of the files that speak for an ``op_date``; null beyond the horizon."""
     newest = F.lit(today).cast("date")

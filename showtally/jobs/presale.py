@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from showtally.dates import DateRange
 from showtally.functions.predicates import present
+from showtally.jobs.ordering import admit_export, note_export
 from showtally.operators.exports import identify_export
 from showtally.operators.presale import PRESALE_DATES, advance_sales, calendar_pairs
 from showtally.operators.screenings import sum_by_title
@@ -14,6 +15,10 @@ from showtally.operators.shares import shares_at_all_levels
 from showtally.sources.inputs import Inputs
 from showtally.sources.store import ReportStore
 
+JOB = "presale"
+
+_LISTS = ("venues", "title_aliases", "presale_calendar")
+
 # A fetch date has one export, so its time splits no group and merely travels along.
 OBSERVATION = (*PRESALE_DATES, "fetched_at")
 
@@ -27,21 +32,34 @@ def tracked_pairs(inputs: Inputs, target: str) -> DataFrame:
 
 def load_presale(exports: DataFrame, fetch_dates: DateRange, inputs: Inputs, target: str) -> None:
     """Replace some fetch dates with the advance sales in ``exports``, which hold one export per day."""
-    inputs.check("venues", "title_aliases", "presale_calendar")
-    sales = advance_sales(exports, tracked_pairs(inputs, target))
+    inputs.check(*_LISTS)
+    sales = advance_sales(exports, tracked_pairs(inputs, target), fetch_dates)
     sums = sum_by_title(sales, inputs.aliases, [*OBSERVATION, "pos_cinema"])
     shares = shares_at_all_levels(sums, inputs.venues, OBSERVATION)
     ReportStore(inputs.spark, target).replace_levels("presale_share", shares, fetch_dates.contains("fetch_date"))
 
 
-def refresh_presale(export: DataFrame, inputs: Inputs, target: str) -> None:
-    """Make this export the observation of its day. Other days keep theirs."""
-    load_presale(export, DateRange.single(identify_export(export).snapshot_date), inputs, target)
+def refresh_presale(export: DataFrame, inputs: Inputs, target: str, force: bool = False) -> None:
+    """Make this export the observation of its day, unless a later one is and ``force`` is off."""
+    source = identify_export(export)
+    inputs.check(*_LISTS)
+    if admit_export(ReportStore(inputs.spark, target), JOB, source, force, per_day=True):
+        load_presale(export, DateRange.single(source.snapshot_date), inputs, target)
 
 
 def close_presale_day(day: date, inputs: Inputs, target: str) -> None:
     """Restate one day's observation from its final export."""
-    load_presale(inputs.check("screenings").feed.final_export(day), DateRange.single(day), inputs, target)
+    feed = inputs.check("screenings", *_LISTS).feed
+    note_export(ReportStore(inputs.spark, target), JOB, feed.day(day).final)
+    load_presale(feed.final_export(day), DateRange.single(day), inputs, target)
+
+
+def rebuild_presale(inputs: Inputs, target: str) -> None:
+    """Rebuild the history from every day's final export. Days before the feed's stay."""
+    feed = inputs.check("screenings", *_LISTS).feed
+    for day in feed.days:
+        note_export(ReportStore(inputs.spark, target), JOB, day.final)
+    load_presale(feed.final_exports(), feed.covered, inputs, target)
 
 
 def extend_calendar(start: date, inputs: Inputs, target: str, days: int = 7, lead: int = 2) -> DataFrame:

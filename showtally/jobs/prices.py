@@ -1,9 +1,12 @@
 """Reloading the table of shows at each cinema and its competitors."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from showtally.functions.times import calendar_date
 from showtally.operators.competitors import competitor_map
 from showtally.operators.price_feed import listed_shows, opens_good_pull
 from showtally.operators.prices import price_comparison
@@ -14,18 +17,21 @@ from showtally.sources.store import ReportStore
 logger = logging.getLogger(__name__)
 
 
-def refresh_prices(pages: DataFrame, inputs: Inputs, target: str) -> bool:
+def refresh_prices(pages: DataFrame, inputs: Inputs, target: str, load_date: date | None = None) -> bool:
     """Overwrite the comparison from the pages, and tell whether that was done.
 
-    If the feed refused every pull, the stored prices stay: old ones are of more use than none.
+    Rows are stamped with ``load_date``, by default the day of the newest pull. If the feed refused every pull, the
+    stored prices and their dates stay: old ones are of more use than none.
     """
     require_columns(pages, PRICE_PAGES, "price_pages")
     inputs.check("venues", "competitors", "venue_groups")
     comparison = ReportStore(inputs.spark, target)["price_comparison"]
-    if pages.where(opens_good_pull()).isEmpty():
+    any_good, last_pulled = pages.agg(F.bool_or(opens_good_pull()), F.max(calendar_date("pulled_at"))).first()
+    if not any_good:
         logger.warning("No pull of the ticket feed succeeded; the price comparison is left as it was.")
         comparison.create()
         return False
     edges = competitor_map(inputs.venues, inputs["competitors"], inputs["venue_groups"])
-    comparison.overwrite(price_comparison(edges, listed_shows(pages)))
+    compared = price_comparison(edges, listed_shows(pages))
+    comparison.overwrite(compared.withColumn("fetch_date", F.lit(load_date or last_pulled)))
     return True

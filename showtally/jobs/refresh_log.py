@@ -1,6 +1,6 @@
 """The log of loaded exports, which tells report users how fresh their figures are."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from showtally.functions.predicates import any_of
@@ -14,6 +14,13 @@ def record_refresh(screenings: DataFrame, target: str) -> None:
     ReportStore(screenings.sparkSession, target)["refresh_log"].append_missing(log_entries(screenings), LOG_KEY)
 
 
+def record_summary(spark: SparkSession, summary: Row, target: str) -> None:
+    """Log an export whose ``row_count`` and last ``landed_at`` are known already, without reading it again."""
+    times = {name: timestamp_literal(summary[name]) for name in ("fetched_at", "landed_at")}
+    export = spark.range(1, numPartitions=1).withColumns({"snapshot_date": F.lit(summary.snapshot_date), **times})
+    ReportStore(spark, target)["refresh_log"].append_missing(log_entries(export, F.lit(summary.row_count)), LOG_KEY)
+
+
 def read_refresh_log(spark: SparkSession, target: str) -> DataFrame:
     """One row per export, with ``is_last_load``. A stream logs an export again when late rows add to it."""
     log = ReportStore(spark, target)["refresh_log"].read()

@@ -14,11 +14,11 @@ from showtally.sources.inputs import Inputs
 _NEEDED = ("screenings", "venues", "title_aliases", "presale_calendar", "watchlist")
 
 
-def refresh_reports(inputs: Inputs, target: str) -> None:
-    """Run every intraday job on the newest export."""
+def refresh_reports(inputs: Inputs, target: str, force: bool = False) -> None:
+    """Run every intraday job on the newest export; ``force`` loads it even where a newer one was loaded before."""
     export = inputs.check(*_NEEDED).feed.newest_export()
     jobs = (refresh_shares, refresh_presale, refresh_status, refresh_watchlist, refresh_feature_audit)
-    run_together(inputs.spark, [partial(job, export, inputs, target) for job in jobs])
+    run_together(inputs.spark, [partial(job, export, inputs, target, force=force) for job in jobs])
 
 
 def close_day(day: date, inputs: Inputs, target: str) -> None:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from showtally.dates import DateRange
 from showtally.functions.times import timestamp_literal
-from showtally.jobs.refresh_log import record_refresh
-from showtally.operators.exports import Export, dated, identify_export, with_fetch_date
+from showtally.jobs.ordering import admit_export, note_export
+from showtally.jobs.refresh_log import record_refresh, record_summary
+from showtally.operators.exports import Export, dated, summarize_export, with_fetch_date
 from showtally.operators.screenings import is_active, sum_by_title
 from showtally.operators.shares import HORIZON_DAYS, screening_detail, shares_at_all_levels
 from showtally.session import run_together
@@ -17,38 +18,50 @@ from showtally.sources.inputs import Inputs
 from showtally.sources.store import ReportStore
 from showtally.views import current_detail, current_screenings
 
+JOB = "shares"
+
 # A business date has one export, so its time splits no group and merely travels along.
 SUPPLIED_DATE = ("op_date", "fetched_at")
 
 
 def refresh_shares(
-    export: DataFrame, inputs: Inputs, target: str, horizon_days: int = HORIZON_DAYS, fetch_date: date | None = None
+    export: DataFrame,
+    inputs: Inputs,
+    target: str,
+    horizon_days: int = HORIZON_DAYS,
+    fetch_date: date | None = None,
+    force: bool = False,
 ) -> None:
     """Replace the export's day and all later dates with what it holds, then log the load.
 
-    Rows are stamped with ``fetch_date``, by default the day on which the export was made.
+    Rows are stamped with ``fetch_date``, by default the day on which the export was made. An export older than
+    one that was loaded is skipped unless ``force`` is set.
     """
-    source = identify_export(export)
-    rows = dated(export, DateRange.horizon(source.snapshot_date, horizon_days))
-    stamp = fetch_date or source.fetched_at.date()
-    _replace_dates(rows, source, stamp, DateRange(source.snapshot_date), inputs, target)
-    record_refresh(export, target)
+    summary = summarize_export(export, F.max("landed_at").alias("landed_at"))
+    source = Export(summary.snapshot_date, summary.fetched_at)
+    inputs.check("venues", "title_aliases")
+    if admit_export(ReportStore(inputs.spark, target), JOB, source, force):
+        rows = dated(export, DateRange.horizon(source.snapshot_date, horizon_days))
+        stamp = fetch_date or source.fetched_at.date()
+        _replace_dates(rows, source, stamp, DateRange(source.snapshot_date), inputs, target)
+        record_summary(inputs.spark, summary, target)
 
 
 def close_share_day(day: date, inputs: Inputs, target: str) -> None:
     """Restate one business date from its final export, stamped with the morning after."""
-    feed = inputs.check("screenings").feed
-    source = Export(day, feed.day(day).final_at)
-    only_day = DateRange.single(day)
+    feed = inputs.check("screenings", "venues", "title_aliases").feed
+    source, only_day = feed.day(day).final, DateRange.single(day)
+    note_export(ReportStore(inputs.spark, target), JOB, source)
     _replace_dates(dated(feed.export(source), only_day), source, day + timedelta(1), only_day, inputs, target)
 
 
 def rebuild_shares(inputs: Inputs, target: str) -> None:
     """Rebuild the four share tables from the current view, and log the load. Dates before the feed's stay."""
-    feed = inputs.check("screenings", "venues", "title_aliases").feed
+    feed, store = inputs.check("screenings", "venues", "title_aliases").feed, ReportStore(inputs.spark, target)
+    note_export(store, JOB, feed.day(feed.today).final)
     sums = sum_by_title(current_screenings(inputs), inputs.aliases, [*SUPPLIED_DATE, "pos_cinema"])
     shares = with_fetch_date(shares_at_all_levels(sums, inputs.venues, SUPPLIED_DATE))
-    ReportStore(inputs.spark, target).replace_levels("film_share", shares, feed.covered.contains("op_date"))
+    store.replace_levels("film_share", shares, feed.covered.contains("op_date"))
     record_refresh(feed.newest_export(), target)
 
 
@@ -62,7 +75,6 @@ def rebuild_detail(inputs: Inputs, target: str) -> None:
 def _replace_dates(
     rows: DataFrame, source: Export, fetch_date: date, dates: DateRange, inputs: Inputs, target: str
 ) -> None:
-    inputs.check("venues", "title_aliases")
     store = ReportStore(inputs.spark, target)
     stamps = {"fetch_date": F.lit(fetch_date), "fetched_at": timestamp_literal(source.fetched_at)}
     active = rows.where(is_active())

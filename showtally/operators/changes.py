@@ -70,23 +70,34 @@ def restatement_deltas(feed: Feed) -> DataFrame:
     )
 
 
-def withdrawn_sales(feed: Feed) -> DataFrame:
-    """Slots that had sold tickets in a day's final export and are no longer active in the next one.
+def withdrawn_sales(feed: Feed, aliases: DataFrame) -> DataFrame:
+    """Films that had sold tickets for a slot in a day's final export and are not active there in the next one.
 
-    Those tickets have to be refunded. Only dates that both exports cover are compared, and a cinema that is
-    missing from the later export altogether has not withdrawn anything.
+    Those tickets have to be refunded. The ``reason`` is ``replaced`` if another film is active in the slot,
+    ``cancelled`` if the film is still listed there with another status, and otherwise ``removed``. A title that is
+    merely spelled anew is the same film, and so are two missing titles. Only dates that both exports cover are
+    compared, and a cinema that is missing from the later export altogether has not withdrawn anything.
     """
-    final = dated(feed.with_calendar().where(in_final_export() & is_active() & present(*SLOT)))
+    slot = ["snapshot_date", *SLOT]
+    final = with_film(dated(feed.with_calendar().where(in_final_export() & present(*SLOT))), aliases)
+    final = final.withColumn("booking", F.struct("film"))
     sold = (
-        final.where(F.col("op_date") >= F.col("next_date"))
-        .groupBy(F.col("next_date").alias("snapshot_date"), *SLOT)
+        final.where(is_active() & (F.col("op_date") >= F.col("next_date")))
+        .groupBy(F.col("next_date").alias("snapshot_date"), *SLOT, "booking")
         .agg(total("people").alias("people"), money_total("bo").alias("bo"))
         .where(F.col("people") > 0)
     )
-    still_active = final.select("snapshot_date", *SLOT).distinct()
+    listed = final.groupBy(*slot, "booking").agg((F.count_if(is_active()) > 0).alias("still_on"))
+    taken = listed.where("still_on").select(*slot, F.lit(True).alias("taken")).distinct()
     reporting = feed.final_exports().select("snapshot_date", "pos_cinema").distinct()
-    withdrawn = sold.join(still_active, still_active.columns, "left_anti")
-    return withdrawn.join(splittable(reporting), reporting.columns, "left_semi")
+    reason = F.when(F.col("taken"), "replaced").when(present("still_on"), "cancelled").otherwise("removed")
+    return (
+        sold.join(listed, [*slot, "booking"], "left")
+        .where(~F.col("still_on").eqNullSafe(True))
+        .join(taken, slot, "left")
+        .join(splittable(reporting), reporting.columns, "left_semi")
+        .select(*slot, "booking.film", reason.alias("reason"), "people", "bo")
+    )
 
 
 def state_history(screenings: DataFrame) -> DataFrame:

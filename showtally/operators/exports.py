@@ -5,12 +5,15 @@ count a screening many times, and merging them row by row would keep cancelled o
 picks whole exports first, and only then looks at statuses.
 """
 
+from bisect import bisect_right
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from functools import cached_property
+from threading import Lock
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from showtally.dates import ALL_DATES, DateRange
@@ -44,6 +47,11 @@ class ExportDay(NamedTuple):
     previous_date: date | None
     next_date: date | None
 
+    @property
+    def final(self) -> Export:
+        """The day's final export."""
+        return Export(self.snapshot_date, self.final_at)
+
     @property
     def supplies(self) -> DateRange:
         """The dates on which this day's final export is the latest word."""
@@ -53,39 +61,65 @@ class ExportDay(NamedTuple):
 _EXPORT_DAY = columns(snapshot_date=DATE, first_at=LOCAL_TIME, final_at=LOCAL_TIME, previous_date=DATE, next_date=DATE)
 
 
+class _Calendar:
+    """The days with an export, fetched from the rows newest first and only as far back as they are asked for."""
+
+    def __init__(self, rows: DataFrame, partitions: Sequence[date]):
+        self._rows, self._unread = rows, sorted(partitions) or [date.min]
+        self._spans: list[Row] = []
+        self._fetching = Lock()
+
+    def since(self, first: date) -> list[ExportDay]:
+        """At least the days from the last one that is not after ``first``. The oldest names no previous date."""
+        with self._fetching:
+            while self._unread and not (self._spans and self._spans[0].snapshot_date <= first):
+                self._fetch(max(bisect_right(self._unread, first) - 1, 0))
+            dates = [None, *(span.snapshot_date for span in self._spans), None]
+            return [ExportDay(*span, dates[index], dates[index + 2]) for index, span in enumerate(self._spans)]
+
+    def _fetch(self, start: int) -> None:
+        wanted = ALL_DATES if self._unread == [date.min] else DateRange(self._unread[start], self._unread[-1])
+        days = self._rows.where(wanted.contains("snapshot_date")).groupBy("snapshot_date")
+        self._spans[:0] = sorted(days.agg(F.min("fetched_at"), F.max("fetched_at")).collect())
+        del self._unread[start:]
+
+
 class Feed:
     """Stacked exports, and the calendar of the days on which they were made.
 
     The calendar has one entry per day however many cinemas report, so it is fetched once and turned into
-    literals and a broadcast lookup. Exports are then chosen in the scan stage, without a shuffle.
+    literals and a broadcast lookup. Exports are then chosen in the scan stage, without a shuffle. Given the
+    dates by which the rows are partitioned, a question about the latest days opens no file of an earlier one.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, partitions: Sequence[date] = ()):
         self.rows = rows
+        self._days = _Calendar(rows, partitions)
 
     def with_rows(self, rows: DataFrame) -> "Feed":
         """Other rows of the same exports, such as a part or a summary, to be chosen from by this calendar."""
         feed = Feed(rows)
-        feed.days = self.days
+        feed._days = self._days
         return feed
 
     @cached_property
     def days(self) -> list[ExportDay]:
         """The days with an export, oldest first."""
-        spans = self.rows.groupBy("snapshot_date").agg(F.min("fetched_at"), F.max("fetched_at"))
-        found = sorted(spans.collect())
-        dates = [None, *(span.snapshot_date for span in found), None]
-        return [ExportDay(*span, dates[index], dates[index + 2]) for index, span in enumerate(found)]
+        return self._days.since(date.min)
+
+    def supplier(self, day: date) -> date | None:
+        """The last day with an export that is not after the given one, if there is any."""
+        return max((each.snapshot_date for each in self._days.since(day) if each.snapshot_date <= day), default=None)
 
     @property
     def today(self) -> date | None:
         """The day of the newest export, or ``None`` while the feed is empty."""
-        return self.days[-1].snapshot_date if self.days else None
+        return self.supplier(date.max)
 
     @property
     def yesterday(self) -> date | None:
         """The last day before today that has an export, if there is one."""
-        return max(self.closed_dates, default=None)
+        return self.today and self.supplier(self.today - timedelta(1))
 
     @property
     def closed_dates(self) -> list[date]:
@@ -107,7 +141,7 @@ class Feed:
 
     def day(self, snapshot_date: date | None) -> ExportDay:
         """That day's calendar entry; raises ``MissingExportError`` if nothing was exported on it."""
-        for day in self.days:
+        for day in self._days.since(snapshot_date or date.max):
             if day.snapshot_date == snapshot_date:
                 return day
         raise MissingExportError(f"There is no export for {snapshot_date or 'the day needed'}.")
@@ -118,24 +152,24 @@ class Feed:
 
     def final_export(self, snapshot_date: date) -> DataFrame:
         """The rows of that day's final export."""
-        return self.export(Export(snapshot_date, self.day(snapshot_date).final_at))
+        return self.export(self.day(snapshot_date).final)
 
     def newest_export(self) -> DataFrame:
         """The rows of the last export of all."""
-        return self.final_export(self.today) if self.days else self.rows
+        return self.final_export(self.today) if self.today else self.rows
 
     def export(self, export: Export) -> DataFrame:
         """The rows of one export."""
         return self.rows.where(is_export(export))
 
-    def _calendar(self) -> DataFrame:
+    def _calendar(self, days: Sequence[ExportDay]) -> DataFrame:
         """The days as a table. At a few dozen bytes a day, even centuries of them are safe to broadcast."""
-        entries = pa.table({name: [getattr(day, name) for day in self.days] for name in ExportDay._fields})
+        entries = pa.table({name: [getattr(day, name) for day in days] for name in ExportDay._fields})
         return F.broadcast(self.rows.sparkSession.createDataFrame(entries, _EXPORT_DAY))
 
     def with_calendar(self) -> DataFrame:
         """All rows, each with the other fields of its ``ExportDay``."""
-        return self.rows.join(self._calendar(), "snapshot_date")
+        return self.rows.join(self._calendar(self.days), "snapshot_date")
 
     def first_exports(self) -> DataFrame:
         """The rows of every day's first export."""
@@ -143,7 +177,7 @@ class Feed:
 
     def final_exports(self) -> DataFrame:
         """The rows of every day's final export."""
-        return self.with_calendar().where(in_final_export()).select(self.rows.columns)
+        return self.with_calendar().where(_made_last_on(self.days) & in_final_export()).select(self.rows.columns)
 
     def current_view(self, dates: DateRange = ALL_DATES, start_hour: int = BUSINESS_DAY_START_HOUR) -> DataFrame:
         """The present truth: each ``op_date``'s rows in the last export that was not made for a later day.
@@ -151,9 +185,9 @@ class Feed:
         Older exports never fill in, not even for a cinema or a date that the chosen export lacks. Only the days
         that can supply the wanted dates are read.
         """
-        started = [day.snapshot_date for day in self.days if dates.first and day.snapshot_date <= dates.first]
-        suppliers = DateRange(max(started, default=None), dates.last)
-        terms = self._calendar().select(
+        days = self._days.since(dates.first or date.min)
+        suppliers = DateRange(dates.first and self.supplier(dates.first), dates.last)
+        terms = self._calendar(days).select(
             "snapshot_date",
             F.col("final_at").alias("fetched_at"),
             day_start(F.col("snapshot_date"), start_hour).alias("since"),
@@ -161,7 +195,7 @@ class Feed:
         )
         start = F.col("session_ts")
         current = (
-            self.rows.where(suppliers.contains("snapshot_date"))
+            self.rows.where(suppliers.contains("snapshot_date") & _made_last_on(days))
             .join(terms, list(EXPORT_KEY))
             .where((start >= F.col("since")) & (F.col("until").isNull() | (start < F.col("until"))))
         )
@@ -172,6 +206,12 @@ class Feed:
         return self.current_view(self.span(last=-1)).where(F.col("op_date") == F.col("snapshot_date"))
 
 
+def _made_last_on(days: Sequence[ExportDay]) -> Column:
+    """A list of the final exports' times, by which the scan skips the files of superseded ones."""
+    times = ", ".join(f"TIMESTAMP_NTZ '{day.final_at}'" for day in days)
+    return F.expr(f"fetched_at IN ({times})") if days else F.lit(False)
+
+
 def in_first_export() -> Column:
     """True for those rows of ``Feed.with_calendar`` that are in their day's first export."""
     return F.col("fetched_at") == F.col("first_at")
@@ -190,13 +230,18 @@ def is_export(export: Export) -> Column:
 
 def identify_export(rows: DataFrame) -> Export:
     """Which export the rows are; raises ``InputError`` unless they are exactly one, with all its columns."""
+    return Export(*summarize_export(rows)[:2])
+
+
+def summarize_export(rows: DataFrame, *aggregates: Column) -> Row:
+    """What ``identify_export`` finds and checks, with the ``row_count`` and other aggregates from the same pass."""
     require_columns(rows, SCREENINGS, "export")
-    found = rows.select(*EXPORT_KEY).distinct().take(2)
+    found = rows.groupBy(*EXPORT_KEY).agg(F.count("*").alias("row_count"), *aggregates).take(2)
     if not found:
         raise MissingExportError("The export has no rows.")
-    if len(found) > 1 or None in tuple(found[0]):
+    if len(found) > 1 or None in found[0][:2]:
         raise InputError(f"Expected the rows of one dated export, but found {found}.")
-    return Export(*found[0])
+    return found[0]
 
 
 def number_exports(rows: DataFrame) -> DataFrame:

@@ -6,13 +6,15 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from showtally.operators.tuning import shuffle_width
 from showtally.scratch import materialize
 
 PAGE_SIZE = 30
 
 Order = Sequence[str | Column]
 
+# Spark cuts groups before the shuffle only up to this limit. Deeper rows are numbered range by range instead.
+_MOST_ROWS_CUT_EARLY = 1000
+
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _ROW_BITS = 33
 
@@ -28,46 +30,62 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, limit: i
     return ranked.where(F.col(rank) <= limit)
 
 
-def _rows_before(page: int, size: int) -> int:
+def rows_before(page: int, size: int) -> int:
+    """How many rows come before a page."""
     if page < 1 or size < 1:
         raise ValueError(f"Page and page size count from 1, but are {page} and {size}.")
     return (page - 1) * size
 
 
+def count_matches(rows: DataFrame, groups: Sequence[str] = (), share_work: bool = False) -> DataFrame:
+    """The ``total`` of each group, counted in parts before the shuffle.
+
+    For rows that are costly to compute, ``share_work`` makes the count depend on all their columns, as a page
+    does. Spark then runs the shuffles beneath the two only once.
+    """
+    count = F.count_if(F.hash(*rows.columns) >= -(2**31)) if share_work else F.count("*")
+    return rows.groupBy(*groups).agg(count.alias("total"))
+
+
 def paginate(
     rows: DataFrame,
     order: Order,
     page: int = 1,
     size: int = PAGE_SIZE,
     groups: Sequence[str] = (),
-    counts: str | None = None,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """One page of every group, with each row's ``position`` and the group's ``total`` before paging.
 
-    Ties are broken by the remaining columns, so pages neither overlap nor skip a row. Each group is first
-    split by hash into shards, and a shard passes on only its count and the rows that could reach the page.
-    If such rows were picked out beforehand, the column ``counts`` says how much each adds to the total.
+    Ties are broken by the remaining columns, so pages neither overlap nor skip a row. A task passes on only those
+    of its rows that could reach the page. ``totals`` stands in for ``count_matches``, as it must if the rows were
+    thinned out beforehand.
     """
-    skipped = _rows_before(page, size)
-    shown = [name for name in rows.columns if name not in (*groups, counts)]
-    order = [*order, *ascending(*shown)]
-
-    shard = Window.partitionBy(*groups, "_shard").orderBy(*order)
-    whole_shard = shard.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    leaders = (
-        rows.withColumn("_shard", F.pmod(F.xxhash64(*shown), F.lit(shuffle_width(rows))))
-        .withColumns({"_rank": F.row_number().over(shard), "_rows": F.sum(counts or F.lit(1)).over(whole_shard)})
-        .where(F.col("_rank") <= skipped + size)
-    )
-
-    group = Window.partitionBy(*groups).orderBy(*order)
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return leaders.select(
-        *groups,
-        F.row_number().over(group).cast("long").alias("position"),
-        F.sum(F.when(F.col("_rank") == 1, F.col("_rows"))).over(whole_group).alias("total"),
-        *shown,
-    ).where(F.col("position").between(skipped + 1, skipped + size))
+    skipped = rows_before(page, size)
+    shown = [name for name in rows.columns if name not in groups]
+    leaders = leading_rows(rows, groups, [*order, *ascending(*shown)], skipped + size)
+    totals = count_matches(rows, groups) if totals is None else totals
+    counted = _with_group_value(leaders.where(F.col("position") > skipped), totals, groups, "total")
+    return counted.select(*groups, F.col("position").cast("long"), "total", *shown)
+
+
+def leading_rows(rows: DataFrame, groups: Sequence[str], order: Order, limit: int) -> DataFrame:
+    """The first rows of each group with their ``position``, however many are asked for."""
+    if limit <= _MOST_ROWS_CUT_EARLY:
+        return top_per_group(rows, groups, order, limit, "position")
+    numbered = number_rows(rows, [*groups, *order])
+    firsts = numbered.groupBy(*groups).agg(F.min("position").alias("_first"))
+    position = (F.col("position") - F.col("_first") + 1).alias("position")
+    ranked = _with_group_value(numbered, firsts, groups, "_first").select(*rows.columns, position)
+    return ranked.where(F.col("position") <= limit)
+
+
+def _with_group_value(rows: DataFrame, values: DataFrame, groups: Sequence[str], name: str) -> DataFrame:
+    """Add a column from a table with one row per group, null being a group like any other."""
+    if not groups:
+        return rows.withColumn(name, values.select(name).scalar())
+    group = F.struct(*groups).alias("_group")
+    return rows.select("*", group).join(values.select(group, name), "_group", "left")
 
 
 def number_rows(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:

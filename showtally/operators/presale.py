@@ -3,12 +3,13 @@
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from showtally.functions.predicates import present
+from showtally.dates import ALL_DATES, DateRange
+from showtally.functions.predicates import any_of, present
 from showtally.functions.ratios import divide
-from showtally.functions.times import business_date
+from showtally.functions.times import BUSINESS_DAY_START_HOUR, business_date
 from showtally.operators.screenings import is_open, money_total
 from showtally.schemas import MONEY_SUM
 
@@ -27,6 +28,9 @@ TREND_METRICS = (
     "avg_price",
 )
 
+# Every row is tested against all bounds, so beyond this many, neighbouring days share theirs.
+_MOST_BOUNDS = 8
+
 
 def calendar_pairs(spark: SparkSession, start: date, days: int = 7, lead: int = 2) -> DataFrame:
     """For ``days`` fetch dates from ``start``, the show dates from that day to ``lead`` days later."""
@@ -41,12 +45,24 @@ def keep_tracked(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     return rows.join(calendar.select(*PRESALE_DATES), list(PRESALE_DATES), "left_semi")
 
 
-def advance_sales(exports: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The screenings on sale for tracked dates, with their ``PRESALE_DATES``. Pass one export per day."""
-    observed = exports.where(is_open()).withColumns(
+def advance_sales(exports: DataFrame, calendar: DataFrame, fetch_dates: DateRange = ALL_DATES) -> DataFrame:
+    """The screenings on sale for tracked dates, with their ``PRESALE_DATES``. Pass one export per fetch date."""
+    pairs = calendar.where(fetch_dates.contains("fetch_date") & present(*PRESALE_DATES))
+    observed = exports.where(is_open() & _could_be_tracked(pairs)).withColumns(
         {"fetch_date": F.col("snapshot_date"), "presale_date": business_date("session_ts")}
     )
-    return keep_tracked(observed, calendar)
+    return keep_tracked(observed, pairs)
+
+
+def _could_be_tracked(pairs: DataFrame) -> Column:
+    """The calendar's bounds as literals, by which the scan skips untracked days and the weeks of look-ahead."""
+    days = sorted(pairs.groupBy("fetch_date").agg(F.min("presale_date"), F.max("presale_date")).collect())
+    step, bounds = len(days) // _MOST_BOUNDS + 1, []
+    for start in range(0, len(days), step):
+        seen, firsts, lasts = zip(*days[start : start + step])
+        shown = DateRange(min(firsts), max(lasts)).covers("session_ts", BUSINESS_DAY_START_HOUR)
+        bounds.append(DateRange(seen[0], seen[-1]).contains("snapshot_date") & shown)
+    return any_of(bounds)
 
 
 def _on_shared_axis(history: DataFrame, area: Sequence[str], metrics: Sequence[str]) -> DataFrame:

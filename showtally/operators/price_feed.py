@@ -1,5 +1,7 @@
 """The paged ticket-price feed: which pulls can be trusted, and the shows that they list."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,11 @@ def good_pulls(pages: DataFrame) -> DataFrame:
     return pages.where(opens_good_pull()).select(*PULL_KEY).distinct()
 
 
+def last_pull_date(pages: DataFrame) -> date | None:
+    """The calendar date of the newest pull, good or not; ``None`` without pages."""
+    return pages.agg(F.max(calendar_date("pulled_at"))).first()[0]
+
+
 def pulls_in_use(pages: DataFrame) -> DataFrame:
     """Each account's newest good pull."""
     return pages.where(opens_good_pull()).groupBy("account_id").agg(F.max("pulled_at").alias("pulled_at"))
@@ -50,10 +57,11 @@ def shows_of(pages: DataFrame, pulls: DataFrame) -> DataFrame:
 
 
 def listed_shows(pages: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """The distinct shows on sale now, with their ``show_date``: those in the pulls in use and the horizon."""
+    """The distinct shows in the pulls in use and the horizon, with their ``show_date`` and newest ``pulled_at``."""
     shows = shows_of(pages, pulls_in_use(pages)).withColumn("show_date", calendar_date("show_ts"))
     in_horizon = F.datediff("show_date", calendar_date("pulled_at")).between(0, horizon_days)
-    return shows.where(in_horizon).drop(*PULL_KEY, "page_no", "showtime").distinct()
+    fields = [name for name in shows.columns if name not in (*PULL_KEY, "page_no", "showtime")]
+    return shows.where(in_horizon).groupBy(*fields).agg(F.max("pulled_at").alias("pulled_at"))
 
 
 def pull_health(pages: DataFrame) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from showtally.functions.predicates import equal_to, present
 from showtally.functions.ratios import divide
-from showtally.functions.times import clock_time, hour_number, minutes
+from showtally.functions.times import calendar_date, clock_time, hour_number, minutes
 from showtally.operators.competitors import OWN, RIVAL
-from showtally.operators.paging import PAGE_SIZE, ascending, paginate
+from showtally.operators.paging import PAGE_SIZE, ascending, count_matches, leading_rows, paginate, rows_before
 from showtally.operators.screenings import total
 from showtally.operators.tuning import splittable
 
@@ -40,9 +40,10 @@ def _for(relation: str, column: str) -> Column:
 
 
 def as_compared(shows: DataFrame) -> DataFrame:
-    """The distinct shows in the columns of the comparison, under their ``compete_cinema_code``."""
+    """The distinct shows in the columns of the comparison, with ``compete_cinema_code`` and ``pulled_at``."""
     timed = shows.withColumn("show_time", clock_time("show_ts"))
-    return timed.select(F.col("cinema_code").alias("compete_cinema_code"), *SHOW_COLUMNS).distinct()
+    distinct = timed.groupBy(F.col("cinema_code").alias("compete_cinema_code"), *SHOW_COLUMNS)
+    return distinct.agg(F.max("pulled_at").alias("pulled_at"))
 
 
 def price_comparison(edges: DataFrame, shows: DataFrame) -> DataFrame:
@@ -53,10 +54,17 @@ def price_comparison(edges: DataFrame, shows: DataFrame) -> DataFrame:
     compared = as_compared(shows)
     listing = splittable(compared.select("compete_cinema_code").distinct())
     silent = edges.join(listing, "compete_cinema_code", "left_anti")
-    matched = edges.join(compared, "compete_cinema_code").select(*edges.columns, *SHOW_COLUMNS)
+    matched = edges.join(compared, "compete_cinema_code").select(*edges.columns, *SHOW_COLUMNS, "pulled_at")
     return matched.unionByName(silent, allowMissingColumns=True)
 
 
+def price_freshness(comparison: DataFrame, as_of: date | None) -> DataFrame:
+    """For each pair of cinemas in the stored comparison: its load date, its shows, their newest pull and its age."""
+    pairs = comparison.groupBy("own_code", "compete_cinema_code", "compete_relation", "fetch_date")
+    seen = pairs.agg(F.count("show_date").alias("shows"), F.max("pulled_at").alias("pulled_at"))
+    return seen.withColumn("age_days", F.datediff(F.lit(as_of).cast("date"), calendar_date("pulled_at")))
+
+
 def search_prices(
     edges: DataFrame,
     compared: DataFrame,
@@ -83,12 +91,14 @@ def search_prices(
     dates = [] if show_date else ["show_date"]
     order = ascending(*dates, "show_time")
 
-    earliest = paginate(matches.select(*dates, *SEARCH_COLUMNS).distinct(), order, 1, page * size, SEARCH_COLUMNS[:1])
-    pairs = edges.where(equal_to(own_code=cinema, compete_relation=relation)).select("own_code", "compete_cinema_code")
-    count_once = F.when(F.col("position") == 1, F.col("total")).alias("matches")
-    found = pairs.distinct().join(splittable(earliest), "compete_cinema_code")
-    candidates = found.select("own_code", *dates, *SEARCH_COLUMNS, count_once)
-    return paginate(candidates, order, page, size, ["own_code"], counts="matches")
+    shows = matches.select(*dates, *SEARCH_COLUMNS).distinct()
+    rival, tie_breaks = ["compete_cinema_code"], ascending(*SEARCH_COLUMNS)
+    earliest = leading_rows(shows, rival, [*order, *tie_breaks], rows_before(page, size) + size)
+    pairs = edges.where(equal_to(own_code=cinema, compete_relation=relation)).select("own_code", *rival).distinct()
+    counted = pairs.join(splittable(count_matches(shows, rival)), rival)
+    totals = counted.groupBy("own_code").agg(total("total").alias("total"))
+    candidates = pairs.join(splittable(earliest), rival).select("own_code", *shows.columns)
+    return paginate(candidates, order, page, size, ["own_code"], totals)
 
 
 def list_priced_films(sets: DataFrame, shows: DataFrame) -> DataFrame:
@@ -180,11 +190,16 @@ def rival_market_share(sets: DataFrame, shows: DataFrame) -> DataFrame:
 def price_quantiles(shows: DataFrame, quantiles: Mapping[str, float] = QUANTILES, accuracy: int = 1000) -> DataFrame:
     """Approximate price quantiles per film and date, off by at most ``1 / accuracy`` in rank.
 
-    Tasks exchange fixed-size summaries, so a film that is on everywhere costs no more than another.
+    Tasks exchange fixed-size summaries, so a film that is on everywhere costs no more than another. The summaries
+    hold doubles, so each estimate is snapped to the nearest price that occurs.
     """
-    estimates = F.percentile_approx("price", list(quantiles.values()), accuracy)
-    return (
-        shows.where(present("movie_name") & (F.col("price") > 0))
-        .groupBy("movie_name", "show_date")
-        .agg(F.count("*").alias("shows"), *[estimates[index].alias(name) for index, name in enumerate(quantiles)])
-    )
+    group = ["movie_name", "show_date"]
+    priced = shows.where(present("movie_name") & (F.col("price") > 0))
+    approximate = F.percentile_approx(F.col("price").cast("double"), list(quantiles.values()), accuracy)
+    estimates = priced.groupBy(*group).agg(F.count("*").alias("shows"), approximate.alias("estimates"))
+
+    def nearest(index: int) -> Column:
+        return F.min(F.struct(F.abs(F.col("price").cast("double") - F.col("estimates")[index]), "price"))["price"]
+
+    occurring = priced.select(*group, "price").distinct().join(splittable(estimates), group)
+    return occurring.groupBy(*group, "shows").agg(*[nearest(index).alias(name) for index, name in enumerate(quantiles)])

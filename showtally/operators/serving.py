@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from showtally.dates import ALL_DATES, DateRange
 from showtally.functions.predicates import any_of, equal_to, present
-from showtally.operators.paging import ascending, top_per_group
-from showtally.operators.screenings import combine_statuses, money_total, total
+from showtally.operators.paging import PAGE_SIZE, Order, ascending, count_matches, paginate, top_per_group
+from showtally.operators.screenings import MEASURES, STATUS_COUNTS, combine_statuses, money_total, total
 from showtally.operators.tuning import splittable
 from showtally.operators.venues import GEO, LEVELS
 from showtally.schemas import MONEY_SUM
@@ -21,6 +21,8 @@ AREA_ROLES = ("city", "cinema")
 
 FILM_LIST_SIZE = 10
 
+_SCOPE = ["role", "area"]
+
 
 @dataclass(frozen=True)
 class Grant:
@@ -150,15 +152,54 @@ def visible_totals(report: DataFrame, grants: DataFrame) -> DataFrame:
 
     The report is summed once per area that could be granted, so users are never paired with its rows.
     """
-    scopes = {ADMIN: F.lit(""), **{role: F.col(role) for role in AREA_ROLES}}
-    grantable = [F.struct(F.lit(role).alias("role"), area.alias("area")) for role, area in scopes.items()]
     per_scope = (
-        report.select(F.inline(F.array(*grantable)), "session", "bo")
-        .groupBy("role", "area")
+        _in_scopes(report)
+        .groupBy(*_SCOPE)
         .agg(F.count("*").alias("visible_rows"), total("session").alias("session"), money_total("bo").alias("bo"))
     )
     users = effective_grants(grants)
-    role = F.col("user_auth_role")
-    granted = (F.col("role") == role) & (F.col("area") == F.when(role == ADMIN, "").otherwise(F.col("user_auth_area")))
-    visible = users.join(splittable(per_scope), granted, "left")
+    visible = _with_scope(users).join(splittable(per_scope), _SCOPE, "left")
     return visible.select(*users.columns, "visible_rows", "session", "bo").fillna(0)
+
+
+def user_pages(report: DataFrame, grants: DataFrame, order: Order, page: int = 1, size: int = PAGE_SIZE) -> DataFrame:
+    """For every user, one page of the rows that ``scope_rows`` shows them, with the page's totals row.
+
+    A page is cut once per area that could be granted, and then handed to all users of that area.
+    """
+    pages = page_with_totals(_in_scopes(report), order, page, size, _SCOPE)
+    users = _with_scope(effective_grants(grants)).select("username", *_SCOPE)
+    served = users.join(pages, _SCOPE, "left").drop(*_SCOPE)
+    return served.fillna(0, ["position", "total", *additive_columns(report)])
+
+
+def additive_columns(report: DataFrame) -> list[str]:
+    """The columns that can be added up; ratios cannot."""
+    return [name for name in report.columns if name in (*MEASURES, *STATUS_COUNTS, "sold_count")]
+
+
+def page_with_totals(
+    rows: DataFrame, order: Order, page: int = 1, size: int = PAGE_SIZE, groups: Sequence[str] = ()
+) -> DataFrame:
+    """What ``paginate`` gives, and at ``position`` 0 a row that adds up the additive columns of the page only.
+
+    A page beyond the last has just that row, with the ``total`` of matches and zeros.
+    """
+    totals, additive = count_matches(rows, groups), additive_columns(rows)
+    paged = paginate(rows, order, page, size, groups, totals)
+    sums = [total(name).cast(_sum_type(rows, name)).alias(name) for name in additive]
+    every_group = paged.unionByName(totals, allowMissingColumns=True).groupBy(*groups, "total")
+    summed = every_group.agg(*sums, F.lit(0).alias("position"))
+    return paged.unionByName(summed, allowMissingColumns=True)
+
+
+def _in_scopes(report: DataFrame) -> DataFrame:
+    """Each row once for every role and area whose holders see it."""
+    scopes = {ADMIN: F.lit(""), **{role: F.col(role) for role in AREA_ROLES if role in report.columns}}
+    grantable = [F.struct(F.lit(role).alias("role"), area.alias("area")) for role, area in scopes.items()]
+    return report.select(F.inline(F.array(*grantable)), "*").where(present("area"))
+
+
+def _with_scope(users: DataFrame) -> DataFrame:
+    role = F.col("user_auth_role")
+    return users.withColumns({"role": role, "area": F.when(role == ADMIN, "").otherwise(F.col("user_auth_area"))})

@@ -50,8 +50,9 @@ def restatement_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def withdrawn_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screenings taken off after tickets had been sold, with the refunds due and the day on which that showed."""
-    return changes.withdrawn_sales(Inputs(spark, data_dir).feed)
+    """Screenings removed, cancelled or replaced after tickets were sold, with the refunds and the day it showed."""
+    inputs = Inputs(spark, data_dir)
+    return changes.withdrawn_sales(inputs.feed, inputs.aliases)
 
 
 def screening_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -1,9 +1,8 @@
 """Ticket prices at own and rival cinemas."""
 
-from datetime import datetime, time, timedelta
+from datetime import date, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from showtally.jobs.prices import refresh_prices
 from showtally.operators import competitors, price_feed, prices
@@ -28,7 +27,19 @@ def price_comparison(spark: SparkSession, data_dir: str, target: str | None = No
     """The stored table of every listed show at each operating cinema and at its competitors."""
     inputs, store = Inputs(spark, data_dir).check("price_pages"), store_at(spark, target)
     refresh_prices(inputs["price_pages"], inputs, store.folder)
-    return store["price_comparison"].read()
+    return store["price_comparison"].read().drop("pulled_at", "fetch_date")
+
+
+def price_freshness(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """How old each cinema's own and rival prices are a day after the last pull, if that day's pulls are refused."""
+    inputs, store = Inputs(spark, data_dir).check("price_pages"), store_at(spark, target)
+    pages = inputs["price_pages"]
+    today = price_feed.last_pull_date(pages)
+    tomorrow = today and today + timedelta(1)
+    refused = pages.join(price_feed.good_pulls(pages), list(price_feed.PULL_KEY), "left_anti")
+    refresh_prices(pages, inputs, store.folder, today)
+    refresh_prices(refused, inputs, store.folder, tomorrow)
+    return prices.price_freshness(store["price_comparison"].read(), tomorrow)
 
 
 def search_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +47,7 @@ def search_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     sets, shows = _sets_and_shows(inputs)
     # Without any pull there are no shows, and any date gives the same empty page.
-    last_pull = inputs["price_pages"].agg(F.max("pulled_at")).first()[0] or datetime(1970, 1, 1)
-    tomorrow = last_pull.date() + timedelta(1)
+    tomorrow = (price_feed.last_pull_date(inputs["price_pages"]) or date(1970, 1, 1)) + timedelta(1)
     edges = sets.withColumnRenamed("cinema_code", "compete_cinema_code")
     begin, end = EVENING
     return prices.search_prices(

@@ -23,4 +23,4 @@ def open_replay(spark: SparkSession, data_dir: str, target: str | None) -> tuple
 
 def last_two_days(feed: Feed) -> list[date]:
     """Yesterday, unless the feed began today, and today."""
-    return [*feed.closed_dates[-1:], feed.today]
+    return [*filter(None, [feed.yesterday]), feed.today]

@@ -6,14 +6,14 @@ from showtally.dates import DateRange
 from showtally.jobs.audits import refresh_feature_audit
 from showtally.jobs.coverage import refresh_status, report_top_film_gaps
 from showtally.jobs.watchlist import close_watchlist_day, refresh_watchlist
-from showtally.operators import audits, coverage, serving, watchlist
+from showtally.operators import audits, coverage, halls, serving, watchlist
 from showtally.operators.price_feed import HORIZON_DAYS as PRICE_HORIZON_DAYS
 from showtally.operators.price_feed import listed_shows
 from showtally.operators.venues import LEVELS, drop_suspended, in_level, operating_venues
 from showtally.plans.replay import last_two_days, open_replay
 from showtally.sources.inputs import Inputs
 from showtally.sources.store import report_columns
-from showtally.views import coming_screenings, current_watchlisted
+from showtally.views import coming_screenings, current_screenings, current_watchlisted
 
 
 def status_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -109,3 +109,10 @@ def unlisted_screenings(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     coming = coming_screenings(inputs, 1, PRICE_HORIZON_DAYS - 1)
     return audits.unlisted_screenings(coming, inputs.venues, inputs.aliases, listed_shows(inputs["price_pages"]))
+
+
+def hall_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each hall's day is on screen, double-booked or idle, and how many shows it cannot project."""
+    inputs = Inputs(spark, data_dir)
+    lists = inputs["film_runtimes"], inputs["hall_formats"]
+    return halls.hall_utilisation(current_screenings(inputs), inputs.aliases, *lists)

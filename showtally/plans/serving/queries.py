@@ -8,20 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showtally.dates import ALL_DATES, DateRange
-from showtally.functions.predicates import present
+from showtally.functions.predicates import equal_to, present
 from showtally.functions.ratios import percent
+from showtally.jobs.database import LISTS, PRESALE_TABLE, SHARE_TABLE, refresh_database
+from showtally.jobs.shares import SUPPLIED_DATE
 from showtally.operators import forecasts, serving, shares, venues
-from showtally.operators.exports import dated
-from showtally.operators.paging import PAGE_SIZE, cut_into_pages, paginate
+from showtally.operators.exports import dated, with_fetch_date
+from showtally.operators.paging import PAGE_SIZE, ascending, count_matches, cut_into_pages, paginate
 from showtally.operators.screenings import MEASURES, is_active, sum_by_title
 from showtally.operators.serving import Area
 from showtally.operators.venues import GEO, LEVELS
+from showtally.plans.replay import open_replay
 from showtally.scratch import runs_in_one_process, scratch_path
 from showtally.sources import report_files
 from showtally.sources.database import Database
 from showtally.sources.inputs import Inputs
 from showtally.sources.store import REPORTS, report_columns
-from showtally.views import current_detail, current_sums
+from showtally.views import current_detail, current_screenings, current_sums
 
 # The request that the search and the ordered report answer when they are given no other.
 DEFAULT_KEYWORDS = ("TiDe", "陶雀", "%", "_")
@@ -48,8 +51,8 @@ CITY_TABLE_TYPES = (
 )
 
 
-def _report(inputs: Inputs, level: str) -> DataFrame:
-    return shares.area_sums(current_sums(inputs), inputs.venues, level).where(present("film"))
+def _report(inputs: Inputs, level: str, dates: DateRange = ALL_DATES) -> DataFrame:
+    return shares.area_sums(current_sums(inputs, dates), inputs.venues, level).where(present("film"))
 
 
 def report_page(
@@ -62,9 +65,31 @@ def report_page(
     size: int = PAGE_SIZE,
 ) -> DataFrame:
     """One page of the cinema share report, with the number of matches, for each date and scheduling centre."""
-    matches = serving.filter_report(_report(Inputs(spark, data_dir), "cinema"), dates, area, film)
+    report, groups = _report(Inputs(spark, data_dir), "cinema", dates), ["op_date", "film_center"]
+    matches = serving.filter_report(report, area=area, film=film).where(present("film_center"))
     order = REPORTS["film_share_cinema"].sort_keys()
-    return paginate(matches.where(present("film_center")), order, page, size, ["op_date", "film_center"])
+    return paginate(matches, order, page, size, groups, count_matches(matches, groups, share_work=True))
+
+
+def serve_user_pages(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    username: str | None = None,
+    day: date | None = None,
+    area: Area | None = None,
+    film: str | None = None,
+    page: int = 1,
+    size: int = PAGE_SIZE,
+) -> DataFrame:
+    """Store the cinema share report, and serve each user a page with its totals, by default today's first."""
+    inputs, feed, store = open_replay(spark, data_dir, target)
+    table = store["film_share_cinema"]
+    sums = sum_by_title(current_screenings(inputs), inputs.aliases, [*SUPPLIED_DATE, "pos_cinema"])
+    table.overwrite(with_fetch_date(shares.area_shares(sums, inputs.venues, "cinema", SUPPLIED_DATE)))
+    matches = serving.filter_report(table.read(), DateRange.single(day or feed.today), area, film)
+    grants, order = inputs["user_grants"].where(equal_to(username=username)), REPORTS["film_share_cinema"].sort_keys()
+    return serving.user_pages(matches.select(*GEO, "film", *MEASURES), grants, [*order, *ascending("city")], page, size)
 
 
 def detail_range_report(
@@ -164,3 +189,24 @@ def publish_to_database(spark: SparkSession, data_dir: str, url: str | None = No
     database.overwrite(fresh.where(F.col("op_date") == feed.today), CITY_TABLE, CITY_TABLE_TYPES)
     database.append(fresh.where(F.col("op_date") > feed.today), CITY_TABLE)
     return database.read_dates(CITY_TABLE, "op_date", feed.span(0, 6))
+
+
+def database_refresh(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """The serving database's share and presale tables after today's refreshes, of which the first comes again late.
+
+    The hand-kept lists are first copied into the database, where the job reads them. The database is chosen as
+    for ``publish_to_database``.
+    """
+    inputs = Inputs(spark, data_dir).check("screenings", *LISTS)
+    feed, database = inputs.feed, Database(spark, url or _database_url(spark))
+    for name in LISTS:
+        database.overwrite(inputs[name], name)
+    first = feed.first_export(feed.today)
+    for export in [*map(feed.final_export, filter(None, [feed.yesterday])), first, feed.newest_export(), first]:
+        refresh_database(export, database)
+
+    def held(label: str, table: str) -> DataFrame:
+        rows = database.read_dates(table, "show_date", ALL_DATES)
+        return rows.select(F.lit(label).alias("report"), "snapshot_date", "show_date", *GEO, "film", *MEASURES)
+
+    return held("share", SHARE_TABLE).union(held("presale", PRESALE_TABLE))

@@ -94,6 +94,13 @@ def share_backfill(spark: SparkSession, data_dir: str, target: str | None = None
     return store.read_levels("film_share").select(*_LEVEL_SUMS)
 
 
+def detail_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The screening detail that the same backfill stores beside the shares, and that adds up to them."""
+    inputs, store = Inputs(spark, data_dir), store_at(spark, target)
+    backfill_shares(inputs.path("feed_lines"), ALL_DATES, inputs, store.folder)
+    return store["screening_detail"].read().select(report_columns("screening_detail"))
+
+
 def _cinema_shares(rows: DataFrame, dates: Sequence[str], inputs: Inputs) -> DataFrame:
     sums = sum_by_title(rows, inputs.aliases, [*dates, "pos_cinema"])
     return shares.area_shares(sums, inputs.venues, "cinema", dates)

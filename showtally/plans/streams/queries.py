@@ -4,12 +4,14 @@ Calling one again with the same ``target`` resumes from its checkpoint and takes
 """
 
 from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from showtally.operators.presale import PRESALE_DATES
-from showtally.operators.screenings import MEASURES
+from showtally.operators.screenings import MEASURES, STATUS_COLUMNS, money_total, total
 from showtally.operators.venues import GEO, LEVELS
 from showtally.plans.replay import store_at
 from showtally.sources.store import ReportStore
@@ -46,12 +48,30 @@ def stream_presale_history(spark: SparkSession, data_dir: str, target: str | Non
 
 def stream_status_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The live counts of screenings on sale and not yet on sale."""
-    return _stored(_catch_up(snapshots.follow_status, spark, data_dir, target), "live_status")
+    return _stored(_catch_up(snapshots.follow_status, spark, data_dir, target), "live_status").drop(*GEO)
+
+
+def stream_report_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The five reports that one stream keeps, summed up side by side per date, area and film."""
+    stream = _catch_up(snapshots.follow_reports, spark, data_dir, target)
+    by_status = {name: (F.col("session_status") == status).cast("long") for status, name in STATUS_COLUMNS.items()}
+    reports = {
+        "detail": _stored(stream, "screening_detail").withColumns(by_status),
+        "status": _stored(stream, "status_refresh"),
+        "unscheduled": _stored(stream, "unscheduled_films"),
+        "watchlist": _stored(stream, "watchlist_counts"),
+        "off_hours": _stored(stream, "watchlist_off_hours").withColumns(by_status),
+    }
+    labelled = [rows.drop("occupancy").withColumn("report", F.lit(label)) for label, rows in reports.items()]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+    sums = [total(name).alias(name) for name in (*by_status, "people")]
+    grouped = stacked.groupBy("report", "op_date", *GEO, "film")
+    return grouped.agg(F.count("*").alias("row_count"), *sums, money_total("bo").alias("bo"))
 
 
 def stream_business_day_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The running totals of each export, city and business day."""
-    return monitors.read_day_totals(_catch_up(monitors.follow_day_totals, spark, data_dir, target))
+    return _stored(_catch_up(monitors.follow_day_totals, spark, data_dir, target), "business_day_totals")
 
 
 def stream_watchlist_alerts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

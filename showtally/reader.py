@@ -59,10 +59,19 @@ class ReportReader:
         return serving.filter_report(visible, request.dates, request.area, request.film, show_date)
 
     def page(
-        self, request: Request, page: int = 1, size: int = PAGE_SIZE, order: Sequence[str] | None = None
+        self,
+        request: Request,
+        page: int = 1,
+        size: int = PAGE_SIZE,
+        order: Sequence[str] | None = None,
+        totals_row: bool = False,
     ) -> DataFrame:
-        """One page with the ``total`` of matches, in the report's order or in one like ``["-bo", "film"]``."""
-        return paginate(self.rows(request), REPORTS[request.report].sort_keys(order), page, size)
+        """One page with the ``total`` of matches, in the report's order or in one like ``["-bo", "film"]``.
+
+        ``totals_row`` adds a row at ``position`` 0 with the page's sums.
+        """
+        cut = serving.page_with_totals if totals_row else paginate
+        return cut(self.rows(request), REPORTS[request.report].sort_keys(order), page, size)
 
     def export(self, request: Request, folder: str, labels: Mapping[str, str] | None = None) -> None:
         """Write all matches to a new folder as sorted CSV, under the given display headers or the column names."""

@@ -84,8 +84,13 @@ RAW_TABLES = {
     "title_aliases": columns(variant=TEXT, film=TEXT),
     "watchlist": columns(film=TEXT),
     "presale_calendar": columns(fetch_date=DATE, presale_date=DATE),
+    "hall_formats": columns(entry_id=LONG, pos_cinema=TEXT, hall=TEXT, formats=T.ArrayType(TEXT)),
+    "film_runtimes": columns(film=TEXT, minutes=INT),
 }
 
+# The tables that machines deliver. All others are lists that people keep.
+FEEDS = ("screenings", "feed_lines", "price_pages", "forecasts")
+
 
 def require_columns(rows: DataFrame, schema: T.StructType, name: str) -> None:
     """Raise ``InputError`` unless the rows have every declared column with its type; others may be there."""

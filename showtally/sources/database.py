@@ -4,10 +4,13 @@ Each task loads its rows in one transaction. If its executor is lost between com
 the task again and its rows are there twice, so every load ends by counting the table.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import timedelta
+from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from showtally.dates import DateRange
@@ -17,6 +20,15 @@ from showtally.scratch import cached
 _ATTEMPTS = 3
 
 
+class Slice(NamedTuple):
+    """The rows that are to stand in a table wherever ``column`` has one of the dates."""
+
+    table: str
+    rows: DataFrame
+    column: str
+    dates: DateRange
+
+
 @dataclass(frozen=True)
 class Database:
     """A database that all executors can reach.
@@ -35,10 +47,13 @@ class Database:
         return self.spark.read.format("jdbc").options(**self._options(table)).load()
 
     def read_dates(self, table: str, column: str, dates: DateRange) -> DataFrame:
-        """The rows of some dates, fetched in parallel by date if the range has both ends."""
-        options = self._options(table)
-        if dates.first and dates.last:
-            options |= {"partitionColumn": column, "lowerBound": dates.first, "upperBound": dates.last + timedelta(1)}
+        """The rows of some dates, fetched in parallel by date."""
+        options, first, last = self._options(table), dates.first, dates.last
+        if not (first and last):
+            quoted = self._quote(column)
+            first, last = self.read(f"(SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {table}) held").first()
+        if first and last:
+            options |= {"partitionColumn": column, "lowerBound": first, "upperBound": last + timedelta(1)}
         return self.spark.read.format("jdbc").options(**options).load().where(dates.contains(column))
 
     def overwrite(self, rows: DataFrame, table: str, column_types: str | None = None) -> None:
@@ -61,6 +76,59 @@ class Database:
         if self._count(table) != expected:
             raise LoadError(f"{table} should hold {expected} rows after the append; overwrite it to repair it.")
 
+    def replace_slices(self, *slices: Slice) -> None:
+        """Replace some dates of several tables, also dates that get no rows, and rewrite no other row.
+
+        Tasks load the rows into a staging table beside each table. One transaction then deletes the old rows and
+        moves the new ones in, so readers see all of the change or none, and a job that stopped is run again.
+        A missing table is created.
+        """
+        statements = []
+        for table, rows, column, dates in slices:
+            self.overwrite(rows.where(dates.contains(column)), f"{table}_staged")
+            self._write(rows.limit(0), table, "ignore")
+            names, day = ", ".join(map(self._quote, rows.columns)), self._quote(column)
+            bounds = [f"{day} {sign} {{d '{end}'}}" for sign, end in ((">=", dates.first), ("<=", dates.last)) if end]
+            statements += [
+                f"DELETE FROM {table} WHERE {' AND '.join(bounds) or '1 = 1'}",
+                f"INSERT INTO {table} ({names}) SELECT {names} FROM {table}_staged",
+            ]
+        with self._transaction() as connection:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+
+    def has(self, table: str) -> bool:
+        """Whether the table exists."""
+        with self._transaction() as connection:
+            return self._jdbc.JdbcUtils.tableExists(connection, self._jvm_options(table))
+
+    @property
+    def _jdbc(self) -> JavaObject:
+        return self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+
+    @property
+    def _dialect(self) -> JavaObject:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    def _quote(self, column: str) -> str:
+        return self._dialect.quoteIdentifier(column)
+
+    def _jvm_options(self, table: str) -> JavaObject:
+        options = {key: str(value) for key, value in self._options(table).items()}
+        return self._jdbc.JdbcOptionsInWrite(self.spark._jvm.PythonUtils.toScalaMap(options))
+
+    @contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
+        """A connection made as Spark makes its own. Whatever is not committed on it is rolled back."""
+        connection = self._dialect.createConnectionFactory(self._jvm_options("any")).apply(-1)
+        try:
+            connection.setAutoCommit(False)
+            yield connection
+        finally:
+            connection.rollback()
+            connection.close()
+
     def _count(self, table: str) -> int:
         return self.read(f"(SELECT COUNT(*) AS n FROM {table}) counted").first()[0]
 

@@ -12,6 +12,7 @@ from urllib.parse import urlparse
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from showtally.dates import ALL_DATES, DateRange
 from showtally.functions.csv_text import field_value, split_fields
 from showtally.functions.predicates import all_of, present
 from showtally.functions.times import parse_timestamp
@@ -52,21 +53,49 @@ _WHOLE = r"\A-?\d{1,15}\z"
 _NUMBERS = {"people": _WHOLE, "seats": _WHOLE, "bo": r"\A-?\d{1,15}(?:\.\d\d?)?\z"}
 
 
-def read_feed_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The numbered lines of a feed: a ``.parquet`` table of them, or a folder with one folder per hub."""
-    if not location.rstrip("/").endswith(".parquet"):
-        return number_lines(locate_lines(spark.read.option("recursiveFileLookup", True).text(location), location))
+def read_feed_lines(spark: SparkSession, location: str, dates: DateRange = ALL_DATES) -> DataFrame:
+    """The numbered lines of a feed: a ``.parquet`` table of them, or a folder with one folder per hub.
+
+    With ``dates``, only files whose names spell one of them are read; in a folder no other file is even opened.
+    """
+    if not _is_table(location):
+        text = spark.read.text(location, recursiveFileLookup=True).where(_named_for("_metadata.file_name", dates))
+        return number_lines(locate_lines(text, location))
     lines = spark.read.parquet(location)
     require_columns(lines, FEED_LINES, "feed_lines")
-    return lines.select(FEED_LINES.names)
+    return lines.select(FEED_LINES.names).where(_named_for("file_path", dates))
 
 
-def locate_lines(text: DataFrame, folder: str) -> DataFrame:
-    """Text read from a folder, with each line's file inside it, its ``block`` of that file and when it landed."""
+def list_files(spark: SparkSession, location: str) -> DataFrame:
+    """Each file of a feed once, with the ``snapshot_date`` of a daily file. No line of text is read."""
+    if _is_table(location):
+        paths = read_feed_lines(spark, location).select("file_path").distinct()
+    else:
+        paths = spark.read.load(location, "binaryFile", recursiveFileLookup=True).select(_path_inside(location))
+    return paths.withColumn("snapshot_date", evaluate_once(file_date()))
+
+
+def _is_table(location: str) -> bool:
+    return location.rstrip("/").endswith(".parquet")
+
+
+def _named_for(path: str, dates: DateRange) -> Column:
+    if dates == ALL_DATES:
+        return F.lit(True)
+    first, last = (str(day).replace("-", "") for day in (dates.first or date.min, dates.last or date.max))
+    return F.regexp_extract(path, r"_(\d{8})[^/]*\z", 1).between(first, last)
+
+
+def _path_inside(folder: str) -> Column:
     root = re.sub(r"\A(?:\.{0,2}/)+", "", posixpath.normpath(urlparse(folder).path))
     unescaped = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(unescaped, rf"\A.*?/\Q{root}\E/", "").alias("file_path")
+
+
+def locate_lines(text: DataFrame, folder: str) -> DataFrame:
+    """Text read from a folder, with each line's file inside it, its ``block`` of that file and when it landed."""
     return text.select(
-        F.regexp_replace(unescaped, rf"\A.*?/\Q{root}\E/", "").alias("file_path"),
+        _path_inside(folder),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("_metadata.file_modification_time").cast(LOCAL_TIME).alias("landed_at"),
         F.col("value").alias("line"),
@@ -92,11 +121,6 @@ def file_date(path: str = "file_path") -> Column:
     return F.concat_ws("-", *[F.regexp_extract(path, DAILY_FILE, part) for part in (1, 2, 3)]).try_cast("date")
 
 
-def list_files(lines: DataFrame) -> DataFrame:
-    """Each file once, with the ``snapshot_date`` of a daily file."""
-    return lines.select("file_path").distinct().withColumn("snapshot_date", evaluate_once(file_date()))
-
-
 def in_proper_place(archived_before: date = ARCHIVED_BEFORE) -> Column:
     """Whether a daily file lies where its ``snapshot_date`` says. A copy anywhere else is stale."""
     path = F.col("file_path")

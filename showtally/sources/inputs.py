@@ -1,5 +1,6 @@
 """The raw tables of a chain, kept as ``NAME.parquet`` in one folder."""
 
+from datetime import date
 from functools import cached_property
 from typing import Self
 
@@ -7,19 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from showtally.operators.exports import Feed
 from showtally.operators.venues import check_venue_list, current_venues
-from showtally.schemas import RAW_TABLES, require_columns
+from showtally.schemas import FEEDS, RAW_TABLES, require_columns
+from showtally.scratch import materialize
+from showtally.sources.database import Database
+from showtally.sources.folders import list_partitions
 
 
 class Inputs:
     """Opens each raw table on first use, with its declared schema.
 
     A table keeps the files that it had when it was opened, so all reports of one run see the same data.
-    Make a new instance to see what has landed since.
+    Make a new instance to see what has landed since. With ``lists``, the hand-kept lists are the tables of those
+    names in that database; each is copied once to the shared folder, for the same reason.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, lists: Database | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._lists = lists
         self._opened: dict[str, DataFrame] = {}
         self._checked: set[str] = set()
 
@@ -29,13 +35,24 @@ class Inputs:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self.spark.read.schema(RAW_TABLES[name]).parquet(self.path(name))
+            self._opened[name] = self._open(name)
         return self._opened[name]
 
+    def _in_files(self, name: str) -> bool:
+        return self._lists is None or name in FEEDS
+
+    def _open(self, name: str) -> DataFrame:
+        if self._in_files(name):
+            return self.spark.read.schema(RAW_TABLES[name]).parquet(self.path(name))
+        kept = self._lists.read(name)
+        require_columns(kept, RAW_TABLES[name], name)
+        return materialize(kept.select(RAW_TABLES[name].names), name)
+
     def check(self, *names: str) -> Self:
         """Raise ``InputError`` if a table's files are unfit. A missing column would otherwise read as null."""
         for name in set(names) - self._checked:
-            require_columns(self.spark.read.parquet(self.path(name)), RAW_TABLES[name], name)
+            as_stored = self.spark.read.parquet(self.path(name)) if self._in_files(name) else self[name]
+            require_columns(as_stored, RAW_TABLES[name], name)
             if name == "venues":
                 check_venue_list(self[name])
             self._checked.add(name)
@@ -44,7 +61,9 @@ class Inputs:
     @cached_property
     def feed(self) -> Feed:
         """The stacked point-of-sale exports."""
-        return Feed(self["screenings"])
+        screenings = self["screenings"]
+        partitions = list_partitions(self.spark, self.path("screenings"), "snapshot_date")
+        return Feed(screenings, [date.fromisoformat(value) for value in partitions.values() if value])
 
     @cached_property
     def venues(self) -> DataFrame:

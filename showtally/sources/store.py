@@ -85,7 +85,7 @@ REPORTS = {
     "status_refresh": Report(
         columns(op_date=DATE, pos_cinema=TEXT, film=TEXT, **_GEO, **STATUS_TYPES, fetch_date=DATE), "op_date"
     ),
-    "live_status": Report(columns(op_date=DATE, pos_cinema=TEXT, film=TEXT, **STATUS_TYPES), "op_date"),
+    "live_status": Report(columns(op_date=DATE, pos_cinema=TEXT, film=TEXT, **_GEO, **STATUS_TYPES), "op_date"),
     "unscheduled_films": Report(columns(op_date=DATE, **_GEO, film=TEXT, fetch_date=DATE), "op_date"),
     "top_film_gaps": Report(
         columns(presale_date=DATE, **_GEO, film=TEXT, film_rank=INT),
@@ -114,6 +114,8 @@ REPORTS = {
             hall_name=TEXT,
             seats=LONG,
             version=TEXT,
+            pulled_at=LOCAL_TIME,
+            fetch_date=DATE,
         ),
         "show_date",
         ("show_date", "show_time"),
@@ -132,6 +134,17 @@ REPORTS = {
         ),
         "show_date",
     ),
+    "business_day_totals": Report(
+        columns(
+            snapshot_date=DATE,
+            fetched_at=LOCAL_TIME,
+            city=TEXT,
+            day_start=LOCAL_TIME,
+            day_end=LOCAL_TIME,
+            **MEASURE_TYPES,
+        ),
+        "snapshot_date",
+    ),
     "feed_coverage": Report(
         columns(
             pos_cinema=TEXT,

@@ -9,17 +9,16 @@ import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from showtally.functions.predicates import all_of
+from showtally.sources.folders import list_names, list_partitions
 
 logger = logging.getLogger(__name__)
 
-# What Spark calls the folder of rows whose partition value is null.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 @dataclass(frozen=True)
 class Table:
@@ -36,7 +35,7 @@ class Table:
 
     def create(self) -> None:
         """Make the table, empty, unless it exists."""
-        self._writer(self._no_rows()).mode("ignore").parquet(self.path)
+        self._writer(self.no_rows()).mode("ignore").parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
@@ -47,10 +46,10 @@ class Table:
     def append_missing(self, rows: DataFrame, key: Sequence[str], among: Column | None = None) -> None:
         """Add the rows whose key is not stored yet, null being a value like any other.
 
-        ``among`` narrows the stored rows that are searched, if the caller knows where the keys would be.
+        ``among`` narrows the partitions that are searched, if the caller knows where the keys would be.
         """
         self.create()
-        stored = self.read() if among is None else self.read().where(among)
+        stored = self.read() if among is None else self.read_slice(among)
         same_key = all_of(F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in key)
         self.append(rows.alias("new").join(stored.alias("stored"), same_key, "left_anti"))
 
@@ -68,25 +67,44 @@ class Table:
         """
         logger.info("Replacing a slice of %s.", self.path)
         self.create()
-        old_files = set(self.read().inputFiles())
+        before = {folder: list_names(self.spark, folder) for folder in self.folders(scope)}
         writer = self._writer(self._laid_out(rows.where(scope))).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
-        if not old_files:
+        untouched = [folder for folder, files in before.items() if list_names(self.spark, folder) == files]
+        if not untouched:
             return
 
-        stored = self.read()
-        untouched = {path.split("/")[-2] for path in old_files.intersection(stored.inputFiles())}
-        value = F.coalesce(F.col(self.partition).cast("string"), F.lit(_NULL_PARTITION))
-        folders = stored.where(scope).select(F.concat(F.lit(f"{self.partition}="), value).alias("folder"))
-        for (stale,) in folders.where(F.col("folder").isin(untouched)).distinct().collect():
-            logger.info("Emptying %s of %s, which has no rows any more.", stale, self.path)
-            self._no_rows().drop(self.partition).write.mode("overwrite").parquet(f"{self.path}/{stale}")
+        left = self._read_folders(untouched).select(F.col(self.partition).cast("string")).distinct()
+        stale = {value for (value,) in left.collect()}
+        for folder, value in list_partitions(self.spark, self.path, self.partition).items():
+            if value in stale:
+                logger.info("Emptying %s, which has no rows any more.", folder)
+                self.no_rows().drop(self.partition).write.mode("overwrite").parquet(folder)
+
+    def folders(self, scope: Column) -> list[str]:
+        """The existing partitions in ``scope``. Only the table's own folder is listed, which has an entry per value."""
+        partitions = list_partitions(self.spark, self.path, self.partition)
+        if not partitions:
+            return []
+        listed = pa.table({"folder": list(partitions), "value": pa.array(partitions.values(), pa.string())})
+        value = F.col("value").cast(self.schema[self.partition].dataType)
+        in_scope = self.spark.createDataFrame(listed).withColumn(self.partition, value).where(scope)
+        return [row.folder for row in in_scope.select("folder").collect()]
+
+    def read_slice(self, scope: Column) -> DataFrame:
+        """The stored rows of the partitions in ``scope``, without listing the files of any other."""
+        return self._read_folders(self.folders(scope))
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).selectExpr(*self.schema.names) if folders else self.no_rows()
 
     def clear(self, scope: Column) -> None:
         """Empty the partitions in ``scope``."""
-        self.replace_slice(self._no_rows(), scope)
+        self.replace_slice(self.no_rows(), scope)
 
-    def _no_rows(self) -> DataFrame:
+    def no_rows(self) -> DataFrame:
+        """The table's columns without any row."""
         nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
         return self.spark.range(0).selectExpr(*nulls)
 

@@ -1,82 +1,52 @@
 """Watching the point-of-sale feed as it lands: running totals, watchlist alerts and missing cinemas."""
 
-from collections.abc import Iterator
+from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from showtally.dates import DateRange
 from showtally.functions.predicates import present
-from showtally.functions.times import BUSINESS_DAY_START_HOUR, business_date, calendar_date, day_start
+from showtally.functions.times import business_date, calendar_date, day_start
 from showtally.operators import arrivals
-from showtally.operators.exports import EXPORT_KEY, Feed
-from showtally.operators.screenings import MEASURES, SLOT, is_active, measure_sums, total
-from showtally.operators.tuning import fits_broadcast
+from showtally.operators.exports import EXPORT_KEY
+from showtally.operators.screenings import SLOT, combine_measures, is_active, sum_measures
 from showtally.operators.venues import enrich_venue
 from showtally.operators.watchlist import ALLOWED_HOURS, Hours, keep_watchlist
-from showtally.schemas import BOOLEAN, DATE, LOCAL_TIME, LONG, MONEY_SUM, TEXT, columns
+from showtally.schemas import BOOLEAN, DATE, LOCAL_TIME, LONG, TEXT, columns
 from showtally.scratch import cached
 from showtally.sources.store import MEASURE_TYPES, ReportStore
-from showtally.streaming.runner import Ledger, Stream
+from showtally.streaming.runner import Stream
 
-_DAY_KEY = dict(snapshot_date=DATE, fetched_at=LOCAL_TIME, city=TEXT, day_start=LOCAL_TIME, day_end=LOCAL_TIME)
+_DAY_KEY = dict(snapshot_date=DATE, fetched_at=LOCAL_TIME, city=TEXT, op_date=DATE)
 
 
-def _day_total_changes(stream: Stream) -> Ledger:
-    return Ledger(stream.spark, f"{stream.target}/business_day_totals", columns(**_DAY_KEY, **MEASURE_TYPES))
+def _days_in(rows: DataFrame) -> list[date]:
+    return [day for (day,) in rows.select("snapshot_date").distinct().collect()]
 
 
 def follow_day_totals(stream: Stream) -> StreamingQuery:
-    """Sum active screenings per export, city and business day, writing each total whenever it changes.
+    """Keep the totals of active screenings per export, city and business day.
 
-    The state has one small entry per total. The venue list is the one in force when the job starts, and is
-    broadcast if it is measured to fit. Otherwise the screenings are shuffled to it, but summed up first.
+    A batch is summed per cinema before it meets the venue list, so a busy cinema is one row per day by then. Its
+    sums go to a ledger, and only the days of the exports that it touches are added up again.
     """
-    cities = stream.inputs().venues.select("pos_cinema", "city")
-    active = stream.read("screenings").where(is_active() & present("session_ts"))
-    sums = active.withColumn("session", F.lit(1).cast("long")).withColumn("bo", F.col("bo").cast(MONEY_SUM))
-    if fits_broadcast(cities):
-        cities = F.broadcast(cities)
-    else:
-        sums = _sum_days_within_tasks(sums)
-
-    business_day = F.window("session_ts", "1 day", startTime=f"{BUSINESS_DAY_START_HOUR} hours")
-    totals = (
-        enrich_venue(sums, cities, ["city"])
-        .groupBy(*EXPORT_KEY, "city", business_day)
-        .agg(*measure_sums(total("session")))
-        .withColumns({"day_start": F.col("window.start"), "day_end": F.col("window.end")})
-    )
-
-    def on_batch(changed: DataFrame, batch_id: int) -> None:
-        _day_total_changes(stream).record(changed, batch_id)
-
-    return stream.start(totals, on_batch, mode="update")
-
-
-def _sum_days_within_tasks(sums: DataFrame) -> DataFrame:
-    """Add up a cinema's business day within each Arrow batch, timing the sum at the start of that day.
-
-    A stream allows no second aggregation and splits no hot key, so a busy cinema has to shrink this way.
-    """
-    keys = [*EXPORT_KEY, "pos_cinema", "session_ts"]
-    by_day = sums.withColumn("session_ts", day_start(business_date("session_ts"))).select(*keys, *MEASURES)
-
-    # Self-contained, so that it is sent by value and executors need no copy of this package.
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            summed = pa.table(batch).group_by(keys, use_threads=False).aggregate([(name, "sum") for name in MEASURES])
-            yield from summed.rename_columns(batch.schema.names).cast(batch.schema).to_batches()
-
-    return by_day.mapInArrow(add_up, by_day.schema)
+    ledger = stream.ledger("day_sums", columns(**_DAY_KEY, **MEASURE_TYPES))
+    table = ReportStore(stream.spark, stream.target)["business_day_totals"]
+    bounds = {"day_start": day_start(F.col("op_date")), "day_end": day_start(F.date_add("op_date", 1))}
 
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        per_cinema = sum_measures(batch, [*EXPORT_KEY, "op_date", "pos_cinema"])
+        with cached(combine_measures(enrich_venue(per_cinema, stream.inputs().venues, ["city"]), _DAY_KEY)) as sums:
+            ledger.record(sums, batch_id)
+            days = _days_in(sums)
+        totals = combine_measures(ledger.read(days), _DAY_KEY).withColumns(bounds)
+        table.replace_slice(totals, F.col("snapshot_date").isin(days))
 
-def read_day_totals(stream: Stream) -> DataFrame:
-    """The latest value of every total that ``follow_day_totals`` has written."""
-    latest = [F.max_by(name, "batch").alias(name) for name in MEASURES]
-    return _day_total_changes(stream).read().groupBy(*_DAY_KEY).agg(*latest)
+    active = stream.read("screenings").where(is_active() & present("session_ts"))
+    needed = [*EXPORT_KEY, business_date("session_ts").alias("op_date"), "pos_cinema", "people", "seats", "bo"]
+    return stream.start(active.select(*needed), on_batch)
 
 
 def follow_watchlist_alerts(stream: Stream, hours: Hours = ALLOWED_HOURS) -> StreamingQuery:
@@ -104,22 +74,21 @@ def follow_feed_coverage(stream: Stream) -> StreamingQuery:
     """Keep the table of which cinemas miss exports or arrive late.
 
     A batch is compared only with earlier deliveries for its own days, and what is new in it is added to a
-    running tally per cinema. Batches alternate between two tallies, so a replay finds its starting one intact.
+    running tally per cinema.
     """
     export = dict(snapshot_date=DATE, fetched_at=LOCAL_TIME)
-    delivered = stream.ledger("deliveries", columns(pos_cinema=TEXT, **export, late=BOOLEAN), "snapshot_date")
-    exports = stream.ledger("exports", columns(**export))
+    delivered = stream.ledger("deliveries", columns(pos_cinema=TEXT, **export, late=BOOLEAN))
+    exports = stream.carried("exports", columns(**export))
     counts = dict(exports_seen=LONG, late_exports=LONG)
-    tallies = stream.ledger("tallies", columns(pos_cinema=TEXT, **counts, first=exports.schema, last=exports.schema))
+    tallies = stream.carried("tallies", columns(pos_cinema=TEXT, **counts, first=exports.schema, last=exports.schema))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = delivered.record(arrivals.deliveries(batch), batch_id)
-        days = Feed(exports.record(fresh.select(*EXPORT_KEY).distinct(), batch_id)).days
-        same_days = F.col("snapshot_date").isin([day.snapshot_date for day in days])
-        earlier = delivered.read().where(same_days & (F.col("batch") < batch_id))
-        so_far = tallies.read().where(F.col("batch") == (batch_id - 1) % 2).drop("batch")
-        tally = tallies.record(arrivals.add_to_tally(so_far, fresh, earlier), batch_id % 2)
-        coverage = arrivals.feed_coverage(tally, exports.read())
+        with cached(arrivals.deliveries(batch)) as fresh:
+            delivered.record(fresh, batch_id)
+            earlier = delivered.read(_days_in(fresh)).where(F.col("batch") < batch_id)
+            known = exports.update(batch_id, lambda before: before.union(fresh.select(*EXPORT_KEY)).distinct())
+            tally = tallies.update(batch_id, lambda so_far: arrivals.add_to_tally(so_far, fresh, earlier))
+        coverage = arrivals.feed_coverage(tally, known)
         ReportStore(stream.spark, stream.target)["feed_coverage"].overwrite(coverage)
 
     return stream.start(stream.read("screenings").select("pos_cinema", *EXPORT_KEY, "landed_at"), on_batch)

@@ -1,12 +1,20 @@
 """Keeping each show's latest price while pages of the ticket feed land."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from showtally.operators.price_feed import PULL_KEY, board_entries, flatten_pages, good_pulls, merge_board, succeeded
-from showtally.schemas import DATE, LOCAL_TIME, LONG, columns
+from showtally.functions.times import hour_number
+from showtally.operators.price_feed import (
+    PULL_KEY,
+    board_entries,
+    flatten_pages,
+    merge_board,
+    opens_good_pull,
+    succeeded,
+)
+from showtally.schemas import LOCAL_TIME, LONG, columns
 from showtally.scratch import cached
 from showtally.sources.store import ReportStore
 from showtally.sources.tables import Table
@@ -17,34 +25,43 @@ def follow_price_board(stream: Stream) -> StreamingQuery:
     """Upsert the price board after every batch, rewriting only the show dates that have news.
 
     A page may land before the first response that makes its pull good. Its shows then wait in a ledger until
-    that response comes. The merged dates are staged before they replace those on the board, so a batch that is
-    stopped while replacing them does not merge again with a board that is half written.
+    that response comes. The ledgers are kept by the hour of the pull, and a batch reads only those of its own
+    pages, so old and refused pulls cost it nothing. The merged dates are staged before they replace those on the
+    board, so a batch that is stopped while replacing them does not merge again with a board that is half written.
     """
     board = ReportStore(stream.spark, stream.target)["price_board"]
     staged = Table(stream.spark, f"{stream.checkpoint}/staged", board.schema)
-    staged_dates = stream.ledger("staged_dates", columns(show_date=DATE))
-    pulls = stream.ledger("good_pulls", columns(account_id=LONG, pulled_at=LOCAL_TIME))
-    waiting = stream.ledger("waiting", StructType([*pulls.schema, *board.schema]))
-
-    def stage(pages: DataFrame, batch_id: int) -> DataFrame:
-        confirmed, good = pulls.record(good_pulls(pages), batch_id), pulls.read()
-        with cached(board_entries(flatten_pages(pages))) as entries:
-            waiting.record(entries.join(good, list(PULL_KEY), "left_anti"), batch_id)
-            released = waiting.read().drop("batch").join(confirmed, list(PULL_KEY), "left_semi")
-            news = entries.join(good, list(PULL_KEY), "left_semi").unionByName(released).drop(*PULL_KEY)
-            dates = news.select("show_date").distinct()
-            staged.overwrite(merge_board(board.read().where(_on(dates)).unionByName(news)))
-            return staged_dates.record(dates, batch_id)
+    staged_batch = Table(stream.spark, f"{stream.checkpoint}/staged_batch", columns(batch=LONG))
+    pulls = stream.ledger("good_pulls", columns(account_id=LONG, pulled_at=LOCAL_TIME, pull_hour=LONG), "pull_hour")
+    waiting = stream.ledger("waiting", StructType([*pulls.schema, *board.schema]), "pull_hour")
+
+    def stage(pages: DataFrame, batch_id: int) -> None:
+        with cached(_with_hour(pages.groupBy(*PULL_KEY).agg(F.bool_or(opens_good_pull()).alias("good")))) as landed:
+            confirmed = landed.where("good")
+            pulls.record(confirmed, batch_id)
+            good = pulls.read(_values(landed, "pull_hour"))
+            with cached(_with_hour(board_entries(flatten_pages(pages)))) as entries:
+                waiting.record(entries.join(good, list(PULL_KEY), "left_anti"), batch_id)
+                released = waiting.read(_values(confirmed, "pull_hour")).join(confirmed, list(PULL_KEY), "left_semi")
+                news = entries.join(good, list(PULL_KEY), "left_semi").unionByName(released.drop("batch"))
+                standing = board.read_slice(F.col("show_date").isin(_values(news, "show_date")))
+                staged.overwrite(merge_board(standing.unionByName(news.select(board.schema.names))))
+        staged_batch.overwrite(stream.spark.range(batch_id, batch_id + 1, numPartitions=1).toDF("batch"))
 
     def on_batch(pages: DataFrame, batch_id: int) -> None:
-        dates = staged_dates.read().where(F.col("batch") == batch_id)
-        if dates.isEmpty():
-            dates = stage(pages, batch_id)
-        board.replace_slice(staged.read(), _on(dates))
+        if batch_id not in _values(staged_batch.read(), "batch"):
+            stage(pages, batch_id)
+        board.replace_slice(staged.read(), F.col("show_date").isin(_values(staged.read(), "show_date")))
 
     board.create()
+    staged_batch.create()
     return stream.start(stream.read("price_pages").where(succeeded()), on_batch)
 
 
-def _on(dates: DataFrame) -> Column:
-    return F.col("show_date").isin([row.show_date for row in dates.collect()])
+def _with_hour(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("pull_hour", hour_number(F.col("pulled_at")))
+
+
+def _values(rows: DataFrame, column: str) -> list:
+    """The distinct values of a column that has one per day or hour."""
+    return [value for (value,) in rows.select(column).distinct().collect()]

@@ -1,9 +1,10 @@
 """What all streaming jobs share: a file stream, its checkpoint, and summaries kept from batch to batch."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
@@ -14,28 +15,46 @@ from showtally.sources.tables import Table
 
 @dataclass(frozen=True)
 class Ledger:
-    """Summaries of what has landed, with one folder per ``batch``.
+    """Summaries of what has landed, with a folder per value of ``partition`` and inside it one per ``batch``.
 
-    A batch that is replayed overwrites its own folder, so nothing is counted twice. A report that is
-    derived from a ledger is also repaired by the replay if it was left half written.
+    A batch that is replayed overwrites its own folders, so nothing is counted twice, and a report that is derived
+    from a ledger is repaired by the replay. A batch lists and reads only the partitions that it asks for, so its
+    cost does not grow with the age of the stream.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
-    partition: str | None = None
+    partition: str
 
-    def record(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's summary and return it as stored."""
-        entry = Table(self.spark, f"{self.path}/batch={batch_id}", self.schema, self.partition)
-        entry.overwrite(rows)
-        return entry.read()
+    def record(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's summary."""
+        entries = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+        writer = entries.hint("rebalance", self.partition).withColumn("batch", F.lit(batch_id)).write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", [self.partition, "batch"])
 
-    def read(self) -> DataFrame:
-        """The summaries of all batches so far."""
-        batches = Table(self.spark, self.path, StructType([*self.schema, StructField("batch", LONG)]), "batch")
-        batches.create()
-        return batches.read()
+    def read(self, values: Collection) -> DataFrame:
+        """What all batches so far have stored under these partition values."""
+        entries = Table(self.spark, self.path, StructType([*self.schema, StructField("batch", LONG)]), self.partition)
+        return entries.read_slice(F.col(self.partition).isin(list(values)))
+
+
+@dataclass(frozen=True)
+class Carried:
+    """A table that every batch takes over from the one before and writes anew.
+
+    Batches alternate between two copies, so a replay finds its starting one intact.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def update(self, batch_id: int, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Store the changed table and return it as stored."""
+        before, after = (Table(self.spark, f"{self.path}/{turn % 2}", self.schema) for turn in (batch_id - 1, batch_id))
+        after.overwrite(change(before.read() if batch_id else before.no_rows()))
+        return after.read()
 
 
 @dataclass(frozen=True)
@@ -65,13 +84,15 @@ class Stream:
         # A plain path would have to be a folder; as a pattern it may also be a table of one file.
         return reader.parquet(f"{folder}/{{{name}}}")
 
-    def ledger(self, name: str, schema: StructType, partition: str | None = None) -> Ledger:
+    def ledger(self, name: str, schema: StructType, partition: str = "snapshot_date") -> Ledger:
         """A ledger that lives with the checkpoint, since batch numbers mean something only there."""
         return Ledger(self.spark, f"{self.checkpoint}/ledgers/{name}", schema, partition)
 
-    def start(
-        self, rows: DataFrame, on_batch: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> StreamingQuery:
+    def carried(self, name: str, schema: StructType) -> Carried:
+        """A table that lives with the checkpoint and goes from batch to batch."""
+        return Carried(self.spark, f"{self.checkpoint}/carried/{name}", schema)
+
+    def start(self, rows: DataFrame, on_batch: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Start passing the stream's batches, with their numbers, to ``on_batch``."""
-        writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**self.trigger)
+        writer = rows.writeStream.foreachBatch(on_batch).trigger(**self.trigger)
         return writer.option("checkpointLocation", f"{self.checkpoint}/progress").start()

@@ -1,26 +1,34 @@
-"""Reports in which a newer export replaces an older one: film shares, presale history and status counts.
+"""Reports in which a newer export replaces an older one: shares, presale history, detail, statuses and watchlist.
 
 An export may land in pieces, and after its successor. Each batch therefore first adds its exports to the list
 of those seen. Rows that the list shows to be superseded can never count again and are dropped; the others are
-summed into a ledger, by export. Then only the dates are rebuilt whose supplying export has just gained rows.
+kept in a ledger, by export. Then only the dates are rebuilt whose supplying export has just gained rows.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from showtally.dates import DateRange
 from showtally.functions.predicates import any_of
+from showtally.functions.times import MIDNIGHT, day_start
+from showtally.jobs.coverage import load_status
 from showtally.jobs.presale import OBSERVATION, tracked_pairs
 from showtally.jobs.shares import SUPPLIED_DATE
+from showtally.jobs.watchlist import replace_watchlist
 from showtally.operators import coverage, shares
 from showtally.operators.arrivals import LOG_KEY, log_entries
 from showtally.operators.exports import EXPORT_KEY, ExportDay, Feed, dated, in_final_export, with_fetch_date
 from showtally.operators.presale import advance_sales
 from showtally.operators.screenings import combine_statuses, is_active, sum_by_title
-from showtally.schemas import DATE, LOCAL_TIME, LONG, TEXT, columns
+from showtally.operators.venues import enrich_venue, operating_venues
+from showtally.schemas import DATE, LOCAL_TIME, LONG, SCREENINGS, TEXT, columns
+from showtally.session import run_together
 from showtally.sources.store import MEASURE_TYPES, STATUS_TYPES, ReportStore
 from showtally.streaming.runner import Ledger, Stream
 
@@ -29,48 +37,66 @@ _FILM_AT_CINEMA = dict(pos_cinema=TEXT, film=TEXT)
 _UNUSED = ("hall", "feed_occupancy", "film_feature", "is_latest")
 
 
-def _exports_seen(stream: Stream) -> Ledger:
-    return stream.ledger("exports", columns(**_EXPORT, landed_at=LOCAL_TIME, row_count=LONG))
+class _Batch(NamedTuple):
+    """What has just landed.
 
+    ``feed`` has its rows and knows all ``exports`` seen so far; ``changed`` are the days whose final export is in it.
+    """
 
-def _follow_exports(stream: Stream, update: Callable[[Feed, list[ExportDay], int], None]) -> StreamingQuery:
-    """Call ``update`` with each batch, the days whose final export has rows in it, and its number.
+    number: int
+    feed: Feed
+    changed: list[ExportDay]
+    exports: DataFrame
 
-    The batch comes as a feed that knows all exports seen so far.
-    """
-    exports = _exports_seen(stream)
+    def recall(self, ledger: Ledger, days: Sequence[ExportDay]) -> Feed:
+        """What the ledger holds for some days, to be chosen from by the calendar of all exports."""
+        return self.feed.with_rows(ledger.read([day.snapshot_date for day in days]))
+
+    @property
+    def adds_to_newest(self) -> bool:
+        return any(day.next_date is None for day in self.changed)
+
+
+def _follow_exports(
+    stream: Stream, update: Callable[[_Batch], None], unused: Sequence[str] = _UNUSED
+) -> StreamingQuery:
+    """Call ``update`` with each batch."""
+    exports = stream.carried("exports", columns(**_EXPORT, landed_at=LOCAL_TIME, row_count=LONG, last_batch=LONG))
+    merged = [F.max("landed_at").alias("landed_at"), F.sum("row_count").alias("row_count")]
+
+    def on_batch(rows: DataFrame, batch_id: int) -> None:
+        def add_arrivals(before: DataFrame) -> DataFrame:
+            both = before.union(rows.select(*EXPORT_KEY, "landed_at", F.lit(1), F.lit(batch_id)))
+            return both.groupBy(*EXPORT_KEY).agg(*merged, F.max("last_batch").alias("last_batch"))
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.groupBy(*EXPORT_KEY).agg(F.max("landed_at").alias("landed_at"), F.count("*").alias("row_count"))
-        latest = {(day.snapshot_date, day.final_at) for day in Feed(exports.record(arrived, batch_id)).days}
-        landing = Feed(exports.read()).with_rows(batch)
-        update(landing, [day for day in landing.days if (day.snapshot_date, day.final_at) in latest], batch_id)
+        seen = exports.update(batch_id, add_arrivals)
+        latest = {day.final for day in Feed(seen.where(F.col("last_batch") == batch_id)).days}
+        feed = Feed(seen).with_rows(rows)
+        update(_Batch(batch_id, feed, [day for day in feed.days if day.final in latest], seen))
 
-    return stream.start(stream.read("screenings").drop(*_UNUSED), on_batch)
+    return stream.start(stream.read("screenings").drop(*unused), on_batch)
 
 
-def _made_on(days: Sequence[ExportDay], column: str = "snapshot_date") -> Column:
-    return F.col(column).isin([day.snapshot_date for day in days])
+def _supplied_by(days: Sequence[ExportDay]) -> Column:
+    return any_of(day.supplies.contains("op_date") for day in days)
 
 
 def follow_shares(stream: Stream) -> StreamingQuery:
     """Keep the four film-share tables on the current view, and log the exports that land."""
-    schema = columns(**_EXPORT, op_date=DATE, **_FILM_AT_CINEMA, **MEASURE_TYPES)
-    ledger = stream.ledger("sums", schema, "snapshot_date")
+    ledger = stream.ledger("sums", columns(**_EXPORT, op_date=DATE, **_FILM_AT_CINEMA, **MEASURE_TYPES))
     store = ReportStore(stream.spark, stream.target)
     in_horizon = F.datediff("op_date", "snapshot_date") <= shares.HORIZON_DAYS
     before_next_day = F.col("next_date").isNull() | (F.col("op_date") < F.col("next_date"))
 
-    def update(landing: Feed, changed: list[ExportDay], batch_id: int) -> None:
-        if changed:
+    def update(batch: _Batch) -> None:
+        if batch.changed:
             inputs = stream.inputs()
-            rows = landing.current_view().where(is_active() & in_horizon)
-            ledger.record(sum_by_title(rows, inputs.aliases, [*EXPORT_KEY, "op_date", "pos_cinema"]), batch_id)
-            sums = landing.with_rows(ledger.read().where(_made_on(changed))).with_calendar()
-            current = sums.where(in_final_export() & before_next_day)
+            rows = batch.feed.current_view().where(is_active() & in_horizon)
+            ledger.record(sum_by_title(rows, inputs.aliases, [*EXPORT_KEY, "op_date", "pos_cinema"]), batch.number)
+            current = batch.recall(ledger, batch.changed).with_calendar().where(in_final_export() & before_next_day)
             rebuilt = with_fetch_date(shares.shares_at_all_levels(current, inputs.venues, SUPPLIED_DATE))
-            store.replace_levels("film_share", rebuilt, any_of(day.supplies.contains("op_date") for day in changed))
-        entries = log_entries(_exports_seen(stream).read(), row_count=F.sum("row_count"))
+            store.replace_levels("film_share", rebuilt, _supplied_by(batch.changed))
+        entries = log_entries(batch.exports, row_count=F.sum("row_count"))
         store["refresh_log"].append_missing(entries, [*LOG_KEY, "row_count"])
 
     return _follow_exports(stream, update)
@@ -79,33 +105,67 @@ def follow_shares(stream: Stream) -> StreamingQuery:
 def follow_presale(stream: Stream) -> StreamingQuery:
     """Keep the four presale tables on the last export of every day."""
     schema = columns(**_EXPORT, fetch_date=DATE, presale_date=DATE, **_FILM_AT_CINEMA, **MEASURE_TYPES)
-    ledger = stream.ledger("sums", schema, "snapshot_date")
+    ledger = stream.ledger("sums", schema)
     store = ReportStore(stream.spark, stream.target)
 
-    def update(landing: Feed, changed: list[ExportDay], batch_id: int) -> None:
-        if not changed:
+    def update(batch: _Batch) -> None:
+        if not batch.changed:
             return
-        inputs = stream.inputs()
-        sales = advance_sales(landing.final_exports(), tracked_pairs(inputs, stream.target))
-        ledger.record(sum_by_title(sales, inputs.aliases, ["snapshot_date", *OBSERVATION, "pos_cinema"]), batch_id)
-        sums = landing.with_rows(ledger.read().where(_made_on(changed))).final_exports()
+        inputs, days = stream.inputs(), [day.snapshot_date for day in batch.changed]
+        calendar = tracked_pairs(inputs, stream.target)
+        sales = advance_sales(batch.feed.final_exports(), calendar, DateRange(days[0], days[-1]))
+        ledger.record(sum_by_title(sales, inputs.aliases, ["snapshot_date", *OBSERVATION, "pos_cinema"]), batch.number)
+        sums = batch.recall(ledger, batch.changed).final_exports()
         rebuilt = shares.shares_at_all_levels(sums, inputs.venues, OBSERVATION)
-        store.replace_levels("presale_share", rebuilt, _made_on(changed, "fetch_date"))
+        store.replace_levels("presale_share", rebuilt, F.col("fetch_date").isin(days))
 
     return _follow_exports(stream, update)
 
 
 def follow_status(stream: Stream) -> StreamingQuery:
-    """Keep the live status table on the newest export."""
-    schema = columns(**_EXPORT, op_date=DATE, **_FILM_AT_CINEMA, **STATUS_TYPES)
-    ledger = stream.ledger("counts", schema, "snapshot_date")
+    """Keep the live status table on the newest export, with the areas of operating cinemas."""
+    ledger = stream.ledger("counts", columns(**_EXPORT, op_date=DATE, **_FILM_AT_CINEMA, **STATUS_TYPES))
     table = ReportStore(stream.spark, stream.target)["live_status"]
 
-    def update(landing: Feed, changed: list[ExportDay], batch_id: int) -> None:
-        if not changed or changed[-1].snapshot_date < landing.today:
+    def update(batch: _Batch) -> None:
+        if not batch.adds_to_newest:
             return
-        rows = dated(landing.newest_export(), DateRange.horizon(landing.today, coverage.HORIZON_DAYS))
-        ledger.record(coverage.status_counts(rows, stream.inputs().aliases, EXPORT_KEY), batch_id)
-        table.overwrite(combine_statuses(landing.with_rows(ledger.read()).newest_export(), coverage.STATUS_KEY))
+        inputs = stream.inputs()
+        rows = dated(batch.feed.newest_export(), DateRange.horizon(batch.feed.today, coverage.HORIZON_DAYS))
+        ledger.record(coverage.status_counts(rows, inputs.aliases, EXPORT_KEY), batch.number)
+        counts = combine_statuses(batch.recall(ledger, batch.changed[-1:]).newest_export(), coverage.STATUS_KEY)
+        table.overwrite(enrich_venue(counts, operating_venues(inputs.venues)))
 
     return _follow_exports(stream, update)
+
+
+def follow_reports(stream: Stream) -> StreamingQuery:
+    """Keep the screening detail, status counts, unscheduled films and both watchlist tables as the batch jobs do."""
+    unused = ("film_feature", "is_latest")
+    ledger = stream.ledger("screenings", StructType([field for field in SCREENINGS if field.name not in unused]))
+    detail = ReportStore(stream.spark, stream.target)["screening_detail"]
+    # What an export can still supply, by calendar date or by business date.
+    start, until = F.col("session_ts"), day_start(F.col("next_date"))
+    supplied = (start >= day_start(F.col("snapshot_date"), MIDNIGHT)) & (until.isNull() | (start < until))
+
+    def update(batch: _Batch) -> None:
+        if not batch.changed:
+            return
+        inputs, feed = stream.inputs(), batch.feed
+        ledger.record(feed.with_calendar().where(in_final_export() & is_active() & supplied), batch.number)
+        # After a long silence the horizon leaps ahead, over dates that only the export before it can supply.
+        resumed = {day.snapshot_date for day in batch.changed}
+        earlier = [day for day in feed.days if day.next_date in resumed]
+        days = [*batch.changed, *(day for day in earlier if len(day.supplies.days()) > shares.HORIZON_DAYS)]
+        stored, scope = batch.recall(ledger, days), _supplied_by(days)
+        current = with_fetch_date(stored.current_view(feed.span(last=shares.HORIZON_DAYS)))
+        by_calendar = with_fetch_date(stored.current_view(start_hour=MIDNIGHT))
+        writes = [
+            partial(detail.replace_slice, shares.screening_detail(current, inputs.venues, inputs.aliases), scope),
+            partial(replace_watchlist, by_calendar, scope, inputs, stream.target),
+        ]
+        if batch.adds_to_newest:
+            writes.append(partial(load_status, stored.newest_export(), batch.changed[-1].final, inputs, stream.target))
+        run_together(stream.spark, writes)
+
+    return _follow_exports(stream, update, unused)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from showtally.dates import ALL_DATES, DateRange
 from showtally.functions.times import MIDNIGHT
 from showtally.operators import shares
 from showtally.operators.exports import dated
@@ -10,9 +11,10 @@ from showtally.operators.watchlist import keep_watchlist
 from showtally.sources.inputs import Inputs
 
 
-def current_screenings(inputs: Inputs) -> DataFrame:
-    """The active screenings of the current view, from the first date to the end of the horizon."""
-    return inputs.feed.current_view(inputs.feed.span(last=shares.HORIZON_DAYS)).where(is_active())
+def current_screenings(inputs: Inputs, dates: DateRange = ALL_DATES) -> DataFrame:
+    """The active screenings of the current view on those of the dates that are not beyond the horizon."""
+    last = min(filter(None, [dates.last, inputs.feed.from_today(shares.HORIZON_DAYS)]), default=None)
+    return inputs.feed.current_view(DateRange(dates.first, last)).where(is_active())
 
 
 def past_screenings(inputs: Inputs) -> DataFrame:
@@ -25,9 +27,9 @@ def coming_screenings(inputs: Inputs, first: int, last: int) -> DataFrame:
     return dated(inputs.feed.newest_export(), inputs.feed.span(first, last)).where(is_active())
 
 
-def current_sums(inputs: Inputs) -> DataFrame:
+def current_sums(inputs: Inputs, dates: DateRange = ALL_DATES) -> DataFrame:
     """``MEASURES`` of the current screenings per date, feed cinema and title."""
-    return sum_by_title(current_screenings(inputs), inputs.aliases, ["op_date", "pos_cinema"])
+    return sum_by_title(current_screenings(inputs, dates), inputs.aliases, ["op_date", "pos_cinema"])
 
 
 def current_detail(inputs: Inputs) -> DataFrame:

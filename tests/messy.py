@@ -88,6 +88,14 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         title_aliases=[dict(variant="RedSun", film="Red·Sun"), dict(variant="Red·Sun", film="Sun")],
         watchlist=[{"film": film} for film in ("Red·Sun", "Tide", "Tide", "", "Red Sun", None)],
         presale_calendar=[dict(fetch_date=seen, presale_date=shown) for seen, shown in pairs],
+        hall_formats=table(
+            16,
+            "entry_id",
+            pos_cinema=FEED_NAMES,
+            hall=["H1", "H1", "H2", None],
+            formats=[["数字2D"], ["数字2D", "数字3D", "数字3D"], ["CINITY2D,CINITY3D", None], ["4K"], [], None],
+        ),
+        film_runtimes=[dict(film=film, minutes=minutes) for film, minutes in zip(FILMS, [59, 400, 0, None, -5])],
     )
 
 

@@ -114,6 +114,15 @@ def settings(spark: SparkSession, values: dict[str, str]):
             spark.conf.set(key, value)
 
 
+def spoil(home, *folders: str) -> None:
+    """Overwrite the Parquet files under some folders with made-up bytes, so that reading any of them fails."""
+    for folder in folders:
+        files = [path for path in Path(home).glob(f"{folder}/**/*.parquet") if path.is_file()]
+        assert files, f"nothing is stored under {folder}"
+        for path in files:
+            path.write_bytes(b"spoiled on purpose")
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

@@ -81,6 +81,19 @@ def test_a_backfill_reads_each_date_from_one_file_and_replaces_only_what_it_read
     ]
 
 
+def test_a_backfill_of_one_day_opens_no_other_file_and_stores_the_detail_too(chain, tmp_path):
+    for number in (5, 6, 7):
+        land(tmp_path / "feed/hub", number, line("Moon", number), line("Moon", number), line("", number))
+    # A checksum that fits nothing makes any attempt to read its file fail.
+    for number in (5, 7):
+        (tmp_path / f"feed/hub/.SessionRevenue_2020080{number}.csv.crc").write_bytes(b"crc\0\0\0\2\0" + bytes(8))
+    backfill_shares(str(tmp_path / "feed"), DateRange.single(august(6)), chain.inputs, chain.target)
+    assert rows(chain.store["film_share_total"].read(), "op_date", "session") == [(august(6), 2)]
+    assert rows(chain.store["screening_detail"].read(), "film") == [(None,), ("Moon",), ("Moon",)]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_feed_lines(chain.spark, str(tmp_path / "feed"))
+
+
 def test_landing_files_become_screenings_once_and_other_streams_can_follow_them(chain, tmp_path):
     def stream(checkpoint: str) -> Stream:
         return Stream(chain.spark, str(tmp_path / "tables"), chain.target, str(tmp_path / checkpoint))

@@ -229,3 +229,25 @@ def test_a_state_that_returns_starts_a_new_run_and_a_stopped_merge_does_no_harm(
     assert chain.store["screening_history"].read().count() == 3
     with pytest.raises(InputError, match="older"):
         history.merge_into_history(feed.final_export(day(1)), chain.target)
+
+
+@pytest.mark.parametrize(
+    ("job", "report"),
+    [
+        (refresh_shares, "film_share_total"),
+        (refresh_presale, "presale_share_total"),
+        (refresh_status, "status_refresh"),
+        (refresh_watchlist, "watchlist_off_hours"),
+        (refresh_feature_audit, "feature_audit"),
+    ],
+)
+def test_an_older_export_replaces_a_newer_one_only_by_force(chain, job, report):
+    def films() -> set[str]:
+        return {film for (film,) in rows(chain.store[report].read(), "film")}
+
+    inputs = chain.inputs
+    for landed in (inputs.feed.final_export(day(1)), inputs.feed.first_export(day(1))):
+        job(landed, inputs, chain.target)
+    assert films() == {"Night"}
+    job(inputs.feed.first_export(day(1)), inputs, chain.target, force=True)
+    assert "Night" not in films()

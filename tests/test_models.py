@@ -14,7 +14,7 @@ from showtally.models.segments import DAYPARTS
 from showtally.plans.learning import queries as learning
 from showtally.plans.performance.queries import approx_film_reach
 from showtally.plans.prices.queries import approx_price_quantiles
-from tests.support import at, exact, export, page, rows, screening, show, to_pandas
+from tests.support import at, exact, export, money, page, rows, screening, show, to_pandas
 
 
 @pytest.fixture(params=["sample", "messy"])
@@ -59,6 +59,21 @@ def test_peers_are_found_where_each_region_has_films_of_its_own(spark):
     assert_good_peers(to_pandas(nearest_cinemas(spark.createDataFrame(pa.Table.from_pandas(weights)))), weights)
 
 
+def test_peers_keep_their_quality_among_fifty_thousand_sparse_profiles(spark):
+    rng = np.random.default_rng(6)
+    profiles = rng.gamma(2, size=(50_000, 100)) * (rng.random((50_000, 100)) < 0.12)
+    profiles = profiles[profiles.any(axis=1)]
+    cinemas, films = np.nonzero(profiles)
+    weights = pa.table(
+        {"pos_cinema": cinemas.astype(str), "film": films.astype(str), "weight": profiles[cinemas, films]}
+    )
+    found = to_pandas(nearest_cinemas(spark.createDataFrame(weights))).astype({"pos_cinema": int})
+    unit = profiles / np.linalg.norm(profiles, axis=1, keepdims=True)
+    true_nearest = np.sort(np.partition(unit[:600] @ unit.T, -6)[:, -6:])[:, :-1]
+    assert len(found) == 5 * len(profiles)
+    assert found[found.pos_cinema < 600].similarity.mean() >= 0.98 * true_nearest.mean()
+
+
 @pytest.mark.parametrize("cinemas", [["a"], ["a", "b", "c"]])
 def test_with_few_cinemas_all_others_are_peers_even_without_a_film_in_common(spark, cinemas):
     weights = spark.createDataFrame(pa.table({"pos_cinema": cinemas, "film": cinemas, "weight": [1] * len(cinemas)}))
@@ -172,3 +187,9 @@ def test_reach_is_estimated_within_five_percent(spark, folder):
     assert both.row_count.equals(both.row_count_true)
     for name in ("cinemas", "bookings"):
         assert ((both[name] - both[f"{name}_true"]).abs() <= np.maximum(2, 0.05 * both[f"{name}_true"])).all()
+
+
+def test_a_price_of_seventeen_digits_is_its_own_quantile(chain):
+    huge = money("999999999999999.99")
+    chain.land(price_pages=[page(at(1, "08:00"), 0, [show("C1", at(1, "20:00"), huge)])])
+    assert rows(chain.run(approx_price_quantiles), "p10", "p50", "p90") == [(huge, huge, huge)]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from showtally.operators.paging import ascending, cut_into_pages, number_rows, paginate
-from tests.support import rows, settings
+from tests.support import physical_plan, rows, settings
 
 
 def nulls_last(row: tuple) -> list:
@@ -41,6 +41,15 @@ def test_each_group_is_paged_and_counted_on_its_own(report, records):
     assert found == [(None, position, len(members), members[position - 1][1]) for position in (4, 5, 6)]
 
 
+@pytest.mark.parametrize("groups", [[], ["half"]])
+def test_a_deep_page_is_found_without_gathering_the_rows_before_it(spark, groups):
+    numbers = spark.range(6000).selectExpr("id", "nullif(id DIV 3000, 0) AS half")
+    deep = paginate(numbers, ascending("id"), page=1000, size=2, groups=groups)
+    halves = [(0, 3000), (3000, 3000)] if groups else [(0, 6000)]
+    expected = [(first + position - 1, position, total) for first, total in halves for position in (1999, 2000)]
+    assert rows(deep, "id", "position", "total") == expected and "Window" not in physical_plan(deep)
+
+
 @pytest.mark.parametrize(("page", "size"), [(0, 30), (1, 0)])
 def test_pages_count_from_one(report, page, size):
     with pytest.raises(ValueError):

@@ -170,3 +170,12 @@ def test_the_command_line_writes_a_query_and_reports_unfit_input(chain, tmp_path
     with pytest.raises(SystemExit, match="1"):
         command(chain, "close-day", "--day", "2023-05-05")
     assert "no export for 2023-05-05" in capsys.readouterr().err
+
+
+def test_a_page_can_have_a_row_that_adds_up_only_its_own_rows(chain):
+    reader = ReportReader(chain.inputs, chain.target, "ann")
+    served = [reader.page(Request("film_share_cinema", TODAY), number, size=2, totals_row=True) for number in (1, 3)]
+    assert rows(
+        served[0], "position", "total", "session", "occupancy"
+    ) == [(0, 3, 3, None), (1, 3, 2, 10), (2, 3, 1, 10)]
+    assert rows(served[1], "position", "total", "session") == [(0, 3, 0)]

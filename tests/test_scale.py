@@ -1,15 +1,38 @@
 """What has to hold on a cluster: scans are pruned, hot keys are split and scratch data goes to shared storage."""
 
+import re
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from showtally.dates import DateRange
+from showtally.jobs.shares import refresh_shares
+from showtally.operators.paging import paginate
 from showtally.operators.tuning import BROADCAST_SETTING, broadcast_if_small
 from showtally.plans.catalog import all_queries
 from showtally.plans.statements import statement_of
+from showtally.schemas import SCREENINGS
 from showtally.scratch import CHECKPOINT_SETTING, materialize, shared_folder
-from tests.support import assert_same_table, at, export, physical_plan, screening, settings, sql_result, venue
+from showtally.sources import tables
+from showtally.sources.folders import list_names
+from showtally.sources.tables import Table
+from tests.support import (
+    assert_same_table,
+    at,
+    day,
+    export,
+    physical_plan,
+    rows,
+    screening,
+    settings,
+    spoil,
+    sql_result,
+    venue,
+)
 
 # Make small tables behave like large ones: nothing is broadcast unasked, and any uneven partition is split.
 AS_IF_LARGE = {
@@ -32,7 +55,60 @@ def test_a_report_on_the_newest_export_reads_only_its_day_and_columns(messy):
 @pytest.mark.parametrize("name", ["film_share_levels", "report_page", "schedule_changes", "presale_trend"])
 def test_the_screenings_are_scanned_once(messy, name):
     with settings(messy.spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        assert physical_plan(messy.run(all_queries()[name])).count("screenings.parquet") == 1
+        result = messy.run(all_queries()[name])
+        result.collect()
+        assert physical_plan(result).partition("Initial Plan")[0].count("screenings.parquet") == 1
+
+
+def pushed_to_screenings(result) -> str:
+    with settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "20000"}):
+        scan = next(line for line in physical_plan(result).splitlines() if "screenings.parquet" in line)
+    return scan.partition("PushedFilters")[2]
+
+
+def test_a_page_of_one_date_pushes_both_bounds_to_the_scan(messy):
+    wanted = messy.inputs.feed.yesterday
+    pushed = pushed_to_screenings(messy.run(all_queries()["report_page"], dates=DateRange.single(wanted)))
+    assert f"GreaterThanOrEqual(snapshot_date,{wanted})" in pushed
+    assert f"LessThanOrEqual(snapshot_date,{wanted})" in pushed
+    assert f"GreaterThanOrEqual(session_ts,{wanted}T06:00)" in pushed
+
+
+def test_advance_sales_push_the_final_exports_and_the_tracked_dates_to_the_scan(chain):
+    chain.land(
+        screenings=export(1, "12:00", screening()) + export(1, "05:30", screening()) + export(2, "12:00", screening()),
+        presale_calendar=[dict(fetch_date=day(1), presale_date=day(number)) for number in (2, 3)],
+    )
+    pushed = pushed_to_screenings(chain.run(all_queries()["presale_trend"]))
+    assert f"In(fetched_at, [{day(2)}T05:30,{day(2)}T12:00])" in pushed
+    assert f"GreaterThanOrEqual(session_ts,{day(2)}T06:00)" in pushed
+    assert f"LessThan(session_ts,{day(4)}T06:00)" in pushed
+
+
+@pytest.mark.parametrize("name", ["report_page", "forecast_lookup", "search_prices", "serve_user_pages"])
+def test_pages_are_cut_before_the_shuffle(messy, name):
+    assert re.search(r"WindowGroupLimit .*Partial", physical_plan(messy.run(all_queries()[name])))
+
+
+def test_a_page_without_groups_takes_only_the_first_rows_of_each_task(spark):
+    assert "TakeOrderedAndProject(limit=60" in physical_plan(paginate(spark.range(999), [F.desc("id")], page=2))
+
+
+def test_a_refresh_opens_no_raw_file_and_lists_no_stored_folder_of_an_earlier_day(chain, monkeypatch):
+    def land(number: int) -> None:
+        landing = export(number, "12:00", screening(start=at(number, "20:00")))
+        raw.append(chain.spark.createDataFrame(pa.Table.from_pylist(landing, to_arrow_schema(SCREENINGS)), SCREENINGS))
+
+    raw, listed = Table(chain.spark, chain.inputs.path("screenings"), SCREENINGS, "snapshot_date"), []
+    land(1)
+    refresh_shares(chain.inputs.feed.newest_export(), chain.inputs, chain.target)
+    spoil(chain.folder, "screenings.parquet/snapshot_date=*")
+    land(2)
+    Path(raw.path, f"snapshot_date={day(3)}").mkdir()
+    monkeypatch.setattr(tables, "list_names", lambda spark, folder: listed.append(folder) or list_names(spark, folder))
+    refresh_shares(chain.inputs.feed.newest_export(), chain.inputs, chain.target)
+    assert rows(chain.store["film_share_total"].read(), "op_date") == [(day(1),), (day(2),)]
+    assert not [folder for folder in listed if str(day(1)) in folder]
 
 
 def test_a_busy_cinema_is_split_when_the_venue_list_is_too_large_to_broadcast(chain):

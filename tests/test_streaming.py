@@ -14,6 +14,7 @@ from showtally.operators.venues import LEVELS
 from showtally.plans.catalog import all_queries
 from showtally.plans.statements import statement_of
 from showtally.plans.streams import queries as streams
+from showtally.sources.store import ReportStore
 from showtally.sources.tables import Table
 from showtally.streaming import monitors
 from showtally.streaming.runner import Stream
@@ -30,6 +31,7 @@ from tests.support import (
     screening,
     settings,
     show,
+    spoil,
     sql_result,
     venue,
 )
@@ -64,14 +66,14 @@ def interrupted_runs(spark, tmp_path_factory):
     """Runs all streams side by side. Each is stopped once, after writing its second batch but before committing it."""
     start, stopped = Stream.start, set()
 
-    def start_to_stop(stream, landing, on_batch, **options):
+    def start_to_stop(stream, landing, on_batch):
         def write_then_stop(batch, batch_id):
             on_batch(batch, batch_id)
             if batch_id == 1 and stream.checkpoint not in stopped:
                 stopped.add(stream.checkpoint)
                 raise Stopped
 
-        return start(stream, landing, write_then_stop, **options)
+        return start(stream, landing, write_then_stop)
 
     with patch.object(Stream, "start", start_to_stop), ThreadPoolExecutor() as pool:
         return {
@@ -136,4 +138,31 @@ def test_day_totals_are_the_same_when_the_venue_list_is_too_large_to_broadcast(s
     with settings(spark, {BROADCAST_SETTING: "100"}):
         monitors.follow_day_totals(stream).awaitTermination()
     expected = sql_result(statement_of(streams.stream_business_day_totals), messy.folder)
-    assert_same_table(monitors.read_day_totals(stream).toArrow(), expected)
+    assert_same_table(ReportStore(spark, stream.target)["business_day_totals"].read().toArrow(), expected)
+
+
+def test_a_later_batch_does_not_read_the_waiting_shows_or_the_dates_of_old_pulls(chain):
+    refused, good = (page(at(1, "08:00"), number, [show("C1", at(1, "20:00"))], account=number) for number in (1, 0))
+    chain.land(price_pages=[refused, good]).run(streams.stream_price_board, target=chain.target)
+    spoil(chain.target, "checkpoints/*/ledgers/waiting", "checkpoints/*/ledgers/good_pulls", "price_board")
+    chain.land(price_pages=[page(at(2, "08:00"), 0, [show("C2", at(2, "20:00"))])])
+    chain.run(streams.stream_price_board, target=chain.target)
+    assert rows(chain.store["price_board"].read().where(f"show_date = '{day(2)}'"), "cinema_code") == [("C2",)]
+
+
+def test_a_later_batch_does_not_read_the_totals_of_other_days(chain):
+    chain.land(screenings=export(1, "12:00", screening(start=at(1, "20:00"))))
+    chain.run(streams.stream_business_day_totals, target=chain.target)
+    spoil(chain.target, "checkpoints/*/ledgers", "business_day_totals")
+    chain.land(screenings=export(2, "12:00", screening(start=at(3, "05:59:59")), screening(start=at(2, "06:00"))))
+    totals = chain.run(streams.stream_business_day_totals, target=chain.target).where(f"snapshot_date = '{day(2)}'")
+    assert rows(totals) == [(day(2), at(2, "12:00"), None, at(2, "06:00"), at(3, "06:00"), 2, 20, 200, 600)]
+
+
+def test_an_export_after_a_long_silence_uncovers_the_far_dates_of_the_one_before(chain):
+    chain.land(screenings=export(1, "12:00", *[screening(start=at(number, "20:00")) for number in (22, 23, 30)]))
+    chain.run(streams.stream_report_refresh, target=chain.target)
+    assert rows(chain.store["screening_detail"].read(), "op_date") == [(day(22),)]
+    chain.land(screenings=export(30, "12:00", screening(start=at(31, "20:00"))))
+    chain.run(streams.stream_report_refresh, target=chain.target)
+    assert rows(chain.store["screening_detail"].read(), "op_date") == [(day(22),), (day(23),), (day(31),)]
