@@ -41,7 +41,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a placeholder and correct ``n_chars``. Other documents, null texts too, stay as they are."""
+    """Replace each secret by a placeholder and correct ``n_chars``. Other rows, null texts too, stay unchanged."""
     scanned = redact_secrets(_wrapped(docs), train_randomness_model(label_samples(docs)))
     document = F.col("document").withField("text", F.coalesce("redacted", "text"))
     if "n_chars" in docs.columns:
