@@ -74,3 +74,9 @@ def joined_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
 def list_array(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """The values cut into consecutive lists of these lengths."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
+
+
+def interleave(chosen: np.ndarray, where_true: pa.Array, where_false: pa.Array) -> pa.Array:
+    """Put two arrays together again that were taken apart by a mask."""
+    places = np.where(chosen, np.cumsum(chosen), len(where_true) + np.cumsum(~chosen)) - 1
+    return pa.concat_arrays([where_true, where_false]).take(places)

@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from showtally.llm.arrays import joined_bytes, list_array, portions
-from showtally.llm.frames import parts_for, text_of
-from showtally.llm.snippets import REMEMBERED_BYTES, Numbering, blocks_of, cut_snippets, spell_out
+from showtally.llm.arrays import byte_lengths, interleave, joined_bytes, list_array, portions
+from showtally.llm.frames import bound_batches, parts_for, text_of
+from showtally.llm.snippets import REMEMBERED_BYTES, Numbering, blocks_of, cut_snippets, is_plain_word, spell_out
 
 # The rank of each piece of bytes, which is also its token id.
 Ranks = dict[bytes, int]
@@ -41,6 +41,7 @@ _RANK_BUCKETS = 32_749
 # A cell of the fold is one integer of two fields: the rank of merging with the next cell, and its own token.
 _FIELD_BITS = 20
 _NONE = (1 << _FIELD_BITS) - 1
+_UNRANKED = _NONE << _FIELD_BITS
 
 
 def read_ranks(path: str) -> Ranks:
@@ -65,6 +66,7 @@ def encode(
     each encoded, nulls in kept columns stay, other columns are left out, and an empty table gives no rows.
     A kept column named ``token_ids`` is replaced.
     """
+    bound_batches(docs)
     kept = [name for name in keep if name.lower() != "token_ids"]
     rows = docs.select(F.struct(*kept).alias("row"), text_of(text_col).alias("text"))
     row_type = rows.schema["row"].dataType
@@ -72,9 +74,11 @@ def encode(
     blocks = rows.coalesce(parts_for(docs, text_col, TEXT_BYTES_PER_TASK)).mapInArrow(
         lambda batches: _number_words(batches, ranks, remembered_bytes), block_type.add("rows", T.ArrayType(row_type))
     )
-    merged = _let(_rank_map(ranks), lambda rank_map: F.transform("new_words", lambda word: _fold(word, rank_map)))
+    # As a column of the row the map lies unboxed in one piece of memory, which spares each lookup several cache misses.
+    merged = F.transform("new_words", lambda word: _fold(word, F.col("rank_map")))
+    folded = blocks.withColumn("rank_map", _rank_map(ranks)).withColumn("new_words", merged).drop("rank_map")
     result_type = T.StructType().add("row", row_type).add("token_ids", T.ArrayType(T.IntegerType()))
-    return blocks.withColumn("new_words", merged).mapInArrow(_documents, result_type).select("row.*", "token_ids")
+    return folded.mapInArrow(_documents, result_type).select("row.*", "token_ids")
 
 
 def decode(token_ids: Column | str, ranks: Ranks) -> Column:
@@ -108,11 +112,11 @@ def _rank_map(ranks: Ranks) -> Column:
 
 
 def _fold(word: Column, rank_map: Column) -> Column:
-    """Merge the lowest-ranking pair of neighbouring tokens until no pair has a rank.
+    """Merge the lowest-ranking pair of neighbouring cells until no pair has a rank.
 
     A piece always arises from the same two tokens, so cells of one rank are equal and the leftmost is found first.
     """
-    unranked, token_field = F.lit(_NONE << _FIELD_BITS), F.lit(_NONE).cast("long")
+    unranked, token_field = F.lit(_UNRANKED), F.lit(_NONE).cast("long")
 
     def cell(token: Column, following: Column) -> Column:
         key = F.shiftleft(token, _FIELD_BITS).bitwiseOR(following)
@@ -132,33 +136,27 @@ def _fold(word: Column, rank_map: Column) -> Column:
 
         return _let(F.array_min(cells), merge)
 
-    def tokens(cells: Column) -> Column:
-        return F.transform(F.slice(cells, 2, LONGEST_FOLDED_WORD), lambda each: each.bitwiseAND(token_field))
-
-    # The leading cell merges with nothing; it is there so that every merge has a cell before it.
-    rest = F.slice(word, 2, LONGEST_FOLDED_WORD)
-    cells = F.array_prepend(F.zip_with(word, rest, cell), unranked.bitwiseOR(token_field))
-    foldable = F.size(word).between(2, LONGEST_FOLDED_WORD)
-    return F.when(foldable, F.aggregate(rest, cells, merge_lowest, tokens)).otherwise(word)
+    foldable = F.size(word) <= LONGEST_FOLDED_WORD + 1
+    return F.when(foldable, F.aggregate(F.slice(word, 3, LONGEST_FOLDED_WORD), word, merge_lowest)).otherwise(word)
 
 
 def _number_words(batches: Iterator[pa.RecordBatch], ranks: Ranks, remembered_bytes: int) -> Iterator[pa.RecordBatch]:
     """One row per block: how many words are known, the new ones, and the documents as word numbers."""
-    split, snippets = regex.compile(SPLIT_PATTERN).findall, None
-    for block in blocks_of(batches, remembered_bytes // 4):
-        if snippets is None or snippets.known.nbytes > remembered_bytes:
-            snippets, words, words_of_snippet = Numbering(), Numbering(), pa.array([], pa.list_(pa.int32()))
+    words, first_cells = Numbering(), _cell_maker(ranks)
+    for block in blocks_of(batches, remembered_bytes // 8):
+        if words.known.nbytes > remembered_bytes:
+            words = Numbering()
         known = len(words.known)
         cut, snippet_counts = cut_snippets(block["text"])
-        snippet_numbers, new_snippets = snippets.add(cut)
-        matches = pa.array(map(split, new_snippets.to_numpy(zero_copy_only=False)), pa.list_(pa.large_string()))
+        snippets = cut.dictionary_encode()
+        matches = _split(snippets.dictionary)
         word_numbers, new_words = words.add(matches.values)
-        words_of_snippet = pa.concat_arrays([words_of_snippet, pa.ListArray.from_arrays(matches.offsets, word_numbers)])
-        documents = spell_out(list_array(snippet_counts, snippet_numbers), words_of_snippet)
+        words_of_snippet = pa.ListArray.from_arrays(matches.offsets, word_numbers)
+        documents = spell_out(list_array(snippet_counts, snippets.indices), words_of_snippet)
         yield pa.record_batch(
             {
                 "known": pa.array([known], pa.int32()),
-                "new_words": list_array([len(new_words)], _unmerged(new_words.cast(pa.large_binary()), ranks)),
+                "new_words": list_array([len(new_words)], first_cells(new_words.cast(pa.large_binary()))),
                 "counts": [documents.value_lengths().to_numpy().tobytes()],
                 "numbers": [documents.values.to_numpy().tobytes()],
                 "rows": list_array([len(block)], block["row"].combine_chunks()),
@@ -166,20 +164,40 @@ def _number_words(batches: Iterator[pa.RecordBatch], ranks: Ranks, remembered_by
         )
 
 
-def _unmerged(words: pa.Array, ranks: Ranks) -> pa.ListArray:
-    """The tokens with which each word enters the fold: its single bytes, unless it is a piece as it stands."""
-    data, offsets = joined_bytes(words)
-    single_bytes = list_array(np.diff(offsets), np.array([ranks[bytes([byte])] for byte in range(256)])[data])
-    is_piece = pc.is_in(words, pa.array(list(ranks), words.type)).to_numpy(zero_copy_only=False)
-    settled = np.flatnonzero(is_piece | (np.diff(offsets) > LONGEST_FOLDED_WORD))
-    tokens = [[ranks[word]] if word in ranks else _merge_by_heap(word, ranks) for word in words.take(settled).tolist()]
-    choice = np.arange(len(words))
-    choice[settled] = len(words) + np.arange(len(settled))
-    return pa.concat_arrays([single_bytes, pa.array(tokens, single_bytes.type)]).take(choice)
+def _split(snippets: pa.Array) -> pa.ListArray:
+    """The matches of the split pattern in each snippet."""
+    plain, split = is_plain_word(snippets), regex.compile(SPLIT_PATTERN).findall
+    others = pa.array(map(split, snippets.filter(~plain).to_numpy(zero_copy_only=False)), pa.list_(snippets.type))
+    return interleave(plain, list_array(np.ones(plain.sum(), int), snippets.filter(plain)), others)
+
+
+def _cell_maker(ranks: Ranks) -> Callable[[pa.Array], pa.ListArray]:
+    """A function from words to the cells with which they enter the fold: one per byte, unless a word is a piece.
+
+    A leading cell, which merges with nothing, is there so that every merge has a cell before it.
+    """
+    pieces = pa.array(list(ranks), pa.large_binary())
+    byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)])
+    pair_ranks = np.array([[ranks.get(bytes([one, other]), _NONE) for other in range(256)] for one in range(256)])
+
+    def first_cells(words: pa.Array) -> pa.ListArray:
+        settled = pc.is_in(words, pieces).to_numpy(zero_copy_only=False) | (byte_lengths(words) > LONGEST_FOLDED_WORD)
+        tokens = (_merge_by_heap(word, ranks) for word in words.filter(settled).to_pylist())
+        finished = [[_UNRANKED | token for token in (_NONE, *own)] for own in tokens]
+        data, offsets = joined_bytes(words.filter(~settled))
+        rank_with_next = pair_ranks[data, np.roll(data, -1)]
+        rank_with_next[offsets[1:] - 1] = _NONE
+        cells = np.insert(rank_with_next << _FIELD_BITS | byte_tokens[data], offsets[:-1], _UNRANKED | _NONE)
+        unmerged = list_array(np.diff(offsets) + 1, cells)
+        return interleave(settled, pa.array(finished, unmerged.type), unmerged)
+
+    return first_cells
 
 
 def _merge_by_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The merges of the fold, in the same order, in ``n log n`` time."""
+    if word in ranks:
+        return [ranks[word]]
     end_of, start_of = list(range(1, len(word) + 1)), list(range(-1, len(word)))
     heap = []
 
@@ -205,9 +223,12 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tokens_of_word = pa.array([], pa.list_(pa.int32()))
     for batch in batches:
         for known, new_words, counts, numbers, rows in zip(*batch.columns):
-            new_tokens = new_words.values.cast(tokens_of_word.type)
+            tokens = (new_words.values.flatten().to_numpy() & _NONE).astype(np.int32)
+            new_tokens = list_array(new_words.values.value_lengths().to_numpy() - 1, tokens[tokens != _NONE])
             tokens_of_word = pa.concat_arrays([tokens_of_word[: known.as_py()], new_tokens])
+            pa.default_memory_pool().release_unused()
             counts, numbers = (np.frombuffer(packed.as_buffer(), np.int32) for packed in (counts, numbers))
             documents = list_array(counts, numbers)
             for part in portions(counts, 1 << 18):
-                yield pa.record_batch({"row": rows.values[part], "token_ids": spell_out(documents[part], tokens_of_word)})
+                token_ids = spell_out(documents[part], tokens_of_word)
+                yield pa.record_batch({"row": rows.values[part], "token_ids": token_ids})

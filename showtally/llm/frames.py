@@ -14,6 +14,8 @@ from showtally.llm.arrays import byte_lengths, portions
 # Arrays of several bytes per character stay in the processor's cache at this size.
 _TEXT_BYTES_AT_ONCE = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def text_of(name: str) -> Column:
     """A text column as valid UTF-8: null is empty, and a broken sequence becomes U+FFFD."""
@@ -25,6 +27,16 @@ def unused_name() -> str:
     return f"held_{uuid.uuid4().hex}"
 
 
+def bound_batches(docs: DataFrame) -> None:
+    """Keep the session's Arrow batches small, unless it has a bound of its own.
+
+    Spark's default lets ten thousand long texts into one batch, of which a task then holds several copies.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, 2 * _TEXT_BYTES_AT_ONCE)
+
+
 def parts_for(docs: DataFrame, text_col: str, bytes_per_part: int) -> int:
     """Into how many parts of about that size the texts divide; at least one for each core."""
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
@@ -44,6 +56,7 @@ def with_findings(
             parts = portions(byte_lengths(texts), _TEXT_BYTES_AT_ONCE)
             yield pa.concat_arrays([pa.record_batch(examine(texts[part]), schema).to_struct_array() for part in parts])
 
+    bound_batches(docs)
     # Declared nondeterministic only so that a later filter cannot get a second copy of the work.
     findings = F.arrow_udf(examine_all, from_arrow_schema(schema)).asNondeterministic()
     holder = unused_name()

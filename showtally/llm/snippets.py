@@ -9,12 +9,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 
-from showtally.llm.arrays import byte_lengths, joined_bytes, portions
+from showtally.llm.arrays import byte_lengths, find_sorted, joined_bytes, portions
 
 # A task forgets its snippets when they take more memory than this, and meets them anew.
 REMEMBERED_BYTES = 32 << 20
 
+# Latin letters that no normal form takes apart or joins to a neighbour, as the inside of a character class.
+PLAIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+
 _SPACE, _SOLID, _LETTER, _STOP = 1, 2, 4, 8
 
 # The first bytes of the characters beyond ASCII among which there is white space.
@@ -48,6 +53,11 @@ def cut_snippets(texts: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarra
     return snippets, np.diff(np.searchsorted(bounds, offsets))
 
 
+def is_plain_word(snippets: pa.Array) -> np.ndarray:
+    """Whether each snippet is just ``PLAIN_LETTERS``, perhaps after a space. Most are, and need no splitting."""
+    return pc.match_substring_regex(snippets, f"^ ?[{PLAIN_LETTERS}]+$").to_numpy(zero_copy_only=False)
+
+
 def blocks_of(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Table]:
     """The rows in order, regrouped into tables with about that many bytes of ``text``."""
     held, size = [], 0
@@ -58,6 +68,8 @@ def blocks_of(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[p
             if size >= block_bytes:
                 yield pa.Table.from_batches(held)
                 held, size = [], 0
+                # Arrow's allocator would otherwise keep every outgrown copy of the tables of known snippets.
+                pa.default_memory_pool().release_unused()
     if held:
         yield pa.Table.from_batches(held)
 
@@ -69,13 +81,31 @@ def spell_out(numbers: pa.ListArray, meanings: pa.ListArray) -> pa.ListArray:
 
 
 class Numbering:
-    """Numbers strings from zero, in order of first appearance."""
+    """Numbers strings from zero as they first appear, at a cost that does not grow with the number known.
+
+    Strings are found by hash and then compared. Should two ever share a hash, the second just gets several numbers.
+    """
 
     def __init__(self):
         self.known = pa.array([], pa.large_string())
+        self._hashes, self._numbers = np.empty(0, np.uint64), np.empty(0, np.int32)
 
-    def add(self, strings: pa.Array) -> tuple[pa.Array, pa.Array]:
+    def add(self, strings: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """The number of each string, and the strings that have just got theirs."""
-        before, encoded = len(self.known), pa.concat_arrays([self.known, strings]).dictionary_encode()
-        self.known = encoded.dictionary
-        return encoded.indices[before:], self.known[before:]
+        encoded = strings.dictionary_encode()
+        distinct = encoded.dictionary
+        as_bytes = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes), np.uint64, len(distinct))
+        by_hash = np.argsort(hashes)
+        found, places = find_sorted(self._hashes, hashes[by_hash])
+        numbers = np.empty(len(distinct), np.int32)
+        numbers[by_hash[found]] = self._numbers[places]
+        found[found] = pc.equal(self.known.take(self._numbers[places]), distinct.take(by_hash[found]))
+
+        new = by_hash[~found]
+        numbers[new] = len(self.known) + np.arange(len(new))
+        gaps, added = np.searchsorted(self._hashes, hashes[new]), distinct.take(new)
+        self._hashes = np.insert(self._hashes, gaps, hashes[new])
+        self._numbers = np.insert(self._numbers, gaps, numbers[new])
+        self.known = pa.concat_arrays([self.known, added])
+        return numbers[encoded.indices.to_numpy()], added
