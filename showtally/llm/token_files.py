@@ -12,6 +12,7 @@ that any sequence is found in a memory map without reading or copying another.
 """
 
 import os
+import re
 from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,17 +27,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from showtally.llm.arrays import byte_lengths, list_array, offsets_of, portions
+from showtally.llm.arrays import byte_lengths, interleave, list_array, offsets_of, portions
 from showtally.llm.files import MANIFEST, claim_folder, full_uri, open_file, publishing
-from showtally.llm.frames import parts_for, text_of
-from showtally.llm.snippets import REMEMBERED_BYTES, Numbering, blocks_of, cut_snippets, spell_out
+from showtally.llm.frames import bound_batches, parts_for, text_of
+from showtally.llm.snippets import (
+    PLAIN_LETTERS,
+    REMEMBERED_BYTES,
+    Numbering,
+    blocks_of,
+    cut_snippets,
+    is_plain_word,
+    spell_out,
+)
 
 TEXT_BYTES_PER_FILE = 128 << 20
 
+_IDS = pa.list_(pa.int32())
 _FILES = pa.schema(
     {"file": pa.string(), "n_tokens": pa.int64(), "n_sequences": pa.int64(), "batch_offsets": pa.list_(pa.int64())}
 )
-_DOCUMENTS = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "token_ids": pa.list_(pa.int32())})
+_DOCUMENTS = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "token_ids": _IDS})
 
 
 @dataclass(frozen=True)
@@ -72,6 +82,7 @@ def write_token_files(
     largest = max(*Tokenizer.from_str(definition).get_vocab().values(), layout.end_id, layout.pad_id)
     id_type = np.dtype("<u2" if largest < 1 << 16 else "<u4")
     uri = claim_folder(docs.sparkSession, folder)
+    bound_batches(docs)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
@@ -144,24 +155,49 @@ def _encode(
     tokenizer, snippets = Tokenizer.from_str(definition), None
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    spelling = _plain_spelling(tokenizer) if by_snippet else None
 
     def tokenize(texts: pa.Array | pa.ChunkedArray) -> pa.ListArray:
         parts = (texts[part].to_numpy(False).tolist() for part in portions(byte_lengths(texts), 1 << 14))
         encodings = chain.from_iterable(tokenizer.encode_batch_fast(part, add_special_tokens=False) for part in parts)
-        return pa.array((encoding.ids for encoding in encodings), pa.list_(pa.int32()))
+        return pa.array((encoding.ids for encoding in encodings), _IDS)
+
+    def tokenize_snippets(new: pa.Array) -> pa.ListArray:
+        plain, model = is_plain_word(new) & bool(spelling), tokenizer.model.tokenize
+        words = (word.translate(spelling) for word in new.filter(plain).to_numpy(False))
+        direct = pa.array(([token.id for token in model(word)] for word in words), _IDS)
+        return interleave(plain, direct, tokenize(new.filter(~plain)))
 
-    for block in blocks_of(batches, REMEMBERED_BYTES // 4 if by_snippet else 1 << 20):
+    for block in blocks_of(batches, REMEMBERED_BYTES // 8 if by_snippet else 1 << 20):
         if not by_snippet:
             yield block["doc_id"], tokenize(block["text"])
             continue
         if snippets is None or snippets.known.nbytes > REMEMBERED_BYTES:
-            snippets, tokens_of_snippet = Numbering(), pa.array([], pa.list_(pa.int32()))
+            snippets, tokens_of_snippet = Numbering(), pa.array([], _IDS)
         cut, counts = cut_snippets(block["text"])
         numbers, new_snippets = snippets.add(cut)
-        tokens_of_snippet = pa.concat_arrays([tokens_of_snippet, tokenize(new_snippets)])
+        tokens_of_snippet = pa.concat_arrays([tokens_of_snippet, tokenize_snippets(new_snippets)])
         yield block["doc_id"], spell_out(list_array(counts, numbers), tokens_of_snippet)
 
 
+def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How the tokenizer spells each character of a plain word for its model; ``None`` unless it does so one by one.
+
+    Normalising and splitting take most of a tokenizer's time, and with this table a plain word can skip both.
+    """
+
+    def prepared(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    letters = re.findall(f"[{PLAIN_LETTERS}]", "".join(map(chr, range(256))))
+    spelling = {ord(character): "".join(prepared(character)) for character in [" ", *letters]}
+    probes = ["".join(letters), " " + "".join(reversed(letters))]
+    added = pa.array([token.content for token in tokenizer.get_added_tokens_decoder().values()], pa.string())
+    one_by_one = all(prepared(probe) == [probe.translate(spelling)] for probe in probes)
+    return spelling if one_by_one and not is_plain_word(added).any() else None
+
+
 class _SequenceWriter:
     """Cuts the ids of successive documents into sequences, and writes them a batch at a time."""
 
