@@ -133,11 +133,15 @@ class _Benchmark:
         bounds, step = words.offsets.to_numpy().astype(np.int64), self.criteria.segment_words
         owners, starts, sizes = _windows(np.diff(bounds), 2 * step, step)
         retrieved = retrieve(self.index, *self._queries(terms, starts, sizes), self.criteria.min_score)
-        for passage, segment, score in retrieved:
+        # The rest of an item lies before or after the passage that found a segment of it. The many passages that
+        # find one copy of a long item are verified together, from the best of them.
+        places = {}
+        for passage, segment, score in sorted(retrieved, key=lambda hit: hit[2]):
             owner, item = owners[passage], self.item_of_segment[segment]
-            # The rest of a long item lies before or after the passage that found one of its segments.
             reach = self.offsets[item + 1] - self.offsets[item]
-            first, end = starts[passage] - reach, starts[passage] + sizes[passage] + reach
+            places[owner, item, (starts[passage] - bounds[owner]) // reach] = passage, score, 2 * reach
+        for (owner, item, _), (passage, score, margin) in places.items():
+            first, end = starts[passage] - margin, starts[passage] + sizes[passage] + margin
             if overlaps := self._verify(item, terms[max(first, bounds[owner]) : min(end, bounds[owner + 1])]):
                 finding = (sum(filter(None, overlaps)), score, *overlaps)
                 found[owner][item] = max(found[owner].get(item, finding), finding, key=lambda each: each[:2])
