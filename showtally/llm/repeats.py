@@ -23,7 +23,6 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -40,6 +39,7 @@ from showtally.llm.arrays import (
 )
 from showtally.llm.burrows_wheeler import window_classes
 from showtally.llm.frames import parts_for
+from showtally.llm.parcels import PARCEL_TYPE, Post, unpack
 from showtally.operators.tuning import shuffle_width
 
 MIN_LENGTH = 50
@@ -70,11 +70,12 @@ _PASSAGES = pa.schema(
 
 @dataclass(frozen=True)
 class Sizes:
-    """How much a task handles at a time, in bytes of text. None of these changes the result."""
+    """Bytes of text per block, shard and route, and the most parcels from a block. None changes the result."""
 
     block: int = 8 << 20
     shard: int = 1 << 17
     route: int = 1 << 20
+    fan_out: int = 1 << 14
 
 
 def remove_repeats(
@@ -94,16 +95,16 @@ def remove_repeats(
     if min_length < 1:
         raise ValueError("min_length must be positive.")
     width = shuffle_width(docs)
-    count = parts_for(docs, text_col, sizes.block)
+    post = Post(parts_for(docs, text_col, sizes.block), sizes.fan_out)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     # The three passes over the blocks share this one shuffle of the text.
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))).groupBy("block")
+    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(post.count))).groupBy("block")
 
     def report(table: pa.Table) -> pa.Table:
-        return _Block(table, min_length).report_anchors(count)
+        return _Block(table, min_length).report_anchors(post)
 
     def assign(reports: pa.Table) -> pa.Table:
-        return _assign_routes(reports, sizes.route)
+        return _assign_routes(reports, post, sizes.route)
 
     def cut(table: pa.Table, replies: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_Block(table, min_length).cut_passages(replies), _PASSAGES)
@@ -114,9 +115,9 @@ def remove_repeats(
     def remove(table: pa.Table, removals: pa.Table) -> pa.Table:
         return _Block(table, min_length).without(removals["start"].to_numpy(), removals["end"].to_numpy())
 
-    anchors = blocks.applyInArrow(report, "bucket long, block long, packed binary")
-    routes = anchors.groupBy("bucket").applyInArrow(assign, "block long, packed binary")
-    passages = blocks.cogroup(routes.groupBy("block")).applyInArrow(cut, from_arrow_schema(_PASSAGES))
+    anchors = post.deliver(blocks.applyInArrow(report, PARCEL_TYPE))
+    routes = post.deliver(anchors.applyInArrow(assign, PARCEL_TYPE))
+    passages = blocks.cogroup(routes).applyInArrow(cut, from_arrow_schema(_PASSAGES))
     shards = passages.repartition(width, "route").sortWithinPartitions("route", "rank")
     removals = shards.mapInArrow(search, from_arrow_schema(_REMOVALS))
     return blocks.cogroup(removals.groupBy("block")).applyInArrow(remove, from_arrow_schema(_RESULT))
@@ -151,7 +152,7 @@ class _Block:
         ends = np.minimum(np.append(starts, windows)[1:], document_ends - self.length + 1)
         return starts[starts < ends], ends[starts < ends], anchors[starts < ends]
 
-    def report_anchors(self, buckets: int) -> pa.Table:
+    def report_anchors(self, post: Post) -> pa.Table:
         """For each bucket of anchors, those of this block with their first positions and the bytes of their runs.
 
         The bucket holds the upper half of an anchor, so only the lower half is sent.
@@ -162,18 +163,14 @@ class _Block:
         weights = np.bincount(numbers, ends - starts + self.length - 1).astype(np.int64)
         # An anchor with one run is marked by an even weight, and any other by an odd one.
         weights = np.where(np.bincount(numbers) > 1, weights | 1, (weights | 255) + 1)
-        rows = [
-            (bucket, self.number, _pack(anchors[firsts[own]], np.diff(starts[firsts[own]], prepend=0), weights[own]))
-            for bucket, own in _groups((anchors[firsts] >> 32) % buckets)
-        ]
-        return _table(rows, pa.schema({"bucket": pa.int64(), "block": pa.int64(), "packed": pa.binary()}))
+        anchors, block = anchors[firsts], np.full(len(firsts), self.number)
+        return post.send(self.number, (anchors >> 32) % post.count, starts[firsts], block, anchors, weights)
 
     def routed_spans(self, replies: pa.Table) -> Iterator[tuple[int, int, int, int]]:
         """The stretches of windows with one route: the route, the document's rank, first window, one past the last."""
         starts, ends, anchors = self.runs()
-        unpacked = [_unpack(packed, 3) for packed in replies["packed"].to_pylist()]
-        named = anchors[np.searchsorted(starts, np.concatenate([np.cumsum(steps) for steps, _, _ in unpacked]))]
-        routes = np.concatenate([block << 32 | stretch for _, block, stretch in unpacked])
+        positions, upper, lower = unpack(replies)
+        named, routes = anchors[np.searchsorted(starts, positions)], upper << 32 | lower
         order = np.argsort(named)
         shared, places = find_sorted(named[order], anchors)
         starts, ends, routes = starts[shared], ends[shared], routes[order][places]
@@ -201,10 +198,10 @@ class _Block:
                 else:
                     lost.append([start, start + len(passage)])
                 if len(seen) == _PASSAGES_AT_ONCE:
-                    yield from _table(list(seen.values()), _PASSAGES).to_batches()
+                    yield _batch(list(seen.values()))
                     seen.clear()
         settled = [(self.number, 0, self.number, None, *zip(*lost))] if lost else []
-        yield from _table([*seen.values(), *settled], _PASSAGES).to_batches()
+        yield _batch([*seen.values(), *settled])
 
     def without(self, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
         """The result rows of the block's documents, given all spans to remove."""
@@ -243,14 +240,9 @@ def _anchors(data: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
-def _assign_routes(reports: pa.Table, route_bytes: int) -> pa.Table:
+def _assign_routes(reports: pa.Table, post: Post, route_bytes: int) -> pa.Table:
     """For each block, the first positions of its anchors in this bucket that the corpus repeats, and their routes."""
-    reports = reports.sort_by("block")
-    unpacked = [_unpack(packed, 3) for packed in reports["packed"].to_pylist()]
-    for columns in unpacked:
-        np.cumsum(columns[1], out=columns[1])
-    anchors, positions, weights = np.concatenate(unpacked, axis=1)
-    blocks = np.repeat(reports["block"].to_numpy(), [columns.shape[1] for columns in unpacked])
+    positions, blocks, anchors, weights = unpack(reports)
     numbers = pa.array(anchors).dictionary_encode().indices.to_numpy()
     firsts = np.flatnonzero(run_heads(np.maximum.accumulate(numbers)))
     repeated = np.flatnonzero((np.bincount(numbers)[numbers] > 1) | (weights & 1 == 1))
@@ -260,11 +252,7 @@ def _assign_routes(reports: pa.Table, route_bytes: int) -> pa.Table:
     room = np.floor(np.log2(route_bytes / totals)).astype(np.int64)
     bits = np.clip(room, 0, _STRETCH_BITS) & ~1
     routes = np.where(room < 0, _SINGLY, blocks[owners] << 32 | (positions[owners] >> bits << 1 | 1) << bits)
-    rows = [
-        (block, _pack(np.diff(positions[repeated[own]], prepend=0), routes[own] >> 32, routes[own]))
-        for block, own in _groups(blocks[repeated])
-    ]
-    return _table(rows, pa.schema({"block": pa.int64(), "packed": pa.binary()}))
+    return post.send(reports["address"][0].as_py(), blocks[repeated], positions[repeated], routes >> 32, routes)
 
 
 def _search(batches: Iterator[pa.RecordBatch], length: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -310,23 +298,5 @@ def _search_shard(known: dict[bytes, tuple[int, int]], waiting: list[tuple], len
     return pa.record_batch([blocks[copy[opens]], *spans], _REMOVALS)
 
 
-def _groups(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each distinct key with the ascending places where it stands."""
-    order = np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
-    heads = np.flatnonzero(run_heads(keys[order]))
-    return zip(keys[order[heads]].tolist(), np.split(order, heads[1:]))
-
-
-def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
-    return pa.table(list(map(list, zip(*rows))), schema=schema) if rows else schema.empty_table()
-
-
-def _pack(*columns: np.ndarray) -> bytes:
-    """The lower 32 bits of equally long columns, compressed with the bytes of each significance together."""
-    words = np.stack([column.astype("<u4") for column in columns])
-    return zstandard.compress(words.view(np.uint8).reshape(len(columns), -1, 4).transpose(0, 2, 1).tobytes(), 1)
-
-
-def _unpack(packed: bytes, columns: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(columns, 4, -1)
-    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u4")[:, :, 0].astype(np.int64)
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.record_batch([[row[place] for row in rows] for place in range(len(_PASSAGES))], _PASSAGES)
