@@ -15,7 +15,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showtally.operators.tuning import shuffle_width
 from showtally.scratch import materialize
 
 LINKS_PER_TASK = 1_000_000
@@ -32,7 +31,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     ``links`` has two columns of one type, without nulls. It is read several times, so pass a stored table.
     """
-    steps, tasks, remaining = [], shuffle_width(links), links.count()
+    steps, tasks, remaining = [], links.sparkSession.sparkContext.defaultParallelism, links.count()
     for step in count():
         tasks = max(tasks, math.ceil(remaining / links_per_task), 1)
         merged = materialize(_merge_within_tasks(links, step, tasks), "merged")
@@ -77,5 +76,5 @@ def _merge_within_tasks(links: DataFrame, step: int, tasks: int) -> DataFrame:
                     root = root[root]
             yield pd.DataFrame({"node": nodes, "root": nodes[root]})
 
-    merged_type = links.toDF("node", "root").schema
-    return oriented.repartitionByRange(tasks, "high_rank", "low_rank").mapInPandas(merge, merged_type)
+    shares = oriented.repartitionByRange(tasks, "high_rank", "low_rank") if tasks > 1 else oriented.repartition(1)
+    return shares.mapInPandas(merge, links.toDF("node", "root").schema)
