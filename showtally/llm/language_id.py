@@ -21,14 +21,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from showtally.llm import kneser_ney
 from showtally.llm.arrays import byte_lengths, offsets_of, portions, run_heads
 from showtally.llm.frames import text_of, with_findings
+from showtally.llm.sampling import sample_texts
 from showtally.operators.paging import top_per_group
-from showtally.scratch import materialize
 
 UNDETERMINED = "und"
 
-# Every task gets all models, so training raises beyond this many.
-MOST_LANGUAGES = 256
-
 FINDINGS = pa.schema(
     {
         "lang_pred": pa.string(),
@@ -83,8 +80,10 @@ def train_language_models(
     too few texts to calibrate rejects only what it predicts worse than a blind guess.
     """
     kinds = _character_kinds()
-    sample = _sample(labelled, text_col, lang_col, documents_per_language)
-    partial = sample.where(~F.col("calibrates")).mapInArrow(
+    texts = labelled.select(F.col(lang_col).cast("string").alias("label"), text_of(text_col).alias("text"))
+    sample = sample_texts(texts.where(F.col("text").rlike(r"\p{L}")), documents_per_language)
+    sample, calibrates = sample.withColumnRenamed("label", "lang"), F.col("rank") % _CALIBRATION_EVERY == 0
+    partial = sample.where(~calibrates).mapInArrow(
         lambda batches: _count_grams(batches, order, kinds), from_arrow_schema(_COUNTS)
     )
     totals = partial.groupBy("lang", "gram").agg(F.sum("uses").alias("uses"))
@@ -96,7 +95,7 @@ def train_language_models(
         models.append(kneser_ney.estimate(grams, own["uses"].to_numpy()))
     blind = np.full(len(languages), np.log2(kneser_ney.ALPHABET_SIZE))
     uncalibrated = LanguageModels(order, languages, models, blind, np.zeros(len(languages)))
-    return _calibrate(uncalibrated, sample.where("calibrates"), false_rejections)
+    return _calibrate(uncalibrated, sample.where(calibrates), false_rejections)
 
 
 def identify_language(docs: DataFrame, models: LanguageModels, text_col: str = "text") -> DataFrame:
@@ -114,19 +113,6 @@ def identify_language(docs: DataFrame, models: LanguageModels, text_col: str = "
     return with_findings(docs, text_col, FINDINGS, lambda texts: _identify(texts, models, kinds))
 
 
-def _sample(labelled: DataFrame, text_col: str, lang_col: str, size: int) -> DataFrame:
-    """The sampled ``lang`` and ``text``, and whether it ``calibrates``. Only hashes are ranked, never texts."""
-    texts = labelled.select(F.col(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text"))
-    texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    texts = texts.withColumn("draw", F.xxhash64("text"))
-    draws = texts.select("lang", "draw").distinct()
-    drawn = materialize(top_per_group(draws, ["lang"], ["draw"], size, "rank"), "drawn")
-    if drawn.where("rank = 1").count() > MOST_LANGUAGES:
-        raise ValueError(f"{lang_col} has more than {MOST_LANGUAGES} values; is it a language?")
-    sample = texts.join(drawn, ["lang", "draw"]).withColumn("calibrates", F.col("rank") % _CALIBRATION_EVERY == 0)
-    return materialize(sample.distinct(), "sample")
-
-
 def _calibrate(models: LanguageModels, held_back: DataFrame, false_rejections: float) -> LanguageModels:
     scored = identify_language(held_back, models).where("lang_pred = lang")
     scored = scored.select("lang", "cross_entropy", "n_scored").collect()
