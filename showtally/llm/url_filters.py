@@ -6,14 +6,14 @@ The action ``block`` or ``allow`` holds until the list's next entry for that pat
 
 Entries become validity intervals. Each capture names the few patterns that could match it, and an as-of join on
 pattern and period finds the interval that holds its fetch time. The period keeps a pattern with a long history
-from being compared with all its captures, and both sides reach the join by a plain shuffle, so that Spark splits
-a hot host over several tasks. Lists may be of any size.
+from being compared with all its captures. Intervals are broadcast only if they are measured to fit; otherwise both
+sides reach the join by a plain shuffle, so that Spark splits a hot host over several tasks.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from showtally.operators.tuning import splittable
+from showtally.operators.tuning import fits_broadcast, splittable
 from showtally.scratch import materialize
 
 # In rising precedence among entries that are equally specific, or that one list makes at the same time.
@@ -142,4 +142,6 @@ def _by_period(intervals: DataFrame, rows: DataFrame, days: int) -> DataFrame:
     first, last = _period("valid_from", days), _period("valid_to", days)
     periods = F.lit(fetched).cast("array<long>")
     touched = F.filter(periods, lambda period: (period >= first) & F.coalesce(period <= last, F.lit(True)))
-    return intervals.withColumn("period", F.explode(touched))
+    pieces = intervals.withColumn("period", F.explode(touched))
+    # Spark would judge the size by the stored intervals, before they are multiplied.
+    return F.broadcast(pieces) if fits_broadcast(pieces) else pieces.hint("merge")
