@@ -6,7 +6,7 @@ so a table has one writer at a time, and a job that was stopped is simply run ag
 
 import logging
 import secrets
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from showtally.functions.predicates import all_of
-from showtally.sources.folders import list_names, list_partitions
+from showtally.sources.folders import list_partitions
 
 logger = logging.getLogger(__name__)
 
@@ -67,10 +67,11 @@ class Table:
         """
         logger.info("Replacing a slice of %s.", self.path)
         self.create()
-        before = {folder: list_names(self.spark, folder) for folder in self.folders(scope)}
+        folders = self.folders(scope)
+        old_files = self._files_in(folders)
         writer = self._writer(self._laid_out(rows.where(scope))).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
-        untouched = [folder for folder, files in before.items() if list_names(self.spark, folder) == files]
+        untouched = {f"{self.path}/{file.split('/')[-2]}" for file in old_files & self._files_in(folders)}
         if not untouched:
             return
 
@@ -95,7 +96,10 @@ class Table:
         """The stored rows of the partitions in ``scope``, without listing the files of any other."""
         return self._read_folders(self.folders(scope))
 
-    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+    def _files_in(self, folders: Collection[str]) -> set[str]:
+        return set(self._read_folders(folders).inputFiles()) if folders else set()
+
+    def _read_folders(self, folders: Collection[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).selectExpr(*self.schema.names) if folders else self.no_rows()
 

@@ -3,9 +3,11 @@
 import re
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -17,8 +19,6 @@ from showtally.plans.catalog import all_queries
 from showtally.plans.statements import statement_of
 from showtally.schemas import SCREENINGS
 from showtally.scratch import CHECKPOINT_SETTING, materialize, shared_folder
-from showtally.sources import tables
-from showtally.sources.folders import list_names
 from showtally.sources.tables import Table
 from tests.support import (
     assert_same_table,
@@ -94,21 +94,22 @@ def test_a_page_without_groups_takes_only_the_first_rows_of_each_task(spark):
     assert "TakeOrderedAndProject(limit=60" in physical_plan(paginate(spark.range(999), [F.desc("id")], page=2))
 
 
-def test_a_refresh_opens_no_raw_file_and_lists_no_stored_folder_of_an_earlier_day(chain, monkeypatch):
+def test_a_refresh_opens_no_raw_file_and_lists_no_stored_folder_of_an_earlier_day(chain):
     def land(number: int) -> None:
         landing = export(number, "12:00", screening(start=at(number, "20:00")))
         raw.append(chain.spark.createDataFrame(pa.Table.from_pylist(landing, to_arrow_schema(SCREENINGS)), SCREENINGS))
 
-    raw, listed = Table(chain.spark, chain.inputs.path("screenings"), SCREENINGS, "snapshot_date"), []
+    raw = Table(chain.spark, chain.inputs.path("screenings"), SCREENINGS, "snapshot_date")
     land(1)
     refresh_shares(chain.inputs.feed.newest_export(), chain.inputs, chain.target)
     spoil(chain.folder, "screenings.parquet/snapshot_date=*")
     land(2)
     Path(raw.path, f"snapshot_date={day(3)}").mkdir()
-    monkeypatch.setattr(tables, "list_names", lambda spark, folder: listed.append(folder) or list_names(spark, folder))
-    refresh_shares(chain.inputs.feed.newest_export(), chain.inputs, chain.target)
+    with patch.object(DataFrameReader, "parquet", autospec=True, side_effect=DataFrameReader.parquet) as reads:
+        refresh_shares(chain.inputs.feed.newest_export(), chain.inputs, chain.target)
     assert rows(chain.store["film_share_total"].read(), "op_date") == [(day(1),), (day(2),)]
-    assert not [folder for folder in listed if str(day(1)) in folder]
+    listed = {path for call in reads.call_args_list for path in call.args[1:] if path.startswith(chain.target)}
+    assert listed == {chain.store["refresh_log"].path}
 
 
 def test_a_busy_cinema_is_split_when_the_venue_list_is_too_large_to_broadcast(chain):
