@@ -9,25 +9,29 @@ there is no key that could be hot, and a lost task is simply repeated.
 import base64
 import heapq
 import json
+import re
+import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from showtally.llm.arrays import byte_lengths, interleave, joined_bytes, list_array, portions
+from showtally.llm.arrays import byte_lengths, interleave, joined_bytes, list_array, merge_spans, portions
 from showtally.llm.frames import bound_batches, parts_for, text_of
 from showtally.llm.snippets import REMEMBERED_BYTES, Numbering, blocks_of, cut_snippets, is_plain_word, spell_out
 
 # The rank of each piece of bytes, which is also its token id.
 Ranks = dict[bytes, int]
 
-# The split pattern of the GPT-2 family of vocabularies. Each of its matches is a word.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The split pattern of the GPT-2 family of vocabularies, over letters, numbers and white space. A match is a word.
+_SPLIT_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+
+# The characters with Unicode's White_Space property.
+_WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 # Small input splits are joined up to this size, because words repeat more within a larger task.
 TEXT_BYTES_PER_TASK = 256 << 20
@@ -67,12 +71,13 @@ def encode(
     A kept column named ``token_ids`` is replaced.
     """
     bound_batches(docs)
-    kept = [name for name in keep if name.lower() != "token_ids"]
+    kept, pattern = [name for name in keep if name.lower() != "token_ids"], split_pattern()
     rows = docs.select(F.struct(*kept).alias("row"), text_of(text_col).alias("text"))
     row_type = rows.schema["row"].dataType
     block_type = T.StructType.fromDDL("known int, new_words array<array<bigint>>, counts binary, numbers binary")
     blocks = rows.coalesce(parts_for(docs, text_col, TEXT_BYTES_PER_TASK)).mapInArrow(
-        lambda batches: _number_words(batches, ranks, remembered_bytes), block_type.add("rows", T.ArrayType(row_type))
+        lambda batches: _number_words(batches, pattern, ranks, remembered_bytes),
+        block_type.add("rows", T.ArrayType(row_type)),
     )
     # As a column of the row the map lies unboxed in one piece of memory, which spares each lookup several cache misses.
     merged = F.transform("new_words", lambda word: _fold(word, F.col("rank_map")))
@@ -91,6 +96,22 @@ def decode(token_ids: Column | str, ranks: Ranks) -> Column:
     return F.array_join(F.transform(token_ids, lambda token: F.get(table, token)), "", "\ufffd").cast("binary")
 
 
+def split_pattern() -> re.Pattern:
+    """The pattern whose matches are the words of a text.
+
+    Letters and numbers are spelled out from Arrow's tables, which follow the same version of Unicode as tiktoken.
+    Python's are older and those of ``regex`` newer, and either would split thousands of characters differently.
+    """
+    points = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1]
+    characters = pa.array(map(chr, points), pa.string(), size=len(points))
+
+    def spelled(belongs: Callable[[pa.Array], pa.Array]) -> str:
+        members = points[belongs(characters).to_numpy(zero_copy_only=False)]
+        return "".join(f"{chr(first)}-{chr(end - 1)}" for first, end in zip(*merge_spans(members, members + 1)))
+
+    return re.compile(_SPLIT_PATTERN.format(L=spelled(pc.utf8_is_alpha), N=spelled(pc.utf8_is_numeric), S=_WHITE_SPACE))
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` uses it: a fold over nothing, which only finishes."""
     return F.aggregate(F.array(), value, lambda state, _: state, body)
@@ -140,7 +161,9 @@ def _fold(word: Column, rank_map: Column) -> Column:
     return F.when(foldable, F.aggregate(F.slice(word, 3, LONGEST_FOLDED_WORD), word, merge_lowest)).otherwise(word)
 
 
-def _number_words(batches: Iterator[pa.RecordBatch], ranks: Ranks, remembered_bytes: int) -> Iterator[pa.RecordBatch]:
+def _number_words(
+    batches: Iterator[pa.RecordBatch], pattern: re.Pattern, ranks: Ranks, remembered_bytes: int
+) -> Iterator[pa.RecordBatch]:
     """One row per block: how many words are known, the new ones, and the documents as word numbers."""
     words, first_cells = Numbering(), _cell_maker(ranks)
     for block in blocks_of(batches, remembered_bytes // 8):
@@ -149,7 +172,7 @@ def _number_words(batches: Iterator[pa.RecordBatch], ranks: Ranks, remembered_by
         known = len(words.known)
         cut, snippet_counts = cut_snippets(block["text"])
         snippets = cut.dictionary_encode()
-        matches = _split(snippets.dictionary)
+        matches = _split(snippets.dictionary, pattern)
         word_numbers, new_words = words.add(matches.values)
         words_of_snippet = pa.ListArray.from_arrays(matches.offsets, word_numbers)
         documents = spell_out(list_array(snippet_counts, snippets.indices), words_of_snippet)
@@ -164,9 +187,9 @@ def _number_words(batches: Iterator[pa.RecordBatch], ranks: Ranks, remembered_by
         )
 
 
-def _split(snippets: pa.Array) -> pa.ListArray:
+def _split(snippets: pa.Array, pattern: re.Pattern) -> pa.ListArray:
     """The matches of the split pattern in each snippet."""
-    plain, split = is_plain_word(snippets), regex.compile(SPLIT_PATTERN).findall
+    plain, split = is_plain_word(snippets), pattern.findall
     others = pa.array(map(split, snippets.filter(~plain).to_numpy(zero_copy_only=False)), pa.list_(snippets.type))
     return interleave(plain, list_array(np.ones(plain.sum(), int), snippets.filter(plain)), others)
 

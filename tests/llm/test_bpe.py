@@ -1,6 +1,8 @@
 """Byte-level BPE against the tiktoken library, and as a round trip."""
 
 import random
+import sys
+from itertools import chain
 
 import pyarrow as pa
 import pytest
@@ -16,6 +18,9 @@ from showtally.llm.files import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, frame, prose
 from tests.support import physical_plan, rows
 
+# The split pattern as it is published with the vocabularies.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 @pytest.fixture(scope="module")
 def ranks() -> bpe.Ranks:
@@ -23,7 +28,7 @@ def ranks() -> bpe.Ranks:
 
 
 def assert_as_tiktoken(spark, texts: list[str | None], ranks: bpe.Ranks, **options) -> None:
-    library = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     encoded = bpe.encode(documents(spark, texts), ranks, **options).withColumn("bytes", bpe.decode("token_ids", ranks))
     whole = [text or "" for text in texts]
     assert rows(encoded) == [(at, library.encode_ordinary(text), text.encode()) for at, text in enumerate(whole)]
@@ -51,6 +56,23 @@ def test_ties_and_merges_that_lower_the_rank_come_out_as_in_tiktoken(spark):
     assert_as_tiktoken(spark, texts, {piece: rank for rank, piece in enumerate(shuffled)})
 
 
+def test_every_character_of_unicode_is_split_as_in_tiktoken():
+    # With these ranks a character merges with the one before it exactly if the two are in one word.
+    pairs = [bytes([before, byte]) for before in b"a1!" for byte in range(256)]
+    pieces = [*(bytes([byte]) for byte in range(256)), *pairs]
+    own_ranks = {piece: rank for rank, piece in enumerate(pieces)}
+    encode = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=own_ranks, special_tokens={}).encode_ordinary
+    one_word = bpe.split_pattern().fullmatch
+    points = chain(range(0xD800), range(0xE000, sys.maxunicode + 1))
+    texts = (before + chr(point) for point in points for before in "a1!")
+    assert [text for text in texts if (encode(text)[0] > 255) != bool(one_word(text))] == []
+
+
+def test_recently_assigned_characters_get_the_ids_of_tiktoken(spark, ranks):
+    recent = "\u088f\u1c89\ua7ce\U00010d40\U00011de0\U000323b0"
+    assert_as_tiktoken(spark, [f"a{character}'s 1{character}'ll" for character in recent], ranks)
+
+
 def test_a_task_that_forgets_its_words_encodes_the_same(spark, ranks):
     rng = random.Random(4)
     assert_as_tiktoken(spark, [prose(rng, 60) for _ in range(30)], ranks, remembered_bytes=2000)
@@ -80,7 +102,7 @@ def test_decoding_keeps_null_and_marks_unknown_ids(spark, ranks):
 @hypothesis_settings(max_examples=500, deadline=None)
 @given(st.lists(st.text("ast'é1.,! \n\t\x1c\x85  　汉", max_size=12), min_size=1, max_size=4))
 def test_snippets_never_cut_a_match_of_the_split_pattern(texts):
-    split = regex.compile(bpe.SPLIT_PATTERN).findall
+    split = regex.compile(PATTERN).findall
     cut, counts = snippets.cut_snippets(pa.array(texts))
     pieces = list_array(counts, cut).to_pylist()
     assert [[word for snippet in own for word in split(snippet)] for own in pieces] == list(map(split, texts))
