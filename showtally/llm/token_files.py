@@ -74,8 +74,8 @@ def write_token_files(
     Set ``by_snippet`` for a tokenizer that cuts wherever ``cut_snippets`` does: a task then asks it once for each
     distinct snippet, which gives the same ids several times faster.
 
-    A null or empty text is just the end id. Rows with one id are all written, in order of text, and null ids come
-    first. Other columns are ignored. An empty table gives a manifest without files.
+    A null or empty text is just the end id, and null ids come first. Rows with one id are all written, ordered by
+    how their texts begin and then by hash. Other columns are ignored. An empty table gives a manifest without files.
     """
     with open(tokenizer_path, encoding="utf-8") as source:
         definition = source.read()
@@ -97,8 +97,11 @@ def write_token_files(
         yield pa.record_batch(list(entry), _FILES)
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
-    ranged = rows.repartitionByRange(parts_for(docs, text_col, text_bytes_per_file), "doc_id")
-    files = ranged.sortWithinPartitions("doc_id", "text").mapInArrow(write, from_arrow_schema(_FILES))
+    # Short keys that break every tie, so that a hot id or a mass of equal rows spreads over many files.
+    order = ["doc_id", F.left("text", F.lit(32)), F.xxhash64("text"), "origin"]
+    parts = parts_for(docs, text_col, text_bytes_per_file)
+    ranged = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(parts, *order)
+    files = ranged.sortWithinPartitions(*order).drop("origin").mapInArrow(write, from_arrow_schema(_FILES))
     so_far = Window.orderBy("file")
     files.withColumns(
         {

@@ -62,6 +62,15 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark, tmp_path):
     assert rows(read_token_files(spark, tmp_path)) == [(None, 0, c), (-3, 2, [1]), (5, 3, a), (5, 5, a), (5, 7, b)]
 
 
+@pytest.mark.parametrize("text", ["'the same'", "concat(repeat('one start ', 9), id)"])
+def test_the_rows_of_a_hot_id_spread_over_the_files(spark, tmp_path, text):
+    docs = spark.range(800, numPartitions=8).selectExpr("7 AS doc_id", f"{text} AS text")
+    write_token_files(docs, tmp_path, tokenizer_file(WORDS), SMALL)
+    stored = read_token_files(spark, tmp_path).collect()
+    assert sorted(row.token_ids for row in stored) == sorted(ids_of([row.text for row in docs.collect()]))
+    assert len(list(tmp_path.glob("*.arrows"))) >= min(4, spark.sparkContext.defaultParallelism)
+
+
 def test_no_rows_give_no_files_and_a_used_folder_is_refused(spark, tmp_path):
     write_token_files(documents(spark, []), tmp_path, tokenizer_file(WORDS), SMALL)
     assert rows(read_token_files(spark, tmp_path)) == [] and len(TokenSequences(str(tmp_path))) == 0
