@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from showtally.llm.arrays import byte_lengths, portions
+from showtally.scratch import materialize
 
 # Arrays of several bytes per character stay in the processor's cache at this size.
 _TEXT_BYTES_AT_ONCE = 1 << 20
 
+_COPIES_AT_ONCE = 1 << 12
+
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -43,6 +46,24 @@ def parts_for(docs: DataFrame, text_col: str, bytes_per_part: int) -> int:
     return max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(total / bytes_per_part))
 
 
+def count_copies(rows: DataFrame, id_col: str) -> DataFrame:
+    """The distinct rows with their number of ``copies``. While the ids are unique, nothing but they is shuffled."""
+    uses = rows.groupBy(F.col(id_col).alias("shared_id")).count()
+    shared, once = materialize(uses.where("count > 1").drop("count"), "shared-ids"), F.lit(1).cast("long")
+    if shared.isEmpty():
+        return rows.withColumn("copies", once)
+    same_id = F.col(id_col).eqNullSafe(F.col("shared_id"))
+    counted = rows.join(shared, same_id, "left_semi").groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return rows.join(shared, same_id, "left_anti").withColumn("copies", once).unionByName(counted)
+
+
+def restore_copies(rows: DataFrame) -> DataFrame:
+    """Each row as often as its ``copies`` say, in portions, so that no array grows with their number."""
+    portion = F.explode(F.sequence("copies", F.lit(1), F.lit(-_COPIES_AT_ONCE)))
+    copy = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(_COPIES_AT_ONCE))))
+    return rows.withColumn("copies", portion).withColumn("copies", copy).drop("copies")
+
+
 def with_findings(
     docs: DataFrame, text_col: str, schema: pa.Schema, examine: Callable[[pa.Array], Mapping[str, Sequence]]
 ) -> DataFrame:

@@ -38,7 +38,7 @@ from showtally.llm.arrays import (
     scramble,
 )
 from showtally.llm.burrows_wheeler import window_classes
-from showtally.llm.frames import parts_for
+from showtally.llm.frames import count_copies, parts_for, restore_copies
 from showtally.llm.parcels import PARCEL_TYPE, Post, unpack
 from showtally.operators.tuning import shuffle_width
 
@@ -52,7 +52,9 @@ _WINDOWS_AT_ONCE = 1 << 15
 _PASSAGES_AT_ONCE = 200_000
 
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
-_RESULT = pa.schema({"doc_id": pa.int64(), "n_bytes": pa.int64(), "spans": pa.list_(_SPAN), "kept": pa.binary()})
+_RESULT = pa.schema(
+    {"doc_id": pa.int64(), "n_bytes": pa.int64(), "spans": pa.list_(_SPAN), "kept": pa.binary(), "copies": pa.int64()}
+)
 _REMOVALS = pa.schema({"block": pa.int64(), "start": pa.int64(), "end": pa.int64()})
 
 # A passage lies at ``starts`` in one document of its block. A row with ``ends`` instead holds settled removals.
@@ -97,8 +99,10 @@ def remove_repeats(
     width = shuffle_width(docs)
     post = Post(parts_for(docs, text_col, sizes.block), sizes.fan_out)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
+    # Equal rows would all fall into one block.
+    distinct = count_copies(rows, "doc_id")
     # The three passes over the blocks share this one shuffle of the text.
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(post.count))).groupBy("block")
+    blocks = distinct.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(post.count))).groupBy("block")
 
     def report(table: pa.Table) -> pa.Table:
         return _Block(table, min_length).report_anchors(post)
@@ -120,7 +124,7 @@ def remove_repeats(
     passages = blocks.cogroup(routes).applyInArrow(cut, from_arrow_schema(_PASSAGES))
     shards = passages.repartition(width, "route").sortWithinPartitions("route", "rank")
     removals = shards.mapInArrow(search, from_arrow_schema(_REMOVALS))
-    return blocks.cogroup(removals.groupBy("block")).applyInArrow(remove, from_arrow_schema(_RESULT))
+    return restore_copies(blocks.cogroup(removals.groupBy("block")).applyInArrow(remove, from_arrow_schema(_RESULT)))
 
 
 class _Block:
@@ -129,7 +133,7 @@ class _Block:
     def __init__(self, table: pa.Table, length: int):
         table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.number, self.length, self.doc_ids = table["block"][0].as_py(), length, table["doc_id"]
-        self.ranks = self.doc_ids.fill_null(_LAST_ID).to_numpy()
+        self.ranks, self.copies = self.doc_ids.fill_null(_LAST_ID).to_numpy(), table["copies"]
         self.data, self.offsets = joined_bytes(table["text"])
 
     def document_at(self, positions: np.ndarray) -> np.ndarray:
@@ -217,7 +221,7 @@ class _Block:
         spans = pa.StructArray.from_arrays([pa.array(starts - own), pa.array(ends - own)], type=_SPAN)
         texts = pa.Array.from_buffers(pa.large_binary(), count, [None, *map(pa.py_buffer, (kept_offsets, kept))])
         span_lists = list_array(np.bincount(documents, minlength=count), spans)
-        return pa.table([self.doc_ids, np.diff(self.offsets), span_lists, texts], schema=_RESULT)
+        return pa.table([self.doc_ids, np.diff(self.offsets), span_lists, texts, self.copies], schema=_RESULT)
 
 
 def _anchors(data: np.ndarray, length: int) -> np.ndarray:

@@ -12,6 +12,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from showtally.llm.burrows_wheeler import common_prefixes, suffix_order, window_classes
+from showtally.llm.frames import count_copies
 from showtally.llm.repeats import Sizes, remove_repeats
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose
 from tests.support import physical_plan, rows
@@ -86,6 +87,13 @@ def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark):
     assert rows(remove_repeats(documents(spark, []))) == []
 
 
+def test_a_mass_of_equal_rows_is_searched_once_and_comes_back_whole(spark):
+    docs = frame(spark, [(1, "abcd"), *[(2, "bcde")] * 8193, (2, "xyz"), *[(None, None)] * 4096])
+    assert rows(count_copies(docs, "doc_id")) == [(None, None, 4096), (1, "abcd", 1), (2, "bcde", 8193), (2, "xyz", 1)]
+    found = rows(remove_repeats(docs, 3).groupBy("doc_id", "kept").count())
+    assert found == [(None, b"", 4096), (1, b"abcd", 1), (2, b"e", 8193), (2, b"xyz", 1)]
+
+
 def test_the_texts_are_shuffled_once(spark):
     result = remove_repeats(spark.range(20).selectExpr("id AS doc_id", "repeat('text ', 20) AS text"))
     result.collect()
