@@ -37,8 +37,11 @@ class InvertedIndex:
     run_maxima: np.ndarray
 
 
-def build_index(terms: np.ndarray, lengths: np.ndarray, block_size: int = 8) -> InvertedIndex:
-    """Index entries of these positive lengths, whose term numbers are given one entry after the other."""
+def build_index(terms: np.ndarray, lengths: np.ndarray, block_size: int = 8, n_terms: int = 0) -> InvertedIndex:
+    """Index entries of these positive lengths, whose term numbers are given one entry after the other.
+
+    Queries may also use any number below ``n_terms`` that no entry has.
+    """
     count = len(lengths)
     occurrences = terms.astype(np.int64) * count + np.repeat(np.arange(count), lengths)
     keys, frequencies = np.unique(occurrences, return_counts=True)
@@ -53,7 +56,7 @@ def build_index(terms: np.ndarray, lengths: np.ndarray, block_size: int = 8) ->
         n_blocks=-(-count // block_size),
         posting_keys=keys,
         impacts=impacts,
-        first_run_of_term=offsets_of(np.bincount(term[heads])),
+        first_run_of_term=offsets_of(np.bincount(term[heads], minlength=n_terms)),
         first_posting_of_run=np.append(heads, len(keys)),
         run_blocks=entry[heads] // block_size,
         run_maxima=np.maximum.reduceat(impacts, heads),

@@ -1,11 +1,11 @@
 """Benchmark decontamination: which test items does a training document give away?
 
-The test items are indexed for BM25 (see ``block_max_wand``), long ones in segments. Every document is cut into
-overlapping passages, so long that one of them holds any copied segment whole, and every passage is a query. Each
+Questions and answers are indexed for BM25 (see ``block_max_wand``), long ones in segments. Every document is cut
+into overlapping passages, so long that one of them holds any copied segment whole, and every passage is a query. Each
 item retrieved is then verified: how many of the word n-grams of its question, and of its answer, stand there?
 
 The corpus is never shuffled. Each task gets the index, whose size is bounded: a larger benchmark is divided into
-several indexes, and the corpus is searched with one after the other.
+several indexes, and the corpus is stored between their searches, so that no task ever holds two.
 """
 
 import math
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from showtally.llm.arrays import joined_bytes, list_array, offsets_of, ranges
 from showtally.llm.block_max_wand import build_index, retrieve
 from showtally.llm.frames import text_of, unused_name, with_findings
+from showtally.scratch import materialize
 
 INDEX_BYTES = 16 << 20
 
@@ -67,6 +68,7 @@ def find_leaks(
     for shard in range(shards):
         own = tasks.where(F.pmod(F.xxhash64(*tasks.columns), F.lit(shards)) == shard)
         holders.append(unused_name())
+        docs = materialize(docs, "searched") if shard else docs
         docs = _with_leaks(docs, text_col, _Benchmark(own.toArrow(), criteria), holders[-1])
     return docs.withColumn("leaks", F.sort_array(F.concat(*holders))).drop(*holders)
 
@@ -109,6 +111,19 @@ def _windows(lengths: np.ndarray, size: int, step: int) -> tuple[np.ndarray, np.
     return owners, offsets_of(lengths)[owners] + skipped, sizes
 
 
+def _segments(lengths: np.ndarray, asked: np.ndarray, criteria: Criteria) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The item, first word and length of each segment, given the words of each item and of its question.
+
+    A question or answer that alone gives its item away has segments of its own, so that it is found alone.
+    """
+    one_tells = np.maximum(asked, lengths - asked) >= criteria.telling_words
+    cuts = np.where(one_tells, asked, lengths)
+    part_lengths = np.column_stack([cuts, lengths - cuts]).ravel()
+    parts, starts, sizes = _windows(part_lengths, criteria.segment_words, criteria.segment_words)
+    needed = (part_lengths[parts] >= criteria.telling_words) | ~one_tells[parts // 2]
+    return parts[needed] // 2, starts[needed], sizes[needed]
+
+
 class _Benchmark:
     """Test items as term numbers, with the index of their segments."""
 
@@ -120,8 +135,9 @@ class _Benchmark:
         self.criteria, self.item_ids, self.vocabulary = criteria, tasks["item_id"], terms.dictionary
         self.terms, self.offsets = terms.indices.to_numpy(), offsets_of(lengths)
         self.question_lengths = np.where(tasks["answer"].is_null().to_numpy(), lengths - lengths // 3, asked)
-        self.item_of_segment, starts, sizes = _windows(lengths, criteria.segment_words, criteria.segment_words)
-        self.index = build_index(self.terms[ranges(starts, sizes)], sizes) if len(sizes) else None
+        self.item_of_segment, starts, sizes = _segments(lengths, self.question_lengths, criteria)
+        indexed = self.terms[ranges(starts, sizes)]
+        self.index = build_index(indexed, sizes, n_terms=len(self.vocabulary)) if len(sizes) else None
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the id, score and two overlaps of every item that it gives away."""

@@ -96,6 +96,21 @@ def test_question_and_answer_are_verified_apart(spark):
     ]
 
 
+def test_a_question_or_answer_is_found_alone_however_long_the_other_is(spark):
+    rng = random.Random(5)
+    tasks = [(at, prose(rng, asked), prose(rng, 48 - asked)) for at, asked in enumerate([8, 12, 36, 40])]
+    texts = [f"{prose(rng, 70)} {part} {prose(rng, 70)}" for _, *parts in tasks for part in parts]
+    items = frame(spark, tasks, "item_id long, question string, answer string")
+    searched = find_leaks(documents(spark, texts), items, "question", "answer")
+    assert leaked_items(searched) == [[at // 2] for at in range(len(texts))]
+
+
+def test_a_task_holds_one_index_of_a_divided_benchmark(spark):
+    items = frame(spark, [(at, prose(random.Random(at), 20)) for at in range(9)], ITEMS)
+    searched = find_leaks(documents(spark, ["text"]), items, index_bytes=600)
+    assert physical_plan(searched).count("ArrowEvalPython") == 1
+
+
 def test_odd_items_repeated_rows_clashing_columns_and_empty_tables(spark):
     item = prose(random.Random(3), 20)
     items = frame(spark, [(1, item), (1, item), (2, item), (None, item), (3, None), (4, "?!")], ITEMS)
