@@ -27,6 +27,9 @@ VERDICT_COLUMNS = ("host", "blocked", "list_name", "rule", "valid_from", "valid_
 # Optional scheme and user, host, optional port, path, query; any fragment is left over.
 _URL = r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?+(?:[^/?#]*@)?+(\[[^\]/?#]*+\]|[^/?#:]*+)[^/?#]*+([^?#]*+)([^#]*+)"
 
+# A percent sign that does not begin the escape of a letter, a digit or one of "-._~".
+_OTHER_PERCENT = "(?i)%(?!2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
+
 # The longest name that DNS allows.
 _LONGEST_HOST = 253
 
@@ -72,7 +75,7 @@ def filter_captures(
 
     Of the rules in force at the fetch time the most specific decides: the longest pattern, then the later scope in
     ``SCOPES``, then ``block`` before ``allow``, then the last list name. Scheme, user, port, fragment, the case of
-    the host and trailing dots and slashes make no difference.
+    the host, trailing dots and slashes, and a path's needless escapes and dot segments make no difference.
 
     A capture that no rule matches is not blocked and has no rule; so has one with a null time, or without a host
     that DNS allows. Repeated captures each get the same verdict, and either table may be empty.
@@ -84,8 +87,8 @@ def filter_captures(
     rows = _with_parts(captures.select(F.struct("*").alias("row"), F.col(url_col).alias("url"), time.alias("time")))
 
     place = ["host", "path", "query", "time"]
-    probes = rows.select(*place).dropna().distinct().withColumn("period", _period("time", period_days))
-    probes = probes.withColumn("rule", F.explode(_rules_for(deepest)))
+    probes = rows.select(*place).dropna(subset=["host", "time"]).distinct()
+    probes = probes.withColumns({"period": _period("time", period_days), "rule": F.explode(_rules_for(deepest))})
     in_force = (F.col("valid_from") <= F.col("time")) & F.coalesce(F.col("time") < F.col("valid_to"), F.lit(True))
     matches = probes.join(_by_period(intervals, rows, period_days), ["rule", "period"]).where(in_force)
 
@@ -114,10 +117,26 @@ def _with_parts(rows: DataFrame) -> DataFrame:
     host = F.rtrim(F.lower(host), F.lit("."))
     parts = {
         "host": F.when(F.length(host).between(1, _LONGEST_HOST), host),
-        "path": F.rtrim(path, F.lit("/")),
+        "path": _unescaped(path),
         "query": F.rtrim(query, F.lit("?")),
     }
-    return rows.withColumns(parts).drop("url")
+    return rows.withColumns(parts).withColumn("path", F.rtrim(_resolved(F.col("path")), F.lit("/"))).drop("url")
+
+
+def _unescaped(path: Column) -> Column:
+    """The path with the characters written out that never need an escape. All other escapes stay as they are."""
+    return F.url_decode(F.replace(F.regexp_replace(path, _OTHER_PERCENT, "%25"), F.lit("+"), F.lit("%2B")))
+
+
+def _resolved(path: Column) -> Column:
+    """The path to which the segments ``.`` and ``..`` lead; none leads above the root."""
+
+    def follow(so_far: Column, segment: Column) -> Column:
+        parent = F.left(so_far, F.length(so_far) - F.length(F.substring_index(so_far, "/", -1)) - 1)
+        return F.when(segment == "..", parent).when(segment == ".", so_far).otherwise(F.concat_ws("/", so_far, segment))
+
+    segments = F.split(F.substr(path, F.lit(2)), "/")
+    return F.when(path.contains("/."), F.aggregate(segments, F.lit(""), follow)).otherwise(path)
 
 
 def _rules_for(deepest: int) -> Column:

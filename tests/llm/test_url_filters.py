@@ -70,6 +70,23 @@ def test_urls_match_by_whole_labels_and_segments_however_they_are_written(spark)
     assert verdicts(spark, entries, [(url, 1) for url in expected]) == list(expected.values())
 
 
+def test_escapes_and_dot_segments_do_not_get_round_a_rule(spark):
+    entries = [("l", "path", "a.example/%7Eann/shop", "block", 0), ("l", "url", "a.example/a+b%2Fé%", "block", 0)]
+    shop, unlisted = (True, "path:a.example/~ann/shop"), (False, None)
+    expected = {
+        "/~ann/shop": shop,
+        "/%7eann/%73h%6Fp/x": shop,
+        "/../../~ann/./x/y/../%2E%2e/shop/.": shop,
+        "/~ann/shop/.hidden": shop,
+        "/~ann/shop/..": unlisted,
+        "/~ann%2Fshop": unlisted,
+        "/~ann/%2573hop": unlisted,
+        "/a+b%2Fé%": (True, "url:a.example/a+b%2Fé%"),
+        "/a b%2Fé%": unlisted,
+    }
+    assert verdicts(spark, entries, [(f"http://a.example{path}", 1) for path in expected]) == list(expected.values())
+
+
 def test_verdicts_equal_a_replay_of_the_log_when_one_host_is_hot(spark):
     rng = random.Random(1)
     hosts, paths = ["a.example"] * 3 + ["m.a.example", "x.m.a.example", "b.example", "c.test"], ["", "/p", "/p/q", "/r"]
