@@ -3,15 +3,18 @@
 import hashlib
 import random
 
+import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
 from showtally.llm import bpe, queries
 from showtally.llm.files import tokenizer_file
+from showtally.plans.statements import statement_of
 from showtally.scratch import materialize
 from tests.llm.corpus import frame, prose
-from tests.support import rows
+from tests.support import assert_same_table, rows
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 ITEM = prose(random.Random(0), 30)
@@ -83,6 +86,18 @@ def test_the_round_trip_queries_agree_with_the_sample_tables(spark, samples):
     assert [start for _, start, *_ in stream] == [0, *(start + size for _, start, size, _ in stream[:-1])]
 
 
+def test_the_archives_hold_what_the_statement_says(spark, samples, tmp_path):
+    pages = queries.read_table(spark, str(samples / "sf0.001"), "pages")
+    odd = [(-1, None, None), (-2, None, ""), *((key, None, "é" * 50) for key in (None, -3, -4, -4))]
+    copies = pages.withColumn("page_id", F.col("page_id") + 10**9)
+    path = f"{tmp_path}/pages.parquet"
+    pages.union(copies).union(frame(spark, odd, "page_id long, url string, html string")).write.parquet(path)
+    with duckdb.connect() as database:
+        database.read_parquet(f"{path}/*.parquet").create_view("pages")
+        stated = pa.table(database.sql(statement_of(queries.warc_round_trip)))
+    assert_same_table(queries.warc_round_trip(spark, str(tmp_path)).toArrow(), stated)
+
+
 def test_held_out_sample_documents_get_their_language(spark, samples):
     sample = str(samples / "sf0.01")
     predicted = queries.language_predictions(spark, sample).join(
