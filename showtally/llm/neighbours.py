@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by inner product, from one robust-pruned graph per shard (see ``pruned_graph``).
 
-Rows are dealt into shards of bounded size by the hash of their id, so a crowd of equal or similar vectors spreads
-over all of them. Blocks of queries then meet every shard, and the shards' best are merged. Neither side is
+Distinct rows are dealt into shards of bounded size by hash, so a hot id or a crowd of equal or similar vectors
+spreads over all of them. Blocks of queries then meet every shard, and the shards' best are merged. Neither side is
 broadcast or collected. Edges join vectors of like direction, whatever their lengths. A search starts from the longest
 vectors and some others, and follows the inner product itself.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from showtally.llm.arrays import list_array, offsets_of, ranges
+from showtally.llm.arrays import list_array, offsets_of, ranges, run_heads
 from showtally.llm.pruned_graph import ENTRY_POINTS, Shape, Space, beam_search, build_graph
 from showtally.operators.paging import top_per_group
 from showtally.operators.tuning import shuffle_width
@@ -70,7 +70,7 @@ def build_graph_index(
 
     rows = _usable(vectors, id_col, vector_col)
     shards = max(1, math.ceil(rows.count() / shard_rows))
-    dealt = rows.withColumns({"shard": F.pmod(F.xxhash64("id"), F.lit(shards)), "size": F.size("vector")})
+    dealt = rows.withColumns({"shard": _one_of(shards), "size": F.size("vector")})
     # A shard is few bytes but much work, so the number of tasks must not follow the bytes.
     spread = dealt.repartition(max(shards, shuffle_width(rows)), "shard", "size").groupBy("shard", "size")
     return materialize(spread.applyInArrow(build, from_arrow_schema(_NODES)), "graphs")
@@ -125,7 +125,12 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     rows = vectors.select(F.col(id_col).cast("long"), F.col(vector_col).cast("array<double>")).toDF("id", "vector")
     finite = F.forall("vector", lambda component: F.abs(component) < math.inf)
-    return rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda component: component != 0))
+    nonzero = F.exists("vector", lambda component: component != 0)
+    return rows.where(F.col("id").isNotNull() & finite & nonzero).distinct()
+
+
+def _one_of(count: int) -> Column:
+    return F.pmod(F.xxhash64("id", "vector"), F.lit(count))
 
 
 def _search(index: DataFrame, queries: DataFrame, k: int, block_rows: int, proposer: _Proposer) -> DataFrame:
@@ -144,7 +149,7 @@ def _search(index: DataFrame, queries: DataFrame, k: int, block_rows: int, propo
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
     blocks = max(1, math.ceil(queries.count() / block_rows))
     nodes = index.withColumn("block", each_of(blocks))
-    asked = queries.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))).withColumn("shard", each_of(shards))
+    asked = queries.withColumn("block", _one_of(blocks)).withColumn("shard", each_of(shards))
     keys, tasks = ["shard", "block", "size"], max(shards, blocks, shuffle_width(index))
     nodes, asked = (side.withColumn("size", F.size("vector")).repartition(tasks, *keys) for side in (nodes, asked))
     found = nodes.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(search, from_arrow_schema(_FOUND))
@@ -156,7 +161,10 @@ def _search(index: DataFrame, queries: DataFrame, k: int, block_rows: int, propo
 def _best_rows(
     queries: pa.Table, points: np.ndarray, ids: pa.ListArray, propose: Callable[[np.ndarray], np.ndarray], k: int
 ) -> pa.Table:
-    """Each query's best ``k`` rows among those of the proposed nodes, scored on the original vectors."""
+    """Each query's best ``k`` ids among those of the proposed nodes, scored on the original vectors.
+
+    Where the proposed nodes have fewer ids between them, the query is scored against the whole shard.
+    """
     targets, query_ids = _matrix(queries["vector"]), queries["id"].to_numpy()
     proposed = propose(targets)
     query, place = np.nonzero(proposed < len(points))
@@ -168,9 +176,15 @@ def _best_rows(
     query, scores = np.repeat(query, counts), np.repeat(scores, counts)
     order = np.lexsort((found, -scores, query))
     order = order[found[order] != query_ids[query[order]]]
-    per_query = np.bincount(query[order])
-    best = order[ranges(offsets_of(per_query)[:-1], np.minimum(per_query, k))]
-    return pa.table([query_ids[query[best]], found[best], scores[best]], schema=_FOUND)
+    by_id = np.lexsort((found[order], query[order]))
+    order = order[np.sort(by_id[run_heads(query[order[by_id]]) | run_heads(found[order[by_id]])])]
+
+    per_query = np.bincount(query[order], minlength=len(queries))
+    short = (per_query < k) & (proposed.shape[1] < len(points))
+    best = order[ranges(offsets_of(per_query)[:-1], np.where(short, 0, np.minimum(per_query, k)))]
+    every_node = np.arange(len(points))[None]
+    scanned = (_best_rows(queries.slice(row, 1), points, ids, lambda _: every_node, k) for row in np.flatnonzero(short))
+    return pa.concat_tables([pa.table([query_ids[query[best]], found[best], scores[best]], schema=_FOUND), *scanned])
 
 
 def _directions(points: np.ndarray) -> np.ndarray:
