@@ -187,19 +187,19 @@ def rival_market_share(sets: DataFrame, shows: DataFrame) -> DataFrame:
     )
 
 
-def price_quantiles(shows: DataFrame, quantiles: Mapping[str, float] = QUANTILES, accuracy: int = 1000) -> DataFrame:
-    """Approximate price quantiles per film and date, off by at most ``1 / accuracy`` in rank.
+def price_quantiles(shows: DataFrame, quantiles: Mapping[str, float] = QUANTILES, sketch_size: int = 4096) -> DataFrame:
+    """Approximate price quantiles per film and date; each is a price that occurs.
 
-    Tasks exchange fixed-size summaries, so a film that is on everywhere costs no more than another. The summaries
-    hold doubles, so each estimate is snapped to the nearest price that occurs.
+    Tasks exchange KLL sketches of whole cents, so a film that is on everywhere costs no more than another, and no
+    price is rounded. Up to ``sketch_size`` shows the ranks are exact; beyond, their error is a matter of chance, and
+    by default about a thousandth at most.
     """
-    group = ["movie_name", "show_date"]
     priced = shows.where(present("movie_name") & (F.col("price") > 0))
-    approximate = F.percentile_approx(F.col("price").cast("double"), list(quantiles.values()), accuracy)
-    estimates = priced.groupBy(*group).agg(F.count("*").alias("shows"), approximate.alias("estimates"))
+    sketch = F.kll_sketch_agg_bigint((F.col("price") * 100).cast("long"), sketch_size)
+    sketches = priced.groupBy("movie_name", "show_date").agg(F.count("*").alias("shows"), sketch.alias("sketch"))
 
-    def nearest(index: int) -> Column:
-        return F.min(F.struct(F.abs(F.col("price").cast("double") - F.col("estimates")[index]), "price"))["price"]
+    def price_at(rank: float) -> Column:
+        cents = F.kll_sketch_get_quantile_bigint("sketch", F.lit(float(rank)))
+        return (cents.cast("decimal(19,0)") / 100).cast(shows.schema["price"].dataType)
 
-    occurring = priced.select(*group, "price").distinct().join(splittable(estimates), group)
-    return occurring.groupBy(*group, "shows").agg(*[nearest(index).alias(name) for index, name in enumerate(quantiles)])
+    return sketches.withColumns({name: price_at(rank) for name, rank in quantiles.items()}).drop("sketch")

@@ -193,3 +193,9 @@ def test_a_price_of_seventeen_digits_is_its_own_quantile(chain):
     huge = money("999999999999999.99")
     chain.land(price_pages=[page(at(1, "08:00"), 0, [show("C1", at(1, "20:00"), huge)])])
     assert rows(chain.run(approx_price_quantiles), "p10", "p50", "p90") == [(huge, huge, huge)]
+
+
+def test_prices_that_are_equal_as_doubles_still_rank_by_their_cents(chain):
+    prices = [money(f"999999999999999.{cents}") for cents in range(97, 100)]
+    chain.land(price_pages=[page(at(1, "08:00"), 0, [show("C1", at(1, "20:00"), price) for price in prices])])
+    assert rows(chain.run(approx_price_quantiles), "p10", "p50", "p90") == [tuple(prices)]
