@@ -40,8 +40,8 @@ def area_sums(sums: DataFrame, venues: DataFrame, level: str, dates: Sequence[st
     area = LEVELS[level]
     located = enrich_venue(sums, venues, area).where(in_level(level))
     if level == "cinema":
-        # A cinema's day is already as small as its list of titles, and windows over it reuse this shuffle.
-        located = located.repartition(*dates, *area)
+        # A cinema's show date holds only its titles, once for each day observed. Shares and trends reuse this shuffle.
+        located = located.repartition(*(name for name in dates if name != "fetch_date"), *area)
     return combine_measures(located, [*dates, *area, "film"])
 
 

@@ -60,6 +60,12 @@ def test_the_screenings_are_scanned_once(messy, name):
         assert physical_plan(result).partition("Initial Plan")[0].count("screenings.parquet") == 1
 
 
+def test_a_trend_needs_no_shuffle_beyond_those_of_its_shares(messy):
+    shares = physical_plan(messy.run(all_queries()["presale_share_cinema"]))
+    trend = physical_plan(messy.run(all_queries()["presale_trend"]))
+    assert trend.count("Exchange hashpartitioning") == shares.count("Exchange hashpartitioning")
+
+
 def pushed_to_screenings(result) -> str:
     with settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "20000"}):
         scan = next(line for line in physical_plan(result).splitlines() if "screenings.parquet" in line)
