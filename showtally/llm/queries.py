@@ -14,6 +14,7 @@ from showtally.llm.decontamination import find_leaks
 from showtally.llm.files import tokenizer_file
 from showtally.llm.language_id import identify_language, train_language_models
 from showtally.llm.neighbours import build_graph_index, search_graph_index
+from showtally.llm.packing import pack_documents
 from showtally.llm.repeats import remove_repeats
 from showtally.llm.secret_scan import PATTERN_KINDS, RANDOM_KIND, label_samples, scan_secrets, train_randomness_model
 from showtally.llm.simhash import near_duplicate_groups
@@ -123,3 +124,11 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     write_warc(read_table(spark, folder, "pages"), target)
     captures = capture_index(read_warc(spark, target))
     return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of every document lies in as few sequences of 2048 tokens as were found, with its checksum."""
+    docs = read_table(spark, folder, "documents")
+    pieces = pack_documents(docs, tokenizer_file(WORD_TOKENIZER_FILE), end_id=0, by_snippet=True)
+    checksum = F.crc32("tokens").alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")

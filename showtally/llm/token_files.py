@@ -90,7 +90,7 @@ def write_token_files(
         name = f"part-{TaskContext.get().partitionId():08d}.arrows"
         with publishing(uri, name) as sink:
             writer = _SequenceWriter(sink, layout, id_type)
-            for doc_ids, token_ids in _encode(chain([first], batches), definition, by_snippet):
+            for doc_ids, token_ids in encode_batches(chain([first], batches), definition, by_snippet):
                 writer.add(doc_ids, token_ids)
             writer.finish()
         entry = [name], [writer.n_tokens], [writer.n_sequences], [writer.batch_offsets]
@@ -149,7 +149,7 @@ class TokenSequences:
         return batch["input_ids"][row].values.to_numpy(zero_copy_only=True), batch["attention_mask"][row].values
 
 
-def _encode(
+def encode_batches(
     batches: Iterator[pa.RecordBatch], definition: str, by_snippet: bool
 ) -> Iterator[tuple[pa.ChunkedArray, pa.ListArray]]:
     """The document ids and token ids of successive groups of rows."""
