@@ -5,11 +5,12 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from showtally.llm.arrays import byte_lengths, portions
+from showtally.operators.paging import Order, number_rows
 from showtally.scratch import materialize
 
 # Arrays of several bytes per character stay in the processor's cache at this size.
@@ -17,6 +18,9 @@ _TEXT_BYTES_AT_ONCE = 1 << 20
 
 _COPIES_AT_ONCE = 1 << 12
 
+# The most rows of one key that a single task is given to number.
+CROWDED_ROWS = 1 << 17
+
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -64,6 +68,21 @@ def restore_copies(rows: DataFrame) -> DataFrame:
     return rows.withColumn("copies", portion).withColumn("copies", copy).drop("copies")
 
 
+def number_within(rows: DataFrame, key: str, order: Order, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
+    """The rows with their ``position`` from 1 among those of their key, which must not be null.
+
+    The rows of a key that has more than ``crowded_rows`` are numbered range by range, in many tasks.
+    """
+    crowded = materialize(rows.groupBy(key).count().where(F.col("count") > crowded_rows).select(key), "crowded")
+    in_window = F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("long")
+    if crowded.isEmpty():
+        return rows.withColumn("position", in_window)
+    ranged = number_rows(rows.join(crowded, key, "left_semi"), [key, *order])
+    starts = materialize(ranged.groupBy(key).agg((F.min("position") - 1).alias("_before")), "starts")
+    spread = ranged.join(starts, key).withColumn("position", F.col("position") - F.col("_before")).drop("_before")
+    return rows.join(crowded, key, "left_anti").withColumn("position", in_window).unionByName(spread)
+
+
 def with_findings(
     docs: DataFrame, text_col: str, schema: pa.Schema, examine: Callable[[pa.Array], Mapping[str, Sequence]]
 ) -> DataFrame:
