@@ -1,4 +1,4 @@
-"""Inclusive date ranges, used both to filter rows and to say which stored dates a job replaces."""
+"""Ranges and sets of dates, used both to filter rows and to say which stored dates a job replaces."""
 
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -52,4 +52,25 @@ class DateRange:
         return inside
 
 
+class DateSet(frozenset[date | None]):
+    """Single dates. ``None`` among them stands for the rows that have no date."""
+
+    @property
+    def first(self) -> date | None:
+        """The earliest date, if there is any."""
+        return min(self - {None}, default=None)
+
+    @property
+    def last(self) -> date | None:
+        """The latest date, if there is any."""
+        return max(self - {None}, default=None)
+
+    def contains(self, column: str) -> Column:
+        """A predicate that Spark can use to prune files."""
+        inside = F.col(column).isin(sorted(self - {None}))
+        return inside | F.col(column).isNull() if None in self else inside
+
+
+Dates = DateRange | DateSet
+
 ALL_DATES = DateRange()

@@ -9,5 +9,13 @@ class MissingExportError(InputError):
     """The feed holds no export for the day that was asked for."""
 
 
+class MissingTableError(InputError):
+    """A report is read that no job has stored yet."""
+
+
+class ConflictError(RuntimeError):
+    """Two writers changed one report at the same time. The later one published nothing and can be run again."""
+
+
 class LoadError(RuntimeError):
     """A database table does not hold the rows that were loaded into it."""

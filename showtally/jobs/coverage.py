@@ -14,6 +14,8 @@ from showtally.sources.inputs import Inputs
 from showtally.sources.report_files import export_csv
 from showtally.sources.store import REPORTS, ReportStore
 
+JOB = "status"
+
 # How many days after today the gap alert looks.
 GAP_LEAD_DAYS = (1, 2)
 
@@ -37,22 +39,22 @@ def refresh_status(
     """
     source = identify_export(export)
     inputs.check("venues", "title_aliases")
-    if admit_export(ReportStore(inputs.spark, target), "status", source, force):
+    if admit_export(ReportStore(inputs.spark, target), JOB, source, force):
         load_status(export, source, inputs, target, horizon_days)
 
 
 def load_status(
     export: DataFrame, source: Export, inputs: Inputs, target: str, horizon_days: int = coverage.HORIZON_DAYS
 ) -> None:
-    """Overwrite both tables from the rows of an export that is known to be the newest."""
-    store = ReportStore(inputs.spark, target)
+    """Overwrite both tables at once, from the rows of an export that is known to be the newest."""
     horizon = DateRange.horizon(source.snapshot_date, horizon_days)
     stamp = {"fetch_date": F.lit(source.fetched_at.date())}
 
     summary = coverage.status_summary(dated(export, horizon), inputs.venues, inputs.aliases)
-    store["status_refresh"].overwrite(summary.withColumns(stamp))
-    unscheduled = coverage.unscheduled_films(store["status_refresh"].read(), inputs.venues, horizon.days())
-    store["unscheduled_films"].overwrite(unscheduled.withColumns(stamp))
+    with ReportStore(inputs.spark, target).publishing() as draft:
+        draft["status_refresh"].overwrite(summary.withColumns(stamp))
+        unscheduled = coverage.unscheduled_films(draft["status_refresh"].read(), inputs.venues, horizon.days())
+        draft["unscheduled_films"].overwrite(unscheduled.withColumns(stamp))
 
 
 def report_top_film_gaps(

@@ -14,11 +14,12 @@ from showtally.jobs.coverage import gap_dates, publish_gaps, refresh_status
 from showtally.jobs.presale import rebuild_presale
 from showtally.jobs.prices import refresh_prices
 from showtally.jobs.shares import rebuild_detail, rebuild_shares
+from showtally.jobs.title_index import rebuild_title_index
 from showtally.jobs.watchlist import rebuild_watchlist
-from showtally.operators.venues import LEVELS
+from showtally.operators.shares import HORIZON_DAYS
 from showtally.session import run_together
 from showtally.sources.inputs import Inputs
-from showtally.sources.store import ReportStore
+from showtally.sources.store import ReportStore, level_tables
 
 logger = logging.getLogger(__name__)
 
@@ -43,8 +44,9 @@ class Job(NamedTuple):
     run: Callable[[Inputs, str], object]
 
 
-def _levels(family: str) -> list[str]:
-    return [f"{family}_{level}" for level in LEVELS]
+def _detail(inputs: Inputs, target: str) -> None:
+    rebuild_detail(inputs, target)
+    rebuild_title_index(inputs.feed, inputs, target, HORIZON_DAYS)
 
 
 def _status(inputs: Inputs, target: str) -> None:
@@ -68,11 +70,11 @@ def _gaps(inputs: Inputs, target: str) -> None:
 # first, and the alert last, because it is drawn from the stored status counts.
 STAGES = {
     "box_office": [
-        Job("shares", _levels("film_share"), rebuild_shares),
-        Job("detail", ["screening_detail"], rebuild_detail),
+        Job("shares", level_tables("film_share"), rebuild_shares),
+        Job("detail", ["screening_detail"], _detail),
     ],
     "operations": [
-        Job("presale", _levels("presale_share"), rebuild_presale),
+        Job("presale", level_tables("presale_share"), rebuild_presale),
         Job("status", ["status_refresh", "unscheduled_films"], _status),
         Job("watchlist", ["watchlist_off_hours"], rebuild_watchlist),
         Job("audit", ["feature_audit"], _audit),

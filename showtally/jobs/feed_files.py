@@ -11,6 +11,7 @@ from showtally.functions.times import timestamp_literal
 from showtally.operators.exports import dated
 from showtally.operators.screenings import is_active, sum_by_title
 from showtally.operators.shares import HORIZON_DAYS, screening_detail, shares_at_all_levels
+from showtally.operators.title_index import index_entries
 from showtally.scratch import cached
 from showtally.session import run_together
 from showtally.sources import feed_files
@@ -40,14 +41,13 @@ def backfill_shares(
     target: str,
     archived_before: date = feed_files.ARCHIVED_BEFORE,
 ) -> None:
-    """Rebuild the film shares and the screening detail of some business dates from their daily files.
+    """Rebuild the film shares, screening detail and title index of some business dates from their daily files.
 
     Files overlap, because each looks weeks ahead. A past date is therefore read only from its own files, and
     the newest files supply their day and the horizon after it. A date whose files are missing, or hold no
     usable line, keeps its stored rows.
     """
     inputs.check("venues", "title_aliases")
-    store = ReportStore(inputs.spark, target)
     files = feed_files.list_files(inputs.spark, feed_location)
     in_place = feed_files.in_proper_place(archived_before)
     today = files.where(in_place).agg(F.max("snapshot_date")).first()[0]
@@ -55,7 +55,8 @@ def backfill_shares(
     file_dates = DateRange(dates.first and min(dates.first, today or dates.first), dates.last)
     wanted = feed_files.read_feed_lines(inputs.spark, feed_location, file_dates)
     fault = F.coalesce("file_fault", F.when(~in_place, "misplaced_file"))
-    with cached(feed_files.parse_lines(wanted).withColumn("file_fault", fault)) as parsed:
+    lines = feed_files.parse_lines(wanted).withColumn("file_fault", fault)
+    with cached(lines) as parsed, ReportStore(inputs.spark, target).publishing() as store:
         screenings = feed_files.good_lines(parsed)
         usable = [day for (day,) in screenings.select("snapshot_date").distinct().collect()]
         backfilled = dates.contains("op_date") & _supplying_file(today).isin(usable)
@@ -68,6 +69,7 @@ def backfill_shares(
             [
                 lambda: store.replace_levels("film_share", shares.withColumns(stamps), backfilled),
                 lambda: store["screening_detail"].replace_slice(detail.withColumns(stamps), backfilled),
+                lambda: store["title_index"].replace_slice(index_entries(rows, inputs.aliases), backfilled),
                 lambda: _quarantine(store["quarantined_lines"], feed_files.rejected_lines(parsed), file_dates),
                 lambda: _quarantine(store["quarantined_files"], feed_files.rejected_files(parsed), file_dates),
             ],

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showtally.dates import DateRange
+from showtally.dates import DateRange, Dates
 from showtally.functions.predicates import present
 from showtally.jobs.ordering import admit_export, note_export
 from showtally.operators.exports import identify_export
@@ -13,9 +13,10 @@ from showtally.operators.presale import PRESALE_DATES, advance_sales, calendar_p
 from showtally.operators.screenings import sum_by_title
 from showtally.operators.shares import shares_at_all_levels
 from showtally.sources.inputs import Inputs
-from showtally.sources.store import ReportStore
+from showtally.sources.store import ReportStore, level_tables
 
 JOB = "presale"
+TABLES = tuple(level_tables("presale_share"))
 
 _LISTS = ("venues", "title_aliases", "presale_calendar")
 
@@ -30,36 +31,36 @@ def tracked_pairs(inputs: Inputs, target: str) -> DataFrame:
     return inputs["presale_calendar"].unionByName(stored.read())
 
 
-def load_presale(exports: DataFrame, fetch_dates: DateRange, inputs: Inputs, target: str) -> None:
+def load_presale(exports: DataFrame, fetch_dates: Dates, inputs: Inputs, store: ReportStore) -> None:
     """Replace some fetch dates with the advance sales in ``exports``, which hold one export per day."""
     inputs.check(*_LISTS)
-    sales = advance_sales(exports, tracked_pairs(inputs, target), fetch_dates)
+    sales = advance_sales(exports, tracked_pairs(inputs, store.folder), fetch_dates)
     sums = sum_by_title(sales, inputs.aliases, [*OBSERVATION, "pos_cinema"])
     shares = shares_at_all_levels(sums, inputs.venues, OBSERVATION)
-    ReportStore(inputs.spark, target).replace_levels("presale_share", shares, fetch_dates.contains("fetch_date"))
+    store.replace_levels("presale_share", shares, fetch_dates.contains("fetch_date"))
 
 
 def refresh_presale(export: DataFrame, inputs: Inputs, target: str, force: bool = False) -> None:
     """Make this export the observation of its day, unless a later one is and ``force`` is off."""
-    source = identify_export(export)
+    source, store = identify_export(export), ReportStore(inputs.spark, target)
     inputs.check(*_LISTS)
-    if admit_export(ReportStore(inputs.spark, target), JOB, source, force, per_day=True):
-        load_presale(export, DateRange.single(source.snapshot_date), inputs, target)
+    if admit_export(store, JOB, source, force, per_day=True):
+        load_presale(export, DateRange.single(source.snapshot_date), inputs, store)
 
 
 def close_presale_day(day: date, inputs: Inputs, target: str) -> None:
     """Restate one day's observation from its final export."""
-    feed = inputs.check("screenings", *_LISTS).feed
-    note_export(ReportStore(inputs.spark, target), JOB, feed.day(day).final)
-    load_presale(feed.final_export(day), DateRange.single(day), inputs, target)
+    feed, store = inputs.check("screenings", *_LISTS).feed, ReportStore(inputs.spark, target)
+    note_export(store, JOB, feed.day(day).final)
+    load_presale(feed.final_export(day), DateRange.single(day), inputs, store)
 
 
 def rebuild_presale(inputs: Inputs, target: str) -> None:
     """Rebuild the history from every day's final export. Days before the feed's stay."""
-    feed = inputs.check("screenings", *_LISTS).feed
+    feed, store = inputs.check("screenings", *_LISTS).feed, ReportStore(inputs.spark, target)
     for day in feed.days:
-        note_export(ReportStore(inputs.spark, target), JOB, day.final)
-    load_presale(feed.final_exports(), feed.covered, inputs, target)
+        note_export(store, JOB, day.final)
+    load_presale(feed.final_exports(), feed.covered, inputs, store)
 
 
 def extend_calendar(start: date, inputs: Inputs, target: str, days: int = 7, lead: int = 2) -> DataFrame:

@@ -1,24 +1,22 @@
 """Keeping the four film-share tables and the screening detail current."""
 
 from datetime import date, timedelta
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showtally.dates import DateRange
-from showtally.functions.times import timestamp_literal
 from showtally.jobs.ordering import admit_export, note_export
 from showtally.jobs.refresh_log import record_refresh, record_summary
 from showtally.operators.exports import Export, dated, summarize_export, with_fetch_date
 from showtally.operators.screenings import is_active, sum_by_title
-from showtally.operators.shares import HORIZON_DAYS, screening_detail, shares_at_all_levels
-from showtally.session import run_together
+from showtally.operators.shares import HORIZON_DAYS, screening_detail, shares_at_all_levels, shares_of_detail
 from showtally.sources.inputs import Inputs
-from showtally.sources.store import ReportStore
+from showtally.sources.store import ReportStore, level_tables
 from showtally.views import current_detail, current_screenings
 
 JOB = "shares"
+TABLES = (*level_tables("film_share"), "screening_detail")
 
 # A business date has one export, so its time splits no group and merely travels along.
 SUPPLIED_DATE = ("op_date", "fetched_at")
@@ -32,36 +30,53 @@ def refresh_shares(
     fetch_date: date | None = None,
     force: bool = False,
 ) -> None:
-    """Replace the export's day and all later dates with what it holds, then log the load.
+    """Replace the export's day and all later dates with what it holds, in all five tables at once, and log the load.
 
     Rows are stamped with ``fetch_date``, by default the day on which the export was made. An export older than
     one that was loaded is skipped unless ``force`` is set.
     """
     summary = summarize_export(export, F.max("landed_at").alias("landed_at"))
-    source = Export(summary.snapshot_date, summary.fetched_at)
+    source, store = Export(summary.snapshot_date, summary.fetched_at), ReportStore(inputs.spark, target)
     inputs.check("venues", "title_aliases")
-    if admit_export(ReportStore(inputs.spark, target), JOB, source, force):
-        rows = dated(export, DateRange.horizon(source.snapshot_date, horizon_days))
-        stamp = fetch_date or source.fetched_at.date()
-        _replace_dates(rows, source, stamp, DateRange(source.snapshot_date), inputs, target)
+    if admit_export(store, JOB, source, force):
+        load_shares(export, source, inputs, store, horizon_days, fetch_date)
         record_summary(inputs.spark, summary, target)
 
 
+def load_shares(
+    export: DataFrame,
+    source: Export,
+    inputs: Inputs,
+    store: ReportStore,
+    horizon_days: int = HORIZON_DAYS,
+    fetch_date: date | None = None,
+) -> None:
+    """The writes of a refresh, for an export that is known to be the newest."""
+    rows = dated(export, DateRange.horizon(source.snapshot_date, horizon_days))
+    stamp = F.lit(fetch_date or source.fetched_at.date())
+    replace_dates(rows, stamp, DateRange(source.snapshot_date).contains("op_date"), inputs, store)
+
+
 def close_share_day(day: date, inputs: Inputs, target: str) -> None:
     """Restate one business date from its final export, stamped with the morning after."""
-    feed = inputs.check("screenings", "venues", "title_aliases").feed
+    feed, store = inputs.check("screenings", "venues", "title_aliases").feed, ReportStore(inputs.spark, target)
     source, only_day = feed.day(day).final, DateRange.single(day)
-    note_export(ReportStore(inputs.spark, target), JOB, source)
-    _replace_dates(dated(feed.export(source), only_day), source, day + timedelta(1), only_day, inputs, target)
+    note_export(store, JOB, source)
+    rows = dated(feed.export(source), only_day)
+    replace_dates(rows, F.lit(day + timedelta(1)), only_day.contains("op_date"), inputs, store)
+
+
+def current_shares(inputs: Inputs) -> DataFrame:
+    """The rows of all four share tables as the current view gives them."""
+    sums = sum_by_title(current_screenings(inputs), inputs.aliases, [*SUPPLIED_DATE, "pos_cinema"])
+    return with_fetch_date(shares_at_all_levels(sums, inputs.venues, SUPPLIED_DATE))
 
 
 def rebuild_shares(inputs: Inputs, target: str) -> None:
     """Rebuild the four share tables from the current view, and log the load. Dates before the feed's stay."""
     feed, store = inputs.check("screenings", "venues", "title_aliases").feed, ReportStore(inputs.spark, target)
     note_export(store, JOB, feed.day(feed.today).final)
-    sums = sum_by_title(current_screenings(inputs), inputs.aliases, [*SUPPLIED_DATE, "pos_cinema"])
-    shares = with_fetch_date(shares_at_all_levels(sums, inputs.venues, SUPPLIED_DATE))
-    store.replace_levels("film_share", shares, feed.covered.contains("op_date"))
+    store.replace_levels("film_share", current_shares(inputs), feed.covered.contains("op_date"))
     record_refresh(feed.newest_export(), target)
 
 
@@ -72,19 +87,14 @@ def rebuild_detail(inputs: Inputs, target: str) -> None:
     table.replace_slice(with_fetch_date(current_detail(inputs)), feed.covered.contains("op_date"))
 
 
-def _replace_dates(
-    rows: DataFrame, source: Export, fetch_date: date, dates: DateRange, inputs: Inputs, target: str
-) -> None:
-    store = ReportStore(inputs.spark, target)
-    stamps = {"fetch_date": F.lit(fetch_date), "fetched_at": timestamp_literal(source.fetched_at)}
-    active = rows.where(is_active())
-    shares = shares_at_all_levels(sum_by_title(active, inputs.aliases, ["op_date", "pos_cinema"]), inputs.venues)
-    detail = screening_detail(active, inputs.venues, inputs.aliases)
-    scope = dates.contains("op_date")
-    run_together(
-        inputs.spark,
-        [
-            partial(store.replace_levels, "film_share", shares.withColumns(stamps), scope),
-            partial(store["screening_detail"].replace_slice, detail.withColumns(stamps), scope),
-        ],
-    )
+def replace_dates(rows: DataFrame, fetch_date: Column, scope: Column, inputs: Inputs, store: ReportStore) -> None:
+    """Replace the dates in ``scope`` of all five tables at once, from dated screenings with one export per date.
+
+    The shares are summed from the detail as it was stored, so titles and venues are looked up only once.
+    """
+    detail = screening_detail(rows.where(is_active()), inputs.venues, inputs.aliases)
+    with store.publishing() as draft:
+        table = draft["screening_detail"]
+        table.replace_slice(detail.withColumn("fetch_date", fetch_date), scope)
+        shares = shares_of_detail(table.read_slice(scope), [*SUPPLIED_DATE, "fetch_date"])
+        draft.replace_levels("film_share", shares, scope)

@@ -4,7 +4,6 @@ The allowed hours are hours on the clock, so these tables go by calendar date an
 """
 
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +13,6 @@ from showtally.functions.times import MIDNIGHT
 from showtally.jobs.ordering import admit_export, note_export
 from showtally.operators.exports import dated, identify_export, with_fetch_date
 from showtally.operators.watchlist import ALLOWED_HOURS, Hours, keep_watchlist, watchlist_counts, watchlist_off_hours
-from showtally.session import run_together
 from showtally.sources.inputs import Inputs
 from showtally.sources.store import ReportStore
 
@@ -30,38 +28,38 @@ def refresh_watchlist(
 
     An export older than one that was loaded is skipped unless ``force`` is set.
     """
-    source = identify_export(export)
+    source, store = identify_export(export), ReportStore(inputs.spark, target)
     inputs.check(*_LISTS)
-    if admit_export(ReportStore(inputs.spark, target), JOB, source, force):
+    if admit_export(store, JOB, source, force):
         dates = DateRange(source.snapshot_date)
         stamped = with_fetch_date(dated(export, dates, MIDNIGHT))
-        replace_watchlist(stamped, dates.contains("op_date"), inputs, target, hours)
+        replace_watchlist(stamped, dates.contains("op_date"), inputs, store, hours)
 
 
 def close_watchlist_day(day: date, inputs: Inputs, target: str, hours: Hours = ALLOWED_HOURS) -> None:
     """Restate one date from its final export, stamped with the morning after."""
     feed, only_day = inputs.check("screenings", *_LISTS).feed, DateRange.single(day)
-    note_export(ReportStore(inputs.spark, target), JOB, feed.day(day).final)
+    store = ReportStore(inputs.spark, target)
+    note_export(store, JOB, feed.day(day).final)
     stamped = dated(feed.final_export(day), only_day, MIDNIGHT).withColumn("fetch_date", F.lit(day + timedelta(1)))
-    replace_watchlist(stamped, only_day.contains("op_date"), inputs, target, hours)
+    replace_watchlist(stamped, only_day.contains("op_date"), inputs, store, hours)
 
 
 def rebuild_watchlist(inputs: Inputs, target: str, hours: Hours = ALLOWED_HOURS) -> None:
     """Rebuild both tables from the current view. Dates before the feed's stay."""
-    feed = inputs.check("screenings", *_LISTS).feed
-    note_export(ReportStore(inputs.spark, target), JOB, feed.day(feed.today).final)
+    feed, store = inputs.check("screenings", *_LISTS).feed, ReportStore(inputs.spark, target)
+    note_export(store, JOB, feed.day(feed.today).final)
     current = with_fetch_date(feed.current_view(start_hour=MIDNIGHT))
-    replace_watchlist(current, feed.covered.contains("op_date"), inputs, target, hours)
+    replace_watchlist(current, feed.covered.contains("op_date"), inputs, store, hours)
 
 
 def replace_watchlist(
-    screenings: DataFrame, scope: Column, inputs: Inputs, target: str, hours: Hours = ALLOWED_HOURS
+    screenings: DataFrame, scope: Column, inputs: Inputs, store: ReportStore, hours: Hours = ALLOWED_HOURS
 ) -> None:
     """Replace the dates in ``scope`` of both tables, from screenings with their ``op_date`` and ``fetch_date``."""
-    store = ReportStore(inputs.spark, target)
     listed = keep_watchlist(screenings, inputs.aliases, inputs["watchlist"])
     reports = {
         "watchlist_counts": watchlist_counts(listed, inputs.venues, hours, also_by=["fetch_date"]),
         "watchlist_off_hours": watchlist_off_hours(listed, inputs.venues, hours),
     }
-    run_together(inputs.spark, [partial(store[name].replace_slice, rows, scope) for name, rows in reports.items()])
+    store.replace_slices(reports, scope)

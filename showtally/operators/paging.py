@@ -24,6 +24,11 @@ def ascending(*names: str) -> list[Column]:
     return [F.asc_nulls_last(name) for name in names]
 
 
+def sort_keys(order: Sequence[str]) -> list[Column]:
+    """Sort keys with nulls last, from column names of which a leading minus sorts one descending."""
+    return [F.desc_nulls_last(key[1:]) if key.startswith("-") else F.asc_nulls_last(key) for key in order]
+
+
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, limit: int, rank: str) -> DataFrame:
     """The first rows of each group, with their ``rank``. Spark cuts each group before the shuffle."""
     ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))

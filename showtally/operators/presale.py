@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from showtally.dates import ALL_DATES, DateRange
+from showtally.dates import ALL_DATES, DateRange, Dates
 from showtally.functions.predicates import any_of, present
 from showtally.functions.ratios import divide
 from showtally.functions.times import BUSINESS_DAY_START_HOUR, business_date
@@ -45,7 +45,7 @@ def keep_tracked(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     return rows.join(calendar.select(*PRESALE_DATES), list(PRESALE_DATES), "left_semi")
 
 
-def advance_sales(exports: DataFrame, calendar: DataFrame, fetch_dates: DateRange = ALL_DATES) -> DataFrame:
+def advance_sales(exports: DataFrame, calendar: DataFrame, fetch_dates: Dates = ALL_DATES) -> DataFrame:
     """The screenings on sale for tracked dates, with their ``PRESALE_DATES``. Pass one export per fetch date."""
     pairs = calendar.where(fetch_dates.contains("fetch_date") & present(*PRESALE_DATES))
     observed = exports.where(is_open() & _could_be_tracked(pairs)).withColumns(

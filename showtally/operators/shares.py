@@ -6,7 +6,7 @@ The same code serves actual and advance sales; only the date columns differ. The
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from showtally.functions.predicates import any_of, present
@@ -51,13 +51,13 @@ def rollup_hierarchy(sums: DataFrame, venues: DataFrame, dates: Sequence[str] =
     Area columns finer than the level are null. Screenings without a title count in their areas, under a
     null film, but not in the chain; screenings without a venue count only in the chain.
     """
-    sets = [[*dates, *area, "film"] for area in LEVELS.values()]
+    return _roll_up(enrich_venue(sums, venues), dates, total("session"))
+
+
+def _roll_up(located: DataFrame, dates: Sequence[str], session: Column) -> DataFrame:
+    sets = located.groupingSets([[*dates, *area, "film"] for area in LEVELS.values()], *dates, *GEO, "film")
     depth = len(GEO) - sum(F.grouping(name) for name in GEO)
-    rolled = (
-        enrich_venue(sums, venues)
-        .groupingSets(sets, *dates, *GEO, "film")
-        .agg(F.lit(list(LEVELS))[depth].alias("level"), *measure_sums(total("session")))
-    )
+    rolled = sets.agg(F.lit(list(LEVELS))[depth].alias("level"), *measure_sums(session))
     counted = {**{level: in_level(level) for level in LEVELS}, "total": present("film")}
     return rolled.where(any_of((F.col("level") == level) & kept for level, kept in counted.items()))
 
@@ -96,6 +96,11 @@ def shares_at_all_levels(sums: DataFrame, venues: DataFrame, dates: Sequence[str
     return share_metrics(rollup_hierarchy(sums, venues, dates), ["level", *dates, *GEO])
 
 
+def shares_of_detail(detail: DataFrame, dates: Sequence[str] = ("op_date",)) -> DataFrame:
+    """The same shares from the screening detail, which has its films and areas already."""
+    return share_metrics(_roll_up(detail, dates, F.count("*")), ["level", *dates, *GEO])
+
+
 def screening_detail(screenings: DataFrame, venues: DataFrame, aliases: DataFrame) -> DataFrame:
     """Each screening with its venue, film, starting time, average ticket price and occupancy."""
     return enrich_venue(with_film(screenings, aliases), venues).withColumns(

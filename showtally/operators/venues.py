@@ -78,8 +78,9 @@ def venue_problems(entries: DataFrame) -> DataFrame:
 def check_venue_list(entries: DataFrame) -> None:
     """Raise ``InputError`` if the list cannot tell which entry is a cinema's venue; warn if it is empty."""
     require_columns(entries, VENUES, "venues")
-    rows, ids = entries.agg(F.count("*"), F.count_distinct("venue_id")).first()
-    if rows != ids:
-        raise InputError(f"venues: {rows - ids} entries have a missing or repeated venue_id.")
-    if rows == 0:
+    uses = entries.groupBy("venue_id").agg((F.isnull("venue_id") | (F.count("*") > 1)).alias("ambiguous"))
+    worst = uses.orderBy(F.desc("ambiguous")).first()
+    if worst and worst.ambiguous:
+        raise InputError(f"venues: some entries have a missing or repeated venue_id, such as {worst.venue_id}.")
+    if not worst:
         logger.warning("The venue list is empty, so screenings count only towards the chain's totals.")

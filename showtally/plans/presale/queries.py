@@ -82,7 +82,7 @@ def presale_refresh(spark: SparkSession, data_dir: str, target: str | None = Non
 def presale_day_close(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The presale tables after a provisional load of every day and the morning job that closes yesterday."""
     inputs, feed, store = open_replay(spark, data_dir, target)
-    load_presale(feed.first_exports(), ALL_DATES, inputs, store.folder)
+    load_presale(feed.first_exports(), ALL_DATES, inputs, store)
     close_presale_day(feed.yesterday, inputs, store.folder)
     return store.read_levels("presale_share").select(*_LEVEL_SUMS)
 

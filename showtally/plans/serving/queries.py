@@ -12,11 +12,13 @@ from showtally.functions.predicates import equal_to, present
 from showtally.functions.ratios import percent
 from showtally.jobs.database import LISTS, PRESALE_TABLE, SHARE_TABLE, refresh_database
 from showtally.jobs.shares import SUPPLIED_DATE
+from showtally.jobs.title_index import rebuild_title_index, refresh_title_index
 from showtally.operators import forecasts, serving, shares, venues
-from showtally.operators.exports import dated, with_fetch_date
+from showtally.operators.exports import Feed, dated, is_export, with_fetch_date
 from showtally.operators.paging import PAGE_SIZE, ascending, count_matches, cut_into_pages, paginate
 from showtally.operators.screenings import MEASURES, is_active, sum_by_title
 from showtally.operators.serving import Area
+from showtally.operators.title_index import summarize_index
 from showtally.operators.venues import GEO, LEVELS
 from showtally.plans.replay import open_replay
 from showtally.scratch import runs_in_one_process, scratch_path
@@ -82,12 +84,17 @@ def serve_user_pages(
     page: int = 1,
     size: int = PAGE_SIZE,
 ) -> DataFrame:
-    """Store the cinema share report, and serve each user a page with its totals, by default today's first."""
+    """Serve each user a page of the stored cinema share report with its totals, by default today's first.
+
+    The report is built only for a store that has none. One that is stored is read and never changed.
+    """
     inputs, feed, store = open_replay(spark, data_dir, target)
     table = store["film_share_cinema"]
-    sums = sum_by_title(current_screenings(inputs), inputs.aliases, [*SUPPLIED_DATE, "pos_cinema"])
-    table.overwrite(with_fetch_date(shares.area_shares(sums, inputs.venues, "cinema", SUPPLIED_DATE)))
-    matches = serving.filter_report(table.read(), DateRange.single(day or feed.today), area, film)
+    if "film_share_cinema" not in store:
+        sums = sum_by_title(current_screenings(inputs), inputs.aliases, [*SUPPLIED_DATE, "pos_cinema"])
+        table.overwrite(with_fetch_date(shares.area_shares(sums, inputs.venues, "cinema", SUPPLIED_DATE)))
+    stored = table.read_slice(DateRange.single(day or feed.today).contains("op_date"))
+    matches = serving.filter_report(stored, area=area, film=film)
     grants, order = inputs["user_grants"].where(equal_to(username=username)), REPORTS["film_share_cinema"].sort_keys()
     return serving.user_pages(matches.select(*GEO, "film", *MEASURES), grants, [*order, *ascending("city")], page, size)
 
@@ -116,6 +123,15 @@ def search_films(spark: SparkSession, data_dir: str, keywords: Sequence[str] = D
     return serving.search_films(located.where(present("city")), keywords, ["op_date", "city"])
 
 
+def title_index(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The search index of titles after it was built from all earlier exports and then updated from the newest."""
+    inputs, feed, store = open_replay(spark, data_dir, target)
+    newest = feed.day(feed.today).final
+    rebuild_title_index(Feed(feed.rows.where(~is_export(newest))), inputs, store.folder)
+    refresh_title_index(feed.export(newest), inputs, store.folder)
+    return summarize_index(store["title_index"].read())
+
+
 def forecast_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first page of stored forecasts for every city and pair of dates, largest share first."""
     return forecasts.forecast_lookup(Inputs(spark, data_dir)["forecasts"], per=["city"])
@@ -154,7 +170,7 @@ def export_report_csv(spark: SparkSession, data_dir: str, target: str | None = N
 
 def export_report_json(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the screening detail as JSON lines for report clients, and read it back."""
-    served = report_columns("screening_detail", without=["pos_cinema", "avg_price", "occupancy", "fetch_date"])
+    served = report_columns("screening_detail", without=["pos_cinema", "avg_price", "occupancy"])
     detail = current_detail(Inputs(spark, data_dir)).select(served)
     folder = target or scratch_path(spark, "json")
     report_files.export_json(detail, folder)

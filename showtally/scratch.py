@@ -45,11 +45,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows once for several actions. The lineage stays, so lost blocks are recomputed."""
+def cached(rows: DataFrame, at_once: bool = True) -> Iterator[DataFrame]:
+    """Compute rows once for several actions. The lineage stays, so lost blocks are recomputed.
+
+    Unless that is done ``at_once``, it is left to the first action, which should then run alone.
+    """
     rows.persist()
     try:
-        rows.count()
+        if at_once:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

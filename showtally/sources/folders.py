@@ -1,11 +1,20 @@
 """Single folders of any file system that Spark can reach, for when a listing of a whole table would cost too much."""
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 # What Spark calls the folder of rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether there is a folder at this location."""
+    system, path = _locate(spark, location)
+    return system.isDirectory(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of what lies directly in a folder; none if there is no such folder."""
     system, path = _locate(spark, folder)
@@ -20,8 +29,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def list_partitions(spark: SparkSession, table: str, column: str) -> dict[str, str | None]:
     """The folders of a table that is partitioned by the column, each with its value as text."""
     names = [name for name in list_names(spark, table) if name.startswith(f"{column}=")]
-    values = {f"{table}/{name}": name.partition("=")[2] for name in names}
-    return {folder: None if value == _NULL_PARTITION else value for folder, value in values.items()}
+    return {f"{table}/{name}": partition_value(name) for name in names}
+
+
+def partition_value(folder: str) -> str | None:
+    """The value, as text, that a partition's folder is named for."""
+    value = folder.rpartition("=")[2]
+    return None if value == _NULL_PARTITION else value
 
 
 def leave_marker(spark: SparkSession, file: str) -> None:
@@ -30,6 +44,32 @@ def leave_marker(spark: SparkSession, file: str) -> None:
     system.createNewFile(path)
 
 
+def read_text(spark: SparkSession, file: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, path = _locate(spark, file)
+    with closing(system.open(path)) as source:
+        return source.readAllBytes().decode()
+
+
+def claim_folder(spark: SparkSession, folder: str, name: str, text: str) -> bool:
+    """Make a folder appear with one whole file in it, and tell whether it is this one and not a rival writer's.
+
+    Renaming a file could replace the rival's. A folder that is renamed to a filled one ends up inside it instead.
+    """
+    draft = f"{folder}-{uuid.uuid4().hex}"
+    system, file = _locate(spark, f"{draft}/{name}")
+    with closing(system.create(file)) as sink:
+        sink.write(text.encode())
+    system.rename(file.getParent(), _locate(spark, folder)[1])
+    return read_text(spark, f"{folder}/{name}") == text
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its file system and from the root, so that a catalog does not take it to be in its own."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def _locate(spark: SparkSession, location: str) -> tuple:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -27,6 +27,7 @@ class Inputs:
         self.folder = str(folder).rstrip("/")
         self._lists = lists
         self._opened: dict[str, DataFrame] = {}
+        self._given: set[str] = set()
         self._checked: set[str] = set()
 
     def path(self, name: str) -> str:
@@ -38,8 +39,16 @@ class Inputs:
             self._opened[name] = self._open(name)
         return self._opened[name]
 
+    def with_tables(self, **tables: DataFrame) -> "Inputs":
+        """The same inputs with some tables given outright, such as a list whose correction is to be tried."""
+        other = Inputs(self.spark, self.folder, self._lists)
+        other._given = {*self._given, *tables}
+        other._opened = self._opened | tables
+        other._checked = self._checked - set(tables)
+        return other
+
     def _in_files(self, name: str) -> bool:
-        return self._lists is None or name in FEEDS
+        return name not in self._given and (self._lists is None or name in FEEDS)
 
     def _open(self, name: str) -> DataFrame:
         if self._in_files(name):

@@ -1,14 +1,17 @@
 """The stored reports: their columns, how they are partitioned and the order in which they are shown."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial, reduce
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from showtally.operators.competitors import EDGE_COLUMNS
+from showtally.operators.lanes import LANE_KEY
+from showtally.operators.paging import sort_keys
 from showtally.operators.screenings import STATUS_COUNTS
 from showtally.operators.shares import METRICS
 from showtally.operators.venues import GEO, LEVELS
@@ -22,32 +25,43 @@ from showtally.schemas import (
     MONEY,
     MONEY_SUM,
     SCREENING_FIELDS,
+    SCREENINGS,
+    SHOW,
     TEXT,
     columns,
 )
 from showtally.scratch import cached
 from showtally.session import run_together
+from showtally.sources.buckets import BucketedTable
 from showtally.sources.tables import Table
+from showtally.sources.versions import Commits, Draft, Snapshot, VersionedTable, Versions, Watch
 
 
 class Report(NamedTuple):
-    """The layout of a stored report. In ``order``, a leading minus sorts a column descending."""
+    """The layout of a stored report. In ``order``, a leading minus sorts a column descending.
+
+    A table that is joined again and again is ``bucketed`` on the columns of that join instead of being partitioned.
+    """
 
     schema: StructType
     partition: str | None = None
     order: Sequence[str] = ()
+    bucketed: Sequence[str] = ()
 
     def sort_keys(self, order: Sequence[str] | None = None) -> list[Column]:
         """The default order, or the given one, as sort keys with nulls last."""
         keys = self.order if order is None else order
         if unknown := {key.removeprefix("-") for key in keys} - set(self.schema.names):
             raise ValueError(f"Cannot sort by {sorted(unknown)}; the report has {self.schema.names}.")
-        return [F.desc_nulls_last(key[1:]) if key.startswith("-") else F.asc_nulls_last(key) for key in keys]
+        return sort_keys(keys)
 
 
 MEASURE_TYPES = dict(session=LONG, people=LONG, seats=LONG, bo=MONEY_SUM)
 STATUS_TYPES = dict.fromkeys(STATUS_COUNTS, LONG)
 
+# What a stored row says of the load that wrote it.
+STAMPS = ("fetch_date", "fetched_at")
+
 _GEO = dict.fromkeys(GEO, TEXT)
 _METRICS = {name: MEASURE_TYPES.get(name, DOUBLE) for name in METRICS}
 _SCREENING = dict(
@@ -62,6 +76,18 @@ _SCREENING = dict(
     seats=LONG,
     bo=MONEY,
 )
+_PULL = dict(pull_date=DATE, account_id=LONG, pulled_at=LOCAL_TIME)
+_COMPARED_SHOW = dict(
+    movie_name=TEXT,
+    show_date=DATE,
+    show_time=TEXT,
+    price=MONEY,
+    sold_count=LONG,
+    hall_name=TEXT,
+    seats=LONG,
+    version=TEXT,
+    pulled_at=LOCAL_TIME,
+)
 _BY_HALL = ("-film_center", "-city", "-cinema", "hall", "session_time", "op_date", "film", "people", "bo")
 
 
@@ -76,11 +102,14 @@ def _by_level(family: str, dates: Sequence[str], **stamps) -> dict[str, Report]:
     }
 
 
-REPORTS = {
+# What users read. Each change is a new version, so readers are never disturbed.
+_PUBLISHED = {
     **_by_level("film_share", ["op_date"], fetch_date=DATE, fetched_at=LOCAL_TIME),
     **_by_level("presale_share", ["fetch_date", "presale_date"], fetched_at=LOCAL_TIME),
     "screening_detail": Report(
-        columns(**_SCREENING, avg_price=DOUBLE, occupancy=DOUBLE, fetch_date=DATE), "op_date", _BY_HALL
+        columns(**_SCREENING, avg_price=DOUBLE, occupancy=DOUBLE, fetch_date=DATE, fetched_at=LOCAL_TIME),
+        "op_date",
+        _BY_HALL,
     ),
     "status_refresh": Report(
         columns(op_date=DATE, pos_cinema=TEXT, film=TEXT, **_GEO, **STATUS_TYPES, fetch_date=DATE), "op_date"
@@ -96,27 +125,11 @@ REPORTS = {
         columns(op_date=DATE, pos_cinema=TEXT, **_GEO, **STATUS_TYPES, fetch_date=DATE), "op_date"
     ),
     "watchlist_off_hours": Report(columns(**_SCREENING, occupancy=TEXT, fetch_date=DATE), "op_date"),
-    "watchlist_alerts": Report(
-        columns(pos_cinema=TEXT, hall=TEXT, session_ts=LOCAL_TIME, film=TEXT, op_date=DATE, cinema=TEXT, city=TEXT),
-        "op_date",
-    ),
     "feature_audit": Report(
         columns(**_SCREENING, occupancy=DOUBLE, film_feature=TEXT, feature_count=INT, fetch_date=DATE), "op_date"
     ),
     "price_comparison": Report(
-        columns(
-            **dict.fromkeys(EDGE_COLUMNS, TEXT),
-            movie_name=TEXT,
-            show_date=DATE,
-            show_time=TEXT,
-            price=MONEY,
-            sold_count=LONG,
-            hall_name=TEXT,
-            seats=LONG,
-            version=TEXT,
-            pulled_at=LOCAL_TIME,
-            fetch_date=DATE,
-        ),
+        columns(**dict.fromkeys(EDGE_COLUMNS, TEXT), **_COMPARED_SHOW, fetch_date=DATE),
         "show_date",
         ("show_date", "show_time"),
     ),
@@ -162,6 +175,52 @@ REPORTS = {
         "fetch_date",
         ("-predict_bo_percent",),
     ),
+    "share_changes": Report(
+        columns(
+            restatement=TEXT,
+            level=TEXT,
+            **_GEO,
+            op_date=DATE,
+            film=TEXT,
+            change=TEXT,
+            **{f"{name}_change": data_type for name, data_type in MEASURE_TYPES.items()},
+        ),
+        "restatement",
+    ),
+    "title_index": Report(columns(op_date=DATE, piece=TEXT, film=TEXT), "op_date"),
+    "closed_days": Report(columns(snapshot_date=DATE, pos_cinema=TEXT, fetched_at=LOCAL_TIME), "snapshot_date"),
+    "refresh_audit": Report(
+        columns(
+            run=INT,
+            report=TEXT,
+            snapshot_date=DATE,
+            fetched_at=LOCAL_TIME,
+            outcome=TEXT,
+            rows_written=LONG,
+            people_written=LONG,
+            bo_written=MONEY_SUM,
+        ),
+        "snapshot_date",
+    ),
+    "price_pulls": Report(
+        columns(**_PULL, lines=LONG, malformed=LONG, wrong_type=LONG, loaded=BOOLEAN, shows=LONG, price_sum=MONEY_SUM),
+        "pull_date",
+    ),
+    "price_shows": Report(
+        StructType([*columns(**_PULL, page_no=INT), *SHOW, *columns(show_ts=LOCAL_TIME)]), "pull_date"
+    ),
+    "quarantined_responses": Report(columns(**_PULL, file_path=TEXT, line=TEXT, reason=TEXT), "pull_date"),
+    "bucketed_shows": Report(columns(compete_cinema_code=TEXT, lane=LONG, **_COMPARED_SHOW), bucketed=LANE_KEY),
+    "bucketed_edges": Report(columns(**dict.fromkeys(EDGE_COLUMNS, TEXT), lane=LONG), bucketed=LANE_KEY),
+}
+
+# Logs, which only grow, and the tables of loads and merges. They are plain folders of Parquet files.
+_IN_PLACE = {
+    "watchlist_alerts": Report(
+        columns(pos_cinema=TEXT, hall=TEXT, session_ts=LOCAL_TIME, film=TEXT, op_date=DATE, cinema=TEXT, city=TEXT),
+        "op_date",
+    ),
+    "late_screenings": Report(SCREENINGS, "snapshot_date"),
     "screening_history": Report(
         columns(
             pos_cinema=TEXT,
@@ -191,33 +250,92 @@ REPORTS = {
     "run_log": Report(columns(run_id=TEXT, job=TEXT, report=TEXT, row_count=LONG)),
 }
 
+REPORTS = _PUBLISHED | _IN_PLACE
+
 
-def report_columns(name: str, without: Sequence[str] = ("fetch_date",)) -> list[str]:
-    """The columns of a report; by default without the date of the load, which only a stored one has."""
-    return [column for column in REPORTS[name].schema.names if column not in without]
+def report_columns(name: str, without: Sequence[str] = ()) -> list[str]:
+    """The columns of a report, less some and less the stamps of the load, which only a stored one has."""
+    return [column for column in REPORTS[name].schema.names if column not in (*STAMPS, *without)]
+
+
+def level_tables(family: str) -> list[str]:
+    """The names of the four tables of a family, from the chain down to the cinemas."""
+    return [f"{family}_{level}" for level in LEVELS]
 
 
 class ReportStore:
-    """A folder with one table for each of ``REPORTS``."""
+    """A folder with one table for each of ``REPORTS``. Each read sees what has been published by then."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, versions: Versions | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.commits = Commits(spark, f"{self.folder}/commits")
+        self._versions = versions or self.commits
 
     def __getitem__(self, name: str) -> Table:
         report = REPORTS[name]
-        return Table(self.spark, f"{self.folder}/{name}", report.schema, report.partition)
+        layout = self.spark, f"{self.folder}/{name}", report.schema, report.partition
+        if name in _IN_PLACE:
+            return Table(*layout)
+        if report.bucketed:
+            return BucketedTable(*layout, name=name, versions=self._versions, key=report.bucketed)
+        return VersionedTable(*layout, name=name, versions=self._versions)
+
+    def __contains__(self, name: str) -> bool:
+        return self[name].exists()
+
+    def snapshot(self, commit: int | None = None) -> Self:
+        """The published tables as they are now, or were at an earlier commit, for as long as it is kept."""
+        holdings = self._versions.holdings() if commit is None else self.commits.holdings(commit)
+        return ReportStore(self.spark, self.folder, Snapshot(holdings))
+
+    @contextmanager
+    def publishing(self, watch: Watch | None = None) -> Iterator[Self]:
+        """A draft of the store. What is written to its published tables appears at once, if the block ends well.
+
+        A draft of a draft becomes part of that one.
+        """
+        draft = Draft(self._versions, watch or self._versions.watch)
+        yield ReportStore(self.spark, self.folder, draft)
+        draft.publish()
+
+    def unused_folders(self, commits_kept: int) -> list[str]:
+        """What older commits name and the latest ones do not, for a retention job to remove.
+
+        The folders of a write that is still running are in no commit, and so are never among these.
+        """
+        if commits_kept < 1:
+            raise ValueError("The latest commit must be kept.")
+        numbers = self.commits.numbers()
+
+        def named_by(some: Sequence[int]) -> set[str]:
+            tables = (table for number in some for table in self.commits.holdings(number).items())
+            return {f"{self.folder}/{name}/{folder}" for name, folders in tables for folder in folders}
+
+        return sorted(named_by(numbers[:-commits_kept]) - named_by(numbers[-commits_kept:]))
+
+    def replace_slices(self, reports: Mapping[str, DataFrame], scope: Column) -> None:
+        """Replace the same slice of several tables, side by side and all at once."""
+        with self.publishing() as draft:
+            writes = [partial(draft[name].replace_slice, rows, scope) for name, rows in reports.items()]
+            run_together(self.spark, writes)
 
     def replace_levels(self, family: str, shares: DataFrame, scope: Column) -> None:
-        """Replace a slice of the four tables of a family from rows of all levels, computed once."""
-        with cached(shares) as rows:
-            writes = [
-                partial(self[f"{family}_{level}"].replace_slice, rows.where(F.col("level") == level), scope)
-                for level in LEVELS
+        """Replace a slice of the four tables of a family at once, from rows of all levels.
+
+        These are computed, and arranged for their files, only once: by the first write, for the other three.
+        """
+        arranged = shares.hint("rebalance", "level", REPORTS[f"{family}_total"].partition)
+        with cached(arranged, at_once=False) as rows, self.publishing() as draft:
+            first, *others = [
+                partial(draft[name].as_arranged().replace_slice, rows.where(F.col("level") == level), scope)
+                for name, level in zip(level_tables(family), LEVELS, strict=True)
             ]
-            run_together(self.spark, writes)
+            first()
+            run_together(self.spark, others)
 
     def read_levels(self, family: str) -> DataFrame:
         """The four tables of a family as one, with their ``level`` and nulls for the finer area columns."""
-        tables = [self[f"{family}_{level}"].read().withColumn("level", F.lit(level)) for level in LEVELS]
+        now = self.snapshot()
+        tables = [now[f"{family}_{level}"].read().withColumn("level", F.lit(level)) for level in LEVELS]
         return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

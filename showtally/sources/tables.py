@@ -1,13 +1,15 @@
 """Parquet tables with a declared schema, and the ways in which jobs change them.
 
 Every change except a plain append can be repeated without harm. A change that spans partitions is not atomic,
-so a table has one writer at a time, and a job that was stopped is simply run again.
+so a table has one writer at a time, and a job that was stopped is simply run again. These tables are changed in
+place, which suits logs and a job's own state; what users read is kept in ``versions`` instead.
 """
 
 import logging
 import secrets
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from showtally.functions.predicates import all_of
-from showtally.sources.folders import list_partitions
+from showtally.sources.folders import is_folder, list_partitions
 
 logger = logging.getLogger(__name__)
 
@@ -28,14 +30,24 @@ class Table:
     path: str
     schema: StructType
     partition: str | None = None
+    rebalances: bool = True
+
+    def as_arranged(self) -> Self:
+        """The same table, for writing rows that already lie together by partition."""
+        return replace(self, rebalances=False)
 
     def read(self) -> DataFrame:
         """The stored rows. A table that was never written is an error, not an empty table."""
         return self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self.schema.names)
 
+    def exists(self) -> bool:
+        """Whether the table was ever written, even without rows."""
+        return is_folder(self.spark, self.path)
+
     def create(self) -> None:
         """Make the table, empty, unless it exists."""
-        self._writer(self.no_rows()).mode("ignore").parquet(self.path)
+        if not self.exists():
+            self._writer(self.no_rows()).mode("ignore").parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
@@ -48,10 +60,11 @@ class Table:
 
         ``among`` narrows the partitions that are searched, if the caller knows where the keys would be.
         """
-        self.create()
-        stored = self.read() if among is None else self.read_slice(among)
-        same_key = all_of(F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in key)
-        self.append(rows.alias("new").join(stored.alias("stored"), same_key, "left_anti"))
+        if self.exists():
+            stored = self.read() if among is None else self.read_slice(among)
+            same_key = all_of(F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in key)
+            rows = rows.alias("new").join(stored.alias("stored"), same_key, "left_anti")
+        self.append(rows)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -84,7 +97,10 @@ class Table:
 
     def folders(self, scope: Column) -> list[str]:
         """The existing partitions in ``scope``. Only the table's own folder is listed, which has an entry per value."""
-        partitions = list_partitions(self.spark, self.path, self.partition)
+        return self._in_scope(list_partitions(self.spark, self.path, self.partition), scope)
+
+    def _in_scope(self, partitions: Mapping[str, str | None], scope: Column) -> list[str]:
+        """Those of the folders whose value is in ``scope``. The optimizer works this out without running a job."""
         if not partitions:
             return []
         listed = pa.table({"folder": list(partitions), "value": pa.array(partitions.values(), pa.string())})
@@ -117,7 +133,7 @@ class Table:
         declared = rows.selectExpr(
             *[f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
         )
-        return declared.hint("rebalance", self.partition) if self.partition else declared
+        return declared.hint("rebalance", self.partition) if self.partition and self.rebalances else declared
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.partitionBy(self.partition) if self.partition else rows.write

@@ -2,11 +2,13 @@
 
 An export may land in pieces, and after its successor. Each batch therefore first adds its exports to the list
 of those seen. Rows that the list shows to be superseded can never count again and are dropped; the others are
-kept in a ledger, by export. Then only the dates are rebuilt whose supplying export has just gained rows.
+kept in a ledger, by export. Then only the dates are rebuilt whose supplying export has just gained rows. Like a batch
+job, a stream first notes these exports in the store, so that no older one can be loaded over them.
 """
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +19,14 @@ from pyspark.sql.types import StructType
 from showtally.dates import DateRange
 from showtally.functions.predicates import any_of
 from showtally.functions.times import MIDNIGHT, day_start
+from showtally.jobs.coverage import JOB as STATUS_JOB
 from showtally.jobs.coverage import load_status
+from showtally.jobs.ordering import note_export
+from showtally.jobs.presale import JOB as PRESALE_JOB
 from showtally.jobs.presale import OBSERVATION, tracked_pairs
+from showtally.jobs.shares import JOB as SHARE_JOB
 from showtally.jobs.shares import SUPPLIED_DATE
+from showtally.jobs.watchlist import JOB as WATCHLIST_JOB
 from showtally.jobs.watchlist import replace_watchlist
 from showtally.operators import coverage, shares
 from showtally.operators.arrivals import LOG_KEY, log_entries
@@ -58,9 +65,10 @@ class _Batch(NamedTuple):
 
 
 def _follow_exports(
-    stream: Stream, update: Callable[[_Batch], None], unused: Sequence[str] = _UNUSED
+    stream: Stream, update: Callable[[_Batch], None], jobs: Sequence[str] = (), unused: Sequence[str] = _UNUSED
 ) -> StreamingQuery:
-    """Call ``update`` with each batch."""
+    """Call ``update`` with each batch. ``jobs`` are the batch jobs that write the same tables."""
+    store = ReportStore(stream.spark, stream.target)
     exports = stream.carried("exports", columns(**_EXPORT, landed_at=LOCAL_TIME, row_count=LONG, last_batch=LONG))
     merged = [F.max("landed_at").alias("landed_at"), F.sum("row_count").alias("row_count")]
 
@@ -72,7 +80,10 @@ def _follow_exports(
         seen = exports.update(batch_id, add_arrivals)
         latest = {day.final for day in Feed(seen.where(F.col("last_batch") == batch_id)).days}
         feed = Feed(seen).with_rows(rows)
-        update(_Batch(batch_id, feed, [day for day in feed.days if day.final in latest], seen))
+        changed = [day for day in feed.days if day.final in latest]
+        for job, day in product(jobs, changed):
+            note_export(store, job, day.final)
+        update(_Batch(batch_id, feed, changed, seen))
 
     return stream.start(stream.read("screenings").drop(*unused), on_batch)
 
@@ -99,7 +110,7 @@ def follow_shares(stream: Stream) -> StreamingQuery:
         entries = log_entries(batch.exports, row_count=F.sum("row_count"))
         store["refresh_log"].append_missing(entries, [*LOG_KEY, "row_count"])
 
-    return _follow_exports(stream, update)
+    return _follow_exports(stream, update, [SHARE_JOB])
 
 
 def follow_presale(stream: Stream) -> StreamingQuery:
@@ -119,7 +130,7 @@ def follow_presale(stream: Stream) -> StreamingQuery:
         rebuilt = shares.shares_at_all_levels(sums, inputs.venues, OBSERVATION)
         store.replace_levels("presale_share", rebuilt, F.col("fetch_date").isin(days))
 
-    return _follow_exports(stream, update)
+    return _follow_exports(stream, update, [PRESALE_JOB])
 
 
 def follow_status(stream: Stream) -> StreamingQuery:
@@ -143,7 +154,8 @@ def follow_reports(stream: Stream) -> StreamingQuery:
     """Keep the screening detail, status counts, unscheduled films and both watchlist tables as the batch jobs do."""
     unused = ("film_feature", "is_latest")
     ledger = stream.ledger("screenings", StructType([field for field in SCREENINGS if field.name not in unused]))
-    detail = ReportStore(stream.spark, stream.target)["screening_detail"]
+    store = ReportStore(stream.spark, stream.target)
+    detail = store["screening_detail"]
     # What an export can still supply, by calendar date or by business date.
     start, until = F.col("session_ts"), day_start(F.col("next_date"))
     supplied = (start >= day_start(F.col("snapshot_date"), MIDNIGHT)) & (until.isNull() | (start < until))
@@ -162,10 +174,10 @@ def follow_reports(stream: Stream) -> StreamingQuery:
         by_calendar = with_fetch_date(stored.current_view(start_hour=MIDNIGHT))
         writes = [
             partial(detail.replace_slice, shares.screening_detail(current, inputs.venues, inputs.aliases), scope),
-            partial(replace_watchlist, by_calendar, scope, inputs, stream.target),
+            partial(replace_watchlist, by_calendar, scope, inputs, store),
         ]
         if batch.adds_to_newest:
             writes.append(partial(load_status, stored.newest_export(), batch.changed[-1].final, inputs, stream.target))
         run_together(stream.spark, writes)
 
-    return _follow_exports(stream, update, unused)
+    return _follow_exports(stream, update, [SHARE_JOB, STATUS_JOB, WATCHLIST_JOB], unused)

@@ -14,7 +14,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from showtally.plans.statements import statement_of, with_definitions
@@ -22,6 +22,7 @@ from showtally.schemas import RAW_TABLES
 from showtally.sources.inputs import Inputs
 from showtally.sources.store import ReportStore
 from showtally.sources.tables import Table
+from showtally.sources.versions import VersionedTable
 
 _ids = count(1)
 
@@ -130,17 +131,52 @@ class Stopped(Exception):
 @contextmanager
 def stop_at(method: str, report: str):
     """Stop any job at the moment when it would call that method of that report's table."""
-    original = getattr(Table, method)
 
-    def stop_or_go_on(table: Table, *arguments):
-        if table.path.endswith(f"/{report}"):
-            raise Stopped
-        return original(table, *arguments)
+    def guarded(kind: type[Table]):
+        original = getattr(kind, method)
 
-    with patch.object(Table, method, stop_or_go_on):
+        def stop_or_go_on(table: Table, *arguments):
+            if table.path.endswith(f"/{report}"):
+                raise Stopped
+            return original(table, *arguments)
+
+        return patch.object(kind, method, stop_or_go_on)
+
+    with guarded(Table), guarded(VersionedTable):
         yield
 
 
+def report_rows(table: Table, names: str, *records: tuple) -> DataFrame:
+    """Rows for a report that have values in the named columns and nulls in all others."""
+    named = [dict(zip(names.split(), record, strict=True)) for record in records]
+    return table.spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(table.schema)), table.schema)
+
+
+def stored_files(table: Table) -> set[str]:
+    """The files that a reader of the table would read now; there must be some."""
+    files = set(table.read().inputFiles())
+    assert files
+    return files
+
+
+@contextmanager
+def paths_opened(home: str):
+    """A list that afterwards has every path under ``home`` whose files Spark was asked to list."""
+    opened = []
+    with patch.object(DataFrameReader, "parquet", autospec=True, side_effect=DataFrameReader.parquet) as reads:
+        yield opened
+    opened += [path for call in reads.call_args_list for path in call.args[1:] if path.startswith(home)]
+
+
+@contextmanager
+def jobs_run(spark: SparkSession):
+    """A list that afterwards has the number of every Spark job that was started meanwhile."""
+    scheduler, jobs = spark.sparkContext._jsc.sc().dagScheduler(), []
+    first = scheduler.numTotalJobs()
+    yield jobs
+    jobs += range(first, scheduler.numTotalJobs())
+
+
 def to_pandas(frame: DataFrame) -> pd.DataFrame:
     return frame.toArrow().to_pandas()
 

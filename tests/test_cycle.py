@@ -12,22 +12,23 @@ from showtally.plans.catalog import all_queries
 from showtally.plans.shares.queries import daily_cycle
 from showtally.plans.statements import statement_of
 from showtally.sources.store import ReportStore
-from tests.support import Stopped, assert_same_table, rows, sql_result, stop_at
+from tests.support import Stopped, assert_same_table, rows, sql_result, stop_at, stored_files
 
 
 def test_a_cycle_resumes_where_it_stopped_and_stores_every_report_as_stated(spark, messy, tmp_path):
     target = str(tmp_path)
     assert run_cycle(spark, messy.folder, target, stop_after="box_office").count() == 5
-    finished_files = set(tmp_path.glob("film_share_*/*/*.parquet"))
+    finished_files = set(tmp_path.glob("film_share_*/**/*.parquet"))
 
     with stop_at("overwrite", "unscheduled_films"), pytest.raises(Stopped):
         run_cycle(spark, messy.folder, target)
     assert not (tmp_path / "top_film_gaps").exists()
-    half_written_files = set(tmp_path.glob("status_refresh/*/*.parquet"))
+    half_written_files = set(tmp_path.glob("status_refresh/**/*.parquet"))
 
     counts = rows(daily_cycle(spark, messy.folder, target))
-    assert set(tmp_path.glob("film_share_*/*/*.parquet")) == finished_files
-    assert half_written_files and not any(path.exists() for path in half_written_files)
+    assert set(tmp_path.glob("film_share_*/**/*.parquet")) == finished_files != set()
+    published = {Path(file).name for file in stored_files(ReportStore(spark, target)["status_refresh"])}
+    assert half_written_files and not any(path.name in published for path in half_written_files)
     assert len(counts) == len(dict(counts)) == 15
     for report, row_count in [*counts, ("watchlist_counts", None)]:
         expected = sql_result(statement_of(all_queries()[report]), messy.folder)

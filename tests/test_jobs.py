@@ -6,10 +6,9 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from showtally.errors import InputError, MissingExportError
+from showtally.errors import InputError, MissingExportError, MissingTableError
 from showtally.jobs import history, replica
 from showtally.jobs.audits import refresh_feature_audit
 from showtally.jobs.coverage import GAP_EXPORT_FOLDER, GAP_LABELS, refresh_status, report_top_film_gaps
@@ -22,7 +21,7 @@ from showtally.operators.shares import METRICS
 from showtally.operators.venues import GEO, LEVELS
 from showtally.plans.shares.queries import film_share_levels
 from showtally.sources.store import ReportStore
-from tests.support import Stopped, at, day, export, page, rival, rows, screening, show, stop_at, venue
+from tests.support import Stopped, at, day, export, page, report_rows, rival, rows, screening, show, stop_at, venue
 
 SHARE_TABLES = [*(f"film_share_{level}" for level in LEVELS), "screening_detail"]
 
@@ -80,8 +79,7 @@ def test_closing_a_day_touches_no_other(chain):
 
 def test_a_rebuild_keeps_the_dates_from_before_the_feed(chain):
     detail = chain.store["screening_detail"]
-    stored = pa.table({"op_date": [day(-100), day(3)], "film": ["Backfilled", "Stale"]})
-    chain.spark.createDataFrame(stored).write.partitionBy("op_date").parquet(detail.path)
+    detail.overwrite(report_rows(detail, "op_date film", (day(-100), "Backfilled"), (day(3), "Stale")))
     rebuild_detail(chain.inputs, chain.target)
     assert rows(detail.read(), "film") == [("Backfilled",), ("Next",), ("Next",), ("Night",)]
 
@@ -192,16 +190,18 @@ def test_the_replica_drops_what_the_source_lacks_and_takes_no_ids(spark, tmp_pat
 
     def store(into: ReportStore, film: str, days: list[int]) -> None:
         shares = spark.createDataFrame(pa.table({"op_date": [day(number) for number in days], "id": days}))
-        shares.withColumn("film", F.lit(film)).write.partitionBy("op_date").parquet(into[replica.SHARES].path)
+        version = f"{into[replica.SHARES].path}/write=by_hand"
+        shares.withColumn("film", F.lit(film)).write.partitionBy("op_date").parquet(version)
+        into.commits.change({}, {replica.SHARES: [f"write=by_hand/op_date={day(number)}" for number in days]})
 
     store(copy, "old", [1, 2, 3])
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(MissingTableError):
         replica.close_replica_day(spark, source.folder, copy.folder, day(1))
     store(source, "new", [1, 2])
     source[replica.PRESALE].create()
     replica.refresh_replica(spark, source.folder, copy.folder, day(2))
     assert rows(copy[replica.SHARES].read(), "op_date", "film") == [(day(1), "old"), (day(2), "new")]
-    assert "id" not in spark.read.parquet(f"{copy[replica.SHARES].path}/op_date={day(2)}").columns
+    assert "id" not in spark.read.parquet(*copy[replica.SHARES].folders(F.col("op_date") == day(2))).columns
 
 
 def test_a_state_that_returns_starts_a_new_run_and_a_stopped_merge_does_no_harm(chain):

@@ -8,14 +8,18 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from showtally.jobs.coverage import refresh_status
+from showtally.jobs.presale import refresh_presale
 from showtally.jobs.refresh_log import read_refresh_log
+from showtally.jobs.shares import refresh_shares
+from showtally.jobs.watchlist import refresh_watchlist
 from showtally.operators.tuning import BROADCAST_SETTING
 from showtally.operators.venues import LEVELS
 from showtally.plans.catalog import all_queries
 from showtally.plans.statements import statement_of
 from showtally.plans.streams import queries as streams
 from showtally.sources.store import ReportStore
-from showtally.sources.tables import Table
+from showtally.sources.versions import VersionedTable
 from showtally.streaming import monitors
 from showtally.streaming.runner import Stream
 from tests.messy import messy_tables
@@ -38,6 +42,9 @@ from tests.support import (
 
 STREAMS = {name: query for name, query in all_queries().items() if query.__module__ == streams.__name__}
 
+# The day close needs its rows in the order of landing, and is interrupted in tests of its own.
+del STREAMS["stream_day_close"]
+
 
 def three_deliveries(records: list[dict], unit: str) -> list[list[dict]]:
     """Most exports or pulls land in one delivery, in no particular order, and a few of their rows in any."""
@@ -96,9 +103,9 @@ def test_a_late_older_export_rewrites_nothing_and_an_empty_newer_one_clears_its_
     final = export(1, "05:30", *[screening(film="Final", start=at(number, "20:00")) for number in (1, 2)])
     assert follow(*final) == [(day(1), "Final"), (day(2), "Final")]
 
-    files = set(Path(chain.target).glob("film_share_*/*/*.parquet"))
+    files = set(Path(chain.target).glob("film_share_*/**/*.parquet"))
     follow(*export(1, "12:00", screening(film="Noon", start=at(1, "20:00"))))
-    assert set(Path(chain.target).glob("film_share_*/*/*.parquet")) == files
+    assert set(Path(chain.target).glob("film_share_*/**/*.parquet")) == files != set()
 
     follow(final[0], *export(2, "09:00", screening(start=at(2, "20:00"), status="cancelled")))
     assert rows(chain.store.read_levels("film_share"), "op_date", "session") == [(day(1), 2)] * len(LEVELS)
@@ -117,15 +124,15 @@ def test_pages_wait_for_the_first_response_of_their_pull(chain):
 
 
 def test_a_board_left_half_written_is_repaired_without_losing_earlier_shows(chain):
-    def lose_the_dates_and_stop(board: Table, _rows, scope) -> None:
+    def lose_the_dates_and_stop(board: VersionedTable, _rows, scope) -> None:
         replace_slice(board, board.read().limit(0), scope)
         raise Stopped
 
-    replace_slice = Table.replace_slice
+    replace_slice = VersionedTable.replace_slice
     chain.land(price_pages=[page(at(1, "08:00"), 0, [show(code, at(2, "20:00")) for code in ("C1", "C2")])])
     chain.run(streams.stream_price_board, target=chain.target)
     chain.land(price_pages=[page(at(1, "09:00"), 0, [show("C1", at(2, "20:00"), price=35)])])
-    with patch.object(Table, "replace_slice", lose_the_dates_and_stop), pytest.raises(StreamingQueryException):
+    with patch.object(VersionedTable, "replace_slice", lose_the_dates_and_stop), pytest.raises(StreamingQueryException):
         chain.run(streams.stream_price_board, target=chain.target)
     assert chain.store["price_board"].read().isEmpty()
 
@@ -166,3 +173,32 @@ def test_an_export_after_a_long_silence_uncovers_the_far_dates_of_the_one_before
     chain.land(screenings=export(30, "12:00", screening(start=at(31, "20:00"))))
     chain.run(streams.stream_report_refresh, target=chain.target)
     assert rows(chain.store["screening_detail"].read(), "op_date") == [(day(22),), (day(23),), (day(31),)]
+
+
+@pytest.mark.parametrize(
+    ("stream", "jobs"),
+    [
+        (streams.stream_share_refresh, {refresh_shares: "film_share_total"}),
+        (streams.stream_presale_history, {refresh_presale: "presale_share_total"}),
+        (
+            streams.stream_report_refresh,
+            {
+                refresh_shares: "screening_detail",
+                refresh_status: "status_refresh",
+                refresh_watchlist: "watchlist_off_hours",
+            },
+        ),
+    ],
+)
+def test_an_older_export_replaces_what_a_stream_loaded_only_by_force(chain, stream, jobs):
+    older, newer = (screening(film=film, start=at(1, "23:30")) for film in ("Older", "Newer"))
+    inputs = chain.land(
+        screenings=export(1, "09:00", older) + export(1, "15:00", newer),
+        watchlist=[{"film": "Older"}, {"film": "Newer"}],
+        presale_calendar=[dict(fetch_date=day(1), presale_date=day(1))],
+    ).inputs
+    chain.run(stream, target=chain.target)
+    for job, report in jobs.items():
+        for force, film in ((False, "Newer"), (True, "Older")):
+            job(inputs.feed.first_export(day(1)), inputs, chain.target, force=force)
+            assert rows(chain.store[report].read(), "film") == [(film,)]
