@@ -10,15 +10,17 @@ from showtally.dates import ALL_DATES, DateRange
 from showtally.functions.predicates import equal_to
 from showtally.operators import serving
 from showtally.operators.arrivals import last_load
+from showtally.operators.cursors import Cursor, Page, page_after
 from showtally.operators.forecasts import forecast_lookup
 from showtally.operators.paging import PAGE_SIZE, paginate
 from showtally.operators.presale import presale_trend
 from showtally.operators.prices import search_prices
 from showtally.operators.serving import Area
+from showtally.operators.title_index import search_index
 from showtally.operators.venues import LEVELS, list_child_areas
 from showtally.sources.inputs import Inputs
 from showtally.sources.report_files import export_csv
-from showtally.sources.store import REPORTS, ReportStore
+from showtally.sources.store import REPORTS, STAMPS, ReportStore
 
 # The columns that can say for which date a report's screenings are; a report has one of them.
 _SHOW_DATES = ("op_date", "presale_date", "show_date", "predict_date")
@@ -35,11 +37,15 @@ class Request:
 
 
 class ReportReader:
-    """Answers one user's requests. Their visibility applies first, so counts and lists reveal nothing else."""
+    """Answers one user's requests. Their visibility applies first, so counts and lists reveal nothing else.
 
-    def __init__(self, inputs: Inputs, target: str, username: str):
+    A reader sees all reports as they were published when it was opened, or at an earlier ``commit``, whatever is
+    refreshed meanwhile. Open a new one to see newer figures.
+    """
+
+    def __init__(self, inputs: Inputs, target: str, username: str, commit: int | None = None):
         self._inputs = inputs
-        self._store = ReportStore(inputs.spark, target)
+        self._store = ReportStore(inputs.spark, target).snapshot(commit)
         self._grant = serving.grant_of(inputs["user_grants"], username)
 
     def _visible(self, rows: DataFrame) -> DataFrame:
@@ -53,10 +59,11 @@ class ReportReader:
         return self.rows(Request("price_comparison", DateRange.single(show_date))).where(equal_to(own_code=cinema_code))
 
     def rows(self, request: Request) -> DataFrame:
-        """All visible rows that match."""
-        visible = self._visible(self._store[request.report].read())
-        show_date = next((name for name in _SHOW_DATES if name in visible.columns), "snapshot_date")
-        return serving.filter_report(visible, request.dates, request.area, request.film, show_date)
+        """All visible rows that match. Of a report that is kept by show date, no other date's files are listed."""
+        table = self._store[request.report]
+        show_date = next((name for name in _SHOW_DATES if name in table.schema.names), "snapshot_date")
+        stored = table.read_slice(request.dates.contains(show_date)) if show_date == table.partition else table.read()
+        return serving.filter_report(self._visible(stored), request.dates, request.area, request.film, show_date)
 
     def page(
         self,
@@ -73,6 +80,18 @@ class ReportReader:
         cut = serving.page_with_totals if totals_row else paginate
         return cut(self.rows(request), REPORTS[request.report].sort_keys(order), page, size)
 
+    def page_after(
+        self, request: Request, cursor: Cursor | None = None, size: int = PAGE_SIZE, order: Sequence[str] | None = None
+    ) -> Page:
+        """The rows that follow a cursor, or the first ones, and the next cursor. A deep page costs no more.
+
+        A cursor stays good for any later reader, so a client can go on where it was after a refresh. The stamps of
+        the load are therefore left out: they change with every refresh, and would make each row a new one.
+        """
+        report = REPORTS[request.report]
+        rows = self.rows(request).drop(*(name for name in STAMPS if name != report.partition))
+        return page_after(rows, report.order if order is None else order, cursor, size)
+
     def export(self, request: Request, folder: str, labels: Mapping[str, str] | None = None) -> None:
         """Write all matches to a new folder as sorted CSV, under the given display headers or the column names."""
         rows = self.rows(request)
@@ -88,6 +107,10 @@ class ReportReader:
         """The films among the matches whose title contains the keyword."""
         return serving.search_films(self.rows(request), [keyword]).select("film")
 
+    def find_titles(self, dates: DateRange, keyword: str) -> DataFrame:
+        """Each date's films in the whole chain whose title contains the keyword, from the title index alone."""
+        return search_index(self._visible(self._store["title_index"].read_slice(dates.contains("op_date"))), keyword)
+
     def child_areas(self, area: Area) -> DataFrame:
         """The cities of a centre, or the operating cinemas of a city."""
         return list_child_areas(self._visible(self._inputs.venues), area.level, area.name).select("child")
