@@ -1,33 +1,86 @@
-"""Copying the fresh slices of the cinema-level tables to a second store, such as one that serves users."""
+"""Keeping a second copy of the cinema-level tables, such as one that serves users, equal to their source.
 
+Source and replica are each a folder or a relational database. Only the reports' declared columns are copied, so a
+store's own surrogate ids stay behind. A run changes the replica all at once or not at all.
+"""
+
+import logging
+from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import partial
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from showtally.dates import DateRange, Dates, DateSet
+from showtally.errors import LoadError
+from showtally.operators.differences import checksums, unmatched_rows
+from showtally.schemas import BOOLEAN, DATE, LONG, TEXT, columns
+from showtally.sources.database import Slice
+from showtally.sources.sites import Location, Site, open_site
+from showtally.sources.store import REPORTS
 
-from showtally.dates import DateRange
-from showtally.session import run_together
-from showtally.sources.store import ReportStore
+logger = logging.getLogger(__name__)
 
 SHARES = "film_share_cinema"
 PRESALE = "presale_share_cinema"
 
+FINDINGS = columns(report=TEXT, slice_date=DATE, missing_rows=LONG, surplus_rows=LONG, repaired=BOOLEAN)
 
-def replicate_slice(spark: SparkSession, source: str, replica: str, report: str, dates: DateRange) -> None:
-    """Make some dates of a report in the replica equal to the source's, also where the source has no rows.
 
-    Only the report's declared columns are copied, so a store's own surrogate ids stay behind.
-    """
-    original = ReportStore(spark, source)[report]
-    ReportStore(spark, replica)[report].replace_slice(original.read(), dates.contains(original.partition))
+def replicate_slices(spark: SparkSession, source: Location, replica: Location, dates: Mapping[str, Dates]) -> None:
+    """Make some dates of each report in the replica equal to the source's, also where the source has no rows."""
+    _copy(open_site(spark, source, frozen=True), open_site(spark, replica), dates)
 
 
-def refresh_replica(spark: SparkSession, source: str, replica: str, day: date) -> None:
+def refresh_replica(spark: SparkSession, source: Location, replica: Location, day: date) -> None:
     """Copy the shares from ``day`` on, and the advance sales observed on it."""
-    copy = partial(replicate_slice, spark, source, replica)
-    run_together(spark, [partial(copy, SHARES, DateRange(day)), partial(copy, PRESALE, DateRange.single(day))])
+    replicate_slices(spark, source, replica, {SHARES: DateRange(day), PRESALE: DateRange.single(day)})
 
 
-def close_replica_day(spark: SparkSession, source: str, replica: str, day: date) -> None:
+def close_replica_day(spark: SparkSession, source: Location, replica: Location, day: date) -> None:
     """Copy the shares of a day that has been closed."""
-    replicate_slice(spark, source, replica, SHARES, DateRange.single(day))
+    replicate_slices(spark, source, replica, {SHARES: DateRange.single(day)})
+
+
+def repair_replica(
+    spark: SparkSession, source: Location, replica: Location, reports: Sequence[str] = (SHARES, PRESALE)
+) -> DataFrame:
+    """Compare every date of some reports, copy again those that differ, and return the ``FINDINGS`` for each date.
+
+    Both sides are scanned once for a checksum per date. Only the dates whose checksums differ are compared row by
+    row and rewritten; one that the source lacks is removed. They are then summed again, and ``LoadError`` is raised
+    if the replica did not store them faithfully. A report that the replica lacks is copied whole.
+    """
+    original, copy = open_site(spark, source, frozen=True), open_site(spark, replica)
+    findings, expected, damaged = [], {}, {}
+    for report in reports:
+        stored = copy.has(report)
+        expected[report] = _checksums(original.read(report), report)
+        found = _checksums(copy.read(report), report) if stored else {}
+        differing, counts = DateSet(day for day, _ in expected[report].items() ^ found.items()), {}
+        if differing:
+            logger.info("%d dates of %s differ from the source.", len(differing), report)
+            damaged[report], wanted = differing, original.read(report, differing)
+            held = copy.read(report, differing) if stored else wanted.limit(0)
+            counts = {day: rest for day, *rest in unmatched_rows(wanted, held, REPORTS[report].partition).collect()}
+        findings += [(report, day, *counts.get(day, (0, 0)), day in differing) for day in expected[report] | found]
+
+    _copy(original, copy, damaged)
+    for report, dates in damaged.items():
+        copied = _checksums(copy.read(report, dates), report)
+        if unfaithful := [str(day) for day in dates if copied.get(day) != expected[report].get(day)]:
+            raise LoadError(f"{report} still differs from the source on {sorted(unfaithful)}.")
+    records = [dict(zip(FINDINGS.names, finding, strict=True)) for finding in findings]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(FINDINGS)), FINDINGS)
+
+
+def _checksums(rows: DataFrame, report: str) -> dict[date | None, str]:
+    """One short text per date, however many cinemas there are."""
+    return dict(checksums(rows, REPORTS[report].partition).collect())
+
+
+def _copy(original: Site, copy: Site, dates: Mapping[str, Dates]) -> None:
+    slices = [Slice(name, original.read(name, own), REPORTS[name].partition, own) for name, own in dates.items()]
+    if slices:
+        copy.replace(slices)

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from showtally.dates import DateRange
+from showtally.dates import DateRange, Dates
 from showtally.errors import LoadError
 from showtally.scratch import cached
 
@@ -26,7 +26,7 @@ class Slice(NamedTuple):
     table: str
     rows: DataFrame
     column: str
-    dates: DateRange
+    dates: Dates
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ class Database:
         """A small table, such as a hand-kept list. The database does the filtering and projecting."""
         return self.spark.read.format("jdbc").options(**self._options(table)).load()
 
-    def read_dates(self, table: str, column: str, dates: DateRange) -> DataFrame:
+    def read_dates(self, table: str, column: str, dates: Dates) -> DataFrame:
         """The rows of some dates, fetched in parallel by date."""
         options, first, last = self._options(table), dates.first, dates.last
         if not (first and last):
@@ -87,10 +87,9 @@ class Database:
         for table, rows, column, dates in slices:
             self.overwrite(rows.where(dates.contains(column)), f"{table}_staged")
             self._write(rows.limit(0), table, "ignore")
-            names, day = ", ".join(map(self._quote, rows.columns)), self._quote(column)
-            bounds = [f"{day} {sign} {{d '{end}'}}" for sign, end in ((">=", dates.first), ("<=", dates.last)) if end]
+            names = ", ".join(map(self._quote, rows.columns))
             statements += [
-                f"DELETE FROM {table} WHERE {' AND '.join(bounds) or '1 = 1'}",
+                f"DELETE FROM {table} WHERE {_condition(self._quote(column), dates)}",
                 f"INSERT INTO {table} ({names}) SELECT {names} FROM {table}_staged",
             ]
         with self._transaction() as connection:
@@ -134,10 +133,21 @@ class Database:
 
     def _options(self, table: str) -> dict[str, object]:
         batching = {"batchsize": 10_000, "fetchsize": 10_000}
-        return {"url": self.url, "dbtable": table, "numPartitions": self.connections, **batching, **self.properties}
+        place = {"url": self.url, "dbtable": table, "numPartitions": self.connections}
+        return {**place, **batching, "preferTimestampNTZ": True, **self.properties}
 
     def _write(self, rows: DataFrame, table: str, mode: str, column_types: str | None = None) -> None:
         writer = rows.write.format("jdbc").options(**self._options(table), truncate=True)
         if column_types:
             writer = writer.option("createTableColumnTypes", column_types)
         writer.mode(mode).save()
+
+
+def _condition(column: str, dates: Dates) -> str:
+    """SQL that is true where the column has one of the dates."""
+    if isinstance(dates, DateRange):
+        bounds = [f"{column} {sign} {{d '{end}'}}" for sign, end in ((">=", dates.first), ("<=", dates.last)) if end]
+        return " AND ".join(bounds) or "1 = 1"
+    days = ", ".join(f"{{d '{day}'}}" for day in sorted(dates - {None}))
+    listed = f"{column} IN ({days})" if days else "1 = 0"
+    return f"{listed} OR {column} IS NULL" if None in dates else listed
