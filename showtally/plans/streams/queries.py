@@ -4,6 +4,7 @@ Calling one again with the same ``target`` resumes from its checkpoint and takes
 """
 
 from collections.abc import Callable
+from datetime import timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,16 +16,16 @@ from showtally.operators.screenings import MEASURES, STATUS_COLUMNS, money_total
 from showtally.operators.venues import GEO, LEVELS
 from showtally.plans.replay import store_at
 from showtally.sources.store import ReportStore
-from showtally.streaming import monitors, prices, snapshots
+from showtally.streaming import day_close, monitors, prices, snapshots
 from showtally.streaming.runner import Stream
 
 
 def _catch_up(
-    job: Callable[[Stream], StreamingQuery], spark: SparkSession, data_dir: str, target: str | None
+    job: Callable[..., StreamingQuery], spark: SparkSession, data_dir: str, target: str | None, **options
 ) -> Stream:
     folder = store_at(spark, target).folder
     stream = Stream(spark, data_dir, folder, f"{folder}/checkpoints/{job.__name__}")
-    job(stream).awaitTermination()
+    job(stream, **options).awaitTermination()
     return stream
 
 
@@ -69,6 +70,26 @@ def stream_report_refresh(spark: SparkSession, data_dir: str, target: str | None
     return grouped.agg(F.count("*").alias("row_count"), *sums, money_total("bo").alias("bo"))
 
 
+def stream_day_close(
+    spark: SparkSession, data_dir: str, target: str | None = None, deadline: timedelta = day_close.DEADLINE
+) -> DataFrame:
+    """For each closed day and feed cinema, the closing export, the screenings stored and the rows that came late."""
+    stream = _catch_up(day_close.follow_day_close, spark, data_dir, target, deadline=deadline)
+    closed, key = _stored(stream, "closed_days"), ["snapshot_date", "pos_cinema"]
+    exports = closed.select("snapshot_date", "fetched_at").distinct()
+    detail = _stored(stream, "screening_detail").withColumnRenamed("op_date", "snapshot_date")
+    parts = [
+        closed.select(*key),
+        detail.join(exports, "snapshot_date", "left_semi").select(*key, F.lit(1).alias("session"), "people", "bo"),
+        _stored(stream, "late_screenings").select(*key, F.lit(1).alias("late_rows")),
+    ]
+    figures = [total("session"), total("people"), money_total("bo"), total("late_rows")]
+    names = ["session", "people", "bo", "late_rows"]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    summed = stacked.groupBy(*key).agg(*figures).toDF(*key, *names)
+    return summed.join(exports, "snapshot_date", "left").select(*key, "fetched_at", *names)
+
+
 def stream_business_day_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The running totals of each export, city and business day."""
     return _stored(_catch_up(monitors.follow_day_totals, spark, data_dir, target), "business_day_totals")

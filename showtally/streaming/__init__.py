@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep reports current while files land.
 
 Their results do not depend on the order in which rows arrive, on how rows fall into batches or on restarts.
-None uses a watermark: starting times run weeks ahead of the clock, so today's rows would look late.
+Starting times run weeks ahead of the clock and cannot serve as a watermark. Only the day close has one, on the time
+of landing, and it alone needs its files in that order.
 """
