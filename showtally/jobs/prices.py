@@ -7,15 +7,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showtally.functions.times import calendar_date
+from showtally.jobs.price_responses import load_price_responses, shows_in_use
+from showtally.operators import lanes
 from showtally.operators.competitors import competitor_map
-from showtally.operators.price_feed import listed_shows, opens_good_pull
-from showtally.operators.prices import price_comparison
+from showtally.operators.price_feed import in_horizon, last_pull_date, opens_good_pull, pulls_in_use, shows_of
+from showtally.operators.prices import as_compared, price_comparison
 from showtally.schemas import PRICE_PAGES, require_columns
+from showtally.scratch import cached
 from showtally.sources.inputs import Inputs
 from showtally.sources.store import ReportStore
 
 logger = logging.getLogger(__name__)
 
+_LISTS = ("venues", "competitors", "venue_groups")
+
 
 def refresh_prices(pages: DataFrame, inputs: Inputs, target: str, load_date: date | None = None) -> bool:
     """Overwrite the comparison from the pages, and tell whether that was done.
@@ -23,15 +28,71 @@ def refresh_prices(pages: DataFrame, inputs: Inputs, target: str, load_date: dat
     Rows are stamped with ``load_date``, by default the day of the newest pull. If the feed refused every pull, the
     stored prices and their dates stay: old ones are of more use than none.
     """
+    shows, any_good, last_pulled = _in_use(pages)
+    return _compare(shows if any_good else None, load_date or last_pulled, inputs.check(*_LISTS), target)
+
+
+def refresh_landed_prices(landing: str, inputs: Inputs, target: str, load_date: date | None = None) -> bool:
+    """Load landed responses, setting damaged ones aside, and do as ``refresh_prices`` does with the pulls in use."""
+    load_price_responses(inputs.check(*_LISTS).spark, landing, target)
+    store = ReportStore(inputs.spark, target).snapshot()
+    pulls = store["price_pulls"].read()
+    shows = None if pulls.where("loaded").isEmpty() else shows_in_use(store)
+    return _compare(shows, load_date or last_pull_date(pulls), inputs, target)
+
+
+def bucket_shows(
+    pages: DataFrame, inputs: Inputs, target: str, buckets: int | None = None, rows_per_lane: int = lanes.ROWS_PER_LANE
+) -> bool:
+    """Store the listed shows and the edges in matching buckets, unless no pull is good, and tell whether so.
+
+    The stored comparison repeats a rival's shows for every cinema that watches it. These two tables hold each show
+    once, and ``read_bucketed_comparison`` joins them whenever it is asked, without a shuffle.
+    """
+    pulled, any_good, _ = _in_use(pages)
+    edges, store = _edges(inputs.check(*_LISTS)), ReportStore(inputs.spark, target)
+    if any_good or "bucketed_shows" not in store:
+        with cached(as_compared(in_horizon(pulled))) as shows, store.publishing() as draft:
+            draft["bucketed_shows"].with_buckets(buckets).overwrite(lanes.shows_in_lanes(shows, edges, rows_per_lane))
+            _bucket_edges(edges, draft)
+    return any_good
+
+
+def bucket_edges(inputs: Inputs, target: str) -> None:
+    """Follow a change to the lists of cinemas and competitors. The stored shows are not written again."""
+    with ReportStore(inputs.spark, target).publishing() as draft:
+        _bucket_edges(_edges(inputs.check(*_LISTS)), draft)
+
+
+def read_bucketed_comparison(store: ReportStore) -> DataFrame:
+    """The price comparison, joined bucket by bucket from what ``bucket_shows`` stored."""
+    now = store.snapshot()
+    return lanes.join_lanes(now["bucketed_edges"].read(), now["bucketed_shows"].read())
+
+
+def _in_use(pages: DataFrame) -> tuple[DataFrame, bool, date | None]:
+    """The shows of the pulls in use, whether there are such pulls, and the date of the newest pull of all."""
     require_columns(pages, PRICE_PAGES, "price_pages")
-    inputs.check("venues", "competitors", "venue_groups")
+    good, last_pulled = pages.agg(F.count_if(opens_good_pull()), F.max(calendar_date("pulled_at"))).first()
+    return shows_of(pages, pulls_in_use(pages), at_most=good), good > 0, last_pulled
+
+
+def _edges(inputs: Inputs) -> DataFrame:
+    return competitor_map(inputs.venues, inputs["competitors"], inputs["venue_groups"])
+
+
+def _bucket_edges(edges: DataFrame, store: ReportStore) -> None:
+    shows = store["bucketed_shows"]
+    store["bucketed_edges"].with_buckets(shows.stored_buckets()).overwrite(lanes.edges_in_lanes(edges, shows.read()))
+
+
+def _compare(shows: DataFrame | None, load_date: date | None, inputs: Inputs, target: str) -> bool:
     comparison = ReportStore(inputs.spark, target)["price_comparison"]
-    any_good, last_pulled = pages.agg(F.bool_or(opens_good_pull()), F.max(calendar_date("pulled_at"))).first()
-    if not any_good:
+    if shows is None:
         logger.warning("No pull of the ticket feed succeeded; the price comparison is left as it was.")
         comparison.create()
         return False
-    edges = competitor_map(inputs.venues, inputs["competitors"], inputs["venue_groups"])
-    compared = price_comparison(edges, listed_shows(pages))
-    comparison.overwrite(compared.withColumn("fetch_date", F.lit(load_date or last_pulled)))
+    distinct = as_compared(in_horizon(shows))
+    with cached(_edges(inputs), at_once=False) as edges, cached(distinct, at_once=False) as compared:
+        comparison.overwrite(price_comparison(edges, compared).withColumn("fetch_date", F.lit(load_date)))
     return True

@@ -15,6 +15,9 @@ SUCCESS = 1
 PULL_KEY = ("account_id", "pulled_at")
 SHOW_KEY = ("cinema_code", "hall_name", "movie_id", "show_ts")
 
+# A generous size for the key of a pull.
+_PULL_BYTES = 64
+
 
 def succeeded() -> Column:
     """True for pages that the feed answered with success."""
@@ -51,17 +54,26 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def shows_of(pages: DataFrame, pulls: DataFrame) -> DataFrame:
-    """The shows on the pages of the given pulls. Other pages are dropped before they are unpacked."""
-    return flatten_pages(pages.join(broadcast_if_small(pulls), list(PULL_KEY), "left_semi"))
+def shows_of(pages: DataFrame, pulls: DataFrame, at_most: int | None = None) -> DataFrame:
+    """The shows on the pages of the given pulls. Other pages are dropped before they are unpacked.
+
+    If the caller knows that there are ``at_most`` so many pulls, they are not computed once more to be measured.
+    """
+    wanted = broadcast_if_small(pulls, at_most and at_most * _PULL_BYTES)
+    return flatten_pages(pages.join(wanted, list(PULL_KEY), "left_semi"))
 
 
 def listed_shows(pages: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """The distinct shows in the pulls in use and the horizon, with their ``show_date`` and newest ``pulled_at``."""
-    shows = shows_of(pages, pulls_in_use(pages)).withColumn("show_date", calendar_date("show_ts"))
-    in_horizon = F.datediff("show_date", calendar_date("pulled_at")).between(0, horizon_days)
+    shows = in_horizon(shows_of(pages, pulls_in_use(pages)), horizon_days)
     fields = [name for name in shows.columns if name not in (*PULL_KEY, "page_no", "showtime")]
-    return shows.where(in_horizon).groupBy(*fields).agg(F.max("pulled_at").alias("pulled_at"))
+    return shows.groupBy(*fields).agg(F.max("pulled_at").alias("pulled_at"))
+
+
+def in_horizon(shows: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """The shows from their pull's date to that many days later, with their ``show_date``."""
+    dated = shows.withColumn("show_date", calendar_date("show_ts"))
+    return dated.where(F.datediff("show_date", calendar_date("pulled_at")).between(0, horizon_days))
 
 
 def pull_health(pages: DataFrame) -> DataFrame:

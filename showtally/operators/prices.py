@@ -46,12 +46,12 @@ def as_compared(shows: DataFrame) -> DataFrame:
     return distinct.agg(F.max("pulled_at").alias("pulled_at"))
 
 
-def price_comparison(edges: DataFrame, shows: DataFrame) -> DataFrame:
+def price_comparison(edges: DataFrame, compared: DataFrame) -> DataFrame:
     """Each edge with every show of its ``compete_cinema_code``, or once with null show columns if there is none.
 
-    An outer join would say the same, but Spark can split a busy key on both sides only in an inner join.
+    An outer join would say the same, but Spark can split a busy key on both sides only in an inner join. Both
+    inputs are used twice, so they should be cached or stored.
     """
-    compared = as_compared(shows)
     listing = splittable(compared.select("compete_cinema_code").distinct())
     silent = edges.join(listing, "compete_cinema_code", "left_anti")
     matched = edges.join(compared, "compete_cinema_code").select(*edges.columns, *SHOW_COLUMNS, "pulled_at")

@@ -22,21 +22,24 @@ def splittable(summary: DataFrame) -> DataFrame:
     return summary.hint("rebalance")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure the rows, generously, as JSON, and tell whether they are within the session's bound for broadcasts."""
+def fits_broadcast(rows: DataFrame, size: int | None = None) -> bool:
+    """Whether the rows are within the session's bound for broadcasts.
+
+    Unless their ``size`` in bytes is known, they are measured for this, generously, as JSON.
+    """
     amount, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", rows.sparkSession.conf.get(BROADCAST_SETTING).lower()).groups()
     bound = int(amount) * 1024 ** "bkmgtp".index(unit or "b")
-    size = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))), F.lit(0))
-    return bound > 0 and rows.agg(size).first()[0] <= bound
+    measured = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))), F.lit(0))
+    return bound > 0 and (rows.agg(measured).first()[0] if size is None else size) <= bound
 
 
-def broadcast_if_small(summary: DataFrame) -> DataFrame:
-    """Hint a broadcast if the measured size allows; beyond it the join shuffles and splits hot keys.
+def broadcast_if_small(summary: DataFrame, size: int | None = None) -> DataFrame:
+    """Hint a broadcast if the known or measured size allows; beyond it the join shuffles and splits hot keys.
 
     Spark takes a summary of a large table to be large too, and would shuffle the large table before it found
     out otherwise.
     """
-    return F.broadcast(summary) if fits_broadcast(summary) else splittable(summary)
+    return F.broadcast(summary) if fits_broadcast(summary, size) else splittable(summary)
 
 
 def evaluate_once(value: Column) -> Column:

@@ -4,7 +4,7 @@ from datetime import date, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showtally.jobs.prices import refresh_prices
+from showtally.jobs.prices import bucket_shows, read_bucketed_comparison, refresh_prices
 from showtally.operators import competitors, price_feed, prices
 from showtally.plans.replay import store_at
 from showtally.sources.inputs import Inputs
@@ -30,6 +30,13 @@ def price_comparison(spark: SparkSession, data_dir: str, target: str | None = No
     return store["price_comparison"].read().drop("pulled_at", "fetch_date")
 
 
+def bucketed_price_comparison(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The same comparison, joined without a shuffle from shows and edges that are stored in matching buckets."""
+    inputs, store = Inputs(spark, data_dir).check("price_pages"), store_at(spark, target)
+    bucket_shows(inputs["price_pages"], inputs, store.folder)
+    return read_bucketed_comparison(store).drop("pulled_at")
+
+
 def price_freshness(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """How old each cinema's own and rival prices are a day after the last pull, if that day's pulls are refused."""
     inputs, store = Inputs(spark, data_dir).check("price_pages"), store_at(spark, target)
