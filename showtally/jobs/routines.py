@@ -3,10 +3,12 @@
 from datetime import date
 from functools import partial
 
+from showtally.jobs.audit_trail import refresh_with_audit
 from showtally.jobs.audits import refresh_feature_audit
 from showtally.jobs.coverage import refresh_status
-from showtally.jobs.presale import close_presale_day, refresh_presale
-from showtally.jobs.shares import close_share_day, refresh_shares
+from showtally.jobs.presale import close_presale_day
+from showtally.jobs.shares import close_share_day
+from showtally.jobs.title_index import close_title_day, refresh_title_index
 from showtally.jobs.watchlist import close_watchlist_day, refresh_watchlist
 from showtally.session import run_together
 from showtally.sources.inputs import Inputs
@@ -17,12 +19,12 @@ _NEEDED = ("screenings", "venues", "title_aliases", "presale_calendar", "watchli
 def refresh_reports(inputs: Inputs, target: str, force: bool = False) -> None:
     """Run every intraday job on the newest export; ``force`` loads it even where a newer one was loaded before."""
     export = inputs.check(*_NEEDED).feed.newest_export()
-    jobs = (refresh_shares, refresh_presale, refresh_status, refresh_watchlist, refresh_feature_audit)
+    jobs = (refresh_with_audit, refresh_status, refresh_watchlist, refresh_feature_audit, refresh_title_index)
     run_together(inputs.spark, [partial(job, export, inputs, target, force=force) for job in jobs])
 
 
 def close_day(day: date, inputs: Inputs, target: str) -> None:
     """Run every morning job that restates a day from its final export."""
     closing = inputs.check(*_NEEDED).feed.day(day).snapshot_date
-    jobs = (close_share_day, close_presale_day, close_watchlist_day)
+    jobs = (close_share_day, close_presale_day, close_watchlist_day, close_title_day)
     run_together(inputs.spark, [partial(job, closing, inputs, target) for job in jobs])

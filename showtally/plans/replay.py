@@ -1,10 +1,17 @@
 """Setting up a replay of the feed's latest days through a job."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from showtally.operators.exports import Feed
+from showtally.jobs import replica
+from showtally.jobs.presale import OBSERVATION
+from showtally.jobs.shares import SUPPLIED_DATE
+from showtally.operators.exports import Feed, with_fetch_date
+from showtally.operators.presale import advance_sales
+from showtally.operators.screenings import is_active, sum_by_title
+from showtally.operators.shares import area_shares
 from showtally.scratch import scratch_path
 from showtally.sources.inputs import Inputs
 from showtally.sources.store import ReportStore
@@ -24,3 +31,23 @@ def open_replay(spark: SparkSession, data_dir: str, target: str | None) -> tuple
 def last_two_days(feed: Feed) -> list[date]:
     """Yesterday, unless the feed began today, and today."""
     return [*filter(None, [feed.yesterday]), feed.today]
+
+
+def source_and_copy(store: ReportStore) -> tuple[ReportStore, ReportStore]:
+    """Two stores inside one, to stand for a source and its replica."""
+    return ReportStore(store.spark, f"{store.folder}/source"), ReportStore(store.spark, f"{store.folder}/replica")
+
+
+def store_cinema_shares(store: ReportStore, rows: DataFrame, inputs: Inputs) -> None:
+    """Fill only the cinema-level share table, from dated screenings."""
+    store[replica.SHARES].overwrite(with_fetch_date(_cinema_shares(rows.where(is_active()), SUPPLIED_DATE, inputs)))
+
+
+def store_cinema_presale(store: ReportStore, exports: DataFrame, inputs: Inputs) -> None:
+    """Fill only the cinema-level presale table, from one export per day."""
+    tracked = advance_sales(exports, inputs["presale_calendar"])
+    store[replica.PRESALE].overwrite(_cinema_shares(tracked, OBSERVATION, inputs))
+
+
+def _cinema_shares(rows: DataFrame, dates: Sequence[str], inputs: Inputs) -> DataFrame:
+    return area_shares(sum_by_title(rows, inputs.aliases, [*dates, "pos_cinema"]), inputs.venues, "cinema", dates)

@@ -1,7 +1,8 @@
 """Film shares and the screening detail, and the jobs that store and copy them."""
 
-from collections.abc import Sequence
-from functools import partial
+from contextlib import AbstractContextManager, nullcontext, suppress
+from functools import partial, reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,19 +10,26 @@ from pyspark.sql import functions as F
 from showtally.dates import ALL_DATES, DateRange
 from showtally.functions.predicates import present
 from showtally.jobs import replica
+from showtally.jobs.audit_trail import AUDIT, refresh_with_audit
 from showtally.jobs.cycle import run_cycle
 from showtally.jobs.feed_files import backfill_shares
-from showtally.jobs.presale import OBSERVATION
-from showtally.jobs.shares import SUPPLIED_DATE, close_share_day, refresh_shares
+from showtally.jobs.shares import SUPPLIED_DATE, TABLES, close_share_day, load_shares, refresh_shares
 from showtally.operators import shares
-from showtally.operators.exports import dated, with_fetch_date
-from showtally.operators.presale import advance_sales
-from showtally.operators.screenings import MEASURES, is_active, sum_by_title, sum_measures
-from showtally.operators.venues import GEO
-from showtally.plans.replay import last_two_days, open_replay, store_at
+from showtally.operators.exports import dated
+from showtally.operators.screenings import MEASURES, is_active, money_total, sum_by_title, sum_measures, total
+from showtally.operators.venues import GEO, LEVELS
+from showtally.plans.replay import (
+    last_two_days,
+    open_replay,
+    source_and_copy,
+    store_at,
+    store_cinema_presale,
+    store_cinema_shares,
+)
 from showtally.session import run_together
 from showtally.sources.inputs import Inputs
-from showtally.sources.store import ReportStore, report_columns
+from showtally.sources.store import report_columns
+from showtally.sources.versions import Watch
 from showtally.views import current_detail, current_screenings, current_sums
 
 _LEVEL_SUMS = ("level", *GEO, "op_date", "film", *MEASURES)
@@ -79,6 +87,61 @@ def share_refresh(spark: SparkSession, data_dir: str, target: str | None = None)
     return store.read_levels("film_share").select(*_LEVEL_SUMS, "fetch_date")
 
 
+class _Interrupted(Exception):
+    """Stands for a job being killed."""
+
+
+def _interrupt_after(writes: int) -> Watch:
+    """Let that many tables of a draft be written, and no more."""
+    turns = count(1)
+
+    def watch(_report: str, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+        if next(turns) > writes:
+            raise _Interrupted
+        return nullcontext(rows)
+
+    return watch
+
+
+def publish_report_versions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """What three readers see of the five share tables, per date, when all read only after the last refresh.
+
+    ``early`` was opened after yesterday's final export was loaded. ``stopped`` was opened after today's first was,
+    and after the refresh from the newest had been cut short with two tables written. ``final`` was opened when that
+    refresh had been run again.
+    """
+    inputs, feed, store = open_replay(spark, data_dir, target)
+    readers, newest = {}, feed.day(feed.today).final
+    if feed.yesterday:
+        refresh_shares(feed.final_export(feed.yesterday), inputs, store.folder)
+        readers["early"] = store.snapshot()
+    refresh_shares(feed.first_export(feed.today), inputs, store.folder)
+    with suppress(_Interrupted), store.publishing(_interrupt_after(2)) as draft:
+        load_shares(feed.export(newest), newest, inputs, draft)
+    readers["stopped"] = store.snapshot()
+    refresh_shares(feed.export(newest), inputs, store.folder)
+    readers["final"] = store.snapshot()
+
+    seen = [
+        reader[table].read().selectExpr(f"'{name}' AS reader", f"'{report}' AS report", *SUPPLIED_DATE, "people", "bo")
+        for name, reader in readers.items()
+        for report, table in zip([*LEVELS, "detail"], TABLES, strict=True)
+    ]
+    per_date = reduce(DataFrame.union, seen).groupBy("reader", "report", *SUPPLIED_DATE)
+    return per_date.agg(F.count("*").alias("row_count"), total("people").alias("people"), money_total("bo").alias("bo"))
+
+
+def refresh_audit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The audit of three runs: on yesterday's final export, on the newest, and on today's first, which came late."""
+    inputs, feed, store = open_replay(spark, data_dir, target)
+    exports = {2: feed.final_export(feed.today), 3: feed.first_export(feed.today)}
+    if feed.yesterday:
+        exports[1] = feed.final_export(feed.yesterday)
+    for run in sorted(exports):
+        refresh_with_audit(exports[run], inputs, store.folder, run)
+    return store[AUDIT].read()
+
+
 def share_day_close(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The share tables after yesterday's first, provisional load and the morning job that closes that day."""
     inputs, feed, store = open_replay(spark, data_dir, target)
@@ -101,36 +164,18 @@ def detail_backfill(spark: SparkSession, data_dir: str, target: str | None = Non
     return store["screening_detail"].read().select(report_columns("screening_detail"))
 
 
-def _cinema_shares(rows: DataFrame, dates: Sequence[str], inputs: Inputs) -> DataFrame:
-    sums = sum_by_title(rows, inputs.aliases, [*dates, "pos_cinema"])
-    return shares.area_shares(sums, inputs.venues, "cinema", dates)
-
-
-def _store_shares(store: ReportStore, rows: DataFrame, inputs: Inputs) -> None:
-    store[replica.SHARES].overwrite(with_fetch_date(_cinema_shares(rows.where(is_active()), SUPPLIED_DATE, inputs)))
-
-
-def _store_presale(store: ReportStore, exports: DataFrame, inputs: Inputs) -> None:
-    tracked = advance_sales(exports, inputs["presale_calendar"])
-    store[replica.PRESALE].overwrite(_cinema_shares(tracked, OBSERVATION, inputs))
-
-
-def _source_and_copy(store: ReportStore) -> tuple[ReportStore, ReportStore]:
-    return ReportStore(store.spark, f"{store.folder}/source"), ReportStore(store.spark, f"{store.folder}/replica")
-
-
 def replica_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """A replica that dates from yesterday's first export, after today's slices were copied into it."""
     inputs, feed, store = open_replay(spark, data_dir, target)
-    source, copy = _source_and_copy(store)
+    source, copy = source_and_copy(store)
     stale = feed.first_export(feed.yesterday)
     run_together(
         spark,
         [
-            partial(_store_shares, source, current_screenings(inputs), inputs),
-            partial(_store_presale, source, feed.final_exports(), inputs),
-            partial(_store_shares, copy, dated(stale, DateRange.horizon(feed.yesterday, shares.HORIZON_DAYS)), inputs),
-            partial(_store_presale, copy, stale, inputs),
+            partial(store_cinema_shares, source, current_screenings(inputs), inputs),
+            partial(store_cinema_presale, source, feed.final_exports(), inputs),
+            partial(store_cinema_shares, copy, dated(stale, DateRange.horizon(feed.yesterday, shares.HORIZON_DAYS)), inputs),
+            partial(store_cinema_presale, copy, stale, inputs),
         ],
     )
     replica.refresh_replica(spark, source.folder, copy.folder, feed.today)
@@ -145,13 +190,13 @@ def replica_refresh(spark: SparkSession, data_dir: str, target: str | None = Non
 def replica_day_close(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """A replica of each day's provisional shares, after yesterday's closed ones were copied into it."""
     inputs, feed, store = open_replay(spark, data_dir, target)
-    source, copy = _source_and_copy(store)
+    source, copy = source_and_copy(store)
     provisional = dated(feed.first_exports()).where(F.col("op_date") == F.col("snapshot_date"))
     run_together(
         spark,
         [
-            partial(_store_shares, source, current_screenings(inputs), inputs),
-            partial(_store_shares, copy, provisional, inputs),
+            partial(store_cinema_shares, source, current_screenings(inputs), inputs),
+            partial(store_cinema_shares, copy, provisional, inputs),
         ],
     )
     replica.close_replica_day(spark, source.folder, copy.folder, feed.day(feed.yesterday).snapshot_date)
