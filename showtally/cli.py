@@ -3,7 +3,7 @@
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -12,6 +12,7 @@ from showtally.dates import ALL_DATES, DateRange
 from showtally.errors import InputError
 from showtally.jobs import coverage, cycle, feed_files, forecasts, history, presale, prices, replica, routines
 from showtally.jobs.database import refresh_database
+from showtally.jobs.restatement import restate_history
 from showtally.operators.coverage import TOP_FILMS
 from showtally.plans.catalog import all_queries
 from showtally.schemas import DATE
@@ -20,6 +21,7 @@ from showtally.sources.database import Database, Slice
 from showtally.sources.inputs import Inputs
 from showtally.sources.store import REPORTS, ReportStore
 from showtally.streaming import ingest, monitors, snapshots
+from showtally.streaming.day_close import DEADLINE, follow_day_close
 from showtally.streaming.prices import follow_price_board
 from showtally.streaming.runner import Stream
 
@@ -54,7 +56,7 @@ def _cycle(args: Arguments) -> None:
 
 
 def _refresh(args: Arguments) -> None:
-    """Refresh shares, advance sales, statuses, the watchlist and the feature audit from the newest export."""
+    """Refresh shares, advance sales, statuses, watchlist, feature audit and title index from the newest export."""
     routines.refresh_reports(args.inputs, args.target, args.force)
     if args.replica:
         replica.refresh_replica(args.spark, args.target, args.replica, args.inputs.feed.today)
@@ -73,6 +75,35 @@ def _prices(args: Arguments) -> None:
     prices.refresh_prices(args.inputs.check("price_pages")["price_pages"], args.inputs, args.target, args.day)
 
 
+def _load_prices(args: Arguments) -> None:
+    """Load landed JSON responses of the ticket feed, quarantine damaged ones, and reload the price comparison."""
+    prices.refresh_landed_prices(args.files, args.inputs, args.target, args.day)
+
+
+def _bucket_prices(args: Arguments) -> None:
+    """Store shows and comparison sets in matching buckets, or after a change to the lists only the sets."""
+    if args.lists_only:
+        prices.bucket_edges(args.inputs, args.target)
+    else:
+        prices.bucket_shows(args.inputs.check("price_pages")["price_pages"], args.inputs, args.target, args.buckets)
+
+
+def _restate(args: Arguments) -> None:
+    """Restate the stored shares under corrected lists, and show how many figures moved at each level."""
+    restate_history(args.inputs, args.target, args.name).groupBy("level", "change").count().orderBy("level").show()
+
+
+def _repair_replica(args: Arguments) -> None:
+    """Compare a replica with the reports over their whole history, and copy again the dates that differ."""
+    findings = replica.repair_replica(args.spark, args.target, args.replica)
+    findings.where("repaired").orderBy("report", "slice_date").show(findings.count())
+
+
+def _unused(args: Arguments) -> None:
+    """List the folders of replaced versions that the latest commits no longer need."""
+    print(*ReportStore(args.spark, args.target).unused_folders(args.keep), sep="\n")
+
+
 def _gaps(args: Arguments) -> None:
     """Store and export the cinemas that lack a top film on the next two days."""
     day = args.day or args.inputs.feed.today
@@ -110,7 +141,8 @@ def _publish(args: Arguments) -> None:
     if dates == ALL_DATES:
         Database(args.spark, args.url).overwrite(report.read(), args.report)
     elif report.partition and report.schema[report.partition].dataType == DATE:
-        Database(args.spark, args.url).replace_slices(Slice(args.report, report.read(), report.partition, dates))
+        rows = report.read_slice(dates.contains(report.partition))
+        Database(args.spark, args.url).replace_slices(Slice(args.report, rows, report.partition, dates))
     else:
         raise InputError(f"{args.report} is not kept by date.")
 
@@ -131,6 +163,11 @@ def _stream(args: Arguments) -> None:
     STREAMS[args.stream](_open_stream(args)).awaitTermination()
 
 
+def _close_days(args: Arguments) -> None:
+    """Close each day from the landing exports once its deadline has passed, and set late rows aside."""
+    follow_day_close(_open_stream(args), args.deadline).awaitTermination()
+
+
 def _ingest(args: Arguments) -> None:
     """Append landing CSV exports to the raw screenings table."""
     ingest.follow_feed_folder(_open_stream(args), args.files).awaitTermination()
@@ -145,6 +182,10 @@ def _query(args: Arguments) -> None:
         result.show(truncate=False)
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 _A_DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
 _ARGUMENTS = {
@@ -153,18 +194,24 @@ _ARGUMENTS = {
     "--lists-url": {"help": "the JDBC URL of a database that holds the hand-kept lists, if the folder does not"},
     "--force": {"action": "store_true", "help": "load the export even if a newer one was loaded before"},
     "--run-id": {"help": "a new name, to build again from the same export"},
-    "--replica": {"help": "a second store that gets the cinema-level tables"},
+    "--replica": {"help": "a second store, as a folder or a JDBC URL, that gets the cinema-level tables"},
+    "--name": {"help": "what to call this restatement in the list of changes"},
+    "--buckets": {"type": int, "help": "by default as many as a shuffle has partitions"},
+    "--lists-only": {"action": "store_true", "help": "keep the stored shows"},
+    "--keep": {"type": int, "required": True, "help": "how many of the latest commits readers may still be using"},
+    "--deadline": {"type": _hours, "default": DEADLINE, "metavar": "HOURS", "help": "after the day's end; 8 if unset"},
     "--day": _A_DATE,
     "--first": _A_DATE,
     "--last": _A_DATE,
     "--top": {"type": int, "default": TOP_FILMS, "help": "how many films count as top films"},
     "--extra-dates": {**_A_DATE, "nargs": "*", "default": []},
-    "--files": {"required": True, "help": "where the daily CSV files are"},
+    "--files": {"required": True, "help": "where the feed's files have landed"},
     "--url": {"required": True, "help": "the JDBC URL of the database"},
     "--checkpoint": {"required": True, "help": "a shared folder for this stream's progress"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
     "--max-files": {"type": int, "help": "work off a backlog in batches of this many files"},
     "--output": {"help": "a folder that does not exist yet"},
+    "replica": {"help": "a folder or a JDBC URL"},
     "report": {"choices": sorted(REPORTS), "metavar": "REPORT", "help": "one of: %(choices)s"},
     "stream": {"choices": list(STREAMS)},
     "query": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of: %(choices)s"},
@@ -180,6 +227,11 @@ _COMMANDS = {
     "refresh-database": (_refresh_database, ["--source", "--url", "--force"]),
     "close-day": (_close_day, [*_FOLDERS, "--day", "--replica"]),
     "prices": (_prices, [*_FOLDERS, "--day"]),
+    "load-prices": (_load_prices, [*_FOLDERS, "--files", "--day"]),
+    "bucket-prices": (_bucket_prices, [*_FOLDERS, "--buckets", "--lists-only"]),
+    "restate": (_restate, [*_FOLDERS, "--name"]),
+    "repair-replica": (_repair_replica, ["replica", "--target"]),
+    "unused": (_unused, ["--target", "--keep"]),
     "gaps": (_gaps, [*_FOLDERS, "--day", "--top", "--extra-dates"]),
     "forecast": (_forecast, [*_FOLDERS, "--day"]),
     "history": (_history, _FOLDERS),
@@ -189,6 +241,7 @@ _COMMANDS = {
     "publish": (_publish, ["report", "--target", "--url", "--first", "--last"]),
     "ingest": (_ingest, ["--files", *_STREAMING]),
     "stream": (_stream, ["stream", *_STREAMING]),
+    "close-days": (_close_days, [*_STREAMING, "--deadline"]),
     "query": (_query, ["query", "--source", "--output"]),
 }
 
