@@ -13,6 +13,7 @@ sides reach the join by a plain shuffle, so that Spark splits a hot host over se
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from showtally.llm.url_forms import with_url_parts
 from showtally.operators.tuning import fits_broadcast, splittable
 from showtally.scratch import materialize
 
@@ -24,15 +25,6 @@ PERIOD_DAYS = 30
 
 VERDICT_COLUMNS = ("host", "blocked", "list_name", "rule", "valid_from", "valid_to")
 
-# Optional scheme and user, host, optional port, path, query; any fragment is left over.
-_URL = r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?+(?:[^/?#]*@)?+(\[[^\]/?#]*+\]|[^/?#:]*+)[^/?#]*+([^?#]*+)([^#]*+)"
-
-# A percent sign that does not begin the escape of a letter, a digit or one of "-._~".
-_OTHER_PERCENT = "(?i)%(?!2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
-
-# The longest name that DNS allows.
-_LONGEST_HOST = 253
-
 
 def validity_intervals(entries: DataFrame, period_days: int = PERIOD_DAYS) -> DataFrame:
     """When each ``rule`` of each list had which ``action``: from ``valid_from`` until before ``valid_to``, or on.
@@ -42,7 +34,7 @@ def validity_intervals(entries: DataFrame, period_days: int = PERIOD_DAYS) -> Da
     the last action in ``ACTIONS`` counts, so repeats change nothing.
     """
     known = entries.where(F.col("scope").isin(*SCOPES) & F.col("action").isin(*ACTIONS))
-    parsed = _with_parts(known.select("list_name", "scope", "action", F.col("pattern").alias("url"), "effective_at"))
+    parsed = with_url_parts(known.select("list_name", "scope", "action", F.col("pattern").alias("url"), "effective_at"))
     scope = F.col("scope")
     below = F.when(scope == "path", F.col("path")).when(scope == "url", F.concat("path", "query")).otherwise("")
     dated = parsed.select(
@@ -74,21 +66,22 @@ def filter_captures(
     """Every capture with ``VERDICT_COLUMNS`` added, or replaced: whether it is ``blocked``, and by which rule.
 
     Of the rules in force at the fetch time the most specific decides: the longest pattern, then the later scope in
-    ``SCOPES``, then ``block`` before ``allow``, then the last list name. Scheme, user, port, fragment, the case of
-    the host, trailing dots and slashes, and a path's needless escapes and dot segments make no difference.
+    ``SCOPES``, then ``block`` before ``allow``, then the last list name. Scheme, user, port, fragment, the host's
+    case or Punycode, trailing dots and slashes, backslashes, dot segments and how characters are escaped make no
+    difference, in an entry or in a capture.
 
-    A capture that no rule matches is not blocked and has no rule; so has one with a null time, or without a host
-    that DNS allows. Repeated captures each get the same verdict, and either table may be empty.
+    A capture that no rule matches is not blocked and has no rule; so has one with a null time or without a host.
+    Hosts and paths of any length are judged. Repeated captures each get the same verdict, and either table may be
+    empty.
     """
     intervals = materialize(validity_intervals(entries, period_days), "intervals")
-    depth = F.regexp_count("rule", F.lit("/"))
-    deepest = intervals.where(F.col("rule").startswith("path:")).agg(F.max(depth)).first()[0] or 0
+    deepest = intervals.agg(_most_separators("domain", r"\."), _most_separators("path", "/")).first()
     time = F.col(time_col).cast("timestamp")
-    rows = _with_parts(captures.select(F.struct("*").alias("row"), F.col(url_col).alias("url"), time.alias("time")))
+    rows = with_url_parts(captures.select(F.struct("*").alias("row"), F.col(url_col).alias("url"), time.alias("time")))
 
     place = ["host", "path", "query", "time"]
     probes = rows.select(*place).dropna(subset=["host", "time"]).distinct()
-    probes = probes.withColumns({"period": _period("time", period_days), "rule": F.explode(_rules_for(deepest))})
+    probes = probes.withColumns({"period": _period("time", period_days), "rule": F.explode(_rules_for(*deepest))})
     in_force = (F.col("valid_from") <= F.col("time")) & F.coalesce(F.col("time") < F.col("valid_to"), F.lit(True))
     matches = probes.join(_by_period(intervals, rows, period_days), ["rule", "period"]).where(in_force)
 
@@ -111,39 +104,16 @@ def _period(time: str, days: int) -> Column:
     return F.floor(F.unix_seconds(time) / (days * 86_400))
 
 
-def _with_parts(rows: DataFrame) -> DataFrame:
-    """Replace ``url`` by its normalised ``host``, ``path`` and ``query``."""
-    host, path, query = (F.regexp_extract(F.btrim("url", F.lit(" \t\r\n")), _URL, group) for group in (1, 2, 3))
-    host = F.rtrim(F.lower(host), F.lit("."))
-    parts = {
-        "host": F.when(F.length(host).between(1, _LONGEST_HOST), host),
-        "path": _unescaped(path),
-        "query": F.rtrim(query, F.lit("?")),
-    }
-    return rows.withColumns(parts).withColumn("path", F.rtrim(_resolved(F.col("path")), F.lit("/"))).drop("url")
-
-
-def _unescaped(path: Column) -> Column:
-    """The path with the characters written out that never need an escape. All other escapes stay as they are."""
-    return F.url_decode(F.replace(F.regexp_replace(path, _OTHER_PERCENT, "%25"), F.lit("+"), F.lit("%2B")))
-
-
-def _resolved(path: Column) -> Column:
-    """The path to which the segments ``.`` and ``..`` lead; none leads above the root."""
-
-    def follow(so_far: Column, segment: Column) -> Column:
-        parent = F.left(so_far, F.length(so_far) - F.length(F.substring_index(so_far, "/", -1)) - 1)
-        return F.when(segment == "..", parent).when(segment == ".", so_far).otherwise(F.concat_ws("/", so_far, segment))
-
-    segments = F.split(F.substr(path, F.lit(2)), "/")
-    return F.when(path.contains("/."), F.aggregate(segments, F.lit(""), follow)).otherwise(path)
+def _most_separators(scope: str, separator: str) -> Column:
+    counts = F.when(F.col("rule").startswith(f"{scope}:"), F.regexp_count("rule", F.lit(separator)))
+    return F.coalesce(F.max(counts), F.lit(0))
 
 
-def _rules_for(deepest: int) -> Column:
-    """All rules that could match a URL, given that no listed path has more segments than ``deepest``."""
+def _rules_for(most_dots: int, most_slashes: int) -> Column:
+    """All rules that could match a URL, given the most dots in a listed domain and slashes in a listed path."""
     host, path = F.col("host"), F.col("path")
-    labels = F.sequence(F.lit(1), F.regexp_count(host, F.lit(r"\.")) + 1)
-    segments = F.sequence(F.lit(1), F.least(F.regexp_count(path, F.lit("/")), F.lit(deepest)) + 1)
+    labels = F.sequence(F.lit(1), F.least(F.regexp_count(host, F.lit(r"\.")), F.lit(most_dots)) + 1)
+    segments = F.sequence(F.lit(1), F.least(F.regexp_count(path, F.lit("/")), F.lit(most_slashes)) + 1)
 
     def part(text: Column, separator: str, count: Column) -> Column:
         return F.call_function("substring_index", text, F.lit(separator), count)

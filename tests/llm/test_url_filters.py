@@ -7,6 +7,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import functions as F
 
 from showtally.llm.url_filters import ACTIONS, SCOPES, filter_captures, validity_intervals
+from showtally.llm.url_forms import with_url_parts
 from tests.llm.corpus import frame
 from tests.support import physical_plan, rows, settings
 from tests.test_scale import AS_IF_LARGE
@@ -63,7 +64,7 @@ def test_urls_match_by_whole_labels_and_segments_however_they_are_written(spark)
         "http://www.bad.example/help/a?x=1#y": (True, "url:www.bad.example/help/a?x=1"),
         "http://www.bad.example/help" + "/deep" * 50_000: (False, "path:www.bad.example/help"),
         "http://[::1]:80/": (True, "host:[::1]"),
-        "a." * 50_000 + "bad.example": (False, None),
+        "a." * 50_000 + "bad.example": (True, "domain:bad.example"),
         "": (False, None),
         None: (False, None),
     }
@@ -87,6 +88,38 @@ def test_escapes_and_dot_segments_do_not_get_round_a_rule(spark):
     assert verdicts(spark, entries, [(f"http://a.example{path}", 1) for path in expected]) == list(expected.values())
 
 
+def test_no_spelling_of_a_host_or_of_an_escape_gets_round_a_rule(spark):
+    patterns = [("domain", "bad.example"), ("domain", "bücher.example"), ("host", "xn--fiqs8s.example")]
+    patterns += [("path", "a.example/caf%C3%A9"), ("url", "a.example/%e9%2f a?q=%F0%A0%AE%B7%26")]
+    bad, cafe = (True, "domain:bad.example"), (True, "path:a.example/café")
+    expected = {
+        f"http://{'long' * 100}.bad.example/": bad,
+        "http://b%61d%2Eexample/": bad,
+        "http://bad.example\\x": bad,
+        "http:\\\\bad.example\\@ok.example/": bad,
+        "http://ba\td。example/": bad,
+        "http://www.XN--bcher-kva.example/": (True, "domain:bücher.example"),
+        "http://B%C3%9Ccher.example/": (True, "domain:bücher.example"),
+        "http://中国.example/": (True, "host:中国.example"),
+        "http://a.example/caf%c3%a9": cafe,
+        "http://a.example\\café\\menu": cafe,
+        "http://a.example/%E9%2F%20a?q=𠮷%26": (True, "url:a.example/%E9%2F a?q=𠮷%26"),
+        "http://a.example/%E8%2F%20a?q=𠮷%26": (False, None),
+        "http://a.example/%E9%2F%20a?q=𠮷&": (False, None),
+    }
+    entries = [("l", scope, pattern, "block", 0) for scope, pattern in patterns]
+    assert verdicts(spark, entries, [(url, 1) for url in expected]) == list(expected.values())
+
+
+def test_punycode_is_decoded_as_python_does_and_invalid_labels_stay(spark):
+    rng = random.Random(2)
+    words = ["".join(rng.choices("ab1-éßдя中国𠮷", k=rng.randint(0, 9))) + "ü" for _ in range(200)]
+    expected = {f"xn--{word.encode('punycode').decode()}.example": f"{word}.example" for word in words}
+    expected |= {label: label for label in ("xn--", "xn--a-9", f"xn--{'9' * 58}a", "xn--ib9b", "xn--é", "axn--kva")}
+    hosts = with_url_parts(frame(spark, [(url, url) for url in expected], "written string, url string"))
+    assert dict(rows(hosts, "written", "host")) == expected
+
+
 def test_verdicts_equal_a_replay_of_the_log_when_one_host_is_hot(spark):
     rng = random.Random(1)
     hosts, paths = ["a.example"] * 3 + ["m.a.example", "x.m.a.example", "b.example", "c.test"], ["", "/p", "/p/q", "/r"]
