@@ -7,7 +7,7 @@ Only letters are modelled, in lower case; each run of anything else is one space
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,6 @@ from showtally.llm import kneser_ney
 from showtally.llm.arrays import byte_lengths, offsets_of, portions, run_heads
 from showtally.llm.frames import text_of, with_findings
 from showtally.llm.sampling import sample_texts
-from showtally.operators.paging import top_per_group
 
 UNDETERMINED = "und"
 
@@ -49,6 +48,7 @@ _SHORT_TEXT = 400
 _LEAST_DEVIATIONS = 8
 
 _GRAMS_AT_ONCE = 1 << 21
+_MODELS_AT_ONCE = 8
 _OTHER, _MARK, _LETTER = range(3)
 
 
@@ -69,13 +69,13 @@ def train_language_models(
     lang_col: str = "lang",
     order: int = 4,
     documents_per_language: int = 1000,
-    grams_per_language: int = 200_000,
     false_rejections: float = 0.002,
 ) -> LanguageModels:
     """Learn every non-null language that has a text with a letter.
 
     The sample is bounded: of each language, the ``documents_per_language`` distinct texts with the lowest hashes,
-    whole. A model keeps its ``grams_per_language`` most frequent n-grams, which bounds what is sent to tasks.
+    whole. A model keeps every n-gram of its sample, and there may be any number of languages. Each task gets all
+    models, so that parameter also decides how much memory they take.
     Limits aim to reject at most the share ``false_rejections`` of texts like the labelled ones. A language with
     too few texts to calibrate rejects only what it predicts worse than a blind guess.
     """
@@ -86,8 +86,7 @@ def train_language_models(
     partial = sample.where(~calibrates).mapInArrow(
         lambda batches: _count_grams(batches, order, kinds), from_arrow_schema(_COUNTS)
     )
-    totals = partial.groupBy("lang", "gram").agg(F.sum("uses").alias("uses"))
-    counts = top_per_group(totals, ["lang"], [F.desc("uses"), "gram"], grams_per_language, "rank").toArrow()
+    counts = partial.groupBy("lang", "gram").agg(F.sum("uses").alias("uses")).toArrow()
     languages, models = sorted(counts["lang"].unique().to_pylist()), []
     for language in languages:
         own = counts.filter(pc.field("lang") == language)
@@ -180,10 +179,13 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int, kinds: np.ndarra
 
 def _identify(texts: pa.Array, models: LanguageModels, kinds: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
     bits, lengths = np.zeros((len(models.languages), len(texts))), np.zeros(len(texts), np.int64)
+    firsts = range(0, len(models.models), _MODELS_AT_ONCE)
+    batches_of_models = [models.models[first : first + _MODELS_AT_ONCE] for first in firsts]
     for distinct, numbers, owners in _grams(texts, models.order, kinds):
         heads = np.flatnonzero(run_heads(owners))
         lengths[owners[heads]] += np.diff(heads, append=len(owners))
-        for total, costs in zip(bits, kneser_ney.surprisals(models.models, distinct)):
+        surprisals = (kneser_ney.surprisals(some, distinct) for some in batches_of_models)
+        for total, costs in zip(bits, chain.from_iterable(surprisals)):
             total[owners[heads]] += np.add.reduceat(costs.take(numbers), heads)
 
     names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))

@@ -1,15 +1,13 @@
 """Bounded samples of texts for fitting models, the same however the table is partitioned."""
 
-from itertools import chain
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showtally.operators.paging import top_per_group
 from showtally.scratch import materialize
 
-# Every task gets the models of all labels, so sampling raises beyond this many.
-MOST_LABELS = 256
+# Labels that take more room than this meet their texts by a shuffle.
+_BROADCAST_BYTES = 8 << 20
 
 
 def sample_texts(texts: DataFrame, size: int) -> DataFrame:
@@ -18,10 +16,9 @@ def sample_texts(texts: DataFrame, size: int) -> DataFrame:
     A first pass estimates how low those hashes are, so that only about twice as many texts are ever ranked.
     """
     hashed = texts.where(F.col("label").isNotNull()).select("label", "text", F.xxhash64("text").alias("draw"))
-    variety = hashed.groupBy("label").agg(F.approx_count_distinct("draw")).take(MOST_LABELS + 1)
-    if len(variety) > MOST_LABELS:
-        raise ValueError(f"There are more than {MOST_LABELS} different labels.")
-    shares = chain.from_iterable((label, (2 * size + 50) / distinct) for label, distinct in variety)
-    share = F.create_map(*map(F.lit, shares)).cast("map<string,double>")[F.col("label")]
-    low = hashed.where(F.col("draw") / 2.0**64 + 0.5 <= share).distinct()
+    share = ((2 * size + 50) / F.approx_count_distinct("draw")).alias("share")
+    shares = materialize(hashed.groupBy("label").agg(share), "shares")
+    few = (shares.agg(F.sum(F.octet_length("label") + 32)).first()[0] or 0) <= _BROADCAST_BYTES
+    drawn = hashed.join(F.broadcast(shares) if few else shares, "label")
+    low = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= F.col("share")).drop("share").distinct()
     return materialize(top_per_group(low, ["label"], ["draw", "text"], size, "rank").drop("draw"), "sample")

@@ -100,3 +100,16 @@ def test_the_sample_holds_each_labels_distinct_texts_with_the_lowest_hashes(spar
     texts = spark.range(9000).selectExpr("IF(id < 3, 'rare', 'common') AS label", "string(least(id, 6000)) AS text")
     lowest = texts.where("label = 'common'").distinct().orderBy(F.xxhash64("text")).limit(10)
     assert rows(sample_texts(texts, 10), "label", "text") == rows(lowest) + [("rare", text) for text in "012"]
+
+
+def test_a_model_keeps_every_gram_of_its_sample(spark):
+    rng = random.Random(5)
+    texts = ["".join(map(chr, rng.choices(range(0x4E00, 0x5E00), k=90_000))) for _ in range(3)]
+    (model,) = train_language_models(frame(spark, [(text, "han") for text in texts], LABELLED)).models
+    assert len(model[-1].grams) == len({gram for text in texts for gram in grams_of(text, 4)}) > 250_000
+
+
+def test_three_hundred_languages_are_told_apart(spark):
+    texts = frame(spark, [(chr(0x4E00 + number) * 9, f"l{number}") for number in range(300)], LABELLED)
+    found = rows(identify_language(texts, train_language_models(texts)), "lang", "lang_pred")
+    assert len(found) == 300 and all(label == predicted for label, predicted in found)
