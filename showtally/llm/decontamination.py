@@ -2,14 +2,16 @@
 
 Questions and answers are indexed for BM25 (see ``block_max_wand``), long ones in segments. Every document is cut
 into overlapping passages, so long that one of them holds any copied segment whole, and every passage is a query. Each
-item retrieved is then verified: how many of the word n-grams of its question, and of its answer, stand there?
+segment retrieved is then verified: how many word n-grams of that part of the question or answer stand there?
 
-The corpus is never shuffled. Each task gets the index, whose size is bounded: a larger benchmark is divided into
-several indexes, and the corpus is stored between their searches, so that no task ever holds two.
+Each task gets the index, whose size is bounded. A larger benchmark is divided into several indexes, and the corpus is
+read once for each, so that no task ever holds two. Only the findings are stored, and joined to the corpus once.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +27,18 @@ from showtally.scratch import materialize
 
 INDEX_BYTES = 16 << 20
 
+# The distinct n-grams of some words, for any n that is asked for.
+_Grams = Callable[[int], set[tuple]]
+
 
 @dataclass(frozen=True)
 class Criteria:
     """When an item counts as given away.
 
     A passage must reach ``min_score`` of the BM25 score that a segment of the item has for itself. The text around
-    it must then hold the share ``min_overlap`` of the question's n-grams, or of the answer's. Either alone proves
-    nothing if it has fewer than ``telling_words``; then both are needed.
+    it must then hold the share ``min_overlap`` of that segment's n-grams. A segment is the question or the answer, or
+    ``segment_words`` of a longer one. Either alone proves nothing if it has fewer than ``telling_words``; if that
+    goes for both, both are needed.
     """
 
     min_score: float = 0.5
@@ -53,9 +59,10 @@ def find_leaks(
 ) -> DataFrame:
     """Every row with ``leaks`` added, or replaced: the items that its whole text gives away, by ``item_id``.
 
-    A leak has the item's best ``score``, its ``question_overlap`` and its ``answer_overlap``. Without ``answer_col``
-    an item is a completion task, whose answer is the last third of its words. Words are runs of letters, marks and
-    digits in lower case, and each Han or kana character, so case, punctuation and line breaks hide nothing.
+    A leak has the item's best ``score``, and the ``question_overlap`` and ``answer_overlap`` of the whole text.
+    Without ``answer_col`` an item is a completion task, whose answer is the last third of its words. Words are runs of
+    letters, marks and digits in lower case, and each Han or kana character, so case, punctuation and line breaks hide
+    nothing.
 
     A null or empty text has no leaks. An item without words is never found, and the overlap of a missing question
     or answer is null. Equal items count once, and items that differ only in id are each found. Repeated documents
@@ -64,13 +71,20 @@ def find_leaks(
     answer = text_of(answer_col) if answer_col else F.lit(None).cast("string")
     tasks = items.select("item_id", text_of(question_col).alias("question"), answer.alias("answer")).distinct()
     size = tasks.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 1
-    shards, holders = math.ceil(size / index_bytes), []
-    for shard in range(shards):
-        own = tasks.where(F.pmod(F.xxhash64(*tasks.columns), F.lit(shards)) == shard)
-        holders.append(unused_name())
-        docs = materialize(docs, "searched") if shard else docs
-        docs = _with_leaks(docs, text_col, _Benchmark(own.toArrow(), criteria), holders[-1])
-    return docs.withColumn("leaks", F.sort_array(F.concat(*holders))).drop(*holders)
+    shards, own, known, digest = math.ceil(size / index_bytes), unused_name(), unused_name(), unused_name()
+
+    def search(rows: DataFrame, shard: int) -> DataFrame:
+        indexed = tasks.where(F.pmod(F.xxhash64(*tasks.columns), F.lit(shards)) == shard)
+        return _with_leaks(rows, text_col, _Benchmark(indexed.toArrow(), criteria), own)
+
+    if shards == 1:
+        return search(docs, 0).withColumn("leaks", F.sort_array(own)).drop(own)
+    named = docs.withColumn(digest, F.sha2(text_of(text_col), 256))
+    hits = (search(named, shard).where(F.size(own) > 0).select(digest, own).distinct() for shard in range(1, shards))
+    stored = reduce(DataFrame.union, (materialize(found, "leaks") for found in hits))
+    others = materialize(stored.groupBy(digest).agg(F.flatten(F.collect_list(own)).alias(known)), "leaks")
+    leaks = F.sort_array(F.concat(own, F.coalesce(known, F.array())))
+    return search(named, 0).join(others, digest, "left").withColumn("leaks", leaks).drop(own, known, digest)
 
 
 def split_words(texts: pa.Array | pa.ChunkedArray) -> pa.ListArray:
@@ -136,6 +150,7 @@ class _Benchmark:
         self.terms, self.offsets = terms.indices.to_numpy(), offsets_of(lengths)
         self.question_lengths = np.where(tasks["answer"].is_null().to_numpy(), lengths - lengths // 3, asked)
         self.item_of_segment, starts, sizes = _segments(lengths, self.question_lengths, criteria)
+        self.segment_starts, self.segment_sizes = starts, sizes
         indexed = self.terms[ranges(starts, sizes)]
         self.index = build_index(indexed, sizes, n_terms=len(self.vocabulary)) if len(sizes) else None
 
@@ -149,19 +164,17 @@ class _Benchmark:
         bounds, step = words.offsets.to_numpy().astype(np.int64), self.criteria.segment_words
         owners, starts, sizes = _windows(np.diff(bounds), 2 * step, step)
         retrieved = retrieve(self.index, *self._queries(terms, starts, sizes), self.criteria.min_score)
-        # The rest of an item lies before or after the passage that found a segment of it. The many passages that
-        # find one copy of a long item are verified together, from the best of them.
-        places = {}
-        for passage, segment, score in sorted(retrieved, key=lambda hit: hit[2]):
+        for passage, segment, score in sorted(retrieved, key=lambda hit: -hit[2]):
             owner, item = owners[passage], self.item_of_segment[segment]
-            reach = self.offsets[item + 1] - self.offsets[item]
-            places[owner, item, (starts[passage] - bounds[owner]) // reach] = passage, score, 2 * reach
-        for (owner, item, _), (passage, score, margin) in places.items():
-            first, end = starts[passage] - margin, starts[passage] + sizes[passage] + margin
-            if overlaps := self._verify(item, terms[max(first, bounds[owner]) : min(end, bounds[owner + 1])]):
-                finding = (sum(filter(None, overlaps)), score, *overlaps)
-                found[owner][item] = max(found[owner].get(item, finding), finding, key=lambda each: each[:2])
-        return [[(self.item_ids[item].as_py(), *finding[1:]) for item, finding in own.items()] for own in found]
+            first, end = starts[passage] - 2 * step, starts[passage] + sizes[passage] + 2 * step
+            around = terms[max(first, bounds[owner]) : min(end, bounds[owner + 1])]
+            if item not in found[owner] and self._verify(segment, _grams_of(around)):
+                found[owner][item] = score
+        wholes = (_grams_of(terms[first:end]) if own else None for own, first, end in zip(found, bounds, bounds[1:]))
+        return [
+            [(self.item_ids[item].as_py(), score, *self._overlaps(item, whole)) for item, score in own.items()]
+            for own, whole in zip(found, wholes)
+        ]
 
     def _queries(self, terms: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct indexed terms of each passage, and their numbers."""
@@ -170,22 +183,37 @@ class _Benchmark:
         distinct = np.diff(passages, prepend=np.int32(-1)) > 0
         return passages[distinct], distinct.sum(axis=1)
 
-    def _verify(self, item: int, around: np.ndarray) -> list[float | None] | None:
-        """The overlaps of the item's question and answer with the words, if they show a leak."""
-        criteria, around = self.criteria, around.tolist()
-        own, cut = self.terms[self.offsets[item] : self.offsets[item + 1]].tolist(), self.question_lengths[item]
-        parts = own[:cut], own[cut:]
-        overlaps = [_overlap(part, around, criteria.gram_words) if part else None for part in parts]
-        present = [(len(part), overlap >= criteria.min_overlap) for part, overlap in zip(parts, overlaps) if part]
-        telling = any(there and length >= criteria.telling_words for length, there in present)
-        return overlaps if telling or all(there for _, there in present) else None
-
-
-def _overlap(part: list[int], around: list[int], gram_words: int) -> float:
-    """The share of the part's distinct n-grams that the words around hold; a shorter part is one n-gram."""
-    skips = range(min(gram_words, len(part)))
-    grams = set(zip(*(part[skip:] for skip in skips)))
-    return len(grams.intersection(zip(*(around[skip:] for skip in skips)))) / len(grams)
+    def _verify(self, segment: int, around: _Grams) -> bool:
+        """Whether the words around a passage hold enough of the segment that it retrieved."""
+        criteria, item, start = self.criteria, self.item_of_segment[segment], self.segment_starts[segment]
+        if max(map(len, self._parts(item))) >= criteria.telling_words:
+            needed = [self.terms[start : start + self.segment_sizes[segment]]]
+        else:
+            needed = filter(len, self._parts(item))
+        return all(_overlap(part, around, criteria.gram_words) >= criteria.min_overlap for part in needed)
+
+    def _overlaps(self, item: int, text: _Grams) -> list[float | None]:
+        return [_overlap(part, text, self.criteria.gram_words) if len(part) else None for part in self._parts(item)]
+
+    def _parts(self, item: int) -> tuple[np.ndarray, np.ndarray]:
+        """The terms of an item's question and of its answer."""
+        own, cut = self.terms[self.offsets[item] : self.offsets[item + 1]], self.question_lengths[item]
+        return own[:cut], own[cut:]
+
+
+def _grams_of(terms: np.ndarray) -> _Grams:
+    return cache(partial(_distinct_grams, terms.tolist()))
+
+
+def _distinct_grams(terms: list[int], size: int) -> set[tuple]:
+    return set(zip(*(terms[skip:] for skip in range(size))))
+
+
+def _overlap(part: np.ndarray, text: _Grams, gram_words: int) -> float:
+    """The share of the part's distinct n-grams that the text holds; a shorter part is one n-gram."""
+    size = min(gram_words, len(part))
+    grams = _distinct_grams(part.tolist(), size)
+    return len(grams & text(size)) / len(grams)
 
 
 def _with_leaks(docs: DataFrame, text_col: str, benchmark: _Benchmark, name: str) -> DataFrame:

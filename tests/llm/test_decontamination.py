@@ -2,14 +2,19 @@
 
 import math
 import random
+import re
 from collections import Counter
+from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from showtally.llm import decontamination
 from showtally.llm.block_max_wand import K1, B, build_index, retrieve
 from showtally.llm.decontamination import find_leaks, split_words
+from showtally.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose
 from tests.support import physical_plan, rows
 
@@ -68,7 +73,52 @@ def test_items_are_found_wherever_they_lie_and_clean_documents_are_not(spark, in
 def test_a_very_long_item_is_verified_whole(spark):
     item = prose(random.Random(4), 60_000)
     searched = find_leaks(documents(spark, [f"before {item} after", item[:9000]]), frame(spark, [(1, item)], ITEMS))
-    assert rows(searched, "doc_id", "leaks") == [(0, [(1, 1.0, 1.0, 1.0)]), (1, [])]
+    opening = (1, 1.0, pytest.approx(0.04, abs=0.03), pytest.approx(0, abs=0.02))
+    assert rows(searched, "doc_id", "leaks") == [(0, [(1, 1.0, 1.0, 1.0)]), (1, [opening])]
+
+
+def plain_leaks(text: str, items: list[str]) -> list[tuple]:
+    """Score every passage against every segment, and verify each pair that scores enough."""
+
+    def windows(count: int, size: int) -> set[int]:
+        return {min(start, max(count - size, 0)) for start in range(0, count, 48)}
+
+    def overlap(part: list[str], words: list[str]) -> float:
+        size = min(3, len(part))
+        own, there = ({tuple(each[at : at + size]) for at in range(len(each) - size + 1)} for each in (part, words))
+        return len(own & there) / len(own)
+
+    segments, parts = [], {}
+    for number, item in enumerate(re.findall(r"\w+", item) for item in items):
+        parts[number] = item[: -(len(item) // 3)], item[-(len(item) // 3) :]
+        telling = [part[at : at + 48] for part in parts[number] if len(part) >= 8 for at in windows(len(part), 48)]
+        segments += [(number, part, [part]) for part in telling] or [(number, item, parts[number])]
+    holders = Counter(term for _, segment, _ in segments for term in set(segment))
+    average, words, best = np.mean([len(segment) for _, segment, _ in segments]), re.findall(r"\w+", text), {}
+    for (number, segment, needed), at in product(segments, windows(len(words), 96)):
+        worth = {
+            term: math.log(1 + (len(segments) - holders[term] + 0.5) / (holders[term] + 0.5))
+            * (times * (K1 + 1) / (times + K1 * (1 - B + B * len(segment) / average)))
+            for term, times in Counter(segment).items()
+        }
+        score = sum(worth.get(term, 0) for term in set(words[at : at + 96])) / sum(worth.values())
+        if score >= 0.5 - 1e-10 and all(overlap(part, words[max(at - 96, 0) : at + 192]) >= 0.6 for part in needed):
+            best[number] = max(best.get(number, 0), score)
+    return [(n, pytest.approx(best[n]), *(overlap(part, words) for part in parts[n])) for n in sorted(best)]
+
+
+def test_leaks_equal_those_of_scoring_and_verifying_every_passage(spark):
+    rng = random.Random(6)
+    items = [prose(rng, words) for words in [300, 6, 10, 20, 45, 100] * 2]
+    quotations = [" ".join(items[0].split()[start : start + 110]) for start in (0, 47, 150)]
+    for words in (item.split() for item in items * 4):
+        start, kept = rng.randrange(len(words) // 2), rng.choice([1, 1, 0.9, 0.7])
+        quotations.append(" ".join(word for word in words[start : start + rng.randrange(70)] if rng.random() < kept))
+    texts = [f"{prose(rng, rng.randrange(150))} {quotation} {prose(rng, 60)}" for quotation in quotations]
+    searched = find_leaks(documents(spark, texts), frame(spark, list(enumerate(items)), ITEMS))
+    found = [leaks for _, leaks in rows(searched, "doc_id", "leaks")]
+    assert found == [plain_leaks(text, items) for text in texts]
+    assert all(found[:3]) and 10 < sum(map(bool, found)) < len(texts) - 10
 
 
 def test_question_and_answer_are_verified_apart(spark):
@@ -105,10 +155,12 @@ def test_a_question_or_answer_is_found_alone_however_long_the_other_is(spark):
     assert leaked_items(searched) == [[at // 2] for at in range(len(texts))]
 
 
-def test_a_task_holds_one_index_of_a_divided_benchmark(spark):
+def test_a_task_holds_one_index_of_a_divided_benchmark_and_no_text_is_stored(spark):
     items = frame(spark, [(at, prose(random.Random(at), 20)) for at in range(9)], ITEMS)
-    searched = find_leaks(documents(spark, ["text"]), items, index_bytes=600)
-    assert physical_plan(searched).count("ArrowEvalPython") == 1
+    with patch.object(decontamination, "materialize", side_effect=materialize) as storing:
+        searched = find_leaks(documents(spark, ["text"]), items, index_bytes=600)
+    assert physical_plan(searched).count("ArrowEvalPython") == 1 and searched.columns == ["doc_id", "text", "leaks"]
+    assert storing.call_count > 1 and all("text" not in call.args[0].columns for call in storing.call_args_list)
 
 
 def test_odd_items_repeated_rows_clashing_columns_and_empty_tables(spark):
