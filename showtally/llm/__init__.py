@@ -1,4 +1,8 @@
-"""Operators that prepare text corpora for training language models."""
+"""Operators that prepare text corpora for training language models.
+
+The operators that hand texts to Python set ``spark.sql.execution.arrow.maxBytesPerBatch`` to 2 MB for the session,
+unless it has a value already. The setting stays, because their results are computed only later.
+"""
 
 import sys
 
