@@ -1,6 +1,9 @@
 """From raw documents to token ids: known languages, no near duplicates, no benchmark leaks and no secrets.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the raw tables.
+All stages read texts whole, however long, and give no rows for an empty table. All but the last pass every column on
+as it is, also one that is named like an operator's findings.
+
 Run it as ``spark-submit corpus_pipeline.py RAW_FOLDER TARGET``.
 """
 
@@ -23,25 +26,36 @@ from showtally.session import build_session
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the models of the labelled languages reject, which includes null texts and those without a letter.
 
-    A document needs no label to stay. If none has one, there is nothing to reject a text with letters by.
+    A document needs no label to stay. If none has one, there is nothing to reject a text with letters by. Long
+    texts are scored whole, repeated rows share their fate, no column is touched, and an empty table stays empty.
     """
     identified = identify_language(_wrapped(docs), train_language_models(docs))
     return identified.where(~F.col("rejected")).select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose SimHash fingerprints are linked, keep that with the smallest id. Empty texts are one group."""
+    """Of documents whose SimHash fingerprints are linked, keep that with the smallest id.
+
+    Null and empty texts are one group, a null id ranks last, and of repeated rows one stays. Long texts are hashed
+    whole, no column is touched, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that give away an item of the ``benchmark`` table. Null and empty texts stay."""
+    """Drop documents that give away an item of the ``benchmark`` table, anywhere in their text.
+
+    Null and empty texts stay, and repeated rows share their fate. No column is touched, and either table may be empty.
+    """
     searched = find_leaks(_wrapped(docs), read_table(spark, sf_dir, "benchmark"))
     return searched.where(F.size("leaks") == 0).select("document.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a placeholder and correct ``n_chars``. Other rows, null texts too, stay unchanged."""
+    """Replace each secret by a placeholder and correct ``n_chars``. Other rows, null texts too, stay unchanged.
+
+    Long texts are scanned whole, repeated rows all stay, no other column is touched, and an empty table stays empty.
+    """
     scanned = redact_secrets(_wrapped(docs), train_randomness_model(label_samples(docs)))
     document = F.col("document").withField("text", F.coalesce("redacted", "text"))
     if "n_chars" in docs.columns:
@@ -50,7 +64,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, byte-level BPE ``token_ids`` and ``n_tokens``; a null or empty text has no tokens."""
+    """Each row's ``doc_id``, byte-level BPE ``token_ids`` and ``n_tokens``; a null or empty text has no tokens.
+
+    Long texts are encoded whole and repeated rows each. Other columns are left out, and an empty table stays empty.
+    """
     encoded = bpe.encode(docs, bpe.read_ranks(tokenizer_file(BYTE_RANKS_FILE)))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
