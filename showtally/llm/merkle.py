@@ -2,7 +2,8 @@
 
 Every group of rows, such as a language, has a tree of its own, and the groups' subroots are the leaves of a top tree.
 Levels are built bottom up and stored as rows that name their parent. A recursive query then climbs from every leaf,
-appends the siblings that it passes to the leaf's proof, and folds them into the hash of the row as it is now.
+appends the siblings that it passes to the leaf's proof, and folds them into the hash of the row as it is now. Spark
+shuffles all rows after every step of a recursion, so a proof only names its runs of siblings until the climb is over.
 
 Leaves are numbered range by range and a node has only a few children, so no task holds a group. All leaves pass the
 same few nodes near the root; such a node is therefore repeated for each shard of the leaves beneath it, and the
@@ -22,36 +23,34 @@ from showtally.scratch import materialize
 
 FAN_OUT = 8
 LEAVES_PER_SHARD = 256
-
-# Spark shuffles all unfinished proofs after every step of a recursion, so one step climbs several levels.
 LEVELS_PER_STEP = 4
 
 _DIGEST_BYTES = 32
 _TOP_TREE = -1
 
+# No tree has this many levels, even with two children to a node.
+_LEVEL_BOUND = 64
+
 # The first rows are the leaves. Each step moves those that have a parent to the far end of that parent's stride.
 # ``LIMIT ALL`` lifts Spark's bound on the rows of a recursion.
 _CLIMB = """
 WITH RECURSIVE climb AS (
-    SELECT doc_id, leaf, shard, parent, place, subroot, leaf AS root, claimed AS folded,
-           CAST(array() AS ARRAY<STRUCT<before: BINARY, after: BINARY>>) AS proof
-    FROM {{leaves}}
+    SELECT doc_id, leaf, shard, parent, place, claimed AS folded,
+           CAST(array() AS ARRAY<BIGINT>) AS runs, CAST(array() AS ARRAY<INT>) AS places
+    FROM {leaves}
     UNION ALL
-    SELECT doc_id, leaf, shard, parent, place, subroot, root,
+    SELECT climb.doc_id, climb.leaf, climb.shard, stride.parent, stride.place,
            aggregate(
-               siblings,
-               folded,
-               (digest, run) -> sha2(concat(lower(hex(run.before)), digest, lower(hex(run.after))), 256)
+               arrays_zip(stride.children, array_prepend(stride.places, climb.place))
+                   ::ARRAY<STRUCT<run: BINARY, place: INT>>,
+               climb.folded,
+               (digest, up) -> unhex(sha2(lower(hex(overlay(up.run, digest, up.place * length(digest) + 1))), 256))
            ),
-           concat(proof, siblings)
-    FROM (
-        SELECT climb.doc_id, climb.leaf, climb.shard, stride.parent, stride.place,
-               coalesce(climb.subroot, stride.subroot) AS subroot, stride.digest AS root, climb.folded, climb.proof,
-               concat(array({siblings}), stride.above) AS siblings
-        FROM climb JOIN {{strides}} AS stride ON climb.parent = stride.node AND climb.shard = stride.shard
-    )
+           concat(climb.runs, stride.runs),
+           concat(climb.places, array(climb.place), stride.places)
+    FROM climb JOIN {strides} AS stride ON climb.parent = stride.node AND climb.shard = stride.shard
 )
-SELECT doc_id, leaf, subroot, root, proof, folded FROM climb WHERE parent IS NULL LIMIT ALL
+SELECT doc_id, leaf, shard, folded, runs, places FROM climb WHERE parent IS NULL LIMIT ALL
 """
 
 
@@ -158,26 +157,29 @@ def verify_documents(
     rows with one id, a leaf is checked against an equal one, or else against that with the smallest digest. Columns
     that are not hashed are ignored, and either side may be empty.
     """
-    leaves = manifest.leaves().select(
-        "doc_id",
-        F.col("digest").alias("leaf"),
-        _whole(F.col("first_leaf"), leaves_per_shard).alias("shard"),
-        "parent",
-        "place",
-        F.when(F.col("is_subroot"), F.col("digest")).alias("subroot"),
-    )
-    climbed = docs.sparkSession.sql(
-        _CLIMB.format(siblings=_siblings("stride.children", "climb.place")),
-        leaves=materialize(_with_claims(leaves, _hashed(manifest, docs)), "claims"),
-        strides=materialize(_strides(manifest.nodes, levels_per_step, leaves_per_shard), "strides"),
-    )
-    proof = F.transform("proof", lambda run: F.struct(*[_hex(run[side]).alias(side) for side in ("before", "after")]))
-    return climbed.select(
+    first_shard, last_shard = (_whole(F.col(end), leaves_per_shard) for end in ("first_leaf", "last_leaf"))
+    each_shard = F.explode(F.sequence(first_shard, last_shard)).alias("shard")
+    leaves = manifest.leaves().withColumns({"leaf": F.col("digest"), "shard": first_shard})
+    claims = _with_claims(leaves.select("doc_id", "leaf", "shard", "parent", "place"), _hashed(manifest, docs))
+    inner = _inner_nodes(manifest)
+    strides = _strides(inner, levels_per_step).withColumn("shard", each_shard).drop("first_leaf", "last_leaf")
+    stored = {"leaves": materialize(claims, "claims"), "strides": materialize(strides, "strides")}
+    climbed = docs.sparkSession.sql(_CLIMB, **stored)
+
+    # A shard has one run for every few of its leaves, and at most two more on each level.
+    entries = inner.select(each_shard, F.struct("run", F.struct("children", "digest", "is_subroot")).alias("entry"))
+    known = entries.groupBy("shard").agg(F.map_from_entries(F.collect_list("entry")).alias("known"))
+    passed = climbed.join(known, "shard", "left").withColumn("runs", F.transform("runs", lambda at: F.col("known")[at]))
+    subroot = F.coalesce(F.get(F.filter("runs", lambda run: run["is_subroot"]), 0)["digest"], "leaf")
+    root = F.coalesce(F.try_element_at("runs", F.lit(-1))["digest"], "leaf")
+    return passed.select(
         "doc_id",
-        *[_hex(name).alias(name) for name in ("leaf", "subroot", "root")],
-        proof.alias("proof"),
-        F.col("folded").alias("folded_root"),
-        F.col("folded").eqNullSafe(_hex("root")).alias("verified"),
+        _hex("leaf").alias("leaf"),
+        _hex(subroot).alias("subroot"),
+        _hex(root).alias("root"),
+        F.zip_with("runs.children", "places", _siblings).alias("proof"),
+        _hex("folded").alias("folded_root"),
+        F.col("folded").eqNullSafe(root).alias("verified"),
     )
 
 
@@ -203,11 +205,11 @@ def _parent_of(node: Column, fan_out: int) -> Column:
     return _node(node["tree"], node["level"] + 1, _whole(node["index"], fan_out))
 
 
-def _siblings(children: str, place: str) -> str:
-    """SQL for the digests on either side of one place among a node's children."""
-    start = f"{place} * {_DIGEST_BYTES}"
-    before, after = f"substring({children}, 1, {start})", f"substring({children}, {start} + {_DIGEST_BYTES + 1})"
-    return f"named_struct('before', {before}, 'after', {after})"
+def _siblings(children: Column, place: Column) -> Column:
+    """The digests on either side of one place among a node's children."""
+    start = place * _DIGEST_BYTES
+    before, after = F.substring(children, 1, start), F.substr(children, start + _DIGEST_BYTES + 1)
+    return F.struct(_hex(before).alias("before"), _hex(after).alias("after"))
 
 
 def _levels(lowest: DataFrame, widest: int, fan_out: int) -> DataFrame:
@@ -240,26 +242,32 @@ def _with_claims(leaves: DataFrame, hashed: DataFrame) -> DataFrame:
         .join(splittable(smallest), "known_as", "left")
     )
     claimed = F.when(F.col("intact"), F.col("leaf")).otherwise(F.col("smallest"))
-    return matched.select(*leaves.columns, _hex(claimed).alias("claimed"))
+    return matched.select(*leaves.columns, claimed.alias("claimed"))
+
+
+def _inner_nodes(manifest: Manifest) -> DataFrame:
+    """The nodes that have children, each with a number for the ``run`` that these form."""
+    level = F.col("node.level") + F.when(F.col("node.tree") == _TOP_TREE, _LEVEL_BOUND).otherwise(0)
+    run = F.col("first_leaf") * 2 * _LEVEL_BOUND + level
+    return manifest.nodes.where(F.col("children").isNotNull()).withColumn("run", run)
 
 
-def _strides(nodes: DataFrame, levels: int, leaves_per_shard: int) -> DataFrame:
-    """For each inner node and ``shard``, where its parent links lead within that many levels.
+def _strides(inner: DataFrame, levels: int) -> DataFrame:
+    """For each inner node, the ``runs`` and ``children`` that its parent links pass within that many levels.
 
-    ``above`` has the siblings on the way. ``digest``, ``parent`` and ``place`` are those of the node reached, and
-    ``subroot`` is set if one was passed.
+    ``places`` are where the path enters all those runs but the first. ``parent`` and ``place`` are the last node's.
     """
-    inner = nodes.where(F.col("children").isNotNull())
-    inner = inner.withColumn("subroot", F.when(F.col("is_subroot"), F.col("digest")))
-    upper = inner.select(F.struct("node", "children", "digest", "parent", "place", "subroot").alias("upper"))
-    strides = inner.withColumn("above", F.array().cast("array<struct<before: binary, after: binary>>"))
+    upper = inner.select(F.struct("node", "run", "children", "parent", "place").alias("upper"))
+    passed = {"runs": F.array("run"), "children": F.array("children"), "places": F.array().cast("array<int>")}
+    strides = inner.withColumns(passed).select("node", "first_leaf", "last_leaf", "parent", "place", *passed)
     onward = {
-        "above": F.array_append("above", F.expr(_siblings("upper.children", "place"))),
-        "subroot": F.coalesce("subroot", "upper.subroot"),
-        **{name: F.col("upper")[name] for name in ("digest", "parent", "place")},
+        "runs": F.array_append("runs", F.col("upper.run")),
+        "children": F.array_append("children", F.col("upper.children")),
+        "places": F.array_append("places", F.col("place")),
+        "parent": F.col("upper.parent"),
+        "place": F.col("upper.place"),
     }
     moved = {name: F.when(F.isnull("parent"), F.col(name)).otherwise(value) for name, value in onward.items()}
     for _ in range(levels - 1):
         strides = strides.join(upper, F.col("parent") == F.col("upper.node"), "left").withColumns(moved).drop("upper")
-    shards = F.sequence(*[_whole(F.col(end), leaves_per_shard) for end in ("first_leaf", "last_leaf")])
-    return strides.select("node", F.explode(shards).alias("shard"), "children", *moved)
+    return strides
