@@ -20,7 +20,6 @@ from showtally.llm.arrays import joined_bytes, list_array, offsets_of, ranges
 from showtally.llm.exact_complements import Pattern, plan_packing
 from showtally.llm.frames import bound_batches, parts_for, text_of
 from showtally.llm.token_files import encode_batches
-from showtally.operators.tuning import fits_broadcast
 from showtally.scratch import materialize
 
 CAPACITY = 2048
@@ -28,6 +27,9 @@ CAPACITY = 2048
 # Small input splits are joined up to this size, because snippets repeat more within a larger task.
 TEXT_BYTES_PER_TASK = 128 << 20
 
+# So many tallies of three integers are broadcast, enough for a thousand tasks. More meet the pieces by a shuffle.
+MOST_TALLIES_BROADCAST = 1 << 21
+
 PIECE_COLUMNS = ("doc_id", "piece", "start", "length", "tokens", "sequence_id", "offset")
 
 _TOKEN = np.dtype("<u4")
@@ -133,8 +135,8 @@ def _place(pieces: DataFrame, capacity: int) -> DataFrame:
     places = pieces.sparkSession.createDataFrame(_places(plan_packing(counts)))
 
     # The plan is bounded by the capacity, but the tallies grow with the number of tasks.
-    tallies = tallies.drop("count")
-    ranked = pieces.join(F.broadcast(tallies) if fits_broadcast(tallies) else tallies.hint("merge"), ["task", "length"])
+    strategy = "broadcast" if tallies.count() <= MOST_TALLIES_BROADCAST else "merge"
+    ranked = pieces.join(tallies.drop("count").hint(strategy), ["task", "length"])
     rank = F.col("earlier") + F.col("ordinal")
     planned = ranked.join(F.broadcast(places), "length").where(rank.between(F.col("first_rank"), F.col("end_rank") - 1))
     turn, abreast = rank - F.col("first_rank"), F.col("abreast")

@@ -10,11 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from showtally.llm import packing
 from showtally.llm.exact_complements import best_fit, plan_packing
 from showtally.llm.files import tokenizer_file
 from showtally.llm.packing import PIECE_COLUMNS, assemble_sequences, pack_documents
-from tests import support
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose
+from tests.support import rows
 
 WORDS = "word_bpe_49k.json"
 
@@ -95,14 +96,14 @@ def test_best_fit_on_counts_equals_best_fit_piece_by_piece(lengths):
     assert sorted(map(sum, spelled_out(best_fit(histogram(lengths, 30))))) == sorted(fills)
 
 
-@pytest.mark.parametrize("broadcast_bound", ["10m", "-1"])
-def test_the_sequences_hold_every_document_whole_or_in_full_pieces(spark, broadcast_bound):
+@pytest.mark.parametrize("broadcast_bound", [packing.MOST_TALLIES_BROADCAST, 0])
+def test_the_sequences_hold_every_document_whole_or_in_full_pieces(spark, monkeypatch, broadcast_bound):
     rng, library = random.Random(1), Tokenizer.from_file(tokenizer_file(WORDS))
     texts = [prose(rng, rng.randrange(30)) for _ in range(300)] + ODD_TEXTS + ["the same"] * 150
     texts += [prose(rng, 20_000), *("a " * words for words in (62, 63, 64, 127))]
-    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bound}):
-        packed = pack_documents(documents(spark, texts), tokenizer_file(WORDS), 0, capacity=64, by_snippet=True)
-        pieces, sequences = packed.collect(), {row.sequence_id: row for row in assemble_sequences(packed).collect()}
+    monkeypatch.setattr(packing, "MOST_TALLIES_BROADCAST", broadcast_bound)
+    packed = pack_documents(documents(spark, texts), tokenizer_file(WORDS), 0, capacity=64, by_snippet=True)
+    pieces, sequences = packed.collect(), {row.sequence_id: row for row in assemble_sequences(packed).collect()}
 
     expected = {(doc, n): ids for doc, text in enumerate(texts) for n, ids in enumerate(pieces_of(text, 64, library))}
     assert sorted((piece.doc_id, piece.piece) for piece in pieces) == sorted(expected)
@@ -119,7 +120,7 @@ def test_odd_ids_repeats_and_clashing_columns(spark):
     docs = frame(spark, records, "doc_id long, text string, length long, task string")
     packed = pack_documents(docs, tokenizer_file(WORDS), 0)
     assert tuple(packed.columns) == PIECE_COLUMNS
-    assert support.rows(packed, "doc_id", "length", "sequence_id") == [(None, 2, 0), (7, 1, 0), (7, 3, 0), (7, 3, 0)]
+    assert rows(packed, "doc_id", "length", "sequence_id") == [(None, 2, 0), (7, 1, 0), (7, 3, 0), (7, 3, 0)]
 
 
 def test_an_empty_table_has_no_sequences(spark):
