@@ -13,7 +13,8 @@ of a whole corpus, so the text is dealt into shards in such a way that equal win
 
 Hashes only decide where bytes are compared, so a collision costs time and never changes the result. The more often
 an anchor occurs, the fewer others share its route; the windows of one too frequent for a shard travel singly, by
-their own hash.
+their own hash. Every block may have such a window, so it first meets its copies from a *heat* of neighbouring blocks,
+and only the earliest of each heat go on to meet each other.
 """
 
 from collections.abc import Iterator
@@ -72,12 +73,13 @@ _PASSAGES = pa.schema(
 
 @dataclass(frozen=True)
 class Sizes:
-    """Bytes of text per block, shard and route, and the most parcels from a block. None changes the result."""
+    """Bytes per block, shard and route, parcels from a block, and blocks per heat. None changes the result."""
 
     block: int = 8 << 20
     shard: int = 1 << 17
-    route: int = 1 << 20
+    route: int = 1 << 17
     fan_out: int = 1 << 14
+    heat: int = 1 << 11
 
 
 def remove_repeats(
@@ -96,7 +98,6 @@ def remove_repeats(
     """
     if min_length < 1:
         raise ValueError("min_length must be positive.")
-    width = shuffle_width(docs)
     post = Post(parts_for(docs, text_col, sizes.block), sizes.fan_out)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     # Equal rows would all fall into one block.
@@ -111,19 +112,26 @@ def remove_repeats(
         return _assign_routes(reports, post, sizes.route)
 
     def cut(table: pa.Table, replies: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_Block(table, min_length).cut_passages(replies), _PASSAGES)
+        return pa.Table.from_batches(_Block(table, min_length).cut_passages(replies, sizes.heat), _PASSAGES)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _search(batches, min_length, sizes.shard)
 
+    def run_heats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _run_heats(batches, min_length, sizes.shard)
+
+    def by_route(passages: DataFrame) -> DataFrame:
+        return passages.repartition(max(post.count, shuffle_width(docs)), "route").sortWithinPartitions("route", "rank")
+
     def remove(table: pa.Table, removals: pa.Table) -> pa.Table:
         return _Block(table, min_length).without(removals["start"].to_numpy(), removals["end"].to_numpy())
 
     anchors = post.deliver(blocks.applyInArrow(report, PARCEL_TYPE))
     routes = post.deliver(anchors.applyInArrow(assign, PARCEL_TYPE))
     passages = blocks.cogroup(routes).applyInArrow(cut, from_arrow_schema(_PASSAGES))
-    shards = passages.repartition(width, "route").sortWithinPartitions("route", "rank")
-    removals = shards.mapInArrow(search, from_arrow_schema(_REMOVALS))
+    if post.count > sizes.heat:
+        passages = by_route(passages).mapInArrow(run_heats, from_arrow_schema(_PASSAGES))
+    removals = by_route(passages).mapInArrow(search, from_arrow_schema(_REMOVALS))
     return restore_copies(blocks.cogroup(removals.groupBy("block")).applyInArrow(remove, from_arrow_schema(_RESULT)))
 
 
@@ -183,17 +191,21 @@ class _Block:
         columns = routes[opens], self.ranks[documents[opens]], starts[opens], ends[np.roll(opens, -1)]
         return zip(*(column.tolist() for column in columns))
 
-    def cut_passages(self, replies: pa.Table) -> Iterator[pa.RecordBatch]:
+    def cut_passages(self, replies: pa.Table, heat: int) -> Iterator[pa.RecordBatch]:
         """Each distinct routed passage for the first document that has it. Later ones lose it without more ado."""
         if not len(replies):
             return
         text, length, seen, lost = self.data.tobytes(), self.length, {}, []
+        first_to_split = {}
         for route, rank, first, end in self.routed_spans(replies):
             singly = route == _SINGLY
+            if singly and first_to_split.setdefault(text[first : end + length - 1], rank) < rank:
+                lost.append([first, end + length - 1])
+                continue
             for start, stop in pairwise(range(first, end + 1)) if singly else [(first, end)]:
                 passage = text[start : stop + length - 1]
                 if passage not in seen:
-                    own_route = ~(xxhash.xxh3_64_intdigest(passage) >> 1) if singly else route
+                    own_route = _own_route(passage, self.number // heat) if singly else route
                     seen[passage] = (own_route, rank, self.number, passage, [start], None)
                 elif seen[passage][1] == rank:
                     seen[passage][4].append(start)
@@ -280,6 +292,34 @@ def _search(batches: Iterator[pa.RecordBatch], length: int, shard_bytes: int) ->
         yield _search_shard(known, waiting, length)
 
 
+def _own_route(window: bytes, heat: int = 0) -> int:
+    """The route of a window that travels singly. No other route is negative."""
+    return ~(xxhash.xxh3_64_intdigest(window, heat) >> 1)
+
+
+def _run_heats(batches: Iterator[pa.RecordBatch], length: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
+    """What ``_search`` removes, as settled rows, and the earliest copies of each single window on a common route."""
+    winners = []
+
+    def watched() -> Iterator[pa.RecordBatch]:
+        current, earliest = None, {}
+        for batch in batches:
+            singles = batch.filter(batch["route"].to_numpy() < 0)
+            for route, rank, block, window, *places in zip(*(column.to_pylist() for column in singles.columns)):
+                if route != current:
+                    current, earliest = route, {}
+                if earliest.setdefault(window, rank) == rank:
+                    winners.append((_own_route(window), rank, block, window, *places))
+            yield batch
+
+    for removals in _search(watched(), length, shard_bytes):
+        blocks, one_each = removals["block"], np.ones(len(removals), int)
+        spans = [list_array(one_each, removals[bound]) for bound in ("start", "end")]
+        yield pa.record_batch([blocks, one_each, blocks, pa.nulls(len(blocks)), *spans], _PASSAGES)
+        yield _batch(winners)
+        winners.clear()
+
+
 def _search_shard(known: dict[bytes, tuple[int, int]], waiting: list[tuple], length: int) -> pa.RecordBatch:
     """The spans of the waiting passages whose windows also lie in a known passage of a lower rank."""
     sizes = np.fromiter(map(len, known), np.int64)

@@ -57,6 +57,7 @@ def test_a_string_too_long_for_packed_sort_keys():
     [
         (50, Sizes()),
         (50, Sizes(block=9000, shard=1500, route=900, fan_out=4)),
+        (50, Sizes(block=9000, shard=1500, route=900, heat=3)),
         (17, Sizes(route=20_000)),
         (3, Sizes(shard=5000)),
     ],
