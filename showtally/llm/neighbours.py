@@ -1,13 +1,18 @@
 """Approximate nearest neighbours by inner product, from one robust-pruned graph per shard (see ``pruned_graph``).
 
 Distinct rows are dealt into shards of bounded size by hash, so a hot id or a crowd of equal or similar vectors
-spreads over all of them. Blocks of queries then meet every shard, and the shards' best are merged. Neither side is
-broadcast or collected. Edges join vectors of like direction, whatever their lengths. A search starts from the longest
-vectors and some others, and follows the inner product itself.
+spreads over all of them. Edges join vectors of like direction, whatever their lengths. A search starts from the
+longest vectors and some others, and follows the inner product itself.
+
+To search, a task loads a *rack* of as many shards as fit its memory, lets the queries stream past it in blocks, and
+passes on only each query's best of the whole rack. The index is thus shuffled once however many queries there are,
+and neither side is broadcast or collected.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -15,18 +20,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from showtally.llm.arrays import list_array, offsets_of, ranges, run_heads
+from showtally.llm.arrays import list_array, ranges, run_heads
 from showtally.llm.pruned_graph import ENTRY_POINTS, Shape, Space, beam_search, build_graph
 from showtally.operators.paging import top_per_group
 from showtally.operators.tuning import shuffle_width
 from showtally.scratch import materialize
 
 SHARD_ROWS = 8192
-QUERY_BLOCK_ROWS = 8192
+RACK_BYTES = 192 << 20
+QUERY_BLOCK_ROWS = 256
 SEARCH_BEAM = 96
 
-_QUERIES_AT_ONCE = 256
-
 # A node is a distinct vector of a shard, with the ascending ids of the rows that have it.
 _NODES = pa.schema(
     {
@@ -84,19 +88,20 @@ def search_graph_index(
     vector_col: str = "embedding",
     beam: int = SEARCH_BEAM,
     block_rows: int = QUERY_BLOCK_ROWS,
+    rack_bytes: int = RACK_BYTES,
 ) -> DataFrame:
     """The ``k`` nearest rows found for each usable query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     The score is the inner product of the original vectors in double precision, and ties go to the smaller id.
     A query never finds its own id, nor a vector of another length, and gets fewer rows only if there are no more.
-    An id with several vectors counts once, with its best score.
+    An id with several vectors counts once, with its best score. Blocks and racks never change the result.
     """
 
     def by_graph(points: np.ndarray, edges: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
         space = Space(points)
         return lambda targets: beam_search(space, edges, targets, max(beam, 2 * k))[0][:, : 2 * k]
 
-    return _search(index, _usable(queries, id_col, vector_col), k, block_rows, by_graph)
+    return _search(index, _usable(queries, id_col, vector_col), k, by_graph, block_rows, rack_bytes)
 
 
 def search_exactly(
@@ -113,7 +118,7 @@ def search_exactly(
 
         return propose
 
-    return _search(index, _usable(queries, id_col, vector_col), k, QUERY_BLOCK_ROWS, by_scan)
+    return _search(index, _usable(queries, id_col, vector_col), k, by_scan, QUERY_BLOCK_ROWS, RACK_BYTES)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -133,31 +138,66 @@ def _one_of(count: int) -> Column:
     return F.pmod(F.xxhash64("id", "vector"), F.lit(count))
 
 
-def _search(index: DataFrame, queries: DataFrame, k: int, block_rows: int, proposer: _Proposer) -> DataFrame:
-    def search(nodes: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(nodes) or not len(block):
-            return _FOUND.empty_table()
-        nodes = nodes.sort_by("node")
-        points, ids = _matrix(nodes["vector"]), nodes["ids"].combine_chunks()
-        propose = proposer(points, _matrix(nodes["edges"]))
-        parts = (block.slice(start, _QUERIES_AT_ONCE) for start in range(0, len(block), _QUERIES_AT_ONCE))
-        return pa.concat_tables(_best_rows(part, points, ids, propose, k) for part in parts)
-
-    def each_of(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
-
-    shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    blocks = max(1, math.ceil(queries.count() / block_rows))
-    nodes = index.withColumn("block", each_of(blocks))
-    asked = queries.withColumn("block", _one_of(blocks)).withColumn("shard", each_of(shards))
-    keys, tasks = ["shard", "block", "size"], max(shards, blocks, shuffle_width(index))
-    nodes, asked = (side.withColumn("size", F.size("vector")).repartition(tasks, *keys) for side in (nodes, asked))
-    found = nodes.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(search, from_arrow_schema(_FOUND))
+def _search(
+    index: DataFrame, queries: DataFrame, k: int, proposer: _Proposer, block_rows: int, rack_bytes: int
+) -> DataFrame:
+    def load(parts: Iterable[pa.RecordBatch]) -> tuple:
+        nodes = pa.Table.from_batches(parts)
+        points = _matrix(nodes["vector"])
+        return points, pa.concat_arrays(nodes["ids"].chunks), proposer(points, _matrix(nodes["edges"]))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, of_rack in _runs(batches, "rack", "size"):
+            loaded = []
+            for (shard,), parts in _runs(of_rack, "shard"):
+                if shard < shards:
+                    loaded.append(load(parts))
+                elif loaded:
+                    for block in _blocks(parts, block_rows):
+                        found = pa.concat_tables(_best_rows(block, *graph, k) for graph in loaded)
+                        yield from found.take(_leading(*(part.to_numpy() for part in found.columns), k)).to_batches()
+
+    node_bytes = 8 * (F.size("vector") + F.size("ids")) + 4 * F.size("edges")
+    shards, index_bytes = index.agg(F.max("shard") + 1, F.sum(node_bytes)).fillna(1).first()
+    racks = min(shards, max(math.ceil(index_bytes / rack_bytes), index.sparkSession.sparkContext.defaultParallelism))
+    # The queries follow the last shard of every rack.
+    asked = queries.withColumn("shard", F.lit(shards))
+    each_rack = F.explode(F.sequence(F.lit(0), F.lit(racks - 1)))
+    sides = index.withColumn("rack", (F.col("shard") % racks).cast("int")), asked.withColumn("rack", each_rack)
+    dealt = DataFrame.unionByName(*sides, allowMissingColumns=True).repartitionById(racks, "rack")
+    ordered = dealt.withColumn("size", F.size("vector")).sortWithinPartitions("rack", "size", "shard", "node")
+    found = ordered.mapInArrow(search, from_arrow_schema(_FOUND))
     once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     ranked = top_per_group(once, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+def _runs(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """Each run of rows that are equal in these columns, as their values and the run's rows in parts."""
+
+    def parts() -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in batches:
+            keys = [batch[name].to_numpy() for name in names]
+            heads = np.flatnonzero(np.any([run_heads(key) for key in keys], axis=0)).tolist()
+            for first, end in pairwise([*heads, len(batch)]):
+                yield tuple(key[first] for key in keys), batch[first:end]
+
+    return ((key, map(itemgetter(1), run)) for key, run in groupby(parts(), key=itemgetter(0)))
+
+
+def _blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    return (pa.table(batch.slice(start, rows)) for batch in batches for start in range(0, len(batch), rows))
+
+
+def _leading(query: np.ndarray, found: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """The places of each query's best ``k`` distinct ids, best first."""
+    order = np.lexsort((found, -scores, query))
+    by_id = np.lexsort((found[order], query[order]))
+    order = order[np.sort(by_id[run_heads(query[order[by_id]]) | run_heads(found[order[by_id]])])]
+    heads = np.flatnonzero(run_heads(query[order]))
+    return order[ranges(heads, np.minimum(np.diff(heads, append=len(order)), k))]
+
+
 def _best_rows(
     queries: pa.Table, points: np.ndarray, ids: pa.ListArray, propose: Callable[[np.ndarray], np.ndarray], k: int
 ) -> pa.Table:
@@ -174,14 +214,11 @@ def _best_rows(
     counts = np.minimum(ids.value_lengths().to_numpy()[node], k + 1)
     found = ids.values.to_numpy()[ranges(ids.offsets.to_numpy()[node], counts)]
     query, scores = np.repeat(query, counts), np.repeat(scores, counts)
-    order = np.lexsort((found, -scores, query))
-    order = order[found[order] != query_ids[query[order]]]
-    by_id = np.lexsort((found[order], query[order]))
-    order = order[np.sort(by_id[run_heads(query[order[by_id]]) | run_heads(found[order[by_id]])])]
+    others = np.flatnonzero(found != query_ids[query])
+    best = others[_leading(query[others], found[others], scores[others], k)]
 
-    per_query = np.bincount(query[order], minlength=len(queries))
-    short = (per_query < k) & (proposed.shape[1] < len(points))
-    best = order[ranges(offsets_of(per_query)[:-1], np.where(short, 0, np.minimum(per_query, k)))]
+    short = (np.bincount(query[best], minlength=len(queries)) < k) & (proposed.shape[1] < len(points))
+    best = best[~short[query[best]]]
     every_node = np.arange(len(points))[None]
     scanned = (_best_rows(queries.slice(row, 1), points, ids, lambda _: every_node, k) for row in np.flatnonzero(short))
     return pa.concat_tables([pa.table([query_ids[query[best]], found[best], scores[best]], schema=_FOUND), *scanned])
