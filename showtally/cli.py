@@ -165,7 +165,7 @@ def _stream(args: Arguments) -> None:
 
 def _close_days(args: Arguments) -> None:
     """Close each day from the landing exports once its deadline has passed, and set late rows aside."""
-    follow_day_close(_open_stream(args), args.deadline).awaitTermination()
+    follow_day_close(_open_stream(args), args.deadline, args.disorder).awaitTermination()
 
 
 def _ingest(args: Arguments) -> None:
@@ -200,6 +200,7 @@ _ARGUMENTS = {
     "--lists-only": {"action": "store_true", "help": "keep the stored shows"},
     "--keep": {"type": int, "required": True, "help": "how many of the latest commits readers may still be using"},
     "--deadline": {"type": _hours, "default": DEADLINE, "metavar": "HOURS", "help": "after the day's end; 8 if unset"},
+    "--disorder": {"type": _hours, "default": timedelta(0), "metavar": "HOURS", "help": "how long each close waits"},
     "--day": _A_DATE,
     "--first": _A_DATE,
     "--last": _A_DATE,
@@ -241,7 +242,7 @@ _COMMANDS = {
     "publish": (_publish, ["report", "--target", "--url", "--first", "--last"]),
     "ingest": (_ingest, ["--files", *_STREAMING]),
     "stream": (_stream, ["stream", *_STREAMING]),
-    "close-days": (_close_days, [*_STREAMING, "--deadline"]),
+    "close-days": (_close_days, [*_STREAMING, "--deadline", "--disorder"]),
     "query": (_query, ["query", "--source", "--output"]),
 }
 

@@ -58,8 +58,10 @@ def refresh_with_audit(
     with store.publishing() as draft:
         audit = draft[AUDIT]
         audit.create()
-        run = (audit.read().agg(F.max("run")).first()[0] or 0) + 1 if run is None else run
-        entries = [entry.asDict() for entry in audit.read().where(F.col("run") == run).collect()]
+        if run is None:
+            run, entries = (audit.read().agg(F.max("run")).first()[0] or 0) + 1, []
+        else:
+            entries = [entry.asDict() for entry in audit.read().where(F.col("run") == run).collect()]
         if not entries:
             entries = _run(run, export, source, inputs, draft, force)
             table = pa.Table.from_pylist(entries, to_arrow_schema(REPORTS[AUDIT].schema))

@@ -16,7 +16,7 @@ from showtally.jobs.feed_files import backfill_shares
 from showtally.jobs.shares import SUPPLIED_DATE, TABLES, close_share_day, load_shares, refresh_shares
 from showtally.operators import shares
 from showtally.operators.exports import dated
-from showtally.operators.screenings import MEASURES, is_active, money_total, sum_by_title, sum_measures, total
+from showtally.operators.screenings import MEASURES, money_total, sum_by_title, sum_measures, total
 from showtally.operators.venues import GEO, LEVELS
 from showtally.plans.replay import (
     last_two_days,
@@ -168,13 +168,13 @@ def replica_refresh(spark: SparkSession, data_dir: str, target: str | None = Non
     """A replica that dates from yesterday's first export, after today's slices were copied into it."""
     inputs, feed, store = open_replay(spark, data_dir, target)
     source, copy = source_and_copy(store)
-    stale = feed.first_export(feed.yesterday)
+    stale, its_dates = feed.first_export(feed.yesterday), DateRange.horizon(feed.yesterday, shares.HORIZON_DAYS)
     run_together(
         spark,
         [
             partial(store_cinema_shares, source, current_screenings(inputs), inputs),
             partial(store_cinema_presale, source, feed.final_exports(), inputs),
-            partial(store_cinema_shares, copy, dated(stale, DateRange.horizon(feed.yesterday, shares.HORIZON_DAYS)), inputs),
+            partial(store_cinema_shares, copy, dated(stale, its_dates), inputs),
             partial(store_cinema_presale, copy, stale, inputs),
         ],
     )

@@ -142,6 +142,6 @@ class ReportReader:
         return forecast_lookup(visible, fetch_date, predict_date, page=page, size=size)
 
     def update_time(self) -> datetime | None:
-        """When the export behind the last load was made."""
+        """When the export behind the last load was made. This alone moves on, and tells when to open a new reader."""
         last = last_load(self._store["refresh_log"].read()).first()
         return last and last.update_time

@@ -9,7 +9,7 @@ a watermark each: one over the days that wait, and one over the last day whose d
 lower of the two, which is always the second.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 from itertools import product
 
@@ -21,7 +21,8 @@ from showtally.dates import DateSet
 from showtally.functions.times import MIDNIGHT, business_date, calendar_date
 from showtally.jobs import presale, shares, title_index, watchlist
 from showtally.jobs.ordering import note_export
-from showtally.operators.exports import EXPORT_KEY, Feed, dated
+from showtally.operators.copies import restore_copies
+from showtally.operators.exports import EXPORT_KEY, Export, Feed, dated
 from showtally.operators.screenings import is_active, is_open
 from showtally.operators.title_index import index_entries
 from showtally.scratch import cached
@@ -39,8 +40,6 @@ WATERMARK_POLICY = "spark.sql.streaming.multipleWatermarkPolicy"
 _FIGURES = ("hall", "film_raw", "session_ts", "session_status", "people", "seats", "bo", "feed_occupancy")
 _DELIVERY = (*EXPORT_KEY, "pos_cinema")
 
-_COPIES_AT_ONCE = 4096
-
 
 def follow_day_close(
     stream: Stream, deadline: timedelta = DEADLINE, disorder: timedelta = timedelta(0)
@@ -84,7 +83,7 @@ def _due_and_late(landing: DataFrame, deadline: timedelta, disorder: timedelta)
     """Late rows as they land, and the others, with their number of ``copies``, when their day is due."""
     day, passed = F.col("snapshot_date"), _last_day_over(deadline + disorder)
     # Naming the event time keeps a filter above the watermark, which must see all rows.
-    is_late = F.when(F.col("due").isNotNull(), _last_day_over(deadline) >= day)
+    is_late = F.coalesce(F.when(F.col("due").isNotNull(), _last_day_over(deadline) >= day), F.lit(False))
     clock = landing.withColumn("due", _event_time(passed)).withWatermark("due", "0 seconds")
     days = landing.withColumn("due", _event_time(F.greatest(day, passed))).withWatermark("due", "0 seconds")
 
@@ -106,9 +105,10 @@ def _close_days(due: DataFrame, inputs: Inputs, store: ReportStore) -> None:
 
     feed = Feed(due.where(days.contains("snapshot_date")))
     inputs.check("venues", "title_aliases", "presale_calendar", "watchlist")
-    for job, day in product((shares.JOB, presale.JOB, watchlist.JOB, title_index.JOB), feed.days):
-        note_export(store, job, day.final)
-    closing, scope = _spelled_out(feed.final_exports()), days.contains("op_date")
+    # After the last export that a day could have, the intraday jobs load none of that day unless they are forced to.
+    for job, day in product((shares.JOB, presale.JOB, watchlist.JOB, title_index.JOB), days):
+        note_export(store, job, Export(day, datetime.max))
+    closing, scope = restore_copies(feed.final_exports()), days.contains("op_date")
     own_date, morning_after = F.col("op_date") == F.col("snapshot_date"), F.date_add("op_date", 1)
     by_business_date = dated(closing).where(own_date)
     by_calendar = dated(closing, start_hour=MIDNIGHT).where(own_date).withColumn("fetch_date", morning_after)
@@ -124,10 +124,3 @@ def _close_days(due: DataFrame, inputs: Inputs, store: ReportStore) -> None:
                 partial(draft["closed_days"].append, delivered.distinct()),
             ],
         )
-
-
-def _spelled_out(counted: DataFrame) -> DataFrame:
-    """Each row as often as it landed, in portions, so that no array grows with the number of copies."""
-    portion = F.explode(F.sequence("copies", F.lit(1), F.lit(-_COPIES_AT_ONCE)))
-    copy = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(_COPIES_AT_ONCE))))
-    return counted.withColumn("copies", portion).withColumn("copies", copy).drop("copies")

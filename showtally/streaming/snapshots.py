@@ -26,6 +26,7 @@ from showtally.jobs.presale import JOB as PRESALE_JOB
 from showtally.jobs.presale import OBSERVATION, tracked_pairs
 from showtally.jobs.shares import JOB as SHARE_JOB
 from showtally.jobs.shares import SUPPLIED_DATE
+from showtally.jobs.title_index import JOB as TITLE_JOB
 from showtally.jobs.watchlist import JOB as WATCHLIST_JOB
 from showtally.jobs.watchlist import replace_watchlist
 from showtally.operators import coverage, shares
@@ -33,6 +34,7 @@ from showtally.operators.arrivals import LOG_KEY, log_entries
 from showtally.operators.exports import EXPORT_KEY, ExportDay, Feed, dated, in_final_export, with_fetch_date
 from showtally.operators.presale import advance_sales
 from showtally.operators.screenings import combine_statuses, is_active, sum_by_title
+from showtally.operators.title_index import index_entries
 from showtally.operators.venues import enrich_venue, operating_venues
 from showtally.schemas import DATE, LOCAL_TIME, LONG, SCREENINGS, TEXT, columns
 from showtally.session import run_together
@@ -151,7 +153,7 @@ def follow_status(stream: Stream) -> StreamingQuery:
 
 
 def follow_reports(stream: Stream) -> StreamingQuery:
-    """Keep the screening detail, status counts, unscheduled films and both watchlist tables as the batch jobs do."""
+    """Keep the detail, title index, status counts, unscheduled films and both watchlist tables as the batch jobs do."""
     unused = ("film_feature", "is_latest")
     ledger = stream.ledger("screenings", StructType([field for field in SCREENINGS if field.name not in unused]))
     store = ReportStore(stream.spark, stream.target)
@@ -174,10 +176,11 @@ def follow_reports(stream: Stream) -> StreamingQuery:
         by_calendar = with_fetch_date(stored.current_view(start_hour=MIDNIGHT))
         writes = [
             partial(detail.replace_slice, shares.screening_detail(current, inputs.venues, inputs.aliases), scope),
+            partial(store["title_index"].replace_slice, index_entries(current, inputs.aliases), scope),
             partial(replace_watchlist, by_calendar, scope, inputs, store),
         ]
         if batch.adds_to_newest:
             writes.append(partial(load_status, stored.newest_export(), batch.changed[-1].final, inputs, stream.target))
         run_together(stream.spark, writes)
 
-    return _follow_exports(stream, update, [SHARE_JOB, STATUS_JOB, WATCHLIST_JOB], unused)
+    return _follow_exports(stream, update, [SHARE_JOB, STATUS_JOB, TITLE_JOB, WATCHLIST_JOB], unused)

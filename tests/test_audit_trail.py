@@ -11,8 +11,9 @@ def test_each_run_has_one_entry_per_table_whether_it_wrote_was_stopped_or_was_sk
     evening = at(2, "20:00")
     programme = [screening(start=evening)] * 2 + [screening("unknown", start=evening, bo="0.01")]
     programme += [screening(film=None, start=evening, people=None, status="planned")]
+    cancelled = screening(start=at(1, "20:00"), status="cancelled")
     inputs = chain.land(
-        screenings=export(1, "12:00", screening(start=at(1, "20:00"), status="cancelled")) + export(2, "12:00", *programme),
+        screenings=export(1, "12:00", cancelled) + export(2, "12:00", *programme),
         venues=[venue("P1", "Alpha", city=None)],
         presale_calendar=[dict(fetch_date=day(2), presale_date=day(2))],
     ).inputs
@@ -35,7 +36,9 @@ def test_each_run_has_one_entry_per_table_whether_it_wrote_was_stopped_or_was_sk
     assert set(entries(1).values()) == {("written", 0, 0, 0)} and set(entries(3).values()) == {("skipped", 0, 0, 0)}
     by_level = {"total": (1, 30, money("600.01")), "center": (1, 20, 600), "city": (0, 0, 0), "cinema": (1, 20, 600)}
     assert entries(2) == {"screening_detail": ("written", 4, 30, money("900.01"))} | {
-        f"{family}_share_{level}": ("written", *sums) for family in ("film", "presale") for level, sums in by_level.items()
+        f"{family}_share_{level}": ("written", *sums)
+        for family in ("film", "presale")
+        for level, sums in by_level.items()
     }
     assert chain.store.commits.numbers() == [1, 2, 3] and chain.store["refresh_log"].read().count() == 2
 

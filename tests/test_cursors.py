@@ -72,7 +72,7 @@ def test_a_client_goes_on_after_a_refresh_whether_its_row_is_gone_or_has_more_co
     chain.land(user_grants=[dict(grant_id=1, username="ann", user_auth_role="city", user_auth_area="CityA")])
     detail = chain.store["screening_detail"]
     request = Request("screening_detail", DateRange.single(day(1)), Area("cinema", "Alpha"), "Moon")
-    others = [(day(2), "CityA", "Alpha", "Moon"), (day(1), "Hidden", "Alpha", "Moon"), (day(1), "CityA", "Alpha", "Sun")]
+    others = [(day(2), "CityA", "Alpha", "Moon"), (day(1), "CityB", "Alpha", "Moon"), (day(1), "CityA", "Alpha", "Sun")]
 
     def next_page(halls: str, cursor: Cursor | None) -> tuple[str, Cursor]:
         stored = [(day(1), "CityA", "Alpha", "Moon", hall) for hall in halls] + [(*other, "c") for other in others]

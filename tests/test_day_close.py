@@ -49,6 +49,8 @@ def test_a_day_closes_once_just_after_its_deadline_as_the_morning_job_would_clos
 
     commits = chain.store.commits.numbers()
     assert follow(chain, *export(1, "05:30", straggler, straggler)) == 0
+    for refresh in (shares.refresh_shares, presale.refresh_presale):
+        refresh(chain.inputs.feed.newest_export(), chain.inputs, chain.target)
     assert chain.store.commits.numbers() == commits
     assert rows(chain.store["late_screenings"].read(), "film_raw", "film_feature") == [("Late", "kept")] * 3
     assert rows(chain.store["closed_days"].read()) == [(day(1), name, at(2, "05:30")) for name in ("P1", "P2", "P3")]

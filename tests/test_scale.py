@@ -3,11 +3,9 @@
 import re
 from pathlib import Path
 from types import SimpleNamespace
-from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -25,6 +23,7 @@ from tests.support import (
     at,
     day,
     export,
+    paths_opened,
     physical_plan,
     rows,
     screening,
@@ -111,11 +110,11 @@ def test_a_refresh_opens_no_raw_file_and_lists_no_stored_folder_of_an_earlier_da
     spoil(chain.folder, "screenings.parquet/snapshot_date=*")
     land(2)
     Path(raw.path, f"snapshot_date={day(3)}").mkdir()
-    with patch.object(DataFrameReader, "parquet", autospec=True, side_effect=DataFrameReader.parquet) as reads:
+    with paths_opened(chain.target) as listed:
         refresh_shares(chain.inputs.feed.newest_export(), chain.inputs, chain.target)
     assert rows(chain.store["film_share_total"].read(), "op_date") == [(day(1),), (day(2),)]
-    listed = {path for call in reads.call_args_list for path in call.args[1:] if path.startswith(chain.target)}
-    assert listed == {chain.store["refresh_log"].path}
+    (just_written,) = chain.store["screening_detail"].folders(F.col("op_date") == day(2))
+    assert set(listed) == {chain.store["refresh_log"].path, just_written}
 
 
 def test_a_busy_cinema_is_split_when_the_venue_list_is_too_large_to_broadcast(chain):
