@@ -20,7 +20,7 @@ from showtally.llm.arrays import joined_bytes, list_array, offsets_of, ranges
 from showtally.llm.exact_complements import Pattern, plan_packing
 from showtally.llm.frames import bound_batches, parts_for, text_of
 from showtally.llm.token_files import encode_batches
-from showtally.scratch import materialize
+from showtally.scratch import materialize, scratch_path
 
 CAPACITY = 2048
 
@@ -32,6 +32,9 @@ MOST_TALLIES_BROADCAST = 1 << 21
 
 PIECE_COLUMNS = ("doc_id", "piece", "start", "length", "tokens", "sequence_id", "offset")
 
+# A task holds a whole row group of tokens while it writes or reads one.
+_ROW_GROUP_BYTES = 16 << 20
+
 _TOKEN = np.dtype("<u4")
 
 # ``ordinal`` counts the earlier pieces of that length in the same ``task``.
@@ -86,7 +89,9 @@ def pack_documents(
     bound_batches(docs)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
     tasks = texts.coalesce(parts_for(docs, text_col, TEXT_BYTES_PER_TASK))
-    return _place(materialize(tasks.mapInArrow(cut, from_arrow_schema(_PIECES)), "pieces"), capacity)
+    pieces, folder = tasks.mapInArrow(cut, from_arrow_schema(_PIECES)), scratch_path(docs.sparkSession, "pieces")
+    pieces.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
+    return _place(docs.sparkSession.read.schema(pieces.schema).parquet(folder), capacity)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
