@@ -16,8 +16,6 @@ from showtally.scratch import materialize
 # Arrays of several bytes per character stay in the processor's cache at this size.
 _TEXT_BYTES_AT_ONCE = 1 << 20
 
-_COPIES_AT_ONCE = 1 << 12
-
 # The most rows of one key that a single task is given to number.
 CROWDED_ROWS = 1 << 17
 
@@ -61,13 +59,6 @@ def count_copies(rows: DataFrame, id_col: str) -> DataFrame:
     return rows.join(shared, same_id, "left_anti").withColumn("copies", once).unionByName(counted)
 
 
-def restore_copies(rows: DataFrame) -> DataFrame:
-    """Each row as often as its ``copies`` say, in portions, so that no array grows with their number."""
-    portion = F.explode(F.sequence("copies", F.lit(1), F.lit(-_COPIES_AT_ONCE)))
-    copy = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(_COPIES_AT_ONCE))))
-    return rows.withColumn("copies", portion).withColumn("copies", copy).drop("copies")
-
-
 def number_within(rows: DataFrame, key: str, order: Order, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
     """The rows with their ``position`` from 1 among those of their key, which must not be null.
 

@@ -39,8 +39,9 @@ from showtally.llm.arrays import (
     scramble,
 )
 from showtally.llm.burrows_wheeler import window_classes
-from showtally.llm.frames import count_copies, parts_for, restore_copies
+from showtally.llm.frames import count_copies, parts_for
 from showtally.llm.parcels import PARCEL_TYPE, Post, unpack
+from showtally.operators.copies import restore_copies
 from showtally.operators.tuning import shuffle_width
 
 MIN_LENGTH = 50
