@@ -14,7 +14,7 @@ class MissingTableError(InputError):
 
 
 class ConflictError(RuntimeError):
-    """Two writers changed one report at the same time. The later one published nothing and can be run again."""
+    """Two writers changed the same dates of a report at once. The later one published nothing and can be run again."""
 
 
 class LoadError(RuntimeError):

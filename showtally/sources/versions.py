@@ -2,13 +2,13 @@
 
 No stored file is ever changed. A write goes to a new version folder of its table, and a small numbered *commit*
 then says which partition folders make up each table. Whoever has read a commit can go on reading those folders, and
-a write that no commit names is seen by nobody.
+a write that no commit names is seen by nobody. Writers get in each other's way only if they change the same dates.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from threading import Lock
@@ -25,6 +25,12 @@ logger = logging.getLogger(__name__)
 # For each table, the folders within its own that hold its rows.
 Holdings = dict[str, list[str]]
 
+# Picks, from folders of one table, those of the partitions that a writer must have to itself.
+Claim = Callable[[list[str]], list[str]]
+
+# For each table, the claims of its writes. A table that is not named is claimed whole.
+Claims = Mapping[str, Sequence[Claim]]
+
 # Entered around each write with the table's name and the rows; it yields the rows to write.
 Watch = Callable[[str, DataFrame], AbstractContextManager[DataFrame]]
 
@@ -36,6 +42,21 @@ def unwatched(_name: str, rows: DataFrame) -> AbstractContextManager[DataFrame]:
     return nullcontext(rows)
 
 
+def _whole_table(folders: list[str]) -> list[str]:
+    return folders
+
+
+def _on_top_of(now: Holdings, before: Holdings, changed: Holdings, claims: Claims) -> Holdings:
+    """The changed tables with what other writers have done to them since ``before``, unless that was claimed."""
+    combined = {}
+    for name, folders in changed.items():
+        meanwhile = sorted(set(before.get(name, [])) ^ set(now.get(name, [])))
+        if any(claim(meanwhile) for claim in claims.get(name, [_whole_table])):
+            raise ConflictError(f"Another writer has changed the same part of {name}. Nothing was published.")
+        combined[name] = sorted(set(folders).symmetric_difference(meanwhile))
+    return combined
+
+
 class Versions(Protocol):
     """Where versioned tables look up their folders, and where their changes go."""
 
@@ -43,7 +64,7 @@ class Versions(Protocol):
 
     def holdings(self) -> Holdings: ...
 
-    def change(self, before: Holdings, changed: Holdings) -> None: ...
+    def change(self, before: Holdings, changed: Holdings, claims: Claims) -> None: ...
 
 
 @dataclass(frozen=True)
@@ -63,18 +84,17 @@ class Commits:
         number = max(self.numbers(), default=0) if number is None else number
         return json.loads(read_text(self.spark, f"{self._path(number)}/{_COMMIT_FILE}")) if number else {}
 
-    def change(self, before: Holdings, changed: Holdings) -> None:
+    def change(self, before: Holdings, changed: Holdings, claims: Claims | None = None) -> None:
         """Commit new folders for some tables, given what the writer saw ``before`` it began.
 
-        Writers of different tables may race; the loser of a number takes the next. If another writer has changed
-        one of these tables meanwhile, this raises ``ConflictError`` rather than undo its work.
+        Writers of different tables or dates may race; the loser of a number takes the next. If another writer has
+        changed what this one ``claims``, this raises ``ConflictError`` rather than undo or mix with its work.
         """
         while changed:
             latest = max(self.numbers(), default=0)
             now = self.holdings(latest)
-            if overtaken := sorted(name for name in changed if now.get(name, []) != before.get(name, [])):
-                raise ConflictError(f"Another writer has changed {overtaken}. Nothing was published.")
-            if claim_folder(self.spark, self._path(latest + 1), _COMMIT_FILE, json.dumps(now | changed)):
+            after = now | _on_top_of(now, before, changed, claims or {})
+            if claim_folder(self.spark, self._path(latest + 1), _COMMIT_FILE, json.dumps(after)):
                 logger.info("Published %s as commit %d.", ", ".join(sorted(changed)), latest + 1)
                 return
 
@@ -106,6 +126,7 @@ class Draft:
         self.watch = watch
         self._parent, self._before = parent, parent.holdings()
         self._changed: Holdings = {}
+        self._claims: dict[str, list[Claim]] = {}
         self._changing = Lock()
 
     def holdings(self) -> Holdings:
@@ -113,14 +134,16 @@ class Draft:
         with self._changing:
             return self._before | self._changed
 
-    def change(self, _before: Holdings, changed: Holdings) -> None:
-        """Keep new folders for some tables."""
+    def change(self, before: Holdings, changed: Holdings, claims: Claims) -> None:
+        """Keep new folders for some tables. Writes that run side by side combine as commits do."""
         with self._changing:
-            self._changed |= changed
+            self._changed |= _on_top_of(self._before | self._changed, before, changed, claims)
+            for name in changed:
+                self._claims.setdefault(name, []).extend(claims.get(name, [_whole_table]))
 
     def publish(self) -> None:
         """Make all changes at once."""
-        self._parent.change(self._before, self._changed)
+        self._parent.change(self._before, self._changed, self._claims)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -149,27 +172,27 @@ class VersionedTable(Table):
         """Publish the table, empty, unless it exists."""
         before = self.versions.holdings()
         if self.name not in before:
-            self.versions.change(before, {self.name: []})
+            self.versions.change(before, {self.name: []}, claims={self.name: []})
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows."""
-        self._change(rows, lambda held: [])
+        """Add rows. They may follow from any stored ones, as the number of a run does, so all dates are claimed."""
+        self._change(rows, _whole_table, replaces=False)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._change(rows, lambda held: held)
+        self._change(rows, _whole_table)
 
     def replace_slice(self, rows: DataFrame, scope: Column) -> None:
         """Make the partitions in ``scope`` hold exactly their share of the rows, and leave the others alone."""
         self._change(rows.where(scope), lambda held: self._among(held, scope))
 
-    def _change(self, rows: DataFrame, outdated: Callable[[list[str]], Iterable[str]]) -> None:
-        before = self.versions.holdings()
+    def _change(self, rows: DataFrame, claim: Claim, replaces: bool = True) -> None:
+        before, version = self.versions.holdings(), f"{self.path}/write=w{uuid.uuid4().hex[:20]}"
         held = before.get(self.name, [])
-        kept, version = set(held).difference(outdated(held)), f"{self.path}/write=w{uuid.uuid4().hex[:20]}"
+        kept = set(held).difference(claim(held)) if replaces else held
         with self.versions.watch(self.name, self._laid_out(rows)) as watched:
             written = [folder.removeprefix(f"{self.path}/") for folder in self._write(watched, version)]
-        self.versions.change(before, {self.name: sorted([*kept, *written])})
+        self.versions.change(before, {self.name: sorted([*kept, *written])}, {self.name: [claim]})
 
     def _write(self, rows: DataFrame, version: str) -> Collection[str]:
         """Fill a new version folder, and tell which folders there hold rows."""

@@ -1,15 +1,16 @@
 """Publishing: readers are never disturbed, changes show at once or not at all, and writers do not undo each other."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from showtally.cli import main
-from showtally.dates import DateRange
+from showtally.dates import DateRange, DateSet
 from showtally.errors import ConflictError, MissingTableError
-from showtally.jobs.shares import TABLES, refresh_shares
+from showtally.jobs.shares import TABLES, close_share_day, load_shares, refresh_shares
 from showtally.plans.serving.queries import serve_user_pages
 from showtally.plans.shares.queries import share_refresh
 from showtally.reader import ReportReader, Request
@@ -113,6 +114,51 @@ def test_writers_of_different_tables_all_get_through_and_two_of_one_table_do_not
     assert rows(table.read(), "film") == [("Fast",)]
 
 
+def test_yesterday_can_be_closed_while_today_is_being_refreshed(chain):
+    refresh(chain, 1)
+    inputs = chain.land(screenings=export(1, "05:30", screening(film="Final", start=at(1, "20:00")))).inputs
+    with chain.store.publishing() as draft:
+        load_shares(inputs.feed.newest_export(), inputs.feed.day(day(2)).final, inputs, draft)
+        close_share_day(day(1), inputs, chain.target)
+    assert films(chain.store.snapshot(commit=2)) == [[(day(1), "Final"), *OLD[1:]]] * 5
+    assert films(chain.store) == [[(day(1), "Final"), (day(2), "New")]] * 5
+
+
+@pytest.mark.parametrize("rival_day, rival_films", [(2, ["Fast"]), (3, []), (9, ["Fast"])])
+def test_a_date_that_was_replaced_emptied_or_added_within_a_writers_scope_stops_it(chain, rival_day, rival_films):
+    table = chain.store["film_share_total"]
+    table.overwrite(report_rows(table, "op_date film", *OLD))
+    rival_rows = [(day(rival_day), film) for film in rival_films]
+    with pytest.raises(ConflictError, match=table.name), chain.store.publishing() as draft:
+        draft["live_status"].create()
+        draft.replace_slices({table.name: report_rows(table, "op_date film", *NEW)}, F.col("op_date") > day(1))
+        draft[table.name].clear(F.col("op_date") == day(1))
+        table.replace_slice(report_rows(table, "op_date film", *rival_rows), F.col("op_date") == day(rival_day))
+    untouched = [row for row in OLD if row[0] != day(rival_day)]
+    assert rows(table.read(), "op_date", "film") == sorted(untouched + rival_rows)
+    assert "live_status" not in chain.store
+
+
+@pytest.mark.parametrize("in_one_draft", [False, True])
+def test_racing_writers_of_different_dates_all_get_through(chain, in_one_draft):
+    dates = [None, *map(day, range(1, 6))]
+    with chain.store.publishing() if in_one_draft else nullcontext(chain.store) as store:
+        table = store["live_status"]
+        table.overwrite(report_rows(table, "op_date film", *OLD))
+        fresh = report_rows(table, "op_date film", *[(own, "New") for own in dates])
+        with ThreadPoolExecutor(len(dates)) as pool:
+            list(pool.map(lambda own: table.replace_slice(fresh, DateSet([own]).contains("op_date")), dates))
+    assert rows(chain.store["live_status"].read(), "op_date", "film") == [(own, "New") for own in dates]
+
+
+def test_two_runs_cannot_take_one_number_by_appending_to_different_dates(chain):
+    audit = chain.store["refresh_audit"]
+    with pytest.raises(ConflictError), chain.store.publishing() as draft:
+        draft[audit.name].append(report_rows(audit, "snapshot_date run", (day(1), 1)))
+        audit.append(report_rows(audit, "snapshot_date run", (day(2), 1)))
+    assert rows(audit.read(), "snapshot_date", "run") == [(day(2), 1)]
+
+
 def test_the_second_claim_to_a_folder_fails_and_leaves_the_first(spark, tmp_path):
     assert [claim_folder(spark, f"{tmp_path}/1", "note", text) for text in ("first", "second")] == [True, False]
     assert (tmp_path / "1" / "note").read_text() == "first"
