@@ -221,6 +221,7 @@ _IN_PLACE = {
         "op_date",
     ),
     "late_screenings": Report(SCREENINGS, "snapshot_date"),
+    "overtaken_screenings": Report(SCREENINGS, "snapshot_date"),
     "screening_history": Report(
         columns(
             pos_cinema=TEXT,

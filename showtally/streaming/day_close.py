@@ -2,7 +2,8 @@
 
 Rows in time wait in the state of a streaming aggregation, keyed by their day and all their values, so that no day or
 cinema is one key. The watermark follows the time of landing. When it reaches a day, Spark hands over that day's rows
-in one batch and evicts them. Late rows bypass the state and go straight to a table of their own.
+in one batch and evicts them. Late rows bypass the state and go straight to a table of their own. So do *overtaken*
+rows, which landed in time but whose file appeared only after their day had been handed over.
 
 The event time of a waiting row is its day, not the moment at which it landed. The stream is therefore read twice, with
 a watermark each: one over the days that wait, and one over the last day whose deadline has passed. Spark goes by the
@@ -25,10 +26,12 @@ from showtally.operators.copies import restore_copies
 from showtally.operators.exports import EXPORT_KEY, Export, Feed, dated
 from showtally.operators.screenings import is_active, is_open
 from showtally.operators.title_index import index_entries
+from showtally.schemas import DATE, columns
 from showtally.scratch import cached
 from showtally.session import run_together
 from showtally.sources.inputs import Inputs
 from showtally.sources.store import ReportStore
+from showtally.sources.tables import Table
 from showtally.streaming.runner import Ledger, Stream
 
 # How long after the end of its calendar day a day's rows may still land.
@@ -40,6 +43,10 @@ WATERMARK_POLICY = "spark.sql.streaming.multipleWatermarkPolicy"
 _FIGURES = ("hall", "film_raw", "session_ts", "session_status", "people", "seats", "bo", "feed_occupancy")
 _DELIVERY = (*EXPORT_KEY, "pos_cinema")
 
+# The last day in each phase. A day whose deadline has ``passed`` in one batch is handed over by the next, which still
+# takes its rows, and is ``shut`` from the one after that.
+_PHASES = columns(passed=DATE, handed_over=DATE, shut=DATE)
+
 
 def follow_day_close(
     stream: Stream, deadline: timedelta = DEADLINE, disorder: timedelta = timedelta(0)
@@ -51,22 +58,36 @@ def follow_day_close(
     late rows has no such export and keeps what was stored for it.
 
     Files must appear in the order of their rows' ``landed_at``, give or take ``disorder``, by which every close waits.
-    A row in time that appears later still stays in the raw table only; the query's progress counts it as dropped.
+    A row in time that appears later still goes to ``overtaken_screenings``, and like a late one changes no report.
     """
     if stream.spark.conf.get(WATERMARK_POLICY) != "min":
         raise ValueError(f"Days would close early unless {WATERMARK_POLICY} is min.")
     store = ReportStore(stream.spark, stream.target)
-    late_table = store["late_screenings"]
-    set_aside = Ledger(stream.spark, late_table.path, late_table.schema, late_table.partition)
+    late, overtaken = _siding(store["late_screenings"]), _siding(store["overtaken_screenings"])
+    phases = stream.carried("phases", _PHASES)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as rows:
-            set_aside.record(rows.where(F.isnull("copies")), batch_id)
-            _close_days(rows.where(F.col("copies") > 0), stream.inputs(), store)
+            shut = phases.update(batch_id, partial(_move_on, rows)).first().shut
+            late.record(rows.where("late"), batch_id)
+            overtaken.record(rows.where(~F.col("late") & (F.col("snapshot_date") <= shut)), batch_id)
+            _close_days(rows.where(F.col("copies") > 0).drop("late", "passed"), stream.inputs(), store)
 
-    late_table.create()
     store["closed_days"].create()
-    return stream.start(_due_and_late(stream.read("screenings"), deadline, disorder), on_batch)
+    return stream.start(_due_and_landing(stream.read("screenings"), deadline, disorder), on_batch)
+
+
+def _siding(table: Table) -> Ledger:
+    """A table for rows that are set aside, in which a replayed batch doubles none."""
+    table.create()
+    return Ledger(table.spark, table.path, table.schema, table.partition)
+
+
+def _move_on(rows: DataFrame, before: DataFrame) -> DataFrame:
+    """The ``_PHASES`` of the batch with these rows, from those of the batch before."""
+    shifted = before.selectExpr("passed", "passed AS handed_over", "handed_over AS shut")
+    candidates = shifted.unionByName(rows.select("passed"), allowMissingColumns=True)
+    return candidates.agg(*[F.max(name).alias(name) for name in _PHASES.names])
 
 
 def _last_day_over(delay: timedelta) -> Column:
@@ -79,8 +100,11 @@ def _event_time(day: Column) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("long") * 86_400)
 
 
-def _due_and_late(landing: DataFrame, deadline: timedelta, disorder: timedelta) -> DataFrame:
-    """Late rows as they land, and the others, with their number of ``copies``, when their day is due."""
+def _due_and_landing(landing: DataFrame, deadline: timedelta, disorder: timedelta) -> DataFrame:
+    """Every row as it lands, and those in time once more, with their number of ``copies``, when their day is due.
+
+    A landing row tells whether it is ``late``, and the last day whose deadline it has ``passed``.
+    """
     day, passed = F.col("snapshot_date"), _last_day_over(deadline + disorder)
     # Naming the event time keeps a filter above the watermark, which must see all rows.
     is_late = F.coalesce(F.when(F.col("due").isNotNull(), _last_day_over(deadline) >= day), F.lit(False))
@@ -90,7 +114,8 @@ def _due_and_late(landing: DataFrame, deadline: timedelta, disorder: timedelta)
     on_its_day = (business_date("session_ts") == day) | (calendar_date("session_ts") == day)
     figures = [F.when(is_open() | (is_active() & on_its_day), F.col(name)).alias(name) for name in _FIGURES]
     waiting = days.where(~is_late).groupBy("due", *_DELIVERY, *figures).agg(F.count("*").alias("copies"))
-    return waiting.drop("due").unionByName(clock.where(is_late).drop("due"), allowMissingColumns=True)
+    judged = clock.withColumns({"late": is_late, "passed": passed})
+    return waiting.drop("due").unionByName(judged.drop("due"), allowMissingColumns=True)
 
 
 def _close_days(due: DataFrame, inputs: Inputs, store: ReportStore) -> None:

@@ -1,6 +1,8 @@
 """Closing days from the stream: the deadline, late rows, eviction, batching and restarts."""
 
+import os
 from datetime import timedelta
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -73,6 +75,28 @@ def test_a_close_can_wait_for_files_that_appear_out_of_order(chain):
     assert rows(chain.store["screening_detail"].read(), "film") == [("Night",)]
 
 
+def test_a_row_whose_file_is_overtaken_is_either_in_the_close_or_set_aside(chain):
+    def night(number: int, film: str) -> list[dict]:
+        return export(number, "05:30", screening(film=film, start=at(number, "20:00")))
+
+    files = [night(2, "First"), export(3, "09:00", screening()), night(2, "Barely"), night(2, "Overtaken")]
+    for landing in files:
+        chain.land(screenings=landing)
+    in_order = sorted(Path(chain.folder, "screenings.parquet").iterdir(), key=lambda file: int(file.stem.split("-")[1]))
+    for second, file in enumerate(in_order):
+        os.utime(file, (second, second))
+    file_by_file = {"maxFilesPerTrigger": 1}
+    stream = Stream(chain.spark, chain.folder, chain.target, f"{chain.target}/progress", options=file_by_file)
+    follow_day_close(stream).awaitTermination()
+    assert rows(chain.store["overtaken_screenings"].read(), "film_raw") == [("Overtaken",)]
+
+    assert follow(chain, *night(2, "After a restart") * 2, *night(1, "Unseen day"), *night(3, "Still open")) == 2
+    set_aside = [film for (film,) in rows(chain.store["overtaken_screenings"].read(), "film_raw")]
+    assert set_aside == ["After a restart", "After a restart", "Overtaken", "Unseen day"]
+    assert rows(chain.store["screening_detail"].read(), "film") == [("Barely",), ("First",)]
+    assert chain.store["late_screenings"].read().isEmpty()
+
+
 def test_batching_and_a_replayed_batch_do_not_change_the_result(chain):
     tables, start = messy_tables(seed=2), Stream.start
     landing = sorted(tables.pop("screenings"), key=lambda row: row["landed_at"])
