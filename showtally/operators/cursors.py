@@ -4,13 +4,12 @@ A page by number has to count off all rows before it, and shifts when the report
 filter on the sort values, so every page costs what the first does and nothing is written.
 
 The order is made total by all remaining columns. Rows that still tie are copies of each other, and a cursor only has
-to know how many of them were read.
+to know how many of them were read. It thus marks a gap between two rows, from which a client can go either way.
 """
 
 import base64
 import json
 from collections.abc import Sequence
-from itertools import takewhile
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Row
@@ -70,20 +69,36 @@ def page_after(rows: DataFrame, order: Sequence[str], cursor: Cursor | None = No
     """
     _check_size(size)
     order = total_order(order, rows.columns)
-    names = _names(order)
     if cursor is not None:
-        if cursor.order != order:
-            raise InputError("The cursor belongs to another order or report.")
-        values = [F.lit(text).cast(rows.schema[name].dataType) for name, text in zip(names, cursor.values)]
-        rows = _unread(rows, order, values, F.lit(cursor.seen), size + 1)
-    as_text = F.array(*[F.col(name).cast("string") for name in names])
-    found = rows.orderBy(*sort_keys(order)).limit(size + 1).select(F.struct("*"), as_text).collect()
+        rows = _unread(rows, order, _values_of(cursor, rows, order), F.lit(cursor.seen), size + 1)
+    found, texts = _first_rows(rows, order, sort_keys(order), size + 1)
     if not found:
         return Page([], cursor, False)
-    served, texts = zip(*found[:size])
-    seen = len(list(takewhile(texts[-1].__eq__, reversed(texts))))
-    earlier = cursor.seen if cursor is not None and cursor.values == tuple(texts[-1]) else 0
-    return Page(list(served), Cursor(order, tuple(texts[-1]), earlier + seen), len(found) > size)
+    last = texts[:size][-1]
+    earlier = cursor.seen if cursor is not None and cursor.values == last else 0
+    return Page(found[:size], Cursor(order, last, earlier + texts[:size].count(last)), len(found) > size)
+
+
+def page_before(rows: DataFrame, order: Sequence[str], cursor: Cursor | None = None, size: int = PAGE_SIZE) -> Page:
+    """The rows that lead up to a cursor, still in the order, and the cursor before the first of them.
+
+    Without a cursor these are the last rows. The cursors of both directions are interchangeable. A page that begins
+    among copies of one row costs a second scan, to count them.
+    """
+    _check_size(size)
+    order = total_order(order, rows.columns)
+    read = rows if cursor is None else _read(rows, order, _values_of(cursor, rows, order), min(cursor.seen, size + 1))
+    backwards = [F.asc_nulls_first(key[1:]) if key.startswith("-") else F.desc_nulls_first(key) for key in order]
+    found, texts = _first_rows(read, order, backwards, size + 1)
+    if not found:
+        return Page([], cursor, False)
+    start = Cursor(order, texts[:size][-1], 0)
+    if start.values in texts[size:]:
+        copies = rows.where(_equals(order, _values_of(start, rows, order))).count()
+        if cursor is not None and cursor.values == start.values:
+            copies = min(copies, cursor.seen)
+        start = start._replace(seen=copies - texts[:size].count(start.values))
+    return Page(found[:size][::-1], start, len(found) > size)
 
 
 def pages_after(
@@ -120,6 +135,33 @@ def _names(order: Sequence[str]) -> list[str]:
     return [key.removeprefix("-") for key in order]
 
 
+def _values_of(cursor: Cursor, rows: DataFrame, order: Sequence[str]) -> list[Column]:
+    if cursor.order != order:
+        raise InputError("The cursor belongs to another order or report.")
+    return [F.lit(text).cast(rows.schema[name].dataType) for name, text in zip(_names(order), cursor.values)]
+
+
+def _first_rows(rows: DataFrame, order: Sequence[str], keys: Sequence[Column], limit: int) -> tuple[list, list]:
+    """The first rows by these keys, and for each the values that a cursor would hold. No task passes on more."""
+    as_text = F.array(*[F.col(name).cast("string") for name in _names(order)])
+    found = rows.orderBy(*keys).limit(limit).select(F.struct("*"), as_text).collect()
+    return [row for row, _ in found], [tuple(texts) for _, texts in found]
+
+
+def _equals(order: Sequence[str], values: Sequence[Column]) -> Column:
+    return all_of(F.col(name).eqNullSafe(value) for name, value in zip(_names(order), values))
+
+
+def _sorts_before(order: Sequence[str], values: Sequence[Column]) -> Column:
+    """True for the rows that come before these values. With literals it is a filter that reaches the scan."""
+    before = F.lit(False)
+    for key, value in reversed(list(zip(order, values))):
+        column = F.col(key.removeprefix("-"))
+        short = (column > value) if key.startswith("-") else (column < value)
+        before = short | (value.isNull() & column.isNotNull()) | (column.eqNullSafe(value) & before)
+    return before
+
+
 def _sorts_after(order: Sequence[str], values: Sequence[Column]) -> Column:
     """True for the rows that come after these values. With literals it is a filter that reaches the scan."""
     after = F.lit(False)
@@ -132,8 +174,18 @@ def _sorts_after(order: Sequence[str], values: Sequence[Column]) -> Column:
 
 def _unread(rows: DataFrame, order: Sequence[str], values: Sequence[Column], seen: Column, limit: int) -> DataFrame:
     """The rows after a cursor, and up to ``limit`` unread copies of its own. Copies are counted, never skipped."""
-    at_cursor = all_of(F.col(name).eqNullSafe(value) for name, value in zip(_names(order), values))
-    unread = F.least(F.col("_copies") - seen, F.lit(limit)).cast("long")
-    copies = rows.where(at_cursor).groupBy(*rows.columns).agg(F.count("*").alias("_copies")).where(unread > 0)
-    repeated = copies.withColumn("_copies", F.explode(F.sequence(F.lit(1).cast("long"), unread))).drop("_copies")
-    return rows.where(_sorts_after(order, values)).unionByName(repeated)
+    copies = _some_copies(rows.where(_equals(order, values)), F.least(F.col("_copies") - seen, F.lit(limit)))
+    return rows.where(_sorts_after(order, values)).unionByName(copies)
+
+
+def _read(rows: DataFrame, order: Sequence[str], values: Sequence[Column], limit: int) -> DataFrame:
+    """The rows before a cursor's own, and up to ``limit`` copies of that."""
+    copies = _some_copies(rows.where(_equals(order, values)), F.least("_copies", F.lit(limit)))
+    return rows.where(_sorts_before(order, values)).unionByName(copies)
+
+
+def _some_copies(rows: DataFrame, wanted: Column) -> DataFrame:
+    """Each distinct row as often as is ``wanted``, which may refer to its number of ``_copies``."""
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")).where(wanted > 0)
+    each = F.explode(F.sequence(F.lit(1).cast("long"), wanted.cast("long")))
+    return counted.withColumn("_copies", each).drop("_copies")

@@ -10,7 +10,7 @@ from showtally.dates import ALL_DATES, DateRange
 from showtally.functions.predicates import equal_to
 from showtally.operators import serving
 from showtally.operators.arrivals import last_load
-from showtally.operators.cursors import Cursor, Page, page_after
+from showtally.operators.cursors import Cursor, Page, page_after, page_before
 from showtally.operators.forecasts import forecast_lookup
 from showtally.operators.paging import PAGE_SIZE, paginate
 from showtally.operators.presale import presale_trend
@@ -58,6 +58,11 @@ class ReportReader:
     def _comparison(self, cinema_code: str, show_date: date) -> DataFrame:
         return self.rows(Request("price_comparison", DateRange.single(show_date))).where(equal_to(own_code=cinema_code))
 
+    def _for_cursors(self, request: Request, order: Sequence[str] | None) -> tuple[DataFrame, Sequence[str]]:
+        report = REPORTS[request.report]
+        rows = self.rows(request).drop(*(name for name in STAMPS if name != report.partition))
+        return rows, report.order if order is None else order
+
     def rows(self, request: Request) -> DataFrame:
         """All visible rows that match. Of a report that is kept by show date, no other date's files are listed."""
         table = self._store[request.report]
@@ -88,9 +93,13 @@ class ReportReader:
         A cursor stays good for any later reader, so a client can go on where it was after a refresh. The stamps of
         the load are therefore left out: they change with every refresh, and would make each row a new one.
         """
-        report = REPORTS[request.report]
-        rows = self.rows(request).drop(*(name for name in STAMPS if name != report.partition))
-        return page_after(rows, report.order if order is None else order, cursor, size)
+        return page_after(*self._for_cursors(request, order), cursor, size)
+
+    def page_before(
+        self, request: Request, cursor: Cursor | None = None, size: int = PAGE_SIZE, order: Sequence[str] | None = None
+    ) -> Page:
+        """The rows that lead up to a cursor, or the last ones, and the cursor from which to go further back."""
+        return page_before(*self._for_cursors(request, order), cursor, size)
 
     def export(self, request: Request, folder: str, labels: Mapping[str, str] | None = None) -> None:
         """Write all matches to a new folder as sorted CSV, under the given display headers or the column names."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from showtally.dates import DateRange
 from showtally.errors import InputError
-from showtally.operators.cursors import Cursor, page_after, pages_after
+from showtally.operators.cursors import Cursor, page_after, page_before, pages_after
 from showtally.operators.paging import paginate, sort_keys
 from showtally.operators.serving import Area
 from showtally.reader import ReportReader, Request
@@ -56,6 +56,36 @@ def test_following_cursors_serves_what_numbered_pages_do_and_writes_nothing(spar
     assert set(Path(shared_folder(spark)).rglob("*")) == scratch
 
 
+def test_going_back_from_the_end_serves_every_row_once_and_a_client_can_turn_anywhere(spark, records):
+    report = table(spark, records)
+    pages = [page_before(report, ORDER, size=23)]
+    while pages[-1].has_more:
+        pages.append(page_before(report, ORDER, Cursor.parse(pages[-1].cursor.token()), size=23))
+    assert [len(page.rows) for page in pages] == [23] * 7 + [19]
+    assert [tuple(row) for page in reversed(pages) for row in page.rows] == in_order(records)
+    assert page_before(report, ORDER, pages[-1].cursor) == ([], pages[-1].cursor, False)
+    for page in pages:
+        again = page_after(report, ORDER, page.cursor, len(page.rows))
+        assert again.rows == page.rows
+        assert page_before(report, ORDER, again.cursor, len(page.rows)) == page
+
+
+def test_a_client_goes_back_after_a_refresh_whether_its_row_is_gone_or_has_other_copies(chain):
+    # This user is made up for the test.
+    chain.land(user_grants=[dict(grant_id=1, username="ann", user_auth_role="city", user_auth_area="CityA")])
+    detail = chain.store["screening_detail"]
+
+    def previous_page(halls: str, cursor: Cursor | None) -> tuple[str, Cursor]:
+        stored = [(day(1), "CityA", hall) for hall in halls] + [(day(1), "CityB", "z")]
+        detail.overwrite(report_rows(detail, "op_date city hall", *stored))
+        page = ReportReader(chain.inputs, chain.target, "ann").page_before(Request(detail.name), cursor, size=3)
+        return "".join(row.hall for row in page.rows), page.cursor
+
+    served, cursor = previous_page("abbbcd", None)
+    assert (served, cursor.seen) == ("bcd", 2)
+    assert [previous_page(halls, cursor)[0] for halls in ("aabbbbc", "aabc", "ac", "")] == ["abb", "aab", "a", ""]
+
+
 def test_many_clients_move_on_together(spark, records):
     own = {city: in_order([record for record in records if record[0] == city]) for city in ("A", None)}
     starts = table(spark, [own["A"][0], own[None][0], ("Nowhere", *own["A"][0][1:])])
