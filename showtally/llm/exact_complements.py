@@ -1,13 +1,14 @@
 """A plan for packing pieces into sequences, made from nothing but the number of pieces of each length.
 
-The longest piece left opens a sequence. Its gap is looked up in tables of the sums that one, two or three lengths in
-stock can make, and a combination that fills it exactly is used as often as the stock allows. What cannot be made
-exact is then packed by best fit, longest first. Every step handles all equal sequences at once, so the work and the
-size of the plan depend on the capacity of a sequence and not on the number of pieces.
+A piece opens a sequence. Its gap is looked up in tables of the sums that one, two or three lengths in stock can make,
+and a combination that fills it exactly is used as often as the stock allows. What cannot be made exact is then packed
+by best fit, longest first. Every step handles all equal sequences at once, so the work and the size of the plan
+depend on the capacity of a sequence and not on the number of pieces.
 """
 
 from bisect import bisect_left, insort
 from collections import Counter
+from collections.abc import Sequence
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -23,12 +24,24 @@ class Pattern(NamedTuple):
 
 
 def plan_packing(counts: np.ndarray) -> list[Pattern]:
-    """Patterns that together hold ``counts[n]`` pieces of each length ``n``. The last index is the capacity."""
-    stock = _Stock(counts)
-    patterns = []
-    for opener in np.flatnonzero(counts)[::-1].tolist():
-        while stock.counts[opener] and (pieces := _fill_exactly(stock, opener)):
-            patterns.append(Pattern(pieces, stock.consume(pieces), 0))
+    """Patterns that together hold ``counts[n]`` pieces of each length ``n``. The last index is the capacity.
+
+    Where short pieces are plenty, the longest should open the sequences, being the hardest to place. Where they are
+    scarce that would spend several on one gap, and each had better open a sequence of its own. Both are planned, and
+    the plan with fewer sequences is taken.
+    """
+    lengths = np.flatnonzero(counts).tolist()
+    plans = _plan(counts, lengths[::-1]), _plan(counts, lengths)
+    return min(plans, key=lambda patterns: sum(pattern.repeats for pattern in patterns))
+
+
+def _plan(counts: np.ndarray, openers: Sequence[int]) -> list[Pattern]:
+    """The plan in which lengths open sequences in this order. Exact pairs go first, since they are never a loss."""
+    stock, patterns = _Stock(counts), []
+    for fill in (_pair_exactly, _fill_exactly):
+        for opener in openers:
+            while stock.counts[opener] and (pieces := fill(stock, opener)):
+                patterns.append(Pattern(pieces, stock.consume(pieces), 0))
     return patterns + best_fit(stock.counts)
 
 
@@ -102,6 +115,10 @@ class _Stock:
         return repeats
 
 
+def _pair_exactly(stock: _Stock, opener: int) -> Counter | None:
+    return stock.complete(Counter([opener]), stock.capacity - opener, 1)
+
+
 def _fill_exactly(stock: _Stock, opener: int) -> Counter | None:
     """The pieces of a full sequence that holds the opener. A gap that three cannot fill is narrowed by long ones."""
     taken, gap = Counter([opener]), stock.capacity - opener

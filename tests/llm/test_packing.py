@@ -60,6 +60,17 @@ def test_exact_combinations_save_sequences_that_best_fit_needs():
     assert (len(spelled_out(plan_packing(counts))), len(spelled_out(best_fit(counts)))) == (600, 700)
 
 
+def test_scarce_short_pieces_are_not_spent_on_one_gap():
+    counts = histogram([48] * 6 + [37] * 24 + [26] * 12, 100)
+    assert spelled_out(plan_packing(counts)) == [[37, 37, 26]] * 12 + [[48, 48]] * 3
+
+
+@pytest.mark.parametrize("mean, spread", [(300, 50), (450, 80), (600, 100), (700, 150), (900, 200), (900, 300)])
+def test_crowded_lengths_need_fewer_sequences_than_by_best_fit(mean, spread):
+    counts = histogram(np.random.default_rng(2).normal(mean, spread, 20_000).clip(1, 2048), 2048)
+    assert len(spelled_out(plan_packing(counts))) < len(spelled_out(best_fit(counts)))
+
+
 def test_a_length_is_not_used_more_often_than_it_is_in_stock():
     assert spelled_out(plan_packing(histogram([6, 2, 5], 10))) == [[5], [6, 2]]
 
