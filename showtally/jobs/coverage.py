@@ -37,21 +37,21 @@ def refresh_status(
 
     An export older than one that was loaded is skipped unless ``force`` is set.
     """
-    source = identify_export(export)
+    source, store = identify_export(export), ReportStore(inputs.spark, target)
     inputs.check("venues", "title_aliases")
-    if admit_export(ReportStore(inputs.spark, target), JOB, source, force):
-        load_status(export, source, inputs, target, horizon_days)
+    if admit_export(store, JOB, source, force):
+        load_status(export, source, inputs, store, horizon_days)
 
 
 def load_status(
-    export: DataFrame, source: Export, inputs: Inputs, target: str, horizon_days: int = coverage.HORIZON_DAYS
+    export: DataFrame, source: Export, inputs: Inputs, store: ReportStore, horizon_days: int = coverage.HORIZON_DAYS
 ) -> None:
     """Overwrite both tables at once, from the rows of an export that is known to be the newest."""
     horizon = DateRange.horizon(source.snapshot_date, horizon_days)
     stamp = {"fetch_date": F.lit(source.fetched_at.date())}
 
     summary = coverage.status_summary(dated(export, horizon), inputs.venues, inputs.aliases)
-    with ReportStore(inputs.spark, target).publishing() as draft:
+    with store.publishing() as draft:
         draft["status_refresh"].overwrite(summary.withColumns(stamp))
         unscheduled = coverage.unscheduled_films(draft["status_refresh"].read(), inputs.venues, horizon.days())
         draft["unscheduled_films"].overwrite(unscheduled.withColumns(stamp))

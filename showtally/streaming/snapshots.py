@@ -153,11 +153,13 @@ def follow_status(stream: Stream) -> StreamingQuery:
 
 
 def follow_reports(stream: Stream) -> StreamingQuery:
-    """Keep the detail, title index, status counts, unscheduled films and both watchlist tables as the batch jobs do."""
+    """Keep the detail, title index, status counts, unscheduled films and both watchlist tables as the batch jobs do.
+
+    A batch shows in all six at once or not at all.
+    """
     unused = ("film_feature", "is_latest")
     ledger = stream.ledger("screenings", StructType([field for field in SCREENINGS if field.name not in unused]))
     store = ReportStore(stream.spark, stream.target)
-    detail = store["screening_detail"]
     # What an export can still supply, by calendar date or by business date.
     start, until = F.col("session_ts"), day_start(F.col("next_date"))
     supplied = (start >= day_start(F.col("snapshot_date"), MIDNIGHT)) & (until.isNull() | (start < until))
@@ -174,13 +176,15 @@ def follow_reports(stream: Stream) -> StreamingQuery:
         stored, scope = batch.recall(ledger, days), _supplied_by(days)
         current = with_fetch_date(stored.current_view(feed.span(last=shares.HORIZON_DAYS)))
         by_calendar = with_fetch_date(stored.current_view(start_hour=MIDNIGHT))
-        writes = [
-            partial(detail.replace_slice, shares.screening_detail(current, inputs.venues, inputs.aliases), scope),
-            partial(store["title_index"].replace_slice, index_entries(current, inputs.aliases), scope),
-            partial(replace_watchlist, by_calendar, scope, inputs, store),
-        ]
-        if batch.adds_to_newest:
-            writes.append(partial(load_status, stored.newest_export(), batch.changed[-1].final, inputs, stream.target))
-        run_together(stream.spark, writes)
+        detail = shares.screening_detail(current, inputs.venues, inputs.aliases)
+        with store.publishing() as draft:
+            writes = [
+                partial(draft["screening_detail"].replace_slice, detail, scope),
+                partial(draft["title_index"].replace_slice, index_entries(current, inputs.aliases), scope),
+                partial(replace_watchlist, by_calendar, scope, inputs, draft),
+            ]
+            if batch.adds_to_newest:
+                writes.append(partial(load_status, stored.newest_export(), batch.changed[-1].final, inputs, draft))
+            run_together(stream.spark, writes)
 
     return _follow_exports(stream, update, [SHARE_JOB, STATUS_JOB, TITLE_JOB, WATCHLIST_JOB], unused)

@@ -5,6 +5,7 @@ from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from showtally.cli import main
@@ -13,6 +14,7 @@ from showtally.errors import ConflictError, MissingTableError
 from showtally.jobs.shares import TABLES, close_share_day, load_shares, refresh_shares
 from showtally.plans.serving.queries import serve_user_pages
 from showtally.plans.shares.queries import share_refresh
+from showtally.plans.streams.queries import stream_report_refresh
 from showtally.reader import ReportReader, Request
 from showtally.sources.folders import claim_folder
 from showtally.sources.store import ReportStore
@@ -73,6 +75,15 @@ def test_readers_keep_their_version_and_a_stopped_refresh_shows_nowhere(chain):
     assert [Path(file).parent.name for file in kept] == [f"op_date={day(1)}"]
 
 
+def test_a_batch_of_the_report_stream_shows_in_all_its_tables_or_in_none(chain):
+    with stop_at("overwrite", "unscheduled_films"), pytest.raises(StreamingQueryException, match="Stopped"):
+        chain.run(stream_report_refresh, target=chain.target)
+    assert chain.store.commits.numbers() == []
+    chain.run(stream_report_refresh, target=chain.target)
+    assert chain.store.commits.numbers() == [1] and len(chain.store.commits.holdings()) == 6
+    assert rows(chain.store["screening_detail"].read(), "op_date", "film") == NEW
+
+
 def test_a_request_for_one_date_lists_no_other_dates_files(chain):
     chain.store["film_share_total"].overwrite(report_rows(chain.store["film_share_total"], "op_date film", *OLD))
     with paths_opened(chain.target) as opened:
