@@ -39,7 +39,8 @@ class Cursor(NamedTuple):
         """The cursor that a client has sent back; raises ``InputError`` if the text is none."""
         try:
             order, values, seen = json.loads(base64.urlsafe_b64decode(token))
-            pairs = [(str(key), value and str(value)) for key, value in zip(order, values, strict=True)]
+            texts = [None if value is None else str(value) for value in values]
+            pairs = zip(map(str, order), texts, strict=True)
             return cls(*zip(*pairs), max(int(seen), 0))
         except (TypeError, ValueError) as error:
             raise InputError(f"Not a cursor: {token!r}.") from error
@@ -136,9 +137,14 @@ def _names(order: Sequence[str]) -> list[str]:
 
 
 def _values_of(cursor: Cursor, rows: DataFrame, order: Sequence[str]) -> list[Column]:
+    """A cursor's values in their columns' types. They come from a client, so they are checked; that needs no job."""
     if cursor.order != order:
         raise InputError("The cursor belongs to another order or report.")
-    return [F.lit(text).cast(rows.schema[name].dataType) for name, text in zip(_names(order), cursor.values)]
+    values = [F.lit(text).try_cast(rows.schema[name].dataType) for name, text in zip(_names(order), cursor.values)]
+    (nulls,) = rows.sparkSession.sql("VALUES (1)").select(*map(F.isnull, values)).collect()
+    if list(nulls) != [text is None for text in cursor.values]:
+        raise InputError(f"The values of the cursor do not fit the report: {cursor.values}.")
+    return values
 
 
 def _first_rows(rows: DataFrame, order: Sequence[str], keys: Sequence[Column], limit: int) -> tuple[list, list]:

@@ -135,5 +135,10 @@ def test_a_cursor_of_another_order_and_a_garbled_one_are_refused(spark, records)
     for token in ("", "not a cursor", "W10=", "NQ=="):
         with pytest.raises(InputError, match="Not a cursor"):
             Cursor.parse(token)
+    cursor = page_after(report, ORDER).cursor
+    for turn, session in ((page_after, "many"), (page_before, [])):
+        altered = cursor._replace(values=(session, *cursor.values[1:]))
+        with pytest.raises(InputError, match="do not fit"):
+            turn(report, ORDER, Cursor.parse(altered.token()))
     with pytest.raises(ValueError, match="Cannot sort"):
         page_after(report, ["unknown"])
