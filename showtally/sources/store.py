@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from showtally.errors import InputError
 from showtally.operators.competitors import EDGE_COLUMNS
 from showtally.operators.lanes import LANE_KEY
 from showtally.operators.paging import sort_keys
@@ -287,6 +288,8 @@ class ReportStore:
 
     def snapshot(self, commit: int | None = None) -> Self:
         """The published tables as they are now, or were at an earlier commit, for as long as it is kept."""
+        if commit is not None and commit not in self.commits.numbers():
+            raise InputError(f"{self.folder} has no commit {commit}, or no longer keeps it.")
         holdings = self._versions.holdings() if commit is None else self.commits.holdings(commit)
         return ReportStore(self.spark, self.folder, Snapshot(holdings))
 

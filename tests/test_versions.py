@@ -1,5 +1,6 @@
 """Publishing: readers are never disturbed, changes show at once or not at all, and writers do not undo each other."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 from pathlib import Path
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from showtally.cli import main
 from showtally.dates import DateRange, DateSet
-from showtally.errors import ConflictError, MissingTableError
+from showtally.errors import ConflictError, InputError, MissingTableError
 from showtally.jobs.shares import TABLES, close_share_day, load_shares, refresh_shares
 from showtally.plans.serving.queries import serve_user_pages
 from showtally.plans.shares.queries import share_refresh
@@ -186,6 +187,17 @@ def test_only_folders_that_no_kept_commit_needs_are_unused(chain, capsys):
     assert not any(folder in file for folder in unused for file in stored_files(table))
 
 
+def test_a_store_goes_on_without_its_old_commits(chain):
+    table = chain.store["film_share_total"]
+    for records in (OLD, NEW):
+        table.overwrite(report_rows(table, "op_date film", *records))
+    shutil.rmtree(min(Path(chain.store.commits.folder).iterdir()))
+    table.clear(F.col("op_date") == day(1))
+    assert chain.store.commits.numbers() == [2, 3] and rows(table.read(), "op_date", "film") == NEW[1:]
+    with pytest.raises(InputError, match="no commit 1"):
+        chain.store.snapshot(commit=1)
+
+
 def test_two_refreshes_need_few_jobs(chain):
     with jobs_run(chain.spark) as jobs:
         chain.run(share_refresh)
