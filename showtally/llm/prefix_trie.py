@@ -7,12 +7,13 @@ shards' boundaries are recombined afterwards.
 
 A matrix has a bounded width, because a long conversation is cut into *strips*, one per *band* of depths. A strip
 hangs from a *stem*, a hash of all turns before it. What lies beneath a stem is worked out first, and is handed up to
-the earlier strips of that stem's smallest conversation.
+the earlier strips of that stem's smallest conversation. Both are running totals that are taken stretch by stretch, so
+no task holds a whole conversation, however long.
 """
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, groupby
 from operator import itemgetter
@@ -20,11 +21,12 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from showtally.llm.frames import CROWDED_ROWS, bound_batches, number_within, text_of
+from showtally.llm.running import RunningTotals
 from showtally.llm.turn_matrix import ID_BYTES, NODES, SUMS, shard_nodes
 from showtally.scratch import materialize
 
@@ -32,17 +34,19 @@ NODE_COLUMNS = ("conv_id", "depth", "parent_conv_id", "n_convs", *SUMS, "ends_sh
 
 _STRIP = ("band", "path", "sizes", "continues")
 _ROOT_STEM = bytes(ID_BYTES)
+_STEM_WORDS = ID_BYTES // 4
 _SHARD_NODES = NODES.append(pa.field("shard", pa.int64()))
 _END_DIGESTS = pa.schema({"prefix": pa.binary(), "ends_sha256": pa.string()})
 
 
 @dataclass(frozen=True)
 class Sizes:
-    """Turns per strip, strips per shard, and the most turns that one task numbers. None changes the result."""
+    """Turns per strip, strips per shard, and the most turns and strips in one window. None changes the result."""
 
     band: int = 32
     shard: int = 1 << 17
     crowded: int = CROWDED_ROWS
+    stretch: int = 1 << 12
 
 
 def prefix_trie(
@@ -87,24 +91,43 @@ def prefix_trie(
 def _strips(hashed: DataFrame, sizes: Sizes) -> DataFrame:
     """Per conversation and band: the ``path`` of its stem and turns, their ``sizes``, and if it ``continues``."""
     numbered = number_within(hashed, "conv_id", ["turn", "hash", "size"], sizes.crowded)
-    band = F.call_function("div", F.col("position") - 1, F.lit(sizes.band)).alias("band")
-    members = F.sort_array(F.collect_list(F.struct("position", "hash", "size")))
+    # A band's first turn is also shown to the band before, which thereby knows that it continues.
+    depths = (F.greatest(F.col("position") - back, F.lit(0)) for back in (2, 1))
+    bands = F.explode(F.sequence(*[F.call_function("div", depth, F.lit(sizes.band)) for depth in depths]))
+    members = F.slice(F.sort_array(F.collect_list(F.struct("position", "hash", "size"))), 1, sizes.band)
     path = F.aggregate(members["hash"], F.lit(b""), lambda so_far, turn: F.concat(so_far, turn))
-    strips = numbered.groupBy("conv_id", band).agg(path.alias("path"), members["size"].alias("sizes"))
+    described = path.alias("path"), members["size"].alias("sizes"), (F.count("*") > sizes.band).alias("continues")
+    strips = numbered.withColumn("band", bands).groupBy("conv_id", "band").agg(*described)
 
-    # The exclusive-or of the earlier strips' hashes is a running aggregate, where a chain of hashes would be a loop.
-    in_order = Window.partitionBy("conv_id").orderBy("band")
-    digest = F.sha2(F.concat(F.col("band").cast("string").cast("binary"), F.lit(b":"), "path"), 256)
-    words = [F.conv(F.substring(digest, 1 + 8 * word, 8), 16, 10).cast("long") for word in range(ID_BYTES // 4)]
-    next_stem = F.unhex(F.concat(*[F.lpad(F.hex(F.bit_xor(word).over(in_order)), 8, "0") for word in words]))
-    chained = strips.withColumns({"next_stem": next_stem, "continues": F.lead("band").over(in_order).isNotNull()})
-    stemmed = chained.withColumn("path", F.concat(F.lag("next_stem", 1, _ROOT_STEM).over(in_order), "path"))
+    longest = hashed.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
+    stemmed = _with_stems(strips, longest // sizes.band, sizes)
     # A conversation that ends with its band is still a member of the next stem, and may be the one that names it.
     fills_band = (F.size("sizes") == sizes.band) & ~F.col("continues")
     sequel = F.when(fills_band, _turnless_strip(F.col("band") + 1, F.col("next_stem"), continues=True))
     return stemmed.select("conv_id", F.inline(F.array_compact(F.array(F.struct(*_STRIP), sequel))))
 
 
+def _with_stems(strips: DataFrame, last_band: int, sizes: Sizes) -> DataFrame:
+    """Put each strip's stem before its ``path``, and add the ``next_stem``.
+
+    The exclusive-or of the earlier strips' hashes is a running total, where a chain of hashes would be a loop.
+    """
+    digest = F.sha2(F.concat(F.col("band").cast("string").cast("binary"), F.lit(b":"), "path"), 256)
+    words = {f"word{at}": F.conv(F.substring(digest, 1 + 8 * at, 8), 16, 10).cast("long") for at in range(_STEM_WORDS)}
+    hashed = strips.withColumns(words).withColumn("own", F.struct(*words))
+    chained = RunningTotals("conv_id", "band", sizes.stretch, F.bit_xor, _xor).of(hashed, list(words), last_band)
+    stem, next_stem = _stem_of(_xor(F.col(name), F.col("own")[name]) for name in words), _stem_of(map(F.col, words))
+    return chained.withColumns({"path": F.concat(stem, "path"), "next_stem": next_stem})
+
+
+def _xor(one: Column, other: Column) -> Column:
+    return one.bitwiseXOR(other)
+
+
+def _stem_of(words: Iterable[Column]) -> Column:
+    return F.unhex(F.concat(*[F.lpad(F.hex(word), 8, "0") for word in words]))
+
+
 def _turnless_strip(band: Column, stem: Column, continues: bool) -> Column:
     values = band.cast("long"), stem, F.array().cast("array<long>"), F.lit(continues)
     return F.struct(*[value.alias(name) for name, value in zip(_STRIP, values)])
@@ -114,13 +137,14 @@ def _with_sums_from_below(strips: DataFrame, sizes: Sizes) -> DataFrame:
     """Give each strip the ``SUMS`` of the later stems of which its conversation is the smallest member."""
     nothing = dict.fromkeys(SUMS, F.lit(0).cast("long"))
     deep = strips.where("band > 0").withColumns(nothing)
-    if deep.isEmpty():
+    last_band = deep.agg(F.max("band")).first()[0]
+    if last_band is None:
         return strips.withColumns(nothing)
     stems = _nodes(deep, sizes).where("step = 0").select("conv_id", "band", *SUMS)
-    upwards = Window.partitionBy("conv_id").orderBy(F.desc("band"))
-    credited = deep.select("conv_id", "band").join(stems, ["conv_id", "band"], "left")
-    subtrees = {name: F.sum(name).over(upwards) for name in ("n_leaves", "saved_tokens")}
-    handed_up = materialize(credited.withColumns(subtrees).withColumn("band", F.col("band") - 1), "stems")
+    credited = deep.select("conv_id", "band").join(stems, ["conv_id", "band"], "left").fillna(0, list(SUMS))
+    upwards = RunningTotals("conv_id", "band", sizes.stretch, backwards=True)
+    subtrees = upwards.of(credited, ["n_leaves", "saved_tokens"], last_band)
+    handed_up = materialize(subtrees.withColumn("band", F.col("band") - 1), "stems")
     return strips.join(handed_up, ["conv_id", "band"], "left").fillna(0, list(SUMS))
 
 

@@ -53,6 +53,15 @@ def test_a_trie_worked_out_by_hand(spark):
     ]
 
 
+def test_long_conversations_that_part_late_are_taken_in_stretches(spark):
+    rng = random.Random(2)
+    trunk = [("user", rng.choice(["a", "bb", "ccc"])) for _ in range(120)]
+    conversations = {5: trunk, 3: trunk[:54], 8: trunk, 1: trunk[:18] + trunk[:40], 9: [*trunk[:107], ("bot", "no")]}
+    conversations |= {10 + depth: trunk[:depth] + [("bot", "other")] * 3 for depth in range(0, 120, 17)}
+    sizes = Sizes(band=2, shard=50, crowded=60, stretch=3)
+    assert rows(prefix_trie(table(spark, conversations), sizes=sizes)) == plain_trie(conversations)
+
+
 @pytest.mark.parametrize("sizes", [Sizes(), Sizes(band=3, shard=40, crowded=20), Sizes(band=1, shard=400)])
 def test_shards_and_bands_change_nothing(spark, sizes):
     rng = random.Random(1)
