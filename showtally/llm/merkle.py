@@ -18,11 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showtally.operators.paging import number_rows
-from showtally.operators.tuning import splittable
+from showtally.operators.tuning import shuffle_width, splittable
 from showtally.scratch import materialize
 
 FAN_OUT = 8
 LEAVES_PER_SHARD = 256
+SHARDS_PER_SPAN = 4096
 LEVELS_PER_STEP = 4
 
 _DIGEST_BYTES = 32
@@ -157,18 +158,17 @@ def verify_documents(
     rows with one id, a leaf is checked against an equal one, or else against that with the smallest digest. Columns
     that are not hashed are ignored, and either side may be empty.
     """
-    first_shard, last_shard = (_whole(F.col(end), leaves_per_shard) for end in ("first_leaf", "last_leaf"))
-    each_shard = F.explode(F.sequence(first_shard, last_shard)).alias("shard")
-    leaves = manifest.leaves().withColumns({"leaf": F.col("digest"), "shard": first_shard})
+    own_shard = _whole(F.col("first_leaf"), leaves_per_shard)
+    leaves = manifest.leaves().withColumns({"leaf": F.col("digest"), "shard": own_shard})
     claims = _with_claims(leaves.select("doc_id", "leaf", "shard", "parent", "place"), _hashed(manifest, docs))
     inner = _inner_nodes(manifest)
-    strides = _strides(inner, levels_per_step).withColumn("shard", each_shard).drop("first_leaf", "last_leaf")
+    strides = in_each_shard(_strides(inner, levels_per_step), leaves_per_shard)
     stored = {"leaves": materialize(claims, "claims"), "strides": materialize(strides, "strides")}
     climbed = docs.sparkSession.sql(_CLIMB, **stored)
 
     # A shard has one run for every few of its leaves, and at most two more on each level.
-    entries = inner.select(each_shard, F.struct("run", F.struct("children", "digest", "is_subroot")).alias("entry"))
-    known = entries.groupBy("shard").agg(F.map_from_entries(F.collect_list("entry")).alias("known"))
+    entries = F.collect_list(F.struct("run", F.struct("children", "digest", "is_subroot")))
+    known = in_each_shard(inner, leaves_per_shard).groupBy("shard").agg(F.map_from_entries(entries).alias("known"))
     passed = climbed.join(known, "shard", "left").withColumn("runs", F.transform("runs", lambda at: F.col("known")[at]))
     subroot = F.coalesce(F.get(F.filter("runs", lambda run: run["is_subroot"]), 0)["digest"], "leaf")
     root = F.coalesce(F.try_element_at("runs", F.lit(-1))["digest"], "leaf")
@@ -189,6 +189,19 @@ def unlisted_documents(manifest: Manifest, docs: DataFrame) -> DataFrame:
     return _hashed(manifest, docs).exceptAll(listed).select("doc_id", _hex("leaf").alias("leaf"))
 
 
+def in_each_shard(nodes: DataFrame, leaves_per_shard: int) -> DataFrame:
+    """Each node once for every ``shard`` of the leaves beneath it, in place of their range.
+
+    The root alone lies above all shards, which would be too much for its task. The few nodes above more than two
+    are therefore cut into spans of shards, and these are dealt to all tasks before they are spelled out.
+    """
+    first, last = (_whole(F.col(end), leaves_per_shard) for end in ("first_leaf", "last_leaf"))
+    spans, wide = nodes.withColumn("span", F.explode(F.sequence(first, last, F.lit(SHARDS_PER_SPAN)))), last > first + 1
+    dealt = spans.where(wide).repartition(shuffle_width(nodes), "node", "span")
+    shard = F.explode(F.sequence("span", F.least(F.col("span") + SHARDS_PER_SPAN - 1, last)))
+    return spans.where(~wide).unionByName(dealt).withColumn("shard", shard).drop("span", "first_leaf", "last_leaf")
+
+
 def _hex(digests: Column | str) -> Column:
     return F.lower(F.hex(digests))
 

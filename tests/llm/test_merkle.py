@@ -4,7 +4,9 @@ import hashlib
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
+from showtally.llm import merkle
 from showtally.llm.merkle import build_manifest, read_manifest, unlisted_documents, verify_documents
 from tests.llm.corpus import ODD_TEXTS, frame
 from tests.support import physical_plan, rows, settings
@@ -73,6 +75,22 @@ def test_trees_of_uneven_groups_equal_plain_ones(spark, tmp_path, fan_out, level
     assert "UnionLoop" in physical_plan(checked)
 
 
+def test_spans_of_shards_change_no_proof(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merkle, "SHARDS_PER_SPAN", 3)
+    records = [(number, "en" if number % 4 else "de", f"text {number}") for number in range(200)]
+    docs = frame(spark, records, COLUMNS)
+    manifest = build_manifest(docs, str(tmp_path / "manifest"), FIELDS)
+    assert_as_plain(verify_documents(manifest, docs, levels_per_step=2, leaves_per_shard=5), records)
+
+
+def test_the_copies_of_a_root_above_very_many_shards_are_made_by_many_tasks(spark):
+    shards = 1_000_000
+    root = frame(spark, [(1, 1, 256 * shards - 1)], "node long, first_leaf long, last_leaf long")
+    made = merkle.in_each_shard(root, 256).groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("shard")).collect()
+    _, counts, sums = zip(*made)
+    assert (sum(counts), sum(sums)) == (shards, sum(range(shards))) and max(counts) < shards / 4
+
+
 def test_odd_texts_nulls_repeats_and_clashing_columns(spark, tmp_path):
     records = [(number, "en", text, "x", 1) for number, text in enumerate([*ODD_TEXTS, "long " * 200_000])]
     records += [(None, None, None, None, None), (None, "en", "a", "x", 1), (3, "en", "other", "x", 1)]
