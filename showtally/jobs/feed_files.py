@@ -21,9 +21,9 @@ from showtally.sources.tables import Table
 
 
 def load_feed_files(spark: SparkSession, feed_location: str, target: str) -> None:
-    """Reload the typed screenings from all landed files. Each line goes there or to the quarantine."""
-    store = ReportStore(spark, target)
-    with cached(feed_files.parse_lines(feed_files.read_feed_lines(spark, feed_location))) as parsed:
+    """Reload the typed screenings from all landed files. Each line goes there or to the quarantine, all at once."""
+    lines = feed_files.parse_lines(feed_files.read_feed_lines(spark, feed_location))
+    with cached(lines) as parsed, ReportStore(spark, target).publishing() as store:
         run_together(
             spark,
             [

@@ -1,11 +1,10 @@
 """A table of every state that a screening has been in, with the period for which it held.
 
-A run that has closed never changes again, so a merge reads and writes only the runs that still last. Each
-merge writes partitions of its own and then logs itself; until it has, readers see the previous history and
-the merge can be repeated.
+A run that has closed never changes again, so a merge reads and writes only the runs that still last. They are
+published together with the merge's entry in the log; until then readers see the previous history.
 """
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showtally.errors import InputError
@@ -14,53 +13,45 @@ from showtally.operators.exports import EXPORT_KEY, Export, identify_export, is_
 from showtally.schemas import SCREENINGS, require_columns
 from showtally.sources.store import ReportStore
 
+_OPEN = "open"
+
 
 def rebuild_history(screenings: DataFrame, target: str) -> None:
     """Overwrite the history with that of all the given exports."""
     require_columns(screenings, SCREENINGS, "screenings")
-    store = ReportStore(screenings.sparkSession, target)
-    store["screening_history"].overwrite(_segmented(state_history(screenings), 0))
-    store["history_merges"].overwrite(_merge_entries(screenings, 0))
+    with ReportStore(screenings.sparkSession, target).publishing() as draft:
+        draft["screening_history"].overwrite(_segmented(state_history(screenings), 0))
+        draft["history_merges"].overwrite(_merge_entries(screenings, 0))
 
 
 def merge_into_history(export: DataFrame, target: str) -> None:
     """Extend, close and add runs for a new export. An export that was merged before changes nothing."""
     source = identify_export(export)
-    store = ReportStore(export.sparkSession, target)
-    history, merges = store["screening_history"], store["history_merges"]
-    history.create()
-    merges.create()
-
-    last = _last_merge(store)
-    merge_no = last.merge_no if last else 0
-    if last is None or source > Export(last.snapshot_date, last.fetched_at):
-        lasting = history.read().where(F.col("segment") == f"open-{merge_no}")
-        merge_no += 1
-        merged = _segmented(merge_states(lasting, export, source), merge_no)
-        history.replace_slice(merged, F.col("segment").endswith(f"-{merge_no}"))
-        merges.append(_merge_entries(export, merge_no))
-    elif merges.read().where(is_export(source)).isEmpty():
-        raise InputError(f"{source} is older than the history's last export; rebuild the history to include it.")
-    history.clear(F.col("segment").startswith("open-") & (F.col("segment") != f"open-{merge_no}"))
+    with ReportStore(export.sparkSession, target).publishing() as draft:
+        history, merges = draft["screening_history"], draft["history_merges"]
+        history.create()
+        merges.create()
+        last = merges.read().orderBy(*EXPORT_KEY, ascending=False).first()
+        if last is None or source > Export(last.snapshot_date, last.fetched_at):
+            merge_no, lasting = last.merge_no + 1 if last else 1, history.read_slice(F.col("segment") == _OPEN)
+            merged = _segmented(merge_states(lasting, export, source), merge_no)
+            history.replace_slice(merged, F.col("segment").isin(_OPEN, _closed_by(merge_no)))
+            merges.append(_merge_entries(export, merge_no))
+        elif merges.read().where(is_export(source)).isEmpty():
+            raise InputError(f"{source} is older than the history's last export; rebuild the history to include it.")
 
 
 def read_history(spark: SparkSession, target: str) -> DataFrame:
-    """The history as of the last merge that finished."""
-    store = ReportStore(spark, target)
-    last = _last_merge(store)
-    merge_no = last.merge_no if last else 0
-    segment = F.col("segment")
-    closed = segment.startswith("closed-") & (F.substring_index(segment, "-", -1).cast("long") <= merge_no)
-    return store["screening_history"].read().where(closed | (segment == f"open-{merge_no}")).drop("segment")
+    """The history as of the last merge that finished. It stays readable during later ones."""
+    return ReportStore(spark, target)["screening_history"].read().drop("segment")
 
 
-def _last_merge(store: ReportStore) -> Row | None:
-    return store["history_merges"].read().orderBy(*EXPORT_KEY, ascending=False).first()
+def _closed_by(merge_no: int) -> str:
+    return f"closed-{merge_no}"
 
 
 def _segmented(runs: DataFrame, merge_no: int) -> DataFrame:
-    lasting = F.col("valid_to").isNull()
-    return runs.withColumn("segment", F.when(lasting, f"open-{merge_no}").otherwise(f"closed-{merge_no}"))
+    return runs.withColumn("segment", F.when(F.isnull("valid_to"), _OPEN).otherwise(_closed_by(merge_no)))
 
 
 def _merge_entries(screenings: DataFrame, merge_no: int) -> DataFrame:

@@ -213,16 +213,6 @@ _PUBLISHED = {
     "quarantined_responses": Report(columns(**_PULL, file_path=TEXT, line=TEXT, reason=TEXT), "pull_date"),
     "bucketed_shows": Report(columns(compete_cinema_code=TEXT, lane=LONG, **_COMPARED_SHOW), bucketed=LANE_KEY),
     "bucketed_edges": Report(columns(**dict.fromkeys(EDGE_COLUMNS, TEXT), lane=LONG), bucketed=LANE_KEY),
-}
-
-# Logs, which only grow, and the tables of loads and merges. They are plain folders of Parquet files.
-_IN_PLACE = {
-    "watchlist_alerts": Report(
-        columns(pos_cinema=TEXT, hall=TEXT, session_ts=LOCAL_TIME, film=TEXT, op_date=DATE, cinema=TEXT, city=TEXT),
-        "op_date",
-    ),
-    "late_screenings": Report(SCREENINGS, "snapshot_date"),
-    "overtaken_screenings": Report(SCREENINGS, "snapshot_date"),
     "screening_history": Report(
         columns(
             pos_cinema=TEXT,
@@ -245,6 +235,16 @@ _IN_PLACE = {
         columns(file_path=TEXT, line_no=LONG, line=TEXT, reason=TEXT, snapshot_date=DATE), "snapshot_date"
     ),
     "quarantined_files": Report(columns(file_path=TEXT, reason=TEXT, snapshot_date=DATE), "snapshot_date"),
+}
+
+# Logs, which only grow. They are plain folders of Parquet files.
+_IN_PLACE = {
+    "watchlist_alerts": Report(
+        columns(pos_cinema=TEXT, hall=TEXT, session_ts=LOCAL_TIME, film=TEXT, op_date=DATE, cinema=TEXT, city=TEXT),
+        "op_date",
+    ),
+    "late_screenings": Report(SCREENINGS, "snapshot_date"),
+    "overtaken_screenings": Report(SCREENINGS, "snapshot_date"),
     "presale_calendar": Report(columns(fetch_date=DATE, presale_date=DATE)),
     "refresh_log": Report(
         columns(snapshot_date=DATE, update_time=LOCAL_TIME, loaded_at=LOCAL_TIME, fetch_date=DATE, row_count=LONG)

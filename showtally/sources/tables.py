@@ -60,11 +60,14 @@ class Table:
 
         ``among`` narrows the partitions that are searched, if the caller knows where the keys would be.
         """
-        if self.exists():
-            stored = self.read() if among is None else self.read_slice(among)
-            same_key = all_of(F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in key)
-            rows = rows.alias("new").join(stored.alias("stored"), same_key, "left_anti")
-        self.append(rows)
+        self.append(self._missing(rows, key, among))
+
+    def _missing(self, rows: DataFrame, key: Sequence[str], among: Column | None) -> DataFrame:
+        if not self.exists():
+            return rows
+        stored = self.read() if among is None else self.read_slice(among)
+        same_key = all_of(F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in key)
+        return rows.alias("new").join(stored.alias("stored"), same_key, "left_anti")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""

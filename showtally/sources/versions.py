@@ -8,11 +8,13 @@ a write that no commit names is seen by nobody. Writers get in each other's way
 import json
 import logging
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
-from contextlib import AbstractContextManager, nullcontext
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
+from dataclasses import dataclass, replace
+from functools import partial
 from threading import Lock
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -178,6 +180,12 @@ class VersionedTable(Table):
         """Add rows. They may follow from any stored ones, as the number of a run does, so all dates are claimed."""
         self._change(rows, _whole_table, replaces=False)
 
+    def append_missing(self, rows: DataFrame, key: Sequence[str], among: Column | None = None) -> None:
+        """Add the rows whose key is not stored yet. Only the partitions ``among`` which it is sought are claimed."""
+        claim = _whole_table if among is None else partial(self._among, scope=among)
+        with self._drafted() as table:
+            table._change(table._missing(rows, key, among), claim, replaces=False)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._change(rows, _whole_table)
@@ -186,13 +194,37 @@ class VersionedTable(Table):
         """Make the partitions in ``scope`` hold exactly their share of the rows, and leave the others alone."""
         self._change(rows.where(scope), lambda held: self._among(held, scope))
 
+    def compact(self) -> None:
+        """Write each partition that lies in several folders anew, as one. The rows stay the same."""
+        with self._drafted() as table:
+            held = table._held()
+            scattered = {value for value, folders in Counter(map(self.partition_of, held)).items() if folders > 1}
+            if scattered:
+                table._change(table._read_folders(self.holding(scattered, held)), partial(self.holding, scattered))
+
+    def partition_of(self, folder: str) -> str | None:
+        """The partition, as text, to which a folder belongs. A table without partitions has only ``None``."""
+        return partition_value(folder) if self.partition else None
+
+    def holding(self, partitions: Collection[str | None], folders: list[str]) -> list[str]:
+        """Those of the folders that belong to one of the partitions."""
+        return [folder for folder in folders if self.partition_of(folder) in partitions]
+
+    @contextmanager
+    def _drafted(self) -> Iterator[Self]:
+        """The table in a draft of its own, for a change that rests on what it has read."""
+        draft = Draft(self.versions, self.versions.watch)
+        yield replace(self, versions=draft)
+        draft.publish()
+
     def _change(self, rows: DataFrame, claim: Claim, replaces: bool = True) -> None:
         before, version = self.versions.holdings(), f"{self.path}/write=w{uuid.uuid4().hex[:20]}"
         held = before.get(self.name, [])
         kept = set(held).difference(claim(held)) if replaces else held
         with self.versions.watch(self.name, self._laid_out(rows)) as watched:
             written = [folder.removeprefix(f"{self.path}/") for folder in self._write(watched, version)]
-        self.versions.change(before, {self.name: sorted([*kept, *written])}, {self.name: [claim]})
+        if replaces or written or self.name not in before:
+            self.versions.change(before, {self.name: sorted([*kept, *written])}, {self.name: [claim]})
 
     def _write(self, rows: DataFrame, version: str) -> Collection[str]:
         """Fill a new version folder, and tell which folders there hold rows."""

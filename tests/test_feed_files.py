@@ -13,7 +13,7 @@ from showtally.sources.price_pages import read_price_shows
 from showtally.streaming.ingest import follow_feed_folder
 from showtally.streaming.monitors import follow_feed_coverage
 from showtally.streaming.runner import Stream
-from tests.support import money, rows, settings
+from tests.support import Stopped, money, rows, settings, stop_at
 
 HEADER = ",".join(HEADERS)
 
@@ -41,6 +41,20 @@ def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
     assert found == [(number, path, text) for number, text in enumerate([HEADER, *lines], 1)]
 
 
+def test_a_reload_shows_with_its_quarantine_or_not_at_all_and_disturbs_no_reader(chain, tmp_path):
+    land(tmp_path / "feed/hub", 5, line("Old", 5), "cut off")
+    load_feed_files(chain.spark, str(tmp_path / "feed"), chain.target)
+    loaded, set_aside = chain.store["loaded_screenings"], chain.store["quarantined_lines"]
+    opened = loaded.read(), set_aside.read()
+    land(tmp_path / "feed/hub", 5, line("New", 5))
+    with stop_at("overwrite", "quarantined_files"), pytest.raises(Stopped):
+        load_feed_files(chain.spark, str(tmp_path / "feed"), chain.target)
+    assert rows(loaded.read(), "film_raw") == [("Old",)] and set_aside.read().count() == 1
+    load_feed_files(chain.spark, str(tmp_path / "feed"), chain.target)
+    assert rows(loaded.read(), "film_raw") == [("New",)] and set_aside.read().count() == 0
+    assert rows(opened[0], "film_raw") == [("Old",)] and rows(opened[1], "line") == [("cut off",)]
+
+
 def test_every_line_is_loaded_or_quarantined_with_its_reason(chain, tmp_path):
     good = line('"Wait, ""no"""', 5)
     land(tmp_path / "feed/hub", 5, good, good + ",", good.replace("20:00", "25:00"), good.replace("300.5", "3e2"))

@@ -214,7 +214,7 @@ def test_a_state_that_returns_starts_a_new_run_and_a_stopped_merge_does_no_harm(
         return rows(history.read_history(chain.spark, chain.target), "film_raw", "valid_from", "valid_to", "exports")
 
     history.merge_into_history(feed.final_export(day(5)), chain.target)
-    before = stored()
+    before, opened = stored(), history.read_history(chain.spark, chain.target)
     with stop_at("append", "history_merges"), pytest.raises(Stopped):
         history.merge_into_history(feed.final_export(day(6)), chain.target)
     assert stored() == before
@@ -227,6 +227,8 @@ def test_a_state_that_returns_starts_a_new_run_and_a_stopped_merge_does_no_harm(
         ("Lasts", at(5, "09:00"), None, 3),
     ]
     assert chain.store["screening_history"].read().count() == 3
+    assert rows(opened, "film_raw", "valid_from", "valid_to", "exports") == before
+    assert chain.store.commits.numbers() == [1, 2, 3]
     with pytest.raises(InputError, match="older"):
         history.merge_into_history(feed.final_export(day(1)), chain.target)
 
