@@ -9,8 +9,8 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 from showtally.dates import ALL_DATES, DateRange
-from showtally.errors import InputError
-from showtally.jobs import coverage, cycle, feed_files, forecasts, history, presale, prices, replica, routines
+from showtally.errors import ConflictError, InputError
+from showtally.jobs import coverage, cycle, feed_files, forecasts, history, presale, prices, replica, routines, upkeep
 from showtally.jobs.database import refresh_database
 from showtally.jobs.restatement import restate_history
 from showtally.operators.coverage import TOP_FILMS
@@ -99,6 +99,31 @@ def _repair_replica(args: Arguments) -> None:
     findings.where("repaired").orderBy("report", "slice_date").show(findings.count())
 
 
+def _sync_replica(args: Arguments) -> None:
+    """Copy to a replica the dates that any job has changed since the last sync."""
+    replica.sync_replica(args.spark, args.target, args.replica)
+
+
+def _changes(args: Arguments) -> None:
+    """List the latest commits, with the reports and the partitions that each changed."""
+    store = ReportStore(args.spark, args.target)
+    kept = store.commits.numbers() or [0]
+    oldest = kept[0] if kept[0] > 1 else 0
+    for commit, report, partitions in upkeep.list_changes(store, max(oldest, kept[-1] - args.latest), kept[-1]):
+        named = sorted(filter(None, partitions))
+        print(f"{commit} {report}" + (f": {len(partitions)} from {named[0]} to {named[-1]}" if named else ""))
+
+
+def _revert(args: Arguments) -> None:
+    """Take back one commit, unless a later one has changed the same dates."""
+    upkeep.revert_commit(ReportStore(args.spark, args.target), args.commit)
+
+
+def _compact(args: Arguments) -> None:
+    """Join the folders that appends have left in the audit, the quarantine and other published logs."""
+    upkeep.compact_reports(ReportStore(args.spark, args.target))
+
+
 def _unused(args: Arguments) -> None:
     """List the folders of replaced versions that the latest commits no longer need."""
     print(*ReportStore(args.spark, args.target).unused_folders(args.keep), sep="\n")
@@ -199,6 +224,7 @@ _ARGUMENTS = {
     "--buckets": {"type": int, "help": "by default as many as a shuffle has partitions"},
     "--lists-only": {"action": "store_true", "help": "keep the stored shows"},
     "--keep": {"type": int, "required": True, "help": "how many of the latest commits readers may still be using"},
+    "--latest": {"type": int, "default": 20, "help": "how many commits to show"},
     "--deadline": {"type": _hours, "default": DEADLINE, "metavar": "HOURS", "help": "after the day's end; 8 if unset"},
     "--disorder": {"type": _hours, "default": timedelta(0), "metavar": "HOURS", "help": "how long each close waits"},
     "--day": _A_DATE,
@@ -213,6 +239,7 @@ _ARGUMENTS = {
     "--max-files": {"type": int, "help": "work off a backlog in batches of this many files"},
     "--output": {"help": "a folder that does not exist yet"},
     "replica": {"help": "a folder or a JDBC URL"},
+    "commit": {"type": int, "help": "a number that the changes command shows"},
     "report": {"choices": sorted(REPORTS), "metavar": "REPORT", "help": "one of: %(choices)s"},
     "stream": {"choices": list(STREAMS)},
     "query": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of: %(choices)s"},
@@ -232,6 +259,10 @@ _COMMANDS = {
     "bucket-prices": (_bucket_prices, [*_FOLDERS, "--buckets", "--lists-only"]),
     "restate": (_restate, [*_FOLDERS, "--name"]),
     "repair-replica": (_repair_replica, ["replica", "--target"]),
+    "sync-replica": (_sync_replica, ["replica", "--target"]),
+    "changes": (_changes, ["--target", "--latest"]),
+    "revert": (_revert, ["commit", "--target"]),
+    "compact": (_compact, ["--target"]),
     "unused": (_unused, ["--target", "--keep"]),
     "gaps": (_gaps, [*_FOLDERS, "--day", "--top", "--extra-dates"]),
     "forecast": (_forecast, [*_FOLDERS, "--day"]),
@@ -259,12 +290,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Unfit input ends it with a message and status 1."""
+    """Run one command. Unfit input, or a conflict with another job, ends it with a message and status 1."""
     parser = _parser()
     args = parser.parse_args(argv, Arguments())
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         args.run(args)
-    except InputError as error:
+    except (InputError, ConflictError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")

@@ -4,6 +4,7 @@ Source and replica are each a folder or a relational database. Only the reports'
 store's own surrogate ids stay behind. A run changes the replica all at once or not at all.
 """
 
+import hashlib
 import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -12,13 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from showtally.dates import DateRange, Dates, DateSet
+from showtally.dates import ALL_DATES, DateRange, Dates, DateSet
 from showtally.errors import LoadError
+from showtally.jobs.upkeep import changed_dates
 from showtally.operators.differences import checksums, unmatched_rows
 from showtally.schemas import BOOLEAN, DATE, LONG, TEXT, columns
-from showtally.sources.database import Slice
-from showtally.sources.sites import Location, Site, open_site
-from showtally.sources.store import REPORTS
+from showtally.sources.database import Database, Slice
+from showtally.sources.folders import leave_marker, list_names
+from showtally.sources.sites import FolderSite, Location, Site, open_site
+from showtally.sources.store import REPORTS, ReportStore
 
 logger = logging.getLogger(__name__)
 
@@ -43,6 +46,30 @@ def close_replica_day(spark: SparkSession, source: Location, replica: Location,
     replicate_slices(spark, source, replica, {SHARES: DateRange.single(day)})
 
 
+def sync_replica(
+    spark: SparkSession, source: str, replica: Location, reports: Sequence[str] = (SHARES, PRESALE)
+) -> dict[str, Dates]:
+    """Copy the dates that any job has changed in a folder since the last sync, and tell which those were.
+
+    The source's commits name them, so a backfill or a restatement is followed without a scan of either side. A report
+    is copied whole the first time, if the replica lacks it, or if the commit of the last sync is no longer kept. The
+    commit reached is noted last, so a stopped sync is made good by the next. Damage to the replica itself is left for
+    ``repair_replica`` to find.
+    """
+    store, copy = ReportStore(spark, source), open_site(spark, replica)
+    commits, stale = store.commits.numbers(), {}
+    latest = max(commits, default=None)
+    for report in reports:
+        reached = max(map(int, list_names(spark, _progress(store, replica, report))), default=None)
+        in_step = reached in commits and copy.has(report)
+        if dates := changed_dates(store, report, reached, latest) if in_step else ALL_DATES:
+            stale[report] = dates
+    _copy(FolderSite(store.snapshot(latest)), copy, stale)
+    for report in reports:
+        leave_marker(spark, f"{_progress(store, replica, report)}/{latest or 0}")
+    return stale
+
+
 def repair_replica(
     spark: SparkSession, source: Location, replica: Location, reports: Sequence[str] = (SHARES, PRESALE)
 ) -> DataFrame:
@@ -75,6 +102,12 @@ def repair_replica(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(FINDINGS)), FINDINGS)
 
 
+def _progress(store: ReportStore, replica: Location, report: str) -> str:
+    """Where the source notes the commits that a replica has reached. Its address, maybe with a password, is hashed."""
+    address = replica.url if isinstance(replica, Database) else str(replica).rstrip("/")
+    return f"{store.folder}/replicas/{hashlib.sha256(address.encode()).hexdigest()[:16]}/{report}"
+
+
 def _checksums(rows: DataFrame, report: str) -> dict[date | None, str]:
     """One short text per date, however many cinemas there are."""
     return dict(checksums(rows, REPORTS[report].partition).collect())

@@ -7,13 +7,14 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showtally.dates import ALL_DATES, DateRange
+from showtally.dates import ALL_DATES, DateRange, DateSet
 from showtally.functions.predicates import present
 from showtally.jobs import replica
 from showtally.jobs.audit_trail import AUDIT, refresh_with_audit
 from showtally.jobs.cycle import run_cycle
 from showtally.jobs.feed_files import backfill_shares
 from showtally.jobs.shares import SUPPLIED_DATE, TABLES, close_share_day, load_shares, refresh_shares
+from showtally.jobs.upkeep import revert_commit
 from showtally.operators import shares
 from showtally.operators.exports import dated
 from showtally.operators.screenings import MEASURES, money_total, sum_by_title, sum_measures, total
@@ -131,6 +132,18 @@ def publish_report_versions(spark: SparkSession, data_dir: str, target: str | No
     return per_date.agg(F.count("*").alias("row_count"), total("people").alias("people"), money_total("bo").alias("bo"))
 
 
+def revert_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share tables after the second of today's two refreshes was taken back. Yesterday's later close stays."""
+    inputs, feed, store = open_replay(spark, data_dir, None)
+    refresh_shares(feed.first_export(feed.today), inputs, store.folder)
+    refresh_shares(feed.final_export(feed.today), inputs, store.folder)
+    unwanted = store.commits.numbers()[-1]
+    if feed.yesterday:
+        close_share_day(feed.yesterday, inputs, store.folder)
+    revert_commit(store, unwanted)
+    return store.read_levels("film_share").select(*_LEVEL_SUMS, "fetched_at")
+
+
 def refresh_audit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The audit of three runs: on yesterday's final export, on the newest, and on today's first, which came late."""
     inputs, feed, store = open_replay(spark, data_dir, target)
@@ -203,6 +216,17 @@ def replica_day_close(spark: SparkSession, data_dir: str, target: str | None = N
     return copy[replica.SHARES].read().select("op_date", *GEO, "film", *MEASURES, "fetch_date")
 
 
+def replica_sync(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """A replica that was synced after each of two refreshes, and whether the second sync ``copied`` a row's date."""
+    inputs, feed, store = open_replay(spark, data_dir, target)
+    source, copy = source_and_copy(store)
+    for day in last_two_days(feed):
+        refresh_shares(feed.final_export(day), inputs, source.folder)
+        synced = replica.sync_replica(spark, source.folder, copy.folder, [replica.SHARES])
+    copied = synced.get(replica.SHARES, DateSet()).contains("op_date").alias("copied")
+    return copy[replica.SHARES].read().select("op_date", *GEO, "film", *MEASURES, "fetched_at", copied)
+
+
 def daily_cycle(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The size of every report after a cycle that paused once the box-office tables stood, and then resumed."""
     folder = store_at(spark, target).folder
