@@ -49,6 +49,13 @@ class Report(NamedTuple):
     order: Sequence[str] = ()
     bucketed: Sequence[str] = ()
 
+    def area_columns(self) -> list[str]:
+        """The columns by which a request picks a few cinemas. A report without rows per cinema is small anyway."""
+        names = self.schema.names
+        if "own_code" in names:
+            return ["own_code"]
+        return [name for name in GEO if name in names] if "cinema" in names else []
+
     def sort_keys(self, order: Sequence[str] | None = None) -> list[Column]:
         """The default order, or the given one, as sort keys with nulls last."""
         keys = self.order if order is None else order
@@ -281,7 +288,7 @@ class ReportStore:
             return Table(*layout)
         if report.bucketed:
             return BucketedTable(*layout, name=name, versions=self._versions, key=report.bucketed)
-        return VersionedTable(*layout, name=name, versions=self._versions)
+        return VersionedTable(*layout, name=name, versions=self._versions, sorted_by=report.area_columns())
 
     def __contains__(self, name: str) -> bool:
         return self[name].exists()

@@ -24,13 +24,17 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of Parquet files, with one subfolder per value of ``partition`` if that is given."""
+    """A folder of Parquet files, with one subfolder per value of ``partition`` if that is given.
+
+    Within a file the rows are ``sorted_by`` some columns, so that a filter on those skips most of its pages.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition: str | None = None
     rebalances: bool = True
+    sorted_by: Sequence[str] = ()
 
     def as_arranged(self) -> Self:
         """The same table, for writing rows that already lie together by partition."""
@@ -139,4 +143,6 @@ class Table:
         return declared.hint("rebalance", self.partition) if self.partition and self.rebalances else declared
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.partitionBy(self.partition) if self.partition else rows.write
+        folders = [self.partition] if self.partition else []
+        ordered = rows.sortWithinPartitions(*folders, *self.sorted_by) if self.sorted_by else rows
+        return ordered.write.partitionBy(*folders) if folders else ordered.write

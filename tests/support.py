@@ -210,6 +210,11 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """How many rows ``collect`` has decoded from files, for a plan of one scan and no shuffle."""
+    return frame._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def assert_as_stated(query, spark: SparkSession, folder) -> pa.Table:
     """The query returns what its SQL statement does, by a plan with no step that would not scale."""
     result = query(spark, str(folder))

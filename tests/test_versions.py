@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from showtally.cli import main
 from showtally.dates import DateRange, DateSet
 from showtally.errors import ConflictError, InputError, MissingTableError
+from showtally.jobs.audit_trail import Tally
 from showtally.jobs.shares import TABLES, close_share_day, load_shares, refresh_shares
+from showtally.operators.serving import Area
 from showtally.plans.serving.queries import serve_user_pages
 from showtally.plans.shares.queries import share_refresh
 from showtally.plans.streams.queries import stream_report_refresh
@@ -28,6 +30,7 @@ from tests.support import (
     paths_opened,
     report_rows,
     rows,
+    rows_scanned,
     screening,
     stop_at,
     stored_files,
@@ -92,6 +95,18 @@ def test_a_request_for_one_date_lists_no_other_dates_files(chain):
     assert [Path(path).name for path in opened] == [f"op_date={day(3)}"] and found.count() == 1
 
 
+@pytest.mark.parametrize("audited", [False, True])
+def test_a_request_for_one_city_decodes_a_small_part_of_its_date(chain, audited):
+    areas = "concat('South', id % 2) AS film_center", "concat('City', 10 + id % 20) AS city", "string(id) AS cinema"
+    mixed = chain.spark.range(400_000).selectExpr(f"date_add(DATE '{day(1)}', int(id div 400000)) AS op_date", *areas)
+    with chain.store.publishing(Tally().watch if audited else None) as draft:
+        table = draft["screening_detail"]
+        table.overwrite(mixed.coalesce(1).unionByName(table.no_rows(), allowMissingColumns=True))
+    request = Request("screening_detail", DateRange.single(day(1)), Area("city", "City17"))
+    found = ReportReader(chain.inputs, chain.target, "root").rows(request).select("cinema")
+    assert len(found.collect()) == 20_000 and 20_000 <= rows_scanned(found) <= 60_000
+
+
 def test_serving_pages_changes_nothing_that_is_stored(chain):
     table = chain.store["film_share_cinema"]
     table.overwrite(report_rows(table, "op_date film session", (day(-100), "Backfilled", 1), (day(2), "Stored", 7)))
