@@ -8,12 +8,15 @@ depend on the capacity of a sequence and not on the number of pieces.
 
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 
+# One of the first candidates for a gap nearly always fits, so they are sought among this many lengths at a time.
+_LENGTHS_AT_ONCE = 256
+
 
 class Pattern(NamedTuple):
     """``repeats`` equal sequences: how many ``pieces`` of each length one holds, and the ``room`` left in it."""
@@ -76,15 +79,23 @@ class _Stock:
         self.capacity = len(counts) - 1
         self._ways = np.zeros((4, len(counts)), np.int64)
         self._ways[0, 0] = 1
-        for length in np.flatnonzero(counts).tolist():
-            self._index(length, 1)
+        # Each table is the one before, convolved with the lengths in stock.
+        padded = 2 * len(counts)
+        stocked = np.fft.rfft(counts > 0, padded)
+        for size in (1, 2, 3):
+            self._ways[size] = np.rint(np.fft.irfft(np.fft.rfft(self._ways[size - 1], padded) * stocked)[: len(counts)])
+
+    def _forget(self, length: int) -> None:
+        """Take a length out of the tables: the ways that have it as their first, their second or their third piece."""
+        for place in (1, 2, 3):
+            for size in range(3, place - 1, -1):
+                self._ways[size, length:] -= self._ways[size - 1, :-length]
 
-    def _index(self, length: int, sign: int) -> None:
-        """Add a length to the tables or take it out: the binomial theorem, on polynomials with a term per length."""
-        for size, factors in ((3, (3, 3, 1)), (2, (2, 1)), (1, (1,))):
-            for times, factor in enumerate(factors, 1):
-                shift = times * length
-                self._ways[size, shift:] += factor * sign**times * self._ways[size - times, :-shift]
+    def _candidates(self, gap: int, size: int) -> Iterator[int]:
+        """The lengths in stock, longest first, that could be the shortest of ``size`` pieces that fill the gap."""
+        for longest in range(gap // size, 0, -_LENGTHS_AT_ONCE):
+            lengths = np.arange(longest, max(longest - _LENGTHS_AT_ONCE, 0), -1)
+            yield from lengths[(self.counts[lengths] > 0) & (self._ways[size - 1, gap - lengths] > 0)].tolist()
 
     def spare(self, taken: Counter) -> np.ndarray:
         """The counts without the pieces that a sequence has taken so far."""
@@ -99,9 +110,9 @@ class _Stock:
         """
         if size == 0 or not self._ways[size, gap]:
             return taken if gap == 0 else None
-        shortest = np.arange(gap // size, 0, -1)
-        for length in shortest[(self.spare(taken)[shortest] > 0) & (self._ways[size - 1, gap - shortest] > 0)].tolist():
-            if pieces := self.complete(taken + Counter([length]), gap - length, size - 1):
+        for length in self._candidates(gap, size):
+            in_stock = self.counts[length] > taken[length]
+            if in_stock and (pieces := self.complete(taken + Counter([length]), gap - length, size - 1)):
                 return pieces
         return None
 
@@ -111,7 +122,7 @@ class _Stock:
         for length, times in pieces.items():
             self.counts[length] -= repeats * times
             if not self.counts[length]:
-                self._index(length, -1)
+                self._forget(length)
         return repeats
 
 

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from showtally.llm import packing
+from showtally.llm import exact_complements, packing
 from showtally.llm.exact_complements import best_fit, plan_packing
 from showtally.llm.files import tokenizer_file
 from showtally.llm.packing import PIECE_COLUMNS, assemble_sequences, pack_documents
@@ -71,6 +71,23 @@ def test_crowded_lengths_need_fewer_sequences_than_by_best_fit(mean, spread):
     assert len(spelled_out(plan_packing(counts))) < len(spelled_out(best_fit(counts)))
 
 
+def test_a_long_context_is_packed_into_the_fewest_possible_sequences():
+    capacity, lengths = 16_384, np.random.default_rng(3).lognormal(6.3, 1.4, 1_000_000).astype(int)
+    counts = histogram(lengths % capacity + 1, capacity)
+    patterns, placed = plan_packing(counts), np.zeros_like(counts)
+    for pieces, repeats, room in patterns:
+        assert room >= 0 and sum(length * times for length, times in pieces.items()) + room == capacity
+        placed[list(pieces)] += np.array(list(pieces.values())) * repeats
+    assert (placed == counts).all() and sum(room * repeats for _, repeats, room in patterns) < capacity
+
+
+def test_the_number_of_lengths_tried_at_once_changes_no_plan(monkeypatch):
+    counts = histogram(np.random.default_rng(4).integers(1, 200, 150), 256)
+    whole = plan_packing(counts)
+    monkeypatch.setattr(exact_complements, "_LENGTHS_AT_ONCE", 3)
+    assert plan_packing(counts) == whole
+
+
 def test_a_length_is_not_used_more_often_than_it_is_in_stock():
     assert spelled_out(plan_packing(histogram([6, 2, 5], 10))) == [[5], [6, 2]]
 
