@@ -50,12 +50,20 @@ class Carried:
     path: str
     schema: StructType
 
+    def before(self, batch_id: int) -> DataFrame:
+        """The table as the batch before this one left it."""
+        copy = self._copy(batch_id - 1)
+        return copy.read() if batch_id else copy.no_rows()
+
     def update(self, batch_id: int, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Store the changed table and return it as stored."""
-        before, after = (Table(self.spark, f"{self.path}/{turn % 2}", self.schema) for turn in (batch_id - 1, batch_id))
-        after.overwrite(change(before.read() if batch_id else before.no_rows()))
+        after = self._copy(batch_id)
+        after.overwrite(change(self.before(batch_id)))
         return after.read()
 
+    def _copy(self, batch_id: int) -> Table:
+        return Table(self.spark, f"{self.path}/{batch_id % 2}", self.schema)
+
 
 @dataclass(frozen=True)
 class Stream:

@@ -125,3 +125,8 @@ def test_batching_and_a_replayed_batch_do_not_change_the_result(chain):
 def test_a_session_that_would_close_days_early_is_refused(chain):
     with settings(chain.spark, {WATERMARK_POLICY: "max"}), pytest.raises(ValueError, match="close early"):
         follow(chain)
+
+
+def test_the_state_holds_one_entry_per_export_however_many_rows_wait(chain):
+    many = [screening(f"P{number}", start=at(1, "20:00"), people=number) for number in range(50)]
+    assert follow(chain, *export(1, "12:00", *many)) == 1
