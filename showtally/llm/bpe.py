@@ -36,6 +36,9 @@ _WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000
 # Small input splits are joined up to this size, because words repeat more within a larger task.
 TEXT_BYTES_PER_TASK = 256 << 20
 
+# Splitting a block takes some twenty times its size in a Python worker.
+_BLOCK_BYTES = 1 << 20
+
 # The fold copies a word once per merge. A longer word would take quadratic time, so a heap orders its merges.
 LONGEST_FOLDED_WORD = 1024
 
@@ -76,14 +79,15 @@ def encode(
     row_type = rows.schema["row"].dataType
     block_type = T.StructType.fromDDL("known int, new_words array<array<bigint>>, counts binary, numbers binary")
     blocks = rows.coalesce(parts_for(docs, text_col, TEXT_BYTES_PER_TASK)).mapInArrow(
-        lambda batches: _number_words(batches, pattern, ranks, remembered_bytes),
+        lambda batches: _then_release(_number_words(batches, pattern, ranks, remembered_bytes)),
         block_type.add("rows", T.ArrayType(row_type)),
     )
     # As a column of the row the map lies unboxed in one piece of memory, which spares each lookup several cache misses.
     merged = F.transform("new_words", lambda word: _fold(word, F.col("rank_map")))
     folded = blocks.withColumn("rank_map", _rank_map(ranks)).withColumn("new_words", merged).drop("rank_map")
     result_type = T.StructType().add("row", row_type).add("token_ids", T.ArrayType(T.IntegerType()))
-    return folded.mapInArrow(_documents, result_type).select("row.*", "token_ids")
+    encoded = folded.mapInArrow(lambda batches: _then_release(_documents(batches)), result_type)
+    return encoded.select("row.*", "token_ids")
 
 
 def decode(token_ids: Column | str, ranks: Ranks) -> Column:
@@ -161,12 +165,18 @@ def _fold(word: Column, rank_map: Column) -> Column:
     return F.when(foldable, F.aggregate(F.slice(word, 3, LONGEST_FOLDED_WORD), word, merge_lowest)).otherwise(word)
 
 
+def _then_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches. After the last, the worker gives back the memory that it would keep while idle."""
+    yield from batches
+    pa.default_memory_pool().release_unused()
+
+
 def _number_words(
     batches: Iterator[pa.RecordBatch], pattern: re.Pattern, ranks: Ranks, remembered_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """One row per block: how many words are known, the new ones, and the documents as word numbers."""
     words, first_cells = Numbering(), _cell_maker(ranks)
-    for block in blocks_of(batches, remembered_bytes // 8):
+    for block in blocks_of(batches, min(remembered_bytes // 8, _BLOCK_BYTES)):
         if words.known.nbytes > remembered_bytes:
             words = Numbering()
         known = len(words.known)

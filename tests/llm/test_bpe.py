@@ -114,3 +114,10 @@ def test_strings_with_one_hash_are_still_told_apart(monkeypatch):
     for strings in (["ab", "cd", "ab"], ["cd", "e", "ab", "fg"]):
         numbers, _ = numbering.add(pa.array(strings, pa.large_string()))
         assert numbering.known.take(numbers).to_pylist() == strings
+
+
+def test_a_worker_splits_about_a_megabyte_of_text_at_a_time(ranks):
+    texts = pa.record_batch({"row": list(range(300)), "text": ["kari mori " * 1000] * 300})
+    blocks = bpe._number_words(iter([texts]), bpe.split_pattern(), ranks, snippets.REMEMBERED_BYTES)
+    sizes = [len(block["rows"][0]) for block in blocks]
+    assert sum(sizes) == 300 and max(sizes) <= 135
