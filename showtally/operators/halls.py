@@ -7,7 +7,7 @@ from showtally.functions.predicates import present
 from showtally.functions.times import minutes
 from showtally.functions.titles import PLAIN_FORMAT, title_format
 from showtally.operators.screenings import SLOT, total, with_film
-from showtally.operators.tuning import splittable
+from showtally.operators.tuning import tasks_for
 
 # The running time of a film that has none on record.
 USUAL_MINUTES = 120
@@ -23,17 +23,19 @@ def hall_utilisation(
 
     ``wrong_format`` is null for a hall whose formats are not on record. Shows are never paired with each other:
     their starts and ends are summed per moment, and a running total over the moments tells how many are on.
+    One shuffle by hall serves all these steps.
     """
-    shows = screenings.where(present(*SLOT)).select("op_date", *SLOT, "film_raw").distinct()
+    tasks = tasks_for(screenings)
+    shows = screenings.where(present(*SLOT)).select("op_date", *SLOT, "film_raw").repartition(tasks, *_HALL).distinct()
     timed = with_film(shows, aliases).join(runtimes.where(F.col("minutes") > 0), "film", "left")
     listed = hall_formats.select(*_HALL, F.explode_outer("formats").alias("format"))
-    equipment = listed.groupBy(*_HALL).agg(F.collect_set("format").alias("formats"))
+    equipment = listed.repartition(tasks, *_HALL).groupBy(*_HALL).agg(F.collect_set("format").alias("formats"))
 
     wrong = ~F.array_contains("formats", F.coalesce(title_format("film_raw"), F.lit(PLAIN_FORMAT)))
     end = F.col("session_ts") + minutes(1) * F.coalesce("minutes", F.lit(USUAL_MINUTES))
     events = F.stack(F.lit(2), "session_ts", F.lit(1), wrong.cast("int"), end, F.lit(-1), F.lit(None).cast("int"))
     moments = (
-        timed.join(splittable(equipment), _HALL, "left")
+        timed.join(equipment, _HALL, "left")
         .select(*_HALL_DAY, events.alias("moment", "change", "wrong"))
         .groupBy(*_HALL_DAY, "moment")
         .agg(F.count_if(F.col("change") > 0).alias("shows"), *[F.sum(name).alias(name) for name in ("change", "wrong")])

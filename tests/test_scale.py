@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from showtally.dates import DateRange
 from showtally.jobs.shares import refresh_shares
+from showtally.operators import tuning
 from showtally.operators.paging import paginate
 from showtally.operators.tuning import BROADCAST_SETTING, broadcast_if_small
 from showtally.plans.catalog import all_queries
@@ -155,3 +156,16 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = SimpleNamespace(conf={"spark.master": "yarn"}, sparkContext=context)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(cluster)
+
+
+def assert_tasks_follow_the_files(build, chain, monkeypatch) -> None:
+    """The plan's shuffle of a given width, which Spark will not merge, has a task for each share of the files."""
+    stored = sum(file.stat().st_size for file in Path(chain.inputs.path("screenings")).iterdir())
+    for shares in (70, 140):
+        monkeypatch.setattr(tuning, "FILE_BYTES_PER_TASK", stored / shares, raising=False)
+        widths = re.findall(r"(\d+)\), REPARTITION_BY_NUM", physical_plan(build()))
+        assert widths and all(shares <= int(width) <= 200 for width in widths)
+
+
+def test_hall_days_get_more_tasks_as_the_screenings_grow(messy, monkeypatch):
+    assert_tasks_follow_the_files(lambda: messy.run(all_queries()["hall_utilisation"]), messy, monkeypatch)
