@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from showtally.operators.paging import number_rows, top_per_group
 from showtally.operators.screenings import total
-from showtally.operators.tuning import shuffle_width
+from showtally.operators.tuning import shuffle_width, task_count
 from showtally.scratch import materialize
 
 # The search ends when the neighbours of the AUDITED cinemas have this share of their true nearest's similarity.
@@ -34,6 +34,8 @@ _CHOICES = 8
 _DIGITS = 16
 _ORDERS_PER_ROUND = 8
 
+_PAIRS_PER_TASK = 250_000
+
 # The last digits of a cosine depend on the order of summation, and must not decide ties.
 _DECIMALS = 12
 
@@ -57,26 +59,45 @@ def nearest_cinemas(weights: DataFrame, peers: int = 5, quality: float = QUALITY
     profiles = materialize(_profiles(weights), "profiles")
     sample = profiles.orderBy(F.xxhash64("pos_cinema"), "pos_cinema").limit(AUDITED)
     audited, compare = sample.toArrow().to_pandas(), tasks.compare
+    cinemas = profiles.count()
+    width = task_count(profiles, cinemas * peers * _ORDERS_PER_ROUND / _PAIRS_PER_TASK)
 
     def nearest(pairs: DataFrame) -> DataFrame:
-        distinct = pairs.groupBy("pos_cinema", "peer").agg(F.max("similarity").alias("similarity"))
+        by_cinema = pairs.repartition(width, "pos_cinema")
+        distinct = by_cinema.groupBy("pos_cinema", "peer").agg(F.max("similarity").alias("similarity"))
         return top_per_group(distinct, ["pos_cinema"], [F.desc("similarity"), "peer"], peers, "peer_rank")
 
     def audit(neighbours: DataFrame) -> float:
         return neighbours.join(sample, "pos_cinema", "left_semi").agg(total("similarity")).first()[0]
 
     with_all = profiles.mapInPandas(lambda batches: (compare(audited, batch) for batch in batches), _PAIRS)
-    attainable, found = audit(nearest(with_all)), with_all.limit(0)
+    attainable, found = audit(nearest(with_all)), with_all.limit(0).withColumn("peer_rank", F.lit(0))
     for round_no in count():
-        pairs = _pairs_in_blocks(profiles, tasks, round_no, block_size)
+        pairs = _pairs_in_blocks(profiles, cinemas, _to_beat(found, peers), tasks, round_no, block_size)
         found = materialize(nearest(pairs.union(found.drop("peer_rank"))), "peers")
         if attainable - audit(found) <= (1 - quality) * abs(attainable) + 1e-6:
             return found.select("pos_cinema", "peer_rank", "peer", "similarity")
 
 
-def _pairs_in_blocks(profiles: DataFrame, tasks: _TaskFunctions, round_no: int, block_size: int) -> DataFrame:
-    """Each cinema's best few neighbours in its block of each of this round's orders."""
-    (place, compare), cinemas = tasks, profiles.count()
+def _to_beat(found: DataFrame, peers: int) -> DataFrame:
+    """For each cinema that has all its peers already, the similarity of the last."""
+    return found.where(F.col("peer_rank") == peers).select("pos_cinema", F.col("similarity").alias("to_beat"))
+
+
+def _pairs_in_blocks(
+    profiles: DataFrame, cinemas: int, to_beat: DataFrame, tasks: _TaskFunctions, round_no: int, block_size: int
+) -> DataFrame:
+    """Each cinema's best few neighbours in its block of each of this round's orders.
+
+    A pair below the cinema's similarity ``to_beat`` could displace none of its peers, and never leaves the task.
+    """
+    place, compare = tasks
+
+    def contenders(members: pd.DataFrame) -> pd.DataFrame:
+        pairs = compare(members, members)
+        least = members.set_index("pos_cinema")["to_beat"].reindex(pairs["pos_cinema"]).to_numpy(float)
+        return pairs[~(pairs["similarity"] < least)]
+
     placed = profiles.mapInPandas(lambda batches: place(batches, round_no), "pos_cinema string, places array<long>")
     places = placed.select("pos_cinema", F.posexplode("places").alias("order_no", "place"))
     ordered = number_rows(places, ["order_no", "place", "pos_cinema"])
@@ -85,10 +106,10 @@ def _pairs_in_blocks(profiles: DataFrame, tasks: _TaskFunctions, round_no: int,
     block = F.least(F.floor(ahead / block_size), F.lit(max(cinemas // block_size - 1, 0)))
     return (
         ordered.select("order_no", block.alias("block"), "pos_cinema")
-        .join(profiles, "pos_cinema")
+        .join(profiles.join(to_beat, "pos_cinema", "left"), "pos_cinema")
         .repartition(shuffle_width(profiles), "order_no", "block")
         .groupBy("order_no", "block")
-        .applyInPandas(lambda members: compare(members, members), _PAIRS)
+        .applyInPandas(contenders, _PAIRS)
     )
 
 

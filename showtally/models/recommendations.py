@@ -104,13 +104,13 @@ def recommend_missing_films(
 
     appeal = history.groupBy("film").agg((F.sum("bo") / (F.sum("seats") + _PRIOR_SEATS)).alias("appeal"))
     on_offer = programme.groupBy(*week, "film").agg(F.count("*").alias("bookings")).join(appeal, "film", "left")
-    lacking = missing_pairs(cinemas, on_offer, programme, [date.max]).withColumnRenamed("cinema", "pos_cinema")
+    on_offer = materialize(on_offer, "offer")
     borrowed = expected_revenue(history).where(F.col("peers_showing") >= MIN_SUPPORT * F.col("peers"))
     hall_seats = (F.sum("seats") / F.sum("session")).alias("hall_seats")
     usual_hall = F.lit(history.agg(hall_seats).first()[0]).cast("double")
     estimated = (
-        lacking.join(history.groupBy("pos_cinema").agg(hall_seats), "pos_cinema", "left")
-        .join(borrowed, ["pos_cinema", "film"], "left")
+        _candidates(cinemas, on_offer, programme, borrowed, limit)
+        .join(history.groupBy("pos_cinema").agg(hall_seats), "pos_cinema", "left")
         .withColumn("trust", F.when(present("expected_bo"), 0).when(present("appeal"), 1).otherwise(2))
         .withColumn("expected_bo", F.coalesce("expected_bo", F.coalesce("hall_seats", usual_hall) * F.col("appeal")))
     )
@@ -121,6 +121,22 @@ def recommend_missing_films(
     return advised.join(best.select("identity", *advice), "identity").select("pos_cinema", *GEO, *advice).distinct()
 
 
+def _candidates(
+    cinemas: DataFrame, on_offer: DataFrame, programme: DataFrame, borrowed: DataFrame, limit: int
+) -> DataFrame:
+    """The films on offer that a cinema lacks and that can be among its best ``limit``, with any borrowed estimate.
+
+    Films without such an estimate rank alike at every cinema. Those that come after the longest programme and
+    ``limit`` more are therefore beaten everywhere, and are paired with no cinema.
+    """
+    longest = programme.groupBy("cinema").count().agg(F.max("count")).first()[0] or 0
+    favourites = on_offer.orderBy(F.desc("appeal"), F.desc("bookings"), "film").limit(longest + limit)
+    pair = ["pos_cinema", "film"]
+    by_chain = missing_pairs(cinemas, materialize(favourites, "favourites"), programme, [date.max])
+    by_peers = borrowed.join(programme.select("cinema", "film").toDF(*pair), pair, "left_anti")
+    return by_chain.select("cinema", "film").toDF(*pair).join(by_peers, pair, "full").join(on_offer, "film")
+
+
 def _identity() -> Column:
     """A venue's cinema name, or else its feed name, marked so that the two kinds cannot meet."""
     return F.coalesce(F.concat(F.lit("cinema "), "cinema"), F.concat(F.lit("feed "), "pos_cinema"))
