@@ -337,7 +337,7 @@ class ReportStore:
         These are computed, and arranged for their files, only once: by the first write, for the other three.
         """
         arranged = shares.hint("rebalance", "level", REPORTS[f"{family}_total"].partition)
-        with cached(arranged, at_once=False) as rows, self.publishing() as draft:
+        with cached(arranged, at_once=False, rebalanced=True) as rows, self.publishing() as draft:
             first, *others = [
                 partial(draft[name].as_arranged().replace_slice, rows.where(F.col("level") == level), scope)
                 for name, level in zip(level_tables(family), LEVELS, strict=True)
