@@ -13,6 +13,7 @@ from showtally.functions.predicates import any_of, present
 from showtally.functions.ratios import percent, safe_ratio
 from showtally.functions.times import clock_time
 from showtally.operators.screenings import MEASURES, combine_measures, measure_sums, total, with_film
+from showtally.operators.tuning import tasks_for
 from showtally.operators.venues import GEO, LEVELS, enrich_venue, in_level
 
 HORIZON_DAYS = 21
@@ -35,11 +36,18 @@ METRICS = (
 )
 
 
-def area_sums(sums: DataFrame, venues: DataFrame, level: str, dates: Sequence[str] = ("op_date",)) -> DataFrame:
-    """``MEASURES`` per date, area of one level and film. Screenings without a title keep a null film."""
+def area_sums(
+    sums: DataFrame, venues: DataFrame, level: str, dates: Sequence[str] = ("op_date",), arranged: bool = False
+) -> DataFrame:
+    """``MEASURES`` per date, area of one level and film. Screenings without a title keep a null film.
+
+    If ``arranged``, the rows lie together by the first date and by area, and can be stored without another shuffle.
+    """
     area = LEVELS[level]
     located = enrich_venue(sums, venues, area).where(in_level(level))
-    if level == "cinema":
+    if arranged:
+        located = located.repartitionByRange(tasks_for(sums), dates[0], *area)
+    elif level == "cinema":
         # A cinema's show date holds only its titles, once for each day observed. Shares and trends reuse this shuffle.
         located = located.repartition(*(name for name in dates if name != "fetch_date"), *area)
     return combine_measures(located, [*dates, *area, "film"])
@@ -86,9 +94,11 @@ def chain_shares(sums: DataFrame, dates: Sequence[str] = ("op_date",)) -> DataFr
     return share_metrics(combine_measures(sums.where(present("film")), [*dates, "film"]), dates)
 
 
-def area_shares(sums: DataFrame, venues: DataFrame, level: str, dates: Sequence[str] = ("op_date",)) -> DataFrame:
-    """Film shares within each centre, city or cinema."""
-    return share_metrics(area_sums(sums, venues, level, dates), [*dates, *LEVELS[level]])
+def area_shares(
+    sums: DataFrame, venues: DataFrame, level: str, dates: Sequence[str] = ("op_date",), arranged: bool = False
+) -> DataFrame:
+    """Film shares within each centre, city or cinema, if wanted ``arranged`` as by ``area_sums``."""
+    return share_metrics(area_sums(sums, venues, level, dates, arranged), [*dates, *LEVELS[level]])
 
 
 def shares_at_all_levels(sums: DataFrame, venues: DataFrame, dates: Sequence[str] = ("op_date",)) -> DataFrame:

@@ -40,14 +40,16 @@ def source_and_copy(store: ReportStore) -> tuple[ReportStore, ReportStore]:
 
 def store_cinema_shares(store: ReportStore, rows: DataFrame, inputs: Inputs) -> None:
     """Fill only the cinema-level share table, from dated screenings."""
-    store[replica.SHARES].overwrite(with_fetch_date(_cinema_shares(rows.where(is_active()), SUPPLIED_DATE, inputs)))
+    shares = _cinema_shares(rows.where(is_active()), SUPPLIED_DATE, inputs)
+    store[replica.SHARES].as_arranged().overwrite(with_fetch_date(shares))
 
 
 def store_cinema_presale(store: ReportStore, exports: DataFrame, inputs: Inputs) -> None:
     """Fill only the cinema-level presale table, from one export per day."""
     tracked = advance_sales(exports, inputs["presale_calendar"])
-    store[replica.PRESALE].overwrite(_cinema_shares(tracked, OBSERVATION, inputs))
+    store[replica.PRESALE].as_arranged().overwrite(_cinema_shares(tracked, OBSERVATION, inputs))
 
 
 def _cinema_shares(rows: DataFrame, dates: Sequence[str], inputs: Inputs) -> DataFrame:
-    return area_shares(sum_by_title(rows, inputs.aliases, [*dates, "pos_cinema"]), inputs.venues, "cinema", dates)
+    sums = sum_by_title(rows, inputs.aliases, [*dates, "pos_cinema"])
+    return area_shares(sums, inputs.venues, "cinema", dates, arranged=True)

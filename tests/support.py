@@ -14,7 +14,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from showtally.plans.statements import statement_of, with_definitions
@@ -168,6 +168,20 @@ def paths_opened(home: str):
     opened += [path for call in reads.call_args_list for path in call.args[1:] if path.startswith(home)]
 
 
+@contextmanager
+def plans_written(folder: str):
+    """A list that afterwards has the plan of every Parquet write into a folder of that name."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str, *arguments):
+        if folder in path.split("/"):
+            plans.append(physical_plan(writer._df))
+        return write(writer, path, *arguments)
+
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield plans
+
+
 @contextmanager
 def jobs_run(spark: SparkSession):
     """A list that afterwards has the number of every Spark job that was started meanwhile."""

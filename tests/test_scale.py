@@ -17,6 +17,7 @@ from showtally.operators import tuning
 from showtally.operators.paging import paginate
 from showtally.operators.tuning import BROADCAST_SETTING, broadcast_if_small
 from showtally.plans.catalog import all_queries
+from showtally.plans.replay import store_cinema_presale
 from showtally.plans.statements import statement_of
 from showtally.schemas import SCREENINGS
 from showtally.scratch import ADAPTIVE_CACHE_SETTING, CHECKPOINT_SETTING, materialize, shared_folder
@@ -28,6 +29,7 @@ from tests.support import (
     export,
     paths_opened,
     physical_plan,
+    plans_written,
     report_rows,
     rows,
     screening,
@@ -193,3 +195,10 @@ def test_a_large_date_of_shares_is_split_without_the_recommended_settings(chain)
         chain.store.replace_levels("presale_share", levels, F.col("fetch_date") == day(1))
         assert chain.spark.conf.get(ADAPTIVE_CACHE_SETTING) == "false"
     assert len(stored_files(table)) > 1 and table.read().count() == 2000
+
+
+def test_cinema_shares_are_not_shuffled_once_they_have_their_metrics(messy, chain):
+    with plans_written("presale_share_cinema") as plans:
+        store_cinema_presale(chain.store, messy.inputs.feed.final_exports(), messy.inputs)
+    after_metrics, found, _ = plans[0].partition("Window")
+    assert found and "Exchange" not in after_metrics
