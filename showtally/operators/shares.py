@@ -49,7 +49,7 @@ def area_sums(
         located = located.repartitionByRange(tasks_for(sums), dates[0], *area)
     elif level == "cinema":
         # A cinema's show date holds only its titles, once for each day observed. Shares and trends reuse this shuffle.
-        located = located.repartition(*(name for name in dates if name != "fetch_date"), *area)
+        located = located.repartition(tasks_for(sums), *(name for name in dates if name != "fetch_date"), *area)
     return combine_measures(located, [*dates, *area, "film"])
 
 

@@ -202,3 +202,7 @@ def test_cinema_shares_are_not_shuffled_once_they_have_their_metrics(messy, chai
         store_cinema_presale(chain.store, messy.inputs.feed.final_exports(), messy.inputs)
     after_metrics, found, _ = plans[0].partition("Window")
     assert found and "Exchange" not in after_metrics
+
+
+def test_cinema_trends_get_more_tasks_as_the_screenings_grow(messy, monkeypatch):
+    assert_tasks_follow_the_files(lambda: messy.run(all_queries()["presale_trend"]), messy, monkeypatch)
