@@ -4,6 +4,8 @@ A damaged line cannot say which pull it is from, so each pull has a folder of it
 with the time as ``2024-03-11 09:00:00`` and its colons written ``%3A``. A file holds one JSON response per line.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,7 +37,8 @@ def read_responses(spark: SparkSession, landing: str) -> DataFrame:
         alone.alias("json"),
     )
     is_json = F.try_variant_get("json", "$[1]", "string").eqNullSafe(_UNFIT)
-    fits = F.isnull(F.col("page")[_UNFIT]) & _has_type(F.try_variant_get("json", "$[0]", "variant"), PRICE_PAGES)
+    well_typed = ~_could_be_mistyped("value") | _has_type(F.try_variant_get("json", "$[0]", "variant"), PRICE_PAGES)
+    fits = F.isnull(F.col("page")[_UNFIT]) & well_typed
     judged = parsed.withColumn("reason", F.when(~is_json, MALFORMED).when(~fits, WRONG_TYPE))
 
     sound = F.isnull("reason")
@@ -51,6 +54,28 @@ def _from_folder(name: str) -> Column:
     return F.try_url_decode(F.try_url_decode(escaped)).try_cast(PRICE_PAGES[name].dataType)
 
 
+def _plain_fields(name: str, declared: T.DataType) -> Iterator[tuple[str, bool]]:
+    """The name of every field at any depth that holds a single value, and whether that is a number."""
+    if isinstance(declared, T.StructType):
+        for field in declared:
+            yield from _plain_fields(field.name, field.dataType)
+    elif isinstance(declared, T.ArrayType):
+        yield from _plain_fields(name, declared.elementType)
+    else:
+        yield name, isinstance(declared, T.NumericType)
+
+
+def _could_be_mistyped(line: str) -> Column:
+    """False only for JSON that ``_has_type`` would pass, which spares most lines a lookup of each field of each show.
+
+    It is true wherever a declared name is followed by another kind of value, or an escape could spell part of a name.
+    """
+    fields = list(_plain_fields("", PRICE_PAGES))
+    numbers, texts = ("|".join(name for name, numeric in fields if numeric == kind) for kind in (True, False))
+    other_kind = rf'"(?:(?:{numbers})"\s*+:\s*+"|(?:{texts})"\s*+:\s*+[^"n])'
+    return F.col(line).contains(r"\u00") | F.col(line).rlike(other_kind)
+
+
 def _has_type(value: Column, declared: T.DataType) -> Column:
     """Whether a JSON value is null or of the declared kind. The typed reader alone takes 7 for "7" and the reverse."""
     if isinstance(declared, T.StructType):
