@@ -15,17 +15,20 @@ from showtally.operators.exports import (
     number_exports,
 )
 from showtally.operators.screenings import SLOT, is_active, money_total, total, with_film
-from showtally.operators.tuning import splittable
+from showtally.operators.tuning import splittable, tasks_for
 from showtally.schemas import MONEY_SUM
 
 STATE = (*SLOT, "film_raw", "session_status")
 
+_HALL = ("pos_cinema", "hall")
+
 
 def schedule_changes(feed: Feed, aliases: DataFrame) -> DataFrame:
     """Bookings that each cinema added, dropped and kept between consecutive final exports.
 
     Only dates that both exports still cover are compared. A row takes part in the comparison with the day
-    before and in that with the day after, so one scan and no self-join serves all of them.
+    before and in that with the day after, so one scan and no self-join serves all of them. Few rows of one file are
+    the same booking, so they are grouped only after the shuffle.
     """
     booking = [*SLOT, "film"]
     final = feed.with_calendar().where(in_final_export() & is_active() & present(*SLOT, "film_raw"))
@@ -37,6 +40,7 @@ def schedule_changes(feed: Feed, aliases: DataFrame) -> DataFrame:
         with_film(final, aliases)
         .select(*booking, sides)
         .where(present("previous_date") & (business_date("session_ts") >= F.col("snapshot_date")))
+        .repartition(tasks_for(feed.rows), "snapshot_date", *_HALL)
         .groupBy("snapshot_date", "previous_date", *booking)
         .agg(F.bool_or(~F.col("is_later")).alias("before"), F.bool_or("is_later").alias("after"))
     )

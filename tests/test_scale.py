@@ -206,3 +206,7 @@ def test_cinema_shares_are_not_shuffled_once_they_have_their_metrics(messy, chai
 
 def test_cinema_trends_get_more_tasks_as_the_screenings_grow(messy, monkeypatch):
     assert_tasks_follow_the_files(lambda: messy.run(all_queries()["presale_trend"]), messy, monkeypatch)
+
+
+def test_bookings_get_more_tasks_as_the_screenings_grow(messy, monkeypatch):
+    assert_tasks_follow_the_files(lambda: messy.run(all_queries()["schedule_changes"]), messy, monkeypatch)
