@@ -27,10 +27,11 @@ class Ledger:
     schema: StructType
     partition: str
 
-    def record(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's summary."""
+    def record(self, rows: DataFrame, batch_id: int, arranged: bool = False) -> None:
+        """Store a batch's summary, without a shuffle if its rows are ``arranged`` by partition already."""
         entries = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
-        writer = entries.hint("rebalance", self.partition).withColumn("batch", F.lit(batch_id)).write
+        together = entries if arranged else entries.hint("rebalance", self.partition)
+        writer = together.withColumn("batch", F.lit(batch_id)).write
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", [self.partition, "batch"])
 
     def read(self, values: Collection) -> DataFrame:

@@ -168,7 +168,9 @@ def follow_reports(stream: Stream) -> StreamingQuery:
         if not batch.changed:
             return
         inputs, feed = stream.inputs(), batch.feed
-        ledger.record(feed.with_calendar().where(in_final_export() & is_active() & supplied), batch.number)
+        usable = feed.with_calendar().where(in_final_export() & is_active() & supplied)
+        # Each task still holds whole splits of the landed files, and writes one file per day among them.
+        ledger.record(usable, batch.number, arranged=True)
         # After a long silence the horizon leaps ahead, over dates that only the export before it can supply.
         resumed = {day.snapshot_date for day in batch.changed}
         earlier = [day for day in feed.days if day.next_date in resumed]

@@ -210,3 +210,11 @@ def test_cinema_trends_get_more_tasks_as_the_screenings_grow(messy, monkeypatch)
 
 def test_bookings_get_more_tasks_as_the_screenings_grow(messy, monkeypatch):
     assert_tasks_follow_the_files(lambda: messy.run(all_queries()["schedule_changes"]), messy, monkeypatch)
+
+
+def test_the_report_stream_keeps_landed_rows_without_a_shuffle(chain):
+    chain.land(screenings=export(1, "12:00", screening(start=at(1, "20:00"))))
+    with plans_written("ledgers") as plans:
+        reports = chain.run(all_queries()["stream_report_refresh"])
+    assert len(plans) == 1 and "Exchange hashpartitioning" not in plans[0]
+    assert rows(reports, "report", "row_count") == [("detail", 1), ("status", 1)]
