@@ -53,8 +53,10 @@ def load_status(
     summary = coverage.status_summary(dated(export, horizon), inputs.venues, inputs.aliases)
     with store.publishing() as draft:
         draft["status_refresh"].overwrite(summary.withColumns(stamp))
-        unscheduled = coverage.unscheduled_films(draft["status_refresh"].read(), inputs.venues, horizon.days())
-        draft["unscheduled_films"].overwrite(unscheduled.withColumns(stamp))
+        counts, venues = draft["status_refresh"].read(), inputs.venues
+        # The list is far longer than the counts, so each shard is written by the task that works it out.
+        unscheduled = coverage.unscheduled_films(counts, venues, horizon.days(), coverage.shards_for(counts, venues))
+        draft["unscheduled_films"].as_arranged().overwrite(unscheduled.withColumns(stamp))
 
 
 def report_top_film_gaps(

@@ -15,6 +15,9 @@ from showtally.operators.venues import GEO, drop_suspended, enrich_venue, operat
 HORIZON_DAYS = 15
 TOP_FILMS = 3
 
+# A task sorts this many pairs of cinema and film in about a hundred megabytes.
+PAIRS_PER_SHARD = 500_000
+
 STATUS_KEY = ("op_date", "pos_cinema", "film")
 
 
@@ -29,15 +32,19 @@ def status_summary(screenings: DataFrame, venues: DataFrame, aliases: DataFrame)
     return enrich_venue(status_counts(screenings, aliases), operating_venues(venues))
 
 
-def missing_pairs(cinemas: DataFrame, expected: DataFrame, shown: DataFrame, dates: Collection[date]) -> DataFrame:
+def missing_pairs(
+    cinemas: DataFrame, expected: DataFrame, shown: DataFrame, dates: Collection[date], shards: int | None = None
+) -> DataFrame:
     """For each cinema and date, the ``expected`` films of that date that it is not ``shown`` to have.
 
     ``expected`` has one row per ``op_date`` and ``film``; ``shown`` also names the ``cinema``. The grid of all
     cinemas and films is never shuffled or stored. Each cinema-day carries its own programme, at most one entry
     per title, and only the films outside it come out of the last join. There are few dates, so that join also
-    splits the cinemas into shards, each of which gets a copy of the date's films.
+    splits the cinemas into shards, each of which gets a copy of the date's films. If their number is given, there
+    is about one task for each date and shard.
     """
-    shards = shuffle_width(cinemas)
+    tasks = shards * max(len(dates), 1) if shards else shuffle_width(cinemas)
+    shards = shards or tasks
     programmes = shown.groupBy("cinema", "op_date").agg(F.collect_set("film").alias("programme"))
     cinema_days = (
         cinemas.where(present("cinema"))
@@ -46,19 +53,27 @@ def missing_pairs(cinemas: DataFrame, expected: DataFrame, shown: DataFrame, dat
         .withColumn("op_date", F.explode(F.lit(sorted(set(dates))).cast("array<date>")))
         .join(programmes, ["cinema", "op_date"], "left")
         .withColumn("shard", F.pmod(F.hash(*GEO), F.lit(shards)))
-        .repartition(shards, "op_date", "shard")
+        .repartition(tasks, "op_date", "shard")
     )
     films = expected.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     lacking = F.col("programme").isNull() | ~F.array_contains("programme", F.col("film"))
-    return cinema_days.join(films, ["op_date", "shard"]).where(lacking).drop("programme", "shard")
+    return cinema_days.join(films.hint("shuffle_hash"), ["op_date", "shard"]).where(lacking).drop("programme", "shard")
+
 
+def shards_for(counts: DataFrame, venues: DataFrame) -> int:
+    """Into how many shards the cinemas divide, so that none lacks more than ``PAIRS_PER_SHARD`` films on a date."""
+    films = counts.select("op_date", "film").distinct().groupBy("op_date").count().agg(F.max("count")).first()[0]
+    return (films or 0) * operating_venues(venues).count() // PAIRS_PER_SHARD + 1
 
-def unscheduled_films(counts: DataFrame, venues: DataFrame, dates: Collection[date]) -> DataFrame:
+
+def unscheduled_films(
+    counts: DataFrame, venues: DataFrame, dates: Collection[date], shards: int | None = None
+) -> DataFrame:
     """Films that some cinema, even an unknown one, schedules on a date and an operating cinema does not."""
     scheduled = counts.select(*STATUS_KEY)
     operating = operating_venues(venues)
     shown = enrich_venue(scheduled, operating, ["cinema"])
-    missing = missing_pairs(operating, scheduled.select("op_date", "film").distinct(), shown, dates)
+    missing = missing_pairs(operating, scheduled.select("op_date", "film").distinct(), shown, dates, shards)
     return missing.select("op_date", *GEO, "film")
 
 

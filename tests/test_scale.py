@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from showtally.dates import DateRange
 from showtally.jobs.shares import refresh_shares
 from showtally.models import recommendations
-from showtally.operators import tuning
+from showtally.operators import coverage, tuning
 from showtally.operators.paging import paginate
 from showtally.operators.tuning import BROADCAST_SETTING, broadcast_if_small
 from showtally.plans.catalog import all_queries
@@ -218,3 +218,14 @@ def test_the_report_stream_keeps_landed_rows_without_a_shuffle(chain):
         reports = chain.run(all_queries()["stream_report_refresh"])
     assert len(plans) == 1 and "Exchange hashpartitioning" not in plans[0]
     assert rows(reports, "report", "row_count") == [("detail", 1), ("status", 1)]
+
+
+def test_unscheduled_films_are_written_shard_by_shard(chain, monkeypatch):
+    monkeypatch.setattr(coverage, "PAIRS_PER_SHARD", 100, raising=False)
+    shown = [screening(f"P{number}", f"F{number}", at(1, "20:00")) for number in range(20)]
+    chain.land(screenings=export(1, "12:00", *shown), venues=[venue(f"P{n}", f"C{n}") for n in range(20)])
+    with plans_written("unscheduled_films") as plans:
+        chain.run(all_queries()["status_refresh"], target=chain.target)
+    table = chain.store["unscheduled_films"]
+    assert "REBALANCE" not in plans[0] and 1 < len(stored_files(table)) <= 5
+    assert table.read().count() == table.read().distinct().count() == 20 * 19
