@@ -20,7 +20,7 @@ def rebuild_history(screenings: DataFrame, target: str) -> None:
     """Overwrite the history with that of all the given exports."""
     require_columns(screenings, SCREENINGS, "screenings")
     with ReportStore(screenings.sparkSession, target).publishing() as draft:
-        draft["screening_history"].overwrite(_segmented(state_history(screenings), 0))
+        draft["screening_history"].as_arranged().overwrite(_segmented(state_history(screenings), 0))
         draft["history_merges"].overwrite(_merge_entries(screenings, 0))
 
 

@@ -108,12 +108,15 @@ def state_history(screenings: DataFrame) -> DataFrame:
     """One row per state of a screening and unbroken run of exports that hold it.
 
     ``valid_to`` is the time of the export after the run, and null while the run lasts. A state gathers only
-    the numbers of its exports, which takes a single shuffle however often its rows repeat.
+    the numbers of its exports, which takes a single shuffle however often its rows repeat. It does so after the
+    shuffle, where a task has few enough rows to sort them in memory.
     """
     exports = number_exports(screenings)
     seen = (
         screenings.where(present(*SLOT))
         .join(exports, list(EXPORT_KEY))
+        .select(*STATE, "export_no")
+        .repartition(tasks_for(screenings), *_HALL)
         .groupBy(*STATE)
         .agg(F.sort_array(F.collect_set("export_no")).alias("seen"))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from showtally.dates import DateRange
+from showtally.jobs.history import rebuild_history
 from showtally.jobs.shares import refresh_shares
 from showtally.models import recommendations
 from showtally.operators import coverage, tuning
@@ -229,3 +230,10 @@ def test_unscheduled_films_are_written_shard_by_shard(chain, monkeypatch):
     table = chain.store["unscheduled_films"]
     assert "REBALANCE" not in plans[0] and 1 < len(stored_files(table)) <= 5
     assert table.read().count() == table.read().distinct().count() == 20 * 19
+
+
+def test_the_history_is_rebuilt_with_one_shuffle_and_no_grouping_before_it(messy, chain):
+    with plans_written("screening_history") as plans:
+        rebuild_history(messy.inputs["screenings"], chain.target)
+    _, before_shuffle = plans[0].split("Exchange hashpartitioning")
+    assert "Aggregate" not in before_shuffle
