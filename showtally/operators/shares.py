@@ -101,14 +101,26 @@ def area_shares(
     return share_metrics(area_sums(sums, venues, level, dates, arranged), [*dates, *LEVELS[level]])
 
 
-def shares_at_all_levels(sums: DataFrame, venues: DataFrame, dates: Sequence[str] = ("op_date",)) -> DataFrame:
-    """Film shares of the chain and all its areas from one pass, told apart by ``level``."""
-    return share_metrics(rollup_hierarchy(sums, venues, dates), ["level", *dates, *GEO])
+def shares_at_all_levels(
+    sums: DataFrame, venues: DataFrame, dates: Sequence[str] = ("op_date",), tasks: int | None = None
+) -> DataFrame:
+    """Film shares of the chain and all its areas from one pass, told apart by ``level``.
+
+    With ``tasks``, the rows are arranged in that many even ranges of level, first date and area. A large date then
+    spans many tasks, and the rows can be stored without another shuffle.
+    """
+    return _level_shares(rollup_hierarchy(sums, venues, dates), dates, tasks)
 
 
-def shares_of_detail(detail: DataFrame, dates: Sequence[str] = ("op_date",)) -> DataFrame:
+def shares_of_detail(detail: DataFrame, dates: Sequence[str] = ("op_date",), tasks: int | None = None) -> DataFrame:
     """The same shares from the screening detail, which has its films and areas already."""
-    return share_metrics(_roll_up(detail, dates, F.count("*")), ["level", *dates, *GEO])
+    return _level_shares(_roll_up(detail, dates, F.count("*")), dates, tasks)
+
+
+def _level_shares(rolled: DataFrame, dates: Sequence[str], tasks: int | None) -> DataFrame:
+    # No range divides an area's date, so the window reuses this shuffle.
+    arranged = rolled.repartitionByRange(tasks, "level", dates[0], *GEO) if tasks else rolled
+    return share_metrics(arranged, ["level", *dates, *GEO])
 
 
 def screening_detail(screenings: DataFrame, venues: DataFrame, aliases: DataFrame) -> DataFrame:

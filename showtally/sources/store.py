@@ -331,13 +331,14 @@ class ReportStore:
             writes = [partial(draft[name].replace_slice, rows, scope) for name, rows in reports.items()]
             run_together(self.spark, writes)
 
-    def replace_levels(self, family: str, shares: DataFrame, scope: Column) -> None:
+    def replace_levels(self, family: str, shares: DataFrame, scope: Column, arranged: bool = False) -> None:
         """Replace a slice of the four tables of a family at once, from rows of all levels.
 
         These are computed, and arranged for their files, only once: by the first write, for the other three.
+        Rows that are ``arranged`` by level and date already stay in their tasks.
         """
-        arranged = shares.hint("rebalance", "level", REPORTS[f"{family}_total"].partition)
-        with cached(arranged, at_once=False, rebalanced=True) as rows, self.publishing() as draft:
+        together = shares if arranged else shares.hint("rebalance", "level", REPORTS[f"{family}_total"].partition)
+        with cached(together, at_once=False, rebalanced=not arranged) as rows, self.publishing() as draft:
             first, *others = [
                 partial(draft[name].as_arranged().replace_slice, rows.where(F.col("level") == level), scope)
                 for name, level in zip(level_tables(family), LEVELS, strict=True)

@@ -35,6 +35,7 @@ from showtally.operators.exports import EXPORT_KEY, ExportDay, Feed, dated, in_f
 from showtally.operators.presale import advance_sales
 from showtally.operators.screenings import combine_statuses, is_active, sum_by_title
 from showtally.operators.title_index import index_entries
+from showtally.operators.tuning import tasks_for
 from showtally.operators.venues import enrich_venue, operating_venues
 from showtally.schemas import DATE, LOCAL_TIME, LONG, SCREENINGS, TEXT, columns
 from showtally.session import run_together
@@ -107,8 +108,8 @@ def follow_shares(stream: Stream) -> StreamingQuery:
             rows = batch.feed.current_view().where(is_active() & in_horizon)
             ledger.record(sum_by_title(rows, inputs.aliases, [*EXPORT_KEY, "op_date", "pos_cinema"]), batch.number)
             current = batch.recall(ledger, batch.changed).with_calendar().where(in_final_export() & before_next_day)
-            rebuilt = with_fetch_date(shares.shares_at_all_levels(current, inputs.venues, SUPPLIED_DATE))
-            store.replace_levels("film_share", rebuilt, _supplied_by(batch.changed))
+            rebuilt = shares.shares_at_all_levels(current, inputs.venues, SUPPLIED_DATE, tasks_for(current))
+            store.replace_levels("film_share", with_fetch_date(rebuilt), _supplied_by(batch.changed), arranged=True)
         entries = log_entries(batch.exports, row_count=F.sum("row_count"))
         store["refresh_log"].append_missing(entries, [*LOG_KEY, "row_count"])
 
@@ -129,8 +130,8 @@ def follow_presale(stream: Stream) -> StreamingQuery:
         sales = advance_sales(batch.feed.final_exports(), calendar, DateRange(days[0], days[-1]))
         ledger.record(sum_by_title(sales, inputs.aliases, ["snapshot_date", *OBSERVATION, "pos_cinema"]), batch.number)
         sums = batch.recall(ledger, batch.changed).final_exports()
-        rebuilt = shares.shares_at_all_levels(sums, inputs.venues, OBSERVATION)
-        store.replace_levels("presale_share", rebuilt, F.col("fetch_date").isin(days))
+        rebuilt = shares.shares_at_all_levels(sums, inputs.venues, OBSERVATION, tasks_for(sums))
+        store.replace_levels("presale_share", rebuilt, F.col("fetch_date").isin(days), arranged=True)
 
     return _follow_exports(stream, update, [PRESALE_JOB])
 

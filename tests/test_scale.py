@@ -198,6 +198,26 @@ def test_a_large_date_of_shares_is_split_without_the_recommended_settings(chain)
     assert len(stored_files(table)) > 1 and table.read().count() == 2000
 
 
+def assert_a_fetch_date_is_spread_evenly(name: str, chain, monkeypatch) -> None:
+    """No task holds much of a date that is large for its files, although Spark would take it for a small one."""
+    monkeypatch.setattr(tuning, "FILE_BYTES_PER_TASK", 200)
+    shown = [screening(f"P{number}", start=at(3, "20:00"), people=number) for number in range(400)]
+    chain.land(
+        screenings=export(1, "12:00", *shown[:300]) + export(1, "05:30", *shown) + export(2, "12:00", *shown),
+        venues=[venue(f"P{number}", f"C{number}") for number in range(400)],
+        presale_calendar=[dict(fetch_date=day(number), presale_date=day(3)) for number in (1, 2)],
+    )
+    query = all_queries()[name]
+    assert_same_table(chain.run(query, target=chain.target).toArrow(), sql_result(statement_of(query), chain.folder))
+    files = chain.store["presale_share_cinema"].read().select(F.input_file_name().alias("file"))
+    per_file = [count for _, count in files.groupBy("file").count().collect()]
+    assert sum(per_file) == 800 and max(per_file) <= 40
+
+
+def test_the_presale_stream_spreads_a_fetch_date_over_tasks(chain, monkeypatch):
+    assert_a_fetch_date_is_spread_evenly("stream_presale_history", chain, monkeypatch)
+
+
 def test_cinema_shares_are_not_shuffled_once_they_have_their_metrics(messy, chain):
     with plans_written("presale_share_cinema") as plans:
         store_cinema_presale(chain.store, messy.inputs.feed.final_exports(), messy.inputs)
