@@ -12,6 +12,7 @@ from showtally.operators.exports import dated
 from showtally.operators.screenings import is_active, sum_by_title
 from showtally.operators.shares import HORIZON_DAYS, screening_detail, shares_at_all_levels
 from showtally.operators.title_index import index_entries
+from showtally.operators.tuning import tasks_for
 from showtally.scratch import cached
 from showtally.session import run_together
 from showtally.sources import feed_files
@@ -56,18 +57,20 @@ def backfill_shares(
     wanted = feed_files.read_feed_lines(inputs.spark, feed_location, file_dates)
     fault = F.coalesce("file_fault", F.when(~in_place, "misplaced_file"))
     lines = feed_files.parse_lines(wanted).withColumn("file_fault", fault)
+    tasks = tasks_for(wanted)
     with cached(lines) as parsed, ReportStore(inputs.spark, target).publishing() as store:
         screenings = feed_files.good_lines(parsed)
         usable = [day for (day,) in screenings.select("snapshot_date").distinct().collect()]
         backfilled = dates.contains("op_date") & _supplying_file(today).isin(usable)
         rows = dated(screenings, dates).where(is_active() & (F.col("snapshot_date") == _supplying_file(today)))
-        shares = shares_at_all_levels(sum_by_title(rows, inputs.aliases, ["op_date", "pos_cinema"]), inputs.venues)
+        sums = sum_by_title(rows, inputs.aliases, ["op_date", "pos_cinema"])
+        shares = shares_at_all_levels(sums, inputs.venues, tasks=tasks)
         detail = screening_detail(rows, inputs.venues, inputs.aliases)
         stamps = {"fetch_date": F.lit(today), "fetched_at": timestamp_literal(None)}
         run_together(
             inputs.spark,
             [
-                lambda: store.replace_levels("film_share", shares.withColumns(stamps), backfilled),
+                lambda: store.replace_levels("film_share", shares.withColumns(stamps), backfilled, arranged=True),
                 lambda: store["screening_detail"].replace_slice(detail.withColumns(stamps), backfilled),
                 lambda: store["title_index"].replace_slice(index_entries(rows, inputs.aliases), backfilled),
                 lambda: _quarantine(store["quarantined_lines"], feed_files.rejected_lines(parsed), file_dates),

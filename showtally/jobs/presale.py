@@ -12,6 +12,7 @@ from showtally.operators.exports import identify_export
 from showtally.operators.presale import PRESALE_DATES, advance_sales, calendar_pairs
 from showtally.operators.screenings import sum_by_title
 from showtally.operators.shares import shares_at_all_levels
+from showtally.operators.tuning import tasks_for
 from showtally.sources.inputs import Inputs
 from showtally.sources.store import ReportStore, level_tables
 
@@ -36,8 +37,8 @@ def load_presale(exports: DataFrame, fetch_dates: Dates, inputs: Inputs, store:
     inputs.check(*_LISTS)
     sales = advance_sales(exports, tracked_pairs(inputs, store.folder), fetch_dates)
     sums = sum_by_title(sales, inputs.aliases, [*OBSERVATION, "pos_cinema"])
-    shares = shares_at_all_levels(sums, inputs.venues, OBSERVATION)
-    store.replace_levels("presale_share", shares, fetch_dates.contains("fetch_date"))
+    shares = shares_at_all_levels(sums, inputs.venues, OBSERVATION, tasks_for(exports))
+    store.replace_levels("presale_share", shares, fetch_dates.contains("fetch_date"), arranged=True)
 
 
 def refresh_presale(export: DataFrame, inputs: Inputs, target: str, force: bool = False) -> None:

@@ -45,7 +45,7 @@ def restate_history(inputs: Inputs, target: str, name: str | None = None) -> Dat
         before = draft.read_levels("film_share").where(covered)
         note_export(store, JOB, feed.day(feed.today).final)
         stored = {report: rows for report, rows in followers.items() if report in draft}
-        shares = partial(draft.replace_levels, "film_share", current_shares(inputs), covered)
+        shares = partial(draft.replace_levels, "film_share", current_shares(inputs), covered, arranged=True)
         run_together(inputs.spark, [shares, partial(draft.replace_slices, stored, covered)])
         draft["share_changes"].create()
         with cached(moved_figures(before, draft.read_levels("film_share").where(covered), _KEY, MEASURES)) as moved:

@@ -11,6 +11,7 @@ from showtally.jobs.refresh_log import record_refresh, record_summary
 from showtally.operators.exports import Export, dated, summarize_export, with_fetch_date
 from showtally.operators.screenings import is_active, sum_by_title
 from showtally.operators.shares import HORIZON_DAYS, screening_detail, shares_at_all_levels, shares_of_detail
+from showtally.operators.tuning import tasks_for
 from showtally.sources.inputs import Inputs
 from showtally.sources.store import ReportStore, level_tables
 from showtally.views import current_detail, current_screenings
@@ -67,16 +68,17 @@ def close_share_day(day: date, inputs: Inputs, target: str) -> None:
 
 
 def current_shares(inputs: Inputs) -> DataFrame:
-    """The rows of all four share tables as the current view gives them."""
-    sums = sum_by_title(current_screenings(inputs), inputs.aliases, [*SUPPLIED_DATE, "pos_cinema"])
-    return with_fetch_date(shares_at_all_levels(sums, inputs.venues, SUPPLIED_DATE))
+    """The rows of all four share tables as the current view gives them, arranged for their files."""
+    screenings = current_screenings(inputs)
+    sums = sum_by_title(screenings, inputs.aliases, [*SUPPLIED_DATE, "pos_cinema"])
+    return with_fetch_date(shares_at_all_levels(sums, inputs.venues, SUPPLIED_DATE, tasks_for(screenings)))
 
 
 def rebuild_shares(inputs: Inputs, target: str) -> None:
     """Rebuild the four share tables from the current view, and log the load. Dates before the feed's stay."""
     feed, store = inputs.check("screenings", "venues", "title_aliases").feed, ReportStore(inputs.spark, target)
     note_export(store, JOB, feed.day(feed.today).final)
-    store.replace_levels("film_share", current_shares(inputs), feed.covered.contains("op_date"))
+    store.replace_levels("film_share", current_shares(inputs), feed.covered.contains("op_date"), arranged=True)
     record_refresh(feed.newest_export(), target)
 
 
@@ -96,5 +98,6 @@ def replace_dates(rows: DataFrame, fetch_date: Column, scope: Column, inputs: In
     with store.publishing() as draft:
         table = draft["screening_detail"]
         table.replace_slice(detail.withColumn("fetch_date", fetch_date), scope)
-        shares = shares_of_detail(table.read_slice(scope), [*SUPPLIED_DATE, "fetch_date"])
-        draft.replace_levels("film_share", shares, scope)
+        stored = table.read_slice(scope)
+        shares = shares_of_detail(stored, [*SUPPLIED_DATE, "fetch_date"], tasks_for(stored))
+        draft.replace_levels("film_share", shares, scope, arranged=True)

@@ -218,6 +218,10 @@ def test_the_presale_stream_spreads_a_fetch_date_over_tasks(chain, monkeypatch):
     assert_a_fetch_date_is_spread_evenly("stream_presale_history", chain, monkeypatch)
 
 
+def test_the_presale_day_close_spreads_a_fetch_date_over_tasks(chain, monkeypatch):
+    assert_a_fetch_date_is_spread_evenly("presale_day_close", chain, monkeypatch)
+
+
 def test_cinema_shares_are_not_shuffled_once_they_have_their_metrics(messy, chain):
     with plans_written("presale_share_cinema") as plans:
         store_cinema_presale(chain.store, messy.inputs.feed.final_exports(), messy.inputs)
